@@ -37,10 +37,12 @@ def retry_clicks(
         table.overwrite(resolve_by_first_id(archived_clicks(ws.inputs), directory))
     recent = ALL_TIME if look_back_days is None else Period(add_days(run_date, -look_back_days))
     pending = table.read().where(
-        F.col("synthetic_id").isNull() & F.col("click_date").isNotNull() & recent.covers("click_date")
+        F.col(
+            "synthetic_id"
+        ).isNull() & F.col("click_date").isNotNull() & recent.covers("click_date")
     )
     distinct = first_per_key(pending, _CLICK, ["report_folder", "network_name", "campaign_name"])
-    retried = resolve_in_passes(distinct.drop("synthetic_id"), directory)
+    retried = resolve_in_passes(materialize(distinct.drop("synthetic_id")), directory, _CLICK)
     resolved = materialize(retried.dropna(subset=["synthetic_id"]))
 
     touched = among(resolved, "report_month")

@@ -74,7 +74,9 @@ def installs_and_registrants(ws: Workspace) -> tuple[DataFrame, DataFrame]:
     return devices, registrants
 
 
-def funnel(devices: DataFrame, registrants: DataFrame, games: DataFrame, ledger: DataFrame) -> DataFrame:
+def funnel(
+    devices: DataFrame, registrants: DataFrame, games: DataFrame, ledger: DataFrame
+) -> DataFrame:
     """One row per network and install day with how many got how far."""
     daily = (
         ledger.where(is_entry() | is_deposit())
@@ -85,8 +87,14 @@ def funnel(devices: DataFrame, registrants: DataFrame, games: DataFrame, ledger:
     progress = (
         with_age(registrants, daily, "user_id", "install_day", "event_day")
         .groupBy(*registrants.columns)
-        .agg(*named(entries=total("entries", early), cef=total("cef", early), deposits=total("deposits")))
-        .join(games.groupBy("user_id").agg(F.count("finish_time").alias("games")), "user_id", "left")
+        .agg(
+            *named(
+                entries=total("entries", early), cef=total("cef", early), deposits=total("deposits")
+            )
+        )
+        .join(
+            games.groupBy("user_id").agg(F.count("finish_time").alias("games")), "user_id", "left"
+        )
     )
     deposit_age = days_between("install_day", "deposit_day")
     steps = {
@@ -117,7 +125,9 @@ def retention_by_network(
     Only users for whom that day has come by the run date are counted.
     """
     tracks = {
-        "players": ("install_day", games.select("user_id", day_of("start_time").alias("event_day"))),
+        "players": (
+            "install_day", games.select("user_id", day_of("start_time").alias("event_day"))
+        ),
         "payers": ("deposit_day", ledger.where(is_entry()).select("user_id", ledger_day())),
     }
     horizon = F.col("horizon")
@@ -133,7 +143,10 @@ def retention_by_network(
         tallies[f"{track}_eligible"] = everyone, has_come(start)
         tallies[f"{track}_retained"] = returned, has_come(start)
     return (
-        stack(rows.select("network", "horizon", due.alias(name)) for name, (rows, due) in tallies.items())
+        stack(
+            rows.select("network", "horizon", due.alias(name))
+            for name, (rows, due) in tallies.items()
+        )
         .groupBy("network", "horizon")
         .agg(*(F.count_if(name).alias(name) for name in tallies))
     )
@@ -158,8 +171,12 @@ def acquisition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_funnel(Workspace.scratch(spark, data_dir), RUN_DATE)
 
 
-def acquisition_retention(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def acquisition_retention(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Player and payer retention per network and horizon."""
     ws = Workspace.scratch(spark, data_dir)
     _, registrants = installs_and_registrants(ws)
-    return retention_by_network(materialize(registrants), ws.inputs.games, ws.inputs.ledger, run_date)
+    return retention_by_network(
+        materialize(registrants), ws.inputs.games, ws.inputs.ledger, run_date
+    )

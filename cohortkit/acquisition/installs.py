@@ -63,7 +63,8 @@ def first_sources(installs: DataFrame) -> DataFrame:
 
 def _resolved(inputs: Inputs, inserted_since: date | None = None) -> DataFrame:
     staged = usable_reports(inputs.installs.where(Period(inserted_since).covers("inserted_on")))
-    return materialize(resolve_in_passes(standing_reports(staged), phone_directory(inputs.events)))
+    standing = materialize(standing_reports(staged))
+    return materialize(resolve_in_passes(standing, phone_directory(inputs.events), ["load_id"]))
 
 
 def update_installs(ws: Workspace, inserted_since: date | None = None) -> DataFrame:

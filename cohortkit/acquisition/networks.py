@@ -55,7 +55,9 @@ def clean_platform(name: ColumnOrName) -> Column:
 
 def report_key(app: str = "app_name", day: str = "install_day") -> Column:
     """App, clean ``network``, ``platform`` and day in one text."""
-    return F.concat_ws("||", clean_app(app), "network", clean_platform("platform"), epoch_seconds(day))
+    return F.concat_ws(
+        "||", clean_app(app), "network", clean_platform("platform"), epoch_seconds(day)
+    )
 
 
 def is_attributed() -> Column:

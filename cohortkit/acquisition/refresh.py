@@ -67,9 +67,13 @@ def refresh_device_totals(
     reported = ws.inputs.installs.where(within(partner_days, "inserted_on")).select(
         *named(idfv=installed_device(), touched=F.lit(True))
     )
-    candidates = materialize(stack([seen, reported]).groupBy("idfv").agg(F.max("touched").alias("touched")))
+    candidates = materialize(
+        stack([seen, reported]).groupBy("idfv").agg(F.max("touched").alias("touched"))
+    )
     # While the candidates are few enough to broadcast, Spark filters the events before summing.
-    recomputed = device_totals(events).join(candidates, "idfv", "left_semi").join(candidates, "idfv")
+    recomputed = device_totals(events).join(
+        candidates, "idfv", "left_semi"
+    ).join(candidates, "idfv")
     changed = materialize(recomputed.where(F.col("touched") | within(install_days, "install_day")))
 
     stored = table.read().withColumn("refreshed", F.lit(False))

@@ -57,7 +57,9 @@ def installs_by_report_key(summary: DataFrame, inputs: Inputs) -> DataFrame:
     devices = summary.join(_devices_of_prior_registrants(inputs), "idfv", "left")
     organic = standing_reports(usable_reports(inputs.installs)).where("NOT attributed")
     partner = organic.select(
-        "app_name", "platform", *named(network=F.lit(UNATTRIBUTED), install_day=day_of("install_date"))
+        "app_name",
+        "platform",
+        *named(network=F.lit(UNATTRIBUTED), install_day=day_of("install_date")),
     )
     kinds = [
         (F.col("network") != UNATTRIBUTED, "attributed"),

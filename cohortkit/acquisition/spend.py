@@ -25,34 +25,47 @@ DELIVERY_LOOK_BACK_DAYS = 2
 # Networks whose installs and spend name the same ad groups.
 AD_GROUP_NETWORKS = ("DUNEMARKSEARCH", "CLIPWAVE")
 
+_COUNTS = {
+    "impressions": "adn_impressions",
+    "ad_clicks": "adn_clicks",
+    "reported_installs": "adn_installs",
+}
 
-def _spend_totals() -> dict[str, Column]:
-    return {
-        "cost": money_total("adn_cost"),
-        "impressions": F.sum("adn_impressions"),
-        "ad_clicks": F.sum("adn_clicks"),
-        "reported_installs": F.sum("adn_installs"),
-    }
 
+def _spend_totals() -> list[Column]:
+    return [money_total("cost").alias("cost"), *(F.sum(name).alias(name) for name in _COUNTS)]
 
-def _keyed(spend: DataFrame) -> DataFrame:
-    with_network = spend.withColumn("network", clean_network("source"))
-    return with_network.withColumn("report_key", report_key("app", "start_date"))
+
+def _keyed(spend: DataFrame, *details: str) -> DataFrame:
+    """Spend with its clean ``network`` and ``report_key``, found once per day and spelling."""
+    return (
+        spend.groupBy("start_date", "app", "source", "platform", *details)
+        .agg(
+            *named(cost=money_total("adn_cost"), updated_at=F.max("updated_at")),
+            *(F.sum(reported).alias(name) for name, reported in _COUNTS.items()),
+        )
+        .withColumn("network", clean_network("source"))
+        .withColumn("report_key", report_key("app", "start_date"))
+    )
 
 
 def spend_by_report_key(spend: DataFrame, delivered: Period = ALL_TIME) -> DataFrame:
     """The full totals of each report key that has a line delivered in the period."""
-    lines = _keyed(spend)
     if delivered != ALL_TIME:
-        fresh = lines.where(delivered.covers("updated_at"))
-        lines = lines.join(fresh, ["start_date", "report_key"], "left_semi")
-    return lines.groupBy(
-        "report_key",
-        clean_app("app").alias("app_clean"),
-        "network",
-        clean_platform("platform").alias("platform_clean"),
-        "start_date",
-    ).agg(*named(**_spend_totals()))
+        days = spend.where(delivered.covers("updated_at")).select("start_date").distinct()
+        spend = spend.join(days, "start_date", "left_semi")
+    labels = named(
+        app_clean=clean_app("app"),
+        network=F.col("network"),
+        platform_clean=clean_platform("platform"),
+    )
+    return (
+        _keyed(spend)
+        .groupBy("report_key", *labels, "start_date")
+        .agg(*_spend_totals(), F.max(delivered.covers("updated_at")).alias("_changed"))
+        .where("_changed")
+        .drop("_changed")
+    )
 
 
 def cost_per_install(devices: DataFrame, spend_rollup: DataFrame) -> DataFrame:
@@ -78,22 +91,26 @@ def spend_by_cohort(
     """
     by_ad_group = F.col("network").isin(*ad_group_networks)
 
-    def spend_key(ad_group: Column, key: Column) -> Column:
-        return F.when(by_ad_group, ad_group).otherwise(key).alias("spend_key")
+    def spend_key(ad_group: str, key: Column) -> Column:
+        return F.when(
+            by_ad_group, F.coalesce(ad_group, F.lit(""))
+        ).otherwise(key).alias("spend_key")
 
-    cohorts = devices.groupBy(
-        "network", "install_day", spend_key(F.coalesce("request_adgroup", F.lit("")), report_key())
-    ).agg(F.count("*").alias("installs"))
+    cohorts = devices.groupBy("network", "install_day", spend_key("request_adgroup", report_key()))
+    ad_group = "adn_sub_campaign_id"
     costs = (
-        _keyed(spend)
+        _keyed(spend, ad_group)
+        .where(F.col(ad_group).isNotNull() | ~by_ad_group)
         .withColumnRenamed("start_date", "install_day")
-        .groupBy("network", "install_day", spend_key(F.col("adn_sub_campaign_id"), F.col("report_key")))
-        .agg(*named(**_spend_totals()))
+        .groupBy("network", "install_day", spend_key(ad_group, F.col("report_key")))
+        .agg(*_spend_totals())
     )
     keys = ["network", "install_day", "spend_key"]
     route = F.when(by_ad_group, "ad_group").otherwise("report_key").alias("route")
-    return cohorts.join(costs, keys, "left").select(
-        *keys, route, "installs", "cost", "ad_clicks", "impressions"
+    return (
+        cohorts.agg(F.count("*").alias("installs"))
+        .join(costs, keys, "left")
+        .select(*keys, route, "installs", "cost", "ad_clicks", "impressions")
     )
 
 

@@ -11,7 +11,7 @@ from cohortkit.activity.daily import current_device_days
 from cohortkit.activity.events import CASH_EVENTS, each_once
 from cohortkit.functions.clock import day_of
 from cohortkit.functions.columns import flag, named
-from cohortkit.functions.numbers import FINE_MONEY, money_total
+from cohortkit.functions.numbers import FINE_MONEY, from_units, to_units, total
 from cohortkit.operators.cohorts import Measure, by_day_n, on_day_n, with_age
 from cohortkit.operators.joins import stack
 from cohortkit.period import RUN_DATE
@@ -28,41 +28,42 @@ CHANNEL_HORIZON = 30
 
 _DEVICE = ["idfv", "app_name", "platform", "install_day", "network", "campaign_id"]
 _CUMULATIVE: dict[str, Measure] = {
-    "bookings": lambda within: money_total("bookings", within, FINE_MONEY),
+    "bookings": lambda within: from_units(total("bookings", within), FINE_MONEY),
     "payer": lambda within: F.max(flag(within & F.col("bookings").isNotNull())),
-    "cef": lambda within: money_total("cef", within),
-    "deposits": lambda within: money_total("deposits", within),
-    "withdrawals": lambda within: money_total("withdrawals", within),
+    "cef": lambda within: from_units(total("cef", within)),
+    "deposits": lambda within: from_units(total("deposits", within)),
+    "withdrawals": lambda within: from_units(total("withdrawals", within)),
 }
 
 
 def daily_facts(
     entries: DataFrame, revenue: DataFrame, events: DataFrame, device_days: DataFrame
 ) -> DataFrame:
-    """All four sources as one row per device and day; a measure is null without such a fact.
+    """All four sources per device and day: amounts in their smallest units, null without a fact.
 
-    They are stacked rather than joined, so no fact can multiply another.
+    The sources are stacked rather than joined, so no fact can multiply another.
     """
-    amount, event = F.col("num_attr1"), F.col("event_name")
-    facts = stack(
+
+    def facts(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
+        return rows.select("idfv", day_of(time).alias("day"), *named(**measures))
+
+    fee, amount, event = to_units("cef"), to_units("num_attr1"), F.col("event_name")
+    by_channel = {f"cef_{name}": F.when(F.col("channel") == name, fee) for name in CHANNELS}
+    stacked = stack(
         [
-            revenue.select("idfv", *named(day=day_of("close_time"), bookings=F.col("entry_nar"))),
-            entries.select(
-                *("idfv", day_of("entry_time").alias("day"), "cef"),
-                *(F.when(F.col("channel") == c, F.col("cef")).alias(f"cef_{c}") for c in CHANNELS),
-            ),
-            each_once(events, CASH_EVENTS, "idfv", "event_day", "event_name", "num_attr1").select(
-                "idfv",
-                *named(
-                    day=F.col("event_day"),
-                    deposits=F.when(event == "cashDeposit", amount),
-                    withdrawals=F.when(event == "cashWithdrawal", amount),
-                ),
+            facts(revenue, "close_time", bookings=to_units("entry_nar", FINE_MONEY)),
+            facts(entries, "entry_time", cef=fee, **by_channel),
+            facts(
+                each_once(events, CASH_EVENTS, "idfv", "event_day", "event_name", "num_attr1"),
+                "event_day",
+                deposits=F.when(event == "cashDeposit", amount),
+                withdrawals=F.when(event == "cashWithdrawal", amount),
             ),
-            device_days.select("idfv", *named(day=F.col("event_day"), active=F.lit(1))),
+            facts(device_days, "event_day", active=F.lit(1)),
         ]
     )
-    return facts.groupBy("idfv", "day").agg(*(F.sum(c).alias(c) for c in facts.columns[2:]))
+    measures = stacked.drop("idfv", "day").columns
+    return stacked.groupBy("idfv", "day").agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def summarize_devices(
@@ -70,22 +71,17 @@ def summarize_devices(
 ) -> DataFrame:
     """One row per attributed device with its totals to date and by each horizon."""
     active = F.col("active").isNotNull()
-
-    def channel_fees(channel: str) -> Column:
-        within = F.col("age") <= CHANNEL_HORIZON
-        return money_total(f"cef_{channel}", within).alias(f"day{CHANNEL_HORIZON}_cef_{channel}")
-
-    return (
-        with_age(devices.select(*_DEVICE), facts, "idfv", "install_day", "day")
-        .groupBy(*_DEVICE)
-        .agg(
-            F.max(F.when(active, F.col("day"))).alias("last_active_day"),
-            *(how(F.lit(True)).alias(f"todate_{name}") for name, how in _CUMULATIVE.items()),
-            *(column for name, how in _CUMULATIVE.items() for column in by_day_n(name, how, horizons)),
-            *on_day_n("retained", lambda on_day: F.max(flag(on_day & active)), horizons),
-            *(channel_fees(channel) for channel in CHANNELS),
-        )
-    )
+    columns = [F.max(F.when(active, F.col("day"))).alias("last_active_day")]
+    for name, measure in _CUMULATIVE.items():
+        columns.append(measure(F.lit(True)).alias(f"todate_{name}"))
+    for name, measure in _CUMULATIVE.items():
+        columns += by_day_n(name, measure, horizons)
+    columns += on_day_n("retained", lambda on_day: F.max(flag(on_day & active)), horizons)
+    for channel in CHANNELS:
+        fees = from_units(total(f"cef_{channel}", F.col("age") <= CHANNEL_HORIZON))
+        columns.append(fees.alias(f"day{CHANNEL_HORIZON}_cef_{channel}"))
+    aged = with_age(devices.select(*_DEVICE), facts, "idfv", "install_day", "day")
+    return aged.groupBy(*_DEVICE).agg(*columns)
 
 
 def build_summary(ws: Workspace, horizons: Sequence[int] = HORIZONS) -> DataFrame:

@@ -32,7 +32,9 @@ def first_events(events: DataFrame, *columns: str) -> DataFrame:
 
 def device_users(events: DataFrame) -> DataFrame:
     """When each device ``first_seen`` each user; a null user stands for being logged out."""
-    return with_device(events).groupBy("idfv", "user_id").agg(F.min("event_time").alias("first_seen"))
+    return with_device(events).groupBy("idfv", "user_id").agg(
+        F.min("event_time").alias("first_seen")
+    )
 
 
 def events_around(events: DataFrame, users: DataFrame, database_time: str) -> DataFrame:

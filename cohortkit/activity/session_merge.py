@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from cohortkit.activity.events import with_device
 from cohortkit.activity.sessions import DEVICE_GAP_MINUTES
 from cohortkit.functions.clock import HOUR, MINUTE, add_seconds, wall_time
-from cohortkit.functions.columns import flag, named
+from cohortkit.functions.columns import flag
 from cohortkit.functions.rules import first_match
 from cohortkit.operators.joins import stack
 from cohortkit.operators.sessions import Measures, merge_spans, sessionize
 from cohortkit.period import RUN_DATE, Period, add_days
-from cohortkit.session import cached
+from cohortkit.sources.scratch import materialize
 from cohortkit.sources.tables import PartitionFilter, Table, months_of
 from cohortkit.sources.workspace import Workspace
 
@@ -32,35 +32,36 @@ def fold_into_sessions(
 ) -> Table:
     """Let new events open, extend or bridge the stored sessions of their devices.
 
-    Each session that they reach is stamped with this ``merge_run``, the number of reported
-    sessions that it ``absorbed`` and its ``change_type``. Only the months from the earliest
-    such session on are rewritten, and in them other devices' rows are carried over unchanged.
+    Only the months from the earliest session within their reach are rewritten, and there the
+    rows of other devices are carried over unchanged.
     """
-    gap, run, measures = gap_minutes * MINUTE, table.version() + 1, measures or {}
+    gap, measures = gap_minutes * MINUTE, measures or {}
     fresh = sessionize(with_device(events), ["idfv"], "event_time", gap, measures)
-    fresh = fresh.withColumn("absorbed", F.lit(0).cast("bigint"))
-    if run == 1:
-        first = fresh.select("*", *named(change_type=F.lit("inserted"), merge_run=F.lit(run)))
-        return table.overwrite(first, progress)
-
-    with cached(fresh):
-        within_reach = _months_within_reach(table, fresh, gap)
-        stored, devices = table.read(within_reach), fresh.select("idfv")
-        reported = F.col("duration_s") > 0
-        reopened = stored.join(devices, "idfv", "left_semi").withColumns(
-            {
-                "absorbed": flag(reported),
-                "_start": F.when(reported, F.col("start_ts")),
-                "_end": F.when(reported, F.col("end_ts")),
-            }
-        )
-        tracked = {**measures, "absorbed": F.sum, "_start": F.max, "_end": F.min}
-        merged = merge_spans(stack([reopened, fresh]), ["idfv"], gap, tracked)
-        same_ends = (F.col("_start") == F.col("start_ts")) & (F.col("_end") == F.col("end_ts"))
-        change = first_match([(F.col("absorbed") == 0, "inserted"), (same_ends, "kept")], "extended")
-        changed = merged.select(*fresh.columns, *named(change_type=change, merge_run=F.lit(run)))
-        untouched = stored.join(devices, "idfv", "left_anti")
-        return table.replace(untouched.unionByName(changed), within_reach, progress)
+    fresh = fresh.withColumns(
+        {"absorbed": F.lit(0).cast("bigint"), "change_type": F.lit("inserted")}
+    )
+    run = F.lit(table.version() + 1).alias("merge_run")
+    if not table.exists():
+        return table.overwrite(fresh.select("*", run), progress)
+
+    fresh = materialize(fresh)
+    within_reach = _months_within_reach(table, fresh, gap)
+    stored, devices = table.read(within_reach), fresh.select("idfv").distinct()
+    merged = _merge(stored.join(devices, "idfv", "left_semi"), fresh, gap, measures)
+    untouched = stored.join(devices, "idfv", "left_anti")
+    return table.replace(untouched.unionByName(merged.select("*", run)), within_reach, progress)
+
+
+def _merge(stored: DataFrame, fresh: DataFrame, gap: int, measures: Measures) -> DataFrame:
+    """The joint sessions, with how many reported ones each ``absorbed`` and its ``change_type``."""
+    reported = F.col("duration_s") > 0
+    former_ends = {f"_{end}": F.when(reported, F.col(end)) for end in ("start_ts", "end_ts")}
+    reopened = stored.withColumns({"absorbed": flag(reported), **former_ends})
+    tracked = {**measures, "absorbed": F.sum, "_start_ts": F.max, "_end_ts": F.min}
+    same_ends = (F.col("_start_ts") == F.col("start_ts")) & (F.col("_end_ts") == F.col("end_ts"))
+    change = first_match([(F.col("absorbed") == 0, "inserted"), (same_ends, "kept")], "extended")
+    merged = merge_spans(stack([reopened, fresh]), ["idfv"], gap, tracked)
+    return merged.withColumn("change_type", change).select(*fresh.columns)
 
 
 def _months_within_reach(table: Table, fresh: DataFrame, gap: int) -> PartitionFilter:

@@ -84,9 +84,13 @@ def sessions_of_app_users(events: DataFrame, gap_minutes: int = DEVICE_GAP_MINUT
     therefore meet in an equi-join on device and slot, and not by comparing ranges.
     """
     gap = gap_minutes * MINUTE
-    spans = materialize(event_spans(with_device(events), ["idfv", "user_id"], "event_time", gap, {}))
+    spans = materialize(
+        event_spans(with_device(events), ["idfv", "user_id"], "event_time", gap, {})
+    )
     slots = spans.withColumn("slot", slot_of("start_ts", gap))
-    whole = slots.groupBy("idfv", "slot").agg(*named(start_ts=F.min("start_ts"), end_ts=F.max("end_ts")))
+    whole = slots.groupBy("idfv", "slot").agg(
+        *named(start_ts=F.min("start_ts"), end_ts=F.max("end_ts"))
+    )
     covered = F.explode(F.sequence(slot_of("start_ts", gap), slot_of("end_ts", gap)))
     return (
         merge_spans(whole, ["idfv"], gap, {})

@@ -79,7 +79,11 @@ def affinities(inputs: Inputs, run_date: date, days: int = AFFINITY_DAYS) -> Dat
     return (
         inputs.users.where(is_contact(run_date) & is_allowed())
         .join(titles, "user_id", "left")
-        .join(most_frequent(games.join(types, "tournament_id"), ["user_id"], "tournament_type"), "user_id", "left")
+        .join(
+            most_frequent(games.join(types, "tournament_id"), ["user_id"], "tournament_type"),
+            "user_id",
+            "left",
+        )
         .join(first_per_key(spent, ["user_id"], [F.desc("cef"), "channel"]), "user_id", "left")
         .join(in_apps, "user_id", "left")
         .select(

@@ -56,7 +56,8 @@ ID_OBFUSCATION_BASE = 900_000_000
 
 def _opted_in(*categories: int) -> Column:
     return F.exists(
-        "email_preferences", lambda item: item["category_id"].isin(*categories) & (item["value"] == 1)
+        "email_preferences",
+        lambda item: item["category_id"].isin(*categories) & (item["value"] == 1),
     )
 
 
@@ -76,7 +77,10 @@ def contacts(inputs: Inputs, run_date: date) -> DataFrame:
 
 
 def tags_and_flags(
-    inputs: Inputs, run_date: date, tags: Sequence[str] = TAGS, bits: Mapping[str, int] = UNIVERSE_BITS
+    inputs: Inputs,
+    run_date: date,
+    tags: Sequence[str] = TAGS,
+    bits: Mapping[str, int] = UNIVERSE_BITS,
 ) -> DataFrame:
     """One Y/N column per tag and per bit of the packed flags."""
     return inputs.users.where(is_mailable(run_date)).select(
@@ -91,7 +95,9 @@ def tags_and_flags(
 
 def churn_flags(inputs: Inputs, run_date: date) -> DataFrame:
     """One Y/N column per risk band, from the prediction for the day after the run date."""
-    scores = latest_churn_scores(inputs.scores).where(F.col("predict_date") == add_days(run_date, 1))
+    scores = latest_churn_scores(inputs.scores).where(
+        F.col("predict_date") == add_days(run_date, 1)
+    )
     never_banned = is_allowed() & F.col("user_banned_date").isNull()
     users = inputs.users.where(is_active(run_date) & never_banned)
     return scores.join(users, "user_id", "left_semi").select(
@@ -99,7 +105,9 @@ def churn_flags(inputs: Inputs, run_date: date) -> DataFrame:
     )
 
 
-def unsubscribe_keys(inputs: Inputs, run_date: date, id_base: int = ID_OBFUSCATION_BASE) -> DataFrame:
+def unsubscribe_keys(
+    inputs: Inputs, run_date: date, id_base: int = ID_OBFUSCATION_BASE
+) -> DataFrame:
     """What unsubscribe links carry in place of the user's id and address."""
     disguised = F.lit(id_base).cast("decimal(20,0)") - F.col("user_id")
     return inputs.users.where(is_contact(run_date) & is_allowed()).select(
@@ -133,4 +141,6 @@ def loyalty(inputs: Inputs, run_date: date) -> DataFrame:
         for when, months in TIER_EARNED_MONTHS_AGO.items()
     )
     tiers = {f"tier_{when}": _tier(F.col(f"points_{when}")) for when in TIER_EARNED_MONTHS_AGO}
-    return inputs.users.where(F.size("club_months") > 0).select("user_id", *points).withColumns(tiers)
+    return inputs.users.where(
+        F.size("club_months") > 0
+    ).select("user_id", *points).withColumns(tiers)

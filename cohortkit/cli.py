@@ -92,7 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.set_defaults(run=_run_job)
     for report in reports().values():
         command = _add_command(commands, report, "report")
-        command.add_argument("--output", help="new folder for the result; without it, show a sample")
+        command.add_argument(
+            "--output", help="new folder for the result; without it, show a sample"
+        )
         command.set_defaults(run=_run_report)
     return parser
 

@@ -26,7 +26,9 @@ def time_of_day(moment: str, name: str) -> list[Column]:
     """``sin_<name>`` and ``cos_<name>``: the clock as a circle, so 23:59 lies next to 00:00."""
     seconds = F.hour(moment) * HOUR + F.minute(moment) * MINUTE + F.second(moment)
     angle = 2 * math.pi * seconds / DAY
-    return [F.round(F.sin(angle), 6).alias(f"sin_{name}"), F.round(F.cos(angle), 6).alias(f"cos_{name}")]
+    return [
+        F.round(F.sin(angle), 6).alias(f"sin_{name}"), F.round(F.cos(angle), 6).alias(f"cos_{name}")
+    ]
 
 
 def calendar_position(day: str) -> list[Column]:
@@ -40,6 +42,8 @@ def calendar_position(day: str) -> list[Column]:
     )
 
 
-def store_cohorts(ws: Workspace, name: str, features: DataFrame, day: str, cohorts: Period) -> DataFrame:
+def store_cohorts(
+    ws: Workspace, name: str, features: DataFrame, day: str, cohorts: Period
+) -> DataFrame:
     """Replace the stored features of some cohort days, and return the whole feature set."""
     return ws.table(name, month_of=day).replace_days(features, day, cohorts).read()

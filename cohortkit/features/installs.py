@@ -11,7 +11,14 @@ from cohortkit.acquisition.attribution import current_attribution
 from cohortkit.acquisition.networks import UNATTRIBUTED
 from cohortkit.activity.events import device_users, each_once, first_events
 from cohortkit.features.blocks import store_cohorts, time_of_day
-from cohortkit.functions.clock import DAY, add_seconds, day_of, days_between, seconds_between, to_app_time
+from cohortkit.functions.clock import (
+    DAY,
+    add_seconds,
+    day_of,
+    days_between,
+    seconds_between,
+    to_app_time,
+)
 from cohortkit.functions.columns import flag, named
 from cohortkit.functions.numbers import money, money_total
 from cohortkit.functions.rules import ordinal
@@ -54,13 +61,18 @@ def early_value_features(
     observed_days: int = OBSERVED_DAYS,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Each attributed device's fees day by day and its activity; the horizon's fees are the label."""
+    """Each device's fees day by day and its activity; the horizon's fees are the label."""
     devices = materialize(devices)
     spans = [*range(1, observed_days + 1), horizon_days]
     fees = (
         _fees_by_span(entries, devices)
         .groupBy("idfv")
-        .agg(*(money_total("cef", F.col("entry_time") <= span_end(n)).alias(f"day{n}_cef") for n in spans))
+        .agg(
+            *(
+                money_total("cef", F.col("entry_time") <= span_end(n)).alias(f"day{n}_cef")
+                for n in spans
+            )
+        )
     )
     moments = events.select("idfv", "event_id", "event_time")
     active = seconds_between(F.min("event_time"), F.max("event_time"))
@@ -89,7 +101,9 @@ def _prior_fees(observed: DataFrame, ledger: DataFrame) -> DataFrame:
         .agg(*named(first_seen=F.min("first_seen"), last_seen=F.max("last_seen")))
     )
     entries = ledger.where(is_entry()).withColumn("cef", -F.col("amount"))
-    paid = running_lookup(users, entries, ["user_id"], "first_seen", "trans_date", {"cef": F.sum}, strict=True)
+    paid = running_lookup(
+        users, entries, ["user_id"], "first_seen", "trans_date", {"cef": F.sum}, strict=True
+    )
     latest_user = F.max(F.struct("last_seen", F.bitwise_not("user_id"), "cef"))
     return paid.groupBy("idfv").agg(
         *named(
@@ -109,7 +123,9 @@ def _other_app_purchases(observed: DataFrame, events: DataFrame, observed_days:
     )
     install = ["synthetic_id", "install_day"]
     phones = observed.select("idfv", "app_name", *install).dropna().distinct()
-    in_reach = days_between("install_day", "event_day").between(-OTHER_APP_LOOK_BACK_DAYS, observed_days)
+    in_reach = days_between("install_day", "event_day").between(
+        -OTHER_APP_LOOK_BACK_DAYS, observed_days
+    )
     per_install = (
         phones.select(*install)
         .distinct()
@@ -138,7 +154,13 @@ def prior_value_features(inputs: Inputs, observed_days: int = OBSERVED_DAYS) ->
     ids = inputs.events.select("idfv", "user_id", "synthetic_id", "event_time")
     observed = materialize(
         _within_span(ids, "event_time", devices, observed_days)
-        .groupBy("idfv", "app_name", day_of("install_time").alias("install_day"), "user_id", "synthetic_id")
+        .groupBy(
+            "idfv",
+            "app_name",
+            day_of("install_time").alias("install_day"),
+            "user_id",
+            "synthetic_id",
+        )
         .agg(*named(first_seen=F.min("event_time"), last_seen=F.max("event_time")))
     )
     parts = [
@@ -184,7 +206,10 @@ def device_profile_features(
 
 
 def build_value_features(
-    ws: Workspace, cohorts: Period, observed_days: int = OBSERVED_DAYS, horizon_days: int = HORIZON_DAYS
+    ws: Workspace,
+    cohorts: Period,
+    observed_days: int = OBSERVED_DAYS,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     devices = current_attribution(ws).where(cohorts.covers("install_day"))
     events = ws.inputs.events.where(cohorts.widen(after=observed_days).covers("event_time"))
@@ -192,7 +217,10 @@ def build_value_features(
 
 
 def update_value_features(
-    ws: Workspace, cohorts: Period, observed_days: int = OBSERVED_DAYS, horizon_days: int = HORIZON_DAYS
+    ws: Workspace,
+    cohorts: Period,
+    observed_days: int = OBSERVED_DAYS,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Recompute the stored value features of the devices installed in a period."""
     features = build_value_features(ws, cohorts, observed_days, horizon_days)

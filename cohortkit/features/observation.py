@@ -72,7 +72,9 @@ def observation_features(
     pairs = materialize(device_users(inputs.events))
     pairs = with_group_totals(pairs, ["idfv"], install_time=F.min("first_seen"))
     pairs = materialize(
-        pairs.where(cohorts.covers("install_time") & (F.col("first_seen") <= span_end(max(lengths))))
+        pairs.where(
+            cohorts.covers("install_time") & (F.col("first_seen") <= span_end(max(lengths)))
+        )
     )
     spans = (
         pairs.select("idfv", "install_time")
@@ -94,7 +96,9 @@ def observation_features(
             )
         )
     )
-    waited = F.when(F.col("next_deposit") <= F.col("end"), hours_between("install_time", "next_deposit"))
+    waited = F.when(
+        F.col("next_deposit") <= F.col("end"), hours_between("install_time", "next_deposit")
+    )
     people = (
         _totals_per_user(inputs, pairs.dropna(subset=["user_id"]), lengths)
         .groupBy(*_SPAN)

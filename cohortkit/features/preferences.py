@@ -25,7 +25,9 @@ MIN_GAMES = 50
 _NEVER_ZERO = 0.000001
 
 
-def game_mix(games: DataFrame, tournaments: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+def game_mix(
+    games: DataFrame, tournaments: DataFrame, categories: Sequence[str] = CATEGORIES
+) -> DataFrame:
     """Each player's shares of game categories, favourite title and its share."""
     category, title = F.col("category"), F.col("gametype_id")
     buckets = {f"share_{name.lower().replace(' ', '_')}": category == name for name in categories}
@@ -34,7 +36,10 @@ def game_mix(games: DataFrame, tournaments: DataFrame, categories: Sequence[str]
     return (
         with_tournament(games, tournaments, "category")
         .groupBy("user_id", title)
-        .agg(F.count("*").alias("games"), *(F.count_if(inside).alias(name) for name, inside in buckets.items()))
+        .agg(
+            F.count("*").alias("games"),
+            *(F.count_if(inside).alias(name) for name, inside in buckets.items()),
+        )
         .groupBy("user_id")
         .agg(
             *named(games=played, titles=F.count("*")),
@@ -83,7 +88,9 @@ def platform_preferences(inputs: Inputs) -> DataFrame:
     in_apps = sessions_of_app_users(inputs.events).groupBy("user_id")
     on_web = sessions_of_players(inputs.games).groupBy("user_id")
     entries = with_channel(inputs.ledger.where(is_entry()), inputs.clients).groupBy("user_id")
-    fee_shares = {f"cef_share_{c}": ratio(fees(where=F.col("channel") == c), fees()) for c in CHANNELS}
+    fee_shares = {
+        f"cef_share_{c}": ratio(fees(where=F.col("channel") == c), fees()) for c in CHANNELS
+    }
     parts = [
         in_apps.agg(F.sum("duration_s").alias("app_seconds")),
         on_web.agg(F.sum("duration_seconds").alias("web_seconds")),

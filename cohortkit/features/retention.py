@@ -24,6 +24,7 @@ from cohortkit.operators.joins import assemble
 from cohortkit.period import ALL_TIME, Period
 from cohortkit.revenue.ledger import fees, is_deposit, is_entry, ledger_day, winnings
 from cohortkit.sources.inputs import Inputs
+from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
 OBSERVED_DAYS = 7
@@ -37,38 +38,40 @@ def _cohort(users: DataFrame, joined: str, cohorts: Period) -> DataFrame:
 
 def _aged(cohort: DataFrame, daily: DataFrame, days: int) -> DataFrame:
     """The members' daily rows of their first ``days`` days."""
-    aged = with_age(cohort.select("user_id", "cohort_day"), daily, "user_id", "cohort_day", "event_day")
+    aged = with_age(
+        cohort.select("user_id", "cohort_day"), daily, "user_id", "cohort_day", "event_day"
+    )
     return aged.where(F.col("age").between(0, days - 1))
 
 
-def _early_play(inputs: Inputs, cohort: DataFrame, read: Period, observed_days: int, horizon_days: int) -> DataFrame:
-    fee, games, age = F.col("fee"), F.col("count"), F.col("age")
-    daily = (
-        with_tournament(inputs.games.where(read.covers("start_time")), inputs.tournaments, "fee", "purse")
-        .groupBy("user_id", day_of("start_time").alias("event_day"), "fee", F.signum("purse").alias("prize"))
-        .count()
-    )
+def _early_play(played: DataFrame, observed_days: int) -> DataFrame:
+    """Per user, from games counted by ``age``, ``fee`` and whether there was a ``prize``."""
+    fee, prize, age = F.col("fee"), F.col("prize"), F.col("age")
     observed = age < observed_days
-    paid = observed & (fee > 0)
-    n, fee_sum, squares = (total(games * value, paid) for value in (1, fee, fee * fee))
-    return (
-        _aged(cohort, daily, horizon_days)
-        .groupBy("user_id")
-        .agg(
-            *named(
-                days_played=F.count_distinct(F.when(observed, age)),
-                first_played=F.min(F.when(observed, age)) + 1,
-                last_played=F.max(F.when(observed, age)) + 1,
-                no_payout_games=total(games, observed & (fee == 0) & (F.col("prize") == 0)),
-                free_games=total(games, observed & (fee == 0) & (F.col("prize") > 0)),
-                paid_games=n,
-                max_fee=money(F.max(F.when(paid, fee))),
-                avg_fee=ratio(fee_sum, n),
-                # This holds one counter per distinct fee, of which the price list has few.
-                median_fee=F.percentile(F.when(paid, fee), 0.5, games),
-                var_fee=ratio(n * squares - fee_sum * fee_sum, n * (n - 1)),
-                retained=F.max(flag(~observed)),
-            )
+    return played.groupBy("user_id").agg(
+        *named(
+            days_played=F.count_distinct(F.when(observed, age)),
+            first_played=F.min(F.when(observed, age)) + 1,
+            last_played=F.max(F.when(observed, age)) + 1,
+            no_payout_games=total("count", observed & (fee == 0) & (prize == 0)),
+            free_games=total("count", observed & (fee == 0) & (prize > 0)),
+            retained=F.max(flag(~observed)),
+        )
+    )
+
+
+def _early_fees(played: DataFrame, observed_days: int) -> DataFrame:
+    fee, games = F.col("fee"), F.col("count")
+    n, fee_sum, squares = (F.sum(games * value) for value in (1, fee, fee * fee))
+    paid = played.where((F.col("age") < observed_days) & (fee > 0))
+    return paid.groupBy("user_id").agg(
+        *named(
+            paid_games=n,
+            max_fee=money(F.max(fee)),
+            avg_fee=ratio(fee_sum, n),
+            # This holds one counter per distinct fee, of which the price list has few.
+            median_fee=F.percentile(fee, 0.5, games),
+            var_fee=ratio(n * squares - fee_sum * fee_sum, n * (n - 1)),
         )
     )
 
@@ -81,7 +84,13 @@ def new_account_features(
 ) -> DataFrame:
     """The first play and money of the accounts created in a period; retained means playing."""
     cohort, read = _cohort(inputs.users, "createdate", cohorts), cohorts.widen(after=horizon_days)
-    play = _early_play(inputs, cohort, read, observed_days, horizon_days)
+    games = inputs.games.where(read.covers("start_time"))
+    kinds = named(event_day=day_of("start_time"), prize=F.signum("purse"))
+    counts = with_tournament(games, inputs.tournaments, "fee", "purse").groupBy(
+        "user_id", "fee", *kinds
+    )
+    played = materialize(_aged(cohort, counts.count(), horizon_days))
+    play = [_early_play(played, observed_days), _early_fees(played, observed_days)]
     daily = (
         inputs.ledger.where(read.covers("trans_date"))
         .groupBy("user_id", ledger_day())
@@ -100,7 +109,7 @@ def new_account_features(
     )
     banned = flag(days_between("cohort_day", "user_banned_date").between(0, observed_days - 1))
     base = cohort.select("user_id", "cohort_day", banned.alias("is_banned"))
-    return _label_last(assemble(base, [play, spending], ["user_id"]), "is_banned", "retained")
+    return _label_last(assemble(base, [*play, spending], ["user_id"]), "is_banned", "retained")
 
 
 def _label_last(features: DataFrame, *last: str) -> DataFrame:
@@ -119,7 +128,12 @@ def _onboarding(events: DataFrame, cohort: DataFrame, observed_days: int) -> Dat
     daily = (
         each_once(events, names, "user_id", "event_day", "event_name", "str_attr1")
         .groupBy("user_id", "event_day")
-        .agg(*(F.count_if((event == name) & fits).alias(step) for step, (name, fits) in steps.items()))
+        .agg(
+            *(
+                F.count_if((event == name) & fits).alias(step)
+                for step, (name, fits) in steps.items()
+            )
+        )
     )
     return (
         _aged(cohort, daily, observed_days)
@@ -136,13 +150,17 @@ def new_depositor_features(
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Calendar, money and onboarding of a period's first depositors; retained means entering."""
-    cohort, read = _cohort(inputs.users, "real_money_date", cohorts), cohorts.widen(after=horizon_days)
+    cohort, read = _cohort(
+        inputs.users, "real_money_date", cohorts
+    ), cohorts.widen(after=horizon_days)
     daily = (
         inputs.ledger.where((is_entry() | is_deposit()) & read.covers("trans_date"))
         .groupBy("user_id", ledger_day())
         .agg(
             *named(entered=F.max(is_entry()), cef=fees()),
-            *named(deposits=F.count_if(is_deposit()), deposited=money_total("amount", is_deposit())),
+            *named(
+                deposits=F.count_if(is_deposit()), deposited=money_total("amount", is_deposit())
+            ),
         )
     )
     observed, entered = F.col("age") < observed_days, F.col("entered")
@@ -186,7 +204,9 @@ def new_account_sessions(
 
     parts = [
         summarized(sessions_of_app_users(inputs.events), "start_ts", F.col("duration_s"), "app"),
-        summarized(sessions_of_players(inputs.games), "start_time", F.col("duration_seconds"), "web"),
+        summarized(
+            sessions_of_players(inputs.games), "start_time", F.col("duration_seconds"), "web"
+        ),
     ]
     weekday = F.dayofweek("cohort_day").alias("day_of_week")
     base = cohort.select("user_id", "cohort_day", weekday, *time_of_day("createdate", "registered"))
@@ -194,7 +214,10 @@ def new_account_sessions(
 
 
 def update_registration_features(
-    ws: Workspace, cohorts: Period, observed_days: int = OBSERVED_DAYS, horizon_days: int = HORIZON_DAYS
+    ws: Workspace,
+    cohorts: Period,
+    observed_days: int = OBSERVED_DAYS,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Recompute the stored features of the accounts created in a period."""
     features = new_account_features(ws.inputs, cohorts, observed_days, horizon_days)
@@ -203,7 +226,10 @@ def update_registration_features(
 
 
 def update_first_deposit_features(
-    ws: Workspace, cohorts: Period, observed_days: int = OBSERVED_DAYS, horizon_days: int = HORIZON_DAYS
+    ws: Workspace,
+    cohorts: Period,
+    observed_days: int = OBSERVED_DAYS,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Recompute the stored features of the users who first deposited in a period."""
     features = new_depositor_features(ws.inputs, cohorts, observed_days, horizon_days)

@@ -25,19 +25,27 @@ def clean_text(text: ColumnOrName) -> Column:
     return empty_to_null(without(text, "\n"))
 
 
-def is_object(value: ColumnOrName) -> Column:
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+def open_variant(value: ColumnOrName) -> Column:
+    """A variant as a struct of its ``members``, null unless it is an object, and its ``text``.
+
+    The functions below read this form, so that many fields share one pass over the variant.
+    """
+    return F.struct(
+        F.try_variant_get(value, "$", "map<string,string>").alias("members"),
+        F.try_variant_get(value, "$", "string").alias("text"),
+    )
 
 
-def plain_text(value: ColumnOrName) -> Column:
-    """A variant as clean text, null if it is an object."""
-    return F.when(~is_object(value), clean_text(F.try_variant_get(value, "$", "string")))
+def plain_text(opened: str) -> Column:
+    """The clean text of an opened variant, null if it is an object."""
+    return F.when(F.col(opened)["members"].isNull(), clean_text(F.col(opened)["text"]))
 
 
-def member(value: ColumnOrName, path: str) -> Column:
-    """The clean text at a dotted path of a variant, null unless that is an object."""
-    steps = "".join(f"['{name}']" for name in path.split("."))
-    return clean_text(F.try_variant_get(value, f"${steps}", "string"))
+def member(opened: str, path: str) -> Column:
+    """The clean text at a dotted path of an opened variant, null unless that is an object."""
+    name, _, deeper = path.partition(".")
+    value = F.try_element_at(F.col(opened)["members"], F.lit(name))
+    return clean_text(F.get_json_object(value, f"$.{deeper}") if deeper else value)
 
 
 def query_parameter(query: Column, name: str) -> Column:
@@ -47,9 +55,9 @@ def query_parameter(query: Column, name: str) -> Column:
     return clean_text(F.try_url_decode(stray_percent_kept))
 
 
-def member_or_parameter(value: ColumnOrName, path: str) -> Column:
-    """A field of a variant that is an object or a query string; only objects have nested paths."""
+def member_or_parameter(opened: str, path: str) -> Column:
+    """A field of an opened object or query string; only objects have nested paths."""
     if "." in path:
-        return member(value, path)
-    query = F.try_variant_get(value, "$", "string")
-    return F.when(is_object(value), member(value, path)).otherwise(query_parameter(query, path))
+        return member(opened, path)
+    parameter = query_parameter(F.col(opened)["text"], path)
+    return F.when(F.col(opened)["members"].isNull(), parameter).otherwise(member(opened, path))

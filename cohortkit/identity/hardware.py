@@ -56,7 +56,9 @@ def match_hardware(events: DataFrame, catalog: DataFrame) -> DataFrame:
     for dropped in attempts:
         hit = F.struct(F.lit(dropped).alias("chars_dropped"), *facts).alias(f"hit_{dropped}")
         shortened = _comparable(F.left(reported, F.length(reported) - dropped))
-        devices = devices.withColumn("code", shortened).join(models.select("code", hit), "code", "left")
+        devices = devices.withColumn("code", shortened).join(
+            models.select("code", hit), "code", "left"
+        )
     best = F.coalesce(*(f"hit_{dropped}" for dropped in attempts))
     return devices.withColumn("hit", best).select("idfv", "device_model", "hit.*")
 

@@ -5,17 +5,17 @@
 may be added late, twice or in any order.
 """
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.clock import wall_time
+from cohortkit.functions.clock import day_of, wall_time
 from cohortkit.functions.ids import NOT_AVAILABLE
-from cohortkit.period import RUN_DATE
+from cohortkit.period import RUN_DATE, Period
 from cohortkit.quality.probes import any_rows, enforce
 from cohortkit.sources.scratch import materialize
-from cohortkit.sources.tables import Table
+from cohortkit.sources.tables import Table, months_of
 from cohortkit.sources.workspace import Workspace
 
 TABLE = "device_id_map"
@@ -45,11 +45,27 @@ def id_map(combinations: DataFrame) -> DataFrame:
     return _earliest(pairs)
 
 
+def sightings_table(ws: Workspace, name: str) -> Table:
+    return ws.table(name, month_of="first_seen")
+
+
 def add_sightings(table: Table, sightings: DataFrame, progress: str | None = None) -> Table:
-    """Merge rows into a table that keeps the earliest ``first_seen`` of each."""
-    if table.exists():
-        sightings = _earliest(table.read().unionByName(sightings))
-    return table.overwrite(sightings, progress)
+    """Merge distinct rows into a table that keeps the earliest ``first_seen`` of each.
+
+    Nothing stored before the earliest new sighting can change, so those months are not
+    rewritten; they only tell which sightings are no news.
+    """
+    if not table.exists():
+        return table.overwrite(sightings, progress)
+    sightings = materialize(sightings)
+    (earliest,) = sightings.agg(day_of(F.min("first_seen"))).first()
+    open_months = months_of(Period(earliest or date.max))
+    ids = sightings.drop("first_seen").columns
+    known = table.read(lambda month: not open_months(month)).join(sightings, ids, "left_semi")
+    news = sightings.join(known, ids, "left_anti")
+    return table.replace(
+        _earliest(table.read(open_months).unionByName(news)), open_months, progress
+    )
 
 
 def current_id_map(ws: Workspace) -> DataFrame:
@@ -62,7 +78,7 @@ def update_id_map(ws: Workspace, received_before: datetime | None = None) -> Dat
     The map is published together with the time that it has reached, so a stopped run is simply
     taken up by the next.
     """
-    table, events = ws.table(TABLE), ws.inputs.events
+    table, events = sightings_table(ws, TABLE), ws.inputs.events
     if reached := table.progress():
         events = events.where(F.col("received_at") >= wall_time(reached))
     if received_before:
@@ -71,7 +87,7 @@ def update_id_map(ws: Workspace, received_before: datetime | None = None) -> Dat
 
     (newest,) = events.agg(F.max("received_at").cast("string")).first()
     combinations = materialize(id_combinations(events))
-    add_sightings(ws.table(COMBINATIONS_TABLE), combinations)
+    add_sightings(sightings_table(ws, COMBINATIONS_TABLE), combinations)
     return add_sightings(table, id_map(combinations), progress=newest).read()
 
 

@@ -1,11 +1,12 @@
 """Find the phone (``synthetic_id``) behind the device ids that ad partners report."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import named
 from cohortkit.functions.ids import ZERO_UUID
-from cohortkit.functions.rules import first_match, look_up
-from cohortkit.operators.joins import salted_join
+from cohortkit.operators.joins import null_safe_join, salted_join
+from cohortkit.operators.ranking import first_per_key
 
 # The ids of a partner's record, from the most to the least preferred.
 DEVICE_IDS = ["idfa", "idfv", "android_id", "adid"]
@@ -34,33 +35,32 @@ def phone_directory(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_phone(records: DataFrame, directory: DataFrame, name: str, **sought: Column) -> DataFrame:
-    """Add the smallest phone listed under the sought values, as column ``name``."""
-    phones = directory.groupBy(*sought).agg(F.min("synthetic_id").alias(name))
-    joined = salted_join(records.withColumns(sought), phones, list(sought), "left")
-    return joined.select(*records.columns, name)
+def _phones(directory: DataFrame, *keys: str) -> DataFrame:
+    return directory.groupBy(*keys).agg(F.min("synthetic_id").alias("synthetic_id"))
 
 
 def resolve_by_first_id(records: DataFrame, directory: DataFrame) -> DataFrame:
     """Add ``synthetic_id`` by a record's most preferred id, whatever kind events saw it as."""
-    return _with_phone(records, directory, "synthetic_id", id=F.coalesce(*DEVICE_IDS))
+    keyed = records.withColumn("id", F.coalesce(*DEVICE_IDS))
+    resolved = salted_join(keyed, _phones(directory, "id"), ["id"], "left")
+    return resolved.select(*records.columns, "synthetic_id")
 
 
-def resolve_in_passes(records: DataFrame, directory: DataFrame) -> DataFrame:
-    """Add ``synthetic_id`` and the ``match_pass`` that found it; both are null if none did."""
-    resolved, phones = records, {}
-    for number, routes in enumerate(MATCH_PASSES, 1):
-        phones[number] = f"_phone_{number}"
-        resolved = _with_phone(
-            resolved,
-            directory,
-            phones[number],
-            id_type=look_up("platform", {name: kind for name, (_, kind) in routes.items()}),
-            id=look_up("platform", {name: F.col(own) for name, (own, _) in routes.items()}),
+def resolve_in_passes(records: DataFrame, directory: DataFrame, record_key: list[str]) -> DataFrame:
+    """Add ``synthetic_id`` and the ``match_pass`` that found it; both are null if none did.
+
+    All passes are tried in one join, and each record, unique in ``record_key``, keeps its first.
+    """
+    attempts = [
+        F.when(
+            F.col("platform") == platform,
+            F.struct(*named(match_pass=F.lit(number), id_type=F.lit(id_type), id=F.col(own_id))),
         )
-    match_pass = first_match((F.col(name).isNotNull(), number) for number, name in phones.items())
-    return resolved.select(
-        *records.columns,
-        F.coalesce(*phones.values()).alias("synthetic_id"),
-        match_pass.alias("match_pass"),
-    )
+        for number, routes in enumerate(MATCH_PASSES, 1)
+        for platform, (own_id, id_type) in routes.items()
+    ]
+    sought = records.select(*record_key, F.inline(F.array(*attempts))).dropna(subset=["id"])
+    hits = salted_join(sought, _phones(directory, "id_type", "id"), ["id_type", "id"])
+    first = first_per_key(hits, record_key, ["match_pass"])
+    found = first.select(*record_key, "synthetic_id", "match_pass")
+    return null_safe_join(records, found, record_key, "left")

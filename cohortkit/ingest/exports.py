@@ -119,7 +119,9 @@ def _merge(
     return table.overwrite(merge_latest(table.read_like(rows), rows, key, _NEWEST))
 
 
-def _merge_recent(table: Table, feed: ExportFeed, batch: DataFrame, run: int, cutoff: date) -> Table:
+def _merge_recent(
+    table: Table, feed: ExportFeed, batch: DataFrame, run: int, cutoff: date
+) -> Table:
     """Insert the batch, replacing only stored rows updated after the cutoff.
 
     Earlier months are not rewritten, so a row that was long untouched stays beside its

@@ -124,7 +124,9 @@ def import_mail(ws: Workspace, landing: Location, pattern: str = "*") -> DataFra
 def mail_events(ws: Workspace) -> DataFrame:
     """The stored records of all kinds, in the columns that they share."""
     return stack(
-        ws.table(f"mail_{kind}").read().select("file_name", F.lit(kind).alias("kind"), *COMMON_COLUMNS)
+        ws.table(f"mail_{kind}").read().select(
+            "file_name", F.lit(kind).alias("kind"), *COMMON_COLUMNS
+        )
         for kind in KINDS
     )
 

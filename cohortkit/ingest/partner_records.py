@@ -18,6 +18,7 @@ from cohortkit.functions.json_fields import (
     json_values,
     member,
     member_or_parameter,
+    open_variant,
     plain_text,
 )
 from cohortkit.functions.rules import first_match
@@ -81,7 +82,8 @@ REQUEST_FIELDS = {
 
 
 def _report_folder() -> Column:
-    return F.regexp_replace("file_path", r"/?[^/]*+\z", "")
+    file_name = F.substring_index("file_path", "/", -1)
+    return F.left("file_path", F.length("file_path") - F.length(file_name) - 1)
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def parse_records(lines: DataFrame, schema: str) -> DataFrame:
     segments = {"app_name": 2, "platform": 3, "report_month": 4}
     # As the output of a generator the parsed line is not parsed again by each later filter.
     parsed = F.explode(F.array(json_values("line", schema)))
-    return (
+    records = (
         lines.withColumn("_values", parsed)
         .withColumn("_record", F.get("_values", 0))
         .select(
@@ -109,6 +111,8 @@ def parse_records(lines: DataFrame, schema: str) -> DataFrame:
             "_record.*",
         )
     )
+    variants = [name for name, dtype in records.dtypes if dtype == "variant"]
+    return records.withColumns({name: open_variant(name) for name in variants})
 
 
 def _device_ids(identifiers: str) -> list[Column]:

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import all_of, named
 from cohortkit.functions.numbers import MONEY
-from cohortkit.functions.text import TextFormat, empty_to_null, piece
+from cohortkit.functions.text import TextFormat, empty_to_null
 from cohortkit.ingest.rejects import reject_audit
 from cohortkit.period import Period
 from cohortkit.quality.probes import enforce, no_rows
@@ -26,6 +26,11 @@ _NUMBER = TextFormat(r"-?\d{1,12}(\.\d+)?", "string")
 _NOT_AVAILABLE = r"(?s)N/A(\s+\(.*)?"
 
 
+def _without_markers(text: Column) -> Column:
+    cleared = F.when(text.contains("N/A"), F.regexp_replace(text, _NOT_AVAILABLE, ""))
+    return empty_to_null(cleared.otherwise(text))
+
+
 def newest_lines(reports: DataFrame) -> DataFrame:
     """Each day's newest delivery, with missing values cleared and an ``accepted`` flag."""
     newest = reports.groupBy("start_date").agg(F.max("updated_at").alias("updated_at"))
@@ -33,7 +38,7 @@ def newest_lines(reports: DataFrame) -> DataFrame:
     return (
         # One row per calendar day, however large the reports are.
         reports.join(F.broadcast(newest), ["start_date", "updated_at"], "left_semi")
-        .withColumns({c: empty_to_null(F.regexp_replace(c, _NOT_AVAILABLE, "")) for c in texts})
+        .withColumns({name: _without_markers(F.col(name)) for name in texts})
         .fillna("0", _NUMBERS)
         .withColumn("accepted", all_of(_NUMBER.parse(name).isNotNull() for name in _NUMBERS))
     )
@@ -44,7 +49,7 @@ def typed_spend(lines: DataFrame) -> DataFrame:
     return lines.where("accepted").select(
         "start_date",
         *_LABELS,
-        *(piece(name, ".", 1).try_cast("bigint").alias(name) for name in _COUNTS),
+        *(F.substring_index(name, ".", 1).try_cast("bigint").alias(name) for name in _COUNTS),
         *named(adn_cost=F.col("adn_cost").try_cast(MONEY)),
         "updated_at",
     )

@@ -61,7 +61,9 @@ def silent_sources(
         .withColumn("report_date", F.explode(F.sequence("month", F.last_day("month"))))
         .where(days.covers("report_date"))
         .join(heard, ["report_date", "source"], "left_anti")
-        .select("report_date", "source", "app_name", ratio(earned, app_total).alias("missing_share"))
+        .select(
+            "report_date", "source", "app_name", ratio(earned, app_total).alias("missing_share")
+        )
     )
 
 

@@ -90,7 +90,9 @@ def metrics_by_product(inputs: Inputs, days: Period) -> DataFrame:
     activity = active_counts(user_days, ["product"], "user_id", "event_day", days, MONTH_DAYS)
     products = F.explode(F.lit(sorted(set(PRODUCTS.values()))))
     grid = calendar(inputs.spark, days, "event_day").withColumn("product", products)
-    all_fees, all_won = (F.sum(name).over(Window.partitionBy("event_day")) for name in ("cef", "won"))
+    all_fees, all_won = (
+        F.sum(name).over(Window.partitionBy("event_day")) for name in ("cef", "won")
+    )
     return assemble(grid, [money, activity], _PRODUCT_DAY).select(
         *_PRODUCT_DAY,
         "cef",
@@ -105,7 +107,9 @@ def metrics_by_product(inputs: Inputs, days: Period) -> DataFrame:
 
 def append_version(history: Table, rows: DataFrame, run_date: date) -> Table:
     stamp = named(
-        version=F.lit(history.version() + 1), run_date=F.lit(run_date), stored_at=F.current_timestamp()
+        version=F.lit(history.version() + 1),
+        run_date=F.lit(run_date),
+        stored_at=F.current_timestamp(),
     )
     return history.append(rows.select("*", *stamp))
 

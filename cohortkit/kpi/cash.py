@@ -79,7 +79,9 @@ def _player_kpis(inputs: Inputs, days: Period) -> DataFrame:
 
 
 def _money_kpis(ledger: DataFrame, days: Period, *by: str) -> DataFrame:
-    is_promotion = (F.col("trans_type") == "BONUS-CR") & F.col("description").contains(PROMOTION_MARK)
+    is_promotion = (
+        F.col("trans_type") == "BONUS-CR"
+    ) & F.col("description").contains(PROMOTION_MARK)
     amounts = {
         "cef": fees(),
         "pef": fees("play_money_amount"),
@@ -93,7 +95,11 @@ def _money_kpis(ledger: DataFrame, days: Period, *by: str) -> DataFrame:
         .groupBy("user_id", ledger_day(), *by)
         .agg(
             *named(**amounts),
-            *named(entries=F.count_if(is_entry()), deposited=F.max(is_deposit()), promoted=F.max(is_promotion)),
+            *named(
+                entries=F.count_if(is_entry()),
+                deposited=F.max(is_deposit()),
+                promoted=F.max(is_promotion),
+            ),
         )
         .groupBy("event_day", *by)
         .agg(

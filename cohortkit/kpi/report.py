@@ -52,7 +52,9 @@ def by_unit(metrics: DataFrame, studios: Mapping[str, str] = STUDIOS) -> DataFra
     )
 
 
-def _compared(units: DataFrame, days: Period, pairs: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+def _compared(
+    units: DataFrame, days: Period, pairs: Mapping[str, tuple[Column, Column]]
+) -> DataFrame:
     """One row per unit, day and metric from each metric's (current value, baseline)."""
     figures = (
         F.struct(
@@ -84,7 +86,9 @@ def weekday_comparison(units: DataFrame, days: Period) -> DataFrame:
         metric: (F.col(metric), sum(same_weekdays(metric, *_UNIT).values()) / len(WEEKS_BACK))
         for metric in SUMMED_METRICS
     }
-    return _compared(units, days, {**pairs, "rolling_arpdau": (revenue_per_user(0), revenue_per_user(7))})
+    return _compared(
+        units, days, {**pairs, "rolling_arpdau": (revenue_per_user(0), revenue_per_user(7))}
+    )
 
 
 def rate_comparison(units: DataFrame, days: Period) -> DataFrame:
@@ -139,7 +143,9 @@ def update_weekday_report(
     days = days or Period.day(run_date)
     rows = weekday_comparison(by_unit(metrics_with_earlier_weeks(ws, days), studios), days)
     history = append_version(ws.table("kpi_report_history"), rows, run_date)
-    return latest_version(history, ["report_date", *_UNIT, "metric"]).where(days.covers("report_date"))
+    return latest_version(history, ["report_date", *_UNIT, "metric"]).where(
+        days.covers("report_date")
+    )
 
 
 def kpi_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,13 +153,17 @@ def kpi_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_weekday_report(Workspace.scratch(spark, data_dir), RUN_DATE, COMPARABLE_DAYS)
 
 
-def kpi_rate_report(spark: SparkSession, data_dir: str, days: Period = COMPARABLE_DAYS) -> DataFrame:
+def kpi_rate_report(
+    spark: SparkSession, data_dir: str, days: Period = COMPARABLE_DAYS
+) -> DataFrame:
     """Payer and retention rates per app, studio and company against the last four weeks."""
     metrics = metrics_with_earlier_weeks(Workspace.scratch(spark, data_dir), days)
     return rate_comparison(by_unit(metrics), days)
 
 
-def kpi_weekly_history(spark: SparkSession, data_dir: str, days: Period = COMPARABLE_DAYS) -> DataFrame:
+def kpi_weekly_history(
+    spark: SparkSession, data_dir: str, days: Period = COMPARABLE_DAYS
+) -> DataFrame:
     """Each app's bookings of a day beside those of the same weekday in the four weeks before."""
     earlier = same_weekdays("bookings", "app_name")
     return (

@@ -2,25 +2,39 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 The number of passes grows with the logarithm of a chain's length, the number of edges never
-grows, and no step gathers a node's neighbours.
+grows, and no step gathers a node's neighbours. Between passes every task also shortcuts the
+chains that lie within its own share of the edges, which saves most of the passes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import with_group_totals
 from cohortkit.sources.scratch import materialize
 
+# A task holds about this many edges in memory at a time.
+EDGES_AT_ONCE = 2_000_000
 
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Rows of ``node`` and ``root``, the smallest node of its component; roots get no row."""
-    downward = edges.where(F.col(one_end) != F.col(other_end)).select(
-        F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("peer")
-    )
-    current = materialize(downward.distinct())
-    while not _only_stars(current):
-        current = materialize(_small_star(materialize(_large_star(current))))
-    return current.withColumnRenamed("peer", "root")
+
+def connected_components(
+    edges: DataFrame, one_end: str, other_end: str, edges_at_once: int = EDGES_AT_ONCE
+) -> DataFrame:
+    """Rows of ``node`` and ``root``, the smallest node of its component; roots get no row.
+
+    Nodes are whole numbers. Throughout, an edge points from a ``node`` to a smaller ``peer``.
+    """
+    ends = [F.col(name).cast("bigint") for name in (one_end, other_end)]
+    current = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("peer"))
+    current = current.where(F.col("node") != F.col("peer"))
+    while True:
+        current = materialize(_shortcut(current.distinct(), edges_at_once))
+        if _only_stars(current):
+            return current.distinct().withColumnRenamed("peer", "root")
+        current = _small_star(materialize(_large_star(current).distinct()))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -33,22 +47,46 @@ def _large_star(edges: DataFrame) -> DataFrame:
         with_group_totals(_both_ways(edges), ["node"], smallest=F.min("peer"))
         .where(F.col("peer") > F.col("node"))
         .select(F.col("peer").alias("node"), F.least("node", "smallest").alias("peer"))
-        .distinct()
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, at the smallest of them."""
     moved = F.when(F.col("peer") == F.col("smallest"), F.col("node")).otherwise(F.col("peer"))
-    return (
-        with_group_totals(edges, ["node"], smallest=F.min("peer"))
-        .select(moved.alias("node"), F.col("smallest").alias("peer"))
-        .distinct()
-    )
+    linked = with_group_totals(edges, ["node"], smallest=F.min("peer"))
+    return linked.select(moved.alias("node"), F.col("smallest").alias("peer"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points at a smaller one has no other edge."""
-    unsettled = (F.min("peer") < F.col("node")) & (F.count("*") > 1)
+    """Whether every node that points at a smaller one has no other neighbour."""
+    unsettled = (F.min("peer") < F.col("node")) & (F.max("peer") > F.min("peer"))
     nodes = _both_ways(edges).groupBy("node").agg(unsettled.alias("unsettled"))
     return nodes.where("unsettled").isEmpty()
+
+
+def _shortcut(edges: DataFrame, edges_at_once: int) -> DataFrame:
+    """Replace each chunk of edges by stars that connect the same nodes."""
+
+    def stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+        nodes, places = np.unique(ends.ravel(), return_inverse=True)
+        places, root = places.reshape(ends.shape), np.arange(len(nodes))
+        while np.ptp(roots := root[places], axis=0).any():
+            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        below = nodes != nodes[root]
+        return pa.record_batch({"node": nodes[below], "peer": nodes[root][below]})
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            for start in range(0, len(batch), edges_at_once):
+                chunk.append(batch.slice(start, edges_at_once))
+                if sum(map(len, chunk)) >= edges_at_once:
+                    yield stars(chunk)
+                    chunk = []
+        if chunk:
+            yield stars(chunk)
+
+    return edges.mapInArrow(in_chunks, "node bigint, peer bigint")

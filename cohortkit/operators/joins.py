@@ -10,7 +10,7 @@ from cohortkit.functions.clock import day_of
 from cohortkit.functions.columns import all_of, any_of, named
 
 # A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = 500_000
+HOT_KEY_ROWS = 200_000
 _NULL_KEY_SALTS = 4096
 
 

@@ -27,5 +27,9 @@ def upsert(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
 def merge_latest(
     stored: DataFrame, changes: DataFrame, key: list[str], version: list[str]
 ) -> DataFrame:
-    """One row per key, the one with the greatest version. Order and replays do not matter."""
-    return latest_per_key(stored.unionByName(changes), key, version)
+    """One row per key, the one with the greatest version. Order and replays do not matter.
+
+    Only stored rows whose key has changes are shuffled; the others pass straight through.
+    """
+    rivals = with_keys(stored, changes, key).unionByName(changes)
+    return without_keys(stored, changes, key).unionByName(latest_per_key(rivals, key, version))

@@ -56,7 +56,7 @@ class Period:
         )
 
     def covers(self, moment: ColumnOrName) -> Column:
-        """Whether a date or timestamp falls in the period. The test reaches the Parquet scan."""
+        """Whether a date or timestamp falls in the period."""
         day = as_column(moment).cast("date")
         inside = F.lit(True)
         if self.first:

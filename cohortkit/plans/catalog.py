@@ -30,6 +30,7 @@ from cohortkit.ingest import exports, mail, partner_reports
 from cohortkit.ingest.spend import import_spend
 from cohortkit.kpi import annotations, apps, cash, report
 from cohortkit.plans.acquisition_run import run_acquisition
+from cohortkit.plans.housekeeping import list_retired_folders
 from cohortkit.privacy import erasure
 from cohortkit.quality import arrival, publishing
 from cohortkit.revenue import entries, game_stats, partners, user_days
@@ -50,6 +51,7 @@ JOBS: dict[str, list[Callable]] = {
         import_spend,
     ],
     "arrival checks": [
+        arrival.check_gates,
         arrival.check_sources,
         arrival.check_hourly_coverage,
         arrival.check_install_volume,
@@ -126,6 +128,7 @@ JOBS: dict[str, list[Callable]] = {
         erasure.erase_requested,
         erasure.mask_requested_events,
         erasure.erase_requested_phones,
+        list_retired_folders,
     ],
     "streams": [
         events.follow_sessions,

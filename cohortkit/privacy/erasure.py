@@ -1,130 +1,39 @@
 """Carry out erasure requests on the workspace's tables, stage by stage.
 
-The raw inputs are never changed: a stage works on the stored copy of its table, which it makes
-on first use. ``erasure_requests`` records each finished stage, so a restart skips it. Replaced
-files stay on storage until retention removes them; see ``Table.retired_folders``.
+``erasure_requests`` records each finished stage, so a restart skips it. Replaced files stay on
+storage until retention removes them; ``list_retired_folders`` names them.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.activity.daily import current_device_days, device_day_table
-from cohortkit.functions.columns import all_of, holds
-from cohortkit.functions.ids import installed_device, is_real_id
-from cohortkit.identity import id_map
+from cohortkit.functions.columns import all_of
+from cohortkit.functions.ids import is_real_id
 from cohortkit.operators.joins import assemble, salted_join
 from cohortkit.operators.merge import without_keys
-from cohortkit.privacy.rules import (
-    erase_from_id_map,
-    erase_rows,
-    mask_events,
-    mask_installs,
-    phones_devices,
-)
+from cohortkit.privacy.rules import phones_devices
+from cohortkit.privacy.stages import STAGES, EraseIds, MaskEvents, Stage
 from cohortkit.sources.scratch import materialize
-from cohortkit.sources.tables import Table, among
 from cohortkit.sources.workspace import Workspace
 
 REQUESTS_TABLE = "erasure_requests"
 
 
-@dataclass(frozen=True)
-class Stage:
-    """One table's part of a request.
-
-    ``rows`` gives the table as it is now, and ``owner`` a row's ``user_id`` or ``idfv``.
-    ``erase`` takes those rows with the requesters and their devices, and stores the result.
-    """
-
-    field: str
-    count: str
-    rows: Callable[[Workspace], DataFrame]
-    owner: Callable[[], Column]
-    erase: Callable[[Workspace, DataFrame, DataFrame, DataFrame], Table]
-
-    def is_pending(self) -> Column:
-        return (F.col("status") == "initiated") & F.col(self.field).isNull()
-
-
-def _copy_of(name: str) -> Callable[[Workspace], DataFrame]:
-    return lambda ws: ws.table(name).read_or(lambda: ws.inputs.read(name))
-
-
-def _device_days(ws: Workspace) -> DataFrame:
-    return device_day_table(ws).read_or(lambda: materialize(current_device_days(ws)))
-
-
-def _id_map(ws: Workspace) -> DataFrame:
-    return ws.table(id_map.TABLE).read_or(lambda: materialize(id_map.current_id_map(ws)))
-
-
-def mask_stored_events(ws: Workspace, users: DataFrame) -> Table:
-    """Mask the users' events in the stored copy, rewriting only the days on which they have any."""
-    table = ws.table("events_client", "event_day")
-    if not table.exists():
-        return table.overwrite(mask_events(ws.inputs.events, users))
-    user_days = table.read().select("user_id", "event_day").distinct()
-    touched = among(user_days.join(users, "user_id", "left_semi"), "event_day")
-    return table.replace(mask_events(table.read(touched), users), touched)
-
-
-def _erase_events(ws: Workspace, rows: DataFrame, users: DataFrame, devices: DataFrame) -> Table:
-    return mask_stored_events(ws, users)
-
-
-def _erase_days(ws: Workspace, rows: DataFrame, users: DataFrame, devices: DataFrame) -> Table:
-    return device_day_table(ws).overwrite(erase_rows(rows, F.col("idfv"), devices))
-
-
-def _erase_clients(ws: Workspace, rows: DataFrame, users: DataFrame, devices: DataFrame) -> Table:
-    return ws.table("client_combos").overwrite(erase_rows(rows, F.col("user_id"), users))
-
-
-def _erase_installs(ws: Workspace, rows: DataFrame, users: DataFrame, devices: DataFrame) -> Table:
-    return ws.table("ad_partner_installs").overwrite(mask_installs(rows, devices))
-
-
-def _erase_ids(ws: Workspace, rows: DataFrame, users: DataFrame, devices: DataFrame) -> Table:
-    return ws.table(id_map.TABLE).overwrite(erase_from_id_map(rows, users, devices))
-
-
-def _user() -> Column:
-    return F.col("user_id")
-
-
-def _device() -> Column:
-    return F.col("idfv")
-
-
-def _installed_device() -> Column:
-    return installed_device().alias("idfv")
-
-
-EVENTS = Stage("events_stage", "events_masked", _copy_of("events_client"), _user, _erase_events)
-DEVICES = Stage("devices_stage", "device_days_deleted", _device_days, _device, _erase_days)
-ACCOUNT = Stage("account_stage", "clients_deleted", _copy_of("client_combos"), _user, _erase_clients)
-ADS = Stage(
-    "ads_stage", "installs_masked", _copy_of("ad_partner_installs"), _installed_device, _erase_installs
-)
-ID_MAP = Stage("id_map_stage", "id_rows_deleted", _id_map, _device, _erase_ids)
-# The identity map goes last: until then, other systems can still trace a user's devices in it.
-STAGES = (EVENTS, DEVICES, ACCOUNT, ADS, ID_MAP)
-
-
 def requests_of(users: DataFrame) -> DataFrame:
     """One row per account with a request: its ticket, status and stages."""
     return users.where(F.col("erasure").isNotNull()).select("user_id", "erasure.*")
 
 
-def _affected_rows(stage: Stage, rows: DataFrame, requests: DataFrame, devices: DataFrame) -> DataFrame:
+def _waiting_for(stage: Stage, requests: DataFrame) -> DataFrame:
+    return requests.where(stage.is_pending()).select("user_id")
+
+
+def _affected_rows(stage: Stage, requests: DataFrame, devices: DataFrame) -> DataFrame:
     """Per requester for whom the stage is pending, the number of rows that it will touch."""
-    counts = rows.groupBy(stage.owner()).count()
+    counts = stage.rows.groupBy(stage.owner()).count()
     if "idfv" in counts.columns:
-        counts = salted_join(devices, counts, ["idfv"])
-    pending = counts.join(requests.where(stage.is_pending()), "user_id", "left_semi")
+        counts = salted_join(devices, counts.join(devices, "idfv", "left_semi"), ["idfv"])
+    pending = counts.join(_waiting_for(stage, requests), "user_id", "left_semi")
     return pending.groupBy("user_id").agg(F.sum("count").alias(stage.count))
 
 
@@ -133,43 +42,41 @@ def erase_requested(ws: Workspace) -> DataFrame:
 
     New requests are first recorded with their counts, which are thus taken before any change.
     """
-    table, requests = ws.table(REQUESTS_TABLE), materialize(requests_of(ws.inputs.users))
+    table, stages = ws.table(REQUESTS_TABLE), [stage(ws) for stage in STAGES]
+    requests = materialize(requests_of(ws.inputs.users))
     sightings = ws.inputs.events.where(is_real_id("idfv")).select("user_id", "idfv").distinct()
     devices = materialize(sightings.join(requests, "user_id", "left_semi"))
-    sources = {stage: stage.rows(ws) for stage in STAGES}
 
     new = without_keys(requests, table.read_like(requests), ["user_id", "ticket_no"])
-    counts = (_affected_rows(stage, rows, new, devices) for stage, rows in sources.items())
+    counts = (_affected_rows(stage, new, devices) for stage in stages)
     table.upsert(assemble(new, counts, ["user_id"]), ["user_id"])
 
-    for stage, rows in sources.items():
+    for stage in stages:
         state = table.read()
-        users = state.where(stage.is_pending()).select("user_id")
+        users = _waiting_for(stage, state)
         if not users.isEmpty():
-            stage.erase(ws, rows, users, devices.join(users, "user_id").select("idfv"))
+            stage.erase(users, devices.join(users, "user_id").select("idfv"))
             done = F.when(stage.is_pending(), "completed").otherwise(F.col(stage.field))
             table.overwrite(state.withColumn(stage.field, done))
 
-    complete = holds(all_of(F.col(stage.field) == "completed" for stage in STAGES))
+    complete = all_of(F.col(stage.field) == "completed" for stage in stages)
     outcome = F.when(complete, "success").otherwise("failed")
     status = F.when(F.col("status") == "initiated", outcome).otherwise(F.col("status"))
     closed = table.overwrite(table.read().withColumn("status", status)).read()
-    return closed.select("user_id", "status", *(stage.count for stage in STAGES))
-
-
-def _pending(ws: Workspace, stage: Stage) -> DataFrame:
-    return requests_of(ws.inputs.users).where(stage.is_pending()).select("user_id")
+    return closed.select("user_id", "status", *(stage.count for stage in stages))
 
 
 def mask_requested_events(ws: Workspace) -> DataFrame:
     """Mask the stored events of the users whose request still waits for that."""
-    return mask_stored_events(ws, _pending(ws, EVENTS)).read()
+    stage = MaskEvents(ws)
+    return stage.erase(_waiting_for(stage, requests_of(ws.inputs.users))).read()
 
 
 def erase_requested_phones(ws: Workspace) -> DataFrame:
     """Erase waiting requesters from the identity map, with all devices of their phones."""
-    users, rows = _pending(ws, ID_MAP), _id_map(ws)
-    return _erase_ids(ws, rows, users, phones_devices(rows, users)).read()
+    stage = EraseIds(ws)
+    users = _waiting_for(stage, requests_of(ws.inputs.users))
+    return stage.erase(users, phones_devices(stage.rows, users)).read()
 
 
 def privacy_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def mask_rows(
     rows: DataFrame, key: Column, targets: DataFrame, masks: Mapping[str, Column]
 ) -> DataFrame:
     """All rows, with the masks in place of their columns where the key is among the targets."""
-    masked = {name: F.when(F.col("_hit"), mask).otherwise(F.col(name)) for name, mask in masks.items()}
+    masked = {
+        name: F.when(F.col("_hit"), mask).otherwise(F.col(name)) for name, mask in masks.items()
+    }
     return _marked(rows, key, targets).withColumns(masked).select(*rows.columns)
 
 
@@ -82,3 +84,9 @@ def erase_from_id_map(id_map: DataFrame, users: DataFrame, devices: DataFrame) -
     """The identity map without the devices, and without the users' ids on any other device."""
     others = erase_rows(id_map, F.col("idfv"), devices.select("idfv"))
     return erase_rows(others, _id_of_type("user_id"), _user_ids_as_text(users))
+
+
+def erase_from_combinations(rows: DataFrame, users: DataFrame, devices: DataFrame) -> DataFrame:
+    """The id combinations that name neither one of the devices nor one of the users."""
+    others = erase_rows(rows, F.col("idfv"), devices.select("idfv"))
+    return erase_rows(others, F.col("user_key"), _user_ids_as_text(users))

@@ -10,15 +10,24 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.acquisition.networks import is_attributed
+from cohortkit.acquisition.networks import clean_app, is_attributed
 from cohortkit.functions.clock import APP_ZONE, HOUR, add_seconds, convert_zone, day_of
 from cohortkit.functions.columns import holds, named, or_zero
 from cohortkit.functions.numbers import ratio
 from cohortkit.operators.calendar import calendar, day_window, fill_days
 from cohortkit.operators.joins import assemble, stack
 from cohortkit.period import ALL_TIME, FIRST_DAY, REPORTED, RUN_DATE, Period, add_days
-from cohortkit.quality.probes import NOON, enforce_day
+from cohortkit.quality.probes import (
+    NOON,
+    enforce,
+    enforce_day,
+    has_afternoon,
+    has_day,
+    has_groups,
+    has_volume,
+)
 from cohortkit.sources.inputs import Inputs
+from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
 # The sources that daily jobs wait for, with the column that dates their rows.
@@ -34,7 +43,11 @@ EXPECTED_AFTER_DAYS = 30
 
 
 def readiness(
-    inputs: Inputs, days: Period, sources: Mapping[str, str], min_ratio: float, min_next_day_users: int
+    inputs: Inputs,
+    days: Period,
+    sources: Mapping[str, str],
+    min_ratio: float,
+    min_next_day_users: int,
 ) -> DataFrame:
     """Per source and day: does it reach the afternoon and the next day, with the usual users?"""
     read = days.widen(1, 1)
@@ -51,7 +64,9 @@ def readiness(
         )
         for source, time in sources.items()
     )
-    grid = calendar(inputs.spark, read, "event_day").withColumn("source", F.explode(F.lit(list(sources))))
+    grid = calendar(inputs.spark, read, "event_day").withColumn(
+        "source", F.explode(F.lit(list(sources)))
+    )
     in_order = Window.partitionBy("source").orderBy("event_day")
     ready = F.col("has_afternoon") & F.col("next_day_begun") & (F.col("ratio") >= min_ratio)
     return (
@@ -150,7 +165,9 @@ def check_sources(
     min_next_day_users: int = 2,
 ) -> DataFrame:
     """Check that every source is ready for the run date's jobs."""
-    rows = readiness(ws.inputs, days or Period.day(run_date), sources, min_ratio, min_next_day_users)
+    rows = readiness(
+        ws.inputs, days or Period.day(run_date), sources, min_ratio, min_next_day_users
+    )
     return enforce_day(ws, "source readiness", rows, run_date, failed=~F.col("ready"))
 
 
@@ -172,7 +189,9 @@ def check_hourly_coverage(
     history = history or days.widen(before=EXPECTED_AFTER_DAYS)
     rows = ws.inputs.read(table).where(F.col(time).isNotNull() & history.covers(time))
     coverage = hourly_coverage(rows, group, time, metric, days, zone, hours, ignored)
-    return enforce_day(ws, f"hourly coverage of {table}", coverage, run_date, failed=~F.col("valid"))
+    return enforce_day(
+        ws, f"hourly coverage of {table}", coverage, run_date, failed=~F.col("valid")
+    )
 
 
 def check_install_volume(
@@ -212,6 +231,36 @@ def check_install_volume(
     return enforce_day(ws, "install volume", rows, run_date, failed=~F.col("valid"))
 
 
+def check_gates(
+    ws: Workspace,
+    run_date: date,
+    min_device_ratio: float = 0.9,
+    min_apps: int = 4,
+    min_hours: int = 20,
+) -> DataFrame:
+    """Probe all that a run date's jobs wait for, and return one verdict per probe."""
+    inputs, today = ws.inputs, Period.day(run_date)
+    events = inputs.events.where(today.covers("event_day"))
+    spend = inputs.spend_reports.where(today.covers("start_date"))
+    enough_hours = F.count_distinct(F.hour("event_time")) >= min_hours
+    probes = [
+        *(has_afternoon(name, inputs.read(name), time, run_date) for name, time in SOURCES.items()),
+        has_day("events_client", inputs.events, "event_day", add_days(run_date, 1)),
+        has_day("ad_partner_installs", inputs.installs, "install_date", run_date),
+        has_volume("devices", inputs.events, "event_day", "idfv", run_date, min_device_ratio),
+        has_groups("apps with events all day", events, "app_name", min_apps, hours=enough_hours),
+        has_groups("apps with spend", spend.withColumn("app", clean_app("app")), "app", min_apps),
+    ]
+    verdicts = materialize(stack(probes))
+    enforce(ws, verdicts)
+    return verdicts
+
+
+def run_date_gates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Whether each thing that the run date's jobs wait for is there."""
+    return check_gates(Workspace.scratch(spark, data_dir), run_date).select("check", "valid")
+
+
 def source_readiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readiness of each source on every day that has a day before it to compare with."""
     days = Period(add_days(FIRST_DAY, 1), add_days(RUN_DATE, 1))

@@ -39,7 +39,12 @@ def enforce(ws: Workspace, *verdicts: DataFrame) -> bool:
 
 
 def enforce_day(
-    ws: Workspace, check: str, rows: DataFrame, run_date: date, failed: Column, day: str = "event_day"
+    ws: Workspace,
+    check: str,
+    rows: DataFrame,
+    run_date: date,
+    failed: Column,
+    day: str = "event_day",
 ) -> DataFrame:
     """Compute a check's rows, enforce that none of the run date has ``failed``, and return all."""
     rows = materialize(rows)
@@ -85,7 +90,9 @@ def has_volume(
     return verdict(unit_days, f"volume of {source} on {day}", change >= min_ratio, ratio=change)
 
 
-def has_groups(check: str, rows: DataFrame, group: str, min_groups: int, **minima: Column) -> DataFrame:
+def has_groups(
+    check: str, rows: DataFrame, group: str, min_groups: int, **minima: Column
+) -> DataFrame:
     """At least ``min_groups`` groups are present and meet every named aggregate condition."""
     groups = rows.dropna(subset=[group]).groupBy(group).agg(F.count("*"), *named(**minima))
     complete = F.count_if(all_of(F.col(name) for name in minima))

@@ -31,19 +31,23 @@ FORECAST_DAYS_AHEAD = 7
 def metric_drops(
     metrics: DataFrame, days: Period, exempt_metrics: Sequence[str], exempt_apps: Sequence[str]
 ) -> DataFrame:
-    """The metrics that fell from above zero to zero overnight, and whether that blocks the report."""
+    """The metrics that fell to zero overnight, and whether that blocks the report."""
     keys = ["app_name", "event_day"]
     day_before = day_window(["app_name", "metric"], "event_day", -1, -1)
     exempt = F.col("metric").isin(*exempt_metrics) | F.col("app_name").isin(*exempt_apps)
     return (
-        metrics.unpivot(keys, [money(name).alias(name) for name in WATCHED_METRICS], "metric", "value")
+        metrics.unpivot(
+            keys, [money(name).alias(name) for name in WATCHED_METRICS], "metric", "value"
+        )
         .withColumn("yesterday_value", F.max("value").over(day_before))
         .where(days.covers("event_day") & (F.col("value") == 0) & (F.col("yesterday_value") > 0))
         .select(*keys, "metric", "yesterday_value", (~exempt).alias("blocking"))
     )
 
 
-def forecast_gaps(apps: DataFrame, budget: DataFrame, run_dates: Period, days_ahead: int) -> DataFrame:
+def forecast_gaps(
+    apps: DataFrame, budget: DataFrame, run_dates: Period, days_ahead: int
+) -> DataFrame:
     """Per run date: on how many of the coming days does an app lack one of its two forecasts?"""
     keys = ["app_name", "event_day"]
     complete = budget.dropna().select(*keys).distinct().withColumn("complete", F.lit(True))

@@ -61,13 +61,13 @@ def net_revenue(entries: DataFrame, ledger: DataFrame) -> DataFrame:
             )
         )
         .dropna(subset=["tournament_id", "close_time"])
+        .withColumn("average_prize", F.try_divide("total_winnings", "total_entries"))
     )
     sizes = tournaments.withColumnRenamed("total_entries", "count")
-    average_prize = F.col("total_winnings") / F.col("total_entries")
     return salted_join(entries, tournaments, ["tournament_id"], sizes=sizes).select(
         *("int_trans_id", "user_id", "tournament_id", "idfv", "channel", "cef"),
         *("total_entries", "total_winnings", "close_time"),
-        (F.col("cef") - average_prize).cast(FINE_MONEY).alias("entry_nar"),
+        (F.col("cef") - F.col("average_prize")).cast(FINE_MONEY).alias("entry_nar"),
     )
 
 

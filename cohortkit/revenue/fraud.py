@@ -74,7 +74,9 @@ def deposit_spikes(users: DataFrame, ledger: DataFrame, rule: SpikeRule) -> Data
         .where((days_between("createdate", "event_day") >= rule.min_account_days) & ~established)
         .select(
             *("user_id", "event_day", "day_total"),
-            *named(baseline=baseline.cast("double"), increase=(day_total - baseline).cast("double")),
+            *named(
+                baseline=baseline.cast("double"), increase=(day_total - baseline).cast("double")
+            ),
         )
     )
 
@@ -105,7 +107,9 @@ def large_prizes(
     )
 
 
-def fraud_idle_depositors(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def fraud_idle_depositors(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """All alerts on idle first-time depositors, up to the morning after the run date."""
     inputs = Inputs(spark, data_dir)
     return idle_depositors(inputs.users, inputs.games, inputs.ledger, add_days(run_date, 1))

@@ -61,7 +61,9 @@ def stats_by_platform(inputs: Inputs, played: DataFrame, daily_margins: DataFram
         "signups": total("signups", is_player),
         "tournaments": F.count("product_id"),
     }
-    amounts = named(cef=money_total("cef", is_player), winnings=money_total(-F.col("won"), is_player))
+    amounts = named(
+        cef=money_total("cef", is_player), winnings=money_total(-F.col("won"), is_player)
+    )
     return (
         subtotals.groupBy(*keys)
         .agg(*amounts, *named(**counts))

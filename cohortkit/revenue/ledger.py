@@ -70,7 +70,9 @@ def margins(ledger: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
 def with_channel(ledger: DataFrame, clients: DataFrame) -> DataFrame:
     """Add the ``channel`` through which each row was booked. Unknown clients are desktops."""
     channel = first_match([(F.col("platform").isin(*APP_PLATFORMS), "app")], "moweb")
-    mobile = clients.where(F.col("device").isNotNull()).select("client_id", channel.alias("channel"))
+    mobile = clients.where(F.col("device").isNotNull()).select(
+        "client_id", channel.alias("channel")
+    )
     return ledger.join(mobile, "client_id", "left").fillna("desktop", ["channel"])
 
 

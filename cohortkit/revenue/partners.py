@@ -38,7 +38,9 @@ PARTNERS = (
 )
 
 
-def statements(users: DataFrame, ledger: DataFrame, partners: Sequence[Partner] = PARTNERS) -> DataFrame:
+def statements(
+    users: DataFrame, ledger: DataFrame, partners: Sequence[Partner] = PARTNERS
+) -> DataFrame:
     """One row per referred user and day with an entry."""
     owners = {code: partner.name for partner in partners for code in partner.advertiser_ids}
     referred = users.where(F.col("advertiser_id").isin(*owners)).select(

@@ -73,7 +73,9 @@ def money_by_user_day(ledger: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
-def money_by_user_day_game(ledger: DataFrame, tournaments: DataFrame, clients: DataFrame) -> DataFrame:
+def money_by_user_day_game(
+    ledger: DataFrame, tournaments: DataFrame, clients: DataFrame
+) -> DataFrame:
     """One row per user, day and game title with an entry or prize."""
     titles = tournaments.select(F.col("tournament_id").alias("product_id"), "game_name")
     ladder_game = F.get(F.regexp_extract_all("description", F.lit(_LADDER_GAME)), 0)

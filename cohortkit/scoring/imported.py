@@ -31,7 +31,9 @@ def latest_churn_scores(scores: DataFrame) -> DataFrame:
     return latest.withColumn("category", band("score", RISK_BANDS))
 
 
-def latest_value_scores(scores: DataFrame, *kinds: str, version: int = VALUE_MODEL_VERSION) -> DataFrame:
+def latest_value_scores(
+    scores: DataFrame, *kinds: str, version: int = VALUE_MODEL_VERSION
+) -> DataFrame:
     """Per device, kind and horizon, the newest finite score of one model version."""
     wanted = F.col("kind").isin(*kinds) & (F.col("model_version") == version)
     usable = scores.where(wanted & F.col("idfv").isNotNull() & (F.abs("score") < math.inf))

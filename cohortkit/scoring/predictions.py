@@ -90,13 +90,17 @@ def score_churn(ws: Workspace, predict_date: date) -> DataFrame:
     return record_scores(ws, model, scores.withColumn("category", band("p_churn", RISK_BANDS)))
 
 
-def train_retention_model(ws: Workspace, task: RetentionTask, cohorts: Period, model_date: date) -> DataFrame:
+def train_retention_model(
+    ws: Workspace, task: RetentionTask, cohorts: Period, model_date: date
+) -> DataFrame:
     """Learn retention from the users of some cohort days."""
     rows = task.build(ws.inputs, cohorts)
     return _train_classifier(ws, task.kind, model_date, rows, list(task.features), "retained")
 
 
-def score_retention(ws: Workspace, task: RetentionTask, cohorts: Period, run_date: date) -> DataFrame:
+def score_retention(
+    ws: Workspace, task: RetentionTask, cohorts: Period, run_date: date
+) -> DataFrame:
     """Score the chance that the users of some cohort days come back after their first week."""
     model = load_model(ws, task.kind, run_date)
     scores = task.build(ws.inputs, cohorts).select(
@@ -115,8 +119,12 @@ def _train_value(ws: Workspace, features: DataFrame, model_date: date) -> DataFr
     """Most devices never pay again, so whether one does and how much are learned apart."""
     remainder = F.col(f"day{installs.HORIZON_DAYS}_cef") - F.col(f"day{installs.OBSERVED_DAYS}_cef")
     pays = Regression.fit(features, VALUE_FEATURES, flag(remainder > 0), "binomial", default=0.0)
-    amount = Regression.fit(features.where(remainder > 0), VALUE_FEATURES, remainder, "poisson", default=0.0)
-    return store_model(ws, "ltv", model_date, VALUE_FEATURES, {"pays": asdict(pays), "amount": asdict(amount)})
+    amount = Regression.fit(
+        features.where(remainder > 0), VALUE_FEATURES, remainder, "poisson", default=0.0
+    )
+    return store_model(
+        ws, "ltv", model_date, VALUE_FEATURES, {"pays": asdict(pays), "amount": asdict(amount)}
+    )
 
 
 def _score_value(ws: Workspace, features: DataFrame, run_date: date) -> DataFrame:
@@ -137,7 +145,9 @@ def score_value(ws: Workspace, cohorts: Period, run_date: date) -> DataFrame:
     return _score_value(ws, installs.build_value_features(ws, cohorts), run_date)
 
 
-def churn_scoring(spark: SparkSession, data_dir: str, predict_date: date = PREDICT_DATE) -> DataFrame:
+def churn_scoring(
+    spark: SparkSession, data_dir: str, predict_date: date = PREDICT_DATE
+) -> DataFrame:
     """Each veteran's churn risk and band, from a model trained on the month before."""
     ws = Workspace.scratch(spark, data_dir)
     train_churn_model(ws, predict_date)

@@ -13,6 +13,7 @@ from cohortkit.operators.calendar import fill_days
 from cohortkit.period import REPORTED, Period
 from cohortkit.scoring.imported import HORIZON
 from cohortkit.sources.inputs import Inputs
+from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
 MODELS_TABLE = "models"
@@ -38,7 +39,9 @@ class StoredModel:
     parameters: dict
 
 
-def store_model(ws: Workspace, kind: str, model_date: date, features: list[str], parameters: dict) -> DataFrame:
+def store_model(
+    ws: Workspace, kind: str, model_date: date, features: list[str], parameters: dict
+) -> DataFrame:
     """Add a model to the registry under the next version, and return the registry."""
     table = ws.table(MODELS_TABLE)
     row = ws.spark.range(1, numPartitions=1).select(
@@ -55,7 +58,9 @@ def store_model(ws: Workspace, kind: str, model_date: date, features: list[str],
 
 def load_model(ws: Workspace, kind: str, as_of: date) -> StoredModel:
     """The newest model of a kind that existed on a date, so that backfills do not look ahead."""
-    existing = ws.table(MODELS_TABLE).read().where((F.col("kind") == kind) & (F.col("model_date") <= as_of))
+    existing = ws.table(MODELS_TABLE).read().where(
+        (F.col("kind") == kind) & (F.col("model_date") <= as_of)
+    )
     row = existing.orderBy(F.desc("model_date"), F.desc("version")).first()
     if row is None:
         raise LookupError(f"No {kind} model is dated {as_of} or earlier")
@@ -63,10 +68,12 @@ def load_model(ws: Workspace, kind: str, as_of: date) -> StoredModel:
 
 
 def record_scores(ws: Workspace, model: StoredModel, scores: DataFrame) -> DataFrame:
-    """Append scores to ``<kind>_scores`` with model, time and a unique id; return them as stored."""
+    """Append scores to ``<kind>_scores`` with model, time and a unique id, and return them."""
     history = ws.table(f"{model.kind}_scores", "score_run")
     run = history.version() + 1
-    stamp = named(model_version=F.lit(model.version), scored_at=F.current_timestamp(), score_id=F.uuid())
+    stamp = named(
+        model_version=F.lit(model.version), scored_at=F.current_timestamp(), score_id=F.uuid()
+    )
     history.replace_partition(scores.select("*", *stamp), score_run=run)
     return history.read_partition(score_run=run).select(*scores.columns)
 
@@ -80,8 +87,7 @@ def models_in_force(model_paths: DataFrame, days: Period) -> DataFrame:
     )
     family = ["kind", *HORIZON]
     releases = (
-        model_paths.select("model_path")
-        .distinct()
+        materialize(model_paths.select("model_path").distinct())
         .select("model_path", *parts)
         .dropna()
         .groupBy(*family, F.col("model_date").alias("predict_date"))
@@ -89,12 +95,16 @@ def models_in_force(model_paths: DataFrame, days: Period) -> DataFrame:
     )
     return (
         fill_days(releases, family, "predict_date", days)
-        .withColumn("model", F.max("model").over(Window.partitionBy(*family).orderBy("predict_date")))
+        .withColumn(
+            "model", F.max("model").over(Window.partitionBy(*family).orderBy("predict_date"))
+        )
         .where(days.covers("predict_date"))
-        .select(*family, "predict_date", "model.model_path", "model.model_version", "model.model_date")
+        .select(
+            *family, "predict_date", "model.model_path", "model.model_version", "model.model_date"
+        )
     )
 
 
 def model_selection_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The imported model to score with, per family, on each day up to the one after the run date."""
+    """Each family's imported model in force on every day up to the one after the run date."""
     return models_in_force(Inputs(spark, data_dir).scores, REPORTED.widen(after=1))

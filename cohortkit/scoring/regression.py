@@ -47,7 +47,9 @@ class Regression:
         return 1 / (1 + F.exp(-linear)) if self.family == "binomial" else F.exp(linear)
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: list[str], label: Column, family: str, default: float) -> Regression:
+    def fit(
+        cls, rows: DataFrame, features: list[str], label: Column, family: str, default: float
+    ) -> Regression:
         """Fit on the features that vary. ``default`` is predicted if there are no rows."""
         values = [_compressed(name).alias(name) for name in features]
         with cached(rows.select(*values, label.cast("double").alias("label"))) as examples:
@@ -55,7 +57,9 @@ class Regression:
             if not profile.n:
                 return cls(family, default)
             mean = round(profile.label.mean, 2 * _STORED_PLACES)
-            varying = {name: profile[name] for name in features if profile[name].low < profile[name].high}
+            varying = {
+                name: profile[name] for name in features if profile[name].low < profile[name].high
+            }
             if not varying or profile.label.low == profile.label.high:
                 return cls(family, mean)
             standardized = ((F.col(name) - s.mean) / s.stddev for name, s in varying.items())
@@ -63,9 +67,14 @@ class Regression:
             fitted = GeneralizedLinearRegression(family=family, regParam=penalty).fit(
                 examples.select(array_to_vector(F.array(*standardized)).alias("features"), "label")
             )
-        weights = {name: float(w) / s.stddev for (name, s), w in zip(varying.items(), fitted.coefficients)}
+        weights = {
+            name: float(w) / s.stddev for (name, s), w in zip(varying.items(), fitted.coefficients)
+        }
         intercept = fitted.intercept - sum(weights[name] * s.mean for name, s in varying.items())
-        terms = {name: (round(weights[name], _STORED_PLACES), s.low, s.high) for name, s in varying.items()}
+        terms = {
+            name: (round(weights[name], _STORED_PLACES), s.low, s.high)
+            for name, s in varying.items()
+        }
         return cls(family, mean, round(intercept, _STORED_PLACES), terms)
 
 

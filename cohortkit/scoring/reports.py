@@ -55,7 +55,11 @@ def adjust_residuals(
     raw = materialize(
         with_age(residuals, daily, "idfv", "install_date", "event_day")
         .groupBy("idfv", "score")
-        .agg(money_total("paid", F.col("age").between(0, HEADLINE_OBSERVED_DAYS - 1)).alias("observed"))
+        .agg(
+            money_total(
+                "paid", F.col("age").between(0, HEADLINE_OBSERVED_DAYS - 1)
+            ).alias("observed")
+        )
         .select("idfv", "observed", (observed + still_to_come).alias("raw_prediction"))
     )
     (floor,) = quantiles(raw, [], "raw_prediction", floor=BIAS_QUANTILE).first()

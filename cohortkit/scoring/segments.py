@@ -58,7 +58,9 @@ TIER_RULES = tuple(
 )
 
 
-def segment_players(ws: Workspace, run_date: date, retrain: bool = False, segments: int = 4) -> DataFrame:
+def segment_players(
+    ws: Workspace, run_date: date, retrain: bool = False, segments: int = 4
+) -> DataFrame:
     """Assign frequent players to segments by their hours of play, with the stored model.
 
     ``retrain`` first learns a new model, whose segments are numbered by falling size.
@@ -92,7 +94,7 @@ def segment_sizes(ws: Workspace) -> DataFrame:
 def tier_players(
     ws: Workspace, run_date: date, retrain: bool = False, rules: Sequence[TierRule] = TIER_RULES
 ) -> DataFrame:
-    """Assign every user a tier for each platform preference; ``retrain`` first learns new bounds."""
+    """Assign every user a tier per platform preference; ``retrain`` first learns new bounds."""
     preferences = materialize(platform_preferences(ws.inputs))
     names = [rule.cluster_type for rule in rules]
     if retrain:
@@ -100,7 +102,9 @@ def tier_players(
         store_model(ws, TIER_KIND, run_date, names, dict(zip(names, map(asdict, fitted))))
 
     model = load_model(ws, TIER_KIND, run_date)
-    tiers = {name: rule.tier(Clusters(**model.parameters[name])) for name, rule in zip(names, rules)}
+    tiers = {
+        name: rule.tier(Clusters(**model.parameters[name])) for name, rule in zip(names, rules)
+    }
     shares = preferences.unpivot("user_id", names, "cluster_type", "share")
     return record_scores(ws, model, shares.withColumn("tier", look_up("cluster_type", tiers)))
 

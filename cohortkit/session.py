@@ -32,7 +32,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 @contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Give a SQL setting a value for the length of a block, unless the user has chosen one."""
     if spark.conf.get(key, None) is not None:
         yield
@@ -47,12 +47,12 @@ def _default_setting(spark: SparkSession, key: str, value: str | int) -> Iterato
 def listing_on_all_cores(spark: SparkSession) -> AbstractContextManager:
     """List many folders with one task per core instead of one task per folder."""
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return _default_setting(spark, key, spark.sparkContext.defaultParallelism)
+    return default_setting(spark, key, spark.sparkContext.defaultParallelism)
 
 
 def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager:
     """Keep a small write spread over the cores: opening a file takes time however few its rows."""
-    return _default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
 
 
 @contextmanager

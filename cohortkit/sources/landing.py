@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.clock import wall_time
-from cohortkit.functions.text import empty_to_null
+from cohortkit.functions.columns import named
 from cohortkit.session import listing_on_all_cores
 from cohortkit.sources.location import Location
 
 LINE_SCHEMA = "line string"
 REPLAY_FOLDER = "replayed"
-_REPLAYED = rf"/{REPLAY_FOLDER}=([^/]*)@-?\d+@([^/@]*)/[^/]*\z"
+_REPLAYED = rf"/{REPLAY_FOLDER}=([^@]*)@[^@]*@([^/]*)"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LINES_PER_BATCH = 10_000
 
@@ -30,19 +30,21 @@ def _percent_decoded(text: Column) -> Column:
 
 
 def _origin(landing: Location) -> list[Column]:
-    stored_at = _percent_decoded(F.col("_metadata.file_path"))
+    uri = F.col("_metadata.file_path")
     root = landing.absolute().rstrip("/") + "/"
-    relative = F.substr(stored_at, F.instr(stored_at, root) + len(root))
+    relative = F.substr(_percent_decoded(uri), F.instr(_percent_decoded(uri), root) + len(root))
     micros = F.unix_micros(F.col("_metadata.file_modification_time"))
     modified = wall_time("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * micros
-    name, time = (
-        empty_to_null(_percent_decoded(F.regexp_extract(stored_at, _REPLAYED, group)))
-        for group in (1, 2)
+
+    def replayed(part: int) -> Column:
+        # Spark escaped the value once for the folder's name and once more for the URI.
+        return _percent_decoded(_percent_decoded(F.regexp_extract(uri, _REPLAYED, part)))
+
+    is_replayed = uri.contains(f"/{REPLAY_FOLDER}=")
+    return named(
+        file_path=F.when(is_replayed, F.url_decode(replayed(1))).otherwise(relative),
+        landed_at=F.when(is_replayed, replayed(2).cast("timestamp_ntz")).otherwise(modified),
     )
-    return [
-        F.coalesce(name, relative).alias("file_path"),
-        F.coalesce(time.cast("timestamp_ntz"), modified).alias("landed_at"),
-    ]
 
 
 def _load(landing: Location, patterns: list[str], source: str, **options: str) -> DataFrame:

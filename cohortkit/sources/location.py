@@ -51,12 +51,17 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create the file so that it appears complete or not at all; it must not exist yet."""
-        file_system, path = self._open()
-        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        file_system, path = draft._open()
+        stream = file_system.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if file_system.exists(path) or not file_system.rename(draft, path):
-            raise FileExistsError(self.path)
+        draft.rename(self)
+
+    def rename(self, target: Location) -> None:
+        """Give the file or folder a name that is not taken yet."""
+        file_system, path = self._open()
+        if target.exists() or not file_system.rename(path, target._open()[1]):
+            raise FileExistsError(target.path)

@@ -20,7 +20,7 @@ def replay_lines(lines: DataFrame, folder: Location, **subfolders: Column) -> No
     level per keyword. Long files are cut into ordered parts, so no task writes one whole.
     """
     part = F.format_string("%06d", F.floor(F.col("line_no") / _LINES_PER_PART))
-    origin = F.concat_ws("@", "file_path", part, F.col("landed_at").cast("string"))
+    origin = F.concat_ws("@", F.url_encode("file_path"), part, F.col("landed_at").cast("string"))
     levels = {**subfolders, REPLAY_FOLDER: origin}
     arranged = (
         lines.withColumns(levels)

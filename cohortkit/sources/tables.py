@@ -27,6 +27,7 @@ from cohortkit.operators.merge import upsert
 from cohortkit.period import ALL_TIME, Period
 from cohortkit.session import listing_on_all_cores, writing_on_all_cores
 from cohortkit.sources.location import Location
+from cohortkit.sources.scratch import materialize
 
 # Takes a partition's values as text (None for null), by column name.
 PartitionFilter = Callable[[dict[str, str | None]], bool]
@@ -131,7 +132,9 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: list[str]) -> Table:
         """Let the rows take the place of stored rows with the same key."""
-        return self.overwrite(upsert(self.read(), rows, key) if self.exists() else rows)
+        if self.exists():
+            rows = upsert(self.read(), materialize(rows), key)
+        return self.overwrite(rows)
 
     def replace(
         self, rows: DataFrame, outdated: PartitionFilter, progress: str | int | None = None

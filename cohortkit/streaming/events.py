@@ -17,8 +17,13 @@ from cohortkit.activity.sketches import add_to_sketches, trailing_estimates
 from cohortkit.functions.clock import DAY, HOUR, add_seconds, slot_of, wall_time
 from cohortkit.functions.columns import named
 from cohortkit.functions.numbers import money_total
-from cohortkit.identity.id_map import COMBINATIONS_TABLE, ID_TYPES, add_sightings, id_combinations
-from cohortkit.session import cached
+from cohortkit.identity.id_map import (
+    COMBINATIONS_TABLE,
+    ID_TYPES,
+    add_sightings,
+    id_combinations,
+    sightings_table,
+)
 from cohortkit.sources.location import Location
 from cohortkit.sources.workspace import Workspace
 from cohortkit.streaming.runner import event_stream, replay_events, start_stream
@@ -78,9 +83,11 @@ def follow_sessions(
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            if (batch.count() or not table.exists()) and number != table.progress():
-                fold_into_sessions(table, batch, gap_minutes, {"events": F.sum}, progress=number)
+        if number == table.progress():
+            # Stored just before a stop. The stream must still see the rows to remember their ids.
+            batch.count()
+        else:
+            fold_into_sessions(table, batch, gap_minutes, {"events": F.sum}, progress=number)
 
     return start_stream(ws, SESSIONS_TABLE, events, store, every_seconds)
 
@@ -104,15 +111,14 @@ def follow_hourly_counts(
     )
 
     def store(changed: DataFrame, number: int) -> None:
-        table = ws.table(HOURLY_TABLE)
-        with cached(changed):
-            if changed.count() or not table.exists():
-                table.upsert(changed, ["app_name", "hour_start"])
+        ws.table(HOURLY_TABLE).upsert(changed, ["app_name", "hour_start"])
 
     return start_stream(ws, HOURLY_TABLE, counts, store, every_seconds, mode="update")
 
 
-def follow_cash_events(ws: Workspace, landing: Location, every_seconds: int | None = None) -> StreamingQuery:
+def follow_cash_events(
+    ws: Workspace, landing: Location, every_seconds: int | None = None
+) -> StreamingQuery:
     """Append each deposit and withdrawal once. The table is the memory, so none is too late."""
 
     def store(batch: DataFrame, number: int) -> None:
@@ -122,11 +128,13 @@ def follow_cash_events(ws: Workspace, landing: Location, every_seconds: int | No
     return start_stream(ws, "cash_events", events.select(*_CASH_COLUMNS), store, every_seconds)
 
 
-def follow_id_combinations(ws: Workspace, landing: Location, every_seconds: int | None = None) -> StreamingQuery:
+def follow_id_combinations(
+    ws: Workspace, landing: Location, every_seconds: int | None = None
+) -> StreamingQuery:
     """Keep current when each combination of device and account ids was first seen."""
 
     def store(batch: DataFrame, number: int) -> None:
-        add_sightings(ws.table(COMBINATIONS_TABLE), id_combinations(batch))
+        add_sightings(sightings_table(ws, COMBINATIONS_TABLE), id_combinations(batch))
 
     events = event_stream(landing).select(*_ID_COLUMNS)
     return start_stream(ws, COMBINATIONS_TABLE, events, store, every_seconds)
@@ -146,7 +154,9 @@ def follow_trailing_active(
 
     def store(batch: DataFrame, number: int) -> None:
         sketches = add_to_sketches(ws.table("live_device_sketches"), batch, "event_time").read()
-        ws.table(TRAILING_TABLE).overwrite(trailing_estimates(sketches, active_devices=trailing_days))
+        ws.table(TRAILING_TABLE).overwrite(
+            trailing_estimates(sketches, active_devices=trailing_days)
+        )
 
     events = on_time(event_stream(landing), late_days).select("app_name", "idfv", "event_time")
     return start_stream(ws, TRAILING_TABLE, events, store, every_seconds)
@@ -175,7 +185,11 @@ def stream_cash_events(spark: SparkSession, data_dir: str) -> DataFrame:
         cash_events_table(ws)
         .read()
         .groupBy("app_name", "event_day", "event_name")
-        .agg(*named(events=F.count("*"), amount=money_total("amount"), users=F.count_distinct("user_id")))
+        .agg(
+            *named(
+                events=F.count("*"), amount=money_total("amount"), users=F.count_distinct("user_id")
+            )
+        )
     )
 
 

@@ -17,7 +17,9 @@ def follow_exports(
 ) -> StreamingQuery:
     """Load each new file of a feed exactly as the hourly import does, into the same tables."""
     lines = stream_lines(landing, feed_folders(feed))
-    return start_stream(ws, feed.name, lines, lambda batch, _: load_lines(ws, feed, batch), every_seconds)
+    return start_stream(
+        ws, feed.name, lines, lambda batch, _: load_lines(ws, feed, batch), every_seconds
+    )
 
 
 def stream_export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """How the streams are started, and how history is played through them."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortkit.session import default_setting, side_by_side
 from cohortkit.sources.location import Location
 from cohortkit.sources.replay import split_deliveries
 from cohortkit.sources.schemas import SCHEMAS
@@ -14,8 +16,9 @@ REPLAY_DELIVERIES = 3
 
 
 def event_stream(landing: Location) -> DataFrame:
-    """The events in the Parquet files that land in a folder."""
-    return landing.spark.readStream.schema(SCHEMAS["events_client"]).parquet(landing.path)
+    """The events in the Parquet files that land in or below a folder."""
+    reader = landing.spark.readStream.schema(SCHEMAS["events_client"])
+    return reader.parquet(landing.path, recursiveFileLookup=True)
 
 
 def start_stream(
@@ -31,14 +34,14 @@ def start_stream(
     Progress and state are kept in the workspace, so a new start resumes where the last ended.
     The batch under way at a stop comes again, and ``store`` must not count it twice.
     """
-    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(store)
-        .outputMode(mode)
-        .option("checkpointLocation", (ws.output / "checkpoints" / name).path)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(store).outputMode(mode)
+    if every_seconds:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    # No stream holds rows back for its watermark, so a batch without data has nothing to store.
+    with default_setting(ws.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        return writer.start(checkpointLocation=(ws.output / "checkpoints" / name).path)
 
 
 def replay_events(
@@ -48,7 +51,14 @@ def replay_events(
     deliveries: int = REPLAY_DELIVERIES,
 ) -> None:
     """Backfill a stream: land the stored events in order of arrival and run it on each delivery."""
-    landing = ws.output / "landing" / "events"
-    for delivery in split_deliveries(ws.inputs.events, "received_at", deliveries):
-        delivery.select(*columns).write.mode("append").parquet(landing.path)
+    events, landing = ws.inputs.events, ws.output / "landing" / "events"
+    batches = split_deliveries(events, "received_at", deliveries)
+    # Spark overlooks folders that start with an underscore, so all can be written at once.
+    waiting = [landing / f"_{number}" for number in range(len(batches))]
+    writers = (batch.select(*columns).write for batch in batches)
+    side_by_side(
+        ws.spark, *(partial(w.parquet, folder.path) for w, folder in zip(writers, waiting))
+    )
+    for number, folder in enumerate(waiting):
+        folder.rename(landing / str(number))
         follow(ws, landing).awaitTermination()

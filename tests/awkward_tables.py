@@ -67,7 +67,7 @@ def _events(dice: Dice) -> list[dict]:
         row = {
             "event_id": number * 7919 % 2503,
             "event_time": time,
-            "event_day": time.date(),
+            "event_day": time.date() + timedelta(days=dice.choice([0] * 18 + [-1, 1])),
             "received_at": time + timedelta(hours=delay),
             "app_name": dice.skewed(APPS),
             "event_name": dice.choice(names),
@@ -78,12 +78,16 @@ def _events(dice: Dice) -> list[dict]:
             "install_id": dice.maybe(["i1", "I1", "N/A"]),
             "synthetic_id": dice.maybe([*(f"s{n}" for n in range(200)), "N/A"], 0.8),
             "platform": dice.maybe(PLATFORMS),
-            "device_model": dice.maybe(["iPad7", "MacBook", "KFx", "Acme ab-12xy", "Acme Q", "z" * 90], 0.9),
+            "device_model": dice.maybe(
+                ["iPad7", "MacBook", "KFx", "Acme ab-12xy", "Acme Q", "z" * 90], 0.9
+            ),
             "country": dice.maybe(["US", "CA"]),
             "user_name": dice.maybe(["someone"]),
             "num_attr1": dice.maybe([*AMOUNTS, -1]),
             "str_attr1": dice.maybe(details),
-            "str_attr2": dice.maybe(["a|b|2", "a|b|2.0001", "a|b|0.12345", "a|b|1e1", "a|b", "||.5"]),
+            "str_attr2": dice.maybe(
+                ["a|b|2", "a|b|2.0001", "a|b|0.12345", "a|b|1e1", "a|b", "||.5"]
+            ),
         }
         rows += [row] * dice.choice([1, 1, 1, 1, 2])
     return rows
@@ -92,7 +96,9 @@ def _events(dice: Dice) -> list[dict]:
 def _ledger(dice: Dice) -> list[dict]:
     kinds = ["SIGNUP", "SIGNUP", "WINNINGS", "DEPOSIT", "Wallet-Deposit", "WITHDRAWAL"]
     kinds += ["Withdraw-Deposit", "BONUS-CR", "signup"]
-    texts = ["CHUM", "chum", "Ladder Joining Fee: Rope Ladder Run Ladder", "Ladder Joining Fee:  Ladder"]
+    texts = [
+        "CHUM", "chum", "Ladder Joining Fee: Rope Ladder Run Ladder", "Ladder Joining Fee:  Ladder"
+    ]
     texts += ["x\nLadder Joining Fee: A Ladder\nB Ladder", "Ladder Joining Fee: A\n Ladder"]
     signed = [*AMOUNTS, *(-amount for amount in AMOUNTS)]
     return [
@@ -117,10 +123,14 @@ def _user(dice: Dice, user_id: int) -> dict:
     stages = ("events_stage", "devices_stage", "account_stage", "ads_stage", "id_map_stage")
     request = {stage: dice.maybe(["completed", "completed", "failed"], 0.7) for stage in stages}
     request["status"] = dice.maybe(["initiated", "initiated", "success", "failed"])
-    addresses = ["ann@a.example", "a.b.c@x.edu.example", "b@DELETED.invalid", "c@donotreply.example"]
+    addresses = [
+        "ann@a.example", "a.b.c@x.edu.example", "b@DELETED.invalid", "c@donotreply.example"
+    ]
 
     def club_month():
-        counters = {"games_played": dice.maybe([0, 1000, 2500]), "adjust_points": dice.maybe([-1, 0])}
+        counters = {
+            "games_played": dice.maybe([0, 1000, 2500]), "adjust_points": dice.maybe([-1, 0])
+        }
         month = {"year": dice.maybe([2024, 2024, 2023]), "month": dice.maybe([4, 5, 6, 13])}
         return {**month, **counters, "entry_fees_paid": dice.maybe([0, 1500])}
 
@@ -132,7 +142,9 @@ def _user(dice: Dice, user_id: int) -> dict:
         "real_money_date": dice.maybe_time(0.3),
         "guest_play_account": dice.maybe([0, 1], 0.7),
         "guest_convert_date": dice.maybe_time(0.5),
-        "last_login": dice.maybe([dice.time(), dice.time(), at("2023-07-01"), at("2023-06-30 23:00")]),
+        "last_login": dice.maybe(
+            [dice.time(), dice.time(), at("2023-07-01"), at("2023-06-30 23:00")]
+        ),
         "advertiser_id": dice.maybe(["pa101", "pa102", "pa103", "pa104", "PA101"]),
         "partnertag": dice.maybe(["t-007", "none", "9" * 19]),
         "country": dice.maybe(["US", "AU", "us"]),
@@ -214,8 +226,12 @@ def _export_line(dice: Dice, feed: str) -> str:
     time = dice.choice(["", "2024-03-31 00:00:00", "2024-03-31 00:00:01", "2024-03-10 02:30:00"])
     time = dice.skewed([time, "2024-06-01 10:00:00", "2024-02-30 10:00:00", "2024-6-01 10:00:00"])
     fields = {
-        "user_aux": [dice.choice(["", " a ", '"b', "\\", "é"]), time, dice.skewed(["1.50", "", "1.5"])],
-        "email_preferences": [dice.skewed(["1", "2", "", "1" * 10]), dice.choice(["0", "1", "", "x"])],
+        "user_aux": [
+            dice.choice(["", " a ", '"b', "\\", "é"]), time, dice.skewed(["1.50", "", "1.5"])
+        ],
+        "email_preferences": [
+            dice.skewed(["1", "2", "", "1" * 10]), dice.choice(["0", "1", "", "x"])
+        ],
         "platform_tags": [dice.choice(["a", "A", "a ", ""])],
         "point_account": [dice.skewed(["5", "70", "", "-1"]), time],
         "user_ids_to_purge": [],
@@ -240,7 +256,9 @@ def _report_line(dice: Dice, feed: str) -> str:
     members = ["campaignid", "iad-campaign-id", "campaign_id", "adgroup_id", "adgroup", "keyword"]
     request = {name: dice.maybe(texts, 0.4) for name in [*members, "adgroup_name", "ip_address"]}
     request["meta_data"] = dice.maybe([{"adgroup_name": "nested", "user_country": "U\nS"}])
-    time = dice.skewed([str(dice.time())[:19], "2023-09-29 00:00:00", "2023-09-28 00:00:00", "soon"])
+    time = dice.skewed(
+        [str(dice.time())[:19], "2023-09-29 00:00:00", "2023-09-28 00:00:00", "soon"]
+    )
     prefix = "attribution" if feed == "install" else feed
     record = {
         f"{feed}_device_id" if feed == "install" else f"{feed}_id": dice.maybe(["k1", "k2", ""]),
@@ -285,7 +303,9 @@ def _landed_lines(dice: Dice) -> list[dict]:
     files = [("budget", "budget/b.csv", "2024-05-01", _budget_lines(dice))]
     hours = {"2024-06-26/00": "06-26", "2024-06-27/23": "06-28", "2024-06-29/07": "06-27"}
     hours |= {"2024-02-30/00": "06-29", "by hand+%20": "06-29"}
-    for feed in ("user_aux", "email_preferences", "platform_tags", "point_account", "user_ids_to_purge"):
+    for feed in (
+        "user_aux", "email_preferences", "platform_tags", "point_account", "user_ids_to_purge"
+    ):
         for hour, landed in hours.items():
             lines = [_export_line(dice, feed) for _ in range(1 if "purge" in feed else 25)]
             files.append((feed, f"exports/{hour}/{feed}/0.{feed}.ld", f"2024-{landed}", lines))
@@ -293,9 +313,13 @@ def _landed_lines(dice: Dice) -> list[dict]:
         for folder in ("ARENA/ios/2024-05", "ARENA/android/2024-05", "SPRINT/amazon/2024-06"):
             for name, landed in (("1", "07-02"), ("2", "07-01"), ("3", "07-02")):
                 lines = [_report_line(dice, feed) for _ in range(30)]
-                files.append((feed, f"{feed}/{folder}/{name}.json", f"2024-{landed}", lines + lines[:3]))
+                files.append(
+                    (feed, f"{feed}/{folder}/{name}.json", f"2024-{landed}", lines + lines[:3])
+                )
     for number, kind in enumerate(["SENT", "Launch_State", "OPT_OUT", "BOUNCE"] * 2):
-        files.append(("mail", f"mail/7_{kind}_20240628_{number}.txt", "2024-06-29", _mail_lines(dice)))
+        files.append(
+            ("mail", f"mail/7_{kind}_20240628_{number}.txt", "2024-06-29", _mail_lines(dice))
+        )
     return [
         {"feed": feed, "file_path": path, "landed_at": landed, "line_no": number, "line": line}
         for feed, path, landed, lines in files
@@ -319,7 +343,7 @@ def _tournament(dice: Dice, tournament_id: int) -> dict:
     }
 
 
-def write_awkward_tables(folder: Path, seed: int) -> None:
+def write_awkward_tables(folder: Path, seed: int) -> str:
     dice = Dice(seed)
     users = [_user(dice, user_id) for user_id in USERS]
     logins = [(user["user_id"], user["createdate"]) for user in users for _ in range(2)]
@@ -329,7 +353,11 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         "internal_transactions": _ledger(dice),
         "dim_users": users,
         "login_activity": [
-            {"user_id": user_id, "activity_date": time, "platform_id": dice.maybe([0, 1, 2, 3, 3, 4, 9])}
+            {
+                "user_id": user_id,
+                "activity_date": time,
+                "platform_id": dice.maybe([0, 1, 2, 3, 3, 4, 9]),
+            }
             for user_id, time in logins
         ],
         "played_games": [
@@ -365,11 +393,13 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
                 "model_code": dice.maybe(["AB12", "ab-12x", "IPAD7", "KF", "-", "", "Q"]),
                 "released": dice.maybe(["2021 Mar", "2020 Dec", "2019 March", "2018 mar", "2017"]),
                 "category": dice.maybe(["Tablet"]),
-                "display_resolution": dice.maybe(["99999x99999", "1x2", "100000x1", "1X2", "1x2x3"]),
+                "display_resolution": dice.maybe(
+                    ["99999x99999", "1x2", "100000x1", "1X2", "1x2x3"]
+                ),
             }
             for number in range(20)
         ],
     }
     for rows in tables.values():
         dice.shuffle(rows)
-    write_tables(folder, tables)
+    return write_tables(folder, tables)

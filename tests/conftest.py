@@ -5,18 +5,19 @@ import os
 import pytest
 
 from cohortkit.session import build_session
+from cohortkit.sources.location import Location
 from cohortkit.sources.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
 
-AWKWARD = "awkward"
+AWKWARD, EMPTY = "awkward", "empty"
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default=f"sf0.01,{AWKWARD}",
-        help="what reports are compared with their SQL on: folders of TEST_DATA_DIR, and "
+        help=f"the inputs on which reports are tested: folders of TEST_DATA_DIR, '{EMPTY}', and "
         f"'{AWKWARD}' or '{AWKWARD}<seed>' for generated rows full of nulls and ties",
     )
 
@@ -49,13 +50,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp(AWKWARD), seed=0)
+
+
 @pytest.fixture(scope="session")
 def data_dir(request, spark, tmp_path_factory):
-    if not request.param.startswith(AWKWARD):
-        return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    folder = tmp_path_factory.mktemp(AWKWARD)
-    write_awkward_tables(folder, seed=int(request.param.removeprefix(AWKWARD) or 0))
-    return str(folder)
+    name = request.param
+    if name.startswith(AWKWARD):
+        return write_awkward_tables(tmp_path_factory.mktemp(name), int(name[len(AWKWARD) :] or 0))
+    if name == EMPTY:
+        return write_tables(tmp_path_factory.mktemp(name), {})
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture
@@ -64,9 +71,20 @@ def workspace(spark, tmp_path):
     opened = []
 
     def open_on(strict=False, **tables):
-        folder = tmp_path / f"input-{len(opened)}"
-        write_tables(folder, tables)
-        opened.append(Workspace.open(spark, str(folder), str(tmp_path / "output"), strict))
+        folder = write_tables(tmp_path / f"input-{len(opened)}", tables)
+        opened.append(Workspace.open(spark, folder, str(tmp_path / "output"), strict))
         return opened[-1]
 
     return open_on
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    """The folder into which a test delivers files."""
+    return tmp_path / "landing zone"
+
+
+@pytest.fixture
+def landing(spark, inbox):
+    """The same folder as the jobs see it."""
+    return Location(spark, str(inbox))

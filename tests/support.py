@@ -1,20 +1,28 @@
 """Building small input tables, and comparing results."""
 
 import math
+import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortkit.definitions import definition
+from cohortkit.sources.location import Location
 from cohortkit.sources.schemas import SCHEMAS
+from cohortkit.sources.tables import Table
 
 at = datetime.fromisoformat
 on = date.fromisoformat
@@ -43,10 +51,11 @@ def write_table(path: Path, table: str, records: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(typed, schema), path)
 
 
-def write_tables(folder: Path, tables: dict[str, list[dict]]) -> None:
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all input tables; those not given are empty, and columns not given are null."""
     for table in {**SCHEMAS, **tables}:
         write_table(folder / f"{table}.parquet", table, tables.get(table, []))
+    return str(folder)
 
 
 def event(event_id: int, time: str, idfv: str | None = "A", **columns) -> dict:
@@ -87,11 +96,48 @@ def _same(found, expected) -> bool:
 
 
 def assert_matches_definition(frame: DataFrame, name: str, data_dir: str) -> None:
+    assert_matches_sql(frame, definition(name), data_dir)
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Same columns and rows as the SQL: exactly, but for the last digits of doubles."""
-    columns, expected = run_sql(definition(name), data_dir)
+    columns, expected = run_sql(sql, data_dir)
     found = [tuple(row) for row in frame.collect()]
     assert frame.columns == columns
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     for ours, theirs in zip(sorted(found, key=_order), sorted(expected, key=_order)):
         wrong = {c: (a, b) for c, a, b in zip(columns, ours, theirs) if not _same(a, b)}
         assert not wrong, f"(found, expected) {wrong} in {ours}"
+
+
+def land(folder: Path, name: str, *lines: str, modified: int | None = None) -> None:
+    """Deliver a text file to a landing folder, optionally with a modification time."""
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    if modified is not None:
+        os.utime(path, (modified, modified))
+
+
+def files_of(table: Table, containing: str = "") -> set[str]:
+    """The table's current data files; a row that was not rewritten stays in its file."""
+    return {path for path in table.read().inputFiles() if containing in path}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_publishing(table: str) -> Iterator[None]:
+    """Expect the block to be killed once it has written, but not yet published, that table."""
+    create_text = Location.create_text
+
+    def create_unless_stopped(location: Location, text: str) -> None:
+        if f"/{table}/versions/" in location.path:
+            raise Stopped(table)
+        create_text(location, text)
+
+    with patch.object(Location, "create_text", create_unless_stopped):
+        with pytest.raises((Stopped, StreamingQueryException), match=table):
+            yield
