@@ -11,6 +11,7 @@ from cohortkit.functions.ids import is_real_id
 from cohortkit.identity.resolution import phone_directory, resolve_by_first_id, resolve_in_passes
 from cohortkit.ingest.partner_reports import CLICKS, archived_clicks
 from cohortkit.operators.asof import asof_join
+from cohortkit.operators.joins import salted_join
 from cohortkit.operators.merge import upsert
 from cohortkit.operators.ranking import first_per_key
 from cohortkit.period import ALL_TIME, RUN_DATE, Period, add_days
@@ -52,12 +53,12 @@ def retry_clicks(
 
 def last_clicks(devices: DataFrame, events: DataFrame, clicks: DataFrame) -> DataFrame:
     """Add to each device the last click, by any of its ids, on its app before its install."""
-    ids = (
-        with_device(events)
-        .select("idfv", "idfa", "android_id")
-        .distinct()
-        .select("idfv", F.explode(F.array("idfv", "idfa", "android_id")).alias("id"))
-        .where(is_real_id("id"))
+    # Placeholders become null ids, which match nothing but keep their device in the result.
+    own_ids = ["idfv", "idfa", "android_id"]
+    real_ids = F.array_distinct(F.array(*(F.when(is_real_id(n), F.col(n)) for n in own_ids)))
+    shown = materialize(with_device(events).select(*own_ids).distinct())
+    ids = salted_join(shown, devices, ["idfv"]).select(
+        *devices.columns, F.explode(real_ids).alias("id")
     )
     clicked_by = F.when(F.col("platform") == "ios", F.coalesce("idfa", "idfv")).otherwise(
         F.coalesce("android_id", "adid")
@@ -71,7 +72,7 @@ def last_clicks(devices: DataFrame, events: DataFrame, clicks: DataFrame) -> Dat
     keys = ["app_name", "id"]
     clicks = clicks.select("app_name", clicked_by.alias("id"), *named(**stamp))
     by_id = asof_join(
-        materialize(devices.join(ids, "idfv", "left")),
+        materialize(ids),
         first_per_key(clicks, [*keys, "last_click_time"], ties),
         keys,
         "install_time",

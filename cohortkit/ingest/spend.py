@@ -70,11 +70,11 @@ def import_spend(
     reports = ws.inputs.spend_reports.where(Period(delivered_since).covers("updated_at"))
     spend, rejects = ws.table(TABLE, "start_date"), ws.table(f"{TABLE}_rejects")
     with cached(newest_lines(reports)) as lines:
-        days = among(lines, "start_date")
+        days, is_all = among(lines, "start_date"), delivered_since is None
         audit = reject_audit(lines, ["start_date"], reject_limit)
         side_by_side(
             ws.spark,
-            lambda: spend.replace(typed_spend(lines), days),
+            lambda: spend.replace(typed_spend(lines), days, complete=is_all),
             lambda: rejects.upsert(lines.where("NOT accepted"), ["start_date", "updated_at"]),
             lambda: ws.table(f"{TABLE}_audit").upsert(audit, ["start_date"]),
         )

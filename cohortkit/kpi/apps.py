@@ -119,10 +119,12 @@ def latest_version(history: Table, key: list[str]) -> DataFrame:
 
 
 def current_app_metrics(ws: Workspace, days: Period) -> DataFrame:
-    """The latest stored metrics of some days or, without a history, those derived from events."""
+    """The latest stored metrics of some days or, if one is missing, those derived from events."""
     history = ws.table(APP_HISTORY)
     if history.exists():
-        return latest_version(history, _APP_DAY).where(days.covers("event_day"))
+        stored = latest_version(history, _APP_DAY).where(days.covers("event_day"))
+        if calendar(ws.spark, days, "event_day").join(stored, "event_day", "left_anti").isEmpty():
+            return stored
     return metrics_by_app(ws.inputs.events, days)
 
 

@@ -4,8 +4,8 @@ WITH weeks AS (
            sum(if(back > 0, bookings, 0)) OVER (PARTITION BY report_date) AS four_weeks
     FROM unit_weeks WHERE level = 'total' AND back IN (0, 7, 14, 21, 28)
 ), judged AS (
-    SELECT *, back > 0 AND four_weeks <> bookings AND 3 * bookings > 1.1 * (four_weeks - bookings)
-               AS high
+    SELECT *, four_weeks - bookings AS others,
+           back > 0 AND sign(others) * (3 * bookings - 1.1 * others) > 0 AS high
     FROM weeks
 )
 SELECT report_date, sum(bookings) FILTER (back = 0) AS revenue,
@@ -17,4 +17,4 @@ SELECT report_date, sum(bookings) FILTER (back = 0) AS revenue,
                   FILTER (high)) AS annotation
 FROM judged
 GROUP BY report_date, four_weeks
-HAVING bool_or(high) AND four_weeks <> 0 AND 4 * revenue <= 0.95 * four_weeks
+HAVING bool_or(high) AND four_weeks <> 0 AND sign(four_weeks) * (4 * revenue - 0.95 * four_weeks) <= 0

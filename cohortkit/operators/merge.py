@@ -8,12 +8,12 @@ from cohortkit.operators.ranking import latest_per_key
 
 def without_keys(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
-    return null_safe_join(rows, others.select(*key), key, "left_anti")
+    return null_safe_join(rows, others.select(*key).distinct(), key, "left_anti")
 
 
 def with_keys(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return null_safe_join(rows, others.select(*key), key, "left_semi")
+    return null_safe_join(rows, others.select(*key).distinct(), key, "left_semi")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:

@@ -19,6 +19,7 @@ def running_totals(
     """
     ranged = rows.repartitionByRange(*by, *order)
     cut = materialize(ranged.withColumn("_stretch", F.spark_partition_id()))
+    # These windows see one row per stretch, however large the group.
     group = Window.partitionBy(*by)
     before = group.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -10,9 +10,11 @@ Nothing is ever deleted: :meth:`Table.retired_folders` tells storage retention w
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -72,6 +74,20 @@ def months_of(period: Period) -> PartitionFilter:
     return dated_in(MONTH, Period(period.first and period.first.replace(day=1), period.last))
 
 
+@dataclass(frozen=True)
+class _Version:
+    """The content of a version file. ``complete`` is set once the table has been built whole."""
+
+    number: int = 0
+    schema: dict | None = None
+    folders: Sequence[str] = ()
+    progress: str | int | None = None
+    complete: bool = False
+
+    def without(self, outdated: PartitionFilter) -> list[str]:
+        return [folder for folder in self.folders if not outdated(_partition_of(folder))]
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. Methods that change it return it, so that ``.read()`` can follow.
@@ -86,46 +102,47 @@ class Table:
     month_of: str | None = None
 
     def version(self) -> int:
-        """How many changes have been published."""
-        published = (self.location / "versions").glob("*.json")
-        return int(published[-1].removesuffix(".json")) if published else 0
+        """How many changes have been published; found by bisection, as streams publish many."""
+        beyond = 1
+        while not self._is_unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._is_unpublished)
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return not self._is_unpublished(1)
 
     def progress(self) -> str | int | None:
         """How far the writer had come in its source, as published together with its rows."""
-        return self._state(self.version())["progress"]
+        return self._current().progress
 
     def partitions(self) -> list[dict[str, str | None]]:
-        return [_partition_of(folder) for folder in self._state(self.version())["folders"]]
+        return [_partition_of(folder) for folder in self._current().folders]
 
     def read(self, only: PartitionFilter = _everything) -> DataFrame:
         """The rows as published now; later changes do not affect the returned frame."""
-        version = self.version()
-        if not version:
+        spark, current, data = self.location.spark, self._current(), self.location / "data"
+        if not current.number:
             raise FileNotFoundError(f"No table has been published at {self.location}")
-        spark, state, data = self.location.spark, self._state(version), self.location / "data"
-        schema = StructType.fromJson(state["schema"])
-        paths = [(data / name).path for name in state["folders"] if only(_partition_of(name))]
+        schema = StructType.fromJson(current.schema)
+        paths = [(data / name).path for name in current.folders if only(_partition_of(name))]
         with listing_on_all_cores(spark):
             reader = spark.read.schema(schema).option("basePath", data.path)
             return reader.parquet(*paths).select(*schema.names)
 
-    def read_partition(self, **values: date | int | str) -> DataFrame:
+    def read_partition(self, **values: date | int) -> DataFrame:
         """The rows that :meth:`replace_partition` stored under these values."""
         return self.read(_exactly(values)).drop(*values)
 
     def read_or(self, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The stored rows, or, while nothing is published, the same rows from raw inputs."""
-        return self.read() if self.exists() else derive()
+        """All rows: those stored, or, until the table has been built whole, from raw inputs."""
+        return self.read() if self._current().complete else derive()
 
     def read_like(self, rows: DataFrame, only: PartitionFilter = _everything) -> DataFrame:
         """The stored rows; a table that does not exist yet is empty and shaped like ``rows``."""
         return self.read(only) if self.exists() else rows.limit(0)
 
     def overwrite(self, rows: DataFrame, progress: str | int | None = None) -> Table:
-        return self.replace(rows, _everything, progress)
+        return self.replace(rows, _everything, progress, complete=True)
 
     def append(self, rows: DataFrame) -> Table:
         return self.replace(rows, _nothing)
@@ -137,26 +154,31 @@ class Table:
         return self.overwrite(rows)
 
     def replace(
-        self, rows: DataFrame, outdated: PartitionFilter, progress: str | int | None = None
+        self,
+        rows: DataFrame,
+        outdated: PartitionFilter,
+        progress: str | int | None = None,
+        complete: bool = False,
     ) -> Table:
         """Add the rows and retire the outdated partitions, in one step."""
-        version = self.version()
-        state = self._state(version)
-        kept = [folder for folder in state["folders"] if not outdated(_partition_of(folder))]
-        if kept:
-            stored = StructType.fromJson(state["schema"]).simpleString()
-            if stored != (given := rows.schema.simpleString()):
-                raise ValueError(f"{self.location} holds {stored}, not {given}")
-        state.update(schema=rows.schema.jsonValue(), folders=kept + self._write(rows, version + 1))
-        if progress is not None:
-            state["progress"] = progress
-        self._version_file(version + 1).create_text(json.dumps(state))
-        return self
-
-    def replace_partition(self, rows: DataFrame, **values: date | int | str) -> Table:
-        """Store the rows as the one partition with these values, such as a run date."""
-        stamped = rows.withColumns({name: F.lit(value) for name, value in values.items()})
-        return self.replace(stamped, _exactly(values))
+        current = self._current()
+        kept = self._kept(current, outdated, rows.schema)
+        return self._publish(
+            current,
+            schema=rows.schema.jsonValue(),
+            folders=kept + self._write(rows, _new_folder(current)),
+            progress=current.progress if progress is None else progress,
+            complete=current.complete or complete,
+        )
+
+    def replace_partition(self, rows: DataFrame, **values: date | int) -> Table:
+        """Store the rows, unshuffled, as the one partition with values such as a run date."""
+        current = self._current()
+        schema = rows.withColumns({name: F.lit(value) for name, value in values.items()}).schema
+        kept = self._kept(current, _exactly(values), schema)
+        folder = "/".join([_new_folder(current), *(f"{n}={value}" for n, value in values.items())])
+        rows.write.parquet((self.location / "data" / folder).path)
+        return self._publish(current, schema=schema.jsonValue(), folders=[*kept, folder])
 
     def replace_days(self, rows: DataFrame, day: str, period: Period) -> Table:
         """Make the period hold just its share of ``rows``; days without rows end up empty."""
@@ -170,38 +192,47 @@ class Table:
         return self.replace(rows.unionByName(other_days), touched)
 
     def drop_partitions(self, expired: PartitionFilter) -> Table:
-        version = self.version()
-        state = self._state(version)
-        kept = [folder for folder in state["folders"] if not expired(_partition_of(folder))]
-        if kept != state["folders"]:
-            self._version_file(version + 1).create_text(json.dumps({**state, "folders": kept}))
-        return self
+        current = self._current()
+        kept = current.without(expired)
+        return self._publish(current, folders=kept) if len(kept) < len(current.folders) else self
 
     def retired_folders(self) -> list[str]:
         """Paths of replaced, dropped and abandoned data. A write under way is never listed."""
-        version, data = self.version(), self.location / "data"
-        live = set(self._state(version)["folders"])
+        current, data = self._current(), self.location / "data"
+        live = set(current.folders)
         depths = {folder.split("/")[0]: folder.count("/") for folder in live}
-        writes = [name for name in data.glob("write=*") if name < self._write_prefix(version + 1)]
+        writes = [name for name in data.glob("write=*") if name < _next_write(current)]
         folders = (f for name in writes for f in data.glob(name + "/*=*" * depths.get(name, 0)))
         return [(data / folder).path for folder in folders if folder not in live]
 
-    def _version_file(self, version: int) -> Location:
-        return self.location / "versions" / f"{version:010d}.json"
+    def _version_file(self, number: int) -> Location:
+        return self.location / "versions" / f"{number:010d}.json"
 
-    @staticmethod
-    def _write_prefix(version: int) -> str:
-        return f"write=v{version:010d}"
+    def _is_unpublished(self, number: int) -> bool:
+        return not self._version_file(number).exists()
 
-    def _state(self, version: int) -> dict:
-        if not version:
-            return {"schema": None, "folders": [], "progress": None}
-        return json.loads(self._version_file(version).read_text())
+    def _current(self) -> _Version:
+        if number := self.version():
+            return _Version(**json.loads(self._version_file(number).read_text()))
+        return _Version()
 
-    def _write(self, rows: DataFrame, version: int) -> list[str]:
+    def _publish(self, current: _Version, **changes) -> Table:
+        following = dataclasses.replace(current, number=current.number + 1, **changes)
+        self._version_file(following.number).create_text(json.dumps(dataclasses.asdict(following)))
+        return self
+
+    def _kept(self, current: _Version, outdated: PartitionFilter, schema: StructType) -> list[str]:
+        """The folders that stay, once it is sure that rows of the schema can stand beside them."""
+        kept = current.without(outdated)
+        if kept:
+            stored = StructType.fromJson(current.schema).simpleString()
+            if stored != schema.simpleString():
+                raise ValueError(f"{self.location} holds {stored}, not {schema.simpleString()}")
+        return kept
+
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
         """Write the rows to a new folder and return the folders that hold their files."""
-        data, name = self.location / "data", f"{self._write_prefix(version)}-{uuid.uuid4().hex[:8]}"
-        levels, order = list(self.partition_by), []
+        data, levels, order = self.location / "data", list(self.partition_by), []
         if self.month_of:
             rows = rows.withColumn(MONTH, F.trunc(day_of(self.month_of), "month"))
             levels, order = [*levels, MONTH], [self.month_of]
@@ -213,3 +244,11 @@ class Table:
         with writing_on_all_cores(rows.sparkSession):
             arranged.write.partitionBy(*levels).parquet((data / name).path)
         return data.glob(name + "/*=*" * len(levels))
+
+
+def _next_write(current: _Version) -> str:
+    return f"write=v{current.number + 1:010d}"
+
+
+def _new_folder(current: _Version) -> str:
+    return f"{_next_write(current)}-{uuid.uuid4().hex[:8]}"

@@ -1,12 +1,30 @@
 """Every report that SQL can state returns exactly what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortkit.definitions import defined_results
 from cohortkit.plans.catalog import reports
 from tests.support import assert_matches_definition
 
+AT_ONCE = 6
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Starts all selected comparisons. They consist of tiny Spark jobs, which overlap well."""
+
+    def compare(name: str) -> None:
+        assert_matches_definition(reports()[name](spark, data_dir), name, data_dir)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = sorted({item.callspec.params["name"] for item in selected})
+    pool = ThreadPoolExecutor(AT_ONCE)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", sorted(reports().keys() & defined_results()))
-def test_report_matches_its_sql(spark, data_dir, name):
-    assert_matches_definition(reports()[name](spark, data_dir), name, data_dir)
+def test_report_matches_its_sql(comparisons, name):
+    comparisons[name].result()
