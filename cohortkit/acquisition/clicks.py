@@ -33,15 +33,12 @@ def retry_clicks(
     A click precedes its install, so its device is often unknown when it is imported. A resolved
     click replaces itself and its duplicates; only months that hold one are rewritten.
     """
-    table, directory = CLICKS.table(ws), materialize(phone_directory(ws.inputs.events))
+    table, directory = CLICKS.table(ws), materialize(phone_directory(ws))
     if not table.exists():
         table.overwrite(resolve_by_first_id(archived_clicks(ws.inputs), directory))
     recent = ALL_TIME if look_back_days is None else Period(add_days(run_date, -look_back_days))
-    pending = table.read().where(
-        F.col(
-            "synthetic_id"
-        ).isNull() & F.col("click_date").isNotNull() & recent.covers("click_date")
-    )
+    unresolved = table.read().where(F.col("synthetic_id").isNull())
+    pending = unresolved.where(F.col("click_date").isNotNull() & recent.covers("click_date"))
     distinct = first_per_key(pending, _CLICK, ["report_folder", "network_name", "campaign_name"])
     retried = resolve_in_passes(materialize(distinct.drop("synthetic_id")), directory, _CLICK)
     resolved = materialize(retried.dropna(subset=["synthetic_id"]))

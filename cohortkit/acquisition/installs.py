@@ -13,7 +13,6 @@ from cohortkit.operators.merge import upsert
 from cohortkit.operators.order_statistics import running_totals
 from cohortkit.period import Period
 from cohortkit.session import side_by_side
-from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
@@ -26,8 +25,8 @@ _SOURCE = ["network_name", "campaign_id", "install_date"]
 def usable_reports(installs: DataFrame) -> DataFrame:
     """The staged rows that name a device, a network and a time, with an ``attributed`` flag."""
     return installs.dropna(subset=["ad_partner_id", "network_name", "install_date"]).select(
-        *("load_id", *_PARTNER_DEVICE, *_SOURCE, is_attributed().alias("attributed")),
-        *("platform", "inserted_on", "matched_on", *DEVICE_IDS),
+        "load_id", *_PARTNER_DEVICE, *_SOURCE, is_attributed().alias("attributed"),
+        "platform", "inserted_on", "matched_on", *DEVICE_IDS,
     )
 
 
@@ -61,16 +60,16 @@ def first_sources(installs: DataFrame) -> DataFrame:
     return earliest.where(F.col("install_date") == F.col("_first")).drop("_first").distinct()
 
 
-def _resolved(inputs: Inputs, inserted_since: date | None = None) -> DataFrame:
-    staged = usable_reports(inputs.installs.where(Period(inserted_since).covers("inserted_on")))
-    standing = materialize(standing_reports(staged))
-    return materialize(resolve_in_passes(standing, phone_directory(inputs.events), ["load_id"]))
+def _resolved(ws: Workspace, inserted_since: date | None = None) -> DataFrame:
+    staged = ws.inputs.installs.where(Period(inserted_since).covers("inserted_on"))
+    standing = materialize(standing_reports(usable_reports(staged)))
+    return materialize(resolve_in_passes(standing, phone_directory(ws), ["load_id"]))
 
 
 def update_installs(ws: Workspace, inserted_since: date | None = None) -> DataFrame:
     """Resolve the reports staged since a date, or all, and let them displace older ones."""
     attributed, unattributed = (ws.table(name) for name in _SPLIT_TABLES)
-    installs = _resolved(ws.inputs, inserted_since)
+    installs = _resolved(ws, inserted_since)
     if stored := [table.read() for table in (attributed, unattributed) if table.exists()]:
         installs = materialize(standing_reports(upsert(stack(stored), installs, ["load_id"])))
     *_, ranked = side_by_side(
@@ -84,7 +83,7 @@ def update_installs(ws: Workspace, inserted_since: date | None = None) -> DataFr
 
 def update_first_sources(ws: Workspace) -> DataFrame:
     """Rebuild the table of each phone's first paid source."""
-    installs = ws.table(RANKED_TABLE).read_or(lambda: _resolved(ws.inputs))
+    installs = ws.table(RANKED_TABLE).read_or(lambda: _resolved(ws))
     return ws.table("device_first_source").overwrite(first_sources(installs)).read()
 
 

@@ -24,19 +24,17 @@ def app_registrant_networks(inputs: Inputs) -> DataFrame:
     """Users who registered in an app, with the ``network`` of the device they used, if known."""
     registered = materialize(app_registrations(inputs.users, inputs.logins))
     nearby = events_around(with_device(inputs.events), registered, "createdate")
-    devices = first_per_key(
-        nearby, ["user_id"], ["event_time", "event_id"]
-    ).select("user_id", "idfv")
+    earliest = first_per_key(nearby, ["user_id"], ["event_time", "event_id"])
+    devices = materialize(earliest.select("user_id", "idfv"))
     paid = paid_installs(inputs.installs).select("idfv", "network")
-    networks = salted_join(materialize(devices), paid, ["idfv"], "left").fillna(UNATTRIBUTED)
+    networks = salted_join(devices, paid, ["idfv"], "left").fillna(UNATTRIBUTED)
     return registered.join(networks, "user_id", "left").select("user_id", "network")
 
 
 def value_by_age(inputs: Inputs) -> DataFrame:
     """One row per user and day with an entry; revenue is their fees at that day's margin."""
-    daily = inputs.ledger.where(is_entry()).groupBy(
-        "user_id", ledger_day()
-    ).agg(fees().alias("cef"))
+    entries = inputs.ledger.where(is_entry())
+    daily = entries.groupBy("user_id", ledger_day()).agg(fees().alias("cef"))
     in_app = app_registrant_networks(inputs).withColumn("reg_platform", F.lit("APP"))
     source = F.when(F.col("network").isNotNull(), look_up("network", UNPAID_SOURCES, "Paid"))
     return (

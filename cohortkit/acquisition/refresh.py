@@ -71,10 +71,9 @@ def refresh_device_totals(
         stack([seen, reported]).groupBy("idfv").agg(F.max("touched").alias("touched"))
     )
     # While the candidates are few enough to broadcast, Spark filters the events before summing.
-    recomputed = device_totals(events).join(
-        candidates, "idfv", "left_semi"
-    ).join(candidates, "idfv")
-    changed = materialize(recomputed.where(F.col("touched") | within(install_days, "install_day")))
+    recomputed = device_totals(events).join(candidates, "idfv", "left_semi")
+    is_changed = F.col("touched") | within(install_days, "install_day")
+    changed = materialize(recomputed.join(candidates, "idfv").where(is_changed))
 
     stored = table.read().withColumn("refreshed", F.lit(False))
     refreshed = changed.drop("touched").withColumn("refreshed", F.lit(True))

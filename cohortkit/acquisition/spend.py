@@ -92,9 +92,8 @@ def spend_by_cohort(
     by_ad_group = F.col("network").isin(*ad_group_networks)
 
     def spend_key(ad_group: str, key: Column) -> Column:
-        return F.when(
-            by_ad_group, F.coalesce(ad_group, F.lit(""))
-        ).otherwise(key).alias("spend_key")
+        named_group = F.coalesce(ad_group, F.lit(""))
+        return F.when(by_ad_group, named_group).otherwise(key).alias("spend_key")
 
     cohorts = devices.groupBy("network", "install_day", spend_key("request_adgroup", report_key()))
     ad_group = "adn_sub_campaign_id"

@@ -22,9 +22,9 @@ def append_cash_events(table: Table, events: DataFrame) -> Table:
     Copies of an event share its day, so only stored days that the new rows span are searched.
     """
     rows = events.where(F.col("event_name").isin(*CASH_EVENTS)).select(
-        *("event_id", "event_day", "event_time", "event_name"),
+        "event_id", "event_day", "event_time", "event_name",
         *named(amount=F.col("num_attr1").cast(MONEY), event_source=F.lit("client")),
-        *("idfv", "user_id", "platform", "country"),
+        "idfv", "user_id", "platform", "country",
         F.lit(table.version() + 1).alias("load_run"),
         "app_name",
     )

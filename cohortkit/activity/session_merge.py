@@ -80,7 +80,7 @@ def session_changes(table: Table) -> DataFrame:
         table.read()
         .where(F.col("duration_s") > 0)
         .select(
-            *("idfv", "start_ts", "end_ts", "duration_s"),
+            "idfv", "start_ts", "end_ts", "duration_s",
             F.when(touched, F.col("absorbed")).otherwise(1).alias("absorbed"),
             F.when(touched, F.col("change_type")).otherwise("kept").alias("change_type"),
         )

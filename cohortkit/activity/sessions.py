@@ -56,8 +56,8 @@ def sessions_of_devices(
     sessions = sessionize(events, ["idfv"], "event_time", gap_minutes * MINUTE, measures)
     within_day = Window.partitionBy("idfv", "event_day").orderBy("start_ts")
     return sessions.where((F.col("duration_s") > 0) & days.covers("event_day")).select(
-        *("idfv", "event_day", F.row_number().over(within_day).alias("session_no")),
-        *("start_ts", "end_ts", "duration_s"),
+        "idfv", "event_day", F.row_number().over(within_day).alias("session_no"),
+        "start_ts", "end_ts", "duration_s",
         *classify_device("device_model"),
         cut("device_model", MODEL_LENGTH).alias("device_model"),
     )

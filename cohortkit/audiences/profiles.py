@@ -141,6 +141,5 @@ def loyalty(inputs: Inputs, run_date: date) -> DataFrame:
         for when, months in TIER_EARNED_MONTHS_AGO.items()
     )
     tiers = {f"tier_{when}": _tier(F.col(f"points_{when}")) for when in TIER_EARNED_MONTHS_AGO}
-    return inputs.users.where(
-        F.size("club_months") > 0
-    ).select("user_id", *points).withColumns(tiers)
+    members = inputs.users.where(F.size("club_months") > 0)
+    return members.select("user_id", *points).withColumns(tiers)

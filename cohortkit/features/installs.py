@@ -47,7 +47,7 @@ def _within_span(facts: DataFrame, time: str, devices: DataFrame, days: int) ->
     return span_join(facts, spans, ["idfv"], time, "install_time", "span_end")
 
 
-def _fees_by_span(entries: DataFrame, devices: DataFrame) -> DataFrame:
+def _entries_since_install(entries: DataFrame, devices: DataFrame) -> DataFrame:
     """The entries from a device's install time on, to be summed up to each span's end."""
     fees = entries.select("idfv", "entry_time", "channel", "cef")
     installed = salted_join(materialize(fees), devices.select("idfv", "install_time"), ["idfv"])
@@ -63,17 +63,11 @@ def early_value_features(
 ) -> DataFrame:
     """Each device's fees day by day and its activity; the horizon's fees are the label."""
     devices = materialize(devices)
-    spans = [*range(1, observed_days + 1), horizon_days]
-    fees = (
-        _fees_by_span(entries, devices)
-        .groupBy("idfv")
-        .agg(
-            *(
-                money_total("cef", F.col("entry_time") <= span_end(n)).alias(f"day{n}_cef")
-                for n in spans
-            )
-        )
+    fees_by_span = (
+        money_total("cef", F.col("entry_time") <= span_end(n)).alias(f"day{n}_cef")
+        for n in [*range(1, observed_days + 1), horizon_days]
     )
+    fees = _entries_since_install(entries, devices).groupBy("idfv").agg(*fees_by_span)
     moments = events.select("idfv", "event_id", "event_time")
     active = seconds_between(F.min("event_time"), F.max("event_time"))
     activity = (
@@ -85,7 +79,7 @@ def early_value_features(
     stagnant = sum((flag(F.col(f"day{n}_cef") == final) for n in range(1, observed_days)), F.lit(0))
     return assemble(devices, [fees, activity], ["idfv"]).select(
         *fees.columns,
-        *(stagnant.alias("stagnant_spans"), "num_events", "event_seconds"),
+        stagnant.alias("stagnant_spans"), "num_events", "event_seconds",
         F.dayofweek("install_day").alias("day_of_week"),
         *time_of_day("install_time", "installed"),
         ordinal("platform", PLATFORMS).alias("platform_code"),
@@ -104,6 +98,7 @@ def _prior_fees(observed: DataFrame, ledger: DataFrame) -> DataFrame:
     paid = running_lookup(
         users, entries, ["user_id"], "first_seen", "trans_date", {"cef": F.sum}, strict=True
     )
+    # Inverted, the smallest user id wins among users last seen at the same time.
     latest_user = F.max(F.struct("last_seen", F.bitwise_not("user_id"), "cef"))
     return paid.groupBy("idfv").agg(
         *named(
@@ -181,7 +176,7 @@ def device_profile_features(
     pairs = materialize(device_users(inputs.events))
     devices = pairs.groupBy("idfv").agg(F.min("first_seen").alias("install_time"))
     fees = (
-        _fees_by_span(entries, devices)
+        _entries_since_install(entries, devices)
         .where(F.col("entry_time") <= span_end(observed_days))
         .groupBy("idfv")
         .agg(*(money_total("cef", F.col("channel") == c).alias(f"cef_{c}") for c in CHANNELS))
@@ -198,8 +193,8 @@ def device_profile_features(
         devices.join(match_hardware(inputs.events, inputs.hardware), "idfv")
         .join(registered, "idfv", "left")
         .select(
-            *("idfv", days_between("release_date", "install_time").alias("days_since_release")),
-            *("screen_width", "screen_height", "num_pixels", waited.alias("days_to_registration")),
+            "idfv", days_between("release_date", "install_time").alias("days_since_release"),
+            "screen_width", "screen_height", "num_pixels", waited.alias("days_to_registration"),
         )
     )
     return assemble(profiles.fillna(0), [fees], ["idfv"])
@@ -213,7 +208,8 @@ def build_value_features(
 ) -> DataFrame:
     devices = current_attribution(ws).where(cohorts.covers("install_day"))
     events = ws.inputs.events.where(cohorts.widen(after=observed_days).covers("event_time"))
-    return early_value_features(devices, current_entries(ws), events, observed_days, horizon_days)
+    entries = current_entries(ws, cohorts.widen(after=horizon_days))
+    return early_value_features(devices, entries, events, observed_days, horizon_days)
 
 
 def update_value_features(

@@ -19,7 +19,8 @@ from cohortkit.sources.workspace import Workspace
 
 CATEGORIES = ("Arcade", "Card", "Game Show", "Sports", "Strategy", "Word")
 TOURNAMENT_SIZES = (2, 3, 5, 10, 25)
-HOUR_SHARES = [f"hour_{hour}" for hour in range(24)]
+HOUR_SHARES = tuple(f"hour_{hour}" for hour in range(24))
+TOURNAMENT_SHARES = ("free_share", *(f"paid_{size}" for size in TOURNAMENT_SIZES), "paid_other")
 MIN_GAMES = 50
 # Keeps the time shares of a user without any session at 0.
 _NEVER_ZERO = 0.000001

@@ -4,7 +4,7 @@ Days are counted from the user's ``cohort_day`` as age 0. Features use the first
 ``observed_days``; the label ``retained`` tells of the later ones before ``horizon_days``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.activity.events import each_once
@@ -150,17 +150,18 @@ def new_depositor_features(
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Calendar, money and onboarding of a period's first depositors; retained means entering."""
-    cohort, read = _cohort(
-        inputs.users, "real_money_date", cohorts
-    ), cohorts.widen(after=horizon_days)
+    cohort = _cohort(inputs.users, "real_money_date", cohorts)
+    read = cohorts.widen(after=horizon_days)
     daily = (
         inputs.ledger.where((is_entry() | is_deposit()) & read.covers("trans_date"))
         .groupBy("user_id", ledger_day())
         .agg(
-            *named(entered=F.max(is_entry()), cef=fees()),
             *named(
-                deposits=F.count_if(is_deposit()), deposited=money_total("amount", is_deposit())
-            ),
+                entered=F.max(is_entry()),
+                cef=fees(),
+                deposits=F.count_if(is_deposit()),
+                deposited=money_total("amount", is_deposit()),
+            )
         )
     )
     observed, entered = F.col("age") < observed_days, F.col("entered")
@@ -188,7 +189,7 @@ def new_account_sessions(
     """When accounts were created, and their app and game sessions that began in the first days."""
     cohort = _cohort(inputs.users, "createdate", cohorts)
 
-    def summarized(sessions: DataFrame, start: str, seconds: Column, place: str) -> DataFrame:
+    def summarized(sessions: DataFrame, start: str, seconds: str, place: str) -> DataFrame:
         daily = sessions.groupBy("user_id", day_of(start).alias("event_day")).agg(
             *named(sessions=F.count("*"), seconds=F.sum(seconds))
         )
@@ -203,10 +204,8 @@ def new_account_sessions(
         return early.agg(*(measure.alias(f"{place}_{name}") for name, measure in measures.items()))
 
     parts = [
-        summarized(sessions_of_app_users(inputs.events), "start_ts", F.col("duration_s"), "app"),
-        summarized(
-            sessions_of_players(inputs.games), "start_time", F.col("duration_seconds"), "web"
-        ),
+        summarized(sessions_of_app_users(inputs.events), "start_ts", "duration_s", "app"),
+        summarized(sessions_of_players(inputs.games), "start_time", "duration_seconds", "web"),
     ]
     weekday = F.dayofweek("cohort_day").alias("day_of_week")
     base = cohort.select("user_id", "cohort_day", weekday, *time_of_day("createdate", "registered"))

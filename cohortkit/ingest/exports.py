@@ -158,7 +158,7 @@ def audit_exports(ws: Workspace, reject_limit: float = REJECT_LIMIT) -> DataFram
         "file_path",
         day.alias("file_date"),
         hour.alias("file_hour"),
-        *("accepted", "rejected", "pct_diff", "passed"),
+        "accepted", "rejected", "pct_diff", "passed",
     )
     return ws.table("export_load_audit").overwrite(audit).read()
 

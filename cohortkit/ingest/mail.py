@@ -68,7 +68,7 @@ def inspect_files(lines: DataFrame) -> DataFrame:
         )
         .withColumns({"file_name": file_name, "kind": kind_of(file_name)})
         .select(
-            *("file_path", "file_name", "kind", "records"),
+            "file_path", "file_name", "kind", "records",
             *named(
                 status=first_match(status, "loaded"),
                 header=F.transform(csv_fields("top.line"), csv_unquote),

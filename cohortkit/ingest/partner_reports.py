@@ -81,7 +81,7 @@ def archived_clicks(inputs: Inputs) -> DataFrame:
 def _import_slices(ws: Workspace, landing: Location, report: Report, folders: str) -> DataFrame:
     lines = latest_deliveries(read_lines(landing, [f"{report.feed}/{folders}"]))
     rows, delivered = _screen(ws, report, lines)
-    stamped = resolve_by_first_id(rows, phone_directory(ws.inputs.events))
+    stamped = resolve_by_first_id(rows, phone_directory(ws))
     return _replace_slices(report.table(ws), stamped, delivered).read()
 
 

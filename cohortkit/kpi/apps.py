@@ -63,7 +63,7 @@ def metrics_by_app(events: DataFrame, days: Period) -> DataFrame:
     return assemble(activity, [bookings], _APP_DAY).select(
         *_APP_DAY,
         *named(daily_active_users=F.col("active"), monthly_active_users=F.col("trailing_active")),
-        *("installs", "bookings", "payers"),
+        "installs", "bookings", "payers",
         *(f"day{n}_{part}" for n in RETENTION_DAYS for part in ("installs", "retained")),
     )
 

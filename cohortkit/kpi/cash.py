@@ -79,9 +79,8 @@ def _player_kpis(inputs: Inputs, days: Period) -> DataFrame:
 
 
 def _money_kpis(ledger: DataFrame, days: Period, *by: str) -> DataFrame:
-    is_promotion = (
-        F.col("trans_type") == "BONUS-CR"
-    ) & F.col("description").contains(PROMOTION_MARK)
+    is_bonus = F.col("trans_type") == "BONUS-CR"
+    is_promotion = is_bonus & F.col("description").contains(PROMOTION_MARK)
     amounts = {
         "cef": fees(),
         "pef": fees("play_money_amount"),
@@ -146,8 +145,8 @@ def daily_channel_kpis(inputs: Inputs, days: Period) -> DataFrame:
     grid = grid.withColumn("channel", F.explode(F.lit(list(CHANNELS))))
     return assemble(grid, parts, grid.columns).select(
         *grid.columns,
-        *("daus", "registrations", "signups", "umps", "cef", "pef", "bbef"),
-        *("deposits", "depositors", "ftds", "withdrawals"),
+        "daus", "registrations", "signups", "umps", "cef", "pef", "bbef",
+        "deposits", "depositors", "ftds", "withdrawals",
     )
 
 

@@ -123,8 +123,8 @@ def month_to_date(metrics: DataFrame, budget: DataFrame, days: Period) -> DataFr
         .withColumns(means)
         .where(days.covers("event_day"))
         .select(
-            *("app_name", F.col("event_day").alias("report_date")),
-            *("mtd_bookings", "previous_bookings"),
+            "app_name", F.col("event_day").alias("report_date"),
+            "mtd_bookings", "previous_bookings",
             relative_change("mtd_bookings", "previous_bookings").alias("delta"),
             "mtd_budget",
             relative_change("mtd_bookings", "mtd_budget").alias("pct_to_budget"),
@@ -169,7 +169,7 @@ def kpi_weekly_history(
     return (
         metrics_with_earlier_weeks(Workspace.scratch(spark, data_dir), days)
         .select(
-            *("app_name", F.col("event_day").alias("report_date"), "bookings"),
+            "app_name", F.col("event_day").alias("report_date"), "bookings",
             *(money(value).alias(f"bookings_{n}_days_ago") for n, value in earlier.items()),
         )
         .where(days.covers("report_date"))

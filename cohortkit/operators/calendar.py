@@ -9,6 +9,8 @@ from cohortkit.period import Period
 
 def each_day(period: Period) -> Column:
     """Generator: repeats a row for every day of a closed period."""
+    if not (period.first and period.last):
+        raise ValueError(f"A calendar needs a first and a last day, not {period}")
     return F.explode(F.sequence(F.lit(period.first), F.lit(period.last), F.expr("INTERVAL 1 DAY")))
 
 

@@ -23,8 +23,8 @@ from cohortkit.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 INPUTS = (
-    *("events_client", "internal_transactions", "client_combos"),
-    *("ad_partner_installs", "campaign_stats"),
+    "events_client", "internal_transactions", "client_combos",
+    "ad_partner_installs", "campaign_stats",
 )
 STAGES: dict[str, Callable[[Workspace], DataFrame]] = {
     "device_day": current_device_days,

@@ -118,6 +118,7 @@ JOBS: dict[str, list[Callable]] = {
         predictions.score_churn,
         predictions.train_retention_model,
         predictions.score_retention,
+        predictions.report_retention_scores,
         predictions.train_value_model,
         predictions.score_value,
         segments.segment_players,

@@ -87,8 +87,8 @@ def privacy_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 def privacy_mask_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal columns of all events after masking those of open requests."""
     return mask_requested_events(Workspace.scratch(spark, data_dir)).select(
-        *("event_id", "event_day", "event_name", "user_id"),
-        *("idfv", "idfa", "user_name", "str_attr1", "str_attr2"),
+        "event_id", "event_day", "event_name", "user_id",
+        "idfv", "idfa", "user_name", "str_attr1", "str_attr2",
     )
 
 

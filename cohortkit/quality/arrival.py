@@ -72,7 +72,7 @@ def readiness(
     return (
         assemble(grid, [counts], ["source", "event_day"])
         .select(
-            *("source", "event_day", "row_count", "users"),
+            "source", "event_day", "row_count", "users",
             *named(
                 has_afternoon=F.col("last_hour") >= NOON,
                 ratio=ratio("users", F.lag("users").over(in_order)),

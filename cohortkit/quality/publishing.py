@@ -19,8 +19,8 @@ from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.workspace import Workspace
 
 WATCHED_METRICS = (
-    *("bookings", "daily_active_users", "installs", "payers"),
-    *("day7_retained", "day30_retained"),
+    "bookings", "daily_active_users", "installs", "payers",
+    "day7_retained", "day30_retained",
 )
 # These rest on so few devices that a zero is no sign of missing data.
 EXEMPT_METRICS = ("day7_retained", "day30_retained")

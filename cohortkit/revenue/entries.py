@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.activity.events import with_device
-from cohortkit.functions.clock import day_of, to_app_time
+from cohortkit.functions.clock import day_of, to_app_time, wall_time
 from cohortkit.functions.columns import named
 from cohortkit.functions.numbers import FINE_MONEY, money
 from cohortkit.operators.asof import asof_join
 from cohortkit.operators.joins import salted_join
+from cohortkit.operators.ranking import latest_per_key
 from cohortkit.period import ALL_TIME, RUN_DATE, Period, add_days
 from cohortkit.revenue.ledger import is_entry, is_winnings, winnings, with_channel
 from cohortkit.sources.inputs import Inputs
+from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
 ENTRIES_TABLE = "entry_device_asof"
@@ -22,6 +24,19 @@ REVENUE_TABLE = "entry_net_revenue"
 ENTRY_LOOK_BACK_DAYS = 3
 REVENUE_LOOK_BACK_DAYS = 7
 
+_DEVICE = ["idfv", "platform", "country"]
+
+
+def _sightings(events: DataFrame, days: Period) -> DataFrame:
+    """Where users were seen on the days; of all earlier events only each user's last matters."""
+    seen = with_device(events).select("user_id", "event_time", "event_id", *_DEVICE)
+    during = seen.where(days.covers("event_time"))
+    if not days.first:
+        return during
+    earlier = seen.where(F.col("event_time") < wall_time(days.first))
+    last_earlier = latest_per_key(earlier, ["user_id"], ["event_time", "event_id"])
+    return during.unionByName(materialize(last_earlier))
+
 
 def entries_with_device(inputs: Inputs, days: Period = ALL_TIME) -> DataFrame:
     """The entries of some days, each with the device on which its user was last seen by then.
@@ -40,10 +55,8 @@ def entries_with_device(inputs: Inputs, days: Period = ALL_TIME) -> DataFrame:
         ),
         "channel",
     )
-    sightings = with_device(inputs.events).select(
-        "user_id", "event_time", "event_id", "idfv", "platform", "country"
-    )
     wanted = entries.where(days.covers("entry_time"))
+    sightings = _sightings(inputs.events, days)
     matched = asof_join(wanted, sightings, ["user_id"], "entry_time", "event_time")
     return with_device(matched).drop("event_time", "event_id")
 
@@ -65,14 +78,15 @@ def net_revenue(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     sizes = tournaments.withColumnRenamed("total_entries", "count")
     return salted_join(entries, tournaments, ["tournament_id"], sizes=sizes).select(
-        *("int_trans_id", "user_id", "tournament_id", "idfv", "channel", "cef"),
-        *("total_entries", "total_winnings", "close_time"),
+        "int_trans_id", "user_id", "tournament_id", "idfv", "channel", "cef",
+        "total_entries", "total_winnings", "close_time",
         (F.col("cef") - F.col("average_prize")).cast(FINE_MONEY).alias("entry_nar"),
     )
 
 
-def current_entries(ws: Workspace) -> DataFrame:
-    return ws.table(ENTRIES_TABLE).read_or(lambda: entries_with_device(ws.inputs))
+def current_entries(ws: Workspace, days: Period = ALL_TIME) -> DataFrame:
+    entries = ws.table(ENTRIES_TABLE).read_or(lambda: entries_with_device(ws.inputs, days))
+    return entries.where(days.covers("entry_time"))
 
 
 def update_entries(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:

@@ -50,8 +50,8 @@ def idle_depositors(
         due.join(play_days.distinct(), (F.col("user_id") == F.col("player")) & in_time, "left_anti")
         .join(first_day, ["user_id", "event_day"])
         .select(
-            *("user_id", "alert_day", "deposits", "deposit_amount"),
-            *("username", "advertiser_id", "user_banned_date"),
+            "user_id", "alert_day", "deposits", "deposit_amount",
+            "username", "advertiser_id", "user_banned_date",
         )
     )
 
@@ -73,7 +73,7 @@ def deposit_spikes(users: DataFrame, ledger: DataFrame, rule: SpikeRule) -> Data
         .join(users.where(F.col("real_money_date").isNotNull()), "user_id")
         .where((days_between("createdate", "event_day") >= rule.min_account_days) & ~established)
         .select(
-            *("user_id", "event_day", "day_total"),
+            "user_id", "event_day", "day_total",
             *named(
                 baseline=baseline.cast("double"), increase=(day_total - baseline).cast("double")
             ),
@@ -101,7 +101,7 @@ def large_prizes(
         .join(pots, "tournament_id", "left")
         .where(prize.isNotNull())
         .select(
-            *("tournament_id", day_of("reg_close").alias("close_day"), "type_name", "game_name"),
+            "tournament_id", day_of("reg_close").alias("close_day"), "type_name", "game_name",
             prize.cast(FINE_MONEY).alias("prize"),
         )
     )

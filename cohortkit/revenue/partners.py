@@ -56,8 +56,8 @@ def statements(
         .join(referred, "user_id")
         .where(points.isNull() | (cash > 0))
         .select(
-            *("user_id", "event_day", "partner", "partnertag"),
-            *("entry_fee_real", "entry_fee_credit"),
+            "user_id", "event_day", "partner", "partnertag",
+            "entry_fee_real", "entry_fee_credit",
             *named(
                 entry_fee_total=money(cash + F.col("entry_fee_credit")),
                 revenue=cash * rate,
@@ -75,7 +75,8 @@ def export_statements(
     rows = materialize(rows.where(F.col("event_day") == run_date))
 
     def export(partner: str) -> str:
-        return ws.export_csv(rows.where(F.col("partner") == partner), f"{partner}/{run_date}")
+        in_few_files = rows.where(F.col("partner") == partner).hint("rebalance")
+        return ws.export_csv(in_few_files, f"{partner}/{run_date}")
 
     side_by_side(ws.spark, *(partial(export, partner.name) for partner in partners))
     return rows

@@ -13,27 +13,30 @@ from pyspark.sql import functions as F
 
 from cohortkit.features import installs, retention
 from cohortkit.features.churn import PREDICT_DATE, ChurnWindow, veteran_features
-from cohortkit.functions.columns import flag, named
+from cohortkit.functions.columns import flag, holds, named
 from cohortkit.functions.rules import band
 from cohortkit.period import FIRST_DAY, RUN_DATE, Period, add_days
 from cohortkit.scoring.imported import RISK_BANDS
-from cohortkit.scoring.registry import load_model, record_scores, store_model
+from cohortkit.scoring.registry import latest_scores, load_model, record_scores, store_model
 from cohortkit.scoring.regression import Regression
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
 CHURN_FEATURES = [
-    *("days_played", "recency_days", "games", "tournaments", "free_games", "paid_games"),
-    *("deposit_count", "deposit_amount", "withdrawal_amount", "last_balance"),
-    *("sessions", "session_seconds", "has_app", "country_code"),
+    "days_played", "recency_days", "games", "tournaments", "free_games", "paid_games",
+    "deposit_count", "deposit_amount", "withdrawal_amount", "last_balance",
+    "sessions", "session_seconds", "has_app", "country_code",
 ]
 VALUE_FEATURES = [
-    *("day1_cef", "day3_cef", "day5_cef", "day7_cef", "stagnant_spans"),
-    *("num_events", "event_seconds", "platform_code", "is_organic"),
+    "day1_cef", "day3_cef", "day5_cef", "day7_cef", "stagnant_spans",
+    "num_events", "event_seconds", "platform_code", "is_organic",
 ]
 # One-call reports learn from the cohorts before this day and score those from it on.
 FIRST_SCORED_COHORT = date(2024, 2, 1)
+# In the first month of data, devices installed long before look like new installs.
+LEARNED_INSTALLS = Period(date(2023, 11, 1), add_days(FIRST_SCORED_COHORT, -1))
+SCORED_INSTALLS = Period(FIRST_SCORED_COHORT, add_days(RUN_DATE, -installs.HORIZON_DAYS))
 
 
 @dataclass(frozen=True)
@@ -49,9 +52,9 @@ NEW_ACCOUNTS = RetentionTask(
     "registration_retention",
     retention.new_account_features,
     (
-        *("days_played", "first_played", "last_played", "no_payout_games", "free_games"),
-        *("paid_games", "max_fee", "avg_fee", "median_fee", "var_fee"),
-        *("cef", "net_winnings", "last_balance", "is_banned"),
+        "days_played", "first_played", "last_played", "no_payout_games", "free_games",
+        "paid_games", "max_fee", "avg_fee", "median_fee", "var_fee",
+        "cef", "net_winnings", "last_balance", "is_banned",
     ),
 )
 # The calendar columns are left out: later cohorts always lie beyond their training range.
@@ -59,8 +62,8 @@ NEW_DEPOSITORS = RetentionTask(
     "depositor_retention",
     retention.new_depositor_features,
     (
-        *("entry_days", "cef", "deposit_count", "deposit_amount"),
-        *("awards", "intro_p1_events", "intro_p2_events", "used_wallet"),
+        "entry_days", "cef", "deposit_count", "deposit_amount",
+        "awards", "intro_p1_events", "intro_p2_events", "used_wallet",
     ),
 )
 RETENTION_TASKS = {task.kind: task for task in (NEW_ACCOUNTS, NEW_DEPOSITORS)}
@@ -115,6 +118,19 @@ def score_retention(
     return record_scores(ws, model, scores)
 
 
+def report_retention_scores(ws: Workspace, task: RetentionTask, bins: int = 10) -> DataFrame:
+    """Store how each user's newest retention score is distributed, for app users and others."""
+    app_users = ws.inputs.events.select("user_id", F.lit(True).alias("uses_app")).distinct()
+    bin_no = F.least(F.floor(F.col("p_retained") * bins), F.lit(bins - 1))
+    distribution = (
+        latest_scores(ws, task.kind, ["user_id"])
+        .join(app_users, "user_id", "left")
+        .groupBy(*named(uses_app=holds(F.col("uses_app")), lower_edge=bin_no / bins))
+        .agg(*named(users=F.count("*"), mean_score=F.avg("p_retained")))
+    )
+    return ws.table(f"{task.kind}_distribution").overwrite(distribution).read()
+
+
 def _train_value(ws: Workspace, features: DataFrame, model_date: date) -> DataFrame:
     """Most devices never pay again, so whether one does and how much are learned apart."""
     remainder = F.col(f"day{installs.HORIZON_DAYS}_cef") - F.col(f"day{installs.OBSERVED_DAYS}_cef")
@@ -170,11 +186,18 @@ def depositor_retention_scoring(spark: SparkSession, data_dir: str) -> DataFrame
     return _backtest_retention(Workspace.scratch(spark, data_dir), NEW_DEPOSITORS)
 
 
+def retention_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later accounts' retention scores are distributed, for app users and for all others."""
+    ws = Workspace.scratch(spark, data_dir)
+    _backtest_retention(ws, NEW_ACCOUNTS)
+    return report_retention_scores(ws, NEW_ACCOUNTS)
+
+
 def ltv_scoring(
     spark: SparkSession,
     data_dir: str,
-    learned: Period = Period(date(2023, 11, 1), date(2024, 1, 31)),
-    scored: Period = Period(FIRST_SCORED_COHORT, date(2024, 3, 31)),
+    learned: Period = LEARNED_INSTALLS,
+    scored: Period = SCORED_INSTALLS,
 ) -> DataFrame:
     """The predicted 90-day entry fees of two months' installs, learned from the three before."""
     ws = Workspace.scratch(spark, data_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import named
 from cohortkit.functions.text import DATE, INT, TEXT, piece
 from cohortkit.operators.calendar import fill_days
+from cohortkit.operators.ranking import latest_per_key
 from cohortkit.period import REPORTED, Period
 from cohortkit.scoring.imported import HORIZON
 from cohortkit.sources.inputs import Inputs
@@ -78,6 +79,11 @@ def record_scores(ws: Workspace, model: StoredModel, scores: DataFrame) -> DataF
     return history.read_partition(score_run=run).select(*scores.columns)
 
 
+def latest_scores(ws: Workspace, kind: str, subject: list[str]) -> DataFrame:
+    """The newest recorded score of a kind for each subject."""
+    return latest_per_key(ws.table(f"{kind}_scores").read(), subject, ["score_run"])
+
+
 def models_in_force(model_paths: DataFrame, days: Period) -> DataFrame:
     """For each family of model files and each day, the newest model dated by then, if any."""
     file_name = piece("model_path", "/", -1)

@@ -50,16 +50,12 @@ def adjust_residuals(
         .groupBy("idfv", "event_day")
         .agg(F.sum("num_attr1").alias("paid"))
     )
-    observed = F.col("observed")
+    observed, first_days = F.col("observed"), F.col("age").between(0, HEADLINE_OBSERVED_DAYS - 1)
     still_to_come = F.greatest(F.lit(0.0), F.col("score") + sum(multipliers) * observed)
     raw = materialize(
         with_age(residuals, daily, "idfv", "install_date", "event_day")
         .groupBy("idfv", "score")
-        .agg(
-            money_total(
-                "paid", F.col("age").between(0, HEADLINE_OBSERVED_DAYS - 1)
-            ).alias("observed")
-        )
+        .agg(money_total("paid", first_days).alias("observed"))
         .select("idfv", "observed", (observed + still_to_come).alias("raw_prediction"))
     )
     (floor,) = quantiles(raw, [], "raw_prediction", floor=BIAS_QUANTILE).first()
@@ -104,7 +100,7 @@ def ltv_bootstrap_interval(
     return bootstrap_mean(scores, HORIZON, "idfv", "score", resamples, seed=seed).select(
         *HORIZON,
         *named(devices=F.col("n"), mean_score=F.col("mean"), resamples=F.lit(resamples)),
-        *("lower_bound", "upper_bound"),
+        "lower_bound", "upper_bound",
     )
 
 

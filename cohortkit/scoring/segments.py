@@ -1,22 +1,29 @@
-"""Player segments by time of day, and tiers of preference for each platform."""
+"""Player segments by how they play, and tiers of preference for each platform."""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.features.preferences import HOUR_SHARES, hour_preferences, platform_preferences
+from cohortkit.features.preferences import (
+    HOUR_SHARES,
+    TOURNAMENT_SHARES,
+    hour_preferences,
+    platform_preferences,
+    play_preferences,
+)
 from cohortkit.functions.columns import named
 from cohortkit.functions.rules import first_match, look_up
-from cohortkit.operators.ranking import latest_per_key
-from cohortkit.period import RUN_DATE
+from cohortkit.operators.joins import stack
+from cohortkit.period import ALL_TIME, RUN_DATE, Period
 from cohortkit.scoring.clusters import Clusters
-from cohortkit.scoring.registry import load_model, record_scores, store_model
+from cohortkit.scoring.registry import latest_scores, load_model, record_scores, store_model
 from cohortkit.session import side_by_side
+from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
@@ -24,7 +31,41 @@ log = logging.getLogger(__name__)
 
 SEGMENT_KIND = "segment"
 TIER_KIND = "tier"
-TIME_OF_DAY = "lifetime_time_of_day_preference"
+
+
+@dataclass(frozen=True)
+class SegmentType:
+    """A grouping of frequent players by some play preferences, over all games or recent ones."""
+
+    cluster_type: str
+    features: tuple[str, ...]
+    recent_days: int | None = None
+    segments: int = 4
+
+    def players(self, inputs: Inputs, run_date: date) -> DataFrame:
+        played = Period.ending(run_date, self.recent_days) if self.recent_days else ALL_TIME
+        games = inputs.games.where(played.covers("start_time"))
+        if self.features == HOUR_SHARES:
+            return hour_preferences(games)
+        return play_preferences(games, inputs.tournaments).select("user_id", *self.features)
+
+    def fit(self, players: DataFrame) -> Clusters:
+        """Segments numbered from 1 by falling size, and then by their smallest user id."""
+        found = Clusters.fit(players, list(self.features), self.segments)
+        sizes = players.groupBy(found.assign().alias("label")).agg(
+            *named(users=F.count("*"), first_user=F.min("user_id"))
+        )
+        by_size = sorted(sizes.collect(), key=lambda row: (-row.users, row.first_user))
+        return found.labelled([row.label for row in by_size], start=1)
+
+
+TIME_OF_DAY = SegmentType("lifetime_time_of_day_preference", HOUR_SHARES)
+PLAY_STYLES = (
+    SegmentType("monthly_time_of_day_preference", HOUR_SHARES, recent_days=30),
+    SegmentType("lifetime_tournament_preference", TOURNAMENT_SHARES),
+    SegmentType("monthly_tournament_preference", TOURNAMENT_SHARES, recent_days=30),
+)
+SEGMENT_TYPES = {grouping.cluster_type: grouping for grouping in (TIME_OF_DAY, *PLAY_STYLES)}
 
 
 @dataclass(frozen=True)
@@ -59,26 +100,17 @@ TIER_RULES = tuple(
 
 
 def segment_players(
-    ws: Workspace, run_date: date, retrain: bool = False, segments: int = 4
+    ws: Workspace, grouping: SegmentType, run_date: date, retrain: bool = False
 ) -> DataFrame:
-    """Assign frequent players to segments by their hours of play, with the stored model.
-
-    ``retrain`` first learns a new model, whose segments are numbered by falling size.
-    """
-    hours = materialize(hour_preferences(ws.inputs.games))
+    """Assign frequent players to segments with the stored model; ``retrain`` first learns one."""
+    name, players = grouping.cluster_type, materialize(grouping.players(ws.inputs, run_date))
     if retrain:
-        found = Clusters.fit(hours, HOUR_SHARES, segments)
-        sizes = hours.groupBy(found.assign().alias("label")).agg(
-            *named(users=F.count("*"), first_user=F.min("user_id"))
-        )
-        by_size = sorted(sizes.collect(), key=lambda row: (-row.users, row.first_user))
-        numbered = found.labelled([row.label for row in by_size], start=1)
-        store_model(ws, SEGMENT_KIND, run_date, HOUR_SHARES, asdict(numbered))
+        store_model(ws, name, run_date, list(grouping.features), asdict(grouping.fit(players)))
 
-    model = load_model(ws, SEGMENT_KIND, run_date)
+    model = load_model(ws, name, run_date)
     segment = Clusters(**model.parameters).assign()
-    assigned = hours.select("user_id", *named(cluster_type=F.lit(TIME_OF_DAY), segment=segment))
-    stored = record_scores(ws, model, assigned)
+    assigned = players.select("user_id", *named(cluster_type=F.lit(name), segment=segment))
+    stored = record_scores(ws, replace(model, kind=SEGMENT_KIND), assigned)
     for row in segment_sizes(ws).collect():
         log.info("%s segment %s: %s users", row.cluster_type, row.segment, row.users)
     return stored
@@ -86,8 +118,7 @@ def segment_players(
 
 def segment_sizes(ws: Workspace) -> DataFrame:
     """Users per segment, by each user's newest assignment."""
-    history = ws.table(f"{SEGMENT_KIND}_scores").read()
-    newest = latest_per_key(history, ["user_id", "cluster_type"], ["score_run"])
+    newest = latest_scores(ws, SEGMENT_KIND, ["user_id", "cluster_type"])
     return newest.groupBy("cluster_type", "segment").agg(F.count("*").alias("users"))
 
 
@@ -111,7 +142,13 @@ def tier_players(
 
 def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent players in four segments by the hours at which they play."""
-    return segment_players(Workspace.scratch(spark, data_dir), RUN_DATE, retrain=True)
+    return segment_players(Workspace.scratch(spark, data_dir), TIME_OF_DAY, RUN_DATE, retrain=True)
+
+
+def play_style_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent players' segments by kind of tournament, and by their play of the last month."""
+    ws = Workspace.scratch(spark, data_dir)
+    return stack(segment_players(ws, grouping, RUN_DATE, retrain=True) for grouping in PLAY_STYLES)
 
 
 def preference_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

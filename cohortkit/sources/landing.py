@@ -20,30 +20,29 @@ from cohortkit.sources.location import Location
 
 LINE_SCHEMA = "line string"
 REPLAY_FOLDER = "replayed"
-_REPLAYED = rf"/{REPLAY_FOLDER}=([^@]*)@[^@]*@([^/]*)"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LINES_PER_BATCH = 10_000
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def replay_folder_name(file_path: Column, part: Column, landed_at: Column) -> Column:
+    """A part's origin in characters that no file system or URI escapes; sorts by ``part``."""
+    origin = F.concat_ws("@", F.format_string("%06d", part), landed_at.cast("string"), file_path)
+    return F.translate(F.replace(F.url_encode(origin), F.lit("*"), F.lit("%2A")), "%", "~")
 
 
 def _origin(landing: Location) -> list[Column]:
-    uri = F.col("_metadata.file_path")
+    uri, marker = F.col("_metadata.file_path"), f"/{REPLAY_FOLDER}="
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     root = landing.absolute().rstrip("/") + "/"
-    relative = F.substr(_percent_decoded(uri), F.instr(_percent_decoded(uri), root) + len(root))
+    relative = F.substr(path, F.instr(path, root) + len(root))
     micros = F.unix_micros(F.col("_metadata.file_modification_time"))
     modified = wall_time("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * micros
 
-    def replayed(part: int) -> Column:
-        # Spark escaped the value once for the folder's name and once more for the URI.
-        return _percent_decoded(_percent_decoded(F.regexp_extract(uri, _REPLAYED, part)))
-
-    is_replayed = uri.contains(f"/{REPLAY_FOLDER}=")
+    folder = F.substring_index(F.substring_index(uri, marker, -1), "/", 1)
+    origin = F.split(F.url_decode(F.replace(folder, F.lit("~"), F.lit("%"))), "@", 3)
     return named(
-        file_path=F.when(is_replayed, F.url_decode(replayed(1))).otherwise(relative),
-        landed_at=F.when(is_replayed, replayed(2).cast("timestamp_ntz")).otherwise(modified),
+        file_path=F.when(uri.contains(marker), origin[2]).otherwise(relative),
+        landed_at=F.when(uri.contains(marker), origin[1].cast("timestamp_ntz")).otherwise(modified),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.clock import wall_time
 from cohortkit.session import writing_on_all_cores
-from cohortkit.sources.landing import REPLAY_FOLDER
+from cohortkit.sources.landing import REPLAY_FOLDER, replay_folder_name
 from cohortkit.sources.location import Location
 
 _LINES_PER_PART = 1_000_000
@@ -19,8 +19,8 @@ def replay_lines(lines: DataFrame, folder: Location, **subfolders: Column) -> No
     Each file becomes a folder named for its path and arrival time, below one ``name=value``
     level per keyword. Long files are cut into ordered parts, so no task writes one whole.
     """
-    part = F.format_string("%06d", F.floor(F.col("line_no") / _LINES_PER_PART))
-    origin = F.concat_ws("@", F.url_encode("file_path"), part, F.col("landed_at").cast("string"))
+    part = F.floor(F.col("line_no") / _LINES_PER_PART)
+    origin = replay_folder_name(F.col("file_path"), part, F.col("landed_at"))
     levels = {**subfolders, REPLAY_FOLDER: origin}
     arranged = (
         lines.withColumns(levels)

@@ -40,8 +40,8 @@ TRAILING_TABLE = "live_trailing_active"
 _TIMES = ["event_time", "received_at"]
 _ID_COLUMNS = ["idfv", *ID_TYPES, "event_time"]
 _CASH_COLUMNS = [
-    *("event_id", "event_day", "event_time", "event_name", "num_attr1"),
-    *("app_name", "idfv", "user_id", "platform", "country"),
+    "event_id", "event_day", "event_time", "event_name", "num_attr1",
+    "app_name", "idfv", "user_id", "platform", "country",
 ]
 
 

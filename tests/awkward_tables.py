@@ -16,10 +16,10 @@ from cohortkit.functions.ids import ZERO_UUID
 from tests.support import at, write_tables
 
 DAYS = [
-    *("2023-09-29", "2023-10-01", "2023-10-02", "2023-10-08", "2023-10-31", "2023-11-05"),
-    *("2024-01-31", "2024-02-02", "2024-03-02", "2024-03-03", "2024-03-09", "2024-03-10"),
-    *("2024-05-02", "2024-05-30", "2024-05-31", "2024-06-01", "2024-06-14", "2024-06-15"),
-    *("2024-06-22", "2024-06-26", "2024-06-28", "2024-06-29", "2024-06-30", "2024-07-01"),
+    "2023-09-29", "2023-10-01", "2023-10-02", "2023-10-08", "2023-10-31", "2023-11-05",
+    "2024-01-31", "2024-02-02", "2024-03-02", "2024-03-03", "2024-03-09", "2024-03-10",
+    "2024-05-02", "2024-05-30", "2024-05-31", "2024-06-01", "2024-06-14", "2024-06-15",
+    "2024-06-22", "2024-06-26", "2024-06-28", "2024-06-29", "2024-06-30", "2024-07-01",
 ]
 MINUTES = [0, 15, 30, 50, 70, 90, 120, 150, 180, 210, 240, 720, 1425, 1439]
 APPS = ["ARENA", "SPRINT", "LANTERN", "Orchard 2"]
@@ -29,8 +29,8 @@ ANDROID_IDS = [f"droid{n}" for n in range(40)]
 DEVICES = [*UUIDS[:25], *(md5(name.encode()).hexdigest() for name in ANDROID_IDS[:25])]
 PLACEHOLDERS = ["N/A", "NULL", ZERO_UUID, ""]
 NETWORKS = [
-    *("Gull fern path", "Fern Path - iOS", "clipwave x", "Dunemark Search \N{EN DASH} Android"),
-    *("Emberlink-amazon ", "unattributed", "UnAttributed", "Unattributed - iOS", "Néb", "--"),
+    "Gull fern path", "Fern Path - iOS", "clipwave x", "Dunemark Search \N{EN DASH} Android",
+    "Emberlink-amazon ", "unattributed", "UnAttributed", "Unattributed - iOS", "Néb", "--",
 ]
 AMOUNTS = [0, 0.01, 1, 2.5, 3.33, 100, 700, 9000]
 USERS = range(1, 61)

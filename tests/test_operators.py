@@ -74,7 +74,7 @@ def test_running_lookup_sums_the_facts_on_one_side(spark, strict, forward):
     found = running_lookup(
         spark.createDataFrame(probes, "key int, asked timestamp_ntz, n int"),
         spark.createDataFrame(facts, "key int, time timestamp_ntz, value int"),
-        *(["key"], "asked", "time", {"value": F.sum}, strict, forward),
+        ["key"], "asked", "time", {"value": F.sum}, strict, forward,
     )
     assert rows_of(found, "n", "value") == expected
 
@@ -85,7 +85,7 @@ def test_asof_join_takes_all_columns_from_one_row(spark):
     found = asof_join(
         spark.createDataFrame(left, "key int, asked timestamp_ntz"),
         spark.createDataFrame(right, "key int, time timestamp_ntz, id int, label string"),
-        *(["key"], "asked", "time"),
+        ["key"], "asked", "time",
     )
     assert rows_of(found, "id", "label") == [(None, None), (1, "first"), (3, None)]
 

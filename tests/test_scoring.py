@@ -11,10 +11,10 @@ from cohortkit.definitions import definition
 from cohortkit.features.preferences import HOUR_SHARES
 from cohortkit.scoring import predictions, segments
 from cohortkit.scoring.clusters import Clusters
-from cohortkit.scoring.registry import load_model, record_scores, store_model
+from cohortkit.scoring.registry import StoredModel, load_model, record_scores, store_model
 from cohortkit.scoring.regression import Regression
 from cohortkit.scoring.reports import ltv_bootstrap_interval
-from tests.support import on, rows_of, run_sql
+from tests.support import event, on, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,10 @@ def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
     return (ranks[positive].sum() - hits * (hits + 1) / 2) / (hits * (len(scores) - hits))
 
 
+def scaled(features: pd.DataFrame) -> np.ndarray:
+    return ((features - features.min()) / (features.max() - features.min())).fillna(0).to_numpy()
+
+
 def share_nearest_own_mean(points: np.ndarray, labels: np.ndarray) -> float:
     names, own = np.unique(labels, return_inverse=True)
     means = np.stack([points[labels == name].mean(axis=0) for name in names])
@@ -122,26 +126,49 @@ def test_scoring_uses_the_newest_model_of_its_date_and_keeps_history(workspace,
 def test_segments_are_compact_ordered_by_size_and_repeatable(spark, large_dir):
     found = segments.player_segments(spark, large_dir)
     players = found.toPandas().merge(defined("play_preference_features", large_dir), how="outer")
-    hours = players[HOUR_SHARES]
-    points = ((hours - hours.min()) / (hours.max() - hours.min())).fillna(0).to_numpy()
-    assert share_nearest_own_mean(points, players.segment.to_numpy()) >= 0.95
+    assert share_nearest_own_mean(
+        scaled(players[list(HOUR_SHARES)]), players.segment.to_numpy()
+    ) >= 0.95
     sizes = players.groupby("segment", dropna=False).size()
     assert list(sizes.index) == [1, 2, 3, 4] and sizes.is_monotonic_decreasing
     assert rows_of(segments.player_segments(spark, large_dir)) == rows_of(found)
 
 
+def test_play_styles_group_the_players_of_their_period(spark, large_dir):
+    found = segments.play_style_segments(spark, large_dir).toPandas().groupby("cluster_type")
+    lifetime = definition("play_preference_features")
+    recent = "(FROM played_games WHERE start_time::DATE BETWEEN '2024-05-31' AND '2024-06-29')"
+    for grouping in segments.PLAY_STYLES:
+        sql = lifetime.replace("played_games", recent) if grouping.recent_days else lifetime
+        columns, rows = run_sql(sql, large_dir)
+        assigned = found.get_group(grouping.cluster_type)
+        players = assigned.merge(pd.DataFrame(rows, columns=columns), validate="1:1")
+        assert len(players) == len(assigned) == len(rows)
+        points = scaled(players[list(grouping.features)])
+        assert share_nearest_own_mean(points, players.segment.to_numpy()) >= 0.95
+
+
+def test_the_score_distribution_counts_each_user_once(workspace, spark):
+    ws = workspace(events_client=[event(1, "2024-06-01", user_id=1)] * 2)
+    task = predictions.NEW_ACCOUNTS
+    model = StoredModel(task.kind, 1, on("2024-06-01"), [], {})
+    for scores in ([(1, 0.0), (2, 0.25)], [(1, 1.0), (3, 0.25)]):
+        record_scores(ws, model, spark.createDataFrame(scores, "user_id long, p_retained double"))
+    found = predictions.report_retention_scores(ws, task)
+    assert rows_of(found) == [(False, 0.2, 2, 0.25), (True, 0.9, 1, 1.0)]
+
+
 def test_stored_segments_are_applied_and_counted_by_newest_assignment(workspace):
     def games(hours: list[int]) -> list[dict]:
         starts = enumerate(f"2024-06-01 {hour:02d}:00" for hour in hours)
         return [{"user_id": user_id, "start_time": start} for user_id, start in starts] * 50
 
-    run = on("2024-06-01")
-    learned = segments.segment_players(
-        workspace(played_games=games([8, 20, 20])), run, retrain=True
-    )
+    by_hour, run = segments.TIME_OF_DAY, on("2024-06-01")
+    ws = workspace(played_games=games([8, 20, 20]))
+    learned = segments.segment_players(ws, by_hour, run, retrain=True)
     assert rows_of(learned, "user_id", "segment") == [(0, 2), (1, 1), (2, 1)]
     ws = workspace(played_games=games([8, 8]))
-    segments.segment_players(ws, run)
+    segments.segment_players(ws, by_hour, run)
     assert rows_of(segments.segment_sizes(ws), "segment", "users") == [(1, 1), (2, 2)]
 
 
@@ -162,9 +189,8 @@ def test_tiers_fall_as_shares_rise(spark, data_dir):
         learned = users[users.tier.between(2, 4)]
         assert set(learned.tier) == set([2, 3, 4][: learned.share.nunique()])
         if len(learned):
-            assert share_nearest_own_mean(
-                learned[["share"]].to_numpy(), learned.tier.to_numpy()
-            ) >= 0.95
+            points, tiers = learned[["share"]].to_numpy(), learned.tier.to_numpy()
+            assert share_nearest_own_mean(points, tiers) >= 0.95
 
 
 def test_bootstrap_bounds_match_plain_resampling(spark, large_dir):
