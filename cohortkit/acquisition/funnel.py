@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.acquisition.attribution import current_attribution
@@ -17,7 +17,7 @@ from cohortkit.operators.joins import salted_join, stack
 from cohortkit.operators.ranking import first_per_key
 from cohortkit.period import RUN_DATE
 from cohortkit.quality.probes import enforce, has_day
-from cohortkit.revenue.ledger import fees, is_deposit, is_entry, ledger_day
+from cohortkit.revenue.ledger import fees, is_deposit, is_entry, ledger_day, margins
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
@@ -25,6 +25,7 @@ from cohortkit.sources.workspace import Workspace
 FIRST_DEPOSIT_HORIZONS = (0, 7, 30)
 FEE_HORIZON = 30
 RETENTION_HORIZONS = (1, 2, 3, 7, 14, 30, 60, 90, 180)
+VALUE_HORIZONS = (0, 1, 3, 7, 14, 30, 60, 90, 180, 360, 720, 1080)
 
 _COHORT = ["network", "install_day"]
 
@@ -83,6 +84,7 @@ def funnel(
         .groupBy("user_id", ledger_day())
         .agg(*named(entries=F.count_if(is_entry()), cef=fees(), deposits=F.count_if(is_deposit())))
     )
+    finished = games.groupBy("user_id").agg(F.count("finish_time").alias("games"))
     early = F.col("age").between(0, FEE_HORIZON)
     progress = (
         with_age(registrants, daily, "user_id", "install_day", "event_day")
@@ -92,9 +94,7 @@ def funnel(
                 entries=total("entries", early), cef=total("cef", early), deposits=total("deposits")
             )
         )
-        .join(
-            games.groupBy("user_id").agg(F.count("finish_time").alias("games")), "user_id", "left"
-        )
+        .join(finished, "user_id", "left")
     )
     deposit_age = days_between("install_day", "deposit_day")
     steps = {
@@ -124,31 +124,70 @@ def retention_by_network(
 
     Only users for whom that day has come by the run date are counted.
     """
-    tracks = {
-        "players": (
-            "install_day", games.select("user_id", day_of("start_time").alias("event_day"))
-        ),
-        "payers": ("deposit_day", ledger.where(is_entry()).select("user_id", ledger_day())),
-    }
     horizon = F.col("horizon")
 
-    def has_come(start: str) -> Column:
-        return days_between(start, F.lit(run_date)) >= horizon
+    def tally(rows: DataFrame, start: str, name: str) -> DataFrame:
+        has_come = days_between(start, F.lit(run_date)) >= horizon
+        return rows.select("network", "horizon", has_come.alias(name))
+
+    def returns(activity: DataFrame, time: str, start: str) -> DataFrame:
+        days = activity.select("user_id", day_of(time).alias("day")).distinct()
+        aged = with_age(registrants, days, "user_id", start, "day")
+        return aged.withColumnRenamed("age", "horizon").where(horizon.isin(*horizons))
 
     everyone = registrants.withColumn("horizon", F.explode(F.lit(list(horizons))))
-    tallies = {}
-    for track, (start, days) in tracks.items():
-        aged = with_age(registrants, days.distinct(), "user_id", start, "event_day")
-        returned = aged.withColumnRenamed("age", "horizon").where(horizon.isin(*horizons))
-        tallies[f"{track}_eligible"] = everyone, has_come(start)
-        tallies[f"{track}_retained"] = returned, has_come(start)
-    return (
-        stack(
-            rows.select("network", "horizon", due.alias(name))
-            for name, (rows, due) in tallies.items()
+    entries = ledger.where(is_entry())
+    tallies = stack(
+        [
+            tally(everyone, "install_day", "players_eligible"),
+            tally(returns(games, "start_time", "install_day"), "install_day", "players_retained"),
+            tally(everyone, "deposit_day", "payers_eligible"),
+            tally(returns(entries, "trans_date", "deposit_day"), "deposit_day", "payers_retained"),
+        ]
+    )
+    counts = (F.count_if(name).alias(name) for name in tallies.drop("network", "horizon").columns)
+    return tallies.groupBy("network", "horizon").agg(*counts)
+
+
+def value_by_network(
+    registrants: DataFrame,
+    ledger: DataFrame,
+    run_date: date,
+    horizons: Sequence[int] = VALUE_HORIZONS,
+) -> DataFrame:
+    """Per network and horizon N: money players, fees and net revenue up to N days after install.
+
+    Only registrants whose day N has come by the run date are counted. Net revenue is each
+    day's fees at that day's overall margin.
+    """
+    daily = (
+        ledger.where(is_entry())
+        .groupBy("user_id", ledger_day())
+        .agg(fees().alias("cef"))
+        # One row per calendar day, however large the ledger is.
+        .join(F.broadcast(margins(ledger, [ledger_day()])), "event_day")
+    )
+    within = F.col("age").between(0, F.col("horizon"))
+    per_user = (
+        with_age(registrants, daily, "user_id", "install_day", "event_day")
+        .withColumn("horizon", F.explode(F.lit(list(horizons))))
+        .where(days_between("install_day", F.lit(run_date)) >= F.col("horizon"))
+        .groupBy("user_id", "network", "horizon")
+        .agg(
+            *named(
+                entered=F.max(within),
+                cef=money_total("cef", within),
+                nar=total(F.col("cef") * F.col("margin"), within),
+            )
+        )
+    )
+    return per_user.groupBy("network", "horizon").agg(
+        *named(
+            registrants=F.count("*"),
+            umps=F.count_if("entered"),
+            cef=money_total("cef"),
+            nar=F.sum("nar"),
         )
-        .groupBy("network", "horizon")
-        .agg(*(F.count_if(name).alias(name) for name in tallies))
     )
 
 
@@ -180,3 +219,12 @@ def acquisition_retention(
     return retention_by_network(
         materialize(registrants), ws.inputs.games, ws.inputs.ledger, run_date
     )
+
+
+def acquisition_value_curve(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """What each network's registrants have paid and earned by each horizon after install."""
+    ws = Workspace.scratch(spark, data_dir)
+    _, registrants = installs_and_registrants(ws)
+    return value_by_network(registrants, ws.inputs.ledger, run_date)

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import holds, named
+from cohortkit.functions.columns import named
 from cohortkit.functions.rules import first_match
 from cohortkit.functions.text import BIGINT, INT, TEXT, TIMESTAMP, csv_fields, csv_unquote, piece
 from cohortkit.operators.joins import stack
@@ -20,6 +20,7 @@ from cohortkit.sources.landing import read_ordered_lines
 from cohortkit.sources.location import Location
 from cohortkit.sources.replay import replay_lines
 from cohortkit.sources.scratch import materialize
+from cohortkit.sources.tables import among
 from cohortkit.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,7 @@ def inspect_files(lines: DataFrame) -> DataFrame:
     """
     width = F.size(csv_fields("line"))
     file_name = piece("file_path", "/", -1)
-    status = [(~F.col("kind").isin(*KINDS), "skipped"), (holds(F.col("ragged")), "failed")]
+    status = [(~F.col("kind").isin(*KINDS), "skipped"), (F.col("ragged"), "failed")]
     return (
         lines.groupBy("file_path")
         .agg(
@@ -104,20 +105,15 @@ def import_mail(ws: Workspace, landing: Location, pattern: str = "*") -> DataFra
     lines = materialize(read_ordered_lines(landing, [f"mail/{pattern}"]))
     files = materialize(inspect_files(lines))
     report = files.drop("header", "header_position")
-
-    loaded = set()
-    for name, status in report.select("file_name", "status").toLocalIterator():
-        if status == "loaded":
-            loaded.add(name)
-        else:
-            log.log(logging.INFO if status == "skipped" else logging.WARNING, "%s %s", name, status)
+    reloaded = among(report.where(F.col("status") == "loaded"), "file_name")
 
     def store(kind: str) -> None:
-        table = ws.table(f"mail_{kind}", "file_name")
-        table.replace(typed_records(lines, files, kind), lambda part: part["file_name"] in loaded)
+        ws.table(f"mail_{kind}", "file_name").replace(typed_records(lines, files, kind), reloaded)
 
     side_by_side(ws.spark, *(partial(store, kind) for kind in KINDS))
     ws.table("mail_files").upsert(report, ["file_path"])
+    outcomes = dict(report.groupBy("status").count().collect())
+    log.log(logging.WARNING if "failed" in outcomes else logging.INFO, "Mail files: %s", outcomes)
     return report
 
 

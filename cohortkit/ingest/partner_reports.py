@@ -74,8 +74,9 @@ def import_impressions(ws: Workspace, landing: Location, folders: str = "*") ->
 
 def archived_clicks(inputs: Inputs) -> DataFrame:
     """The standing clicks of the archived reports, not yet stamped with a phone."""
-    records = parse_records(latest_deliveries(inputs.feed(CLICKS.feed)), CLICKS.schema)
-    return materialize(flatten_clicks(records))
+    # Archived lines compress so well that their scan has too few tasks for parsing them.
+    lines = latest_deliveries(inputs.feed(CLICKS.feed)).repartition("file_path", "line_no")
+    return materialize(flatten_clicks(parse_records(lines, CLICKS.schema)))
 
 
 def _import_slices(ws: Workspace, landing: Location, report: Report, folders: str) -> DataFrame:

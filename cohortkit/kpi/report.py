@@ -10,10 +10,12 @@ from cohortkit.functions.columns import named, or_zero
 from cohortkit.functions.numbers import money, ratio, relative_change
 from cohortkit.functions.rules import look_up
 from cohortkit.ingest.budget import parse_budget
+from cohortkit.kpi.ads import ad_revenue
 from cohortkit.kpi.apps import RETENTION_DAYS, append_version, current_app_metrics, latest_version
-from cohortkit.operators.calendar import day_window
+from cohortkit.operators.calendar import day_window, fill_days
 from cohortkit.operators.joins import assemble
 from cohortkit.period import FIRST_DAY, RUN_DATE, Period, add_days
+from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.workspace import Workspace
 
 STUDIOS = {"ARENA": "cash", "SPRINT": "cash"}
@@ -104,30 +106,35 @@ def rate_comparison(units: DataFrame, days: Period) -> DataFrame:
     return _compared(units, days, pairs)
 
 
-def month_to_date(metrics: DataFrame, budget: DataFrame, days: Period) -> DataFrame:
-    """Each app's mean daily bookings so far this month, against last month's and the budget's."""
+def month_to_date(
+    daily: DataFrame, budget: DataFrame, days: Period, value: str, forecast: str
+) -> DataFrame:
+    """Each app's daily mean of a value so far this month, against last month's and a forecast."""
     keys = ["app_name", "event_day"]
-    planned = budget.groupBy(*keys).agg(F.sum("forecast_iap").alias("planned"))
+    planned = budget.groupBy(*keys).agg(F.sum(forecast).alias("planned"))
     month = F.year("event_day") * 12 + F.month("event_day")
     so_far = Window.partitionBy("app_name", month).orderBy("event_day")
     last_month = Window.partitionBy("app_name").orderBy(month).rangeBetween(-1, -1)
     days_so_far = F.dayofmonth("event_day")
     days_last_month = F.dayofmonth(F.trunc("event_day", "month") - 1)
+    current, previous = f"mtd_{value}", f"previous_{value}"
     means = {
-        "mtd_bookings": ratio(F.sum("bookings").over(so_far), days_so_far),
-        "previous_bookings": ratio(or_zero(F.sum("bookings").over(last_month)), days_last_month),
+        current: ratio(or_zero(F.sum(value).over(so_far)), days_so_far),
+        previous: ratio(or_zero(F.sum(value).over(last_month)), days_last_month),
         "mtd_budget": ratio(F.sum("planned").over(so_far), days_so_far),
     }
     return (
-        assemble(metrics, [planned], keys)
+        assemble(daily, [planned], keys)
         .withColumns(means)
         .where(days.covers("event_day"))
         .select(
-            "app_name", F.col("event_day").alias("report_date"),
-            "mtd_bookings", "previous_bookings",
-            relative_change("mtd_bookings", "previous_bookings").alias("delta"),
+            "app_name",
+            F.col("event_day").alias("report_date"),
+            current,
+            previous,
+            relative_change(current, previous).alias("delta"),
             "mtd_budget",
-            relative_change("mtd_bookings", "mtd_budget").alias("pct_to_budget"),
+            relative_change(current, "mtd_budget").alias("pct_to_budget"),
         )
     )
 
@@ -181,4 +188,18 @@ def kpi_month_to_date(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     ws = Workspace.scratch(spark, data_dir)
     days = Period(run_date.replace(day=1), run_date)
     metrics = current_app_metrics(ws, days.widen(before=31))
-    return month_to_date(metrics, parse_budget(ws.inputs.feed("budget")), days)
+    budget = parse_budget(ws.inputs.feed("budget"))
+    return month_to_date(metrics, budget, days, "bookings", "forecast_iap")
+
+
+def ad_revenue_month_to_date(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Month-to-date ad revenue per app that shows ads, for each day of the run date's month."""
+    inputs, days = Inputs(spark, data_dir), Period(run_date.replace(day=1), run_date)
+    events = inputs.events.where(days.widen(before=31).covers("event_day"))
+    earned = ad_revenue(events).groupBy("app_name", "event_day").agg(
+        F.sum("revenue").alias("revenue")
+    )
+    daily = fill_days(earned, ["app_name"], "event_day", days)
+    return month_to_date(daily, parse_budget(inputs.feed("budget")), days, "revenue", "forecast_ad")

@@ -4,7 +4,7 @@ Training and scoring are separate jobs that meet only in the model registry: mod
 now and then, and every day's cohort is scored with the newest one dated by that day.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -70,16 +70,16 @@ RETENTION_TASKS = {task.kind: task for task in (NEW_ACCOUNTS, NEW_DEPOSITORS)}
 
 
 def _train_classifier(
-    ws: Workspace, kind: str, model_date: date, rows: DataFrame, features: list[str], label: str
+    ws: Workspace, kind: str, model_date: date, rows: DataFrame, features: Sequence[str], label: str
 ) -> DataFrame:
-    model = Regression.fit(materialize(rows), features, F.col(label), "binomial", default=0.5)
+    model = Regression.fit(rows, features, F.col(label), "binomial", default=0.5)
     return store_model(ws, kind, model_date, features, asdict(model))
 
 
 def train_churn_model(ws: Workspace, model_date: date) -> DataFrame:
     """Learn churn from the latest predict date whose outcome is known by the model date."""
     window = ChurnWindow(add_days(model_date, -ChurnWindow.churn_days))
-    rows = veteran_features(ws.inputs, window)
+    rows = materialize(veteran_features(ws.inputs, window))
     return _train_classifier(ws, "churn", model_date, rows, CHURN_FEATURES, "churned")
 
 
@@ -97,16 +97,22 @@ def train_retention_model(
     ws: Workspace, task: RetentionTask, cohorts: Period, model_date: date
 ) -> DataFrame:
     """Learn retention from the users of some cohort days."""
-    rows = task.build(ws.inputs, cohorts)
-    return _train_classifier(ws, task.kind, model_date, rows, list(task.features), "retained")
+    rows = materialize(task.build(ws.inputs, cohorts))
+    return _train_classifier(ws, task.kind, model_date, rows, task.features, "retained")
 
 
 def score_retention(
     ws: Workspace, task: RetentionTask, cohorts: Period, run_date: date
 ) -> DataFrame:
     """Score the chance that the users of some cohort days come back after their first week."""
+    return _score_retention(ws, task, task.build(ws.inputs, cohorts), run_date)
+
+
+def _score_retention(
+    ws: Workspace, task: RetentionTask, features: DataFrame, run_date: date
+) -> DataFrame:
     model = load_model(ws, task.kind, run_date)
-    scores = task.build(ws.inputs, cohorts).select(
+    scores = features.select(
         "user_id",
         "cohort_day",
         *named(
@@ -171,9 +177,11 @@ def churn_scoring(
 
 
 def _backtest_retention(ws: Workspace, task: RetentionTask) -> DataFrame:
-    train_retention_model(ws, task, Period(FIRST_DAY, add_days(FIRST_SCORED_COHORT, -1)), RUN_DATE)
-    matured = Period(FIRST_SCORED_COHORT, add_days(RUN_DATE, 1 - retention.HORIZON_DAYS))
-    return score_retention(ws, task, matured, RUN_DATE)
+    matured = Period(FIRST_DAY, add_days(RUN_DATE, 1 - retention.HORIZON_DAYS))
+    features = materialize(task.build(ws.inputs, matured))
+    is_later = F.col("cohort_day") >= FIRST_SCORED_COHORT
+    _train_classifier(ws, task.kind, RUN_DATE, features.where(~is_later), task.features, "retained")
+    return _score_retention(ws, task, features.where(is_later), RUN_DATE)
 
 
 def registration_retention_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Which models exist, which one applies on a date, and the history of what they scored."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -41,7 +42,7 @@ class StoredModel:
 
 
 def store_model(
-    ws: Workspace, kind: str, model_date: date, features: list[str], parameters: dict
+    ws: Workspace, kind: str, model_date: date, features: Sequence[str], parameters: dict
 ) -> DataFrame:
     """Add a model to the registry under the next version, and return the registry."""
     table = ws.table(MODELS_TABLE)
@@ -50,7 +51,7 @@ def store_model(
             kind=F.lit(kind),
             version=F.lit(table.version() + 1),
             model_date=F.lit(model_date),
-            features=F.lit(features).cast("array<string>"),
+            features=F.lit(list(features)).cast("array<string>"),
             parameters=F.lit(json.dumps(parameters)),
         )
     )

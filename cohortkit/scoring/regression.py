@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortkit.session import cached
@@ -48,36 +49,38 @@ class Regression:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: list[str], label: Column, family: str, default: float
+        cls, rows: DataFrame, features: Sequence[str], label: Column, family: str, default: float
     ) -> Regression:
         """Fit on the features that vary. ``default`` is predicted if there are no rows."""
         values = [_compressed(name).alias(name) for name in features]
         with cached(rows.select(*values, label.cast("double").alias("label"))) as examples:
-            profile = examples.agg(F.count("*").alias("n"), *map(_spread, examples.columns)).first()
-            if not profile.n:
+            spreads = examples.agg(*map(_spread, examples.columns)).first().asDict()
+            outcome = spreads.pop("label")
+            if not outcome.n:
                 return cls(family, default)
-            mean = round(profile.label.mean, 2 * _STORED_PLACES)
-            varying = {
-                name: profile[name] for name in features if profile[name].low < profile[name].high
-            }
-            if not varying or profile.label.low == profile.label.high:
+            mean = round(outcome.mean, 2 * _STORED_PLACES)
+            varying = {name: spread for name, spread in spreads.items() if spread.low < spread.high}
+            if not varying or outcome.low == outcome.high:
                 return cls(family, mean)
-            standardized = ((F.col(name) - s.mean) / s.stddev for name, s in varying.items())
-            penalty = max(PRIOR_ROWS / profile.n, _SMALLEST_PENALTY)
-            fitted = GeneralizedLinearRegression(family=family, regParam=penalty).fit(
-                examples.select(array_to_vector(F.array(*standardized)).alias("features"), "label")
-            )
-        weights = {
-            name: float(w) / s.stddev for (name, s), w in zip(varying.items(), fitted.coefficients)
-        }
-        intercept = fitted.intercept - sum(weights[name] * s.mean for name, s in varying.items())
-        terms = {
-            name: (round(weights[name], _STORED_PLACES), s.low, s.high)
-            for name, s in varying.items()
-        }
-        return cls(family, mean, round(intercept, _STORED_PLACES), terms)
+            penalty = max(PRIOR_ROWS / outcome.n, _SMALLEST_PENALTY)
+            return cls(family, mean, *_ridge_fit(examples, varying, family, penalty))
 
 
 def _spread(column: str) -> Column:
-    figures = {"mean": F.avg, "stddev": F.stddev_pop, "low": F.min, "high": F.max}
+    figures = {"n": F.count, "mean": F.avg, "stddev": F.stddev_pop, "low": F.min, "high": F.max}
     return F.struct(*(how(column).alias(name) for name, how in figures.items())).alias(column)
+
+
+def _ridge_fit(
+    examples: DataFrame, spreads: dict[str, Row], family: str, penalty: float
+) -> tuple[float, dict]:
+    """Intercept and terms in the features' own units, fitted on their standardized values."""
+    standardized = ((F.col(name) - spread.mean) / spread.stddev for name, spread in spreads.items())
+    vectors = examples.select(array_to_vector(F.array(*standardized)).alias("features"), "label")
+    fitted = GeneralizedLinearRegression(family=family, regParam=penalty).fit(vectors)
+    intercept, terms = fitted.intercept, {}
+    for (name, spread), coefficient in zip(spreads.items(), fitted.coefficients):
+        weight = float(coefficient) / spread.stddev
+        intercept -= weight * spread.mean
+        terms[name] = round(weight, _STORED_PLACES), spread.low, spread.high
+    return round(intercept, _STORED_PLACES), terms

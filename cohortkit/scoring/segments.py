@@ -51,7 +51,7 @@ class SegmentType:
 
     def fit(self, players: DataFrame) -> Clusters:
         """Segments numbered from 1 by falling size, and then by their smallest user id."""
-        found = Clusters.fit(players, list(self.features), self.segments)
+        found = Clusters.fit(players, self.features, self.segments)
         sizes = players.groupBy(found.assign().alias("label")).agg(
             *named(users=F.count("*"), first_user=F.min("user_id"))
         )
@@ -105,7 +105,7 @@ def segment_players(
     """Assign frequent players to segments with the stored model; ``retrain`` first learns one."""
     name, players = grouping.cluster_type, materialize(grouping.players(ws.inputs, run_date))
     if retrain:
-        store_model(ws, name, run_date, list(grouping.features), asdict(grouping.fit(players)))
+        store_model(ws, name, run_date, grouping.features, asdict(grouping.fit(players)))
 
     model = load_model(ws, name, run_date)
     segment = Clusters(**model.parameters).assign()

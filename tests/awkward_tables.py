@@ -2,7 +2,7 @@
 
 Values come from tiny pools, so keys collide and orders tie. Times cluster around the clock
 changes, the ends of reporting periods and the exact lengths of gaps and spans. Every column
-that may be null often is, and references often find no row.
+that may be null often is, and ids often point to no row.
 """
 
 import json
