@@ -85,6 +85,8 @@ def load_lines(
     lines = lines.select(*_DELIVERY, "line")
     if log.exists():
         lines = lines.join(log.read(), _DELIVERY, "left_anti")
+        if lines.isEmpty():
+            return ws.table(feed.name)
 
     with cached(feed.parse(lines)) as parsed:
         accepted = parsed.where("accepted")

@@ -94,98 +94,85 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(materialize(latest), ["report_folder", "landed_at"], "left_semi")
 
 
-def parse_records(lines: DataFrame, schema: str) -> DataFrame:
-    """Each line with its place in the landing folder, its members, and if it is ``accepted``."""
-    segments = {"app_name": 2, "platform": 3, "report_month": 4}
+def flatten_lines(lines: DataFrame, schema: str, columns: list[Column]) -> DataFrame:
+    """One row per line: the columns made from its members, its slice and if it is ``accepted``.
+
+    A rejected line keeps its ``file_path`` and its text as ``line``.
+    """
     # As the output of a generator the parsed line is not parsed again by each later filter.
-    parsed = F.explode(F.array(json_values("line", schema)))
-    records = (
-        lines.withColumn("_values", parsed)
-        .withColumn("_record", F.get("_values", 0))
-        .select(
-            "file_path",
-            "line",
-            _report_folder().alias("report_folder"),
-            *(empty_to_null(piece("file_path", "/", n)).alias(c) for c, n in segments.items()),
-            holds((F.size("_values") == 1) & F.col("_record").isNotNull()).alias("accepted"),
-            "_record.*",
-        )
+    parsed = lines.withColumn("_values", F.explode(F.array(json_values("line", schema))))
+    accepted = holds((F.size("_values") == 1) & F.col("_record").isNotNull())
+    records = parsed.withColumn("_record", F.get("_values", 0)).select(
+        "file_path", "line", accepted.alias("accepted"), "_record.*"
     )
     variants = [name for name, dtype in records.dtypes if dtype == "variant"]
-    return records.withColumns({name: open_variant(name) for name in variants})
+    app, platform, month = (empty_to_null(piece("file_path", "/", n)) for n in (2, 3, 4))
+    return records.withColumns({name: open_variant(name) for name in variants}).select(
+        *named(app_name=app, platform=platform),
+        *columns,
+        *named(report_folder=_report_folder(), report_month=month),
+        "accepted",
+        *(F.when(~F.col("accepted"), F.col(name)).alias(name) for name in ("file_path", "line")),
+    )
+
+
+def accepted_rows(flattened: DataFrame) -> DataFrame:
+    return flattened.where("accepted").drop("accepted", "file_path", "line")
 
 
-def _device_ids(identifiers: str) -> list[Column]:
+def _device_ids(identifiers: str) -> dict[str, Column]:
     def given(name: str) -> Column:
         return member_or_parameter(identifiers, name)
 
-    return named(
-        idfa=clean_uuid(given("idfa")),
-        idfv=clean_uuid(given("idfv")),
-        android_id=given("android_id"),
-        adid=F.coalesce(given("adid"), given("device_id")),
-    )
+    return {
+        "idfa": clean_uuid(given("idfa")),
+        "idfv": clean_uuid(given("idfv")),
+        "android_id": given("android_id"),
+        "adid": F.coalesce(given("adid"), given("device_id")),
+    }
 
 
 def _name(column: str, unwanted: str) -> Column:
     return without(cut(clean_text(column), NAME_LENGTH), unwanted)
 
 
-def flatten_installs(
-    records: DataFrame, request_fields: Mapping[str, RequestField] = REQUEST_FIELDS
-) -> DataFrame:
+def install_columns(request_fields: Mapping[str, RequestField] = REQUEST_FIELDS) -> list[Column]:
     network = clean_text("attribution_network_name")
     site = F.coalesce(member("attribution_site", "site_id"), plain_text("attribution_site"))
-    return records.where("accepted").select(
-        "app_name",
-        "platform",
-        *named(
-            ad_partner_id=clean_text("install_device_id"),
-            network_name=network,
-            install_date=TIMESTAMP.parse(clean_text("install_date_adjusted")),
-            site_id=cut(site, SITE_LENGTH),
-            android_id=member("install_devices_ids", "android_id"),
-            idfa=clean_uuid(member("install_devices_ids", "idfa")),
-            idfv=clean_uuid(member("install_devices_ids", "idfv")),
-        ),
-        *(
-            wanted.extract("install_original_request", network).alias(name)
-            for name, wanted in request_fields.items()
-        ),
+    request = "install_original_request"
+    return named(
+        ad_partner_id=clean_text("install_device_id"),
+        network_name=network,
+        install_date=TIMESTAMP.parse(clean_text("install_date_adjusted")),
+        site_id=cut(site, SITE_LENGTH),
+        android_id=member("install_devices_ids", "android_id"),
+        idfa=clean_uuid(member("install_devices_ids", "idfa")),
+        idfv=clean_uuid(member("install_devices_ids", "idfv")),
+        **{name: wanted.extract(request, network) for name, wanted in request_fields.items()},
     )
 
 
-def flatten_clicks(records: DataFrame) -> DataFrame:
-    return records.where("accepted").select(
-        "app_name",
-        "platform",
-        *named(
-            click_id=clean_text("click_id"),
-            click_date=TIMESTAMP.parse(clean_text("click_date_adjusted")),
-            network_name=_name("click_network_name", "`"),
-            campaign_name=_name("click_campaign_name", "`"),
-        ),
-        *_device_ids("click_identifiers"),
-        *SLICE,
+def click_columns() -> list[Column]:
+    return named(
+        click_id=clean_text("click_id"),
+        click_date=TIMESTAMP.parse(clean_text("click_date_adjusted")),
+        network_name=_name("click_network_name", "`"),
+        campaign_name=_name("click_campaign_name", "`"),
+        **_device_ids("click_identifiers"),
     )
 
 
-def flatten_impressions(records: DataFrame) -> DataFrame:
+def impression_columns() -> list[Column]:
     """Unlike installs and clicks, impressions are reported in UTC; they are moved to app time."""
     in_utc = TIMESTAMP.parse(clean_text("impression_date_adjusted"))
     request = "impression_original_request"
-    return records.where("accepted").select(
-        "app_name",
-        "platform",
-        *named(
-            impression_id=clean_text("impression_id"),
-            impression_date=convert_zone(in_utc, "UTC", APP_ZONE),
-            network_name=_name("impression_network_name", ","),
-            campaign_name=_name("impression_campaign_name", ","),
-            site_id=cut(plain_text("impression_site"), SITE_LENGTH),
-            origination_ip=member_or_parameter(request, "ip_address"),
-            user_country_code=member(request, "meta_data.user_country"),
-        ),
-        *_device_ids("impression_identifiers"),
-        *SLICE,
+    return named(
+        impression_id=clean_text("impression_id"),
+        impression_date=convert_zone(in_utc, "UTC", APP_ZONE),
+        network_name=_name("impression_network_name", ","),
+        campaign_name=_name("impression_campaign_name", ","),
+        site_id=cut(plain_text("impression_site"), SITE_LENGTH),
+        origination_ip=member_or_parameter(request, "ip_address"),
+        user_country_code=member(request, "meta_data.user_country"),
+        **_device_ids("impression_identifiers"),
     )

@@ -10,7 +10,7 @@ The files of one delivery must share their modification time, which tells delive
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.identity.resolution import DEVICE_IDS, phone_directory, resolve_by_first_id
@@ -19,16 +19,16 @@ from cohortkit.ingest.partner_records import (
     IMPRESSION_SCHEMA,
     INSTALL_SCHEMA,
     SLICE,
-    flatten_clicks,
-    flatten_impressions,
-    flatten_installs,
+    accepted_rows,
+    click_columns,
+    flatten_lines,
+    impression_columns,
+    install_columns,
     latest_deliveries,
-    parse_records,
 )
 from cohortkit.ingest.rejects import reject_audit
 from cohortkit.operators.merge import without_keys
 from cohortkit.quality.probes import enforce, verdict
-from cohortkit.session import cached, side_by_side
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.landing import read_lines
 from cohortkit.sources.location import Location
@@ -44,16 +44,19 @@ class Report:
 
     feed: str
     schema: str
-    flatten: Callable[[DataFrame], DataFrame]
+    columns: Callable[[], list[Column]]
     reject_limit: float
 
+    def flatten(self, lines: DataFrame) -> DataFrame:
+        return materialize(flatten_lines(lines, self.schema, self.columns()))
+
     def table(self, ws: Workspace) -> Table:
         return ws.table(f"ad_{self.feed}s", "report_month")
 
 
-INSTALLS = Report("install", INSTALL_SCHEMA, flatten_installs, reject_limit=0.75)
-CLICKS = Report("click", CLICK_SCHEMA, flatten_clicks, reject_limit=1.0)
-IMPRESSIONS = Report("impression", IMPRESSION_SCHEMA, flatten_impressions, reject_limit=0.75)
+INSTALLS = Report("install", INSTALL_SCHEMA, install_columns, reject_limit=0.75)
+CLICKS = Report("click", CLICK_SCHEMA, click_columns, reject_limit=1.0)
+IMPRESSIONS = Report("impression", IMPRESSION_SCHEMA, impression_columns, reject_limit=0.75)
 
 
 def import_installs(ws: Workspace, landing: Location, folders: str = "*") -> DataFrame:
@@ -76,7 +79,7 @@ def archived_clicks(inputs: Inputs) -> DataFrame:
     """The standing clicks of the archived reports, not yet stamped with a phone."""
     # Archived lines compress so well that their scan has too few tasks for parsing them.
     lines = latest_deliveries(inputs.feed(CLICKS.feed)).repartition("file_path", "line_no")
-    return materialize(flatten_clicks(parse_records(lines, CLICKS.schema)))
+    return accepted_rows(CLICKS.flatten(lines))
 
 
 def _import_slices(ws: Workspace, landing: Location, report: Report, folders: str) -> DataFrame:
@@ -88,24 +91,16 @@ def _import_slices(ws: Workspace, landing: Location, report: Report, folders: st
 
 def _screen(ws: Workspace, report: Report, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Set rejects aside and check their share; return the flat rows and the slices delivered."""
-    with cached(parse_records(lines, report.schema)) as records:
-        audit = reject_audit(records, [], report.reject_limit)
-        rows, delivered, audit = side_by_side(
-            ws.spark,
-            lambda: materialize(report.flatten(records)),
-            lambda: materialize(records.select(*SLICE).distinct()),
-            lambda: materialize(audit.withColumn("loaded_at", F.current_timestamp())),
-        )
-        rejects = records.where("NOT accepted").select("file_path", "line", *SLICE)
-        reject_table = ws.table(f"{report.feed}_rejects", "report_month")
-        side_by_side(
-            ws.spark,
-            lambda: _replace_slices(reject_table, rejects, delivered),
-            lambda: ws.table(f"{report.feed}_audit").append(audit),
-        )
+    flattened = report.flatten(lines)
+    delivered = flattened.select(*SLICE)
+    rejects = flattened.where("NOT accepted").select("file_path", "line", *SLICE)
+    _replace_slices(ws.table(f"{report.feed}_rejects", "report_month"), rejects, delivered)
+
+    audit = reject_audit(flattened, [], report.reject_limit)
+    ws.table(f"{report.feed}_audit").append(audit.withColumn("loaded_at", F.current_timestamp()))
     figures = {name: F.first(name) for name in ("accepted", "rejected", "pct_diff")}
     enforce(ws, verdict(audit, f"{report.feed} rejects", F.first("passed"), **figures))
-    return rows, delivered
+    return accepted_rows(flattened), delivered
 
 
 def _replace_slices(table: Table, rows: DataFrame, delivered: DataFrame) -> Table:

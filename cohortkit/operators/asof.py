@@ -1,11 +1,12 @@
 """Look up, for each probe row, what its key's facts amounted to at the probe's time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortkit.functions.clock import HOUR, slot_of
-from cohortkit.operators.joins import stack
+from cohortkit.operators.joins import HOT_KEY_ROWS, stack
 from cohortkit.operators.sessions import Measures, reduced
+from cohortkit.sources.scratch import materialize
 
 
 def running_lookup(
@@ -18,6 +19,7 @@ def running_lookup(
     strict: bool = False,
     forward: bool = False,
     slot_seconds: int = HOUR,
+    crowded_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add to every probe each measure, reduced over its key's facts up to the probe's time.
 
@@ -28,39 +30,45 @@ def running_lookup(
     and each slot starts from one carried row that sums up all earlier slots. A hot key is
     thereby spread over its slots; only its one-row-per-slot summary meets in one task.
     """
-    direction = F.desc if forward else F.asc
-    timeline = stack(
-        [
-            facts.dropna(subset=[*keys, fact_time]).select(
-                *keys, *measures, F.col(fact_time).alias("_time"), F.lit(False).alias("_probe")
-            ),
-            probes.withColumns({"_time": F.col(probe_time), "_probe": F.lit(True)}),
-        ]
-    ).withColumn("_slot", slot_of("_time", slot_seconds) * (-1 if forward else 1))
-
-    earlier_slots = (
-        Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        timeline.groupBy(*keys, "_slot")
-        .agg(F.max("_probe").alias("_probed"), *reduced(measures))
-        .withColumns({name: how(name).over(earlier_slots) for name, how in measures.items()})
-        .where("_probed")
-        .select(*keys, "_slot", *measures)
+    slot = slot_of("_time", slot_seconds) * (-1 if forward else 1)
+
+    def on_timeline(rows: DataFrame, time: str, is_probe: bool) -> DataFrame:
+        marked = rows.withColumns({"_time": F.col(time), "_probe": F.lit(is_probe)})
+        return marked.withColumn("_slot", slot)
+
+    in_slot, instant = [*keys, "_slot"], [*keys, "_slot", "_time", "_probe"]
+    asked = on_timeline(probes, probe_time, True)
+    known = on_timeline(facts.dropna(subset=[*keys, fact_time]), fact_time, False)
+    known = known.select(*instant, *measures)
+    slots = materialize(
+        stack([known, asked])
+        .groupBy(*in_slot)
+        .agg(F.count("*").alias("_rows"), F.max("_probe").alias("_probed"), *reduced(measures))
     )
 
-    is_carried = F.col("_probe").isNull()
+    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = _over(slots, measures, earlier).where("_probed").select(*in_slot, *measures)
+
+    # A flood of copies of one fact shares one slot, so crowded slots are first reduced per
+    # instant. There is at most one such slot per ``crowded_rows`` rows, and usually none.
+    crowded = F.broadcast(slots.where(F.col("_rows") > crowded_rows).select(*in_slot))
+    thinned = known.join(crowded, in_slot, "left_semi").groupBy(*instant).agg(*reduced(measures))
+    timeline = stack([known.join(crowded, in_slot, "left_anti"), thinned, asked, carried])
+
+    carried_first = F.col("_probe").isNotNull()
+    in_time = F.desc("_time") if forward else F.asc("_time")
     at_equal_times = F.desc("_probe") if strict else F.asc("_probe")
     so_far = (
-        Window.partitionBy(*keys, "_slot")
-        .orderBy(is_carried.desc(), direction("_time"), at_equal_times)
+        Window.partitionBy(*in_slot)
+        .orderBy(carried_first, in_time, at_equal_times)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        stack([timeline, carried])
-        .withColumns({name: how(name).over(so_far) for name, how in measures.items()})
-        .where("_probe")
-        .select(*probes.columns, *measures)
+    return _over(timeline, measures, so_far).where("_probe").select(*probes.columns, *measures)
+
+
+def _over(rows: DataFrame, measures: Measures, window: WindowSpec) -> DataFrame:
+    return rows.withColumns(
+        {name: reducer(name).over(window) for name, reducer in measures.items()}
     )
 
 

@@ -2,7 +2,8 @@
 
 Streams that would otherwise have to remember everything take a lateness limit. Rows beyond it
 are left out by an explicit filter, and the watermark trails far enough never to drop another,
-so results do not depend on how the stream happens to be cut into batches.
+as long as files land in the order of ``received_at``. Results then do not depend on how the
+stream happens to be cut into batches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -154,9 +155,8 @@ def follow_trailing_active(
 
     def store(batch: DataFrame, number: int) -> None:
         sketches = add_to_sketches(ws.table("live_device_sketches"), batch, "event_time").read()
-        ws.table(TRAILING_TABLE).overwrite(
-            trailing_estimates(sketches, active_devices=trailing_days)
-        )
+        estimates = trailing_estimates(sketches, active_devices=trailing_days)
+        ws.table(TRAILING_TABLE).overwrite(estimates)
 
     events = on_time(event_stream(landing), late_days).select("app_name", "idfv", "event_time")
     return start_stream(ws, TRAILING_TABLE, events, store, every_seconds)

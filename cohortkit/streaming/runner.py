@@ -1,5 +1,6 @@
 """How the streams are started, and how history is played through them."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -50,15 +51,23 @@ def replay_events(
     columns: Sequence[str],
     deliveries: int = REPLAY_DELIVERIES,
 ) -> None:
-    """Backfill a stream: land the stored events in order of arrival and run it on each delivery."""
-    events, landing = ws.inputs.events, ws.output / "landing" / "events"
-    batches = split_deliveries(events, "received_at", deliveries)
-    # Spark overlooks folders that start with an underscore, so all can be written at once.
-    waiting = [landing / f"_{number}" for number in range(len(batches))]
-    writers = (batch.select(*columns).write for batch in batches)
-    side_by_side(
-        ws.spark, *(partial(w.parquet, folder.path) for w, folder in zip(writers, waiting))
-    )
-    for number, folder in enumerate(waiting):
-        folder.rename(landing / str(number))
+    """Backfill a stream: land the stored events in order of arrival and run it on each delivery.
+
+    Called again after a stop, it lands only the deliveries that are still missing.
+    """
+    landing = ws.output / "landing" / "events"
+    batches = enumerate(split_deliveries(ws.inputs.events, "received_at", deliveries))
+    missing = {str(n): batch for n, batch in batches if not (landing / str(n)).exists()}
+
+    def prepare(batch: DataFrame) -> Location:
+        # Spark overlooks folders that start with an underscore, so all can be written at once.
+        hidden = landing / f"_{uuid.uuid4().hex}"
+        batch.select(*columns).write.parquet(hidden.path)
+        return hidden
+
+    prepared = side_by_side(ws.spark, *(partial(prepare, batch) for batch in missing.values()))
+    for name, hidden in zip(missing, prepared):
+        hidden.rename(landing / name)
+        follow(ws, landing).awaitTermination()
+    if not missing:
         follow(ws, landing).awaitTermination()

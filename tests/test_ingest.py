@@ -37,7 +37,8 @@ def test_hourly_import_looks_back_and_skips_logged_files(workspace, inbox, landi
     rejects = ws.table("user_aux_rejects").read()
     assert rows_of(rejects) == [("exports/2024-06-27/23/user_aux/0.ld", "x~bad~~", 1)]
     log = ws.table("user_aux_files").read()
-    assert rows_of(log, "load_run", "accepted", "rejected") == [(1, 1, 0), (1, 2, 1), (3, 2, 0)]
+    assert rows_of(log, "load_run", "accepted", "rejected") == [(1, 1, 0), (1, 2, 1), (2, 2, 0)]
+    assert ws.table("user_aux").version() == 2, "a run without new files rewrites nothing"
 
 
 @pytest.mark.parametrize("stop", ["platform_tags", "platform_tags_history", "platform_tags_files"])

@@ -75,6 +75,7 @@ def test_running_lookup_sums_the_facts_on_one_side(spark, strict, forward):
         spark.createDataFrame(probes, "key int, asked timestamp_ntz, n int"),
         spark.createDataFrame(facts, "key int, time timestamp_ntz, value int"),
         ["key"], "asked", "time", {"value": F.sum}, strict, forward,
+        crowded_rows=5,
     )
     assert rows_of(found, "n", "value") == expected
 
