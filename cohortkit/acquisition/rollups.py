@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.acquisition.attribution import current_attribution
 from cohortkit.acquisition.installs import standing_reports, usable_reports
 from cohortkit.acquisition.networks import UNATTRIBUTED, report_key
-from cohortkit.acquisition.summary import HORIZONS, current_summary
+from cohortkit.acquisition.summary import HORIZONS, current_earnings
 from cohortkit.activity.events import first_events
 from cohortkit.functions.clock import DATABASE_AHEAD_OF_APPS, add_seconds, day_of, days_between
 from cohortkit.functions.columns import named
@@ -122,18 +122,18 @@ def predicted_value_by_report_key(devices: DataFrame, scores: DataFrame) -> Data
 
 def update_campaign_roas(ws: Workspace) -> DataFrame:
     """Rebuild the table of returns per campaign and install day."""
-    return ws.table("campaign_roas").overwrite(return_by_campaign(current_summary(ws))).read()
+    return ws.table("campaign_roas").overwrite(return_by_campaign(current_earnings(ws))).read()
 
 
 def update_install_rollup(ws: Workspace) -> DataFrame:
     """Merge the current install counts into their report table."""
-    rows = installs_by_report_key(current_summary(ws), ws.inputs)
+    rows = installs_by_report_key(current_earnings(ws), ws.inputs)
     return ws.table("install_rollup").upsert(rows, ["report_key", "source", "existing_user"]).read()
 
 
 def update_payer_retention(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
     """Merge the keys with a payer last active on some days; by default since the run date."""
-    rows = payer_retention(current_summary(ws), days or Period(run_date))
+    rows = payer_retention(current_earnings(ws), days or Period(run_date))
     return ws.table("payer_retention_rollup").upsert(rows, ["report_key"]).read()
 
 

@@ -16,7 +16,13 @@ from cohortkit.operators.cohorts import Measure, by_day_n, on_day_n, with_age
 from cohortkit.operators.joins import stack
 from cohortkit.period import RUN_DATE
 from cohortkit.quality.probes import enforce, has_day
-from cohortkit.revenue.entries import ENTRIES_TABLE, REVENUE_TABLE, entries_with_device, net_revenue
+from cohortkit.revenue.entries import (
+    ENTRIES_TABLE,
+    REVENUE_TABLE,
+    current_net_revenue,
+    entries_with_device,
+    net_revenue,
+)
 from cohortkit.revenue.ledger import CHANNELS, is_winnings
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.tables import among
@@ -27,74 +33,85 @@ HORIZONS = (1, 3, 7, 14, 30, 90, 180)
 CHANNEL_HORIZON = 30
 
 _DEVICE = ["idfv", "app_name", "platform", "install_day", "network", "campaign_id"]
-_CUMULATIVE: dict[str, Measure] = {
+_EARNINGS: dict[str, Measure] = {
     "bookings": lambda within: from_units(total("bookings", within), FINE_MONEY),
     "payer": lambda within: F.max(flag(within & F.col("bookings").isNotNull())),
+}
+_PAYMENTS: dict[str, Measure] = {
     "cef": lambda within: from_units(total("cef", within)),
     "deposits": lambda within: from_units(total("deposits", within)),
     "withdrawals": lambda within: from_units(total("withdrawals", within)),
 }
 
 
-def daily_facts(
-    entries: DataFrame, revenue: DataFrame, events: DataFrame, device_days: DataFrame
-) -> DataFrame:
-    """All four sources per device and day: amounts in their smallest units, null without a fact.
+def _facts(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
+    """A source as ``idfv``, ``day`` and its measures; amounts are in their smallest units."""
+    return rows.select("idfv", day_of(time).alias("day"), *named(**measures))
+
 
-    The sources are stacked rather than joined, so no fact can multiply another.
-    """
+def _earning_facts(revenue: DataFrame, device_days: DataFrame) -> list[DataFrame]:
+    return [
+        _facts(revenue, "close_time", bookings=to_units("entry_nar", FINE_MONEY)),
+        _facts(device_days, "event_day", active=F.lit(1)),
+    ]
 
-    def facts(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
-        return rows.select("idfv", day_of(time).alias("day"), *named(**measures))
 
+def _payment_facts(entries: DataFrame, events: DataFrame) -> list[DataFrame]:
     fee, amount, event = to_units("cef"), to_units("num_attr1"), F.col("event_name")
     by_channel = {f"cef_{name}": F.when(F.col("channel") == name, fee) for name in CHANNELS}
-    stacked = stack(
-        [
-            facts(revenue, "close_time", bookings=to_units("entry_nar", FINE_MONEY)),
-            facts(entries, "entry_time", cef=fee, **by_channel),
-            facts(
-                each_once(events, CASH_EVENTS, "idfv", "event_day", "event_name", "num_attr1"),
-                "event_day",
-                deposits=F.when(event == "cashDeposit", amount),
-                withdrawals=F.when(event == "cashWithdrawal", amount),
-            ),
-            facts(device_days, "event_day", active=F.lit(1)),
-        ]
-    )
-    measures = stacked.drop("idfv", "day").columns
-    return stacked.groupBy("idfv", "day").agg(*(F.sum(name).alias(name) for name in measures))
-
-
-def summarize_devices(
-    devices: DataFrame, facts: DataFrame, horizons: Sequence[int] = HORIZONS
-) -> DataFrame:
-    """One row per attributed device with its totals to date and by each horizon."""
+    return [
+        _facts(entries, "entry_time", cef=fee, **by_channel),
+        _facts(
+            each_once(events, CASH_EVENTS, "idfv", "event_day", "event_name", "num_attr1"),
+            "event_day",
+            deposits=F.when(event == "cashDeposit", amount),
+            withdrawals=F.when(event == "cashWithdrawal", amount),
+        ),
+    ]
+
+
+def _cohort_columns(cumulative: dict[str, Measure], horizons: Sequence[int]) -> list[Column]:
+    """The last active day, each measure to date and by each horizon, and retention."""
     active = F.col("active").isNotNull()
     columns = [F.max(F.when(active, F.col("day"))).alias("last_active_day")]
-    for name, measure in _CUMULATIVE.items():
+    for name, measure in cumulative.items():
         columns.append(measure(F.lit(True)).alias(f"todate_{name}"))
-    for name, measure in _CUMULATIVE.items():
+    for name, measure in cumulative.items():
         columns += by_day_n(name, measure, horizons)
-    columns += on_day_n("retained", lambda on_day: F.max(flag(on_day & active)), horizons)
-    for channel in CHANNELS:
-        fees = from_units(total(f"cef_{channel}", F.col("age") <= CHANNEL_HORIZON))
-        columns.append(fees.alias(f"day{CHANNEL_HORIZON}_cef_{channel}"))
-    aged = with_age(devices.select(*_DEVICE), facts, "idfv", "install_day", "day")
+    return columns + on_day_n("retained", lambda on_day: F.max(flag(on_day & active)), horizons)
+
+
+def _per_device(devices: DataFrame, facts: list[DataFrame], columns: list[Column]) -> DataFrame:
+    """The sources are stacked rather than joined, so no fact can multiply another."""
+    stacked = stack(facts)
+    sums = (F.sum(name).alias(name) for name in stacked.drop("idfv", "day").columns)
+    daily = stacked.groupBy("idfv", "day").agg(*sums)
+    aged = with_age(devices.select(*_DEVICE), daily, "idfv", "install_day", "day")
     return aged.groupBy(*_DEVICE).agg(*columns)
 
 
 def build_summary(ws: Workspace, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """The summary from the workspace's stored tables, deriving those that it lacks."""
+    """One row per attributed device, from the stored tables or else from raw inputs."""
     inputs = ws.inputs
     entries = ws.table(ENTRIES_TABLE).read_or(lambda: materialize(entries_with_device(inputs)))
     revenue = ws.table(REVENUE_TABLE).read_or(lambda: net_revenue(entries, inputs.ledger))
-    facts = daily_facts(entries, revenue, inputs.events, current_device_days(ws))
-    return summarize_devices(current_attribution(ws), facts, horizons)
+    facts = _earning_facts(revenue, current_device_days(ws))
+    facts += _payment_facts(entries, inputs.events)
+    columns = _cohort_columns(_EARNINGS | _PAYMENTS, horizons)
+    for channel in CHANNELS:
+        fees = from_units(total(f"cef_{channel}", F.col("age") <= CHANNEL_HORIZON))
+        columns.append(fees.alias(f"day{CHANNEL_HORIZON}_cef_{channel}"))
+    return _per_device(current_attribution(ws), facts, columns)
+
+
+def current_earnings(ws: Workspace) -> DataFrame:
+    """The stored summary or, without one, just its bookings, payer and retention columns."""
 
+    def derive() -> DataFrame:
+        facts = _earning_facts(current_net_revenue(ws), current_device_days(ws))
+        return _per_device(current_attribution(ws), facts, _cohort_columns(_EARNINGS, HORIZONS))
 
-def current_summary(ws: Workspace) -> DataFrame:
-    return ws.table(TABLE).read_or(lambda: build_summary(ws))
+    return ws.table(TABLE).read_or(derive)
 
 
 def update_device_summary(

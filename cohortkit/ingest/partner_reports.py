@@ -62,7 +62,7 @@ IMPRESSIONS = Report("impression", IMPRESSION_SCHEMA, impression_columns, reject
 def import_installs(ws: Workspace, landing: Location, folders: str = "*") -> DataFrame:
     """Replace the staged installs with those of the matching folders."""
     rows, _ = _screen(ws, INSTALLS, read_lines(landing, [f"{INSTALLS.feed}/{folders}"]))
-    return ws.table("staged_installs").overwrite(rows).read()
+    return ws.table("staged_installs").overwrite(rows.drop(*SLICE)).read()
 
 
 def import_clicks(ws: Workspace, landing: Location, folders: str = "*") -> DataFrame:

@@ -58,21 +58,22 @@ def _compared(
     units: DataFrame, days: Period, pairs: Mapping[str, tuple[Column, Column]]
 ) -> DataFrame:
     """One row per unit, day and metric from each metric's (current value, baseline)."""
-    figures = (
-        F.struct(
-            *named(
-                current_value=value.cast("double"),
-                baseline=baseline.cast("double"),
-                delta=relative_change(value, baseline),
-            )
-        ).alias(metric)
-        for metric, (value, baseline) in pairs.items()
-    )
     keys = ["report_date", *_UNIT]
+    windowed = units.select(
+        F.col("event_day").alias("report_date"),
+        *_UNIT,
+        *(value.alias(f"{metric}_now") for metric, (value, _) in pairs.items()),
+        *(baseline.alias(f"{metric}_before") for metric, (_, baseline) in pairs.items()),
+    )
+
+    def figures(metric: str) -> Column:
+        now, before = F.col(f"{metric}_now"), F.col(f"{metric}_before")
+        shown = named(current_value=now.cast("double"), baseline=before.cast("double"))
+        return F.struct(*shown, relative_change(now, before).alias("delta")).alias(metric)
+
     return (
-        units.select(F.col("event_day").alias("report_date"), *_UNIT, *figures)
-        .where(days.covers("report_date"))
-        .unpivot(keys, list(pairs), "metric", "figures")
+        windowed.where(days.covers("report_date"))
+        .unpivot(keys, [figures(metric) for metric in pairs], "metric", "figures")
         .select(*keys, "metric", "figures.*")
     )
 

@@ -29,12 +29,10 @@ INPUTS = (
 STAGES: dict[str, Callable[[Workspace], DataFrame]] = {
     "device_day": current_device_days,
     entries.ENTRIES_TABLE: entries.current_entries,
-    entries.REVENUE_TABLE: lambda ws: entries.net_revenue(
-        entries.current_entries(ws), ws.inputs.ledger
-    ),
+    entries.REVENUE_TABLE: entries.current_net_revenue,
     attribution.TABLE: attribution.current_attribution,
     summary.TABLE: summary.build_summary,
-    "campaign_roas": lambda ws: rollups.return_by_campaign(summary.current_summary(ws)),
+    "campaign_roas": lambda ws: rollups.return_by_campaign(summary.current_earnings(ws)),
     spend.ROLLUP_TABLE: lambda ws: spend.spend_by_report_key(current_spend(ws)),
     "daily_cpi": spend.build_cpi,
 }

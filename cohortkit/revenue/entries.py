@@ -89,6 +89,12 @@ def current_entries(ws: Workspace, days: Period = ALL_TIME) -> DataFrame:
     return entries.where(days.covers("entry_time"))
 
 
+def current_net_revenue(ws: Workspace) -> DataFrame:
+    return ws.table(REVENUE_TABLE).read_or(
+        lambda: net_revenue(current_entries(ws), ws.inputs.ledger)
+    )
+
+
 def update_entries(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
     """Recompute the devices of entries; by default from three days before the run date on."""
     days = days or Period(add_days(run_date, -ENTRY_LOOK_BACK_DAYS))

@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
             # A zone with clock changes exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
             # Hundreds of tiny jobs run faster without the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC "
