@@ -20,6 +20,7 @@ from cohortkit.definitions import definition
 from cohortkit.features.observation import update_observation_features
 from cohortkit.features.retention import update_registration_features
 from cohortkit.identity.id_map import update_id_map
+from cohortkit.identity.resolution import phone_directory
 from cohortkit.ingest.partner_reports import import_clicks
 from cohortkit.kpi.annotations import add_note, annotate_drops, notes_to_show
 from cohortkit.kpi.apps import update_app_metrics
@@ -129,6 +130,11 @@ def test_a_late_event_moves_first_seen_back_even_after_a_stop(workspace):
     assert ws.table("id_combinations").read().count() == 3
 
 
+def test_phones_are_found_in_the_identity_tables_without_events(workspace):
+    update_id_map(workspace(events_client=[event(1, "2024-06-01", synthetic_id="phone")]))
+    assert rows_of(phone_directory(workspace())) == [("phone", "idfv", "A")]
+
+
 def test_cash_events_are_appended_once(workspace):
     events = [event(n, f"2024-06-0{n}", event_name="cashDeposit") for n in (1, 1, 2)]
     ws = workspace(events_client=events)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from cohortkit.period import Period
+from cohortkit.period import ALL_TIME, Period
 from cohortkit.sources.inputs import SchemaMismatch
 from cohortkit.sources.landing import read_lines, read_ordered_lines
 from cohortkit.sources.replay import replay_lines
@@ -61,6 +61,13 @@ def test_dropped_partitions_are_listed_but_not_deleted(workspace, days):
     assert retired.endswith("day=2024-01-31") and os.listdir(retired)
 
 
+def test_a_table_is_built_upon_only_once_it_is_whole(workspace, days):
+    table = workspace().table("t").replace_days(days((JANUARY, 1)), "day", Period.day(JANUARY))
+    assert rows_of(table.read_or(days)) == []
+    table.replace_days(days((JANUARY, 2)), "day", ALL_TIME).append(days((FEBRUARY, 3)))
+    assert rows_of(table.read_or(days)) == [(JANUARY, 2), (FEBRUARY, 3)]
+
+
 def test_rows_of_another_shape_are_refused(workspace, days):
     table = workspace().table("t").overwrite(days((JANUARY, 1)))
     with pytest.raises(ValueError, match="holds"):

@@ -12,6 +12,7 @@ from cohortkit.ingest.export_feeds import POINT_ACCOUNT
 from cohortkit.period import ALL_TIME
 from cohortkit.streaming import events
 from cohortkit.streaming.exports import follow_exports
+from cohortkit.streaming.runner import replay_events
 from tests.support import (
     Stopped,
     event,
@@ -91,6 +92,15 @@ def test_an_older_export_never_overwrites_a_newer_one(workspace, inbox, landing)
     assert rows_of(ws.table("point_account_rejects").read(), "line") == [("broken",)]
 
 
+def test_a_stopped_backfill_lands_each_delivery_once(workspace):
+    ws = workspace(events_client=[event(n, f"2024-06-0{n}") for n in (1, 5, 9)])
+    columns = ["app_name", "event_time", "received_at"]
+    with stopped_before_publishing("live_hourly_counts"):
+        replay_events(ws, events.follow_hourly_counts, columns, deliveries=2)
+    replay_events(ws, events.follow_hourly_counts, columns, deliveries=2)
+    assert rows_of(ws.table("live_hourly_counts").read(), "row_count") == [(1,)] * 3
+
+
 def exact_trailing(source: str, day: str, days: int, data_dir: str) -> dict[tuple, int]:
     _, rows = run_sql(
         f"""SELECT app_name, {day} + later::INT, count(DISTINCT idfv)
