@@ -69,7 +69,8 @@ def find_exact_repeats(
     The last two arguments only spread the work; the result does not depend on them.
     """
     blocks = Blocks.deal(docs, block_bytes)
-    return _cut_repeats(blocks, min_bytes, crowded_documents, whole_characters=False).drop("rest")
+    edited = _cut_repeats(blocks, min_bytes, crowded_documents, whole_characters=False)
+    return edited.select("doc_id", "n_bytes", "removed", "kept")
 
 
 def remove_exact_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
