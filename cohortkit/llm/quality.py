@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import all_of
+from cohortkit.functions.numbers import ratio
 from cohortkit.llm.arrays import Texts, Words, sliced
 from cohortkit.llm.corpus import texts_of, without_documents
 from cohortkit.llm.text_classifier import READ_AT_ONCE, FaultModel, text_statistics
@@ -123,12 +124,12 @@ def _prior_strengths(sites: DataFrame, level: str, parent: str, faults: dict) ->
     their parents, beyond what chance explains, give the correlation within a site.
     """
     size = F.col(f"{level}_n")
-    freedom = 1 - size / F.col(f"{parent}_n")
+    freedom = 1 - ratio(size, f"{parent}_n")
     correlations = []
     for fault in faults:
-        mean = F.col(f"{parent}_{fault}_sum") / F.col(f"{parent}_n")
+        mean = ratio(f"{parent}_{fault}_sum", f"{parent}_n")
         chance = mean * (1 - mean) * freedom
         observed = size * (F.col(f"{level}_{fault}_sum") / size - mean) ** 2
-        correlations.append(F.try_divide(F.sum(observed - chance), F.sum(chance * (size - 1))))
+        correlations.append(ratio(F.sum(observed - chance), F.sum(chance * (size - 1))))
     strengths = (1 / r - 1 if r and r > 0 else math.inf for r in sites.agg(*correlations).first())
     return {f: min(max(s, _WEAKEST_PRIOR), _STRONGEST_PRIOR) for f, s in zip(faults, strengths)}
