@@ -72,10 +72,13 @@ class FaultModel:
     markers: _Markers
     weights: np.ndarray
     bias: float
+    # The least and greatest value of each feature in training; the model knows nothing beyond.
+    seen: tuple[np.ndarray | float, np.ndarray | float] = (0.0, 0.0)
 
     def evidence(self, statistics: np.ndarray, words: Words) -> np.ndarray:
         """The log likelihood ratio of each text, which leaves the prior to the caller."""
-        return np.hstack([statistics, self.markers.features(words)]) @ self.weights + self.bias
+        features = np.hstack([statistics, self.markers.features(words)])
+        return features.clip(*self.seen) @ self.weights + self.bias
 
 
 def fit_faults(
@@ -126,7 +129,8 @@ def _fit_fault(sample: DataFrame) -> FaultModel:
     described = b"".join(row.rows for row in sample.mapInArrow(describe, "rows binary").collect())
     table = np.frombuffer(described).reshape(count, 1 + width)
     weights, bias = _logistic_regression(table[:, 1:], table[:, 0])
-    return FaultModel(rate, shared.value, weights, bias - math.log(rate / (1 - rate)))
+    seen = table[:, 1:].min(axis=0), table[:, 1:].max(axis=0)
+    return FaultModel(rate, shared.value, weights, bias - math.log(rate / (1 - rate)), seen)
 
 
 def _find_markers(sample: DataFrame, rate: float) -> _Markers:
