@@ -1,7 +1,7 @@
 """Descriptive statistics over groups of any size."""
 
 import math
-from itertools import accumulate
+from itertools import accumulate, count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from cohortkit.operators.order_statistics import order_statistics, quantiles, ru
 from cohortkit.sources.scratch import materialize
 
 _BIN_WIDTH_FLOOR = 0.001
-_BOOTSTRAP_BLOCKS = 8192
-_LARGEST_POISSON_DRAW = 12
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def summary_statistics(rows: DataFrame, by: list[str], value: str) -> DataFrame:
@@ -73,8 +72,8 @@ def histograms(rows: DataFrame, value: str) -> DataFrame:
             bins[rule] = math.ceil((high - low) / (spread / math.cbrt(n) + _BIN_WIDTH_FLOOR))
 
     rules = [
-        F.struct(*named(bin_rule=F.lit(rule), bins=F.lit(count).cast("bigint")))
-        for rule, count in bins.items()
+        F.struct(*named(bin_rule=F.lit(rule), bins=F.lit(number).cast("bigint")))
+        for rule, number in bins.items()
     ]
     start = F.lit(low).cast("double")
     extent = F.lit(high).cast("double") - start
@@ -89,11 +88,11 @@ def histograms(rows: DataFrame, value: str) -> DataFrame:
 
 
 def _poisson_draw(random_bits: Column) -> Column:
-    """A Poisson(1) count from 64 random bits."""
-    chances = (math.exp(-1) / math.factorial(k) for k in range(_LARGEST_POISSON_DRAW))
-    uniform = F.shiftrightunsigned(random_bits, 11) / float(2**53)
-    below = ((uniform < edge, count) for count, edge in enumerate(accumulate(chances)))
-    return first_match(below, _LARGEST_POISSON_DRAW)
+    """A Poisson(1) count from 64 random bits; every count that a double can tell apart occurs."""
+    chances = takewhile(lambda p: p > 2**-53, (math.exp(-1) / math.factorial(k) for k in count()))
+    edges = list(accumulate(chances))
+    uniform = F.shiftrightunsigned(random_bits, 11) * 2.0**-53
+    return first_match(((uniform < edge, draws) for draws, edge in enumerate(edges)), len(edges))
 
 
 def bootstrap_mean(
@@ -107,31 +106,27 @@ def bootstrap_mean(
 ) -> DataFrame:
     """Per group: ``n``, ``mean`` and bootstrap bounds on the mean that leave out ``tail`` each.
 
-    This is the Poisson bootstrap over hashed blocks (Chamandy et al., "Estimating Uncertainty
-    for Massive Data Streams", 2012). Units are dealt at random into a few thousand blocks,
-    and each resample draws every block a Poisson(1) number of times. Every row takes part, yet
-    the cost of resampling stops growing with the group. Draws are hashes of the seed, so they
-    depend neither on partitioning nor on retries.
+    This is the Poisson bootstrap (Chamandy et al., "Estimating Uncertainty for Massive Data
+    Streams", 2012): each resample draws every unit a Poisson(1) number of times. The draws are
+    summed as they are made, so only one row per task, group and resample is shuffled. They are
+    hashes of the seed, and so depend neither on partitioning nor on retries.
     """
-    block = F.pmod(F.xxhash64(F.lit(seed), unit), F.lit(_BOOTSTRAP_BLOCKS)).alias("_block")
-    blocks = materialize(
-        rows.dropna(subset=[value])
-        .groupBy(*by, block)
-        .agg(*named(n=F.count("*"), _sum=F.sum(value), _min=F.min(value), _max=F.max(value)))
-    )
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    units = materialize(rows.select(*by, unit, value).dropna(subset=[value]).repartition(tasks, unit))
     draws = F.col("_draws")
     bounds = (
-        blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_block")
+        units.withColumn("_unit", F.xxhash64(F.lit(seed), unit))
         .withColumn("_resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("_bits", F.xxhash64(F.lit(seed), "_block", "_resample"))
+        .withColumn("_bits", F.xxhash64("_unit", "_resample"))
         .withColumn("_draws", _poisson_draw(F.col("_bits")))
         .groupBy(*by, "_resample")
-        .agg(ratio(F.sum(draws * F.col("_sum")), F.sum(draws * F.col("n"))).alias("_mean"))
+        .agg(ratio(F.sum(draws * F.col(value)), F.sum(draws)).alias("_mean"))
         .groupBy(*by)
         .agg(F.percentile("_mean", [tail, 1 - tail]).alias("_bounds"))
     )
-    exact = blocks.groupBy(*by).agg(
-        *named(n=F.sum("n"), _sum=F.sum("_sum"), _min=F.min("_min"), _max=F.max("_max"))
+    exact = units.groupBy(*by).agg(
+        *named(n=F.count("*"), _sum=F.sum(value), _min=F.min(value), _max=F.max(value))
     )
 
     def bound(index: int) -> Column:
