@@ -199,6 +199,13 @@ def update_funnel(ws: Workspace, run_date: date) -> DataFrame:
     return stored
 
 
+def update_value_curve(ws: Workspace, run_date: date) -> DataFrame:
+    """Rebuild the table of what each network's registrants are worth at each horizon."""
+    _, registrants = installs_and_registrants(ws)
+    rows = value_by_network(registrants, ws.inputs.ledger, run_date)
+    return ws.table("acquisition_value_curve").overwrite(rows).read()
+
+
 def install_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device with its first user, and whether it is a new player's install."""
     inputs = Inputs(spark, data_dir)
@@ -225,6 +232,4 @@ def acquisition_value_curve(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """What each network's registrants have paid and earned by each horizon after install."""
-    ws = Workspace.scratch(spark, data_dir)
-    _, registrants = installs_and_registrants(ws)
-    return value_by_network(registrants, ws.inputs.ledger, run_date)
+    return update_value_curve(Workspace.scratch(spark, data_dir), run_date)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.acquisition.networks import is_attributed
-from cohortkit.functions.columns import holds
-from cohortkit.identity.resolution import DEVICE_IDS, phone_directory, resolve_in_passes
+from cohortkit.functions.columns import ColumnOrName, holds
+from cohortkit.functions.ids import DEVICE_IDS
+from cohortkit.identity.resolution import phone_directory, resolve_in_passes
 from cohortkit.operators.joins import stack, with_group_totals
 from cohortkit.operators.merge import upsert
-from cohortkit.operators.order_statistics import running_totals
+from cohortkit.operators.order_statistics import numbered
+from cohortkit.operators.ranking import first_per_key
 from cohortkit.period import Period
 from cohortkit.session import side_by_side
 from cohortkit.sources.scratch import materialize
@@ -37,19 +39,28 @@ def standing_reports(reports: DataFrame) -> DataFrame:
     return compared.where(precedence == F.col("_best")).drop("_best")
 
 
+def _claim_order() -> list[ColumnOrName]:
+    """A network's claim on its own behalf ranks after the matches that the partner made."""
+    return [holds(F.col("matched_on").endswith("claim")), "install_date", "load_id"]
+
+
 def rank_claims(installs: DataFrame) -> DataFrame:
-    """Number rival attributed rows per partner device and per phone.
+    """Number rival attributed rows per partner device and per phone."""
+
+    def ranked(rows: DataFrame, device: str, rank: str) -> DataFrame:
+        rows = numbered(rows, ["app_name", device], _claim_order(), rank)
+        return rows.withColumn(rank, F.col(rank).cast("int"))
+
+    claims = materialize(ranked(installs.where("attributed"), "ad_partner_id", "device_rank"))
+    has_phone = F.col("synthetic_id").isNotNull()
+    by_phone = ranked(claims.where(has_phone), "synthetic_id", "id_rank")
+    return stack([by_phone, claims.where(~has_phone), installs.where("NOT attributed")])
 
-    A network's claim on its own behalf ranks after the matches that the partner made.
-    """
-    order = [holds(F.col("matched_on").endswith("claim")), "install_date", "load_id"]
-    for rank, device in (("device_rank", "ad_partner_id"), ("id_rank", "synthetic_id")):
-        numbered = running_totals(installs, ["attributed", "app_name", device], order, _n=F.lit(1))
-        is_ranked = F.col("attributed") & F.col(device).isNotNull()
-        installs = numbered.select(
-            *installs.columns, F.when(is_ranked, F.col("_n").cast("int")).alias(rank)
-        )
-    return installs
+
+def winning_claims(ws: Workspace) -> DataFrame:
+    """For each app and phone, the attributed install that ranks first."""
+    claims = current_installs(ws).where("attributed").dropna(subset=["synthetic_id"])
+    return first_per_key(claims, ["app_name", "synthetic_id"], _claim_order())
 
 
 def first_sources(installs: DataFrame) -> DataFrame:
@@ -66,6 +77,10 @@ def _resolved(ws: Workspace, inserted_since: date | None = None) -> DataFrame:
     return materialize(resolve_in_passes(standing, phone_directory(ws), ["load_id"]))
 
 
+def current_installs(ws: Workspace) -> DataFrame:
+    return ws.table(RANKED_TABLE).read_or(lambda: _resolved(ws))
+
+
 def update_installs(ws: Workspace, inserted_since: date | None = None) -> DataFrame:
     """Resolve the reports staged since a date, or all, and let them displace older ones."""
     attributed, unattributed = (ws.table(name) for name in _SPLIT_TABLES)
@@ -83,8 +98,7 @@ def update_installs(ws: Workspace, inserted_since: date | None = None) -> DataFr
 
 def update_first_sources(ws: Workspace) -> DataFrame:
     """Rebuild the table of each phone's first paid source."""
-    installs = ws.table(RANKED_TABLE).read_or(lambda: _resolved(ws))
-    return ws.table("device_first_source").overwrite(first_sources(installs)).read()
+    return ws.table("device_first_source").overwrite(first_sources(current_installs(ws))).read()
 
 
 def resolve_installs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.clock import epoch_seconds
+from cohortkit.functions.clock import DAY, epoch_seconds
 from cohortkit.functions.columns import ColumnOrName, as_column
 from cohortkit.functions.rules import first_match
 from cohortkit.functions.text import contains_any
@@ -60,6 +60,11 @@ def report_key(app: str = "app_name", day: str = "install_day") -> Column:
     )
 
 
+def day_in_report_key() -> Column:
+    seconds = F.substring_index("report_key", "||", -1).try_cast("bigint")
+    return F.date_from_unix_date((seconds / DAY).cast("int"))
+
+
 def is_attributed() -> Column:
     """Whether the partner credits an install row to a network; null without a network name."""
     return F.lower("network_name") != UNATTRIBUTED.lower()

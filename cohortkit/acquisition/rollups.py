@@ -16,16 +16,25 @@ from cohortkit.functions.columns import named
 from cohortkit.functions.numbers import FINE_MONEY, money_total, total
 from cohortkit.functions.rules import first_match
 from cohortkit.operators.joins import stack
+from cohortkit.operators.merge import upsert
 from cohortkit.period import ALL_TIME, RUN_DATE, Period
 from cohortkit.scoring.imported import is_headline_horizon, latest_value_scores
 from cohortkit.sources.inputs import Inputs
+from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
+INSTALLS_TABLE = "install_rollup"
+PAYERS_TABLE = "payer_retention_rollup"
+PREDICTIONS_TABLE = "predicted_ltv_rollup"
 CAMPAIGN = ["install_day", "app_name", "platform", "network", "campaign_id"]
+# Each predicted figure with the kind of score that it sums.
+PREDICTIONS = {"predicted_revenue": "ltv", "predicted_ad_revenue": "ad_ltv"}
 
 
-def return_by_campaign(summary: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """One row per campaign and install day. Organic devices form groups without a campaign."""
+def return_by_campaign(
+    summary: DataFrame, horizons: Sequence[int] = HORIZONS, details: Sequence[str] = ()
+) -> DataFrame:
+    """One row per campaign, install day and any details. Organic devices have no campaign."""
     measures = {
         "installs": F.count("*"),
         "todate_bookings": money_total("todate_bookings", dtype=FINE_MONEY),
@@ -35,7 +44,7 @@ def return_by_campaign(summary: DataFrame, horizons: Sequence[int] = HORIZONS) -
         **{f"day{n}_payers": F.sum(f"day{n}_payer") for n in horizons},
         **{f"day{n}_retained": F.sum(f"day{n}_retained") for n in horizons},
     }
-    return summary.groupBy(*CAMPAIGN).agg(*named(**measures))
+    return summary.groupBy(*CAMPAIGN, *details).agg(*named(**measures))
 
 
 def _devices_of_prior_registrants(inputs: Inputs) -> DataFrame:
@@ -103,19 +112,16 @@ def payer_retention(
 
 def predicted_value_by_report_key(devices: DataFrame, scores: DataFrame) -> DataFrame:
     """Installs per report key with their predicted purchase and ad revenue."""
-    kinds = {"predicted_revenue": "ltv", "predicted_ad_revenue": "ad_ltv"}
-    predictions = (
-        latest_value_scores(scores, *kinds.values())
-        .where(is_headline_horizon())
-        .groupBy("idfv")
-        .agg(*(total("score", F.col("kind") == kind).alias(name) for name, kind in kinds.items()))
+    latest = latest_value_scores(scores, *PREDICTIONS.values()).where(is_headline_horizon())
+    predictions = latest.groupBy("idfv").agg(
+        *(total("score", F.col("kind") == kind).alias(name) for name, kind in PREDICTIONS.items())
     )
     return (
         devices.join(predictions, "idfv", "left")
         .groupBy(report_key().alias("report_key"))
         .agg(
             *named(installs=F.count("*"), scored_devices=F.count("predicted_revenue")),
-            *(total(name).alias(name) for name in kinds),
+            *(total(name).alias(name) for name in PREDICTIONS),
         )
     )
 
@@ -125,22 +131,35 @@ def update_campaign_roas(ws: Workspace) -> DataFrame:
     return ws.table("campaign_roas").overwrite(return_by_campaign(current_earnings(ws))).read()
 
 
-def update_install_rollup(ws: Workspace) -> DataFrame:
-    """Merge the current install counts into their report table."""
-    rows = installs_by_report_key(current_earnings(ws), ws.inputs)
-    return ws.table("install_rollup").upsert(rows, ["report_key", "source", "existing_user"]).read()
-
+def update_install_rollup(ws: Workspace, earnings: DataFrame | None = None) -> DataFrame:
+    """Bring the install counts up to date. All keys are recomputed, and those that vanished go."""
+    rows = installs_by_report_key(earnings or current_earnings(ws), ws.inputs)
+    return ws.table(INSTALLS_TABLE).overwrite(rows).read()
 
-def update_payer_retention(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
-    """Merge the keys with a payer last active on some days; by default since the run date."""
-    rows = payer_retention(current_earnings(ws), days or Period(run_date))
-    return ws.table("payer_retention_rollup").upsert(rows, ["report_key"]).read()
 
+def update_payer_retention(
+    ws: Workspace, run_date: date, days: Period | None = None, earnings: DataFrame | None = None
+) -> DataFrame:
+    """Merge the keys with a payer last active on some days; by default since the run date.
 
-def update_predicted_value(ws: Workspace) -> DataFrame:
-    """Merge the current predictions per report key into their report table."""
-    rows = predicted_value_by_report_key(current_attribution(ws), ws.inputs.scores)
-    return ws.table("predicted_ltv_rollup").upsert(rows, ["report_key"]).read()
+    A late attribution moves a payer to another key, so keys whose number of payers has changed are
+    recomputed too, and those left without payers are removed.
+    """
+    days, table = days or Period(run_date), ws.table(PAYERS_TABLE)
+    payers = (earnings or current_earnings(ws)).where(F.col("todate_payer") == 1)
+    if days == ALL_TIME or not table.exists():
+        return table.overwrite(payer_retention(payers, days)).read()
+    payers = materialize(payers)
+    active, everyone = payer_retention(payers, days), payer_retention(payers)
+    stored, size = table.read(), ["report_key", "payers"]
+    others = stored.join(everyone, size, "left_semi").union(everyone.join(stored, size, "left_anti"))
+    return table.overwrite(upsert(others, active, ["report_key"])).read()
+
+
+def update_predicted_value(ws: Workspace, devices: DataFrame | None = None) -> DataFrame:
+    """Bring the predictions up to date. All keys are recomputed, and those that vanished go."""
+    rows = predicted_value_by_report_key(devices or current_attribution(ws), ws.inputs.scores)
+    return ws.table(PREDICTIONS_TABLE).overwrite(rows).read()
 
 
 def campaign_roas(spark: SparkSession, data_dir: str) -> DataFrame:

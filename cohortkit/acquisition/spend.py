@@ -18,9 +18,11 @@ from cohortkit.functions.columns import named
 from cohortkit.functions.numbers import money_total, ratio
 from cohortkit.ingest.spend import current_spend
 from cohortkit.period import ALL_TIME, RUN_DATE, Period, add_days
+from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
 ROLLUP_TABLE = "spend_rollup"
+CPI_TABLE = "daily_cpi"
 DELIVERY_LOOK_BACK_DAYS = 2
 # Networks whose installs and spend name the same ad groups.
 AD_GROUP_NETWORKS = ("DUNEMARKSEARCH", "CLIPWAVE")
@@ -49,23 +51,14 @@ def _keyed(spend: DataFrame, *details: str) -> DataFrame:
     )
 
 
-def spend_by_report_key(spend: DataFrame, delivered: Period = ALL_TIME) -> DataFrame:
-    """The full totals of each report key that has a line delivered in the period."""
-    if delivered != ALL_TIME:
-        days = spend.where(delivered.covers("updated_at")).select("start_date").distinct()
-        spend = spend.join(days, "start_date", "left_semi")
+def spend_by_report_key(spend: DataFrame) -> DataFrame:
+    """The totals of each report key."""
     labels = named(
         app_clean=clean_app("app"),
         network=F.col("network"),
         platform_clean=clean_platform("platform"),
     )
-    return (
-        _keyed(spend)
-        .groupBy("report_key", *labels, "start_date")
-        .agg(*_spend_totals(), F.max(delivered.covers("updated_at")).alias("_changed"))
-        .where("_changed")
-        .drop("_changed")
-    )
+    return _keyed(spend).groupBy("report_key", *labels, "start_date").agg(*_spend_totals())
 
 
 def cost_per_install(devices: DataFrame, spend_rollup: DataFrame) -> DataFrame:
@@ -114,10 +107,21 @@ def spend_by_cohort(
 
 
 def update_spend_rollup(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
-    """Merge the keys with spend delivered on some days; by default in the last two."""
+    """Recompute the keys with spend delivered on some days; by default in the last two.
+
+    A delivery replaces its whole day of spend, so that day's keys which it lacks are removed.
+    """
     days = days or Period(add_days(run_date, -DELIVERY_LOOK_BACK_DAYS))
-    rows = spend_by_report_key(current_spend(ws), days)
-    return ws.table(ROLLUP_TABLE).upsert(rows, ["report_key"]).read()
+    table = ws.table(ROLLUP_TABLE, month_of="start_date")
+    if days == ALL_TIME:
+        return table.overwrite(spend_by_report_key(current_spend(ws))).read()
+    delivered = ws.inputs.spend_reports.where(days.covers("updated_at"))
+    # One row per calendar day, however large the reports are.
+    spend_days = F.broadcast(materialize(delivered.select("start_date").distinct()))
+    rows = spend_by_report_key(current_spend(ws).join(spend_days, "start_date", "left_semi"))
+    touched = table.partitions_of(spend_days)
+    other_days = table.read_like(rows, touched).join(spend_days, "start_date", "left_anti")
+    return table.replace(rows.unionByName(other_days), touched).read()
 
 
 def build_cpi(ws: Workspace) -> DataFrame:
@@ -128,7 +132,7 @@ def build_cpi(ws: Workspace) -> DataFrame:
 def update_daily_cpi(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
     """Recompute the cost per install; by default for the run date."""
     days = days or Period.day(run_date)
-    return ws.table("daily_cpi").replace_days(build_cpi(ws), "event_day", days).read()
+    return ws.table(CPI_TABLE).replace_days(build_cpi(ws), "event_day", days).read()
 
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,6 @@
--- uses: named_installs, network_names, first_events
-WITH paid AS (
-    SELECT * FROM named_installs JOIN network_names ON spelling = network_name
-    WHERE install_date IS NOT NULL AND lower(network_name) <> 'unattributed' AND device IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY device ORDER BY click_date DESC NULLS LAST, network_name, load_id) = 1
-)
+-- uses: paid_installs, first_events
 SELECT coalesce(device, e.idfv) AS idfv, if(device IS NULL, e.app_name, p.app_name) AS app_name,
        if(device IS NULL, e.platform, p.platform) AS platform,
        coalesce(event_time, install_date) AS install_time, install_time::DATE AS install_day,
        coalesce(network, 'UNATTRIBUTED') AS network, campaign_id, request_adgroup
-FROM first_events e FULL JOIN paid p ON device = e.idfv
+FROM first_events e FULL JOIN paid_installs p ON device = e.idfv

@@ -6,8 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.acquisition.attribution import current_attribution
-from cohortkit.activity.daily import current_device_days
+from cohortkit.acquisition.sources import CohortSources
 from cohortkit.activity.events import CASH_EVENTS, each_once
 from cohortkit.functions.clock import day_of
 from cohortkit.functions.columns import flag, named
@@ -15,16 +14,8 @@ from cohortkit.functions.numbers import FINE_MONEY, from_units, to_units, total
 from cohortkit.operators.cohorts import Measure, by_day_n, on_day_n, with_age
 from cohortkit.operators.joins import stack
 from cohortkit.period import RUN_DATE
-from cohortkit.quality.probes import enforce, has_day
-from cohortkit.revenue.entries import (
-    ENTRIES_TABLE,
-    REVENUE_TABLE,
-    current_net_revenue,
-    entries_with_device,
-    net_revenue,
-)
-from cohortkit.revenue.ledger import CHANNELS, is_winnings
-from cohortkit.sources.scratch import materialize
+from cohortkit.quality.probes import enforce
+from cohortkit.revenue.ledger import CHANNELS
 from cohortkit.sources.tables import among
 from cohortkit.sources.workspace import Workspace
 
@@ -92,40 +83,37 @@ def _per_device(devices: DataFrame, facts: list[DataFrame], columns: list[Column
 
 def build_summary(ws: Workspace, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """One row per attributed device, from the stored tables or else from raw inputs."""
-    inputs = ws.inputs
-    entries = ws.table(ENTRIES_TABLE).read_or(lambda: materialize(entries_with_device(inputs)))
-    revenue = ws.table(REVENUE_TABLE).read_or(lambda: net_revenue(entries, inputs.ledger))
-    facts = _earning_facts(revenue, current_device_days(ws))
-    facts += _payment_facts(entries, inputs.events)
+    return _summary(CohortSources(ws), horizons)
+
+
+def _summary(sources: CohortSources, horizons: Sequence[int]) -> DataFrame:
+    facts = _earning_facts(sources.revenue, sources.device_days)
+    facts += _payment_facts(sources.entries, sources.ws.inputs.events)
     columns = _cohort_columns(_EARNINGS | _PAYMENTS, horizons)
     for channel in CHANNELS:
         fees = from_units(total(f"cef_{channel}", F.col("age") <= CHANNEL_HORIZON))
         columns.append(fees.alias(f"day{CHANNEL_HORIZON}_cef_{channel}"))
-    return _per_device(current_attribution(ws), facts, columns)
+    return _per_device(sources.devices, facts, columns)
 
 
-def current_earnings(ws: Workspace) -> DataFrame:
-    """The stored summary or, without one, just its bookings, payer and retention columns."""
+def earnings_from(sources: CohortSources) -> DataFrame:
+    """Just the summary's bookings, payer and retention columns."""
+    facts = _earning_facts(sources.revenue, sources.device_days)
+    return _per_device(sources.devices, facts, _cohort_columns(_EARNINGS, HORIZONS))
 
-    def derive() -> DataFrame:
-        facts = _earning_facts(current_net_revenue(ws), current_device_days(ws))
-        return _per_device(current_attribution(ws), facts, _cohort_columns(_EARNINGS, HORIZONS))
 
-    return ws.table(TABLE).read_or(derive)
+def current_earnings(ws: Workspace) -> DataFrame:
+    """The stored summary or, without one, its bookings, payer and retention columns."""
+    return ws.table(TABLE).read_or(lambda: earnings_from(CohortSources(ws)))
 
 
 def update_device_summary(
     ws: Workspace, run_date: date, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Rebuild the device summary, and replace its apps' rows in the summary of all apps."""
-    inputs = ws.inputs
-    enforce(
-        ws,
-        has_day("installs", inputs.installs, "install_date", run_date),
-        has_day("activity", inputs.events, "event_day", run_date),
-        has_day("revenue", inputs.ledger.where(is_winnings()), "trans_date", run_date),
-    )
-    summary = ws.table(TABLE).overwrite(build_summary(ws, horizons)).read()
+    sources = CohortSources(ws)
+    enforce(ws, *sources.verdicts(run_date))
+    summary = ws.table(TABLE).overwrite(_summary(sources, horizons)).read()
     ws.table("all_app_summary", "app_name").replace(summary, among(summary, "app_name"))
     return summary
 

@@ -12,6 +12,7 @@ from cohortkit.quality.probes import enforce, has_day
 from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
+TABLE = "device_day"
 _DESCRIPTION = ["platform", "device_type", "device_model"]
 
 
@@ -50,7 +51,7 @@ def days_of_users(events: DataFrame) -> DataFrame:
 
 
 def device_day_table(ws: Workspace) -> Table:
-    return ws.table("device_day", "event_day")
+    return ws.table(TABLE, "event_day")
 
 
 def current_device_days(ws: Workspace) -> DataFrame:

@@ -37,6 +37,12 @@ def device_users(events: DataFrame) -> DataFrame:
     )
 
 
+def device_models(events: DataFrame) -> DataFrame:
+    """Each device with the greatest ``device_model`` that it has reported."""
+    reported = with_device(events).select("idfv", "device_model").distinct()
+    return reported.groupBy("idfv").agg(F.max("device_model").alias("device_model"))
+
+
 def events_around(events: DataFrame, users: DataFrame, database_time: str) -> DataFrame:
     """Each user's events within an hour of a moment that the game database recorded for them."""
     moment = add_seconds(database_time, -DATABASE_AHEAD_OF_APPS)

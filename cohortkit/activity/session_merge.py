@@ -5,21 +5,19 @@ Sessions shorter than a second are stored too, since a later event may extend th
 are not reported.
 """
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.activity.events import with_device
 from cohortkit.activity.sessions import DEVICE_GAP_MINUTES
-from cohortkit.functions.clock import HOUR, MINUTE, add_seconds, wall_time
+from cohortkit.functions.clock import HOUR, MINUTE, add_seconds, day_of, wall_time
 from cohortkit.functions.columns import flag
 from cohortkit.functions.rules import first_match
 from cohortkit.operators.joins import stack
 from cohortkit.operators.sessions import Measures, merge_spans, sessionize
 from cohortkit.period import RUN_DATE, Period, add_days
 from cohortkit.sources.scratch import materialize
-from cohortkit.sources.tables import PartitionFilter, Table, months_of
+from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
 
@@ -32,8 +30,8 @@ def fold_into_sessions(
 ) -> Table:
     """Let new events open, extend or bridge the stored sessions of their devices.
 
-    Only the months from the earliest session within their reach are rewritten, and there the
-    rows of other devices are carried over unchanged.
+    Only months in which such a session begins are rewritten, and there the rows of other devices
+    are carried over unchanged.
     """
     gap, measures = gap_minutes * MINUTE, measures or {}
     fresh = sessionize(with_device(events), ["idfv"], "event_time", gap, measures)
@@ -45,7 +43,7 @@ def fold_into_sessions(
         return table.overwrite(fresh.select("*", run), progress)
 
     fresh = materialize(fresh)
-    within_reach = _months_within_reach(table, fresh, gap)
+    within_reach = table.partitions_of(stack([fresh, _reached_from(table.read(), fresh, gap)]))
     stored, devices = table.read(within_reach), fresh.select("idfv").distinct()
     merged = _merge(stored.join(devices, "idfv", "left_semi"), fresh, gap, measures)
     untouched = stored.join(devices, "idfv", "left_anti")
@@ -64,13 +62,16 @@ def _merge(stored: DataFrame, fresh: DataFrame, gap: int, measures: Measures) ->
     return merged.withColumn("change_type", change).select(*fresh.columns)
 
 
-def _months_within_reach(table: Table, fresh: DataFrame, gap: int) -> PartitionFilter:
-    """The months from the first in which a session begins that a new event could join."""
-    (earliest,) = fresh.agg(add_seconds(F.min("start_ts"), -gap)).first()
-    if earliest:
-        reachable = table.read().where(F.col("end_ts") >= wall_time(earliest))
-        (earliest,) = reachable.agg(F.min("start_ts")).first()
-    return months_of(Period(earliest.date() if earliest else date.max))
+def _reached_from(stored: DataFrame, fresh: DataFrame, gap: int) -> DataFrame:
+    """The stored sessions that reach into a month near a fresh session of their device."""
+
+    def months_touched(margin: int) -> Column:
+        first = F.trunc(day_of(add_seconds("start_ts", -margin)), "month")
+        last = day_of(add_seconds("end_ts", margin))
+        return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("_month")
+
+    reach = fresh.select("idfv", months_touched(gap))
+    return stored.select("idfv", "start_ts", months_touched(0)).join(reach, ["idfv", "_month"], "left_semi")
 
 
 def session_changes(table: Table) -> DataFrame:

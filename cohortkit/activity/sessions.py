@@ -63,6 +63,19 @@ def sessions_of_devices(
     )
 
 
+def outline_of(events: DataFrame) -> DataFrame:
+    """Far fewer events that give each device the same sessions and the same first event.
+
+    Of a gap-long slot of time only the two ends matter. Device models are left out.
+    """
+    first = F.struct("event_time", "event_id", "app_name", "platform")
+    slots = with_device(events).groupBy("idfv", slot_of("event_time", DEVICE_GAP_MINUTES * MINUTE))
+    ends = named(first=F.min(first), last=F.max("event_time"), event_day=F.min("event_day"))
+    stored = materialize(slots.agg(*ends).select("idfv", "event_day", "last", "first.*"))
+    both_ends = stored.withColumn("event_time", F.explode(F.array("event_time", "last")))
+    return both_ends.withColumn("device_model", F.lit(None).cast("string"))
+
+
 def current_sessions(ws: Workspace, days: Period = ALL_TIME) -> DataFrame:
     sessions = ws.table(TABLE).read_or(lambda: sessions_of_devices(ws.inputs.events, days))
     return sessions.where(days.covers("event_day"))

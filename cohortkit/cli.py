@@ -91,6 +91,9 @@ def build_parser() -> argparse.ArgumentParser:
             command = _add_command(commands, job, group)
             command.add_argument("--output", required=True, help="folder of the maintained tables")
             command.add_argument("--lenient", action="store_true", help="only log failed checks")
+            command.add_argument(
+                "--as-of", help="see only input that arrived before this day", **_option(date)
+            )
             command.set_defaults(run=_run_job)
     for report in reports().values():
         command = _add_command(commands, report, "report")
@@ -104,6 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _run_job(spark: SparkSession, job: Callable, options: dict) -> None:
     folders = options.pop("input"), options.pop("output")
     ws = Workspace.open(spark, *folders, strict=not options.pop("lenient"))
+    ws = ws.as_of(options.pop("as_of"))
     for name, kind in get_type_hints(job).items():
         if kind is Location:
             options[name] = Location(spark, options[name])

@@ -224,6 +224,12 @@ def update_value_features(
     return store_cohorts(ws, name, features, "install_day", cohorts)
 
 
+def update_profile_features(ws: Workspace, observed_days: int = OBSERVED_DAYS) -> DataFrame:
+    """Rebuild the stored profile features of all devices."""
+    features = device_profile_features(ws.inputs, current_entries(ws), observed_days)
+    return ws.table(f"install_profile_features_{observed_days}").overwrite(features).read()
+
+
 def install_value_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device's fees and activity in its first seven days, with the 90-day label."""
     return update_value_features(Workspace.scratch(spark, data_dir), ALL_TIME).drop("install_day")
@@ -236,5 +242,4 @@ def install_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def install_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device's hardware, days to registration and first week's fees per channel."""
-    ws = Workspace.scratch(spark, data_dir)
-    return device_profile_features(ws.inputs, current_entries(ws))
+    return update_profile_features(Workspace.scratch(spark, data_dir))

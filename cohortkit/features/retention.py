@@ -31,12 +31,13 @@ OBSERVED_DAYS = 7
 HORIZON_DAYS = 45
 
 
-def _cohort(users: DataFrame, joined: str, cohorts: Period) -> DataFrame:
+def cohort_of(users: DataFrame, joined: str, cohorts: Period) -> DataFrame:
+    """The users who ``joined`` in a period, with that date as their ``cohort_day``."""
     members = users.where(F.col(joined).isNotNull() & cohorts.covers(joined))
     return members.withColumn("cohort_day", day_of(joined))
 
 
-def _aged(cohort: DataFrame, daily: DataFrame, days: int) -> DataFrame:
+def first_days_of(cohort: DataFrame, daily: DataFrame, days: int) -> DataFrame:
     """The members' daily rows of their first ``days`` days."""
     aged = with_age(
         cohort.select("user_id", "cohort_day"), daily, "user_id", "cohort_day", "event_day"
@@ -83,13 +84,13 @@ def new_account_features(
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """The first play and money of the accounts created in a period; retained means playing."""
-    cohort, read = _cohort(inputs.users, "createdate", cohorts), cohorts.widen(after=horizon_days)
+    cohort, read = cohort_of(inputs.users, "createdate", cohorts), cohorts.widen(after=horizon_days)
     games = inputs.games.where(read.covers("start_time"))
     kinds = named(event_day=day_of("start_time"), prize=F.signum("purse"))
     counts = with_tournament(games, inputs.tournaments, "fee", "purse").groupBy(
         "user_id", "fee", *kinds
     )
-    played = materialize(_aged(cohort, counts.count(), horizon_days))
+    played = materialize(first_days_of(cohort, counts.count(), horizon_days))
     play = [_early_play(played, observed_days), _early_fees(played, observed_days)]
     daily = (
         inputs.ledger.where(read.covers("trans_date"))
@@ -97,7 +98,7 @@ def new_account_features(
         .agg(*named(cef=fees(), won=winnings(), last=last_booking()))
     )
     spending = (
-        _aged(cohort, daily, observed_days)
+        first_days_of(cohort, daily, observed_days)
         .groupBy("user_id")
         .agg(
             *named(
@@ -136,7 +137,7 @@ def _onboarding(events: DataFrame, cohort: DataFrame, observed_days: int) -> Dat
         )
     )
     return (
-        _aged(cohort, daily, observed_days)
+        first_days_of(cohort, daily, observed_days)
         .groupBy("user_id")
         .agg(*(F.sum(step).alias(step) for step in steps))
         .withColumn("used_wallet", flag(F.col("used_wallet") > 0))
@@ -150,7 +151,7 @@ def new_depositor_features(
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Calendar, money and onboarding of a period's first depositors; retained means entering."""
-    cohort = _cohort(inputs.users, "real_money_date", cohorts)
+    cohort = cohort_of(inputs.users, "real_money_date", cohorts)
     read = cohorts.widen(after=horizon_days)
     daily = (
         inputs.ledger.where((is_entry() | is_deposit()) & read.covers("trans_date"))
@@ -166,7 +167,7 @@ def new_depositor_features(
     )
     observed, entered = F.col("age") < observed_days, F.col("entered")
     spending = (
-        _aged(cohort, daily, horizon_days)
+        first_days_of(cohort, daily, horizon_days)
         .groupBy("user_id")
         .agg(
             *named(
@@ -187,7 +188,7 @@ def new_account_sessions(
     inputs: Inputs, cohorts: Period = ALL_TIME, observed_days: int = OBSERVED_DAYS
 ) -> DataFrame:
     """When accounts were created, and their app and game sessions that began in the first days."""
-    cohort = _cohort(inputs.users, "createdate", cohorts)
+    cohort = cohort_of(inputs.users, "createdate", cohorts)
 
     def summarized(sessions: DataFrame, start: str, seconds: str, place: str) -> DataFrame:
         daily = sessions.groupBy("user_id", day_of(start).alias("event_day")).agg(
@@ -200,7 +201,7 @@ def new_account_sessions(
             "first_day": F.min("age") + 1,
             "last_day": F.max("age") + 1,
         }
-        early = _aged(cohort, daily, observed_days).groupBy("user_id")
+        early = first_days_of(cohort, daily, observed_days).groupBy("user_id")
         return early.agg(*(measure.alias(f"{place}_{name}") for name, measure in measures.items()))
 
     parts = [
@@ -236,6 +237,15 @@ def update_first_deposit_features(
     return store_cohorts(ws, name, features, "cohort_day", cohorts)
 
 
+def update_session_features(
+    ws: Workspace, cohorts: Period, observed_days: int = OBSERVED_DAYS
+) -> DataFrame:
+    """Recompute the stored session features of the accounts created in a period."""
+    features = new_account_sessions(ws.inputs, cohorts, observed_days)
+    name = f"registration_session_features_{observed_days}"
+    return store_cohorts(ws, name, features, "cohort_day", cohorts)
+
+
 def registration_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's first seven days of play and money, with the 45-day label."""
     ws = Workspace.scratch(spark, data_dir)
@@ -250,4 +260,4 @@ def first_deposit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registration_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's time of registration and its app and web sessions of the first week."""
-    return new_account_sessions(Inputs(spark, data_dir))
+    return update_session_features(Workspace.scratch(spark, data_dir), ALL_TIME)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.activity.events import device_models
 from cohortkit.functions.columns import ColumnOrName, named
 from cohortkit.functions.text import empty_to_null, without
 from cohortkit.operators.ranking import first_per_key
@@ -44,13 +45,7 @@ def match_hardware(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per device with the facts of the longest catalogue code that its model fits."""
     models = hardware_by_code(catalog)
     facts = [name for name in models.columns if name != "code"]
-    devices = (
-        events.where(F.col("idfv").isNotNull())
-        .select("idfv", "device_model")
-        .distinct()
-        .groupBy("idfv")
-        .agg(F.max("device_model").alias("device_model"))
-    )
+    devices = device_models(events)
     reported = F.substr("device_model", F.instr("device_model", " ") + 1)
     attempts = range(MAX_CHARS_DROPPED + 1)
     for dropped in attempts:

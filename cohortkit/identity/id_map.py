@@ -5,17 +5,17 @@
 may be added late, twice or in any order.
 """
 
-from datetime import date, datetime, time
+from datetime import datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.clock import day_of, wall_time
+from cohortkit.functions.clock import wall_time
 from cohortkit.functions.ids import NOT_AVAILABLE
-from cohortkit.period import RUN_DATE, Period
+from cohortkit.period import RUN_DATE
 from cohortkit.quality.probes import any_rows, enforce
 from cohortkit.sources.scratch import materialize
-from cohortkit.sources.tables import Table, months_of
+from cohortkit.sources.tables import Progress, Table
 from cohortkit.sources.workspace import Workspace
 
 TABLE = "device_id_map"
@@ -28,11 +28,11 @@ def _earliest(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*ids).agg(F.min("first_seen").alias("first_seen"))
 
 
-def id_combinations(events: DataFrame) -> DataFrame:
+def id_combinations(events: DataFrame, *measures: Column) -> DataFrame:
     """The distinct combinations of ids with ``first_seen``; missing ids read 'N/A'."""
-    user_key = F.col("user_id").cast("string").alias("user_key")
-    ids = events.select("idfv", user_key, *ID_TYPES[1:], F.col("event_time").alias("first_seen"))
-    return _earliest(ids.fillna(NOT_AVAILABLE))
+    ids = ["idfv", "user_key", *ID_TYPES[1:]]
+    keyed = events.withColumn("user_key", F.col("user_id").cast("string")).fillna(NOT_AVAILABLE, ids)
+    return keyed.groupBy(*ids).agg(F.min("event_time").alias("first_seen"), *measures)
 
 
 def id_map(combinations: DataFrame) -> DataFrame:
@@ -49,46 +49,54 @@ def sightings_table(ws: Workspace, name: str) -> Table:
     return ws.table(name, month_of="first_seen")
 
 
-def add_sightings(table: Table, sightings: DataFrame, progress: str | None = None) -> Table:
+def add_sightings(table: Table, sightings: DataFrame, progress: Progress = None) -> Table:
     """Merge distinct rows into a table that keeps the earliest ``first_seen`` of each.
 
-    Nothing stored before the earliest new sighting can change, so those months are not
-    rewritten; they only tell which sightings are no news.
+    New rows are appended. Months are rewritten only if a late sighting moves a stored row back.
     """
     if not table.exists():
         return table.overwrite(sightings, progress)
-    sightings = materialize(sightings)
-    (earliest,) = sightings.agg(day_of(F.min("first_seen"))).first()
-    open_months = months_of(Period(earliest or date.max))
-    ids = sightings.drop("first_seen").columns
-    known = table.read(lambda month: not open_months(month)).join(sightings, ids, "left_semi")
-    news = sightings.join(known, ids, "left_anti")
-    return table.replace(
-        _earliest(table.read(open_months).unionByName(news)), open_months, progress
-    )
+    ids, before = sightings.drop("first_seen").columns, F.col("_before")
+    compared = sightings.join(table.read().withColumnRenamed("first_seen", "_before"), ids, "left")
+    news = materialize(compared.where(before.isNull() | (F.col("first_seen") < before)))
+    rows, moved = news.drop("_before"), news.where(before.isNotNull())
+    touched = table.partitions_of(moved.withColumn("first_seen", before))
+    if not any(map(touched, table.partitions())):
+        return table.append(rows, progress)
+    unmoved = table.read(touched).join(moved, ids, "left_anti")
+    return table.replace(rows.unionByName(unmoved), touched, progress)
 
 
 def current_id_map(ws: Workspace) -> DataFrame:
     return ws.table(TABLE).read_or(lambda: id_map(id_combinations(ws.inputs.events)))
 
 
+def unmapped_events(ws: Workspace) -> DataFrame:
+    """The events that the map may lack. More may have come in the last instant that it loaded."""
+    if reached := (ws.table(TABLE).progress() or {}).get("reached"):
+        return ws.inputs.events.where(F.col("received_at") >= wall_time(reached))
+    return ws.inputs.events
+
+
 def update_id_map(ws: Workspace, received_before: datetime | None = None) -> DataFrame:
     """Add the events received since the last run, up to a time or up to the last one.
 
     The map is published together with the time that it has reached, so a stopped run is simply
-    taken up by the next.
+    taken up by the next. A run needs events newer than that, unless it repeats the last run's time.
     """
-    table, events = sightings_table(ws, TABLE), ws.inputs.events
-    if reached := table.progress():
-        events = events.where(F.col("received_at") >= wall_time(reached))
+    table, events = sightings_table(ws, TABLE), unmapped_events(ws)
+    last, run = table.progress() or {}, received_before and str(received_before)
     if received_before:
         events = events.where(F.col("received_at") < wall_time(received_before))
-    enforce(ws, any_rows("new events for the identity map", events))
+    seen = materialize(id_combinations(events, F.max("received_at").cast("string").alias("newest")))
+    if not run or run != last.get("run"):
+        new = seen.where(F.col("newest") > (last.get("reached") or ""))
+        enforce(ws, any_rows("new events for the identity map", new))
 
-    (newest,) = events.agg(F.max("received_at").cast("string")).first()
-    combinations = materialize(id_combinations(events))
+    reached = seen.agg(F.max("newest")).first()[0] or last.get("reached")
+    combinations = seen.drop("newest")
     add_sightings(sightings_table(ws, COMBINATIONS_TABLE), combinations)
-    return add_sightings(table, id_map(combinations), progress=newest).read()
+    return add_sightings(table, id_map(combinations), {"reached": reached, "run": run}).read()
 
 
 def device_id_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import named
-from cohortkit.functions.ids import NOT_AVAILABLE, ZERO_UUID
-from cohortkit.identity.id_map import COMBINATIONS_TABLE
-from cohortkit.operators.joins import null_safe_join, salted_join
+from cohortkit.functions.ids import DEVICE_IDS, NOT_AVAILABLE, ZERO_UUID
+from cohortkit.identity.id_map import COMBINATIONS_TABLE, unmapped_events
+from cohortkit.operators.joins import null_safe_join, salted_join, stack
 from cohortkit.operators.ranking import first_per_key
 from cohortkit.sources.workspace import Workspace
 
-# The ids of a partner's record, from the most to the least preferred.
-DEVICE_IDS = ["idfa", "idfv", "android_id", "adid"]
 _EVENT_IDS = ["idfa", "idfv", "android_id"]
 
 # For each pass and platform: the record's id, and the event column in which it is sought.
@@ -29,15 +27,15 @@ MATCH_PASSES = (
 def phone_directory(ws: Workspace) -> DataFrame:
     """Rows of ``id_type``, ``id`` and a ``synthetic_id`` that some event carried with that id.
 
-    Where the identity job runs, its stored id combinations spare a scan of all events. They
-    do not tell 'N/A' from null, so that placeholder then matches nothing.
+    Where the identity job runs, its stored id combinations stand in for the events that it has
+    loaded. They do not tell 'N/A' from null, so that placeholder then matches nothing.
     """
-    combinations = ws.table(COMBINATIONS_TABLE)
-    seen = ws.inputs.events
+    combinations, seen = ws.table(COMBINATIONS_TABLE), [unmapped_events(ws)]
     if combinations.exists():
-        seen = combinations.read().replace(NOT_AVAILABLE, None)
+        seen.append(combinations.read().replace(NOT_AVAILABLE, None))
     return (
-        seen.where(F.col("synthetic_id").isNotNull())
+        stack(seen)
+        .where(F.col("synthetic_id").isNotNull())
         .select("synthetic_id", *_EVENT_IDS)
         .distinct()
         .unpivot("synthetic_id", _EVENT_IDS, "id_type", "id")

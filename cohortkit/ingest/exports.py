@@ -28,7 +28,7 @@ from cohortkit.ingest.export_feeds import (
 )
 from cohortkit.ingest.rejects import reject_audit
 from cohortkit.operators.joins import stack
-from cohortkit.operators.merge import merge_latest, without_keys
+from cohortkit.operators.merge import without_keys
 from cohortkit.operators.ranking import latest_per_key
 from cohortkit.period import RUN_DATE, Period, add_days
 from cohortkit.session import cached, side_by_side
@@ -117,8 +117,9 @@ def _merge(
         distinct = latest_per_key(rows, feed.columns, _NEWEST)
         return table.append(without_keys(distinct, table.read_like(rows), feed.columns))
     if feed.updated and updated_after:
-        return _merge_recent(table, feed, latest_per_key(rows, key, _NEWEST), run, updated_after)
-    return table.overwrite(merge_latest(table.read_like(rows), rows, key, _NEWEST))
+        batch = latest_per_key(rows, key, _NEWEST)
+        return _merge_recent(table.fold(), feed, batch, run, updated_after)
+    return table.merge(rows, key, _NEWEST)
 
 
 def _merge_recent(

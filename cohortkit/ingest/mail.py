@@ -87,7 +87,7 @@ def typed_records(lines: DataFrame, files: DataFrame, kind: str) -> DataFrame:
 
     loadable = files.where((F.col("kind") == kind) & (F.col("status") == "loaded"))
     return (
-        lines.join(loadable, "file_path")
+        lines.join(loadable, ["file_path", "kind"])
         .where(F.col("position") != F.col("header_position"))
         .withColumn("fields", csv_fields("line"))
         .select(
@@ -102,7 +102,9 @@ def import_mail(ws: Workspace, landing: Location, pattern: str = "*") -> DataFra
 
     Every file is a partition of its kind's table, so loading it again replaces just its rows.
     """
-    lines = materialize(read_ordered_lines(landing, [f"mail/{pattern}"]))
+    named_kind = kind_of(piece("file_path", "/", -1))
+    lines = read_ordered_lines(landing, [f"mail/{pattern}"])
+    lines = materialize(lines.withColumn("kind", F.when(named_kind.isin(*KINDS), named_kind)), "kind")
     files = materialize(inspect_files(lines))
     report = files.drop("header", "header_position")
     reloaded = among(report.where(F.col("status") == "loaded"), "file_name")

@@ -7,10 +7,10 @@ that arrive in varying shapes are declared as ``variant``.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.clock import APP_ZONE, convert_zone
+from cohortkit.functions.clock import APP_ZONE, add_seconds, convert_zone
 from cohortkit.functions.columns import holds, named
 from cohortkit.functions.ids import clean_uuid
 from cohortkit.functions.json_fields import (
@@ -42,6 +42,8 @@ IMPRESSION_SCHEMA = """
 NAME_LENGTH = 80
 SITE_LENGTH = 512
 
+MANIFEST = "manifest.txt"
+DELIVERED_FILE = ["file_path", "landed_at"]
 # The folder that a record was delivered to, and that folder's month.
 SLICE = ["report_folder", "report_month"]
 
@@ -86,12 +88,36 @@ def _report_folder() -> Column:
     return F.left("file_path", F.length("file_path") - F.length(file_name) - 1)
 
 
-def latest_deliveries(lines: DataFrame) -> DataFrame:
+def delivered_files(lines: DataFrame, upload_seconds: int = 0) -> DataFrame:
+    """One row per file, and whether a later delivery into its folder has ``superseded`` it.
+
+    A folder's ``manifest.txt`` lists the file names of its current delivery. Without one, a new
+    delivery begins wherever more than ``upload_seconds`` pass between two files.
+    """
+    name, arrival = F.substring_index("file_path", "/", -1), F.col("landed_at")
+    folder = Window.partitionBy("report_folder")
+    newest_first = folder.orderBy(arrival.desc())
+    ends_delivery = F.lag(arrival).over(newest_first) > add_seconds(arrival, upload_seconds)
+    listed = F.collect_set("listed").over(folder)
+    superseded = F.when(F.size(listed) > 0, ~F.array_contains(listed, name)).otherwise(
+        F.count_if("ends_delivery").over(newest_first) > 0
+    )
+    entry = F.when(name == MANIFEST, F.btrim("line", F.lit(" \r"))).alias("listed")
+    files = (
+        lines.select(*DELIVERED_FILE, entry)
+        .distinct()
+        .withColumn("report_folder", _report_folder())
+        .withColumn("ends_delivery", ends_delivery)
+        .withColumn("superseded", superseded)
+        .where(name != MANIFEST)
+    )
+    # Stored, the short list of files has a known size, which spares the lines a shuffle.
+    return materialize(files.select(*DELIVERED_FILE, "superseded"))
+
+
+def standing_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of each folder's last delivery, which replaces all before it."""
-    lines = lines.withColumn("report_folder", _report_folder())
-    latest = lines.groupBy("report_folder").agg(F.max("landed_at").alias("landed_at"))
-    # Stored, the short list of folders has a known size, which spares the lines a shuffle.
-    return lines.join(materialize(latest), ["report_folder", "landed_at"], "left_semi")
+    return lines.join(files.where("NOT superseded"), DELIVERED_FILE, "left_semi")
 
 
 def flatten_lines(lines: DataFrame, schema: str, columns: list[Column]) -> DataFrame:

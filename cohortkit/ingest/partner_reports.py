@@ -4,7 +4,8 @@ Each import takes the folders that match ``<app>/<platform>/<month>`` and keeps,
 table, the unreadable lines in ``<feed>_rejects`` and the counts in ``<feed>_audit``. A strict
 workspace publishes nothing from an import that has too many rejects.
 
-The files of one delivery must share their modification time, which tells deliveries apart.
+Clicks and impressions are delivered again and again. ``<feed>_files`` records which files a later
+delivery has superseded; see :func:`cohortkit.ingest.partner_records.delivered_files`.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.identity.resolution import DEVICE_IDS, phone_directory, resolve_by_first_id
+from cohortkit.functions.ids import DEVICE_IDS
+from cohortkit.identity.resolution import phone_directory, resolve_by_first_id
 from cohortkit.ingest.partner_records import (
     CLICK_SCHEMA,
     IMPRESSION_SCHEMA,
@@ -21,10 +23,11 @@ from cohortkit.ingest.partner_records import (
     SLICE,
     accepted_rows,
     click_columns,
+    delivered_files,
     flatten_lines,
     impression_columns,
     install_columns,
-    latest_deliveries,
+    standing_lines,
 )
 from cohortkit.ingest.rejects import reject_audit
 from cohortkit.operators.merge import without_keys
@@ -37,6 +40,9 @@ from cohortkit.sources.scratch import materialize
 from cohortkit.sources.tables import Table, among
 from cohortkit.sources.workspace import Workspace
 
+# Files that land within this many seconds of each other are parts of one delivery.
+UPLOAD_SECONDS = 60
+
 
 @dataclass(frozen=True)
 class Report:
@@ -48,7 +54,9 @@ class Report:
     reject_limit: float
 
     def flatten(self, lines: DataFrame) -> DataFrame:
-        return materialize(flatten_lines(lines, self.schema, self.columns()))
+        """The flat rows, stored with a ``line_id`` by which joins can spread identical lines."""
+        rows = flatten_lines(lines, self.schema, self.columns())
+        return materialize(rows.withColumn("line_id", F.monotonically_increasing_id()))
 
     def table(self, ws: Workspace) -> Table:
         return ws.table(f"ad_{self.feed}s", "report_month")
@@ -62,31 +70,42 @@ IMPRESSIONS = Report("impression", IMPRESSION_SCHEMA, impression_columns, reject
 def import_installs(ws: Workspace, landing: Location, folders: str = "*") -> DataFrame:
     """Replace the staged installs with those of the matching folders."""
     rows, _ = _screen(ws, INSTALLS, read_lines(landing, [f"{INSTALLS.feed}/{folders}"]))
-    return ws.table("staged_installs").overwrite(rows.drop(*SLICE)).read()
+    return ws.table("staged_installs").overwrite(rows.drop(*SLICE, "line_id")).read()
 
 
-def import_clicks(ws: Workspace, landing: Location, folders: str = "*") -> DataFrame:
+def import_clicks(
+    ws: Workspace, landing: Location, folders: str = "*", upload_seconds: int = UPLOAD_SECONDS
+) -> DataFrame:
     """Let the last delivery of each matching folder replace that folder's stored clicks."""
-    return _import_slices(ws, landing, CLICKS, folders).drop(*SLICE)
+    return _import_slices(ws, landing, CLICKS, folders, upload_seconds).drop(*SLICE)
 
 
-def import_impressions(ws: Workspace, landing: Location, folders: str = "*") -> DataFrame:
+def import_impressions(
+    ws: Workspace, landing: Location, folders: str = "*", upload_seconds: int = UPLOAD_SECONDS
+) -> DataFrame:
     """Let the last delivery of each matching folder replace that folder's stored impressions."""
-    return _import_slices(ws, landing, IMPRESSIONS, folders).drop(*SLICE, *DEVICE_IDS)
+    stored = _import_slices(ws, landing, IMPRESSIONS, folders, upload_seconds)
+    return stored.drop(*SLICE, *DEVICE_IDS)
 
 
 def archived_clicks(inputs: Inputs) -> DataFrame:
     """The standing clicks of the archived reports, not yet stamped with a phone."""
+    archive = inputs.feed(CLICKS.feed)
     # Archived lines compress so well that their scan has too few tasks for parsing them.
-    lines = latest_deliveries(inputs.feed(CLICKS.feed)).repartition("file_path", "line_no")
-    return accepted_rows(CLICKS.flatten(lines))
+    lines = standing_lines(archive, delivered_files(archive)).repartition("file_path", "line_no")
+    return accepted_rows(CLICKS.flatten(lines)).drop("line_id")
 
 
-def _import_slices(ws: Workspace, landing: Location, report: Report, folders: str) -> DataFrame:
-    lines = latest_deliveries(read_lines(landing, [f"{report.feed}/{folders}"]))
-    rows, delivered = _screen(ws, report, lines)
-    stamped = resolve_by_first_id(rows, phone_directory(ws))
-    return _replace_slices(report.table(ws), stamped, delivered).read()
+def _import_slices(
+    ws: Workspace, landing: Location, report: Report, folders: str, upload_seconds: int
+) -> DataFrame:
+    lines = read_lines(landing, [f"{report.feed}/{folders}"])
+    files = delivered_files(lines, upload_seconds)
+    rows, delivered = _screen(ws, report, standing_lines(lines, files))
+    stamped = resolve_by_first_id(rows, phone_directory(ws)).drop("line_id")
+    stored = _replace_slices(report.table(ws), stamped, delivered)
+    ws.table(f"{report.feed}_files").upsert(files, ["file_path"])
+    return stored.read()
 
 
 def _screen(ws: Workspace, report: Report, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,6 +132,7 @@ def _replace_slices(table: Table, rows: DataFrame, delivered: DataFrame) -> Tabl
 
 
 def _replayed(spark: SparkSession, data_dir: str, report: Report) -> tuple[Workspace, Location]:
+    """The archive landed again. Its times are those of whole deliveries, not of single uploads."""
     ws = Workspace.scratch(spark, data_dir)
     landing = ws.output / "landing"
     replay_lines(ws.inputs.feed(report.feed), landing / report.feed)
@@ -126,9 +146,9 @@ def install_report_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_report_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks of the archived reports, landed again and imported, each with its phone."""
-    return import_clicks(*_replayed(spark, data_dir, CLICKS))
+    return import_clicks(*_replayed(spark, data_dir, CLICKS), upload_seconds=0)
 
 
 def impression_report_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impressions of the archived reports, landed again and imported, each with its phone."""
-    return import_impressions(*_replayed(spark, data_dir, IMPRESSIONS))
+    return import_impressions(*_replayed(spark, data_dir, IMPRESSIONS), upload_seconds=0)

@@ -1,6 +1,7 @@
 """Revenue from ads shown in the apps, and warnings when an ad source falls silent."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from cohortkit.functions.text import TextFormat, piece
 from cohortkit.period import REPORTED, Period
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
+from cohortkit.sources.workspace import Workspace
 
+TABLE = "ad_revenue_daily"
 # Ad formats that earn revenue, and the highest believable price of one impression, if any.
 PRICE_LIMITS = {"Banner": None, "Fullscreen": 2, "Rewarded Video": 2}
 EXPECTED_SOURCES = ("tallgrass", "quillad", "moonbeacon", "pebblecast", "tinwhistle")
@@ -67,6 +70,12 @@ def silent_sources(
     )
 
 
+def update_ad_revenue(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
+    """Recompute the stored ad revenue of some days; by default of the run date."""
+    table, days = ws.table(TABLE, month_of="event_day"), days or Period.day(run_date)
+    return table.replace_days(ad_revenue(ws.inputs.events), "event_day", days).read()
+
+
 def ad_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-app advertising revenue per app, day and source."""
     return ad_revenue(Inputs(spark, data_dir).events)

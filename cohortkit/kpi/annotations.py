@@ -1,16 +1,22 @@
-"""Notes for the daily report, written by people or automatically when revenue seems to drop."""
+"""Notes on an app or on the total in the daily report.
 
+People write ``manual`` notes. Automatic ones mark an app's figures as ``incomplete``, or explain a
+``drop`` in revenue, and go again once they no longer hold.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import named
 from cohortkit.functions.numbers import money_total
 from cohortkit.kpi.report import COMPARABLE_DAYS, WEEKS_BACK, metrics_with_earlier_weeks
-from cohortkit.operators.joins import stack
-from cohortkit.operators.ranking import first_per_key
+from cohortkit.operators.calendar import each_day
+from cohortkit.operators.joins import assemble, stack
 from cohortkit.period import RUN_DATE, Period
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
@@ -18,6 +24,18 @@ from cohortkit.sources.workspace import Workspace
 TABLE = "report_notes"
 DROP = Decimal("-0.05")
 UNUSUALLY_HIGH = Decimal("0.1")
+# An app's day is complete with this share of the day before's phones, and this many the day after.
+COMPLETE_PERCENT, NEXT_DAY_PHONES = 90, 2
+
+_SUBJECT = ["report_date", "level", "name"]
+
+
+class Note(NamedTuple):
+    """A person's note on an app, or on the total if it names none."""
+
+    report_date: date
+    text: str
+    app: str | None = None
 
 
 def _change_against(value: Column, others: list[Column]) -> Column:
@@ -58,31 +76,88 @@ def explain_drops(metrics: DataFrame, days: Period) -> DataFrame:
     )
 
 
-def _as_notes(rows: DataFrame, is_auto: bool) -> DataFrame:
-    stamp = named(is_auto=F.lit(is_auto), created_at=F.current_timestamp())
-    return rows.select("report_date", "annotation", *stamp)
+def incomplete_days(events: DataFrame, apps: DataFrame, days: Period) -> DataFrame:
+    """The apps' days on which phones are missing, or whose next day has not begun to arrive."""
+    keys, read = ["app_name", "event_day"], days.widen(1, 1)
+    phones = events.where(read.covers("event_day")).select(*keys, "synthetic_id").dropna().distinct()
+    grid = apps.select("app_name").distinct().withColumn("event_day", each_day(read))
+    in_order = Window.partitionBy("app_name").orderBy("event_day")
+    sentence = "Figures may be incomplete: %d phones, with %d the day before and %d the day after."
+    return (
+        assemble(grid, [phones.groupBy(*keys).count()], keys)
+        .withColumns({"before": F.lag("count").over(in_order), "after": F.lead("count").over(in_order)})
+        .where(days.covers("event_day"))
+        .where(
+            (F.col("count") * 100 < F.col("before") * COMPLETE_PERCENT)
+            | (F.col("after") < NEXT_DAY_PHONES)
+        )
+        .select(
+            F.col("event_day").alias("report_date"),
+            "app_name",
+            F.format_string(sentence, "count", "before", "after").alias("annotation"),
+        )
+    )
+
+
+def _as_notes(rows: DataFrame, kind: str, position: Column | int = 0) -> DataFrame:
+    """Notes in their stored form. ``position`` orders those that are created at the same time."""
+    app = F.col("app_name") if "app_name" in rows.columns else F.lit(None)
+    return rows.select(
+        "report_date",
+        *named(
+            level=F.when(app.isNull(), "total").otherwise("app"),
+            name=F.coalesce(app, F.lit("all")),
+            kind=F.lit(kind),
+            annotation=F.col("annotation"),
+            created_at=F.current_timestamp(),
+            position=F.lit(position),
+        ),
+    )
+
+
+def _replace_notes(ws: Workspace, days: Period, **kinds: DataFrame) -> None:
+    table, notes = ws.table(TABLE), stack(_as_notes(rows, kind) for kind, rows in kinds.items())
+    kept = table.read_like(notes).where(~(F.col("kind").isin(*kinds) & days.covers("report_date")))
+    table.overwrite(stack([kept, notes]))
 
 
 def annotate_drops(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
-    """Replace the automatic notes of some days, by default of the run date."""
-    days, table = days or Period.day(run_date), ws.table(TABLE)
+    """Replace just the notes on revenue drops of some days, by default of the run date."""
+    days = days or Period.day(run_date)
     drops = materialize(explain_drops(metrics_with_earlier_weeks(ws, days), days))
-    notes = _as_notes(drops, is_auto=True)
-    kept = table.read_like(notes).where(~(F.col("is_auto") & days.covers("report_date")))
-    table.overwrite(stack([kept, notes]))
+    _replace_notes(ws, days, drop=drops)
     return drops
 
 
-def add_note(ws: Workspace, report_date: date, text: str) -> DataFrame:
-    """Store a note written by a person, and return the notes that the report will show."""
-    note = ws.spark.range(1).select(*named(report_date=F.lit(report_date), annotation=F.lit(text)))
-    ws.table(TABLE).append(_as_notes(note, is_auto=False))
+def update_notes(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
+    """Replace all automatic notes of some days, by default of the run date; manual ones stay."""
+    days = days or Period.day(run_date)
+    metrics = materialize(metrics_with_earlier_weeks(ws, days))
+    incomplete = incomplete_days(ws.inputs.events, metrics, days)
+    _replace_notes(ws, days, drop=explain_drops(metrics, days), incomplete=incomplete)
     return notes_to_show(ws)
 
 
-def notes_to_show(ws: Workspace) -> DataFrame:
-    """One note per day: a person's before an automatic one, and then the newest."""
-    return first_per_key(ws.table(TABLE).read(), ["report_date"], ["is_auto", F.desc("created_at")])
+def add_notes(ws: Workspace, notes: Sequence[Note]) -> DataFrame:
+    """Store notes written by people, oldest first, and return those that the report will show."""
+    schema = "position int, report_date date, annotation string, app_name string"
+    rows = ws.spark.createDataFrame([(n, *note) for n, note in enumerate(notes)], schema)
+    ws.table(TABLE).append(_as_notes(rows.coalesce(1), "manual", F.col("position")))
+    return notes_to_show(ws)
+
+
+def add_note(ws: Workspace, report_date: date, text: str, app: str | None = None) -> DataFrame:
+    """Store a person's note on an app or on the total, and return the notes to show."""
+    return add_notes(ws, [Note(report_date, text, app)])
+
+
+def notes_to_show(ws: Workspace, manual_only: bool = False) -> DataFrame:
+    """Per day and subject one of its ``notes``: a person's before an automatic one, then the newest."""
+    is_manual = F.col("kind") == "manual"
+    precedence = F.struct(is_manual, "created_at", "position")
+    shown = {name: F.max_by(name, precedence) for name in ("kind", "annotation")}
+    notes = ws.table(TABLE).read().where(is_manual | (not manual_only))
+    return notes.groupBy(*_SUBJECT).agg(*named(**shown, notes=F.count("*")))
 
 
 def revenue_drop_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Daily metrics per app and per product, kept as a history of versions.
 
 Late data changes past days. Every run therefore appends its days as a new version, which keeps
-on record what each report showed at its time.
+on record what each report showed at its time. Each device's first day is stored as well, so that
+only the very first run reads all events.
 """
 
 from datetime import date
@@ -15,21 +16,26 @@ from cohortkit.functions.clock import day_of
 from cohortkit.functions.columns import named, or_zero
 from cohortkit.functions.numbers import money_total, ratio
 from cohortkit.functions.rules import look_up
+from cohortkit.identity.id_map import add_sightings, sightings_table
 from cohortkit.operators.calendar import active_counts, calendar
-from cohortkit.operators.joins import assemble
+from cohortkit.operators.joins import assemble, stack
 from cohortkit.operators.ranking import latest_per_key
-from cohortkit.period import REPORTED, RUN_DATE, Period
+from cohortkit.period import REPORTED, RUN_DATE, Period, add_days
 from cohortkit.revenue.ledger import fees, is_entry, is_winnings, ledger_day, winnings, with_channel
+from cohortkit.session import side_by_side
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
 APP_HISTORY = "app_daily_metrics_history"
+FIRST_DAYS = "device_first_days"
 MONTH_DAYS = 30
 DAYS_BACK = 7
 RETENTION_DAYS = (1, 7, 30)
 PRODUCTS = {"desktop": "web", "moweb": "web", "app": "app"}
 
+# Stands for a missing device id, so that an app without any stays known.
+_NO_DEVICE = "(none)"
 _APP_DAY = ["app_name", "event_day"]
 _PRODUCT_DAY = ["product", "event_day"]
 
@@ -118,6 +124,21 @@ def latest_version(history: Table, key: list[str]) -> DataFrame:
     return latest_per_key(history.read(), key, ["version"]).drop("version", "run_date", "stored_at")
 
 
+def events_for_metrics(ws: Workspace, days: Period) -> DataFrame:
+    """The events from a month before the days on; of earlier ones, each device's first day.
+
+    The month also counts from the last run, so events up to a month late still move a first day.
+    """
+    first_days = ws.table(FIRST_DAYS)
+    if not first_days.exists():
+        return ws.inputs.events
+    since = add_days(min(days.first, date.fromisoformat(first_days.progress())), -MONTH_DAYS)
+    earlier = first_days.read().withColumnRenamed("first_seen", "event_day")
+    earlier = earlier.replace(_NO_DEVICE, None, "idfv")
+    is_recent = Period(since).covers("event_day")
+    return stack([ws.inputs.events.where(is_recent), earlier.where(~is_recent)])
+
+
 def current_app_metrics(ws: Workspace, days: Period) -> DataFrame:
     """The latest stored metrics of some days or, if one is missing, those derived from events."""
     history = ws.table(APP_HISTORY)
@@ -125,13 +146,21 @@ def current_app_metrics(ws: Workspace, days: Period) -> DataFrame:
         stored = latest_version(history, _APP_DAY).where(days.covers("event_day"))
         if calendar(ws.spark, days, "event_day").join(stored, "event_day", "left_anti").isEmpty():
             return stored
-    return metrics_by_app(ws.inputs.events, days)
+    return metrics_by_app(events_for_metrics(ws, days), days)
 
 
 def update_app_metrics(ws: Workspace, run_date: date, days_back: int = DAYS_BACK) -> DataFrame:
     """Append the app metrics of the run date and some days before; return the latest of all."""
-    rows = metrics_by_app(ws.inputs.events, Period.ending(run_date, days_back + 1))
-    return latest_version(append_version(ws.table(APP_HISTORY), rows, run_date), _APP_DAY)
+    days = Period.ending(run_date, days_back + 1)
+    events = events_for_metrics(ws, days)
+    devices = events.fillna(_NO_DEVICE, "idfv").groupBy("app_name", "idfv")
+    first_days = devices.agg(F.min("event_day").alias("first_seen"))
+    history, _ = side_by_side(
+        ws.spark,
+        lambda: append_version(ws.table(APP_HISTORY), metrics_by_app(events, days), run_date),
+        lambda: add_sightings(sightings_table(ws, FIRST_DAYS), first_days, str(run_date)),
+    )
+    return latest_version(history, _APP_DAY)
 
 
 def update_product_metrics(ws: Workspace, run_date: date, days_back: int = DAYS_BACK) -> DataFrame:

@@ -11,11 +11,10 @@ from cohortkit.functions.numbers import money, ratio, relative_change
 from cohortkit.functions.rules import look_up
 from cohortkit.ingest.budget import parse_budget
 from cohortkit.kpi.ads import ad_revenue
-from cohortkit.kpi.apps import RETENTION_DAYS, append_version, current_app_metrics, latest_version
+from cohortkit.kpi.apps import RETENTION_DAYS, append_version, current_app_metrics
 from cohortkit.operators.calendar import day_window, fill_days
 from cohortkit.operators.joins import assemble
 from cohortkit.period import FIRST_DAY, RUN_DATE, Period, add_days
-from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.workspace import Workspace
 
 STUDIOS = {"ARENA": "cash", "SPRINT": "cash"}
@@ -144,16 +143,64 @@ def metrics_with_earlier_weeks(ws: Workspace, days: Period) -> DataFrame:
     return current_app_metrics(ws, days.widen(before=max(WEEKS_BACK)))
 
 
+def weekly_history(metrics: DataFrame, days: Period) -> DataFrame:
+    """Each app's bookings of a day beside those of the same weekday in the four weeks before."""
+    earlier = same_weekdays("bookings", "app_name")
+    return metrics.select(
+        "app_name", F.col("event_day").alias("report_date"), "bookings",
+        *(money(value).alias(f"bookings_{n}_days_ago") for n, value in earlier.items()),
+    ).where(days.covers("report_date"))
+
+
+def _publish(ws: Workspace, history: str, rows: DataFrame, run_date: date) -> DataFrame:
+    """Append a part of the report to its history, and return that version as stored."""
+    table = append_version(ws.table(history), rows, run_date)
+    return table.read().where(F.col("version") == table.version()).select(*rows.columns)
+
+
 def update_weekday_report(
     ws: Workspace, run_date: date, days: Period | None = None, studios: Mapping[str, str] = STUDIOS
 ) -> DataFrame:
     """Append the report of some days, by default of the run date, to the report history."""
     days = days or Period.day(run_date)
     rows = weekday_comparison(by_unit(metrics_with_earlier_weeks(ws, days), studios), days)
-    history = append_version(ws.table("kpi_report_history"), rows, run_date)
-    return latest_version(history, ["report_date", *_UNIT, "metric"]).where(
-        days.covers("report_date")
+    return _publish(ws, "kpi_report_history", rows, run_date)
+
+
+def update_rate_report(
+    ws: Workspace, run_date: date, days: Period | None = None, studios: Mapping[str, str] = STUDIOS
+) -> DataFrame:
+    """Append the payer and retention rates of some days, by default of the run date."""
+    days = days or Period.day(run_date)
+    rows = rate_comparison(by_unit(metrics_with_earlier_weeks(ws, days), studios), days)
+    return _publish(ws, "kpi_rate_history", rows, run_date)
+
+
+def update_weekly_history(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
+    """Append the five-week bookings of some days, by default of the run date."""
+    days = days or Period.day(run_date)
+    rows = weekly_history(metrics_with_earlier_weeks(ws, days), days)
+    return _publish(ws, "kpi_weekly_history", rows, run_date)
+
+
+def update_month_to_date(ws: Workspace, run_date: date) -> DataFrame:
+    """Append the month-to-date bookings for each day of the run date's month up to it."""
+    days, budget = Period(run_date.replace(day=1), run_date), parse_budget(ws.inputs.feed("budget"))
+    metrics = current_app_metrics(ws, days.widen(before=31))
+    rows = month_to_date(metrics, budget, days, "bookings", "forecast_iap")
+    return _publish(ws, "bookings_to_date_history", rows, run_date)
+
+
+def update_ads_to_date(ws: Workspace, run_date: date) -> DataFrame:
+    """Append the month-to-date ad revenue for each day of the run date's month up to it."""
+    days, budget = Period(run_date.replace(day=1), run_date), parse_budget(ws.inputs.feed("budget"))
+    events = ws.inputs.events.where(days.widen(before=31).covers("event_day"))
+    earned = ad_revenue(events).groupBy("app_name", "event_day").agg(
+        F.sum("revenue").alias("revenue")
     )
+    daily = fill_days(earned, ["app_name"], "event_day", days)
+    rows = month_to_date(daily, budget, days, "revenue", "forecast_ad")
+    return _publish(ws, "ad_revenue_to_date_history", rows, run_date)
 
 
 def kpi_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,42 +212,23 @@ def kpi_rate_report(
     spark: SparkSession, data_dir: str, days: Period = COMPARABLE_DAYS
 ) -> DataFrame:
     """Payer and retention rates per app, studio and company against the last four weeks."""
-    metrics = metrics_with_earlier_weeks(Workspace.scratch(spark, data_dir), days)
-    return rate_comparison(by_unit(metrics), days)
+    return update_rate_report(Workspace.scratch(spark, data_dir), RUN_DATE, days)
 
 
 def kpi_weekly_history(
     spark: SparkSession, data_dir: str, days: Period = COMPARABLE_DAYS
 ) -> DataFrame:
     """Each app's bookings of a day beside those of the same weekday in the four weeks before."""
-    earlier = same_weekdays("bookings", "app_name")
-    return (
-        metrics_with_earlier_weeks(Workspace.scratch(spark, data_dir), days)
-        .select(
-            "app_name", F.col("event_day").alias("report_date"), "bookings",
-            *(money(value).alias(f"bookings_{n}_days_ago") for n, value in earlier.items()),
-        )
-        .where(days.covers("report_date"))
-    )
+    return update_weekly_history(Workspace.scratch(spark, data_dir), RUN_DATE, days)
 
 
 def kpi_month_to_date(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Month-to-date bookings per app for each day of the run date's month up to it."""
-    ws = Workspace.scratch(spark, data_dir)
-    days = Period(run_date.replace(day=1), run_date)
-    metrics = current_app_metrics(ws, days.widen(before=31))
-    budget = parse_budget(ws.inputs.feed("budget"))
-    return month_to_date(metrics, budget, days, "bookings", "forecast_iap")
+    return update_month_to_date(Workspace.scratch(spark, data_dir), run_date)
 
 
 def ad_revenue_month_to_date(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Month-to-date ad revenue per app that shows ads, for each day of the run date's month."""
-    inputs, days = Inputs(spark, data_dir), Period(run_date.replace(day=1), run_date)
-    events = inputs.events.where(days.widen(before=31).covers("event_day"))
-    earned = ad_revenue(events).groupBy("app_name", "event_day").agg(
-        F.sum("revenue").alias("revenue")
-    )
-    daily = fill_days(earned, ["app_name"], "event_day", days)
-    return month_to_date(daily, parse_budget(inputs.feed("budget")), days, "revenue", "forecast_ad")
+    return update_ads_to_date(Workspace.scratch(spark, data_dir), run_date)

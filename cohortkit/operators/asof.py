@@ -1,10 +1,10 @@
 """Look up, for each probe row, what its key's facts amounted to at the probe's time."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortkit.functions.clock import HOUR, slot_of
-from cohortkit.operators.joins import HOT_KEY_ROWS, stack
+from cohortkit.operators.joins import HOT_KEY_ROWS, salted_join, stack
 from cohortkit.operators.sessions import Measures, reduced
 from cohortkit.sources.scratch import materialize
 
@@ -29,41 +29,52 @@ def running_lookup(
     Probes and facts are never paired. They are sorted together within short slots of time,
     and each slot starts from one carried row that sums up all earlier slots. A hot key is
     thereby spread over its slots; only its one-row-per-slot summary meets in one task.
+
+    A burst that crowds one slot is reduced to one fact and one probe per instant and cut into
+    slots of a second. There is at most one such slot per ``crowded_rows`` rows, and usually none.
     """
-    slot = slot_of("_time", slot_seconds) * (-1 if forward else 1)
+    in_slot, instant, result = [*keys, "_slot"], [*keys, "_time"], [*probes.columns, *measures]
+
+    def slot(seconds: int) -> Column:
+        return slot_of("_time", seconds) * (-seconds if forward else seconds)
 
     def on_timeline(rows: DataFrame, time: str, is_probe: bool) -> DataFrame:
         marked = rows.withColumns({"_time": F.col(time), "_probe": F.lit(is_probe)})
-        return marked.withColumn("_slot", slot)
+        return marked.withColumn("_slot", slot(slot_seconds))
+
+    def summaries(timeline: DataFrame) -> DataFrame:
+        sizes = [F.count("*").alias("_rows"), F.max("_probe").alias("_probed")]
+        return materialize(timeline.groupBy(*in_slot).agg(*sizes, *reduced(measures)))
+
+    def answered(timeline: DataFrame, slots: DataFrame) -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+        carried = _over(slots, measures, earlier).where("_probed").select(*in_slot, *measures)
+        carried_first = F.col("_probe").isNotNull()
+        in_time = F.desc("_time") if forward else F.asc("_time")
+        at_equal_times = F.desc("_probe") if strict else F.asc("_probe")
+        so_far = (
+            Window.partitionBy(*in_slot)
+            .orderBy(carried_first, in_time, at_equal_times)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return _over(stack([timeline, carried]), measures, so_far).where("_probe")
 
-    in_slot, instant = [*keys, "_slot"], [*keys, "_slot", "_time", "_probe"]
-    asked = on_timeline(probes, probe_time, True)
     known = on_timeline(facts.dropna(subset=[*keys, fact_time]), fact_time, False)
-    known = known.select(*instant, *measures)
-    slots = materialize(
-        stack([known, asked])
-        .groupBy(*in_slot)
-        .agg(F.count("*").alias("_rows"), F.max("_probe").alias("_probed"), *reduced(measures))
-    )
-
-    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = _over(slots, measures, earlier).where("_probed").select(*in_slot, *measures)
-
-    # A flood of copies of one fact shares one slot, so crowded slots are first reduced per
-    # instant. There is at most one such slot per ``crowded_rows`` rows, and usually none.
-    crowded = F.broadcast(slots.where(F.col("_rows") > crowded_rows).select(*in_slot))
-    thinned = known.join(crowded, in_slot, "left_semi").groupBy(*instant).agg(*reduced(measures))
-    timeline = stack([known.join(crowded, in_slot, "left_anti"), thinned, asked, carried])
-
-    carried_first = F.col("_probe").isNotNull()
-    in_time = F.desc("_time") if forward else F.asc("_time")
-    at_equal_times = F.desc("_probe") if strict else F.asc("_probe")
-    so_far = (
-        Window.partitionBy(*in_slot)
-        .orderBy(carried_first, in_time, at_equal_times)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return _over(timeline, measures, so_far).where("_probe").select(*probes.columns, *measures)
+    # Once stored, a probe's number is stable and lets a join spread identical probes.
+    asked = on_timeline(probes, probe_time, True).withColumn("_number", F.monotonically_increasing_id())
+    timeline = materialize(stack([known.select(*instant, "_slot", "_probe", *measures), asked]))
+    slots = summaries(timeline)
+    crowded = F.broadcast(slots.where(F.col("_rows") > crowded_rows).select(*in_slot).dropna())
+    if crowded.isEmpty():
+        return answered(timeline, slots).select(*result)
+
+    calm, burst = (timeline.join(crowded, in_slot, how) for how in ("left_anti", "left_semi"))
+    instants = burst.groupBy(*instant, "_probe").agg(*reduced(measures)).withColumn("_slot", slot(1))
+    thinned = materialize(stack([calm, instants]))
+    answers, stands_in = materialize(answered(thinned, summaries(thinned))), F.col("_number").isNull()
+    shared = answers.where(stands_in).select(*instant, *measures)
+    in_burst = salted_join(burst.where("_probe").drop(*measures), shared, instant)
+    return stack([answers.where(~stands_in), in_burst]).select(*result)
 
 
 def _over(rows: DataFrame, measures: Measures, window: WindowSpec) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import ColumnOrName, named, or_zero
-from cohortkit.operators.joins import null_safe_join
+from cohortkit.operators.joins import HOT_KEY_ROWS, null_safe_join
 from cohortkit.sources.scratch import materialize
 
 
@@ -47,6 +47,28 @@ def running_totals(
     )
 
 
+def numbered(
+    rows: DataFrame,
+    by: list[str],
+    order: list[ColumnOrName],
+    name: str,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Number each group's rows from 1: in a plain window, unless the group is too large for one.
+
+    The list of such groups is broadcast; it has at most one row per ``hot_key_rows`` rows.
+    """
+    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
+    sizes = rows.groupBy(*by).count()
+    hot = F.broadcast(materialize(sizes.where(F.col("count") > hot_key_rows).select(*by)))
+    if hot.isEmpty():
+        return rows.withColumn(name, number)
+    small, large = (null_safe_join(rows, hot, by, how) for how in ("left_anti", "left_semi"))
+    return small.withColumn(name, number).union(
+        running_totals(large, by, order, **{name: F.lit(1)}).drop(f"{name}_total")
+    )
+
+
 def order_statistics(rows: DataFrame, by: list[str], value: str, **positions: Column) -> DataFrame:
     """Per group, the values at the given positions among its sorted non-null values.
 

@@ -40,7 +40,7 @@ STAGES: dict[str, Callable[[Workspace], DataFrame]] = {
 
 def run_acquisition(ws: Workspace, run_date: date, last_stage: int = len(STAGES)) -> DataFrame:
     """Build the run date's unfinished acquisition tables up to a stage, and return the run log."""
-    ws = replace(ws, output=ws.output / "acquisition" / str(run_date))
+    ws = replace(ws, prefix=f"acquisition/{run_date}/")
     ws.inputs.validate(INPUTS)
     run_log = ws.table("run_log")
     finished = dict(run_log.read().select("stage", "attempt").collect()) if run_log.exists() else {}

@@ -8,33 +8,37 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-import cohortkit
 from cohortkit.acquisition import (
     attribution,
+    casual,
+    channels,
     clicks,
     funnel,
     installs,
     lifetime_value,
     networks,
+    placements,
     refresh,
+    returns,
     rollups,
     spend,
     summary,
 )
 from cohortkit.activity import cash_events, daily, session_merge, sessions, sketches
 from cohortkit.audiences.feeds import publish_audience
-from cohortkit.features import churn, observation, preferences, retention
-from cohortkit.features.installs import update_value_features
+from cohortkit.features import churn, observation, preferences, retention, titles
+from cohortkit.features.installs import update_profile_features, update_value_features
 from cohortkit.identity import hardware, id_map
 from cohortkit.ingest import exports, mail, partner_reports
 from cohortkit.ingest.spend import import_spend
-from cohortkit.kpi import annotations, apps, cash, report
+from cohortkit.kpi import ads, annotations, apps, cash, report
 from cohortkit.plans.acquisition_run import run_acquisition
-from cohortkit.plans.housekeeping import list_retired_folders
-from cohortkit.privacy import erasure
+from cohortkit.plans.housekeeping import list_retired_folders, list_scratch_folders
+from cohortkit.plans.kpi_run import run_kpi_report
+from cohortkit.privacy import audit, erasure
 from cohortkit.quality import arrival, publishing
-from cohortkit.revenue import entries, game_stats, partners, user_days
-from cohortkit.scoring import predictions, segments
+from cohortkit.revenue import entries, fraud, game_stats, partners, user_days
+from cohortkit.scoring import imported, predictions, segments
 from cohortkit.streaming import events
 from cohortkit.streaming.exports import follow_exports
 
@@ -49,6 +53,7 @@ JOBS: dict[str, list[Callable]] = {
         partner_reports.import_clicks,
         partner_reports.import_impressions,
         import_spend,
+        imported.import_scores,
     ],
     "arrival checks": [
         arrival.check_gates,
@@ -75,6 +80,7 @@ JOBS: dict[str, list[Callable]] = {
         user_days.update_user_day_game,
         game_stats.update_game_stats,
         partners.export_statements,
+        fraud.update_fraud_alerts,
     ],
     "acquisition": [
         networks.update_network_aliases,
@@ -84,15 +90,21 @@ JOBS: dict[str, list[Callable]] = {
         clicks.stamp_last_clicks,
         attribution.update_attribution,
         summary.update_device_summary,
+        channels.update_channel_cohorts,
+        casual.update_casual_cohorts,
+        placements.update_device_sources,
         refresh.rebuild_device_totals,
         refresh.refresh_device_totals,
         rollups.update_campaign_roas,
+        placements.update_placement_roas,
         rollups.update_install_rollup,
         rollups.update_payer_retention,
         rollups.update_predicted_value,
         spend.update_spend_rollup,
         spend.update_daily_cpi,
+        returns.update_return_report,
         funnel.update_funnel,
+        funnel.update_value_curve,
         lifetime_value.update_value_by_age,
         run_acquisition,
     ],
@@ -101,17 +113,28 @@ JOBS: dict[str, list[Callable]] = {
         cash.update_kpi_by_channel,
         apps.update_app_metrics,
         apps.update_product_metrics,
+        ads.update_ad_revenue,
         publishing.check_metric_drops,
         publishing.check_forecasts,
         report.update_weekday_report,
+        report.update_rate_report,
+        report.update_weekly_history,
+        report.update_month_to_date,
+        report.update_ads_to_date,
+        annotations.update_notes,
         annotations.annotate_drops,
         annotations.add_note,
+        run_kpi_report,
     ],
     "features and scores": [
         churn.update_churn_features,
+        churn.update_churn_history,
         retention.update_registration_features,
+        retention.update_session_features,
+        titles.update_title_features,
         retention.update_first_deposit_features,
         update_value_features,
+        update_profile_features,
         observation.update_observation_features,
         preferences.update_play_preferences,
         predictions.train_churn_model,
@@ -129,7 +152,9 @@ JOBS: dict[str, list[Callable]] = {
         erasure.erase_requested,
         erasure.mask_requested_events,
         erasure.erase_requested_phones,
+        audit.audit_identifiers,
         list_retired_folders,
+        list_scratch_folders,
     ],
     "streams": [
         events.follow_sessions,
@@ -140,12 +165,17 @@ JOBS: dict[str, list[Callable]] = {
         follow_exports,
     ],
 }
+REPORT_PACKAGES = (
+    "acquisition", "activity", "audiences", "features", "identity", "ingest", "kpi",
+    "plans", "privacy", "quality", "revenue", "scoring", "streaming",
+)
 
 
 @cache
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All public functions of ``(spark, data_dir)``: whole results that need no output folder."""
-    names = (found.name for found in pkgutil.walk_packages(cohortkit.__path__, "cohortkit."))
+    packages = (importlib.import_module(f"cohortkit.{name}") for name in REPORT_PACKAGES)
+    names = (m.name for p in packages for m in pkgutil.iter_modules(p.__path__, f"{p.__name__}."))
     return {
         name: function
         for module in map(importlib.import_module, names)

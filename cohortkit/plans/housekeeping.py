@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from cohortkit.sources.scratch import application_folders
 from cohortkit.sources.workspace import Workspace
 
 
@@ -9,11 +10,23 @@ def list_retired_folders(ws: Workspace) -> DataFrame:
     """Export the paths of all replaced, expired and abandoned data in the output folder.
 
     No job deletes anything, since a reader may still be using an earlier version. Erased
-    personal data is gone for good only once these folders have been removed.
+    personal data is gone for good only once these folders have been removed, and with them those
+    of :func:`list_scratch_folders`, which are exported at the same time.
     """
-    found = [path for depth in ("*", "*/*/*") for path in ws.output.glob(f"{depth}/versions")]
-    tables = [path.removesuffix("/versions") for path in found]
+    tables = ws.table_names()
     retired = [(name, folder) for name in tables for folder in ws.table(name).retired_folders()]
     listing = ws.spark.createDataFrame(retired, "table string, folder string")
     ws.export_csv(listing, "retired_folders")
+    list_scratch_folders(ws)
+    return listing
+
+
+def list_scratch_folders(ws: Workspace) -> DataFrame:
+    """Export the folders of intermediate results, which may hold personal ids, one per application.
+
+    Each can be removed once its application has ended; ``last_written`` tells how old it is.
+    """
+    found = [(folder.path, folder.modified()) for folder in application_folders(ws.spark)]
+    listing = ws.spark.createDataFrame(found, "folder string, last_written timestamp")
+    ws.export_csv(listing, "scratch_folders")
     return listing

@@ -4,15 +4,18 @@
 storage until retention removes them; ``list_retired_folders`` names them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import all_of
+from cohortkit.functions.columns import all_of, any_of
 from cohortkit.functions.ids import is_real_id
-from cohortkit.operators.joins import assemble, salted_join
+from cohortkit.identity.id_map import id_combinations, id_map
+from cohortkit.operators.joins import assemble, salted_join, stack
 from cohortkit.operators.merge import without_keys
-from cohortkit.privacy.rules import phones_devices
-from cohortkit.privacy.stages import STAGES, EraseIds, MaskEvents, Stage
+from cohortkit.privacy.rules import Targets, phones_devices
+from cohortkit.privacy.stages import EVENTS, ID_MAP, STAGES, Stage
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
@@ -28,55 +31,64 @@ def _waiting_for(stage: Stage, requests: DataFrame) -> DataFrame:
     return requests.where(stage.is_pending()).select("user_id")
 
 
-def _affected_rows(stage: Stage, requests: DataFrame, devices: DataFrame) -> DataFrame:
+def _affected_rows(ws: Workspace, stage: Stage, requests: DataFrame, owned: Targets) -> DataFrame:
     """Per requester for whom the stage is pending, the number of rows that it will touch."""
-    counts = stage.rows.groupBy(stage.owner()).count()
+    owners = stage.owners(ws.inputs, owned)
+    counts = owners.groupBy(*owners.columns).count()
     if "idfv" in counts.columns:
-        counts = salted_join(devices, counts.join(devices, "idfv", "left_semi"), ["idfv"])
+        counts = salted_join(owned.rows, counts.join(owned.rows, "idfv", "left_semi"), ["idfv"])
     pending = counts.join(_waiting_for(stage, requests), "user_id", "left_semi")
     return pending.groupBy("user_id").agg(F.sum("count").alias(stage.count))
 
 
-def erase_requested(ws: Workspace) -> DataFrame:
+def erase_requested(
+    ws: Workspace, accounts: Column | None = None, stages: Sequence[Stage] = STAGES
+) -> DataFrame:
     """Run the pending stages of all open requests, and return each request's outcome.
 
-    New requests are first recorded with their counts, which are thus taken before any change.
+    New requests are first recorded with their counts, which come from the unchanged inputs. A run
+    may be limited to the ``accounts`` that meet a condition, and to some stages; a request is
+    closed once none of its stages is pending.
     """
-    table, stages = ws.table(REQUESTS_TABLE), [stage(ws) for stage in STAGES]
-    requests = materialize(requests_of(ws.inputs.users))
+    table, users = ws.table(REQUESTS_TABLE), ws.inputs.users
+    everyone = requests_of(users)
+    requests = materialize(everyone if accounts is None else requests_of(users.where(accounts)))
     sightings = ws.inputs.events.where(is_real_id("idfv")).select("user_id", "idfv").distinct()
-    devices = materialize(sightings.join(requests, "user_id", "left_semi"))
+    owned = Targets.of(everyone.select("user_id").join(sightings, "user_id", "left"))
 
     new = without_keys(requests, table.read_like(requests), ["user_id", "ticket_no"])
-    counts = (_affected_rows(stage, new, devices) for stage in stages)
+    counts = (_affected_rows(ws, stage, new, owned) for stage in STAGES)
     table.upsert(assemble(new, counts, ["user_id"]), ["user_id"])
 
     for stage in stages:
         state = table.read()
-        users = _waiting_for(stage, state)
-        if not users.isEmpty():
-            stage.erase(users, devices.join(users, "user_id").select("idfv"))
+        waiting = _waiting_for(stage, state)
+        if count := waiting.count():
+            stage.erase(ws, Targets(waiting.join(owned.rows, "user_id", "left"), count + owned.size))
             done = F.when(stage.is_pending(), "completed").otherwise(F.col(stage.field))
             table.overwrite(state.withColumn(stage.field, done))
 
-    complete = all_of(F.col(stage.field) == "completed" for stage in stages)
-    outcome = F.when(complete, "success").otherwise("failed")
-    status = F.when(F.col("status") == "initiated", outcome).otherwise(F.col("status"))
-    closed = table.overwrite(table.read().withColumn("status", status)).read()
-    return closed.select("user_id", "status", *(stage.count for stage in stages))
+    complete = all_of(F.col(stage.field) == "completed" for stage in STAGES)
+    closes = (F.col("status") == "initiated") & ~any_of(stage.is_pending() for stage in STAGES)
+    status = F.when(closes, F.when(complete, "success").otherwise("failed"))
+    closed = table.overwrite(table.read().withColumn("status", status.otherwise(F.col("status"))))
+    return closed.read().select("user_id", "status", *(stage.count for stage in STAGES))
 
 
 def mask_requested_events(ws: Workspace) -> DataFrame:
     """Mask the stored events of the users whose request still waits for that."""
-    stage = MaskEvents(ws)
-    return stage.erase(_waiting_for(stage, requests_of(ws.inputs.users))).read()
+    users = _waiting_for(EVENTS, requests_of(ws.inputs.users))
+    return EVENTS.erase(ws, Targets.of(users.withColumn("idfv", F.lit(None).cast("string")))).read()
 
 
 def erase_requested_phones(ws: Workspace) -> DataFrame:
-    """Erase waiting requesters from the identity map, with all devices of their phones."""
-    stage = EraseIds(ws)
-    users = _waiting_for(stage, requests_of(ws.inputs.users))
-    return stage.erase(users, phones_devices(stage.rows, users)).read()
+    """Erase waiting requesters from the identity map, with all devices of their phones.
+
+    The devices are traced in the events, since the stored map may lack the latest logins.
+    """
+    users = _waiting_for(ID_MAP, requests_of(ws.inputs.users))
+    devices = phones_devices(materialize(id_map(id_combinations(ws.inputs.events))), users)
+    return ID_MAP.erase(ws, Targets.of(stack([users, devices]))).read()
 
 
 def privacy_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

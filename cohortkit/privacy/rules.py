@@ -1,12 +1,15 @@
-"""What erasure does to each kind of table. Every rule can be applied twice without harm."""
+"""What erasure does to each stored table. Every rule can be applied twice without harm."""
+
+from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.ids import ZERO_UUID, installed_device
-from cohortkit.identity.resolution import DEVICE_IDS
+from cohortkit.functions.columns import holds
+from cohortkit.functions.ids import DEVICE_IDS, ZERO_UUID, installed_device
 from cohortkit.operators.joins import salted_join
 from cohortkit.sources.scratch import materialize
 
@@ -14,79 +17,113 @@ from cohortkit.sources.scratch import materialize
 BROADCAST_KEYS = 1_000_000
 
 
-def _marked(rows: DataFrame, key: Column, targets: DataFrame) -> DataFrame:
-    """Add ``_hit``, which is not null where the key is among the one-column targets."""
-    keys = materialize(targets.toDF("_key").dropna().distinct()).withColumn("_hit", F.lit(True))
-    keyed = rows.withColumn("_key", key)
-    if keys.count() <= BROADCAST_KEYS:
-        return keyed.join(F.broadcast(keys), "_key", "left")
-    return salted_join(keyed, keys, ["_key"], "left")
-
+@dataclass(frozen=True)
+class Targets:
+    """At most ``size`` stored rows of ids, such as ``user_id`` and ``idfv``; any may be null."""
 
-def erase_rows(rows: DataFrame, key: Column, targets: DataFrame) -> DataFrame:
-    """The rows whose key is not among the targets."""
-    return _marked(rows, key, targets).where(F.col("_hit").isNull()).select(*rows.columns)
+    rows: DataFrame
+    size: int
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> Targets:
+        stored = materialize(rows.distinct())
+        return cls(stored, stored.count())
 
-def mask_rows(
-    rows: DataFrame, key: Column, targets: DataFrame, masks: Mapping[str, Column]
-) -> DataFrame:
-    """All rows, with the masks in place of their columns where the key is among the targets."""
-    masked = {
-        name: F.when(F.col("_hit"), mask).otherwise(F.col(name)) for name, mask in masks.items()
-    }
-    return _marked(rows, key, targets).withColumns(masked).select(*rows.columns)
+    def mark(self, rows: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+        """Add ``_hit``: whether one of a row's keys is among the targets' column of that name."""
+        marked = rows.withColumn("_hit", F.lit(False))
+        for name, key in keys.items():
+            known = self.rows.select(F.col(name).alias("_key"), F.lit(True).alias("_known"))
+            keyed, known = marked.withColumn("_key", key), known.dropna().distinct()
+            if self.size <= BROADCAST_KEYS:
+                keyed = keyed.join(F.broadcast(known), "_key", "left")
+            else:
+                keyed = salted_join(keyed, known, ["_key"], "left")
+            marked = keyed.select(*rows.columns, holds(F.col("_hit") | F.col("_known")).alias("_hit"))
+        return marked
 
 
-def mask_events(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Blank the users' device ids and name, and the attributes that hold what they typed."""
+@dataclass(frozen=True)
+class Rule:
+    """Rows whose ``keys`` name a target are deleted or, if there are ``masks``, masked."""
 
-    def cleared_in(event_name: str, attribute: str) -> Column:
-        return F.when(F.col("event_name") != event_name, F.col(attribute))
+    keys: Mapping[str, Column]
+    masks: Mapping[str, Column] | None = None
 
-    masks = {
-        "idfv": F.lit(ZERO_UUID),
-        "idfa": F.lit(ZERO_UUID),
-        "user_name": F.lit(None),
-        "str_attr1": cleared_in("registerBegin", "str_attr1"),
-        "str_attr2": cleared_in("clientError", "str_attr2"),
-    }
-    return mask_rows(events, F.col("user_id"), users.select("user_id"), masks)
+    def affected(self, rows: DataFrame, targets: Targets) -> DataFrame:
+        return targets.mark(rows, self.keys).where("_hit").drop("_hit")
 
-
-def mask_installs(installs: DataFrame, devices: DataFrame) -> DataFrame:
-    """Keep the devices' installs for the campaign counts, but without any device id."""
-    masks = dict.fromkeys(DEVICE_IDS, F.lit(None))
-    return mask_rows(installs, installed_device(), devices.select("idfv"), masks)
+    def apply(self, rows: DataFrame, targets: Targets) -> DataFrame:
+        marked, hit = targets.mark(rows, self.keys), F.col("_hit")
+        if self.masks is None:
+            return marked.where(~hit).drop("_hit")
+        masked = {n: F.when(hit, mask).otherwise(F.col(n)) for n, mask in self.masks.items()}
+        return marked.withColumns(masked).drop("_hit")
 
 
 def _id_of_type(id_type: str) -> Column:
     return F.when(F.col("id_type") == id_type, F.col("id"))
 
 
-def _user_ids_as_text(users: DataFrame) -> DataFrame:
-    return users.select(F.col("user_id").cast("string").alias("id"))
+def rules_of(stage: str) -> dict[str, Rule]:
+    """The tables that a stage of an erasure request answers for, each with its rule."""
+
+    def cleared_in(event_name: str, attribute: str) -> Column:
+        return F.when(F.col("event_name") != event_name, F.col(attribute))
+
+    def each(rule: Rule, *tables: str) -> dict[str, Rule]:
+        return dict.fromkeys(tables, rule)
+
+    user, device = {"user_id": F.col("user_id")}, {"idfv": F.col("idfv")}
+    zero, null = F.lit(ZERO_UUID), F.lit(None)
+    match stage:
+        case "events_stage":
+            # These two attributes hold what the user typed.
+            typed = {
+                "str_attr1": cleared_in("registerBegin", "str_attr1"),
+                "str_attr2": cleared_in("clientError", "str_attr2"),
+            }
+            return each(Rule(user, {"idfv": zero, "idfa": zero, "user_name": null, **typed}), "events_client")
+        case "devices_stage":
+            return (
+                each(Rule(user), "cash_events")
+                | each(Rule(device), "device_sessions", "merged_sessions", "live_sessions")
+                | each(Rule(device), "device_day", "device_lifetime")
+                | each(Rule(user, {"idfv": zero}), "entry_device_asof", "entry_net_revenue")
+            )
+        case "account_stage":
+            is_about_user = ~F.col("rule").endswith("_prize")
+            alerted = {"user_id": F.when(is_about_user, F.col("subject_id"))}
+            return (
+                each(Rule(user), "client_combos")
+                | each(Rule(user, {"display_name": null}), "user_aux", "user_aux_history")
+                | each(Rule(alerted, {"subject_name": null, "email": null}), "fraud_alerts")
+            )
+        case "ads_stage":
+            # Installs stay for the campaign counts, but without any device id.
+            installs = Rule({"idfv": installed_device()}, dict.fromkeys(DEVICE_IDS, null))
+            return (
+                each(installs, "ad_partner_installs", "ranked_installs")
+                | each(installs, "attributed_installs", "unattributed_installs")
+                | each(Rule(device), "device_summary", "all_app_summary", "device_channel_cohorts")
+                | each(Rule(device), "device_hardware", "device_attribution", "device_sources")
+                | each(Rule(device, {"idfv": zero}), "model_scores")
+            )
+        case "id_map_stage":
+            mapped = {"user_id": _id_of_type("user_id").try_cast("bigint")}
+            combined = {"user_id": F.col("user_key").try_cast("bigint")}
+            return {"device_id_map": Rule(device | mapped), "id_combinations": Rule(device | combined)}
+    raise ValueError(f"No such stage of erasure: {stage}")
 
 
 def phones_devices(id_map: DataFrame, users: DataFrame) -> DataFrame:
     """The devices on which the users logged in, and those of other apps on the same phones."""
     real = id_map.where(F.col("idfv") != ZERO_UUID)
 
-    def rows_with(key: Column, targets: DataFrame) -> DataFrame:
-        return _marked(real, key, targets).where("_hit")
+    def rows_with(key: Column, ids: DataFrame) -> DataFrame:
+        return Rule({"id": key}).affected(real, Targets.of(ids.toDF("id")))
 
-    direct = rows_with(_id_of_type("user_id"), _user_ids_as_text(users)).select("idfv")
+    logins = rows_with(_id_of_type("user_id"), users.select(F.col("user_id").cast("string")))
+    direct = logins.select("idfv")
     phones = rows_with(F.col("idfv"), direct).select(_id_of_type("synthetic_id"))
     return direct.union(rows_with(_id_of_type("synthetic_id"), phones).select("idfv"))
-
-
-def erase_from_id_map(id_map: DataFrame, users: DataFrame, devices: DataFrame) -> DataFrame:
-    """The identity map without the devices, and without the users' ids on any other device."""
-    others = erase_rows(id_map, F.col("idfv"), devices.select("idfv"))
-    return erase_rows(others, _id_of_type("user_id"), _user_ids_as_text(users))
-
-
-def erase_from_combinations(rows: DataFrame, users: DataFrame, devices: DataFrame) -> DataFrame:
-    """The id combinations that name neither one of the devices nor one of the users."""
-    others = erase_rows(rows, F.col("idfv"), devices.select("idfv"))
-    return erase_rows(others, F.col("user_key"), _user_ids_as_text(users))

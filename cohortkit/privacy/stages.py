@@ -1,153 +1,116 @@
-"""The stages of an erasure request, one for each table that holds personal data.
+"""The stages of an erasure request.
 
-The raw inputs are never changed: a stage works on the workspace's copy of its table, which it
-makes on first use.
+A stage puts its targets on the list of erased ids, and then rewrites those partitions of its
+tables that hold one. The raw inputs are never changed: each stage also keeps an erased copy of one
+table in the output folder, which it brings up to date whenever it runs.
 """
 
-from abc import ABC, abstractmethod
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.activity.daily import current_device_days, device_day_table
+from cohortkit.activity.daily import current_device_days, days_of_devices, device_day_table
+from cohortkit.activity.sessions import sessions_of_devices
 from cohortkit.functions.ids import installed_device
 from cohortkit.identity import id_map
-from cohortkit.privacy.rules import (
-    erase_from_combinations,
-    erase_from_id_map,
-    erase_rows,
-    mask_events,
-    mask_installs,
-)
+from cohortkit.privacy.rules import Rule, Targets, rules_of
+from cohortkit.session import side_by_side
+from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
-from cohortkit.sources.tables import Table, among
+from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
 
-class Stage(ABC):
-    """``field`` records the stage on a request, and ``count`` the rows that it touched."""
+@dataclass(frozen=True)
+class Stage:
+    """``field`` records the stage on a request, and ``count`` the rows of its copy that it touched.
+
+    ``owners`` gives the ``user_id`` or ``idfv`` of those rows according to the raw inputs.
+    """
 
     field: str
     count: str
-
-    def __init__(self, ws: Workspace) -> None:
-        self.ws = ws
+    owners: Callable[[Inputs, Targets], DataFrame]
+    update_copy: Callable[[Workspace], Table]
 
     def is_pending(self) -> Column:
         return (F.col("status") == "initiated") & F.col(self.field).isNull()
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The table as it was before this run."""
-        return self.table().read_or(self.original)
-
-    @abstractmethod
-    def table(self) -> Table:
-        """Where the erased rows are kept."""
-
-    @abstractmethod
-    def original(self) -> DataFrame:
-        """The table's rows according to the raw inputs."""
-
-    @abstractmethod
-    def owner(self) -> Column:
-        """Whom a row belongs to: a column named ``user_id`` or ``idfv``."""
-
-    @abstractmethod
-    def erase(self, users: DataFrame, devices: DataFrame) -> Table:
-        """Publish the table without the personal data of these users and devices."""
-
-
-class MaskEvents(Stage):
-    field, count = "events_stage", "events_masked"
-
-    def table(self) -> Table:
-        return self.ws.table("events_client", "event_day")
-
-    def original(self) -> DataFrame:
-        return self.ws.inputs.events
-
-    def owner(self) -> Column:
-        return F.col("user_id")
-
-    def erase(self, users: DataFrame, devices: DataFrame | None = None) -> Table:
-        """Once the copy exists, only the days on which the users have events are rewritten."""
-        table = self.table()
-        if not table.exists():
-            return table.overwrite(mask_events(self.rows, users))
-        user_days = self.rows.select("user_id", "event_day").distinct()
-        touched = among(user_days.join(users, "user_id", "left_semi"), "event_day")
-        return table.replace(mask_events(table.read(touched), users), touched)
-
-
-class EraseDeviceDays(Stage):
-    field, count = "devices_stage", "device_days_deleted"
-
-    def table(self) -> Table:
-        return device_day_table(self.ws)
+    def erase(self, ws: Workspace, targets: Targets) -> Table:
+        """Erase users and devices from all tables of the stage, and return its copy."""
+        ws.erased.add(self.field, targets)
+        rules = rules_of(self.field)
+        rewrites = [
+            partial(ws.table(name).rewrite, partial(rule.affected, targets=targets))
+            for name in ws.table_names()
+            if (rule := rules.get(name.rpartition("/")[2]))
+        ]
+        side_by_side(ws.spark, *rewrites)
+        return self.update_copy(ws)
 
-    def original(self) -> DataFrame:
-        return materialize(current_device_days(self.ws))
 
-    def owner(self) -> Column:
-        return F.col("idfv")
+def _events_of_devices(inputs: Inputs, targets: Targets) -> DataFrame:
+    return Rule({"idfv": F.col("idfv")}).affected(inputs.events, targets)
 
-    def erase(self, users: DataFrame, devices: DataFrame) -> Table:
-        return self.table().overwrite(erase_rows(self.rows, self.owner(), devices))
 
+def _device_days(inputs: Inputs, targets: Targets) -> DataFrame:
+    return days_of_devices(sessions_of_devices(_events_of_devices(inputs, targets))).select("idfv")
 
-class EraseClients(Stage):
-    field, count = "account_stage", "clients_deleted"
 
-    def table(self) -> Table:
-        return self.ws.table("client_combos")
+def _mapped_ids(inputs: Inputs, targets: Targets) -> DataFrame:
+    return id_map.id_map(id_map.id_combinations(_events_of_devices(inputs, targets))).select("idfv")
 
-    def original(self) -> DataFrame:
-        return self.ws.inputs.clients
 
-    def owner(self) -> Column:
-        return F.col("user_id")
+def _copy_events(ws: Workspace) -> Table:
+    """Events are only ever added, so a day is copied again if its number of rows has changed."""
+    table, events = ws.table("events_client", "event_day"), ws.inputs.events
+    if not table.exists():
+        return table.overwrite(events)
+    arrived, copied = (rows.groupBy("event_day").count() for rows in (events, table.read()))
+    grown = materialize(arrived.subtract(copied))
+    if grown.isEmpty():
+        return table
+    # One row per calendar day, however many events there are.
+    rows = events.join(F.broadcast(grown), "event_day", "left_semi").select(*events.columns)
+    return table.replace(rows, table.partitions_of(grown))
 
-    def erase(self, users: DataFrame, devices: DataFrame) -> Table:
-        return self.table().overwrite(erase_rows(self.rows, self.owner(), users))
 
-
-class MaskInstalls(Stage):
-    field, count = "ads_stage", "installs_masked"
-
-    def table(self) -> Table:
-        return self.ws.table("ad_partner_installs")
-
-    def original(self) -> DataFrame:
-        return self.ws.inputs.installs
-
-    def owner(self) -> Column:
-        return installed_device().alias("idfv")
-
-    def erase(self, users: DataFrame, devices: DataFrame) -> Table:
-        return self.table().overwrite(mask_installs(self.rows, devices))
-
-
-class EraseIds(Stage):
-    field, count = "id_map_stage", "id_rows_deleted"
-
-    def table(self) -> Table:
-        return id_map.sightings_table(self.ws, id_map.TABLE)
-
-    def original(self) -> DataFrame:
-        return materialize(id_map.current_id_map(self.ws))
-
-    def owner(self) -> Column:
-        return F.col("idfv")
-
-    def erase(self, users: DataFrame, devices: DataFrame) -> Table:
-        """The stored id combinations say the same as the map, so they are erased with it."""
-        combinations = id_map.sightings_table(self.ws, id_map.COMBINATIONS_TABLE)
-        if combinations.exists():
-            combinations.overwrite(erase_from_combinations(combinations.read(), users, devices))
-        return self.table().overwrite(erase_from_id_map(self.rows, users, devices))
+def _built_whole(table: Table, derive: Callable[[], DataFrame]) -> Table:
+    """A derived table is kept current by its own job; erasure only builds it if nobody has."""
+    return table if table.is_complete() else table.overwrite(derive())
 
 
+EVENTS = Stage(
+    "events_stage", "events_masked", lambda inputs, _: inputs.events.select("user_id"), _copy_events
+)
+DEVICES = Stage(
+    "devices_stage",
+    "device_days_deleted",
+    _device_days,
+    lambda ws: _built_whole(device_day_table(ws), partial(current_device_days, ws)),
+)
+ACCOUNT = Stage(
+    "account_stage",
+    "clients_deleted",
+    lambda inputs, _: inputs.clients.select("user_id"),
+    lambda ws: ws.table("client_combos").overwrite(ws.inputs.clients),
+)
+ADS = Stage(
+    "ads_stage",
+    "installs_masked",
+    lambda inputs, _: inputs.installs.select(installed_device().alias("idfv")),
+    lambda ws: ws.table("ad_partner_installs").overwrite(ws.inputs.installs),
+)
+ID_MAP = Stage(
+    "id_map_stage",
+    "id_rows_deleted",
+    _mapped_ids,
+    lambda ws: _built_whole(
+        id_map.sightings_table(ws, id_map.TABLE), partial(id_map.current_id_map, ws)
+    ),
+)
 # The identity map goes last: until then, other systems can still trace a user's devices in it.
-STAGES = (MaskEvents, EraseDeviceDays, EraseClients, MaskInstalls, EraseIds)
+STAGES = (EVENTS, DEVICES, ACCOUNT, ADS, ID_MAP)

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.acquisition.networks import clean_app, is_attributed
-from cohortkit.functions.clock import APP_ZONE, HOUR, add_seconds, convert_zone, day_of
+from cohortkit.functions.clock import APP_ZONE, HOUR, add_seconds, convert_zone, day_of, wall_time
 from cohortkit.functions.columns import holds, named, or_zero
 from cohortkit.functions.numbers import ratio
 from cohortkit.operators.calendar import calendar, day_window, fill_days
 from cohortkit.operators.joins import assemble, stack
-from cohortkit.period import ALL_TIME, FIRST_DAY, REPORTED, RUN_DATE, Period, add_days
+from cohortkit.period import FIRST_DAY, REPORTED, RUN_DATE, Period, add_days
 from cohortkit.quality.probes import (
     NOON,
     enforce,
@@ -38,8 +38,6 @@ SOURCES = {
     "login_activity": "activity_date",
     "dim_users": "createdate",
 }
-# A group is expected to have rows every hour if it had any within this many days.
-EXPECTED_AFTER_DAYS = 30
 
 
 def readiness(
@@ -175,7 +173,7 @@ def check_hourly_coverage(
     ws: Workspace,
     run_date: date,
     days: Period | None = None,
-    history: Period | None = None,
+    expected: Sequence[str] | None = None,
     table: str = "events_client",
     group: str = "app_name",
     time: str = "event_time",
@@ -184,10 +182,18 @@ def check_hourly_coverage(
     hours: Sequence[int] = range(24),
     ignored: Sequence[date] = (),
 ) -> DataFrame:
-    """Check that no group seen during ``history``, by default lately, has an hour without data."""
+    """Check that no group has an hour without data.
+
+    Every group that the table has ever held is expected. Naming the ``expected`` groups instead
+    lets retired ones go, and spares reading the other days.
+    """
     days = days or Period.day(run_date)
-    history = history or days.widen(before=EXPECTED_AFTER_DAYS)
-    rows = ws.inputs.read(table).where(F.col(time).isNotNull() & history.covers(time))
+    rows = ws.inputs.read(table).where(F.col(time).isNotNull())
+    if expected is not None:
+        # A row just before the period keeps a silent group in the result.
+        before = wall_time(add_days(days.first, -1)).alias(time)
+        named_groups = ws.spark.range(1).select(F.explode(F.lit(list(expected))).alias(group), before)
+        rows = stack([rows.where(F.col(group).isin(*expected) & days.covers(time)), named_groups])
     coverage = hourly_coverage(rows, group, time, metric, days, zone, hours, ignored)
     return enforce_day(
         ws, f"hourly coverage of {table}", coverage, run_date, failed=~F.col("valid")
@@ -270,7 +276,7 @@ def source_readiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours with identified events of every app on every day."""
     ws = Workspace.scratch(spark, data_dir)
-    return check_hourly_coverage(ws, RUN_DATE, REPORTED.widen(after=1), history=ALL_TIME)
+    return check_hourly_coverage(ws, RUN_DATE, REPORTED.widen(after=1))
 
 
 def install_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Every probe returns a verdict: one row of ``check``, ``valid`` and a ``detail``
 """
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +27,19 @@ class CheckFailed(RuntimeError):
     """Data is missing or implausible. A scheduler should try the job again later."""
 
 
-def enforce(ws: Workspace, *verdicts: DataFrame) -> bool:
-    """Log the verdicts and tell whether all passed. A strict workspace raises on a failure."""
+def report(*verdicts: DataFrame) -> list[str]:
+    """Log the verdicts and return the failures."""
     failures = []
     for check, valid, detail in stack(verdicts).collect():
         log.log(logging.INFO if valid else logging.WARNING, "%s: %s", check, detail)
         if not valid:
             failures.append(f"{check}: {detail}")
+    return failures
+
+
+def enforce(ws: Workspace, *verdicts: DataFrame) -> bool:
+    """Log the verdicts and tell whether all passed. A strict workspace raises on a failure."""
+    failures = report(*verdicts)
     if failures and ws.strict:
         raise CheckFailed("; ".join(failures))
     return not failures
@@ -75,6 +82,19 @@ def has_day(source: str, rows: DataFrame, time: str, day: date) -> DataFrame:
     return any_rows(f"{source} on {day}", rows.where(Period.day(day).covers(time)))
 
 
+def has_days(source: str, rows: DataFrame, time: str, days: Period) -> DataFrame:
+    """The source has a row of every day of a closed period."""
+    present = rows.where(days.covers(time)).select(day_of(time)).distinct()
+    missing = (days.last - days.first).days + 1 - F.count("*")
+    return verdict(present, f"{source} on every day of {days}", missing == 0, missing_days=missing)
+
+
+def stored_have_day(ws: Workspace, times: Mapping[str, str], day: date) -> list[DataFrame]:
+    """Of the named tables, each that jobs read in place of the raw inputs has a row of that day."""
+    stored = (name for name in times if ws.table(name).is_complete())
+    return [has_day(f"stored {name}", ws.table(name).read(), times[name], day) for name in stored]
+
+
 def has_afternoon(source: str, rows: DataFrame, time: str, day: date) -> DataFrame:
     """The day's rows reach past noon, so they are more than the tail of the previous load."""
     return has_day(f"afternoon {source}", rows.where(F.hour(time) >= NOON), time, day)

@@ -105,8 +105,14 @@ def update_entries(ws: Workspace, run_date: date, days: Period | None = None) ->
 def update_net_revenue(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
     """Recompute net revenue by closing day; by default from a week before the run date on."""
     days = days or Period(add_days(run_date, -REVENUE_LOOK_BACK_DAYS))
-    rows = net_revenue(current_entries(ws), ws.inputs.ledger)
-    rows = rows.withColumn("close_day", day_of("close_time"))
+    entries, ledger = current_entries(ws), ws.inputs.ledger
+    if days != ALL_TIME:
+        # Stored, the few tournaments paid out lately have a known size and can be broadcast.
+        payouts = ledger.where(is_winnings() & days.widen(1, 1).covers("trans_date"))
+        paid_out = materialize(payouts.select("product_id").distinct())
+        ledger = ledger.join(paid_out, "product_id", "left_semi")
+        entries = entries.join(paid_out.toDF("tournament_id"), "tournament_id", "left_semi")
+    rows = net_revenue(entries, ledger).withColumn("close_day", day_of("close_time"))
     return ws.table(REVENUE_TABLE, "close_day").replace_days(rows, "close_day", days).read()
 
 

@@ -3,16 +3,31 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.clock import day_of, days_between
 from cohortkit.functions.columns import named
 from cohortkit.functions.numbers import FINE_MONEY, money_total
 from cohortkit.operators.calendar import day_window
-from cohortkit.period import RUN_DATE, add_days
+from cohortkit.operators.joins import stack
+from cohortkit.period import FIRST_DAY, RUN_DATE, Period, add_days
 from cohortkit.revenue.ledger import fees, is_deposit, is_entry, ledger_day
 from cohortkit.sources.inputs import Inputs
+from cohortkit.sources.workspace import Workspace
+
+ALERTS_TABLE = "fraud_alerts"
+IDLE_DAYS = 10
+# A progressive prize can still grow through late bookings, so it is shown on both of these days.
+PROGRESSIVE_ALERT_DAYS = (1, 2)
+
+# What each rule tells the fraud team about its subject and amount.
+_FINDINGS = {
+    "idle_depositor": "user %d made a first deposit of %s and has not played since",
+    "deposit_spike": "user %d deposited %s yesterday, far more than on the days before",
+    "open_entry_prize": "tournament %d closes with a purse of %s",
+    "progressive_prize": "tournament %d closed with a progressive prize of %s",
+}
 
 
 @dataclass(frozen=True)
@@ -32,7 +47,7 @@ class SpikeRule:
 
 
 def idle_depositors(
-    users: DataFrame, games: DataFrame, ledger: DataFrame, through: date, idle_days: int = 10
+    users: DataFrame, games: DataFrame, ledger: DataFrame, through: date, idle_days: int = IDLE_DAYS
 ) -> DataFrame:
     """Users who became cash players and then started no game that day or in ``idle_days`` more."""
     due = (
@@ -107,6 +122,78 @@ def large_prizes(
     )
 
 
+def _alerts(rows: DataFrame, rule: str, day: Column, subject: str, amount: str) -> DataFrame:
+    finding = F.format_string(f"{rule}: {_FINDINGS[rule]}.", subject, F.col(amount).cast("string"))
+    return rows.withColumns(
+        {
+            "alert_date": day,
+            "rule": F.lit(rule),
+            "subject_id": F.col(subject),
+            "amount": F.col(amount).cast(FINE_MONEY),
+            "message": finding,
+        }
+    )
+
+
+def _user_alerts(inputs: Inputs, days: Period) -> DataFrame:
+    """Only accounts that deposited just before the days are looked at."""
+    watched, ledger = days.widen(before=IDLE_DAYS + 1), inputs.ledger
+    idle = idle_depositors(
+        inputs.users.where(watched.covers("real_money_date")),
+        inputs.games.where(watched.covers("start_time")),
+        ledger.where(watched.covers("trans_date")),
+        days.last or date.max,
+    )
+    depositors = ledger.where(is_deposit() & days.widen(before=1).covers("trans_date"))
+    theirs = ledger.join(depositors.select("user_id").distinct(), "user_id", "left_semi")
+    spikes = deposit_spikes(inputs.users, theirs, SpikeRule())
+    alerts = [
+        _alerts(idle, "idle_depositor", F.col("alert_day"), "user_id", "deposit_amount"),
+        _alerts(spikes, "deposit_spike", F.col("event_day") + 1, "user_id", "day_total"),
+    ]
+    accounts = inputs.users.withColumnRenamed("username", "subject_name")
+    return stack(alerts).drop("advertiser_id").join(accounts, "user_id")
+
+
+def _prize_alerts(inputs: Inputs, days: Period) -> DataFrame:
+    """Only tournaments that closed on the days or just before are looked at."""
+    closing = days.widen(before=max(PROGRESSIVE_ALERT_DAYS)).covers("reg_close")
+    tournaments = inputs.tournaments.where(closing)
+    theirs = F.col("product_id") == F.col("tournament_id")
+    prizes = large_prizes(tournaments, inputs.ledger.join(tournaments, theirs, "left_semi"))
+    is_fixed, closed = F.col("type_name") == "Open Entry", F.col("close_day")
+    grown = prizes.where(~is_fixed).withColumn("later", F.explode(F.lit([*PROGRESSIVE_ALERT_DAYS])))
+    alerts = [
+        _alerts(prizes.where(is_fixed), "open_entry_prize", closed, "tournament_id", "prize"),
+        _alerts(grown, "progressive_prize", closed + F.col("later"), "tournament_id", "prize"),
+    ]
+    return stack(alerts).withColumnRenamed("game_name", "subject_name")
+
+
+def alerts_of(inputs: Inputs, days: Period) -> DataFrame:
+    """The alerts of all four rules that fall due on some days, one row per day, rule and subject."""
+    subject, finding = ["alert_date", "rule", "subject_id", "subject_name"], ["amount", "message"]
+    users = _user_alerts(inputs, days).select(*subject, "email", "advertiser_id", *finding)
+    prizes = _prize_alerts(inputs, days).select(*subject, *finding)
+    return stack([users, prizes]).where(days.covers("alert_date"))
+
+
+def update_fraud_alerts(ws: Workspace, alert_date: date, days: Period | None = None) -> DataFrame:
+    """Replace the stored alerts of a date, or of some days; a day without alerts ends up empty."""
+    table, days = ws.table(ALERTS_TABLE, "alert_date"), days or Period.day(alert_date)
+    return table.replace_days(alerts_of(ws.inputs, days), "alert_date", days).read()
+
+
+def fraud_daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All alerts after a backfill and the daily runs of the last two days, the last made twice."""
+    ws = Workspace.scratch(spark, data_dir)
+    yesterday, tomorrow = add_days(RUN_DATE, -1), add_days(RUN_DATE, 1)
+    update_fraud_alerts(ws, yesterday, Period(FIRST_DAY, yesterday))
+    for alert_date in (RUN_DATE, tomorrow, tomorrow):
+        stored = update_fraud_alerts(ws, alert_date)
+    return stored
+
+
 def fraud_idle_depositors(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.rules import band
 from cohortkit.operators.ranking import latest_per_key
+from cohortkit.sources.workspace import Workspace
 
 # Churn-risk bands by their highest probability.
 RISK_BANDS = {"low": 0.3, "medium": 0.7, "high": 1.0}
@@ -17,6 +18,12 @@ HEADLINE_HORIZON_DAYS = 90
 HORIZON = ["days_observation", "days_horizon"]
 
 
+def import_scores(ws: Workspace) -> DataFrame:
+    """Add new scores to the output folder's copy of them, which erasure requests can reach."""
+    table, scores = ws.table("model_scores", month_of="predict_date"), ws.inputs.scores
+    return table.append(scores.join(table.read_like(scores), "score_id", "left_anti")).read()
+
+
 def is_headline_horizon() -> Column:
     """The prediction that reports use: 90 days' value from the first seven."""
     observed, horizon = (F.col(name) for name in HORIZON)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.features import installs, retention
-from cohortkit.features.churn import PREDICT_DATE, ChurnWindow, veteran_features
+from cohortkit.features.churn import PREDICT_DATE, ChurnWindow, check_coverage, veteran_features
 from cohortkit.functions.columns import flag, holds, named
 from cohortkit.functions.rules import band
 from cohortkit.period import FIRST_DAY, RUN_DATE, Period, add_days
@@ -79,6 +79,7 @@ def _train_classifier(
 def train_churn_model(ws: Workspace, model_date: date) -> DataFrame:
     """Learn churn from the latest predict date whose outcome is known by the model date."""
     window = ChurnWindow(add_days(model_date, -ChurnWindow.churn_days))
+    check_coverage(ws, window, with_labels=True)
     rows = materialize(veteran_features(ws.inputs, window))
     return _train_classifier(ws, "churn", model_date, rows, CHURN_FEATURES, "churned")
 

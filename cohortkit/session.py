@@ -1,5 +1,7 @@
 """The Spark session, and helpers for running work on it."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -24,6 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many running blocks rely on each default setting; threads share one session's settings.
+_DEFAULTS_IN_USE: Counter[tuple[SparkSession, str]] = Counter()
+_DEFAULTS_LOCK = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizing come from ``spark-submit``."""
@@ -33,15 +39,20 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Give a SQL setting a value for the length of a block, unless the user has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Give a SQL setting a value while any block needs it, unless the user has chosen one."""
+    with _DEFAULTS_LOCK:
+        if ours := (spark, key) in _DEFAULTS_IN_USE or spark.conf.get(key, None) is None:
+            _DEFAULTS_IN_USE[spark, key] += 1
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        with _DEFAULTS_LOCK:
+            if ours:
+                _DEFAULTS_IN_USE[spark, key] -= 1
+                if not _DEFAULTS_IN_USE[spark, key]:
+                    del _DEFAULTS_IN_USE[spark, key]
+                    spark.conf.unset(key)
 
 
 def listing_on_all_cores(spark: SparkSession) -> AbstractContextManager:

@@ -2,14 +2,28 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.clock import wall_time
 from cohortkit.sources.schemas import SCHEMAS
 
+# The tables that grow row by row, with the column that says when a row arrived.
+_ARRIVAL = {
+    "events_client": "received_at",
+    "internal_transactions": "trans_date",
+    "played_games": "start_time",
+    "login_activity": "activity_date",
+    "ad_partner_installs": "inserted_on",
+    "campaign_stats": "updated_at",
+    "landed_lines": "landed_at",
+    "model_scores": "updated_at",
+}
+
 
 class SchemaMismatch(ValueError):
     """An input table is missing, or differs from its declared schema."""
@@ -25,6 +39,7 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    arrived_before: date | None = None
 
     events = _input("events_client")
     ledger = _input("internal_transactions")
@@ -43,7 +58,10 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if self.arrived_before and name in _ARRIVAL:
+            return rows.where(F.col(_ARRIVAL[name]) < wall_time(self.arrived_before))
+        return rows
 
     def feed(self, *names: str) -> DataFrame:
         """The archived lines of the named file feeds."""

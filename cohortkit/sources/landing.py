@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.clock import wall_time
 from cohortkit.functions.columns import named
 from cohortkit.session import listing_on_all_cores
-from cohortkit.sources.location import Location
+from cohortkit.sources.location import Location, arrow_file_system
 
 LINE_SCHEMA = "line string"
 REPLAY_FOLDER = "replayed"
@@ -82,7 +82,7 @@ def read_ordered_lines(landing: Location, patterns: list[str]) -> DataFrame:
         landing, patterns, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup="true"
     )
     if archives.inputFiles():
-        unzipped = _unzip(archives.select(*_origin(landing), "content"))
+        unzipped = _unzip(archives.select(*_origin(landing), "path"))
         plain = plain.unionByName(unzipped, allowMissingColumns=True)
     return plain.select(
         "file_path", "landed_at", "line", F.struct("part", "block", "number").alias("position")
@@ -90,11 +90,15 @@ def read_ordered_lines(landing: Location, patterns: list[str]) -> DataFrame:
 
 
 def _unzip(archives: DataFrame) -> DataFrame:
-    """The lines of zip archives. Each member is a file of its own, below the archive's path."""
+    """The lines of zip archives. Each member is a file of its own, below the archive's path.
+
+    Tasks get only the paths and stream the members, so an archive may be of any size.
+    """
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            archive = zipfile.ZipFile(io.BytesIO(row["content"]))
+            system, path = arrow_file_system(row["path"])
+            archive = zipfile.ZipFile(system.open_input_file(path))
             for name in archive.namelist():
                 text = io.TextIOWrapper(archive.open(name), "utf-8-sig", "replace", newline="\n")
                 numbered = enumerate(text)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +36,10 @@ class Location:
         file_system, path = self._open()
         return file_system.exists(path)
 
+    def modified(self) -> datetime:
+        file_system, path = self._open()
+        return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern, relative to this folder."""
         file_system, path = (self / pattern)._open()
@@ -65,3 +71,11 @@ class Location:
         file_system, path = self._open()
         if target.exists() or not file_system.rename(path, target._open()[1]):
             raise FileExistsError(target.path)
+
+
+def arrow_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """For use inside tasks: Arrow's file system and path for a location as Spark writes it."""
+    path = location.removeprefix("file://").removeprefix("file:")
+    if path.startswith("/"):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))

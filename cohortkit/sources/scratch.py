@@ -11,10 +11,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """An unused folder below the cluster's shared ``spark.checkpoint.dir``.
+    """An unused folder below the cluster's shared ``spark.checkpoint.dir``."""
+    return _shared_folder(spark) / f"cohortkit-{spark.sparkContext.applicationId}" / uuid.uuid4().hex
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
+
+def application_folders(spark: SparkSession) -> list[Location]:
+    """The folders that hold the intermediate results of this and of earlier applications."""
+    shared = _shared_folder(spark)
+    return [shared / name for name in shared.glob("cohortkit-*")]
+
+
+def _shared_folder(spark: SparkSession) -> Location:
+    """Only a local session may leave the setting out; it then gets a temporary folder."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -22,10 +30,10 @@ def scratch_folder(spark: SparkSession) -> Location:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortkit-"))
         shared = context.getCheckpointDir()
-    return Location(spark, shared) / f"cohortkit-{context.applicationId}" / uuid.uuid4().hex
+    return Location(spark, shared)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once and continue from a Parquet copy in the shared folder.
 
     This cuts lineage and survives lost executors like ``checkpoint()``. In addition, later
@@ -33,5 +41,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark).path
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

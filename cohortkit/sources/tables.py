@@ -14,6 +14,7 @@ import dataclasses
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -25,7 +26,8 @@ from pyspark.sql.types import StructType
 
 from cohortkit.functions.clock import day_of
 from cohortkit.functions.columns import holds
-from cohortkit.operators.merge import upsert
+from cohortkit.operators.merge import merge_latest, upsert
+from cohortkit.operators.ranking import latest_per_key
 from cohortkit.period import ALL_TIME, Period
 from cohortkit.session import listing_on_all_cores, writing_on_all_cores
 from cohortkit.sources.location import Location
@@ -34,7 +36,12 @@ from cohortkit.sources.scratch import materialize
 # Takes a partition's values as text (None for null), by column name.
 PartitionFilter = Callable[[dict[str, str | None]], bool]
 
+# How far a writer has come in its source, in any form that JSON can hold.
+Progress = str | int | dict | None
+
 MONTH = "month"
+# After this many small writes a partition is written again as one, so that reads stay fast.
+MOST_WRITES = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -46,6 +53,10 @@ def _nothing(partition: dict) -> bool:
     return False
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _partition_of(folder: str) -> dict[str, str | None]:
     pairs = (segment.split("=", 1) for segment in folder.split("/")[1:])
     return {name: None if text == _NULL_PARTITION else unquote(text) for name, text in pairs}
@@ -76,12 +87,20 @@ def months_of(period: Period) -> PartitionFilter:
 
 @dataclass(frozen=True)
 class _Version:
-    """The content of a version file. ``complete`` is set once the table has been built whole."""
+    """The content of a version file. ``complete`` is set once the table has been built whole.
+
+    ``changes`` are folders whose rows still compete with the others for their ``key``.
+    """
 
     number: int = 0
     schema: dict | None = None
+    partition_by: Sequence[str] = ()
+    month_of: str | None = None
     folders: Sequence[str] = ()
-    progress: str | int | None = None
+    changes: Sequence[str] = ()
+    key: Sequence[str] = ()
+    newest: Sequence[str] = ()
+    progress: Progress = None
     complete: bool = False
 
     def without(self, outdated: PartitionFilter) -> list[str]:
@@ -94,12 +113,13 @@ class Table:
 
     ``partition_by`` gives each value of those columns a folder. ``month_of`` names a date or
     time column instead, for tables too thin to fill a folder per day: they get a folder per
-    month with the rows sorted by that column.
+    month with the rows sorted by that column. All rows pass ``screen`` on their way in.
     """
 
     location: Location
     partition_by: tuple[str, ...] = ()
     month_of: str | None = None
+    screen: Callable[[DataFrame], DataFrame] = _unchanged
 
     def version(self) -> int:
         """How many changes have been published; found by bisection, as streams publish many."""
@@ -111,23 +131,34 @@ class Table:
     def exists(self) -> bool:
         return not self._is_unpublished(1)
 
-    def progress(self) -> str | int | None:
+    def is_complete(self) -> bool:
+        return self._current().complete
+
+    def progress(self) -> Progress:
         """How far the writer had come in its source, as published together with its rows."""
         return self._current().progress
 
     def partitions(self) -> list[dict[str, str | None]]:
         return [_partition_of(folder) for folder in self._current().folders]
 
+    def partitions_of(self, rows: DataFrame) -> PartitionFilter:
+        """Selects the partitions into which the rows fall; fetches one row per partition."""
+        rows, levels = self._with_levels(rows)
+        values = F.array(*(F.col(level).cast("string") for level in levels))
+        found = {tuple(row[0]) for row in rows.select(values).distinct().collect()}
+        return lambda partition: tuple(partition.values()) in found
+
     def read(self, only: PartitionFilter = _everything) -> DataFrame:
         """The rows as published now; later changes do not affect the returned frame."""
-        spark, current, data = self.location.spark, self._current(), self.location / "data"
+        current = self._current()
         if not current.number:
             raise FileNotFoundError(f"No table has been published at {self.location}")
-        schema = StructType.fromJson(current.schema)
-        paths = [(data / name).path for name in current.folders if only(_partition_of(name))]
-        with listing_on_all_cores(spark):
-            reader = spark.read.schema(schema).option("basePath", data.path)
-            return reader.parquet(*paths).select(*schema.names)
+        self._refuse_parts(current, only)
+        rows = self._scan(current, [name for name in current.folders if only(_partition_of(name))])
+        if not current.changes:
+            return rows
+        changes = self._scan(current, current.changes)
+        return merge_latest(rows, changes, list(current.key), list(current.newest))
 
     def read_partition(self, **values: date | int) -> DataFrame:
         """The rows that :meth:`replace_partition` stored under these values."""
@@ -135,29 +166,71 @@ class Table:
 
     def read_or(self, derive: Callable[[], DataFrame]) -> DataFrame:
         """All rows: those stored, or, until the table has been built whole, from raw inputs."""
-        return self.read() if self._current().complete else derive()
+        return self.read() if self.is_complete() else derive()
 
     def read_like(self, rows: DataFrame, only: PartitionFilter = _everything) -> DataFrame:
         """The stored rows; a table that does not exist yet is empty and shaped like ``rows``."""
         return self.read(only) if self.exists() else rows.limit(0)
 
-    def overwrite(self, rows: DataFrame, progress: str | int | None = None) -> Table:
+    def overwrite(self, rows: DataFrame, progress: Progress = None) -> Table:
         return self.replace(rows, _everything, progress, complete=True)
 
-    def append(self, rows: DataFrame) -> Table:
-        return self.replace(rows, _nothing)
+    def append(self, rows: DataFrame, progress: Progress = None) -> Table:
+        """Add the rows. Partitions that have piled up many writes are rewritten along with them."""
+        writes = Counter(tuple(partition.values()) for partition in self.partitions())
+
+        def piled_up(partition: dict) -> bool:
+            return writes[tuple(partition.values())] >= MOST_WRITES
+
+        if max(writes.values(), default=0) >= MOST_WRITES:
+            rows = self.read(piled_up).unionByName(rows)
+        return self.replace(rows, piled_up, progress)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> Table:
-        """Let the rows take the place of stored rows with the same key."""
-        if self.exists():
-            rows = upsert(self.read(), materialize(rows), key)
-        return self.overwrite(rows)
+        """Let the rows take the place of stored rows with the same key.
+
+        Their partitions, which the key must decide, are rewritten. See also :meth:`merge`.
+        """
+        if not self.exists():
+            return self.overwrite(rows)
+        rows = materialize(rows)
+        touched = self.partitions_of(rows) if self.partition_by or self.month_of else _everything
+        return self.replace(upsert(self.read(touched), rows, key), touched)
+
+    def merge(self, rows: DataFrame, key: list[str], newest: list[str]) -> Table:
+        """Keep for each key the row with the greatest ``newest``, at the cost of the rows alone.
+
+        They are stored beside the others, and readers pick the winners until :meth:`fold` does.
+        """
+        current, rows = self._current(), latest_per_key(rows, key, newest)
+        if not current.number:
+            return self.overwrite(rows)
+        self._require_shape(current, rows.schema)
+        changes = [*current.changes, *self._write(rows, _new_folder(current))]
+        self._publish(current, changes=changes, key=key, newest=newest)
+        return self.fold() if len({name.split("/")[0] for name in changes}) >= MOST_WRITES else self
+
+    def fold(self) -> Table:
+        """Write merged changes into the table for good."""
+        return self.overwrite(self.read()) if self._current().changes else self
+
+    def rewrite(self, affected: Callable[[DataFrame], DataFrame]) -> Table:
+        """Pass the partitions that hold affected rows through the screen again, as laid out."""
+        current = self._current()
+        layout = {"partition_by": tuple(current.partition_by), "month_of": current.month_of}
+        table = dataclasses.replace(self, **layout)
+        if current.changes:
+            return table.fold()
+        touched = table.partitions_of(affected(table.read()))
+        if any(map(touched, table.partitions())):
+            table.replace(table.read(touched), touched)
+        return table
 
     def replace(
         self,
         rows: DataFrame,
         outdated: PartitionFilter,
-        progress: str | int | None = None,
+        progress: Progress = None,
         complete: bool = False,
     ) -> Table:
         """Add the rows and retire the outdated partitions, in one step."""
@@ -166,7 +239,10 @@ class Table:
         return self._publish(
             current,
             schema=rows.schema.jsonValue(),
+            partition_by=self.partition_by,
+            month_of=self.month_of,
             folders=kept + self._write(rows, _new_folder(current)),
+            changes=(),
             progress=current.progress if progress is None else progress,
             complete=current.complete or complete,
         )
@@ -177,8 +253,10 @@ class Table:
         schema = rows.withColumns({name: F.lit(value) for name, value in values.items()}).schema
         kept = self._kept(current, _exactly(values), schema)
         folder = "/".join([_new_folder(current), *(f"{n}={value}" for n, value in values.items())])
-        rows.write.parquet((self.location / "data" / folder).path)
-        return self._publish(current, schema=schema.jsonValue(), folders=[*kept, folder])
+        self.screen(rows).write.parquet((self.location / "data" / folder).path)
+        return self._publish(
+            current, schema=schema.jsonValue(), partition_by=list(values), folders=[*kept, folder]
+        )
 
     def replace_days(self, rows: DataFrame, day: str, period: Period) -> Table:
         """Make the period hold just its share of ``rows``; days without rows end up empty."""
@@ -199,7 +277,7 @@ class Table:
     def retired_folders(self) -> list[str]:
         """Paths of replaced, dropped and abandoned data. A write under way is never listed."""
         current, data = self._current(), self.location / "data"
-        live = set(current.folders)
+        live = {*current.folders, *current.changes}
         depths = {folder.split("/")[0]: folder.count("/") for folder in live}
         writes = [name for name in data.glob("write=*") if name < _next_write(current)]
         folders = (f for name in writes for f in data.glob(name + "/*=*" * depths.get(name, 0)))
@@ -223,19 +301,38 @@ class Table:
 
     def _kept(self, current: _Version, outdated: PartitionFilter, schema: StructType) -> list[str]:
         """The folders that stay, once it is sure that rows of the schema can stand beside them."""
-        kept = current.without(outdated)
-        if kept:
-            stored = StructType.fromJson(current.schema).simpleString()
-            if stored != schema.simpleString():
-                raise ValueError(f"{self.location} holds {stored}, not {schema.simpleString()}")
+        self._refuse_parts(current, outdated)
+        if kept := current.without(outdated):
+            self._require_shape(current, schema)
         return kept
 
+    def _require_shape(self, current: _Version, schema: StructType) -> None:
+        stored = StructType.fromJson(current.schema).simpleString()
+        if stored != schema.simpleString():
+            raise ValueError(f"{self.location} holds {stored}, not {schema.simpleString()}")
+
+    def _refuse_parts(self, current: _Version, selected: PartitionFilter) -> None:
+        if current.changes and selected is not _everything:
+            raise ValueError(f"Fold the changes of {self.location} before using single partitions")
+
+    def _scan(self, current: _Version, folders: Sequence[str]) -> DataFrame:
+        spark, data = self.location.spark, self.location / "data"
+        schema = StructType.fromJson(current.schema)
+        with listing_on_all_cores(spark):
+            reader = spark.read.schema(schema).option("basePath", data.path)
+            return reader.parquet(*((data / name).path for name in folders)).select(*schema.names)
+
+    def _with_levels(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with all columns that name their folders, and the names of those columns."""
+        if not self.month_of:
+            return rows, list(self.partition_by)
+        month = F.trunc(day_of(self.month_of), "month")
+        return rows.withColumn(MONTH, month), [*self.partition_by, MONTH]
+
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         """Write the rows to a new folder and return the folders that hold their files."""
-        data, levels, order = self.location / "data", list(self.partition_by), []
-        if self.month_of:
-            rows = rows.withColumn(MONTH, F.trunc(day_of(self.month_of), "month"))
-            levels, order = [*levels, MONTH], [self.month_of]
+        data, order = self.location / "data", [self.month_of] if self.month_of else []
+        rows, levels = self._with_levels(self.screen(rows))
         if not levels:
             rows.write.parquet((data / name).path)
             return [name]

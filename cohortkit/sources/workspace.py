@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.privacy.erased_ids import ErasedIds
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.location import Location
 from cohortkit.sources.scratch import scratch_folder
@@ -14,11 +17,15 @@ from cohortkit.sources.tables import Table
 
 @dataclass(frozen=True)
 class Workspace:
-    """In a ``strict`` workspace a failed data check stops the job; otherwise it is logged."""
+    """In a ``strict`` workspace a failed data check stops the job; otherwise it is logged.
+
+    Tables lie below ``prefix`` in the output folder, and none takes in ids that were erased.
+    """
 
     inputs: Inputs
     output: Location
     strict: bool = True
+    prefix: str = ""
 
     @classmethod
     def open(
@@ -35,9 +42,24 @@ class Workspace:
     def spark(self) -> SparkSession:
         return self.inputs.spark
 
+    @property
+    def erased(self) -> ErasedIds:
+        return ErasedIds(Table(self.output / "erased_ids", ("stage",)))
+
+    def as_of(self, day: date | None) -> Workspace:
+        """The workspace with only the input that had arrived before a day, to repeat a past run."""
+        return replace(self, inputs=replace(self.inputs, arrived_before=day))
+
     def table(self, name: str, *partition_by: str, month_of: str | None = None) -> Table:
         """A table of the output folder. Only writers need to state its layout."""
-        return Table(self.output / name, partition_by, month_of)
+        screen = partial(self.erased.screen, name)
+        return Table(self.output / (self.prefix + name), partition_by, month_of, screen)
+
+    def table_names(self) -> list[str]:
+        """All published tables, including those that staged runs keep per run date."""
+        first = "versions/0000000001.json"
+        found = (path for depth in ("*", "*/????-??-??/*") for path in self.output.glob(f"{depth}/{first}"))
+        return [path.removesuffix(f"/{first}") for path in found]
 
     def export_csv(self, rows: DataFrame, name: str) -> str:
         """Write gzip CSV with headers to ``exports/<name>/<number>`` and return that path.

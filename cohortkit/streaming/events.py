@@ -112,7 +112,7 @@ def follow_hourly_counts(
     )
 
     def store(changed: DataFrame, number: int) -> None:
-        ws.table(HOURLY_TABLE).upsert(changed, ["app_name", "hour_start"])
+        ws.table(HOURLY_TABLE, month_of="hour_start").upsert(changed, ["app_name", "hour_start"])
 
     return start_stream(ws, HOURLY_TABLE, counts, store, every_seconds, mode="update")
 

@@ -129,6 +129,21 @@ def test_a_delivery_replaces_only_its_own_slice(workspace, inbox, landing):
     assert rows_of(ws.table("click_audit").read(), "rejected", "passed") == [(0, True), (1, False)]
 
 
+def test_a_delivery_may_come_in_several_files(workspace, inbox, landing):
+    ws = workspace()
+    for name, modified in {"old": 100, "part-1": 900, "part-2": 901}.items():
+        land(inbox, f"click/ARENA/ios/2024-01/{name}.json", click(name), modified=modified)
+    for name, modified in {"listed": 100, "slow": 9000, "stray": 9001}.items():
+        land(inbox, f"click/ARENA/ios/2024-02/{name}.json", click(name), modified=modified)
+    land(inbox, "click/ARENA/ios/2024-02/manifest.txt", "listed.json", "slow.json")
+    loaded = rows_of(import_clicks(ws, landing), "click_id")
+    assert loaded == [("listed",), ("part-1",), ("part-2",), ("slow",)]
+    assert rows_of(ws.table("click_files").read().where("superseded"), "file_path") == [
+        ("click/ARENA/ios/2024-01/old.json",),
+        ("click/ARENA/ios/2024-02/stray.json",),
+    ]
+
+
 def test_too_many_rejects_keep_the_staged_installs(workspace, inbox, landing):
     ws = workspace(strict=True)
     request = "keyword=100%+sure&adgroup=a&adgroup=b&adgroup="

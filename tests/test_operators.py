@@ -14,9 +14,9 @@ from cohortkit.operators.calendar import active_counts, fill_days
 from cohortkit.operators.components import connected_components
 from cohortkit.operators.joins import salted_join, span_join, with_group_totals
 from cohortkit.operators.merge import merge_latest, upsert
-from cohortkit.operators.order_statistics import quantiles, running_totals
+from cohortkit.operators.order_statistics import numbered, quantiles, running_totals
 from cohortkit.operators.sessions import sessionize
-from cohortkit.operators.statistics import bootstrap_mean, histograms, summary_statistics
+from cohortkit.operators.statistics import bootstrap_mean, bootstrap_mean, histograms, summary_statistics
 from cohortkit.period import Period, add_days
 from cohortkit.session import default_setting
 from tests.support import at, on, rows_of
@@ -80,6 +80,36 @@ def test_running_lookup_sums_the_facts_on_one_side(spark, strict, forward):
     assert rows_of(found, "n", "value") == expected
 
 
+@pytest.mark.parametrize("forward", [False, True])
+def test_a_burst_within_one_hour_is_cut_into_seconds(spark, forward):
+    moments = [minutes(-90), *(minutes(n / 150) for n in range(300)), minutes(90)]
+    rows = spark.createDataFrame([(1, time, 1) for time in moments], "key int, time timestamp_ntz, n int")
+    found = running_lookup(
+        rows.drop("n").union(rows.drop("n")), rows,
+        ["key"], "time", "time", {"n": F.sum}, forward=forward, crowded_rows=10,
+    )
+    counted = enumerate(moments[::-1] if forward else moments, start=1)
+    assert rows_of(found, "time", "n") == sorted([(time, n) for n, time in counted] * 2)
+
+
+def test_numbering_is_the_same_for_small_and_hot_groups(spark):
+    sizes = {1: 40, 2: 3, None: 20}
+    rows = [(key, n) for key, size in sizes.items() for n in range(1, size + 1)]
+    frame = spark.createDataFrame(rows[::-1], "key int, n int")
+    found = numbered(frame, ["key"], ["n"], "number", hot_key_rows=10).collect()
+    assert len(found) == len(rows) and all(row.n == row.number for row in found)
+
+
+def test_bootstrap_bounds_follow_the_seed_and_not_the_partitioning(spark):
+    values = spark.range(300).selectExpr("1 AS group", "id", "sqrt(id) AS value")
+
+    def bounds(rows, seed):
+        found = bootstrap_mean(rows, ["group"], "id", "value", resamples=100, seed=seed)
+        return rows_of(found, "lower_bound", "upper_bound")
+
+    assert bounds(values.coalesce(1), 0) == bounds(values.repartition(7), 0) != bounds(values, 1)
+
+
 def test_asof_join_takes_all_columns_from_one_row(spark):
     left = [(1, minutes(-1)), (1, minutes(0)), (1, minutes(99_999))]
     right = [(1, minutes(0), 1, "first"), (1, minutes(9), 3, None), (1, minutes(9), 2, "tied")]

@@ -2,22 +2,27 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from contextlib import ExitStack, redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit.acquisition.attribution import attribute_devices
 from cohortkit.acquisition.summary import build_summary
 from cohortkit.activity.daily import days_of_devices, days_of_users, lifetimes_of_devices
 from cohortkit.activity.sessions import sessions_of_devices
 from cohortkit.features.installs import prior_value_features
-from cohortkit.kpi.apps import metrics_by_app
+from cohortkit.ingest.partner_reports import CLICKS
+from cohortkit.kpi.apps import events_for_metrics, metrics_by_app, update_app_metrics
 from cohortkit.kpi.cash import daily_kpis
+from cohortkit.operators.joins import salted_join
 from cohortkit.period import REPORTED, RUN_DATE, Period
 from cohortkit.revenue.entries import entries_with_device
 from cohortkit.revenue.fraud import idle_depositors
+from cohortkit.revenue.ledger import with_channel
 from cohortkit.session import default_setting
 from cohortkit.sources.workspace import Workspace
+from tests.support import rows_of
 
 RANGE_JOINS = {
     "as-of": lambda ws: entries_with_device(ws.inputs),
@@ -65,3 +70,37 @@ def test_first_rows_are_picked_before_the_shuffle(ws):
 def test_a_day_filter_reaches_the_scan_through_the_aggregation(ws):
     day = days_of_users(ws.inputs.events).where(Period.day(RUN_DATE).covers("event_day"))
     assert f"GreaterThanOrEqual(event_day,{RUN_DATE})" in plan_of(day)
+
+
+def test_daily_metrics_read_only_recent_events_after_their_first_run(ws):
+    update_app_metrics(ws.as_of(RUN_DATE.replace(day=1)), RUN_DATE.replace(day=1), days_back=0)
+    days = Period.ending(RUN_DATE, 8)
+    daily = metrics_by_app(events_for_metrics(ws, days), days)
+    scans = re.findall(r"events_client.parquet]\n(.*)", plan_of(daily))
+    assert scans and all("GreaterThanOrEqual(event_day" in filters for filters in scans)
+    assert rows_of(daily) == rows_of(metrics_by_app(ws.inputs.events, days))
+
+
+def test_a_flood_of_one_click_is_spread_over_tasks(ws):
+    lines = ws.spark.range(200).selectExpr("'click/a/b/c/1' AS file_path", "'{}' AS line")
+    clicks = CLICKS.flatten(lines).withColumn("id", F.length("report_month").cast("bigint"))
+    with default_setting(ws.spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        joined = salted_join(clicks, ws.spark.range(3), ["id"], hot_key_rows=10)
+        assert len(set(joined.select(F.spark_partition_id()).collect())) > 3
+
+
+def test_adaptive_execution_splits_a_hot_client(ws):
+    ledger = ws.spark.range(60_000, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, 0, id) AS client_id", "md5(string(id)) AS description"
+    )
+    limits = {
+        "skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "skewJoin.skewedPartitionFactor": "2",
+        "advisoryPartitionSizeInBytes": "1k",
+    }
+    with ExitStack() as settings:
+        for key, value in limits.items():
+            settings.enter_context(default_setting(ws.spark, f"spark.sql.adaptive.{key}", value))
+        channels = with_channel(ledger, ws.inputs.clients).groupBy("channel").agg(F.max("description"))
+        channels.collect()
+    assert "skew=true" in plan_of(channels)

@@ -4,11 +4,21 @@ from pathlib import Path
 
 import pytest
 
+from cohortkit.acquisition.installs import update_installs
+from cohortkit.activity.daily import update_device_day
+from cohortkit.activity.sessions import update_device_sessions
 from cohortkit.functions.ids import ZERO_UUID
 from cohortkit.identity.id_map import update_id_map
+from cohortkit.ingest.export_feeds import USER_AUX
+from cohortkit.ingest.exports import import_exports
+from cohortkit.period import ALL_TIME, RUN_DATE
+from cohortkit.plans.acquisition_run import run_acquisition
+from cohortkit.plans.housekeeping import list_scratch_folders
 from cohortkit.privacy import rules
-from cohortkit.privacy.erasure import erase_requested, mask_requested_events
-from tests.support import event, files_of, rows_of, stopped_before_publishing
+from cohortkit.privacy.erasure import erase_requested, erase_requested_phones, mask_requested_events
+from cohortkit.privacy.stages import ACCOUNT, ADS, DEVICES
+from cohortkit.sources.scratch import materialize
+from tests.support import event, files_of, land, rows_of, stopped_before_publishing
 
 
 def tables(*requesters: int) -> dict[str, list[dict]]:
@@ -72,5 +82,59 @@ def test_masking_is_the_same_for_few_and_many_requesters(workspace, monkeypatch,
     monkeypatch.setattr(rules, "BROADCAST_KEYS", broadcast_keys)
     inputs = workspace(**tables()).inputs
     twice = inputs.users.where("user_id = 2").union(inputs.users.where("user_id = 2"))
-    masked = rules.mask_events(inputs.events, twice)
+    targets = rules.Targets(twice.select("user_id"), size=2)
+    masked = rules.rules_of("events_stage")["events_client"].apply(inputs.events, targets)
     assert rows_of(masked, "user_id", "idfa") == [(1, None)] * 2 + [(2, ZERO_UUID)] * 2
+
+
+def test_a_later_request_counts_and_erases_what_has_arrived_since(workspace):
+    erase_requested(workspace(**{name: rows[: len(rows) // 2] for name, rows in tables(1).items()}))
+    ws = workspace(**tables(1, 2))
+    assert rows_of(erase_requested(ws)) == [(n, "success", 2, 1, 1, 1, 1) for n in (1, 2)]
+    assert rows_of(ws.table("events_client").read(), "idfv") == [(ZERO_UUID,)] * 4
+    assert rows_of(ws.table("ad_partner_installs").read(), "idfv") == [(None,)] * 2
+    assert update_id_map(ws).isEmpty() and update_device_day(ws, RUN_DATE, ALL_TIME).isEmpty()
+
+
+def test_derived_tables_are_erased_in_place_and_stay_so(workspace, inbox, landing):
+    given = tables(1)
+    for n, install in enumerate(given["ad_partner_installs"]):
+        install |= {"ad_partner_id": str(n), "app_name": "ARENA", "network_name": "unattributed"}
+        install |= {"install_date": "2024-06-01", "inserted_on": "2024-06-01"}
+    ws = workspace(**given)
+    land(inbox, "exports/2024-06-01/00/user_aux/0.ld", "1~Ann~~", "2~Bob~~")
+    import_exports(ws, landing, USER_AUX)
+    update_installs(ws)
+    update_device_sessions(ws, RUN_DATE, ALL_TIME)
+    run_acquisition(ws, RUN_DATE, last_stage=1)
+    other_day = files_of(ws.table("device_sessions"), "2024-06-02")
+
+    assert rows_of(erase_requested(ws, stages=(DEVICES, ACCOUNT, ADS)), "status") == [("initiated",)]
+    assert files_of(ws.table("device_sessions")) == other_day
+    assert rows_of(ws.table(f"acquisition/{RUN_DATE}/device_day").read(), "idfv") == [("B",)]
+    assert rows_of(ws.table("unattributed_installs").read(), "idfa") == [(None,), ("ad",)]
+
+    land(inbox, "exports/2024-06-01/01/user_aux/0.ld", "1~Ann again~~")
+    assert rows_of(import_exports(ws, landing, USER_AUX), "display_name") == [(None,), ("Bob",)]
+    assert rows_of(ws.table("user_aux_history").read(), "display_name") == [(None,)] * 2 + [("Bob",)]
+    assert rows_of(update_device_sessions(ws, RUN_DATE, ALL_TIME), "idfv") == [("B",)]
+
+
+def test_phones_are_followed_for_exactly_two_hops(workspace):
+    sightings = [
+        ("direct", 1, "phone"), ("linked", 2, "phone"), ("linked", 2, "next phone"),
+        ("third hop", None, "next phone"), (ZERO_UUID, 1, "phone"),
+    ]
+    events = [
+        event(n, "2024-06-01", device, user_id=user, synthetic_id=phone)
+        for n, (device, user, phone) in enumerate(sightings)
+    ]
+    ws = workspace(dim_users=tables(1)["dim_users"], events_client=events)
+    left = [(ZERO_UUID, "phone"), ("third hop", "next phone")]
+    assert rows_of(erase_requested_phones(ws), "idfv", "id") == left
+
+
+def test_intermediate_results_are_listed_for_retention(workspace):
+    ws = workspace(**tables())
+    (copy,) = materialize(ws.inputs.users).inputFiles()
+    assert any(folder in copy for folder, _ in list_scratch_folders(ws).collect())

@@ -2,6 +2,12 @@
 
 import pytest
 
+from cohortkit.acquisition.attribution import update_attribution
+from cohortkit.acquisition.summary import update_device_summary
+from cohortkit.activity.sessions import update_device_sessions
+from cohortkit.features.churn import ChurnWindow, check_coverage
+from cohortkit.identity.id_map import update_id_map
+from cohortkit.period import ALL_TIME
 from cohortkit.quality.arrival import (
     check_gates,
     check_hourly_coverage,
@@ -10,7 +16,7 @@ from cohortkit.quality.arrival import (
 )
 from cohortkit.quality.probes import CheckFailed
 from cohortkit.quality.publishing import check_metric_drops
-from tests.support import event, on, rows_of
+from tests.support import at, booking, event, on, rows_of
 
 RUN = on("2024-03-10")
 
@@ -79,3 +85,57 @@ def test_gates_name_all_that_is_missing(workspace):
         "events_client on 2024-03-11",
         "volume of devices on 2024-03-10",
     ]
+
+
+def test_an_app_that_has_long_been_silent_fails_until_it_is_retired(workspace):
+    events = [event(1, f"{RUN} 09:30", synthetic_id="s"), event(2, "2023-01-01", app_name="OLD")]
+    ws = workspace(strict=True, events_client=events)
+    assert check_hourly_coverage(ws, RUN, expected=["ARENA"], hours=[9]).count() == 1
+    for expected in (None, ["ARENA", "NEVER SEEN"]):
+        with pytest.raises(CheckFailed, match="offending=1"):
+            check_hourly_coverage(ws, RUN, expected=expected, hours=[9])
+
+
+def test_the_summary_refuses_upstream_tables_that_are_stale(workspace):
+    early = [event(n, f"2024-03-06 10:0{n}") for n in (1, 2)]
+    before = workspace(events_client=early)
+    update_attribution(before)
+    update_device_sessions(before, RUN, ALL_TIME)
+    ws = workspace(
+        strict=True,
+        events_client=early + [event(n, f"{RUN} 10:0{n}", "new") for n in (3, 4)],
+        ad_partner_installs=[{"load_id": 1, "install_date": str(RUN)}],
+        internal_transactions=[booking(1, f"{RUN} 12:00", "WINNINGS", 1)],
+    )
+    with pytest.raises(CheckFailed, match="stored device_attribution.*stored device_sessions"):
+        update_device_summary(ws, RUN)
+    update_attribution(ws)
+    update_device_sessions(ws, RUN)
+    assert ("new", RUN) in rows_of(update_device_summary(ws, RUN, [1]), "idfv", "last_active_day")
+
+
+def test_a_stalled_feed_stops_the_identity_job_but_a_run_can_be_repeated(workspace):
+    ws = workspace(strict=True, events_client=[event(1, f"{RUN} 09:30", idfa="ad")])
+    for _ in range(2):
+        assert update_id_map(ws, at(f"{RUN} 10:00")).count() == 1
+    for later in (at(f"{RUN} 11:00"), None):
+        with pytest.raises(CheckFailed, match="new events"):
+            update_id_map(ws, later)
+
+
+def test_churn_needs_every_observed_day_and_training_the_later_ones_too(workspace):
+    def sources(*played: int):
+        days = [f"2024-03-0{day}" for day in (7, 8, 9)]
+        return workspace(
+            strict=True,
+            played_games=[{"start_time": f"2024-03-{day:02d}"} for day in played],
+            internal_transactions=[booking(1, day, "SIGNUP", -1) for day in days],
+            events_client=[event(1, day) for day in days],
+        )
+
+    window = ChurnWindow(RUN, observed_days=3, churn_days=2)
+    with pytest.raises(CheckFailed, match="games.*missing_days=1"):
+        check_coverage(sources(7, 9), window)
+    check_coverage(sources(7, 8, 9, 10), window)
+    with pytest.raises(CheckFailed, match="games.*missing_days=1"):
+        check_coverage(sources(7, 8, 9, 10), window, with_labels=True)

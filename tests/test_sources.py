@@ -1,12 +1,15 @@
 """Stored tables, scratch folders, landed files and input validation."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from cohortkit.period import ALL_TIME, Period
+from cohortkit.session import default_setting
+from cohortkit.sources import tables
 from cohortkit.sources.inputs import SchemaMismatch
 from cohortkit.sources.landing import read_lines, read_ordered_lines
 from cohortkit.sources.replay import replay_lines
@@ -68,6 +71,40 @@ def test_a_table_is_built_upon_only_once_it_is_whole(workspace, days):
     assert rows_of(table.read_or(days)) == [(JANUARY, 2), (FEBRUARY, 3)]
 
 
+def test_a_merge_writes_only_its_rows_until_the_changes_are_folded(workspace, days, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_WRITES", 3)
+    table = workspace().table("t").merge(days((JANUARY, 5), (FEBRUARY, 1)), ["day"], ["value"])
+    first_files = files_of(table)
+    for change in ((JANUARY, 4), (FEBRUARY, 2)):
+        table.merge(days(change), ["day"], ["value"])
+    assert rows_of(table.read()) == [(JANUARY, 5), (FEBRUARY, 2)]
+    assert first_files < files_of(table) and table.retired_folders() == []
+    table.merge(days((None, 1)), ["day"], ["value"])
+    assert rows_of(table.read()) == [(None, 1), (JANUARY, 5), (FEBRUARY, 2)]
+    assert len(table.retired_folders()) == 4
+
+
+def test_many_small_appends_leave_few_folders(workspace, days, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_WRITES", 2)
+    table = workspace().table("t", month_of="day").append(days((JANUARY, 0)))
+    january = files_of(table)
+    for value in range(5):
+        assert len(table.append(days((FEBRUARY, value))).partitions()) <= 3
+    assert rows_of(table.read()) == [(JANUARY, 0), *((FEBRUARY, value) for value in range(5))]
+    assert january < files_of(table)
+
+
+def test_a_default_setting_lasts_until_its_last_user_has_ended(spark):
+    key = "spark.sql.files.openCostInBytes"
+    first, second = default_setting(spark, key, 7), default_setting(spark, key, 7)
+    with ExitStack() as earlier:
+        earlier.enter_context(first)
+        with second:
+            earlier.close()
+            assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key, None) is None
+
+
 def test_rows_of_another_shape_are_refused(workspace, days):
     table = workspace().table("t").overwrite(days((JANUARY, 1)))
     with pytest.raises(ValueError, match="holds"):
