@@ -36,7 +36,7 @@ def _phone_days(events: DataFrame) -> DataFrame:
 
 
 def purchase_cohorts(events: DataFrame, winners: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """One row per app and phone that has events or a winning claim; the claims add ``country_code``."""
+    """One row per app and phone with events or a winning claim, which has a ``country_code``."""
     first_event = F.min("first_event").over(Window.partitionBy(*_PHONE))
     cohort = [*_PHONE, "install_time", day_of("install_time").alias("install_day")]
     network = F.coalesce("network_name", F.lit(UNATTRIBUTED.lower())).alias("network_name")

@@ -23,7 +23,9 @@ def _daily_facts(revenue: DataFrame, entries: DataFrame, events: DataFrame) -> D
     """Per device, day, ``kind`` of fact and channel: amount in smallest units, count and times."""
 
     def amounts(rows: DataFrame, time: str, kind: str, units: Column) -> DataFrame:
-        return rows.select("idfv", "channel", *named(day=day_of(time), kind=F.lit(kind), units=units))
+        return rows.select(
+            "idfv", "channel", *named(day=day_of(time), kind=F.lit(kind), units=units)
+        )
 
     cash = each_once(events, CASH_EVENTS, "idfv", "event_day", "event_name", "event_time")
     facts = [

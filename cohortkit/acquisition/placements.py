@@ -68,7 +68,7 @@ def with_placement(devices: DataFrame, inputs: Inputs) -> DataFrame:
 def reported_sources(
     devices: DataFrame, networks: Sequence[SourceRule], platforms: Sequence[SourceRule]
 ) -> DataFrame:
-    """Each device of :func:`with_placement` with the network and platform that the rules give it."""
+    """Each device of :func:`with_placement` with its network and platform by the rules."""
 
     def by_rules(rules: Sequence[SourceRule], default: Column) -> Column:
         return first_match(((rule.applies(), rule.label) for rule in rules), default)
@@ -83,7 +83,7 @@ def reported_sources(
 
 
 def return_by_placement(summary: DataFrame, inputs: Inputs) -> DataFrame:
-    """The campaigns' returns split by placement, model and whether the first user has an account."""
+    """Campaign returns split by placement, model and whether the first user has an account."""
     logins = device_users(inputs.events).dropna(subset=["user_id"])
     registered = (
         first_per_key(logins, ["idfv"], ["first_seen", "user_id"])
@@ -117,5 +117,5 @@ def install_source_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def placement_roas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Installs, bookings, payers and retention by site, ad group, country, model and registration."""
+    """Installs, bookings, payers and retention by site, ad group, country, model and account."""
     return update_placement_roas(Workspace.scratch(spark, data_dir))

@@ -51,11 +51,9 @@ def update_return_report(ws: Workspace, run_date: date) -> DataFrame:
     Late installs, bookings, scores and spend can change any key, so every key is recomputed.
     """
     sources = CohortSources(ws)
-    enforce(
-        ws,
-        *(stored_have_day(ws, {summary.TABLE: "install_day"}, run_date) or sources.verdicts(run_date)),
-        *stored_have_day(ws, {SPEND_TABLE: "start_date"}, run_date),
-    )
+    stored_summary = stored_have_day(ws, {summary.TABLE: "install_day"}, run_date)
+    stored_spend = stored_have_day(ws, {SPEND_TABLE: "start_date"}, run_date)
+    enforce(ws, *(stored_summary or sources.verdicts(run_date)), *stored_spend)
     earnings = ws.table(summary.TABLE).read_or(lambda: materialize(summary.earnings_from(sources)))
     installs, _, predictions, costs = side_by_side(
         ws.spark,

@@ -152,8 +152,8 @@ def update_payer_retention(
     payers = materialize(payers)
     active, everyone = payer_retention(payers, days), payer_retention(payers)
     stored, size = table.read(), ["report_key", "payers"]
-    others = stored.join(everyone, size, "left_semi").union(everyone.join(stored, size, "left_anti"))
-    return table.overwrite(upsert(others, active, ["report_key"])).read()
+    same, moved = stored.join(everyone, size, "left_semi"), everyone.join(stored, size, "left_anti")
+    return table.overwrite(upsert(same.union(moved), active, ["report_key"])).read()
 
 
 def update_predicted_value(ws: Workspace, devices: DataFrame | None = None) -> DataFrame:

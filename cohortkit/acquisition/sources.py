@@ -43,7 +43,9 @@ class CohortSources:
     @cached_property
     def entries(self) -> DataFrame:
         inputs = self.ws.inputs
-        return self.ws.table(ENTRIES_TABLE).read_or(lambda: materialize(entries_with_device(inputs)))
+        return self.ws.table(ENTRIES_TABLE).read_or(
+            lambda: materialize(entries_with_device(inputs))
+        )
 
     @cached_property
     def revenue(self) -> DataFrame:
@@ -51,7 +53,7 @@ class CohortSources:
         return self.ws.table(REVENUE_TABLE).read_or(lambda: net_revenue(self.entries, ledger))
 
     def verdicts(self, run_date: date) -> list[DataFrame]:
-        """Whether installs, activity and revenue have the run date in the very rows that are read."""
+        """Whether installs, activity and revenue have the run date in the rows that are read."""
 
         def stored(table: str, time: str) -> list[DataFrame]:
             return stored_have_day(self.ws, {table: time}, run_date)

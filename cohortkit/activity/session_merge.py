@@ -71,7 +71,8 @@ def _reached_from(stored: DataFrame, fresh: DataFrame, gap: int) -> DataFrame:
         return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("_month")
 
     reach = fresh.select("idfv", months_touched(gap))
-    return stored.select("idfv", "start_ts", months_touched(0)).join(reach, ["idfv", "_month"], "left_semi")
+    by_month = stored.select("idfv", "start_ts", months_touched(0))
+    return by_month.join(reach, ["idfv", "_month"], "left_semi")
 
 
 def session_changes(table: Table) -> DataFrame:

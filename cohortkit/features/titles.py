@@ -63,7 +63,9 @@ def first_titles(
 
 
 def update_title_features(
-    ws: Workspace, cohorts: Period, observed_days: int = OBSERVED_DAYS, titles: Sequence[str] = TITLES
+    ws: Workspace, cohorts: Period, observed_days: int = OBSERVED_DAYS, titles: Sequence[
+        str
+    ] = TITLES
 ) -> DataFrame:
     """Recompute the stored title counts of the accounts created in a period."""
     features = first_titles(ws.inputs, cohorts, observed_days, titles)

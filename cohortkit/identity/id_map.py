@@ -31,8 +31,9 @@ def _earliest(rows: DataFrame) -> DataFrame:
 def id_combinations(events: DataFrame, *measures: Column) -> DataFrame:
     """The distinct combinations of ids with ``first_seen``; missing ids read 'N/A'."""
     ids = ["idfv", "user_key", *ID_TYPES[1:]]
-    keyed = events.withColumn("user_key", F.col("user_id").cast("string")).fillna(NOT_AVAILABLE, ids)
-    return keyed.groupBy(*ids).agg(F.min("event_time").alias("first_seen"), *measures)
+    keyed = events.withColumn("user_key", F.col("user_id").cast("string"))
+    combinations = keyed.fillna(NOT_AVAILABLE, ids).groupBy(*ids)
+    return combinations.agg(F.min("event_time").alias("first_seen"), *measures)
 
 
 def id_map(combinations: DataFrame) -> DataFrame:

@@ -104,7 +104,9 @@ def import_mail(ws: Workspace, landing: Location, pattern: str = "*") -> DataFra
     """
     named_kind = kind_of(piece("file_path", "/", -1))
     lines = read_ordered_lines(landing, [f"mail/{pattern}"])
-    lines = materialize(lines.withColumn("kind", F.when(named_kind.isin(*KINDS), named_kind)), "kind")
+    lines = materialize(
+        lines.withColumn("kind", F.when(named_kind.isin(*KINDS), named_kind)), "kind"
+    )
     files = materialize(inspect_files(lines))
     report = files.drop("header", "header_position")
     reloaded = among(report.where(F.col("status") == "loaded"), "file_name")

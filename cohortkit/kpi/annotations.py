@@ -79,13 +79,14 @@ def explain_drops(metrics: DataFrame, days: Period) -> DataFrame:
 def incomplete_days(events: DataFrame, apps: DataFrame, days: Period) -> DataFrame:
     """The apps' days on which phones are missing, or whose next day has not begun to arrive."""
     keys, read = ["app_name", "event_day"], days.widen(1, 1)
-    phones = events.where(read.covers("event_day")).select(*keys, "synthetic_id").dropna().distinct()
+    phones = events.where(read.covers("event_day")).select(*keys, "synthetic_id").dropna()
     grid = apps.select("app_name").distinct().withColumn("event_day", each_day(read))
     in_order = Window.partitionBy("app_name").orderBy("event_day")
     sentence = "Figures may be incomplete: %d phones, with %d the day before and %d the day after."
     return (
-        assemble(grid, [phones.groupBy(*keys).count()], keys)
-        .withColumns({"before": F.lag("count").over(in_order), "after": F.lead("count").over(in_order)})
+        assemble(grid, [phones.distinct().groupBy(*keys).count()], keys)
+        .withColumn("before", F.lag("count").over(in_order))
+        .withColumn("after", F.lead("count").over(in_order))
         .where(days.covers("event_day"))
         .where(
             (F.col("count") * 100 < F.col("before") * COMPLETE_PERCENT)
@@ -152,7 +153,7 @@ def add_note(ws: Workspace, report_date: date, text: str, app: str | None = None
 
 
 def notes_to_show(ws: Workspace, manual_only: bool = False) -> DataFrame:
-    """Per day and subject one of its ``notes``: a person's before an automatic one, then the newest."""
+    """Per day and subject one of its ``notes``: manual before automatic, then the newest."""
     is_manual = F.col("kind") == "manual"
     precedence = F.struct(is_manual, "created_at", "position")
     shown = {name: F.max_by(name, precedence) for name in ("kind", "annotation")}

@@ -47,7 +47,8 @@ def running_lookup(
         return materialize(timeline.groupBy(*in_slot).agg(*sizes, *reduced(measures)))
 
     def answered(timeline: DataFrame, slots: DataFrame) -> DataFrame:
-        earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*keys).orderBy("_slot")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         carried = _over(slots, measures, earlier).where("_probed").select(*in_slot, *measures)
         carried_first = F.col("_probe").isNotNull()
         in_time = F.desc("_time") if forward else F.asc("_time")
@@ -61,7 +62,8 @@ def running_lookup(
 
     known = on_timeline(facts.dropna(subset=[*keys, fact_time]), fact_time, False)
     # Once stored, a probe's number is stable and lets a join spread identical probes.
-    asked = on_timeline(probes, probe_time, True).withColumn("_number", F.monotonically_increasing_id())
+    numbered = probes.withColumn("_number", F.monotonically_increasing_id())
+    asked = on_timeline(numbered, probe_time, True)
     timeline = materialize(stack([known.select(*instant, "_slot", "_probe", *measures), asked]))
     slots = summaries(timeline)
     crowded = F.broadcast(slots.where(F.col("_rows") > crowded_rows).select(*in_slot).dropna())
@@ -69,9 +71,10 @@ def running_lookup(
         return answered(timeline, slots).select(*result)
 
     calm, burst = (timeline.join(crowded, in_slot, how) for how in ("left_anti", "left_semi"))
-    instants = burst.groupBy(*instant, "_probe").agg(*reduced(measures)).withColumn("_slot", slot(1))
-    thinned = materialize(stack([calm, instants]))
-    answers, stands_in = materialize(answered(thinned, summaries(thinned))), F.col("_number").isNull()
+    instants = burst.groupBy(*instant, "_probe").agg(*reduced(measures))
+    thinned = materialize(stack([calm, instants.withColumn("_slot", slot(1))]))
+    answers = materialize(answered(thinned, summaries(thinned)))
+    stands_in = F.col("_number").isNull()
     shared = answers.where(stands_in).select(*instant, *measures)
     in_burst = salted_join(burst.where("_probe").drop(*measures), shared, instant)
     return stack([answers.where(~stands_in), in_burst]).select(*result)

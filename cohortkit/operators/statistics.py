@@ -11,10 +11,10 @@ from cohortkit.functions.numbers import ratio
 from cohortkit.functions.rules import first_match
 from cohortkit.operators.joins import null_safe_join
 from cohortkit.operators.order_statistics import order_statistics, quantiles, running_totals
+from cohortkit.session import shuffle_tasks
 from cohortkit.sources.scratch import materialize
 
 _BIN_WIDTH_FLOOR = 0.001
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def summary_statistics(rows: DataFrame, by: list[str], value: str) -> DataFrame:
@@ -111,9 +111,8 @@ def bootstrap_mean(
     summed as they are made, so only one row per task, group and resample is shuffled. They are
     hashes of the seed, and so depend neither on partitioning nor on retries.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-    units = materialize(rows.select(*by, unit, value).dropna(subset=[value]).repartition(tasks, unit))
+    units = rows.select(*by, unit, value).dropna(subset=[value])
+    units = materialize(units.repartition(shuffle_tasks(rows.sparkSession), unit))
     draws = F.col("_draws")
     bounds = (
         units.withColumn("_unit", F.xxhash64(F.lit(seed), unit))

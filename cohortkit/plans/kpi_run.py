@@ -17,7 +17,12 @@ from cohortkit.functions.columns import named, or_zero
 from cohortkit.functions.numbers import FINE_MONEY, money_total, ratio
 from cohortkit.kpi import ads
 from cohortkit.kpi.annotations import notes_to_show, update_notes
-from cohortkit.kpi.apps import append_version, current_app_metrics, latest_version, update_app_metrics
+from cohortkit.kpi.apps import (
+    append_version,
+    current_app_metrics,
+    latest_version,
+    update_app_metrics,
+)
 from cohortkit.kpi.report import WEEKS_BACK, same_weekdays
 from cohortkit.operators.joins import assemble
 from cohortkit.period import Period
@@ -41,7 +46,9 @@ def report_rows(ws: Workspace, days: Period) -> DataFrame:
     ad_revenue = ws.table(ads.TABLE).read().groupBy(*_APP_DAY)
     ad_revenue = ad_revenue.agg(money_total("revenue", dtype=FINE_MONEY).alias("ad_revenue"))
     costs = ws.table(CPI_TABLE).read().withColumnRenamed("installs", "paid_installs")
-    figures = assemble(metrics, [ad_revenue], _APP_DAY).withColumn("app_clean", clean_app("app_name"))
+    figures = assemble(metrics, [ad_revenue], _APP_DAY).withColumn(
+        "app_clean", clean_app("app_name")
+    )
     notes = notes_to_show(ws).where(F.col("level") == "app").select("name", "report_date", "kind")
     drops = metric_drops(metrics, days, EXEMPT_METRICS, EXEMPT_APPS).where("blocking")
 

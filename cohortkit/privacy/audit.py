@@ -57,7 +57,7 @@ def audit_identifiers(ws: Workspace) -> DataFrame:
 
 
 def privacy_erase_derived(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The derived tables' identifiers after two erasure runs and a rebuild from unchanged inputs."""
+    """The derived tables' identifiers after two erasure runs and a rebuild from the inputs."""
     ws = Workspace.scratch(spark, data_dir)
 
     def update_activity() -> None:

@@ -64,7 +64,8 @@ def erase_requested(
         state = table.read()
         waiting = _waiting_for(stage, state)
         if count := waiting.count():
-            stage.erase(ws, Targets(waiting.join(owned.rows, "user_id", "left"), count + owned.size))
+            with_devices = waiting.join(owned.rows, "user_id", "left")
+            stage.erase(ws, Targets(with_devices, count + owned.size))
             done = F.when(stage.is_pending(), "completed").otherwise(F.col(stage.field))
             table.overwrite(state.withColumn(stage.field, done))
 

@@ -39,7 +39,8 @@ class Targets:
                 keyed = keyed.join(F.broadcast(known), "_key", "left")
             else:
                 keyed = salted_join(keyed, known, ["_key"], "left")
-            marked = keyed.select(*rows.columns, holds(F.col("_hit") | F.col("_known")).alias("_hit"))
+            hit = holds(F.col("_hit") | F.col("_known"))
+            marked = keyed.select(*rows.columns, hit.alias("_hit"))
         return marked
 
 
@@ -83,7 +84,8 @@ def rules_of(stage: str) -> dict[str, Rule]:
                 "str_attr1": cleared_in("registerBegin", "str_attr1"),
                 "str_attr2": cleared_in("clientError", "str_attr2"),
             }
-            return each(Rule(user, {"idfv": zero, "idfa": zero, "user_name": null, **typed}), "events_client")
+            ids = {"idfv": zero, "idfa": zero, "user_name": null}
+            return each(Rule(user, ids | typed), "events_client")
         case "devices_stage":
             return (
                 each(Rule(user), "cash_events")
@@ -112,7 +114,9 @@ def rules_of(stage: str) -> dict[str, Rule]:
         case "id_map_stage":
             mapped = {"user_id": _id_of_type("user_id").try_cast("bigint")}
             combined = {"user_id": F.col("user_key").try_cast("bigint")}
-            return {"device_id_map": Rule(device | mapped), "id_combinations": Rule(device | combined)}
+            return {
+                "device_id_map": Rule(device | mapped), "id_combinations": Rule(device | combined)
+            }
     raise ValueError(f"No such stage of erasure: {stage}")
 
 

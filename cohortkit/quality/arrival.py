@@ -192,7 +192,8 @@ def check_hourly_coverage(
     if expected is not None:
         # A row just before the period keeps a silent group in the result.
         before = wall_time(add_days(days.first, -1)).alias(time)
-        named_groups = ws.spark.range(1).select(F.explode(F.lit(list(expected))).alias(group), before)
+        names = F.explode(F.lit(list(expected))).alias(group)
+        named_groups = ws.spark.range(1).select(names, before)
         rows = stack([rows.where(F.col(group).isin(*expected) & days.covers(time)), named_groups])
     coverage = hourly_coverage(rows, group, time, metric, days, zone, hours, ignored)
     return enforce_day(

@@ -171,7 +171,7 @@ def _prize_alerts(inputs: Inputs, days: Period) -> DataFrame:
 
 
 def alerts_of(inputs: Inputs, days: Period) -> DataFrame:
-    """The alerts of all four rules that fall due on some days, one row per day, rule and subject."""
+    """The alerts of all four rules that fall due on some days, one per day, rule and subject."""
     subject, finding = ["alert_date", "rule", "subject_id", "subject_name"], ["amount", "message"]
     users = _user_alerts(inputs, days).select(*subject, "email", "advertiser_id", *finding)
     prizes = _prize_alerts(inputs, days).select(*subject, *finding)

@@ -55,6 +55,12 @@ def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator
                     spark.conf.unset(key)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks to ask for where few bytes mean much work, which adaptive execution misses."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def listing_on_all_cores(spark: SparkSession) -> AbstractContextManager:
     """List many folders with one task per core instead of one task per folder."""
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

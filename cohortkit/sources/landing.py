@@ -17,6 +17,7 @@ from cohortkit.functions.clock import wall_time
 from cohortkit.functions.columns import named
 from cohortkit.session import listing_on_all_cores
 from cohortkit.sources.location import Location, arrow_file_system
+from cohortkit.sources.scratch import ship_library
 
 LINE_SCHEMA = "line string"
 REPLAY_FOLDER = "replayed"
@@ -112,5 +113,6 @@ def _unzip(archives: DataFrame) -> DataFrame:
                         }
                     )
 
+    ship_library(archives.sparkSession)
     schema = "file_path string, landed_at timestamp_ntz, line string, number bigint"
     return archives.mapInArrow(members, schema)

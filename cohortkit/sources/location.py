@@ -38,7 +38,8 @@ class Location:
 
     def modified(self) -> datetime:
         file_system, path = self._open()
-        return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
+        milliseconds = file_system.getFileStatus(path).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC)
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern, relative to this folder."""
@@ -56,12 +57,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create the file so that it appears complete or not at all; it must not exist yet."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         file_system, path = draft._open()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)

@@ -1,7 +1,11 @@
 """Intermediate results, kept where every executor can read them."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +13,14 @@ from cohortkit.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHIPPED_TO: set[str] = set()
+_SHIPPING = threading.Lock()
+
 
 def scratch_folder(spark: SparkSession) -> Location:
     """An unused folder below the cluster's shared ``spark.checkpoint.dir``."""
-    return _shared_folder(spark) / f"cohortkit-{spark.sparkContext.applicationId}" / uuid.uuid4().hex
+    application = spark.sparkContext.applicationId
+    return _shared_folder(spark) / f"cohortkit-{application}" / uuid.uuid4().hex
 
 
 def application_folders(spark: SparkSession) -> list[Location]:
@@ -43,3 +51,21 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch_folder(spark).path
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library even if only the submitting machine has it.
+
+    A library that already runs from an archive was given to ``--py-files`` and needs no help.
+    """
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    with _SHIPPING:
+        if context.applicationId in _SHIPPED_TO or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        file = scratch_folder(spark) / "cohortkit-sources.zip"
+        file.create_bytes(content.getvalue())
+        context.addPyFile(file.path)
+        _SHIPPED_TO.add(context.applicationId)

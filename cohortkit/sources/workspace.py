@@ -57,8 +57,8 @@ class Workspace:
 
     def table_names(self) -> list[str]:
         """All published tables, including those that staged runs keep per run date."""
-        first = "versions/0000000001.json"
-        found = (path for depth in ("*", "*/????-??-??/*") for path in self.output.glob(f"{depth}/{first}"))
+        first, depths = "versions/0000000001.json", ("*", "*/????-??-??/*")
+        found = (path for depth in depths for path in self.output.glob(f"{depth}/{first}"))
         return [path.removesuffix(f"/{first}") for path in found]
 
     def export_csv(self, rows: DataFrame, name: str) -> str:

@@ -6,6 +6,9 @@ as long as files land in the order of ``received_at``. Results then do not depen
 stream happens to be cut into batches.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,6 +66,20 @@ def on_time(events: DataFrame, late_days: int) -> DataFrame:
     )
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each task's batches of rows.
+
+    Spark's streaming deduplication has no such step, and would send a flood of copies to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def follow_sessions(
     ws: Workspace,
     landing: Location,
@@ -76,8 +93,9 @@ def follow_sessions(
     Instead each batch is folded into the stored sessions, together with its number.
     """
     table = ws.table(SESSIONS_TABLE, month_of="start_ts")
+    arrived = with_device(event_stream(landing)).select("event_id", "idfv", *_TIMES)
     events = (
-        on_time(with_device(event_stream(landing)), late_days)
+        on_time(_without_nearby_copies(arrived), late_days)
         .select("event_id", "hour", "idfv", "event_time")
         .dropDuplicates(["event_id", "hour"])
         .select("idfv", "event_time", F.lit(1).alias("events"))

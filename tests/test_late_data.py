@@ -1,4 +1,4 @@
-"""Later runs in the same output folder: stored tables follow late data, at the cost of that data."""
+"""Later runs in one output folder: stored tables follow late data, at the cost of that data."""
 
 import pytest
 
@@ -79,7 +79,9 @@ def test_phones_seen_since_the_last_identity_run_are_found(workspace):
 
 
 def phones(day: int, count: int, **columns) -> list[dict]:
-    return [event(n, f"2024-06-0{day}", str(n), synthetic_id=str(n), **columns) for n in range(count)]
+    return [
+        event(n, f"2024-06-0{day}", str(n), synthetic_id=str(n), **columns) for n in range(count)
+    ]
 
 
 def test_an_incomplete_day_is_flagged_until_its_data_arrives(workspace):
@@ -113,7 +115,9 @@ def test_the_kpi_run_waits_only_for_events_and_resumes_after_a_stop(workspace, c
 def test_a_rerun_of_the_fraud_job_empties_only_its_own_date(workspace):
     prize = {"tournament_id": 1, "type_name": "Progressive", "prize_percent": 100}
     entries = [booking(1, "2024-05-31", "SIGNUP", -1000, product_id=1)]
-    ws = workspace(tournaments=[{**prize, "reg_close": "2024-05-31"}], internal_transactions=entries)
+    ws = workspace(
+        tournaments=[{**prize, "reg_close": "2024-05-31"}], internal_transactions=entries
+    )
     for (message,) in rows_of(update_fraud_alerts(ws, RUN, ALL_TIME), "message"):
         assert all(part in message for part in ("progressive_prize", "tournament 1 ", "1000.0000"))
     assert rows_of(update_fraud_alerts(workspace(), RUN), "alert_date") == [(on("2024-06-02"),)]

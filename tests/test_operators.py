@@ -16,7 +16,7 @@ from cohortkit.operators.joins import salted_join, span_join, with_group_totals
 from cohortkit.operators.merge import merge_latest, upsert
 from cohortkit.operators.order_statistics import numbered, quantiles, running_totals
 from cohortkit.operators.sessions import sessionize
-from cohortkit.operators.statistics import bootstrap_mean, bootstrap_mean, histograms, summary_statistics
+from cohortkit.operators.statistics import bootstrap_mean, histograms, summary_statistics
 from cohortkit.period import Period, add_days
 from cohortkit.session import default_setting
 from tests.support import at, on, rows_of
@@ -83,7 +83,9 @@ def test_running_lookup_sums_the_facts_on_one_side(spark, strict, forward):
 @pytest.mark.parametrize("forward", [False, True])
 def test_a_burst_within_one_hour_is_cut_into_seconds(spark, forward):
     moments = [minutes(-90), *(minutes(n / 150) for n in range(300)), minutes(90)]
-    rows = spark.createDataFrame([(1, time, 1) for time in moments], "key int, time timestamp_ntz, n int")
+    rows = spark.createDataFrame(
+        [(1, time, 1) for time in moments], "key int, time timestamp_ntz, n int"
+    )
     found = running_lookup(
         rows.drop("n").union(rows.drop("n")), rows,
         ["key"], "time", "time", {"n": F.sum}, forward=forward, crowded_rows=10,

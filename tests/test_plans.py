@@ -101,6 +101,7 @@ def test_adaptive_execution_splits_a_hot_client(ws):
     with ExitStack() as settings:
         for key, value in limits.items():
             settings.enter_context(default_setting(ws.spark, f"spark.sql.adaptive.{key}", value))
-        channels = with_channel(ledger, ws.inputs.clients).groupBy("channel").agg(F.max("description"))
+        channels = with_channel(ledger, ws.inputs.clients)
+        channels = channels.groupBy("channel").agg(F.max("description"))
         channels.collect()
     assert "skew=true" in plan_of(channels)

@@ -109,14 +109,16 @@ def test_derived_tables_are_erased_in_place_and_stay_so(workspace, inbox, landin
     run_acquisition(ws, RUN_DATE, last_stage=1)
     other_day = files_of(ws.table("device_sessions"), "2024-06-02")
 
-    assert rows_of(erase_requested(ws, stages=(DEVICES, ACCOUNT, ADS)), "status") == [("initiated",)]
+    requests = erase_requested(ws, stages=(DEVICES, ACCOUNT, ADS))
+    assert rows_of(requests, "status") == [("initiated",)]
     assert files_of(ws.table("device_sessions")) == other_day
     assert rows_of(ws.table(f"acquisition/{RUN_DATE}/device_day").read(), "idfv") == [("B",)]
     assert rows_of(ws.table("unattributed_installs").read(), "idfa") == [(None,), ("ad",)]
 
     land(inbox, "exports/2024-06-01/01/user_aux/0.ld", "1~Ann again~~")
     assert rows_of(import_exports(ws, landing, USER_AUX), "display_name") == [(None,), ("Bob",)]
-    assert rows_of(ws.table("user_aux_history").read(), "display_name") == [(None,)] * 2 + [("Bob",)]
+    history = ws.table("user_aux_history").read()
+    assert rows_of(history, "display_name") == [(None,)] * 2 + [("Bob",)]
     assert rows_of(update_device_sessions(ws, RUN_DATE, ALL_TIME), "idfv") == [("B",)]
 
 

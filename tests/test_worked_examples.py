@@ -90,7 +90,8 @@ def test_idle_depositors(report):
 
 
 def test_large_prizes(report):
-    fixed = [{"type_name": "Open Entry", "fee": f, "purse": p} for f, p in [(1, 2100), (1, 2099.99), (0, 9999)]]
+    purses = [(1, 2100), (1, 2099.99), (0, 9999)]
+    fixed = [{"type_name": "Open Entry", "fee": fee, "purse": purse} for fee, purse in purses]
     grown = [{"type_name": "Progressive", "prize_percent": 80}] * 2
     found = report(
         "fraud_large_prize",
