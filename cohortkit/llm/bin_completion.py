@@ -122,7 +122,7 @@ class _Search:
             self.best, self.best_bins = self.path + rest, self.used + bins_used(rest)
 
     def _branches(self) -> Iterator[tuple[Filling, int]]:
-        """Undominated fillings, fullest first; each for as many bins as it can serve, then for one."""
+        """Undominated fillings, fullest first; each for all bins it can serve, then for one."""
         largest = int(np.flatnonzero(self.left)[-1])
         room = self.capacity - largest
         spare = (self.best_bins - 1 - self.used) * self.capacity - _volume(self.left)
@@ -139,7 +139,7 @@ class _Search:
 
 
 def _completions(counts: np.ndarray, most_waste: int) -> Iterator[Filling]:
-    """The sets of items that fill a room but for ``most_waste``: least waste, largest items first."""
+    """The ways to fill a room but for ``most_waste``: least waste and largest items first."""
     room, sizes = len(counts) - 1, np.flatnonzero(counts)
     copies, sizes = np.minimum(counts[sizes], room // sizes).tolist(), sizes.tolist()
     # Bit t of sums[k] says whether items of the k smallest sizes can add up to t.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortkit.llm.arrays import Texts, changes, find_sorted, mix, runs
-from cohortkit.llm.corpus import identified, quoted, with_text
+from cohortkit.llm.corpus import for_python, identified, quoted, with_text
 
 BLOCK_BYTES = 4 << 20
 _SMALLEST_BLOCK_BYTES = 256 << 10
@@ -101,7 +101,7 @@ class Blocks:
             text.alias("text"),
             F.struct(*(column.alias(f"c{at}") for at, column in enumerate(rest))).alias("rest"),
         )
-        return cls(rows, count, docs.columns)
+        return cls(for_python(rows), count, docs.columns)
 
     def _beside(
         self, notes: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema
@@ -174,7 +174,7 @@ def _answer(offers: pa.Table) -> pa.Table:
 
 
 def _pack(entries: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """One packet per target. Like bytes of all entries lie together, so the shuffle shrinks them."""
+    """One packet per target. Like bytes of all entries lie together, which compresses well."""
     firsts, sizes = runs(changes(targets))
     table = np.asarray(entries).view(np.uint8).reshape(-1, _ENTRY.itemsize)
     packets = [table[at : at + size].T.tobytes() for at, size in zip(firsts, sizes)]

@@ -7,7 +7,7 @@ is left out by every operator. Further columns never disturb an operator, whatev
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.sources.scratch import materialize
+from cohortkit.sources.scratch import materialize, ship_library
 
 # Up to this many document ids are broadcast, which spares the texts a shuffle.
 BROADCAST_IDS = 2_000_000
@@ -17,6 +17,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """The same rows, once the tasks that will handle them in Python can import this library."""
+    ship_library(rows.sparkSession)
+    return rows
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, dots and backticks included."""
     return F.col("`" + name.replace("`", "``") + "`")

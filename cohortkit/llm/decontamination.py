@@ -97,7 +97,7 @@ def _words(text: Column) -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The distinct rows of ``item_id``, ``window`` as space-joined words, ``length`` and ``hash``."""
+    """Distinct rows of ``item_id``, ``window`` as joined words, ``length`` and ``hash``."""
     items = benchmark.select("item_id", _words(F.col("text").cast("string")).alias("words"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     words = F.explode(F.transform(firsts, lambda first: F.slice("words", first, window_words)))
@@ -113,7 +113,7 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _scan(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """A row per verified hit, and for each document's first word one that may have no ``window``."""
+    """A row per verified hit, and one per document's first word, with or without ``window``."""
     known = windows.drop("item_id").distinct()
     sizes = dict(known.groupBy("length").agg(F.sum(F.octet_length("window") + 48)).collect())
     known = known.select(F.col("hash").alias("known_hash"), "window")

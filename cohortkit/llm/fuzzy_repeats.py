@@ -1,4 +1,4 @@
-"""Substring dedup: remove passages that an earlier document holds too, even with some words changed.
+"""Substring dedup: remove passages that an earlier document holds, even with some words changed.
 
 1. *Seeds* are the shingles with the least hash among their neighbours (winnowing), so two texts
    pick the same seeds wherever they agree. Each seed is joined to its first occurrence in the
@@ -77,7 +77,7 @@ def find_fuzzy_repeats(
 
 
 def remove_fuzzy_repeats(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """The documents, in their own columns, less those passages; one cut to white space is dropped."""
+    """The documents, in their own columns, less those passages; one cut to white space goes."""
     blocks = Blocks.deal(docs)
     return blocks.documents(_cut_passages(blocks, rules), changed=F.col("n_removed") > 0)
 
@@ -142,7 +142,9 @@ def _chains(block: Block, holders: FirstHolders, rules: PassageRules) -> pa.Tabl
         after = min(seeds.reaches[members[-1]] + 2 * rules.min_words, words.bounds[row + 1]) - 1
         origin = max(source_pins[0] - (words.starts[first] - words.starts[before]) - 64, 0)
         size = source_pins[-1] + words.ends[after] - words.starts[last] + 64 - origin
-        chains.append((block.number, row, source_id, origin, size, seeds.places[members], source_pins))
+        chains.append(
+            (block.number, row, source_id, origin, size, seeds.places[members], source_pins)
+        )
     names = [field.split()[0] for field in _CHAINS.split(", ")]
     types = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2
     return pa.table([pa.array([c[at] for c in chains], t) for at, t in enumerate(types)], names)

@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import bounds_of, changes, lists_of, ranges, sliced
-from cohortkit.llm.corpus import texts_of
+from cohortkit.llm.corpus import for_python, texts_of
 
 UNDETERMINED = "und"
 # In nats; a typical word favours its own language by about ten.
 SWITCH_PENALTY = 30.0
 MOST_LANGUAGES = 256
 
-# Unicode scripts, numbered from 2 in this order. 0 is no letter, and 1 a letter of any other script.
+# Unicode scripts, numbered from 2 in this order. 0 is no letter, and 1 a letter of another script.
 SCRIPTS = (
     "Latin", "Greek", "Cyrillic", "Armenian", "Hebrew", "Arabic", "Devanagari", "Bengali",
     "Gurmukhi", "Gujarati", "Oriya", "Tamil", "Telugu", "Kannada", "Malayalam", "Sinhala", "Thai",
@@ -54,7 +54,7 @@ _LABELS = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, the one with most letters first: feature weights, and which scripts rule it out."""
+    """Per language, best-trained first: its feature weights, and which scripts rule it out."""
 
     languages: list[str]
     weights: np.ndarray
@@ -62,16 +62,17 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of all rows; those without a language or a letter add nothing.
+    """Learn from ``text`` and ``lang`` of all rows; those without language or letter add nothing.
 
-    Each task adds up its counts, so the driver gets one row per language and feature at most.
+    Each task adds up its counts, so at most one row per language and feature is collected.
     """
     rows = texts_of(labelled, lang=F.col("lang").cast("string")).dropna(subset="lang")
     languages = sorted(row.lang for row in rows.select("lang").distinct().take(MOST_LANGUAGES + 1))
     if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"More than {MOST_LANGUAGES} languages")
     counted = (
-        rows.mapInArrow(partial(_count_features, languages=languages), "cell bigint, n bigint")
+        for_python(rows)
+        .mapInArrow(partial(_count_features, languages=languages), "cell bigint, n bigint")
         .groupBy("cell")
         .agg(F.sum("n").alias("n"))
         .toArrow()
@@ -103,7 +104,8 @@ def identify_languages(
     and no spans, and so does every text if the model has learned no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return texts_of(docs).mapInArrow(partial(_label, model=shared, penalty=switch_penalty), _LABELS)
+    label = partial(_label, model=shared, penalty=switch_penalty)
+    return for_python(texts_of(docs)).mapInArrow(label, _LABELS)
 
 
 @cache
@@ -211,7 +213,9 @@ def _label_texts(texts: list[str], model: LanguageModel, penalty: float) -> dict
     }
 
 
-def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def viterbi(
+    scores: np.ndarray, bounds: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The best labelling of each text as spans: their first words in order, and their labels.
 
     ``scores`` has a row per label and a column per word, and ``bounds`` separates the texts. All

@@ -13,17 +13,17 @@ import heapq
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.arrays import Texts, changes, ranges, runs
+from cohortkit.llm.arrays import Texts, bounds_of, changes, ranges, runs
+from cohortkit.llm.corpus import for_python
 
 # A block holds about this many vector components, and at most this many vectors.
 BLOCK_COMPONENTS = 4 << 20
@@ -51,7 +51,7 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``. Scores are inner products in double precision,
     and ties go to the smaller id. A query never finds its own id, nor a vector of another length.
     Rows take no part if the id is null or the vector is null, zero, or has a null or non-finite
-    component. Of the vectors of one id and length, only the first in byte order takes part.
+    component. Of several vectors under one id, only the first in byte order takes part.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -59,7 +59,7 @@ def nearest_neighbours(
     # Ties go to smaller ids, so no query can need more copies of one vector than this.
     candidates, parts = _quantised_blocks(candidates, block_rows, most_copies=k + 1)
 
-    def each_of(count: int):
+    def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
     tile = ["query_block", "part"]
@@ -76,7 +76,9 @@ def nearest_neighbours(
         lists = regrouped.applyInArrow(lambda rows: _merge_lists(rows, k), _LISTS)
 
     ranked = lists.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
-    return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score")
+    return ranked.selectExpr(
+        "query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score"
+    )
 
 
 def _quantised_blocks(
@@ -88,34 +90,38 @@ def _quantised_blocks(
         rows.select(F.col("vec_id").cast("bigint").alias("id"), vector.alias("vector"))
         .where(F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0))
         .where(F.forall("vector", lambda x: F.abs(x) < math.inf))
-        .withColumn("width", F.size("vector"))
     )
-    count, components = usable.agg(F.count("*"), F.sum("width")).first()
+    count, components = usable.agg(F.count("*"), F.sum(F.size("vector"))).first()
     blocks = max(math.ceil(count / block_rows), math.ceil((components or 1) / BLOCK_COMPONENTS))
-    dealt = usable.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    quantise = partial(_quantise, most_copies=most_copies)
-    return dealt.groupBy("block", "width").applyInArrow(lambda r: quantise(r), _QUANTISED), blocks
+    dealt = for_python(usable).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    coded = dealt.groupBy("block").applyInArrow(lambda own: _prepare(own, most_copies), _QUANTISED)
+    return coded, blocks
 
 
-def _quantise(rows: pa.Table, most_copies: int | None) -> pa.Table:
-    ids = rows["id"].to_numpy()
-    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(ids), -1)
-    kinds = pc.rank(_as_bytes(vectors), tiebreaker="dense").to_numpy()
+def _prepare(rows: pa.Table, most_copies: int | None) -> pa.Table:
+    """A block quantised, with one vector per id and the first few ids of each vector."""
+    ids, widths = rows["id"].to_numpy(), pc.list_value_length(rows["vector"]).to_numpy()
+    raw = Texts(pc.list_flatten(rows["vector"]).to_numpy().view(np.uint8), 8 * bounds_of(widths))
+    kinds = pc.rank(raw.to_arrow(), tiebreaker="dense").to_numpy()
     kept = np.lexsort((kinds, ids))
     kept = kept[changes(ids[kept])]
     if most_copies is not None:
         kept = kept[np.argsort(kinds[kept], kind="stable")]
         kept = kept[ranges(0, runs(changes(kinds[kept]))[1]) < most_copies]
+    alike = (kept[widths[kept] == width] for width in np.unique(widths[kept]))
+    return pa.concat_tables(_quantise(rows.take(some)) for some in alike)
+
 
-    vectors = vectors[kept]
+def _quantise(rows: pa.Table) -> pa.Table:
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
     largest = np.abs(vectors).max(axis=1)
     scaled = vectors / largest[:, None] * 127
     codes, scales = np.rint(scaled), largest / 127
     norms = np.linalg.norm(scaled, axis=1) * scales
     return pa.table(
         {
-            "block": rows["block"].take(kept),
-            "id": ids[kept],
+            "block": rows["block"],
+            "id": rows["id"],
             "vector": _as_bytes(vectors),
             "codes": _as_bytes(codes.astype(np.int8)),
             "scale": scales,

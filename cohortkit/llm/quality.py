@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import all_of
 from cohortkit.functions.numbers import ratio
 from cohortkit.llm.arrays import Texts, Words, sliced
-from cohortkit.llm.corpus import texts_of, without_documents
+from cohortkit.llm.corpus import for_python, texts_of, without_documents
 from cohortkit.llm.text_classifier import READ_AT_ONCE, FaultModel, text_statistics
 from cohortkit.operators.joins import salted_join
 from cohortkit.sources.scratch import materialize
@@ -51,7 +51,9 @@ def score_quality(
     soft = {name: _updated(F.lit(m.rate), F.col(f"evidence_{name}")) for name, m in models.items()}
     paths = materialize(
         judged.groupBy("host", "path").agg(
-            F.count("*").alias("path_n"), *(F.sum(p).alias(f"path_{n}_sum") for n, p in soft.items())
+            F.count("*").alias("path_n"), *(
+                F.sum(p).alias(f"path_{n}_sum") for n, p in soft.items()
+            )
         )
     )
     hosts = materialize(paths.groupBy("host").agg(*_totals("path", "host", models)))
@@ -103,7 +105,7 @@ def _evidence(
     host, path = (F.coalesce(level.cast("string"), F.lit("")) for level in (host, path))
     columns = ["doc_id bigint", "host string", "path string", "has_words boolean"]
     columns += [f"evidence_{name} double" for name in models]
-    return texts_of(docs, host=host, path=path).mapInArrow(judge, ", ".join(columns))
+    return for_python(texts_of(docs, host=host, path=path)).mapInArrow(judge, ", ".join(columns))
 
 
 def _updated(prior: Column, evidence: Column) -> Column:

@@ -56,15 +56,15 @@ def fuzzy_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_fuzzy_repeats(read_table(spark, data_dir, "documents"))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in the packed sequences, and its checksum."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """These documents as pieces of at most 2048 token ids, each with its checksum."""
     pieces = cut_pieces(docs, TRAINING_TOKENIZER, PACKING_END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The layout of all documents in sequences of 2048 tokens."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the packed sequences."""
+    return pack_pieces(training_pieces(read_table(spark, data_dir, "documents")).drop("token_ids"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import Texts, Words, changes, find_sorted, gram_hashes, mix, sliced
-from cohortkit.llm.corpus import identified, texts_of
+from cohortkit.llm.corpus import for_python, identified, texts_of
 from cohortkit.sources.scratch import materialize
 
 # The classifier is fitted on at most this many labelled documents, picked by the hash of their id.
@@ -97,7 +97,7 @@ def fit_faults(
         .limit(max_training_rows)
     )
     sample = materialize(
-        texts_of(docs)
+        for_python(texts_of(docs))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
         .agg(*(F.max(name).alias(name) for name in faults))
@@ -134,7 +134,7 @@ def _fit_fault(sample: DataFrame) -> FaultModel:
 
 
 def _find_markers(sample: DataFrame, rate: float) -> _Markers:
-    """Weigh, word by word, "occurs almost only with the fault" against "has nothing to do with it"."""
+    """Weigh for each word "occurs almost only with the fault" against "is unrelated to it"."""
     votes = (math.log(_MARKER_ERROR / (1 - rate)), math.log((1 - _MARKER_ERROR) / rate))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

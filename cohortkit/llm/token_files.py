@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import sliced
-from cohortkit.llm.corpus import texts_of
+from cohortkit.llm.corpus import for_python, texts_of
 from cohortkit.llm.tokenizing import ENCODED_AT_ONCE, TokenizerFile, encode_documents, id_bytes
+from cohortkit.sources.location import arrow_file_system
 
 SEQUENCE_LENGTH = 2048
 BATCH_ROWS = 256
@@ -49,9 +50,11 @@ class Shard:
     """The sequences of one file by number. A local file is mapped, so nothing is copied."""
 
     def __init__(self, path: str):
-        system, path = _resolve(path)
+        system, path = arrow_file_system(path)
         local = isinstance(system, fs.LocalFileSystem)
-        self._file = pa.ipc.open_file(pa.memory_map(path) if local else system.open_input_file(path))
+        self._file = pa.ipc.open_file(
+            pa.memory_map(path) if local else system.open_input_file(path)
+        )
         self._batch_rows = int(self._file.schema.metadata[b"batch_rows"])
 
     def __len__(self) -> int:
@@ -119,18 +122,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             yield from _documents(Shard(f"{folder}/{entry['file']}"), entry["first_token"])
 
     manifest = spark.read.parquet(f"{folder}/manifest")
-    spread = manifest.repartition(max(manifest.count(), 1))
+    spread = for_python(manifest).repartition(max(manifest.count(), 1))
     return spread.mapInArrow(read, "doc_id bigint, start bigint, token_ids binary")
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a location as Spark writes it."""
-    path = location.removeprefix("file://").removeprefix("file:")
-    if path.startswith("/"):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def _write_shard(
     batches: Iterator[pa.RecordBatch],
     folder: str,
@@ -142,7 +137,7 @@ def _write_shard(
     sequences = _sequences(batches, file, end_id, length, batch_rows)
     if (first := next(sequences, None)) is None:
         return
-    system, root = _resolve(folder)
+    system, root = arrow_file_system(folder)
     system.create_dir(f"{root}/shards")
     first_doc_id = first["doc_ids"].values[0].as_py()
     name = f"shards/{first_doc_id}-{uuid.uuid4().hex}.arrow"
@@ -183,7 +178,9 @@ def _batch(ids: np.ndarray, starts: np.ndarray, doc_ids: np.ndarray, length: int
     attention[: len(ids)], begins[starts] = True, True
     columns = [pa.FixedSizeListArray.from_arrays(v, length) for v in (padded, attention, begins)]
     bounds = np.searchsorted(starts, np.arange(0, len(padded) + 1, length)).astype(np.int32)
-    return pa.record_batch([*columns, pa.ListArray.from_arrays(bounds, doc_ids)], [*Sequence._fields])
+    return pa.record_batch(
+        [*columns, pa.ListArray.from_arrays(bounds, doc_ids)], [*Sequence._fields]
+    )
 
 
 def _documents(shard: Shard, position: int) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 from sentencepiece import sentencepiece_model_pb2
 
 from cohortkit.llm.arrays import Texts, bounds_of
+from cohortkit.sources.scratch import ship_library
 
 # Texts are encoded about this many bytes at a time.
 ENCODED_AT_ONCE = 2 << 20
@@ -64,6 +65,7 @@ class TokenizerFile:
         file = Path(path) if os.path.dirname(path) else Path(os.environ["TOKENIZER_DIR"], path)
         if file.suffix not in (".json", ".model"):
             raise ValueError(f"Expected a .json or .model tokenizer, not {path}")
+        ship_library(spark)
         return cls(file.suffix, spark.sparkContext.broadcast(file.read_bytes()))
 
     def load(self) -> JsonTokenizer | PieceTokenizer:

@@ -5,14 +5,18 @@ columns. Texts that are null or blank and rows without an id go in the first sta
 treat them as their operators say. An empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.llm.corpus import read_table
 from cohortkit.llm.decontamination import drop_contaminated
 from cohortkit.llm.exact_repeats import remove_exact_repeats
+from cohortkit.llm.packing import pack_pieces
 from cohortkit.llm.quality import drop_rejected
-from cohortkit.llm.reports import packing_layout, quality_scores
+from cohortkit.llm.reports import quality_scores, training_pieces
 from cohortkit.llm.simhash import drop_near_duplicates
+from cohortkit.session import build_session
 from cohortkit.sources.scratch import materialize
 
 
@@ -22,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; texts without words are one group."""
+    """Keep the first of each group of near duplicates; texts without words are one group."""
     return drop_near_duplicates(docs)
 
 
@@ -37,8 +41,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence; an empty text is its end id alone."""
-    return packing_layout(docs)
+    """Every piece's place in a sequence, and its token ids; an empty text is its end id alone."""
+    packed = pack_pieces(training_pieces(docs))
+    return packed.select(*packed.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [
@@ -56,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir))
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
