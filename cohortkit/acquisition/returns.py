@@ -20,10 +20,15 @@ from cohortkit.sources.workspace import Workspace
 
 
 def return_on_spend(ws: Workspace) -> DataFrame:
-    """One row per report key of any of the four stored tables. Ratios need a cost."""
+    """One row per report key of any of the four stored tables. Ratios need a cost.
+
+    The partner's organic installs repeat our own devices, so they bring their keys but no figures.
+    """
+    installs, is_own = ws.table(rollups.INSTALLS_TABLE).read(), F.col("source") == "device"
     rows = stack(
         [
-            ws.table(rollups.INSTALLS_TABLE).read().where(F.col("source") == "device"),
+            installs.where(is_own),
+            installs.where(~is_own).select("report_key"),
             ws.table(rollups.PAYERS_TABLE).read(),
             ws.table(rollups.PREDICTIONS_TABLE).read().drop("installs"),
             ws.table(spend.ROLLUP_TABLE).read(),

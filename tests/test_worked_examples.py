@@ -1,4 +1,4 @@
-"""Business rules on a few rows, with a row on either side of each limit and results worked by hand."""
+"""Business rules with a row on either side of each limit, and results worked out by hand."""
 
 import hashlib
 from decimal import Decimal
@@ -30,7 +30,9 @@ def ledger(*rows: tuple, **columns) -> list[dict]:
 
 def games(*rows: tuple) -> list[dict]:
     """Rows of (user, days from the start), and optionally further columns."""
-    played = [{"user_id": user, "start_time": day(offset), **dict(*more)} for user, offset, *more in rows]
+    played = [
+        {"user_id": user, "start_time": day(offset), **dict(*more)} for user, offset, *more in rows
+    ]
     return numbered(played, "game_id")
 
 
@@ -95,7 +97,9 @@ def test_large_prizes(report):
     grown = [{"type_name": "Progressive", "prize_percent": 80}] * 2
     found = report(
         "fraud_large_prize",
-        tournaments=numbered([{**row, "reg_close": day(0)} for row in fixed + grown], "tournament_id"),
+        tournaments=numbered(
+            [{**row, "reg_close": day(0)} for row in fixed + grown], "tournament_id"
+        ),
         internal_transactions=ledger(
             (1, 0, "SIGNUP", -1000, {"product_id": 4, "play_money_amount": -250}),
             (1, 0, "SIGNUP", -1249.99, {"product_id": 5, "deposit_credits_amount": -9}),
@@ -155,7 +159,9 @@ def test_game_stats_share_one_margin_between_platforms(report):
         "cash_game_stats",
         dim_users=numbered([{"createdate": day(0)}, {"createdate": day(-1)}], "user_id"),
         tournaments=[{"tournament_id": 1, "gametype_id": 5}],
-        client_combos=[{"client_id": 1, "device": "x", "platform": "skill-app", "operating_system": "iOS 17"}],
+        client_combos=[
+            {"client_id": 1, "device": "x", "platform": "skill-app", "operating_system": "iOS 17"}
+        ],
         internal_transactions=ledger(
             (1, 0, "SIGNUP", -2), (2, 0, "SIGNUP", -6, {"client_id": 1}),
             (9, 0, "SIGNUP", -8), (9, 0, "WINNINGS", 12),
@@ -262,7 +268,12 @@ def test_channel_cohorts_by_horizon(report):
 
 def test_hardware_codes_lose_at_most_two_characters(report):
     models = {"A": "Brand sm-a1", "B": "SMA1xy", "C": "SMA1xyz", "D": "xy"}
-    catalog = [("SM-A1", "soon", "1x1"), ("SMA1", "2021 Mar", "10x20"), ("SMA1", "2021 Apr", "2x2"), ("-", None, None)]
+    catalog = [
+        ("SM-A1", "soon", "1x1"),
+        ("SMA1", "2021 Mar", "10x20"),
+        ("SMA1", "2021 Apr", "2x2"),
+        ("-", None, None),
+    ]
     found = report(
         "device_hardware_match",
         events_client=[event(1, day(0), idfv, device_model=m) for idfv, m in models.items()],
@@ -297,7 +308,9 @@ FUNNEL_TABLES = {
 
 
 def test_install_types(report):
-    assert rows_of(report("install_type", **FUNNEL_TABLES), "idfv", "install_type", "is_first_device") == [
+    assert rows_of(
+        report("install_type", **FUNNEL_TABLES), "idfv", "install_type", "is_first_device"
+    ) == [
         ("A", "New", True), ("B", "Legacy", True), ("C", "Legacy", True), ("D", "New", False)
     ]
 
@@ -327,8 +340,14 @@ def test_value_by_age_uses_the_days_margin(report):
 
 
 def test_spend_takes_one_route_only(report):
-    spend = [("Clipwave", "g1", "1"), ("Clipwave", None, "2"), ("Other", "g1", "4"), ("Other", None, "8")]
-    claims = [install("Clipwave", "A", request_adgroup="g1"), install("Clipwave", "B"), install("Other", "C")]
+    spend = [
+        ("Clipwave", "g1", "1"), ("Clipwave", None, "2"), ("Other", "g1", "4"), ("Other", None, "8")
+    ]
+    claims = [
+        install("Clipwave", "A", request_adgroup="g1"),
+        install("Clipwave", "B"),
+        install("Other", "C"),
+    ]
     found = report(
         "acquisition_spend",
         ad_partner_installs=numbered(claims, "load_id"),
@@ -338,13 +357,17 @@ def test_spend_takes_one_route_only(report):
             for line in spend
         ],
     )
-    assert rows_of(found, "route", "cost") == [("ad_group", None), ("ad_group", 1), ("report_key", 12)]
+    assert rows_of(found, "route", "cost") == [
+        ("ad_group", None), ("ad_group", 1), ("report_key", 12)
+    ]
 
 
 def test_prior_registrants_are_told_by_the_date_in_app_time(report):
     found = report(
         "install_rollup",
-        dim_users=numbered([{"createdate": day(0, clock)} for clock in ("02:59", "03:00")], "user_id"),
+        dim_users=numbered(
+            [{"createdate": day(0, clock)} for clock in ("02:59", "03:00")], "user_id"
+        ),
         events_client=[event(n, day(0), f"device {n}", user_id=n) for n in (1, 2, 3)],
         ad_partner_installs=[install("unattributed", load_id=1, ad_partner_id="p")],
     )
@@ -366,23 +389,29 @@ def test_source_rules_combine_columns_and_the_first_wins(report):
     found = report(
         "install_source_rules",
         ad_partner_installs=numbered(claims, "load_id"),
-        events_client=[event(1, day(0), "E", device_model="iPad7"), event(2, day(0), "F", platform="Kindle")],
+        events_client=[
+            event(1, day(0), "E", device_model="iPad7"), event(2, day(0), "F", platform="Kindle")
+        ],
     )
     assert rows_of(found, "idfv", "network_clean", "platform_clean") == [
         ("A", "CLIPWAVE", "IPHONE"), ("B", "CLIPWAVEAGENCY", "IPAD"), ("C", "ADLUMEN", "IPHONE"),
-        ("D", "ADLUMEN", "IPHONE"), ("E", "DUNEMARKSEARCH", "IPHONE"), ("F", "STOREPRELOAD", "AMAZON"),
+        ("D", "ADLUMEN", "IPHONE"), ("E", "DUNEMARKSEARCH", "IPHONE"),
+        ("F", "STOREPRELOAD", "AMAZON"),
     ]
 
 
 def test_veterans_and_their_churn_label(report):
     # Day 62 is the first observed day, day 92 the predict date.
+    accounts = [(-28, "GB"), (-27, "US"), (-99, "us")]
     found = report(
         "churn_features",
         dim_users=numbered(
-            [{"createdate": day(n), "country": c} for n, c in [(-28, "GB"), (-27, "US"), (-99, "us")]],
+            [{"createdate": day(n), "country": c} for n, c in accounts],
             "user_id",
         ),
-        played_games=games((1, 61), (1, 62), (1, 91), (1, 121), (2, 62), (2, 70), (3, 80), (3, 122)),
+        played_games=games(
+            (1, 61), (1, 62), (1, 91), (1, 121), (2, 62), (2, 70), (3, 80), (3, 122)
+        ),
     )
     assert rows_of(found, "user_id", "days_played", "recency_days", "country_code", "churned") == [
         (1, 2, 1, 3, 0),
@@ -391,14 +420,22 @@ def test_veterans_and_their_churn_label(report):
 
 
 def test_breaks_between_play_days(report):
-    found = report("churn_gap_features", played_games=games((1, 0), (1, 0), (1, 30), (1, 59), (2, 62)))
+    found = report(
+        "churn_gap_features", played_games=games((1, 0), (1, 0), (1, 30), (1, 59), (2, 62))
+    )
     assert rows_of(found) == [(1, 1, 30, 30.0, 16.0, 3), (2, 0, -999, -999, -999, -999)]
 
 
 FIRST_WEEK_TABLES = {
     "dim_users": numbered([{"createdate": day(0)}] * 2, "user_id"),
     "tournaments": [
-        {"tournament_id": 1, "gametype_id": 1, "fee": 1, "category": "Card", "game_name": "Tile & Tide"},
+        {
+            "tournament_id": 1,
+            "gametype_id": 1,
+            "fee": 1,
+            "category": "Card",
+            "game_name": "Tile & Tide",
+        },
         {"tournament_id": 2, "gametype_id": 2, "fee": 4, "category": "card", "game_name": "New"},
     ],
     "played_games": games(
