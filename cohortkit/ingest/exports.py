@@ -8,7 +8,7 @@ Files land as ``exports/<date>/<hour>/<feed>/<file>``. Each feed maintains four
 * ``<feed>_files``: the log of loaded files, with their line counts.
 
 A load is numbered by the log and writes the log last. One that is stopped halfway is therefore
-repeated under the same number, and takes the place of whatever it had written.
+repeated under the same number, and adds only what it had not written yet.
 """
 
 from datetime import date, datetime, time, timedelta
@@ -106,7 +106,11 @@ def load_lines(
 
 
 def _store_for_run(ws: Workspace, name: str, rows: DataFrame, run: int) -> Table:
-    return ws.table(name, "load_run").replace_partition(rows, load_run=run)
+    """Append a run's lines, except for the files that a stopped attempt has appended already."""
+    table = ws.table(name)
+    if table.progress() == run:
+        rows = without_keys(rows, table.read().where(F.col("load_run") == run), ["file_path"])
+    return table.append(rows.withColumn("load_run", F.lit(run)), progress=run)
 
 
 def _merge(
@@ -142,7 +146,7 @@ def _merge_recent(
 def purge_users(ws: Workspace, feed: ExportFeed) -> DataFrame:
     """Delete the users on the imported purge list from a feed's table and from its history."""
     purged = ws.table(PURGE_LIST.name).read()
-    table, history = ws.table(feed.name), ws.table(f"{feed.name}_history", "load_run")
+    table, history = ws.table(feed.name), ws.table(f"{feed.name}_history")
     for target in (history, table):
         target.overwrite(without_keys(target.read(), purged, ["user_id"]))
     return table.read().select(*feed.columns, "file_path")

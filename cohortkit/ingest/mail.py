@@ -15,6 +15,7 @@ from cohortkit.functions.columns import named
 from cohortkit.functions.rules import first_match
 from cohortkit.functions.text import BIGINT, INT, TEXT, TIMESTAMP, csv_fields, csv_unquote, piece
 from cohortkit.operators.joins import stack
+from cohortkit.operators.merge import without_keys
 from cohortkit.session import side_by_side
 from cohortkit.sources.landing import read_ordered_lines
 from cohortkit.sources.location import Location
@@ -100,7 +101,7 @@ def typed_records(lines: DataFrame, files: DataFrame, kind: str) -> DataFrame:
 def import_mail(ws: Workspace, landing: Location, pattern: str = "*") -> DataFrame:
     """Load the mail files that match a pattern such as ``*_20240629_*``, and report on each.
 
-    Every file is a partition of its kind's table, so loading it again replaces just its rows.
+    A kind's table has a folder per date in the file names. Loading a file again replaces its rows.
     """
     named_kind = kind_of(piece("file_path", "/", -1))
     lines = read_ordered_lines(landing, [f"mail/{pattern}"])
@@ -109,10 +110,16 @@ def import_mail(ws: Workspace, landing: Location, pattern: str = "*") -> DataFra
     )
     files = materialize(inspect_files(lines))
     report = files.drop("header", "header_position")
-    reloaded = among(report.where(F.col("status") == "loaded"), "file_name")
+    file_date = F.nullif(F.regexp_extract("file_name", r"_(\d{8})_", 1), F.lit(""))
+    loaded = report.where(F.col("status") == "loaded").withColumn("file_date", file_date)
+    touched = among(loaded, "file_date")
 
     def store(kind: str) -> None:
-        ws.table(f"mail_{kind}", "file_name").replace(typed_records(lines, files, kind), reloaded)
+        table = ws.table(f"mail_{kind}", "file_date")
+        rows = typed_records(lines, files, kind).withColumn("file_date", file_date)
+        if table.exists():
+            rows = rows.unionByName(without_keys(table.read(touched), loaded, ["file_name"]))
+        table.replace(rows, touched)
 
     side_by_side(ws.spark, *(partial(store, kind) for kind in KINDS))
     ws.table("mail_files").upsert(report, ["file_path"])

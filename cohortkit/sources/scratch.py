@@ -19,8 +19,8 @@ _SHIPPING = threading.Lock()
 
 def scratch_folder(spark: SparkSession) -> Location:
     """An unused folder below the cluster's shared ``spark.checkpoint.dir``."""
-    application = spark.sparkContext.applicationId
-    return _shared_folder(spark) / f"cohortkit-{application}" / uuid.uuid4().hex
+    shared = _shared_folder(spark)
+    return shared / f"cohortkit-{spark.sparkContext.applicationId}" / uuid.uuid4().hex
 
 
 def application_folders(spark: SparkSession) -> list[Location]:

@@ -40,7 +40,7 @@ PartitionFilter = Callable[[dict[str, str | None]], bool]
 Progress = str | int | dict | None
 
 MONTH = "month"
-# After this many small writes a partition is written again as one, so that reads stay fast.
+# This many small writes are joined into one, so that reads stay fast.
 MOST_WRITES = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -160,7 +160,7 @@ class Table:
         changes = self._scan(current, current.changes)
         return merge_latest(rows, changes, list(current.key), list(current.newest))
 
-    def read_partition(self, **values: date | int) -> DataFrame:
+    def read_partition(self, **values: date | int | str) -> DataFrame:
         """The rows that :meth:`replace_partition` stored under these values."""
         return self.read(_exactly(values)).drop(*values)
 
@@ -176,15 +176,19 @@ class Table:
         return self.replace(rows, _everything, progress, complete=True)
 
     def append(self, rows: DataFrame, progress: Progress = None) -> Table:
-        """Add the rows. Partitions that have piled up many writes are rewritten along with them."""
-        writes = Counter(tuple(partition.values()) for partition in self.partitions())
+        """Add the rows. Every 16th write takes in the 15 before it, every 256th the 255, etc.
 
-        def piled_up(partition: dict) -> bool:
-            return writes[tuple(partition.values())] >= MOST_WRITES
-
-        if max(writes.values(), default=0) >= MOST_WRITES:
-            rows = self.read(piled_up).unionByName(rows)
-        return self.replace(rows, piled_up, progress)
+        The number of folders, and how often a row is rewritten, thus grow only logarithmically.
+        """
+        current, span = self._current(), 1
+        while (current.number + 1) % (span * MOST_WRITES) == 0:
+            span *= MOST_WRITES
+        folders = self._kept(current, _nothing, rows.schema)
+        recent = [name for name in folders if name >= _write_named(current.number + 2 - span)]
+        writes = Counter(name.partition("/")[2] for name in recent)
+        if joined := {name for name in recent if writes[name.partition("/")[2]] > 1}:
+            rows = self._scan(current, sorted(joined)).unionByName(rows)
+        return self._add(current, rows, [name for name in folders if name not in joined], progress)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> Table:
         """Let the rows take the place of stored rows with the same key.
@@ -236,16 +240,8 @@ class Table:
         """Add the rows and retire the outdated partitions, in one step."""
         current = self._current()
         kept = self._kept(current, outdated, rows.schema)
-        return self._publish(
-            current,
-            schema=rows.schema.jsonValue(),
-            partition_by=self.partition_by,
-            month_of=self.month_of,
-            folders=kept + self._write(rows, _new_folder(current)),
-            changes=(),
-            progress=current.progress if progress is None else progress,
-            complete=current.complete or complete,
-        )
+        current = dataclasses.replace(current, complete=current.complete or complete)
+        return self._add(current, rows, kept, progress)
 
     def replace_partition(self, rows: DataFrame, **values: date | int) -> Table:
         """Store the rows, unshuffled, as the one partition with values such as a run date."""
@@ -279,7 +275,7 @@ class Table:
         current, data = self._current(), self.location / "data"
         live = {*current.folders, *current.changes}
         depths = {folder.split("/")[0]: folder.count("/") for folder in live}
-        writes = [name for name in data.glob("write=*") if name < _next_write(current)]
+        writes = [name for name in data.glob("write=*") if name < _write_named(current.number + 1)]
         folders = (f for name in writes for f in data.glob(name + "/*=*" * depths.get(name, 0)))
         return [(data / folder).path for folder in folders if folder not in live]
 
@@ -294,6 +290,19 @@ class Table:
             return _Version(**json.loads(self._version_file(number).read_text()))
         return _Version()
 
+    def _add(
+        self, current: _Version, rows: DataFrame, kept: list[str], progress: Progress
+    ) -> Table:
+        return self._publish(
+            current,
+            schema=rows.schema.jsonValue(),
+            partition_by=self.partition_by,
+            month_of=self.month_of,
+            folders=kept + self._write(rows, _new_folder(current)),
+            changes=(),
+            progress=current.progress if progress is None else progress,
+        )
+
     def _publish(self, current: _Version, **changes) -> Table:
         following = dataclasses.replace(current, number=current.number + 1, **changes)
         self._version_file(following.number).create_text(json.dumps(dataclasses.asdict(following)))
@@ -343,9 +352,9 @@ class Table:
         return data.glob(name + "/*=*" * len(levels))
 
 
-def _next_write(current: _Version) -> str:
-    return f"write=v{current.number + 1:010d}"
+def _write_named(version: int) -> str:
+    return f"write=v{version:010d}"
 
 
 def _new_folder(current: _Version) -> str:
-    return f"{_next_write(current)}-{uuid.uuid4().hex[:8]}"
+    return f"{_write_named(current.number + 1)}-{uuid.uuid4().hex[:8]}"

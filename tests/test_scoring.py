@@ -158,6 +158,14 @@ def test_the_score_distribution_counts_each_user_once(workspace, spark):
     assert rows_of(found) == [(False, 0.2, 2, 0.25), (True, 0.9, 1, 1.0)]
 
 
+def test_the_reported_distribution_is_that_of_the_scores(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    scores = predictions.registration_retention_scoring(spark, data_dir).toPandas().p_retained
+    found = predictions.retention_score_distribution(spark, data_dir).toPandas()
+    expected = (np.floor(scores * 10).clip(upper=9) / 10).value_counts()
+    assert found.groupby("lower_edge").users.sum().to_dict() == expected.to_dict()
+
+
 def test_stored_segments_are_applied_and_counted_by_newest_assignment(workspace):
     def games(hours: list[int]) -> list[dict]:
         starts = enumerate(f"2024-06-01 {hour:02d}:00" for hour in hours)
