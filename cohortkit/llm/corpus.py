@@ -2,6 +2,7 @@
 
 Documents have an integer ``doc_id`` and a ``text``. A row without an id cannot be referred to and
 is left out by every operator. Further columns never disturb an operator, whatever their names.
+Texts are processed whole however long they are, and an empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

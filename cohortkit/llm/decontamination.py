@@ -131,7 +131,8 @@ def _scan(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) -> DataFram
     probes = (
         texts_of(docs, version=text_version())
         .select(*_DOCUMENT, _words(F.col("text")).alias("words"))
-        .select(*_DOCUMENT, F.size("words").cast("bigint").alias("n_words"), F.inline(stretches))
+        .withColumn("n_words", F.size("words").cast("bigint"))
+        .select(*_DOCUMENT, "n_words", F.inline(stretches))
         .withColumn("length", F.explode(F.lit(lengths)))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(_STRETCH_WORDS - 1)))))
         .select(*_DOCUMENT, "n_words", start.alias("start"), words.alias("words"))

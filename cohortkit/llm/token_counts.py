@@ -13,10 +13,10 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.arrays import sliced
+from cohortkit.llm.arrays import Texts, cut_points, sliced
 from cohortkit.llm.corpus import BROADCAST_IDS, text_version, texts_of
 from cohortkit.llm.tokenizing import ENCODED_AT_ONCE, JsonTokenizer, PieceTokenizer, TokenizerFile
 from cohortkit.sources.scratch import materialize
@@ -26,9 +26,9 @@ OVERLAP_BYTES = 128
 _WIDENING = 16
 
 _DOCUMENT = ["doc_id", "version", "n_bytes"]
-_COUNTS = (
-    "doc_id bigint, version bigint, n_bytes bigint, seam bigint, covered bigint, tokens bigint"
-)
+_AT_SEAM = "doc_id bigint, version bigint, n_bytes bigint, seam bigint"
+_CHUNKS = f"{_AT_SEAM}, origin bigint, text binary"
+_COUNTS = f"{_AT_SEAM}, covered bigint, tokens bigint"
 
 
 def count_tokens(
@@ -54,7 +54,8 @@ def count_tokens(
     seams = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(chunk_bytes))
     pending, ahead = long.withColumn("seams", seams), overlap_bytes
     while True:
-        chunks = _chunks(pending, overlap_bytes, chunk_bytes + ahead).repartition("doc_id", "seam")
+        cut = partial(_cut_chunks, behind=overlap_bytes, ahead=chunk_bytes + ahead)
+        chunks = pending.mapInArrow(cut, _CHUNKS).repartition("doc_id", "seam")
         splice = partial(_count_chunks, file=file, chunk_bytes=chunk_bytes)
         counted = materialize(chunks.mapInArrow(splice, _COUNTS))
         counts.append(counted.where(F.col("tokens").isNotNull()))
@@ -77,16 +78,20 @@ def count_tokens(
     )
 
 
-def _chunks(rows: DataFrame, behind: int, ahead: int) -> DataFrame:
+def _cut_chunks(
+    batches: Iterator[pa.RecordBatch], behind: int, ahead: int
+) -> Iterator[pa.RecordBatch]:
     """One row per seam, with the bytes around it and the ``origin`` of those in the text."""
-
-    def around(seam: Column) -> Column:
-        origin = F.greatest(seam - behind, F.lit(0))
-        size = F.least(seam + ahead, F.col("n_bytes")) - origin
-        text = F.col("text").substr((origin + 1).cast("int"), size.cast("int"))
-        return F.struct(seam.alias("seam"), origin.alias("origin"), text.alias("text"))
-
-    return rows.select(*_DOCUMENT, F.inline(F.transform("seams", around)))
+    for batch in batches:
+        texts, seams = Texts.of(batch["text"]), batch["seams"].flatten().to_numpy()
+        rows = batch["seams"].value_parent_indices().to_numpy()
+        origins = (seams - behind).clip(min=0)
+        starts = texts.bounds[rows] + origins
+        ends = np.minimum(texts.bounds[rows] + seams + ahead, texts.bounds[rows + 1])
+        for some in (slice(*cut) for cut in cut_points(ends - starts, ENCODED_AT_ONCE)):
+            text = texts.excerpts(starts[some], ends[some]).to_arrow()
+            chunks = {"seam": seams[some], "origin": origins[some], "text": text}
+            yield pa.record_batch({n: batch[n].take(rows[some]) for n in _DOCUMENT} | chunks)
 
 
 def _count_whole(
