@@ -61,38 +61,36 @@ def merge(shards: list[Transform], depth: int) -> tuple[Transform, np.ndarray]:
     offsets = bounds_of([len(shard.symbols) for shard in shards])
     symbols = np.concatenate([shard.symbols for shard in shards])
     positions = np.concatenate([shard.positions + at for shard, at in zip(shards, offsets)])
-    leads_to = np.concatenate([_last_to_first(shard) + at for shard, at in zip(shards, offsets)])
-
-    size = len(symbols)
-    interleave = np.arange(size)
-    common = np.full(size, depth, np.int32)
-    # Rows that no pass has separated yet form a block; a row alone in its block is settled.
-    opens_block = np.zeros(size, bool)
-    unsettled = np.ones(size, bool)
-    reading = writing = np.arange(size)
-    for matched in range(depth):
-        rows = interleave[reading]
-        blocks = np.cumsum(opens_block[reading], dtype=np.int32)
-        targets = leads_to[rows]
-        needed = np.flatnonzero(unsettled[targets])
-        read = symbols[rows[needed]]
-        by_symbol = np.argsort(read, kind="stable")
-        read, dealt = read[by_symbol], needed[by_symbol]
-        interleave[writing] = targets = targets[dealt]
-
-        opens = changes(read, blocks[dealt]) | (read == END)
-        separated = writing[opens & ~opens_block[writing]]
-        common[separated], opens_block[separated] = matched, True
-        alone = opens & np.append(opens[1:], True)
-        unsettled[targets[alone]] = False
-        reading, writing = writing, writing[~alone]
-        if not len(writing):
+    # Within each shard, the k-th row in the order of symbols leads to row k: a suffix one longer.
+    led_from = np.concatenate(
+        [_by_symbol(shard.symbols) + at for shard, at in zip(shards, offsets)]
+    )
+    size, skip = len(symbols), int(symbols.max()) + 1
+    leads_to, interleave, common = np.empty((3, size), np.int64)
+    leads_to[led_from] = np.arange(size)
+
+    # Rows that no pass has separated form a block. A row alone in its block is settled: it is read
+    # once more, and the row that leads to it is skipped from then on.
+    unskipped = symbols.astype(np.min_scalar_type(skip))
+    rows = places = np.arange(size)
+    opens, shared = np.zeros(size, bool), np.zeros(size, np.min_scalar_type(depth))
+    for passes in range(1, depth + 1):
+        read = unskipped.take(rows)
+        dealt = _by_symbol(read)[: len(places)]
+        read, rows = read.take(dealt), leads_to.take(rows.take(dealt))
+        opens = changes(read, np.cumsum(opens, dtype=np.int32).take(dealt)) | (read == END)
+        shared += ~opens
+
+        alone = (opens & np.append(opens[1:], True)) | (passes == depth)
+        settled = np.flatnonzero(alone)
+        final, at = rows.take(settled), places.take(settled)
+        interleave[at], common[at], unskipped[led_from.take(final)] = final, shared[settled], skip
+        places, shared = places[~alone], shared[~alone]
+        if not len(places):
             break
     return Transform(symbols[interleave], positions[interleave]), common
 
 
-def _last_to_first(shard: Transform) -> np.ndarray:
-    """For each row, the row of the suffix that is one symbol longer."""
-    rows = np.empty(len(shard.symbols), np.int64)
-    rows[np.argsort(shard.symbols, kind="stable")] = np.arange(len(rows))
-    return rows
+def _by_symbol(symbols: np.ndarray) -> np.ndarray:
+    """The order that a counting sort gives, which is how NumPy sorts small integers stably."""
+    return np.argsort(symbols, kind="stable")
