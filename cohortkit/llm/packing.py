@@ -21,8 +21,9 @@ from cohortkit.llm.tokenizing import ENCODED_AT_ONCE, TokenizerFile, encode_docu
 from cohortkit.sources.scratch import materialize
 
 CAPACITY = 2048
-# The pieces of a common length are numbered in groups of about this many.
-PIECES_PER_GROUP = 10_000
+# Pieces are numbered in about this many groups of even size, so a common length takes several.
+_GROUPS = 50_000
+_SMALLEST_GROUP = 64
 
 _SLOT = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
@@ -59,10 +60,7 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = CAPACITY,
-    search_steps: int = SEARCH_STEPS,
-    pieces_per_group: int = PIECES_PER_GROUP,
+    pieces: DataFrame, capacity: int = CAPACITY, search_steps: int = SEARCH_STEPS
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
@@ -73,19 +71,21 @@ def pack_pieces(
     spark, rank, length = pieces.sparkSession, F.col("rank"), F.col("length")
     stored = materialize(pieces.select("length", F.struct("*").alias("row")))
     counts = np.zeros(capacity + 1, np.int64)
-    for size, count in stored.groupBy(F.when(length.between(1, capacity), length)).count().collect():
+    valid_length = F.when(length.between(1, capacity), length)
+    for size, count in stored.groupBy(valid_length).count().collect():
         if size is None:
             raise ValueError(f"{count} pieces have no length from 1 to {capacity}")
         counts[size] = count
 
     slots = spark.createDataFrame(_slots(complete_bins(counts, search_steps)))
-    ranked = _rank_within_length(stored, -(-counts // pieces_per_group))
+    group_size = max(counts.sum() // _GROUPS, _SMALLEST_GROUP)
+    ranked = _rank_within_length(stored, -(-counts // group_size))
     place = rank - F.col("first_rank")
     return (
         ranked.join(F.broadcast(slots), "length")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
         .select(
-            *(F.col("row")[n].alias(n) for n in pieces.columns if n not in ("sequence_id", "offset")),
+            *(F.col("row")[n].alias(n) for n in pieces.drop("sequence_id", "offset").columns),
             F.expr("first_sequence + (rank - first_rank) div copies").alias("sequence_id"),
             (F.col("first_offset") + place % F.col("copies") * length).alias("offset"),
         )
@@ -95,12 +95,13 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+            joined.alias("token_ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -128,6 +129,7 @@ def _rank_within_length(stored: DataFrame, groups: np.ndarray) -> DataFrame:
         "length", "row", F.pmod(F.xxhash64(*identity), F.col("groups")).alias("group")
     )
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
-    shifts = grouped.groupBy("length", "group").count().select("length", "group", earlier.alias("shift"))
+    sizes = grouped.groupBy("length", "group").count()
+    shifts = sizes.select("length", "group", earlier.alias("shift"))
     within = F.row_number().over(Window.partitionBy("length", "group").orderBy(*identity)) - 1
     return grouped.join(shifts, ["length", "group"]).withColumn("rank", F.col("shift") + within)
