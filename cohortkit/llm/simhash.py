@@ -11,7 +11,7 @@ scheme splits it on the bits that it has not looked at yet, so no link is lost.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.corpus import lower_ascii, text_version, texts_of, without_documents
@@ -157,13 +157,13 @@ def _index(rows: DataFrame, variants: dict[int, list[tuple[int, int, int]]]) ->
 def _verified(index: DataFrame, max_distance: int) -> DataFrame:
     """The pairs of fingerprints with an equal variant that really are close."""
     index = index.select(*_SIGNATURE, "fingerprint", "differing")
-    twin = index.withColumnsRenamed({"fingerprint": "other", "differing": "also_differing"})
-    difference: Column = F.col("fingerprint").bitwiseXOR(F.col("other"))
+    own, other = F.col("own.fingerprint"), F.col("twin.fingerprint")
+    difference = own.bitwiseXOR(other)
     # Both sides use the same columns, so they share one shuffle. The index is never small.
     return (
-        index.join(twin.hint("merge"), _SIGNATURE)
-        .where(F.col("fingerprint") < F.col("other"))
-        .where(difference.bitwiseAND(F.col("differing")) == F.col("also_differing"))
-        .where(F.bit_count(difference) <= max_distance)
-        .select("fingerprint", "other")
+        index.alias("own")
+        .join(index.alias("twin").hint("merge"), _SIGNATURE)
+        .where(difference.bitwiseAND(F.col("own.differing")) == F.col("twin.differing"))
+        .where((own < other) & (F.bit_count(difference) <= max_distance))
+        .select(own, other.alias("other"))
     )
