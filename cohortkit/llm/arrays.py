@@ -99,6 +99,8 @@ def sliced(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for first, end in cut_points(sizes, limit):
             yield batch.slice(first, end - first)
+        # Workers outlive their task, and Arrow would keep what it has freed for them.
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

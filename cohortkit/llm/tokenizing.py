@@ -26,8 +26,8 @@ from cohortkit.sources.scratch import ship_library
 
 # Texts are encoded about this many bytes at a time.
 ENCODED_AT_ONCE = 2 << 20
-# A worker remembers the ids of this many words, in about 100 MB.
-REMEMBERED_WORDS = 690_000
+# A worker remembers the ids of this many words, in about 50 MB.
+REMEMBERED_WORDS = 340_000
 _LONGEST_REMEMBERED_WORD = 32
 _WORDS_PER_CALL = 8192
 
