@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import stack
-from cohortkit.privacy.rules import Targets, rules_of
+from cohortkit.privacy.rules import Targets, rules_of, table_kind
 from cohortkit.sources.tables import Table
 
 
@@ -27,7 +27,7 @@ class ErasedIds:
     def screen(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows as they may be written to the table of that name."""
         for stage in {partition["stage"] for partition in self.table.partitions()}:
-            if rule := rules_of(stage).get(name.rpartition("/")[2]):
+            if rule := rules_of(stage).get(table_kind(name)):
                 erased = Targets(self.table.read_partition(stage=stage), self.table.progress())
                 rows = rule.apply(rows, erased)
         return rows

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.audiences.members import NO_REPLY_DOMAIN
 from cohortkit.functions.columns import holds
 from cohortkit.functions.ids import DEVICE_IDS, ZERO_UUID, installed_device
 from cohortkit.operators.joins import salted_join
@@ -16,6 +18,8 @@ from cohortkit.sources.scratch import materialize
 # Up to this many keys are sent to every task, so that the table to be erased is not shuffled.
 BROADCAST_KEYS = 1_000_000
 
+_AUDIENCES = ("summary", "affinity", "tags_and_flags", "churn_flags", "unsubscribe", "loyalty")
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -46,7 +50,10 @@ class Targets:
 
 @dataclass(frozen=True)
 class Rule:
-    """Rows whose ``keys`` name a target are deleted or, if there are ``masks``, masked."""
+    """Rows whose ``keys`` name a target are deleted or, if there are ``masks``, masked.
+
+    A table need not have every masked column.
+    """
 
     keys: Mapping[str, Column]
     masks: Mapping[str, Column] | None = None
@@ -58,7 +65,8 @@ class Rule:
         marked, hit = targets.mark(rows, self.keys), F.col("_hit")
         if self.masks is None:
             return marked.where(~hit).drop("_hit")
-        masked = {n: F.when(hit, mask).otherwise(F.col(n)) for n, mask in self.masks.items()}
+        names = [name for name in rows.columns if name in self.masks]
+        masked = {name: F.when(hit, self.masks[name]).otherwise(F.col(name)) for name in names}
         return marked.withColumns(masked).drop("_hit")
 
 
@@ -96,19 +104,28 @@ def rules_of(stage: str) -> dict[str, Rule]:
         case "account_stage":
             is_about_user = ~F.col("rule").endswith("_prize")
             alerted = {"user_id": F.when(is_about_user, F.col("subject_id"))}
+            # A contact without a real address stays: it tells the mail service of the deletion.
+            is_notice = holds(F.col("email_address").endswith(NO_REPLY_DOMAIN))
+            reachable = {"user_id": F.when(~is_notice, F.col("user_id"))}
             return (
-                each(Rule(user), "client_combos")
+                each(Rule(user), "client_combos", *(f"audience_{feed}" for feed in _AUDIENCES))
+                | each(Rule(reachable), "audience_contacts")
                 | each(Rule(user, {"display_name": null}), "user_aux", "user_aux_history")
                 | each(Rule(alerted, {"subject_name": null, "email": null}), "fraud_alerts")
             )
         case "ads_stage":
-            # Installs stay for the campaign counts, but without any device id.
-            installs = Rule({"idfv": installed_device()}, dict.fromkeys(DEVICE_IDS, null))
+            # The partner's records stay for the campaign counts, but lead to no device.
+            traces = dict.fromkeys([*DEVICE_IDS, "synthetic_id", "origination_ip"], null)
+            records = Rule({"idfv": installed_device()}, traces)
             return (
-                each(installs, "ad_partner_installs", "ranked_installs")
-                | each(installs, "attributed_installs", "unattributed_installs")
+                each(records, "ad_partner_installs", "staged_installs", "ranked_installs")
+                | each(records, "attributed_installs", "unattributed_installs")
+                | each(records, "ad_clicks", "ad_impressions")
                 | each(Rule(device), "device_summary", "all_app_summary", "device_channel_cohorts")
                 | each(Rule(device), "device_hardware", "device_attribution", "device_sources")
+                | each(Rule(device), "device_last_click", "device_totals", "observation_features")
+                | each(Rule(device), "install_value_features", "install_profile_features")
+                | each(Rule(device), "ltv_scores")
                 | each(Rule(device, {"idfv": zero}), "model_scores")
             )
         case "id_map_stage":
@@ -120,6 +137,11 @@ def rules_of(stage: str) -> dict[str, Rule]:
     raise ValueError(f"No such stage of erasure: {stage}")
 
 
+def table_kind(name: str) -> str:
+    """The name under which a table has its rule: without a run's folder and numeric parameters."""
+    return re.sub(r"(_\d+)+$", "", name.rpartition("/")[2])
+
+
 def phones_devices(id_map: DataFrame, users: DataFrame) -> DataFrame:
     """The devices on which the users logged in, and those of other apps on the same phones."""
     real = id_map.where(F.col("idfv") != ZERO_UUID)

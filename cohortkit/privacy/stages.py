@@ -16,7 +16,7 @@ from cohortkit.activity.daily import current_device_days, days_of_devices, devic
 from cohortkit.activity.sessions import sessions_of_devices
 from cohortkit.functions.ids import installed_device
 from cohortkit.identity import id_map
-from cohortkit.privacy.rules import Rule, Targets, rules_of
+from cohortkit.privacy.rules import Rule, Targets, rules_of, table_kind
 from cohortkit.session import side_by_side
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
@@ -46,7 +46,7 @@ class Stage:
         rewrites = [
             partial(ws.table(name).rewrite, partial(rule.affected, targets=targets))
             for name in ws.table_names()
-            if (rule := rules.get(name.rpartition("/")[2]))
+            if (rule := rules.get(table_kind(name)))
         ]
         side_by_side(ws.spark, *rewrites)
         return self.update_copy(ws)

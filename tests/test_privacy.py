@@ -7,6 +7,7 @@ import pytest
 from cohortkit.acquisition.installs import update_installs
 from cohortkit.activity.daily import update_device_day
 from cohortkit.activity.sessions import update_device_sessions
+from cohortkit.audiences.feeds import CONTACTS, FEEDS, publish_audience
 from cohortkit.functions.ids import ZERO_UUID
 from cohortkit.identity.id_map import update_id_map
 from cohortkit.ingest.export_feeds import USER_AUX
@@ -122,6 +123,43 @@ def test_derived_tables_are_erased_in_place_and_stay_so(workspace, inbox, landin
     assert rows_of(update_device_sessions(ws, RUN_DATE, ALL_TIME), "idfv") == [("B",)]
 
 
+def test_an_erased_address_is_not_exported_again(workspace):
+    given = tables(1)
+    for user in given["dim_users"]:
+        user |= {"username": "player", "email": f"player{user['user_id']}@example.test"}
+        user |= {"createdate": "2024-06-01", "last_login": "2024-06-20", "guest_play_account": 0}
+    ws = workspace(**given)
+    assert rows_of(publish_audience(ws, CONTACTS, RUN_DATE), "user_id") == [(1,), (2,)]
+
+    erase_requested(ws, stages=(ACCOUNT,))
+    assert rows_of(CONTACTS.table(ws).read(), "user_id") == [(2,)]
+    publish_audience(ws, CONTACTS, RUN_DATE)
+    export = ws.output / f"exports/audience_contacts/{RUN_DATE}/0002"
+    assert rows_of(ws.spark.read.csv(export.path, header=True), "user_id") == [("2",)]
+    assert {f"audience_{name}" for name in FEEDS} <= rules.rules_of("account_stage").keys()
+
+    given["dim_users"][0]["email"] = "player@deleted.invalid"
+    contacts = publish_audience(workspace(**given), CONTACTS, RUN_DATE).where("user_id = 1")
+    assert rows_of(contacts, "email_address") == [("1@donotreply.example",)]
+
+
+def test_ad_records_and_device_features_lose_the_device(workspace):
+    ws = workspace(**tables(1))
+    impressions = ws.spark.createDataFrame(
+        [("ios", device, "phone", "192.0.2.1", "2024-06") for device in "AB"],
+        ["platform", "idfv", "synthetic_id", "origination_ip", "report_month"],
+    ).selectExpr("*", "string(NULL) AS android_id")
+    stored = ws.table("ad_impressions", "report_month").overwrite(impressions)
+    features = ws.table("install_value_features_7_90").overwrite(impressions.select("idfv"))
+
+    erase_requested(ws, stages=(ADS,))
+    for rows in (stored.read(), stored.overwrite(impressions).read()):
+        left = rows_of(rows, "idfv", "synthetic_id", "origination_ip")
+        assert left == [(None, None, None), ("B", "phone", "192.0.2.1")]
+    assert rows_of(features.read()) == [("B",)]
+    assert rows_of(features.overwrite(impressions.select("idfv")).read()) == [("B",)]
+
+
 def test_phones_are_followed_for_exactly_two_hops(workspace):
     sightings = [
         ("direct", 1, "phone"), ("linked", 2, "phone"), ("linked", 2, "next phone"),
