@@ -463,3 +463,87 @@ def test_the_favourite_game_is_the_smallest_of_a_tie(report):
     found = report("game_mix_features", **FIRST_WEEK_TABLES)
     mix = rows_of(found, "user_id", "share_card", "share_other", "favorite_gametype_id")
     assert mix == [(1, 1 / 3, 2 / 3, 1), (2, 0, 1, 3)]
+
+
+def test_profile_texts_become_numbers(report):
+    # The names and addresses are made up.
+    profiles = [
+        (1, "ann1910.x.y", "ann1910@uni.edu.test", "p-12a3", "0 42"),
+        (2, "20é19", "a.b.c@host", "9" * 19, "9" * 18),
+        (3,),
+    ]
+    columns = ("user_id", "username", "email", "partnertag", "zip")
+    users = [dict(zip(columns, profile)) for profile in profiles]
+    assert rows_of(report("profile_text_features", dim_users=users)) == [
+        (1, "x", 7, 4, 1, 0, "test", 1, 1, 123, 42),
+        (2, "", 5, 4, 0, 2, "host", 0, 0, -999, 10**18 - 1),
+        (3, "", 0, 0, 0, 0, "", 0, 0, -999, -999),
+    ]
+
+
+def test_play_preferences_need_fifty_games(report):
+    kinds = [{"fee": 0}, {"fee": 1, "max_players": 2}, {"fee": 1, "max_players": 4}, {}]
+    late = [(1, 0, {"tournament_id": 1, "start_time": day(0, "23:59:59")})] * 10
+    at_noon = [(1, 0, {"tournament_id": number}) for number in (2, 3, 4, 5)] * 10
+    found = report(
+        "play_preference_features",
+        played_games=games(*late, *at_noon, *[(2, 0)] * 49),
+        tournaments=numbered(kinds, "tournament_id"),
+    )
+    hours = rows_of(found, "user_id", "games", "hour_0", "hour_12", "hour_23")
+    assert hours == [(1, 50, 0, 0.8, 0.2)]
+    shares = rows_of(found, "free_share", "paid_2", "paid_3", "paid_other", "unknown_share")
+    assert shares == [(0.2, 0.2, 0, 0.2, 0.4)]
+
+
+def test_a_shared_session_counts_in_full_for_each_user(report):
+    clients = [("phone", "skill-app"), ("phone", "browser"), (None, "skill-app")]
+    entries = [(1, 0, "SIGNUP", -1, {"client_id": client}) for client in (1, 2, 3, 4)]
+    found = report(
+        "platform_preference_features",
+        dim_users=numbered([{}] * 3, "user_id"),
+        events_client=[
+            event(number, day(0, clock), user_id=user)
+            for number, (clock, user) in enumerate([("10:00", 1), ("10:00:30", 1), ("10:01", 2)])
+        ],
+        client_combos=numbered([{"device": d, "platform": p} for d, p in clients], "client_id"),
+        internal_transactions=ledger(*entries),
+    )
+    shares = ("cef_share_desktop", "cef_share_moweb", "cef_share_app")
+    assert rows_of(found, "user_id", "app_seconds", "web_seconds", *shares) == [
+        (1, 60, 0, 0.5, 0.25, 0.25), (2, 60, 0, 0, 0, 0), (3, 0, 0, 0, 0, 0)
+    ]
+
+
+def test_the_week_from_the_first_deposit(report):
+    actions = [
+        (1, 6, "awardRedeemEvent", None), (1, 6, "awardRedeemEvent", None),
+        (2, 7, "awardRedeemEvent", None), (3, 0, "cashDeposit", "wallet"),
+        (4, 0, "tutorialClickEvent", "intro_p1_a"), (5, 0, "tutorialClickEvent", "Intro_p2_a"),
+        (6, 0, "tutorialClickEvent", "intro_p2xa"),
+    ]
+    found = report(
+        "first_deposit_features",
+        dim_users=numbered([{"real_money_date": day(0, "18:00")}] * 2 + [{}], "user_id"),
+        internal_transactions=ledger(
+            (1, -1, "SIGNUP", -8), (1, 0, "SIGNUP", -1), (1, 0, "SIGNUP", -1),
+            (1, 6, "SIGNUP", -2), (1, 44, "SIGNUP", -4), (2, 45, "SIGNUP", -1),
+            (1, 0, "Card Deposit", 10), (1, 7, "DEPOSIT", 20),
+        ),
+        events_client=[
+            event(number, day(age), user_id=1, event_name=name, str_attr1=text)
+            for number, age, name, text in actions
+        ],
+    )
+    friday_first_of_march = (6, 61, 9, 1, 5904)
+    assert rows_of(found) == [
+        (1, *friday_first_of_march, 2, 4, 1, 10, 1, 1, 0, 1, 1),
+        (2, *friday_first_of_march, 0, 0, 0, 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_an_installs_week_includes_its_last_second(report):
+    times = [(1, 0, "06:00"), (2, 7, "06:00"), (2, 7, "06:00"), (3, 7, "06:00:01")]
+    events = [event(number, day(*time), platform="android") for number, *time in times]
+    found = report("install_value_features", events_client=events)
+    assert rows_of(found) == [("A", *[0] * 8, 6, 2, 7 * 86400, 6, 1, 0, 1, 1)]
