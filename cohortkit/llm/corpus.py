@@ -5,13 +5,17 @@ is left out by every operator. Further columns never disturb an operator, whatev
 Texts are processed whole however long they are, and an empty table gives an empty result.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.session import default_setting
 from cohortkit.sources.scratch import materialize, ship_library
 
 # Up to this many document ids are broadcast, which spares the texts a shuffle.
 BROADCAST_IDS = 2_000_000
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +28,15 @@ def for_python(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand texts to Python a few megabytes at a time, for the jobs that run inside the block.
+
+    By default a batch is most of a partition, and an executor holds it several times outside its
+    heap: as vectors that grow by doubling, in the socket's buffer, and in the Python worker.
+    """
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, dots and backticks included."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import ranges, sliced
 from cohortkit.llm.bin_completion import SEARCH_STEPS, Packing, complete_bins
-from cohortkit.llm.corpus import texts_of
+from cohortkit.llm.corpus import in_small_batches, texts_of
 from cohortkit.llm.tokenizing import ENCODED_AT_ONCE, TokenizerFile, encode_documents, id_bytes
 from cohortkit.sources.scratch import materialize
 
@@ -69,7 +69,8 @@ def pack_pieces(
     The same pieces always give the same packing, however they are partitioned.
     """
     spark, rank, length = pieces.sparkSession, F.col("rank"), F.col("length")
-    stored = materialize(pieces.select("length", F.struct("*").alias("row")))
+    with in_small_batches(spark):
+        stored = materialize(pieces.select("length", F.struct("*").alias("row")))
     counts = np.zeros(capacity + 1, np.int64)
     valid_length = F.when(length.between(1, capacity), length)
     for size, count in stored.groupBy(valid_length).count().collect():

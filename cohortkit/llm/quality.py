@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import all_of
 from cohortkit.functions.numbers import ratio
 from cohortkit.llm.arrays import Texts, Words, sliced
-from cohortkit.llm.corpus import for_python, texts_of, without_documents
+from cohortkit.llm.corpus import for_python, in_small_batches, texts_of, without_documents
 from cohortkit.llm.text_classifier import READ_AT_ONCE, FaultModel, text_statistics
 from cohortkit.operators.joins import salted_join
 from cohortkit.sources.scratch import materialize
@@ -47,15 +47,11 @@ def score_quality(
     that are null or blank go. Rows with a null host, or a null path, form a site of their own.
     Repeated rows are each scored, and each counts toward its site.
     """
-    judged = materialize(_evidence(docs, models, host, path))
+    with in_small_batches(docs.sparkSession):
+        judged = materialize(_evidence(docs, models, host, path))
     soft = {name: _updated(F.lit(m.rate), F.col(f"evidence_{name}")) for name, m in models.items()}
-    paths = materialize(
-        judged.groupBy("host", "path").agg(
-            F.count("*").alias("path_n"), *(
-                F.sum(p).alias(f"path_{n}_sum") for n, p in soft.items()
-            )
-        )
-    )
+    sums = (F.sum(chance).alias(f"path_{name}_sum") for name, chance in soft.items())
+    paths = materialize(judged.groupBy("host", "path").agg(F.count("*").alias("path_n"), *sums))
     hosts = materialize(paths.groupBy("host").agg(*_totals("path", "host", models)))
     total = hosts.agg(*_totals("host", "all", models)).first().asDict()
     everything = {name: F.lit(value or 0) for name, value in total.items()}

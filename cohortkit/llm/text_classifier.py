@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.arrays import Texts, Words, changes, find_sorted, gram_hashes, mix, sliced
-from cohortkit.llm.corpus import for_python, identified, texts_of
+from cohortkit.llm.corpus import for_python, identified, in_small_batches, texts_of
 from cohortkit.sources.scratch import materialize
 
 # The classifier is fitted on at most this many labelled documents, picked by the hash of their id.
@@ -102,10 +102,11 @@ def fit_faults(
         .groupBy("text")
         .agg(*(F.max(name).alias(name) for name in faults))
     )
-    return {
-        name: _fit_fault(sample.select("text", F.col(name).alias("label")).dropna())
-        for name in faults
-    }
+    with in_small_batches(docs.sparkSession):
+        return {
+            name: _fit_fault(sample.select("text", F.col(name).alias("label")).dropna())
+            for name in faults
+        }
 
 
 def _fit_fault(sample: DataFrame) -> FaultModel:
