@@ -1,8 +1,50 @@
-"""Collinear chaining and word alignment for one pair of documents."""
+"""Collinear chaining and word alignment for pairs of documents."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
+
+# An extension gives up after about this many edits in a row.
+EDITS_IN_A_ROW = 4
+
+
+@dataclass(frozen=True)
+class PassageRules:
+    """A passage has ``min_words`` words, and needs at most ``1 - min_similarity`` edits per word.
+
+    Its first and last word are unchanged, and so is some shingle of ``seed_words`` words. A chain
+    earns a point per matched byte, pays ``gap_cost`` per skipped one, and breaks at ``max_gap``.
+    """
+
+    min_words: int = 50
+    min_similarity: float = 0.8
+    seed_words: int = 5
+    gap_cost: float = 1 / 32
+    max_gap: int = 512
+
+    def most_edits(self, words: int) -> int:
+        return int((1 - self.min_similarity) * words + 1e-9)
+
+    def allows(self, words: int, edits: int) -> bool:
+        return edits <= self.most_edits(words)
+
+    @property
+    def reach(self) -> int:
+        """Words compared on either side of a seed; a passage beyond that can be split in two."""
+        return 2 * self.min_words - self.seed_words
+
+    @property
+    def width(self) -> int:
+        return 2 * self.reach + self.seed_words
+
+    @cached_property
+    def shared_pairs(self) -> int:
+        """How many pairs of neighbouring words any passage keeps, as an edit breaks at most two."""
+        return min(n - 1 - 2 * self.most_edits(n) for n in range(self.min_words, self.width + 1))
+
 
 class Match(NamedTuple):
     """Seeds in a row that two texts share: where the first and the last begin in either text."""
@@ -109,3 +151,52 @@ def extend(
                     following[to] = start
         reached, edits = following, edits + 1
     return best
+
+
+def passages_through(
+    words: np.ndarray, others: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each two rows share a passage through the seed in their middle, and the best one.
+
+    That is given by its words before and after the seed. Words are codes from 2 up; 0 is none.
+    A passage does not end in a burst of edits, or one chance word would lengthen a short repeat.
+    """
+    rate, most = 1 - rules.min_similarity, rules.most_edits(2 * rules.min_words)
+    lengths, spare = np.arange(rules.reach + 1), []
+    for side in (slice(rules.reach - 1, None, -1), slice(-rules.reach, None)):
+        edits = _prefix_edits(words[:, side].T, np.maximum(others[:, side], 1).T, most).T
+        edits = np.where(edits <= most, edits, np.inf)
+        lead = lengths - 2 * edits
+        can_end = lead >= np.maximum.accumulate(lead, axis=1) - EDITS_IN_A_ROW
+        spare.append(np.where(can_end, rate * lengths - edits, -np.inf))
+    before, after = spare
+    least_on = (rules.min_words - rules.seed_words - lengths).clip(min=0)
+    total = before + np.maximum.accumulate(after[:, ::-1], axis=1)[:, rules.reach - least_on]
+    back = total.argmax(axis=1)
+    on = np.where(lengths >= least_on[back, None], after, -np.inf).argmax(axis=1)
+    return total.max(axis=1) + rate * rules.seed_words >= -1e-9, back, on
+
+
+def _prefix_edits(words: np.ndarray, others: np.ndarray, most: int) -> np.ndarray:
+    """Per length and column, the fewest edits to a prefix of ``others`` with the same last word.
+
+    Exact up to ``most``. All columns' tables are filled together, one antidiagonal at a time.
+    """
+    words, others = np.ascontiguousarray(words), np.ascontiguousarray(others[::-1])
+    size = len(words)
+    far = np.min_scalar_type(2 * (size + most + 2)).type(most + 1)
+    best, older, old, new = np.full((4, size + 2, words.shape[1]), far)
+    best[0], older[0], old[:2] = 0, 0, 1
+    for total in range(2, 2 * size + 1):
+        low = max(1, total - size, (total - most + 1) // 2)
+        high = min(total - 1, size, (total + most) // 2) + 1
+        above = slice(low - 1, high - 1)
+        differ = (words[above] != others[size - total + low : size - total + high]).view("u1")
+        diagonal, gap = older[above], np.minimum(old[above], old[low:high])
+        np.minimum(best[low:high], diagonal + differ * far, out=best[low:high])
+        np.minimum(diagonal + differ, gap + 1, out=new[low:high])
+        new[low - 1] = new[high] = min(total, most + 1)
+        if total % 8 == 0 and min(t[low - 1 : high + 1].min() for t in (old, new)) > most:
+            break
+        older, old, new = old, new, older
+    return best[:-1]

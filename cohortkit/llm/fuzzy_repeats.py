@@ -1,69 +1,46 @@
 """Substring dedup: remove passages that an earlier document holds, even with some words changed.
 
-1. *Seeds* are the shingles with the least hash among their neighbours (winnowing), so two texts
-   pick the same seeds wherever they agree. Each seed is joined to its first occurrence in the
-   corpus only: a passage that a million documents share makes a million matches, not their square.
+1. :func:`cohortkit.llm.seeds.find_pins` pins every shared stretch of words to the first earlier
+   document that holds it inside a similar passage, however many hold it in other contexts.
 2. A document's matches with one source are chained by :func:`cohortkit.llm.alignment.chain`.
-3. Each chain fetches its stretch of the source. The gaps between its seeds are aligned word by
-   word, its ends are extended, and it is cut where too many words differ.
+3. The gaps of a chain are aligned word by word, its ends are extended, and it is cut where too many
+   words differ. A pin that no chain's passage covers then gets the passage that it was found in.
 
-Every reported passage is verified by alignment. Like all seeded searches this one can miss a
-passage, namely one whose shared seeds are few or all occur earlier still in other contexts.
+Every reported passage is verified by alignment, and every word of an exact repeat of full length
+is removed. A passage is not found if edits break all its shingles, which by default takes one in
+every five words. In a passage of over twice the least length, some part must pass by itself.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.alignment import Match, chain, edit_distance, extend
-from cohortkit.llm.arrays import (
-    Texts,
-    Words,
-    changes,
-    gram_hashes,
-    lists_of,
-    runs,
-    sliced,
-    window_minima,
+from cohortkit.llm.alignment import (
+    EDITS_IN_A_ROW,
+    Match,
+    PassageRules,
+    chain,
+    edit_distance,
+    extend,
 )
-from cohortkit.llm.blocks import BLOCK_BYTES, Block, Blocks, FirstHolders
+from cohortkit.llm.arrays import Texts, Words, changes, lists_of, ranges, runs, sliced
+from cohortkit.llm.blocks import BLOCK_BYTES, Block, Blocks
+from cohortkit.llm.seeds import LOT_SIZE, PIN, Shingles, find_pins
 
-_CHAINS = (
-    "block bigint, row bigint, source_id bigint, origin bigint, size bigint, "
-    "pins array<bigint>, source_pins array<bigint>"
-)
 _PASSAGE = ("start", "end", "words", "edits", "source_id", "source_start", "source_end")
-# An extension gives up after about this many edits in a row.
-_EDITS_IN_A_ROW = 4
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """A passage has ``min_words`` words, and needs at most ``1 - min_similarity`` edits per word.
-
-    Of any ``seed_spacing`` consecutive shingles of ``seed_words`` words, one is a seed. A chain
-    earns a point per matched byte, pays ``gap_cost`` per skipped one, and breaks at ``max_gap``.
-    """
-
-    min_words: int = 50
-    min_similarity: float = 0.8
-    seed_words: int = 5
-    seed_spacing: int = 8
-    gap_cost: float = 1 / 32
-    max_gap: int = 512
-
-    def allows(self, words: int, edits: int) -> bool:
-        return edits <= (1 - self.min_similarity) * words + 1e-9
 
 
 def find_fuzzy_repeats(
-    docs: DataFrame, rules: PassageRules = PassageRules(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    rules: PassageRules = PassageRules(),
+    block_bytes: int = BLOCK_BYTES,
+    lot_size: int = LOT_SIZE,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed`` words, ``passages`` and the ``text`` left.
 
@@ -71,7 +48,7 @@ def find_fuzzy_repeats(
     ``words`` and ``edits``, and its bytes in the earlier document ``source_id``. A null text is
     empty. Rows that share an id each get a result, and neither is the earlier.
     """
-    edited = _cut_passages(Blocks.deal(docs, block_bytes), rules)
+    edited = _cut_passages(Blocks.deal(docs, block_bytes), rules, lot_size)
     text = F.col("kept").cast("string").alias("text")
     return edited.select("doc_id", "n_words", "n_removed", "passages", text)
 
@@ -82,16 +59,12 @@ def remove_fuzzy_repeats(docs: DataFrame, rules: PassageRules = PassageRules())
     return blocks.documents(_cut_passages(blocks, rules), changed=F.col("n_removed") > 0)
 
 
-def _cut_passages(blocks: Blocks, rules: PassageRules) -> DataFrame:
-    def seeds(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        own = _Seeds.of(block.texts, rules)
-        return own.keys, block.ids[own.rows], own.starts - block.texts.bounds[own.rows]
-
-    chains = blocks.with_shared_keys(seeds, partial(_chains, rules=rules), _CHAINS)
-    sources = blocks.rows.select(F.col("doc_id").alias("source_id"), "text")
-    excerpt = F.col("text").substr((F.col("origin") + 1).cast("int"), F.col("size").cast("int"))
-    # Both sides come straight from a shuffle, so adaptive execution splits a much-copied source.
-    fetched = chains.join(sources.hint("merge"), "source_id").withColumn("text", excerpt)
+def _cut_passages(blocks: Blocks, rules: PassageRules, lot_size: int = LOT_SIZE) -> DataFrame:
+    by_source = find_pins(blocks, rules, lot_size).groupBy("block", "source_id")
+    pins = by_source.agg(F.collect_list(F.struct(*PIN)).alias("pins"))
+    sources = blocks.rows.select("doc_id", "text").toDF("source_id", "text")
+    # A much-copied source is fetched once per block, not once per copy.
+    fetched = pins.join(sources.hint("merge"), "source_id")
     fields = ", ".join(f"{name}: bigint" for name in _PASSAGE)
     return blocks.edit(
         fetched,
@@ -100,96 +73,27 @@ def _cut_passages(blocks: Blocks, rules: PassageRules) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Seeds:
-    """A block's seeds: hash, text, first word and first byte.
-
-    A seed that repeats at once, as in "la la la la la la", is listed once and ``reaches`` as far as
-    the first word of its last repeat.
-    """
+class _Text(NamedTuple):
+    """One text's words as hashes, and the bytes at which they start and end."""
 
-    words: Words
-    keys: np.ndarray
-    rows: np.ndarray
-    places: np.ndarray
-    starts: np.ndarray
-    reaches: np.ndarray
+    words: Sequence[int]
+    starts: Sequence[int]
+    ends: Sequence[int]
 
     @classmethod
-    def of(cls, texts: Texts, rules: PassageRules) -> "_Seeds":
-        words = Words.of(texts)
-        rows, hashes = words.rows(), gram_hashes(words.hashes, rules.seed_words)
-        ranked = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
-        picked = window_minima(ranked, rules.seed_spacing).astype(np.uint32).astype(np.int64)
-        picked = picked[rows[: len(picked)] == rows[len(rows) - len(picked) :]]
-        picked = picked[changes(picked)]
-        firsts, sizes = runs(changes(hashes[picked], rows[picked]))
-        at = picked[firsts]
-        return cls(words, hashes[at], rows[at], at, words.starts[at], picked[firsts + sizes - 1])
-
-
-def _chains(block: Block, holders: FirstHolders, rules: PassageRules) -> pa.Table:
-    """A block's promising chains, each with the stretch of its source that alignment needs.
-
-    A chain is pinned to its source at the first and last seed of each match: ``pins`` are words of
-    the block, and ``source_pins`` the bytes of the source at which those words stand.
-    """
-    seeds = _Seeds.of(block.texts, rules)
-    words, chains = seeds.words, []
-    for row, source_id, members, source_pins in _promising(block, seeds, holders, rules):
-        first, last = seeds.places[members[0]], seeds.places[members[-1]]
-        before = max(first - 2 * rules.min_words, words.bounds[row])
-        after = min(seeds.reaches[members[-1]] + 2 * rules.min_words, words.bounds[row + 1]) - 1
-        origin = max(source_pins[0] - (words.starts[first] - words.starts[before]) - 64, 0)
-        size = source_pins[-1] + words.ends[after] - words.starts[last] + 64 - origin
-        chains.append(
-            (block.number, row, source_id, origin, size, seeds.places[members], source_pins)
-        )
-    names = [field.split()[0] for field in _CHAINS.split(", ")]
-    types = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2
-    return pa.table([pa.array([c[at] for c in chains], t) for at, t in enumerate(types)], names)
-
-
-def _promising(
-    block: Block, seeds: _Seeds, holders: FirstHolders, rules: PassageRules
-) -> Iterator[tuple[int, int, list[int], list[int]]]:
-    """Chains worth aligning: text, source, the seeds that pin them, and those seeds' source bytes.
-
-    A chain qualifies by its own length. A short one may still lead into a passage whose other
-    seeds have earlier sources, so it qualifies in a long stretch of matched seeds, unless a chain
-    of full length already spans it.
-    """
-    shared, sources, places = holders.look_up(seeds.keys)
-    earlier = sources < block.ids[seeds.rows[shared]]
-    matched, sources, places = np.flatnonzero(shared)[earlier], sources[earlier], places[earlier]
-    unbroken = (seeds.rows[matched], matched - np.arange(len(matched)))
-    firsts, sizes = runs(changes(*unbroken))
-    stretches = seeds.reaches[matched[firsts + sizes - 1]] - seeds.places[matched[firsts]]
-    least_stretch = rules.min_words - rules.seed_words - 2 * (rules.seed_spacing - 1)
-    in_long_stretch = np.repeat(stretches >= least_stretch, sizes)
-
-    # Neighbouring seeds on one diagonal make one match.
-    starts = seeds.starts[matched]
-    firsts, sizes = runs(changes(*unbroken, sources, starts - places))
-    order = np.lexsort((sources[firsts], seeds.rows[matched[firsts]]))
-    firsts, lasts = firsts[order], (firsts + sizes - 1)[order]
-    ends = seeds.words.ends[seeds.places[matched[lasts]] + rules.seed_words - 1]
-    columns = (starts[firsts], starts[lasts], places[firsts], places[lasts], ends - starts[firsts])
-    matches = list(map(Match, *(column.tolist() for column in columns)))
-    pins_of = np.column_stack([firsts, lasts])
-
-    found = []
-    for at, size in zip(*runs(changes(seeds.rows[matched[firsts]], sources[firsts]))):
-        for members in _unbroken_chains(matches[at : at + size], rules):
-            pins = pins_of[at:][members].ravel()
-            found.append((seeds.places[matched[pins[0]]], seeds.reaches[matched[pins[-1]]], pins))
-    spanned = np.zeros(len(seeds.words.starts), bool)
-    for first, last, pins in sorted(found, key=lambda entry: entry[0] - entry[1]):
-        length = last - first + rules.seed_words
-        long_enough = 4 * length >= rules.min_words or in_long_stretch[pins[0]]
-        if long_enough and not spanned[first : last + 1].all():
-            spanned[first : last + 1] |= length >= rules.min_words
-            yield seeds.rows[matched[pins[0]]], sources[pins[0]], matched[pins], places[pins]
+    def of(cls, words: Words, row: int) -> "_Text":
+        own = slice(*words.bounds[row : row + 2])
+        return cls(*(memoryview(part[own]) for part in (words.hashes, words.starts, words.ends)))
+
+
+class _Pin(NamedTuple):
+    """A seed's word in a text and in its source; see :func:`cohortkit.llm.seeds.find_pins`."""
+
+    place: int
+    source_place: int
+    span: int
+    back: int
+    on: int
 
 
 def _unbroken_chains(matches: list[Match], rules: PassageRules) -> Iterator[list[int]]:
@@ -204,11 +108,9 @@ def _unbroken_chains(matches: list[Match], rules: PassageRules) -> Iterator[list
         yield part
 
 
-def _align_and_cut(block: Block, chains: pa.Table, rules: PassageRules) -> pa.Table:
+def _align_and_cut(block: Block, sources: pa.Table, rules: PassageRules) -> pa.Table:
     texts, words = block.texts, Words.of(block.texts)
-    found = set()
-    for batch in sliced(chains.to_batches(), BLOCK_BYTES):
-        found.update(_passages(batch, words, rules))
+    found = set(_passages(block, words, sources, rules))
     table = np.array(sorted(found), np.int64).reshape(-1, len(_PASSAGE)).T
     starts, ends = texts.union(table[0], table[1])
     cut_words = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
@@ -223,43 +125,132 @@ def _align_and_cut(block: Block, chains: pa.Table, rules: PassageRules) -> pa.Ta
     )
 
 
-def _passages(chains: pa.RecordBatch, words: Words, rules: PassageRules) -> Iterator[tuple]:
-    """The passages along each chain, as the fields of a passage with bytes counted in the block."""
-    excerpts = Texts.of(chains["text"])
-    theirs = Words.of(excerpts)
-    for number, one in enumerate(chains.drop_columns("text").to_pylist()):
-        begin, end = excerpts.bounds[number : number + 2]
-        low, high = theirs.bounds[number : number + 2]
-        # Where the excerpt is cut out of its source, its outermost word may be a fragment.
-        low, high = low + (one["origin"] > 0), high - (end - begin == one["size"])
-        if low >= high:
+def _passages(
+    block: Block, words: Words, sources: pa.Table, rules: PassageRules
+) -> Iterator[tuple]:
+    """The passages of a block, as the fields of a passage with bytes counted in the block."""
+    shingles = Shingles.of(words, rules)
+    *_, identities = shingles.surroundings(words, rules)
+    order = np.argsort(identities)
+    identities = identities[order]
+    covered = [bytearray(size) for size in np.diff(words.bounds).tolist()]
+    sources = sources.sort_by([("source_id", "ascending"), ("text", "ascending")])
+    for batch in sliced(sources.to_batches(), BLOCK_BYTES):
+        texts, ids = Texts.of(batch["text"]), batch["source_id"].to_numpy()
+        theirs = Words.of(texts)
+        identity, *fields = (column.to_numpy() for column in batch["pins"].flatten().flatten())
+        numbers = np.repeat(np.arange(len(ids)), batch["pins"].value_lengths().to_numpy())
+        # A pin holds wherever a later document of the block has the same surroundings.
+        low, high = (np.searchsorted(identities, identity, side) for side in ("left", "right"))
+        at = order[ranges(low, high - low)]
+        numbers, *fields = (np.repeat(column, high - low) for column in (numbers, *fields))
+        rows = shingles.rows[at]
+        table = np.array([numbers, rows, shingles.places[at] - words.bounds[rows], *fields])
+        table = table[:, ids[numbers] < block.ids[rows]]
+        table = table[:, np.lexsort(table[::-1])]
+        for first, size in zip(*runs(changes(*table[:2]))):
+            number, row = table[:2, first]
+            pins = list(map(_Pin, *table[2:, first : first + size].tolist()))
+            own, source = _Text.of(words, row), _Text.of(theirs, number)
+            found = _between(own, source, pins, covered[row], rules)
+            for start, stop, their_start, their_stop, edits in found:
+                yield (
+                    own.starts[start],
+                    own.ends[stop - 1],
+                    stop - start,
+                    edits,
+                    ids[number],
+                    source.starts[their_start] - texts.bounds[number],
+                    source.ends[their_stop - 1] - texts.bounds[number],
+                )
+
+
+def _between(
+    own: _Text, source: _Text, pins: list[_Pin], covered: bytearray, rules: PassageRules
+) -> list[tuple[int, int, int, int, int]]:
+    """Passages for the pins whose stretch is not ``covered`` yet, which are then marked there."""
+    size, found = rules.seed_words, []
+
+    def is_open(pin: _Pin) -> bool:
+        first, last = sorted((pin.place, pin.place + pin.span))
+        return covered.find(0, first, last + size) >= 0
+
+    def keep(passages: Iterator[tuple]) -> None:
+        for start, stop, *rest in passages:
+            covered[start:stop] = b"\1" * (stop - start)
+            found.append((start, stop, *rest))
+
+    matches, corners, reached = [], [], 0
+    for at, their_at, *_ in filter(is_open, pins):
+        if at < reached:
             continue
-        shift = one["origin"] - begin
-        first = max(one["pins"][0] - (high - low), words.bounds[one["row"]])
-        last = min(one["pins"][-1] + (high - low), words.bounds[one["row"] + 1])
-        their_pins = np.searchsorted(theirs.starts[low:high] + shift, one["source_pins"])
-        pins = [(int(pin - first), other) for pin, other in zip(one["pins"], their_pins.tolist())]
-        own, others = words.hashes[first:last].tolist(), theirs.hashes[low:high].tolist()
-        for start, stop, their_start, their_stop, edits in _aligned(own, others, pins, rules):
-            yield (
-                words.starts[first + start],
-                words.ends[first + stop - 1],
-                stop - start,
-                edits,
-                one["source_id"],
-                theirs.starts[low + their_start] + shift,
-                theirs.ends[low + their_stop - 1] + shift,
-            )
+        length = _agreeing(own.words[at:], source.words[their_at:])
+        if length >= size:
+            last, their_last = at + length - size, their_at + length - size
+            weight = own.ends[at + length - 1] - own.starts[at]
+            theirs = source.starts[their_at], source.starts[their_last]
+            matches.append(Match(own.starts[at], own.starts[last], *theirs, weight))
+            corners.append([(at, their_at), (last, their_last)])
+            reached = last + 1
+    for members in _unbroken_chains(matches, rules):
+        path = [corner for member in members for corner in corners[member]]
+        if covered.find(0, path[0][0], path[-1][0] + size) >= 0:
+            keep(_aligned(own.words, source.words, path, rules))
+    for pin in filter(is_open, pins):
+        keep(_around(own.words, source.words, pin, rules))
+    return found
+
+
+def _agreeing(words: Sequence[int], others: Sequence[int]) -> int:
+    differences = (at for at, (word, other) in enumerate(zip(words, others)) if word != other)
+    return next(differences, min(len(words), len(others)))
+
+
+def _outwards(
+    words: Sequence[int], others: Sequence[int], rules: PassageRules
+) -> tuple[int, int, int]:
+    edit_cost = 1 / max(1 - rules.min_similarity, 1e-6)
+    return extend(words, others, edit_cost, drop=EDITS_IN_A_ROW * edit_cost)
+
+
+def _around(
+    words: Sequence[int], others: Sequence[int], pin: _Pin, rules: PassageRules
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """The passage in which a pin was found, extended; none in another text of the source's id.
+
+    Extension alone stops short of edits near an end, and could leave too few words.
+    """
+
+    def side(own: Sequence[int], theirs: Sequence[int], length: int) -> tuple[int, int, int] | None:
+        edits = their_length = 0
+        if length:
+            ends = [n for n, word in enumerate(theirs[: rules.reach], 1) if word == own[length - 1]]
+            if not ends:
+                return None
+            edits, their_length = min((edit_distance(own[:length], theirs[:n]), n) for n in ends)
+        more, their_more, more_edits = _outwards(own[length:], theirs[their_length:], rules)
+        return length + more, their_length + their_more, edits + more_edits
+
+    start, their_start = pin.place, pin.source_place
+    stop, their_stop = start + rules.seed_words, their_start + rules.seed_words
+    if words[start:stop] != others[their_start:their_stop]:
+        return
+    before = side(words[:start][::-1], others[:their_start][::-1], pin.back)
+    after = side(words[stop:], others[their_stop:], pin.on)
+    if before and after:
+        (back, their_back, edits), (on, their_on, more_edits) = before, after
+        length, edits = back + rules.seed_words + on, edits + more_edits
+        if length >= rules.min_words and rules.allows(length, edits):
+            yield start - back, stop + on, their_start - their_back, their_stop + their_on, edits
 
 
 def _aligned(
-    words: list[int], others: list[int], pins: list[tuple[int, int]], rules: PassageRules
+    words: Sequence[int], others: Sequence[int], pins: list[tuple[int, int]], rules: PassageRules
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """The stretches of both word lists that pass as a passage, with the edits between them."""
     gaps = [edit_distance(words[a:b], others[c:d]) for (a, c), (b, d) in pairwise(pins)]
     edits_before = [0, *accumulate(gaps)]
-    edit_cost = 1 / max(1 - rules.min_similarity, 1e-6)
-    outwards = partial(extend, edit_cost=edit_cost, drop=_EDITS_IN_A_ROW * edit_cost)
+    outwards = partial(_outwards, rules=rules)
     pending = [(0, len(gaps))]
     while pending:
         low, high = pending.pop()

@@ -1,12 +1,21 @@
 import random
-from itertools import combinations, pairwise
+import re
+from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortkit.llm import reports
-from cohortkit.llm.alignment import Match, chain, edit_distance, extend
+from cohortkit.llm.alignment import (
+    Match,
+    PassageRules,
+    chain,
+    edit_distance,
+    extend,
+    passages_through,
+)
 from cohortkit.llm.fuzzy_repeats import find_fuzzy_repeats, remove_fuzzy_repeats
 from tests.llm import samples
 
@@ -126,3 +135,67 @@ def test_report_finds_every_exact_repeat_in_the_sample(spark):
     found = reports.fuzzy_repeats(spark, samples.sample_folder()).collect()
     assert repeating and repeating <= {row.doc_id for row in found if row.passages}
     assert_passages_are_real(found, texts)
+
+
+def assert_exact_repeats_are_gone(found, texts):
+    first, passages = {}, {row.doc_id: row.passages for row in found}
+    for doc_id, text in sorted(texts.items()):
+        spans = [word.span() for word in re.finditer(rb"\S+", text.encode())]
+        cut = [any(p.start <= a and b <= p.end for p in passages[doc_id]) for a, b in spans]
+        words = text.encode().split()
+        for at in range(len(words) - 49):
+            if first.setdefault(hash(tuple(words[at : at + 50])), doc_id) < doc_id:
+                assert all(cut[at : at + 50]), (doc_id, at)
+
+
+def test_a_copy_is_found_behind_any_number_of_partial_holders(spark):
+    words = [f"w{at}" for at in range(60)]
+    parts = [words[:40], words[20:]]
+    for number, part in enumerate(parts * 20):
+        unshared = [f"u{number}.{at}" for at in range(60)]
+        parts.append([*unshared[:30], *part, *unshared[30:]])
+    texts = dict(enumerate(map(" ".join, [*parts, words, words, ["so", *words, "on"]])))
+    docs = samples.documents(spark, list(texts.items()))
+    for sizes in ({}, {"block_bytes": 4000, "lot_size": 5}):
+        found = find_fuzzy_repeats(docs, **sizes).collect()
+        assert {row.doc_id: row.n_removed for row in found if row.passages} == {43: 60, 44: 60}
+        assert_passages_are_real(found, texts)
+
+
+def test_every_word_of_every_exact_repeat_goes(spark):
+    rng = random.Random(6)
+    # Made-up boilerplate: a few lines and stuttered words, combined in many orders.
+    lines = [samples.prose(rng, count) for count in (3, 8, 15, 20, 30, 45, 130)]
+    lines += [word * count for word in ("la ", "tra la ") for count in (5, 20, 60, 170)]
+    texts = {at: " ".join(rng.choices(lines, k=rng.randint(1, 6))) for at in range(120)}
+    docs = samples.documents(spark, list(texts.items()))
+    sample = dict(samples.sample_rows("documents", "doc_id", "text"))
+    for found, corpus in (
+        (find_fuzzy_repeats(docs, block_bytes=20_000).collect(), texts),
+        (reports.fuzzy_repeats(spark, samples.sample_folder()).collect(), sample),
+    ):
+        assert_exact_repeats_are_gone(found, corpus)
+        assert_passages_are_real(found, corpus)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(few_words, min_size=4, max_size=4), st.sampled_from([0.7, 0.8, 1.0]))
+def test_passages_through_a_seed_match_the_full_table(sides, similarity):
+    rules = PassageRules(min_words=8, min_similarity=similarity, seed_words=2)
+
+    def row(before, after):
+        before, after = ([w + 2 for w in side] + [0] * (14 - len(side)) for side in (before, after))
+        return np.array([[*before[::-1], 9, 9, *after]], np.uint32)
+
+    def ends(words, others):
+        table = distance_table(words, others)
+        cells = product(range(len(words)), range(len(others)))
+        reached = {(i + 1, table[i][j]) for i, j in cells if words[i] == others[j]}
+        lead = {(n, edits): n - 2 * edits for n, edits in reached if rules.allows(16, edits)}
+        lead[0, 0] = 0
+        return [e for e in lead if lead[e] + 4 >= max(lead[o] for o in lead if o[0] <= e[0])]
+
+    both = product(ends(sides[0], sides[2]), ends(sides[1], sides[3]))
+    valid = {(a, b) for (a, x), (b, y) in both if a + b >= 6 and rules.allows(a + b + 2, x + y)}
+    (passes,), (back,), (on,) = passages_through(row(*sides[:2]), row(*sides[2:]), rules)
+    assert (back, on) in valid if passes else not valid
