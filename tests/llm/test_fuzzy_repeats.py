@@ -178,6 +178,28 @@ def test_every_word_of_every_exact_repeat_goes(spark):
         assert_passages_are_real(found, corpus)
 
 
+def test_short_passages_are_found_down_to_the_least_similarity(spark):
+    rng, texts, copies = random.Random(7), {}, set()
+    for length in range(50, 71):
+        patterns = [range(every - 1, length - 1, every) for every in range(6, 11)]
+        patterns += [rng.sample(range(1, length - 1), length // n) for n in (5, 5, 6, 8, 10)]
+        # Only the first five words are unchanged in a row.
+        patterns.append(range(5, length - 1, 5))
+        for changed in patterns:
+            number = len(texts)
+            words = [f"w{number}.{at}" for at in range(length)]
+            edits = {at: rng.choice((["other"], [], ["more", words[at]])) for at in changed}
+            source = " ".join(w for at, word in enumerate(words) for w in edits.get(at, [word]))
+            if any(" ".join(words[at : at + 5]) in source for at in range(length - 4)):
+                texts[number] = " ".join([samples.prose(rng, 30), source, samples.prose(rng, 30)])
+                texts[number + 1] = " ".join(["Before", *words, "After"])
+                copies.add(number + 1)
+    found = find_fuzzy_repeats(samples.documents(spark, list(texts.items()))).collect()
+    flagged = {row.doc_id for row in found if row.passages}
+    assert len(flagged) == len(copies) > 220 and flagged == copies
+    assert_passages_are_real(found, texts)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(few_words, min_size=4, max_size=4), st.sampled_from([0.7, 0.8, 1.0]))
 def test_passages_through_a_seed_match_the_full_table(sides, similarity):
