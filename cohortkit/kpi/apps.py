@@ -2,7 +2,7 @@
 
 Late data changes past days. Every run therefore appends its days as a new version, which keeps
 on record what each report showed at its time. Each device's first day is stored as well, so that
-only the very first run reads all events.
+only the very first run aggregates all events.
 """
 
 from datetime import date
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.activity.events import PAYMENT_EVENTS, each_once
 from cohortkit.activity.logins import login_channel
-from cohortkit.functions.clock import day_of
-from cohortkit.functions.columns import named, or_zero
+from cohortkit.functions.clock import day_of, wall_time
+from cohortkit.functions.columns import holds, named, or_zero
 from cohortkit.functions.numbers import money_total, ratio
 from cohortkit.functions.rules import look_up
 from cohortkit.identity.id_map import add_sightings, sightings_table
@@ -24,6 +24,7 @@ from cohortkit.period import REPORTED, RUN_DATE, Period, add_days
 from cohortkit.revenue.ledger import fees, is_entry, is_winnings, ledger_day, winnings, with_channel
 from cohortkit.session import side_by_side
 from cohortkit.sources.inputs import Inputs
+from cohortkit.sources.scratch import materialize
 from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
@@ -124,18 +125,31 @@ def latest_version(history: Table, key: list[str]) -> DataFrame:
     return latest_per_key(history.read(), key, ["version"]).drop("version", "run_date", "stored_at")
 
 
+def _first_days(events: DataFrame) -> DataFrame:
+    devices = events.fillna(_NO_DEVICE, "idfv").groupBy("app_name", "idfv")
+    return devices.agg(F.min("event_day").alias("first_seen"))
+
+
+def _unseen_events(ws: Workspace) -> DataFrame:
+    """The events that the stored first days may lack: all but those received before the last."""
+    progress = ws.table(FIRST_DAYS).progress()
+    if reached := isinstance(progress, dict) and progress["reached"]:
+        return ws.inputs.events.where(~holds(F.col("received_at") < wall_time(reached)))
+    return ws.inputs.events
+
+
 def events_for_metrics(ws: Workspace, days: Period) -> DataFrame:
     """The events from a month before the days on; of earlier ones, each device's first day.
 
-    The month also counts from the last run, so events up to a month late still move a first day.
+    Events received since the last run move a first day however long ago they happened.
     """
     first_days = ws.table(FIRST_DAYS)
     if not first_days.exists():
         return ws.inputs.events
-    since = add_days(min(days.first, date.fromisoformat(first_days.progress())), -MONTH_DAYS)
-    earlier = first_days.read().withColumnRenamed("first_seen", "event_day")
+    is_recent = Period(add_days(days.first, -MONTH_DAYS)).covers("event_day")
+    late = materialize(_first_days(_unseen_events(ws).where(~is_recent)))
+    earlier = first_days.read().unionByName(late).withColumnRenamed("first_seen", "event_day")
     earlier = earlier.replace(_NO_DEVICE, None, "idfv")
-    is_recent = Period(since).covers("event_day")
     return stack([ws.inputs.events.where(is_recent), earlier.where(~is_recent)])
 
 
@@ -153,12 +167,12 @@ def update_app_metrics(ws: Workspace, run_date: date, days_back: int = DAYS_BACK
     """Append the app metrics of the run date and some days before; return the latest of all."""
     days = Period.ending(run_date, days_back + 1)
     events = events_for_metrics(ws, days)
-    devices = events.fillna(_NO_DEVICE, "idfv").groupBy("app_name", "idfv")
-    first_days = devices.agg(F.min("event_day").alias("first_seen"))
+    reached = ws.inputs.events.agg(F.max("received_at").cast("string")).first()[0]
+    first_days = sightings_table(ws, FIRST_DAYS)
     history, _ = side_by_side(
         ws.spark,
         lambda: append_version(ws.table(APP_HISTORY), metrics_by_app(events, days), run_date),
-        lambda: add_sightings(sightings_table(ws, FIRST_DAYS), first_days, str(run_date)),
+        lambda: add_sightings(first_days, _first_days(events), {"reached": reached}),
     )
     return latest_version(history, _APP_DAY)
 

@@ -9,6 +9,7 @@ from cohortkit.activity.session_merge import merge_device_sessions
 from cohortkit.identity.id_map import update_id_map
 from cohortkit.identity.resolution import phone_directory
 from cohortkit.kpi.annotations import add_note, notes_to_show, update_notes
+from cohortkit.kpi.apps import FIRST_DAYS, current_app_metrics, update_app_metrics
 from cohortkit.period import ALL_TIME, Period
 from cohortkit.plans.kpi_run import run_kpi_report
 from cohortkit.quality.probes import CheckFailed
@@ -72,6 +73,17 @@ def test_a_year_old_event_leaves_the_months_since_in_place(workspace):
     assert [row.first_seen.year for row in stored.orderBy("idfv").collect()] == [2024, 2023]
 
 
+def test_a_backfilled_event_keeps_its_device_from_counting_as_new(workspace):
+    events = [event(1, "2024-05-31", "A"), event(2, "2024-06-01", "B")]
+    events += [event(3, "2023-06-15", device, received_at="2024-06-01") for device in "AB"]
+    ws = workspace(events_client=events)
+    update_app_metrics(ws.as_of(RUN), on("2024-05-31"), days_back=0)
+    figures = ("daily_active_users", "installs", "day1_installs")
+    assert rows_of(current_app_metrics(ws, Period.day(RUN)), *figures) == [(1, 0, 0)]
+    assert rows_of(update_app_metrics(ws, RUN, days_back=1), *figures) == [(1, 0, 0)] * 2
+    assert rows_of(ws.table(FIRST_DAYS).read(), "first_seen") == [(on("2023-06-15"),)] * 2
+
+
 def test_phones_seen_since_the_last_identity_run_are_found(workspace):
     ws = workspace(events_client=[event(n, f"2024-0{n}-15", synthetic_id=str(n)) for n in (5, 6)])
     update_id_map(ws.as_of(RUN))
