@@ -4,22 +4,35 @@ The operators return texts, spans and ids. These reports reduce the bulky ones t
 checksums, so that two runs can be compared.
 """
 
+import hashlib
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cohortkit.llm.corpus import read_table
+from cohortkit.llm.corpus import for_python, read_table
 from cohortkit.llm.decontamination import find_contamination
 from cohortkit.llm.exact_repeats import find_exact_repeats
 from cohortkit.llm.fuzzy_repeats import find_fuzzy_repeats
 from cohortkit.llm.language_id import fit_languages, identify_languages
+from cohortkit.llm.merkle import fold_proof, write_manifest
 from cohortkit.llm.neighbours import nearest_neighbours
+from cohortkit.llm.ordered_packing import pack_in_order
 from cohortkit.llm.packing import cut_pieces, pack_pieces
+from cohortkit.llm.prefix_trie import PrefixTrie
 from cohortkit.llm.quality import host_and_path, score_quality
 from cohortkit.llm.simhash import near_duplicate_groups
 from cohortkit.llm.text_classifier import fit_faults
 from cohortkit.llm.token_counts import count_tokens
 from cohortkit.llm.token_files import read_token_files, write_token_files
-from cohortkit.sources.scratch import scratch_folder
+from cohortkit.operators.joins import salted_join
+from cohortkit.sources.scratch import materialize, scratch_folder
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -27,6 +40,8 @@ PACKING_END_ID, FILE_END_ID = 0, 2
 TOKEN_LIMIT = 4096
 NEIGHBOURS, QUERY_EVERY = 20, 20
 LANGUAGE_FOLDS = 5
+# Ids are written out, and their hashes handed back, at most two to this power at a time.
+_ID_CHUNK_BITS = 12
 
 
 def _total_length(spans: str) -> Column:
@@ -129,3 +144,66 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("length(token_ids) div 4").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"),
     )
+
+
+def proof_checks(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Commit to the documents, and fold each one's proof from the leaf that it has by now.
+
+    ``changes`` gives the ``new_leaf`` for each ``leaf`` whose row has changed since.
+    """
+    manifest = write_manifest(docs, scratch_folder(docs.sparkSession).path)
+    asked = materialize(salted_join(manifest.leaves(), changes.distinct(), ["leaf"], "left"))
+    siblings = F.transform("proof", lambda step: F.concat(step.before, step.after))
+    folded = manifest.with_proofs(asked).select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        fold_proof(F.coalesce("new_leaf", "leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def prefix_nodes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every prefix of these conversations, with a hash of the ids of those that end there."""
+    trie = PrefixTrie().insert(turns, conv_ids)
+    return trie.nodes().join(_hashed_ids(trie.ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def _hashed_ids(ends: DataFrame) -> DataFrame:
+    """Per node, the SHA-256 of its ids in order.
+
+    That hash cannot be split. The ids are sorted and written out in chunks on all executors, and
+    a node's chunks then stream through the hash, so that no task holds a whole list.
+    """
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    chunk = F.shiftright("conv_id", _ID_CHUNK_BITS).alias("chunk")
+    chunks = ends.groupBy("node", chunk).agg(ids.cast("binary").alias("ids"))
+    in_order = for_python(chunks).repartition("node").sortWithinPartitions("node", "chunk")
+    schema = StructType([ends.schema["node"]]).add("sha256", "string")
+    return in_order.mapInArrow(partial(_hash_chunks, schema=to_arrow_schema(schema)), schema)
+
+
+def _hash_chunks(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def hashed(node: dict, chunks: Iterator[dict]) -> dict:
+        digest = hashlib.sha256(next(chunks)["ids"])
+        for chunk in chunks:
+            digest.update(b"," + chunk["ids"])
+        return {"node": node, "sha256": digest.hexdigest()}
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    nodes = (hashed(node, chunks) for node, chunks in groupby(rows, itemgetter("node")))
+    while some := list(islice(nodes, 1 << _ID_CHUNK_BITS)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def ordered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece lies when all documents are packed in the order of their ids."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_in_order(docs, TRAINING_TOKENIZER, FILE_END_ID).select(
+        "doc_id", "start", "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset", "padding",
+    )

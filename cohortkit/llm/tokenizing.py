@@ -165,6 +165,12 @@ class JsonTokenizer:
             bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
             yield from zip(some, (ids[start:end] for start, end in pairwise(bounds.tolist())))
 
+    def token_texts(self) -> list[str]:
+        """What each id decodes to by itself."""
+        suffix = getattr(self._library.model, "end_of_word_suffix", None) or ""
+        texts = self._library.decode_batch([[token] for token in range(self.id_count)])
+        return [text.removesuffix(suffix) for text in texts]
+
     def token_ends(self, text: str) -> np.ndarray:
         """For each token, the number of characters up to its end."""
         offsets = self._library.encode(text, add_special_tokens=False).offsets
@@ -222,6 +228,10 @@ class PieceTokenizer:
         pieces = (p.piece.replace("▁", " ") for p in self._model.pieces if p.type != p.BYTE)
         return {piece[at : at + 2] for piece in pieces for at in range(len(piece) - 1)}
 
+    def token_texts(self) -> list[str]:
+        """What each id decodes to by itself."""
+        return [self._library.decode([token]) for token in range(self.id_count)]
+
     def token_ends(self, text: str) -> np.ndarray:
         """For each token, the number of characters up to its end."""
         sizes = self._characters[np.array(self._library.encode(text), np.int64)]
