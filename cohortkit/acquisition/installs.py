@@ -33,10 +33,14 @@ def usable_reports(installs: DataFrame) -> DataFrame:
 
 
 def standing_reports(reports: DataFrame) -> DataFrame:
-    """Each device's latest report; any attributed report displaces the unattributed ones."""
+    """Each device's latest report; any attributed report displaces the unattributed ones.
+
+    Stored reports whose device has been erased have no rivals, and all stay.
+    """
     precedence = F.struct("attributed", "inserted_on")
     compared = with_group_totals(reports, _PARTNER_DEVICE, _best=F.max(precedence))
-    return compared.where(precedence == F.col("_best")).drop("_best")
+    stands = (precedence == F.col("_best")) | F.col("ad_partner_id").isNull()
+    return compared.where(stands).drop("_best")
 
 
 def _claim_order() -> list[ColumnOrName]:
@@ -51,10 +55,11 @@ def rank_claims(installs: DataFrame) -> DataFrame:
         rows = numbered(rows, ["app_name", device], _claim_order(), rank)
         return rows.withColumn(rank, F.col(rank).cast("int"))
 
-    claims = materialize(ranked(installs.where("attributed"), "ad_partner_id", "device_rank"))
+    competes = F.col("attributed") & F.col("ad_partner_id").isNotNull()
+    claims = materialize(ranked(installs.where(competes), "ad_partner_id", "device_rank"))
     has_phone = F.col("synthetic_id").isNotNull()
     by_phone = ranked(claims.where(has_phone), "synthetic_id", "id_rank")
-    return stack([by_phone, claims.where(~has_phone), installs.where("NOT attributed")])
+    return stack([by_phone, claims.where(~has_phone), installs.where(~competes)])
 
 
 def winning_claims(ws: Workspace) -> DataFrame:

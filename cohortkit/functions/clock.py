@@ -49,6 +49,11 @@ def add_seconds(moment: ColumnOrName, seconds: Column | int) -> Column:
     return as_column(moment) + F.expr("INTERVAL 1 SECOND") * seconds
 
 
+def from_micros(micros: ColumnOrName) -> Column:
+    """The wall-clock time that many microseconds after 1970-01-01."""
+    return wall_time("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * as_column(micros)
+
+
 def epoch_seconds(day: ColumnOrName) -> Column:
     """Seconds from 1970-01-01 to the start of a date, at 86400 per day."""
     return F.unix_date(day_of(day)).cast("bigint") * DAY

@@ -27,13 +27,15 @@ class ExportFeed:
     """An exported table: lines of separated fields without header, quoting or trimming.
 
     Without a ``key`` the whole row is its identity. ``updated`` names the time of a row's last
-    change, for tables large enough that a load should rewrite only their recent rows.
+    change, for tables large enough that a load should rewrite only their recent rows. A keyed
+    table is stored in ``shards`` by its first key column; raise their number as it grows.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     updated: str | None = None
+    shards: int = 8
 
     @property
     def columns(self) -> list[str]:

@@ -7,11 +7,14 @@ Files land as ``exports/<date>/<hour>/<feed>/<file>``. Each feed maintains four
 * ``<feed>_rejects``: every other line with its file;
 * ``<feed>_files``: the log of loaded files, with their line counts.
 
-A load is numbered by the log and writes the log last. One that is stopped halfway is therefore
-repeated under the same number, and adds only what it had not written yet.
+Files are listed and held against the log before any is opened. A load is numbered by the log and
+writes the log last. One that is stopped halfway is therefore repeated under the same number, and
+adds only what it had not written yet. A merge rewrites only the shards that hold one of its keys.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +31,20 @@ from cohortkit.ingest.export_feeds import (
 )
 from cohortkit.ingest.rejects import reject_audit
 from cohortkit.operators.joins import stack
-from cohortkit.operators.merge import without_keys
+from cohortkit.operators.merge import (
+    KEY_SHARD,
+    merge_latest,
+    with_key_shard,
+    with_keys,
+    without_keys,
+)
 from cohortkit.operators.ranking import latest_per_key
 from cohortkit.period import RUN_DATE, Period, add_days
 from cohortkit.session import cached, side_by_side
-from cohortkit.sources.landing import read_lines
+from cohortkit.sources.landing import list_files, read_listed
 from cohortkit.sources.location import Location
 from cohortkit.sources.replay import replay_lines
-from cohortkit.sources.tables import Table, months_of
+from cohortkit.sources.tables import PartitionFilter, Table, among, months_of
 from cohortkit.sources.workspace import Workspace
 
 REJECT_LIMIT = 90.0
@@ -68,26 +77,55 @@ def import_exports(
     """
     if recent_days is not None and run_hour is None:
         raise ValueError("recent_days counts back from run_hour, which is missing")
-    hours = [None]
-    if run_hour:
-        hours = [run_hour - timedelta(hours=back) for back in range(look_back_hours + 1)]
-    lines = read_lines(landing, [feed_folders(feed, hour) for hour in hours])
+    hours = hours_before(run_hour, range(look_back_hours + 1))
     cutoff = None if recent_days is None else add_days(run_hour.date(), -recent_days)
-    return load_lines(ws, feed, lines, cutoff).read().select(*feed.columns, "file_path")
+    table = load_new_files(ws, landing, feed, hours, updated_after=cutoff)
+    return table.read().select(*feed.columns, "file_path")
+
+
+def hours_before(run_hour: datetime | None, hours_back: Iterable[int]) -> list[datetime | None]:
+    """The hours whose folders a run searches; None stands for all."""
+    return [run_hour - timedelta(hours=back) for back in hours_back] if run_hour else [None]
+
+
+def file_log(ws: Workspace, feed: ExportFeed) -> Table:
+    """One row per loaded file. Its progress is the number of the last finished load."""
+    return ws.table(f"{feed.name}_files")
+
+
+def load_new_files(
+    ws: Workspace,
+    landing: Location,
+    feed: ExportFeed,
+    hours: Iterable[datetime | None],
+    landed_by: datetime | None = None,
+    updated_after: date | None = None,
+) -> Table:
+    """Load the unlogged files in the folders of some hours, and return the feed's table."""
+    files, log = list_files(landing, [feed_folders(feed, h) for h in hours]), file_log(ws, feed)
+    if landed_by:
+        files = files.where(F.col("landed_at") <= wall_time(landed_by))
+    if log.exists():
+        files = files.join(log.read(), _DELIVERY, "left_anti")
+    lines = read_listed(landing, files)
+    return ws.table(feed.name) if lines is None else _load(ws, feed, lines, updated_after)
 
 
 def load_lines(
     ws: Workspace, feed: ExportFeed, lines: DataFrame, updated_after: date | None = None
 ) -> Table:
-    """Load the lines of those files that are not in the log yet, and return the feed's table."""
-    log = ws.table(f"{feed.name}_files")
-    run = log.version() + 1
-    lines = lines.select(*_DELIVERY, "line")
+    """Load streamed or archived lines whose files are not in the log, and return the table."""
+    log, lines = file_log(ws, feed), lines.select(*_DELIVERY, "line")
     if log.exists():
         lines = lines.join(log.read(), _DELIVERY, "left_anti")
         if lines.isEmpty():
             return ws.table(feed.name)
+    return _load(ws, feed, lines, updated_after)
 
+
+def _load(ws: Workspace, feed: ExportFeed, lines: DataFrame, updated_after: date | None) -> Table:
+    log = file_log(ws, feed)
+    run = (log.progress() or 0) + 1
     with cached(feed.parse(lines)) as parsed:
         accepted = parsed.where("accepted")
         rows = accepted.select(*feed.columns, *_NEWEST, F.lit(run).alias("load_run"))
@@ -101,7 +139,7 @@ def load_lines(
             lambda: _store_for_run(ws, f"{feed.name}_rejects", rejects, run),
         )
         audit = reject_audit(parsed, _DELIVERY, REJECT_LIMIT)
-        log.append(audit.select("*", F.lit(run).alias("load_run"), loaded_at))
+        log.append(audit.select("*", F.lit(run).alias("load_run"), loaded_at), progress=run)
     return table
 
 
@@ -116,40 +154,55 @@ def _store_for_run(ws: Workspace, name: str, rows: DataFrame, run: int) -> Table
 def _merge(
     ws: Workspace, feed: ExportFeed, rows: DataFrame, run: int, updated_after: date | None
 ) -> Table:
-    table, key = ws.table(feed.name, month_of=feed.updated), list(feed.key)
-    if not key:
-        distinct = latest_per_key(rows, feed.columns, _NEWEST)
+    if not feed.key:
+        table, distinct = ws.table(feed.name), latest_per_key(rows, feed.columns, _NEWEST)
         return table.append(without_keys(distinct, table.read_like(rows), feed.columns))
+
+    table, key = ws.table(feed.name, KEY_SHARD, month_of=feed.updated), list(feed.key)
+    rows = with_key_shard(rows, key[:1], feed.shards)
+    batch = latest_per_key(rows, key, _NEWEST)
+    if not table.exists():
+        return table.overwrite(batch, progress=feed.shards)
+    if table.progress() != feed.shards:
+        table.overwrite(with_key_shard(table.read(), key[:1], feed.shards), progress=feed.shards)
+    touched = among(rows, KEY_SHARD)
     if feed.updated and updated_after:
-        batch = latest_per_key(rows, key, _NEWEST)
-        return _merge_recent(table.fold(), feed, batch, run, updated_after)
-    return table.merge(rows, key, _NEWEST)
+        return _merge_recent(table, touched, feed, batch, run, updated_after)
+    return table.replace(merge_latest(table.read(touched), rows, key, _NEWEST), touched)
 
 
 def _merge_recent(
-    table: Table, feed: ExportFeed, batch: DataFrame, run: int, cutoff: date
+    table: Table, shards: PartitionFilter, feed: ExportFeed, batch: DataFrame, run: int, cutoff: date
 ) -> Table:
     """Insert the batch, replacing only stored rows updated after the cutoff.
 
     Earlier months are not rewritten, so a row that was long untouched stays beside its
     successor. Rows that a stopped attempt of this run already inserted are not inserted again.
     """
-    key, recent_months = list(feed.key), months_of(Period(cutoff))
-    inserted = table.read_like(batch).where(F.col("load_run") == run)
+
+    def is_open(partition: dict) -> bool:
+        return shards(partition) and months_of(Period(cutoff))(partition)
+
+    key, stored = list(feed.key), table.read(is_open)
+    inserted = table.read(shards).where(F.col("load_run") == run)
     batch = without_keys(batch, inserted, [*key, *_NEWEST])
-    stored = table.read_like(batch, recent_months)
     is_recent = F.col(feed.updated) > wall_time(cutoff)
     kept = [stored.where(~is_recent), without_keys(stored.where(is_recent), batch, key)]
-    return table.replace(stack([*kept, batch]), recent_months)
+    return table.replace(stack([*kept, batch]), is_open)
 
 
 def purge_users(ws: Workspace, feed: ExportFeed) -> DataFrame:
     """Delete the users on the imported purge list from a feed's table and from its history."""
     purged = ws.table(PURGE_LIST.name).read()
-    table, history = ws.table(feed.name), ws.table(f"{feed.name}_history")
-    for target in (history, table):
-        target.overwrite(without_keys(target.read(), purged, ["user_id"]))
-    return table.read().select(*feed.columns, "file_path")
+
+    def purge(table: Table) -> None:
+        touched = table.partitions_of(with_keys(table.read(), purged, ["user_id"]))
+        if any(map(touched, table.partitions())):
+            table.replace(without_keys(table.read(touched), purged, ["user_id"]), touched)
+
+    tables = [ws.table(name).as_stored() for name in (feed.name, f"{feed.name}_history")]
+    side_by_side(ws.spark, *(partial(purge, table) for table in tables))
+    return tables[0].read().select(*feed.columns, "file_path")
 
 
 def audit_exports(ws: Workspace, reject_limit: float = REJECT_LIMIT) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortkit.functions.clock import HOUR, slot_of
+from cohortkit.functions.numbers import total
 from cohortkit.operators.joins import HOT_KEY_ROWS, salted_join, stack
 from cohortkit.operators.sessions import Measures, reduced
 from cohortkit.sources.scratch import materialize
@@ -86,6 +87,22 @@ def _over(rows: DataFrame, measures: Measures, window: WindowSpec) -> DataFrame:
     )
 
 
+def totals_between(
+    spans: DataFrame, facts: DataFrame, keys: list[str], time: str, amounts: list[str]
+) -> DataFrame:
+    """Add to distinct spans the sums of their key's facts from ``begin`` to ``end``, both included.
+
+    Each is the running total at the end less that just before the beginning. Overlapping spans
+    therefore never multiply their key's facts. A sum of nothing is 0.
+    """
+    just_before = F.col("begin") - F.expr("INTERVAL 1 MICROSECOND")
+    ends = spans.withColumn("_sign", F.explode(F.lit([-1, 1])))
+    ends = ends.withColumn("_at", F.when(F.col("_sign") > 0, F.col("end")).otherwise(just_before))
+    running = running_lookup(ends, facts, keys, "_at", time, dict.fromkeys(amounts, F.sum))
+    differences = (total(F.col("_sign") * F.col(name)).alias(name) for name in amounts)
+    return running.groupBy(*spans.columns).agg(*differences)
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

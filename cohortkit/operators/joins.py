@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.clock import day_of
@@ -86,3 +86,8 @@ def assemble(base: DataFrame, parts: Iterable[DataFrame], keys: list[str]) -> Da
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
+
+
+def no_rows_of(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame to start a :func:`stack` with. The optimizer knows that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -1,10 +1,18 @@
 """Ways to combine stored rows with new ones. Null keys equal each other throughout."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import null_safe_join
 from cohortkit.operators.ranking import latest_per_key
 
+KEY_SHARD = "key_shard"
+
+
+def with_key_shard(rows: DataFrame, key: list[str], shards: int) -> DataFrame:
+    """Add a hash of the key to partition by, so that a merge rewrites only its keys' shards."""
+    return rows.withColumn(KEY_SHARD, F.pmod(F.xxhash64(*key), F.lit(shards)).cast("int"))
+
 
 def without_keys(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""

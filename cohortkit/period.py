@@ -55,6 +55,11 @@ class Period:
             self.first and add_days(self.first, -before), self.last and add_days(self.last, after)
         )
 
+    def days(self) -> list[date]:
+        if not (self.first and self.last):
+            raise ValueError(f"The period {self} has no end")
+        return [add_days(self.first, n) for n in range((self.last - self.first).days + 1)]
+
     def covers(self, moment: ColumnOrName) -> Column:
         """Whether a date or timestamp falls in the period."""
         day = as_column(moment).cast("date")

@@ -1,10 +1,40 @@
-"""Tell storage retention which folders no table uses any more."""
+"""Keep stored tables quick to read, and tell storage retention which folders none uses any more."""
+
+import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame
 
 from cohortkit.sources.scratch import application_folders
+from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+MOST_FOLDERS = 16
+
+
+def compact_tables(ws: Workspace, most_folders: int = MOST_FOLDERS) -> None:
+    """Rewrite each partition that many small appends have scattered over too many folders.
+
+    Like any other writer of a table, this job must not run at the same time as the table's own.
+    """
+    for name in ws.table_names():
+        if partitions := _compact(ws.table(name).as_stored(), most_folders):
+            log.info("Compacted %d partitions of %s", partitions, name)
+
+
+def _compact(table: Table, most_folders: int) -> int:
+    folders = Counter(tuple(partition.items()) for partition in table.partitions())
+    scattered = {partition for partition, count in folders.items() if count > most_folders}
+
+    def is_scattered(partition: dict) -> bool:
+        return tuple(partition.items()) in scattered
+
+    if scattered:
+        table.replace(table.read(is_scattered).hint("rebalance"), is_scattered)
+    return len(scattered)
+
 
 def list_retired_folders(ws: Workspace) -> DataFrame:
     """Export the paths of all replaced, expired and abandoned data in the output folder.

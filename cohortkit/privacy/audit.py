@@ -1,26 +1,31 @@
-"""Which users and devices the derived tables still name: the evidence that an erasure holds."""
+"""The evidence that an erasure holds. Only counts are ever stored, never the ids themselves."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.acquisition.installs import update_installs
+from cohortkit.acquisition.casual import update_casual_cohorts
+from cohortkit.acquisition.installs import RANKED_TABLE, update_first_sources, update_installs
 from cohortkit.acquisition.summary import update_device_summary
 from cohortkit.activity.cash_events import extract_cash_events
 from cohortkit.activity.daily import update_device_day, update_device_lifetime
 from cohortkit.activity.sessions import update_device_sessions
-from cohortkit.functions.columns import named
+from cohortkit.functions.columns import any_of, named
+from cohortkit.functions.ids import DEVICE_IDS
 from cohortkit.identity.hardware import update_device_hardware
 from cohortkit.ingest.export_feeds import USER_AUX
 from cohortkit.ingest.exports import load_lines
-from cohortkit.operators.joins import stack
+from cohortkit.ingest.partner_reports import CLICKS, IMPRESSIONS, import_clicks, import_impressions
+from cohortkit.operators.joins import no_rows_of, stack
 from cohortkit.period import ALL_TIME, FIRST_DAY, RUN_DATE, Period
 from cohortkit.privacy.erasure import erase_requested
-from cohortkit.privacy.stages import ACCOUNT, ADS, DEVICES
+from cohortkit.privacy.stages import ACCOUNT, ADS, DEVICES, PHONES, STAGES, Stage, copy_events
+from cohortkit.quality.probes import enforce, no_rows
 from cohortkit.revenue.entries import update_entries, update_net_revenue
 from cohortkit.scoring.imported import import_scores
 from cohortkit.session import side_by_side
+from cohortkit.sources.replay import replay_lines
 from cohortkit.sources.workspace import Workspace
 
 # Each audited result with the table that stores it and its identifying column.
@@ -36,11 +41,39 @@ AUDITED = {
     "device_hardware_match": ("device_hardware", "idfv"),
     "model_scores": ("model_scores", "idfv"),
 }
+# Each result that is keyed by phone, with its table and the other columns that identify a row.
+AUDITED_BY_PHONE = {
+    "casual_purchase_cohorts": ("casual_purchase_cohorts", []),
+    "device_first_source": ("device_first_source", []),
+    "resolve_installs": (RANKED_TABLE, ["ad_partner_id"]),
+    "click_report_import": ("ad_clicks", DEVICE_IDS),
+    "impression_report_import": ("ad_impressions", ["origination_ip"]),
+    "events_client": ("events_client", ["android_id", "install_id"]),
+}
 _AUDIT = "table_name string, user_id bigint, identifier string"
 
 
+def audit_erasure(ws: Workspace) -> DataFrame:
+    """Count, per table and stage, the stored rows that still hold something that was erased.
+
+    There are none unless a job was writing during an erasure, or a table was restored by hand.
+    """
+
+    def left_over(stage: Stage) -> list[tuple[str, str, int]]:
+        erased = ws.erased.of_stage(stage.field)
+        rules = stage.rules(ws).items() if erased else ()
+        return [(n, stage.field, r.affected(ws.table(n).read(), erased).count()) for n, r in rules]
+
+    found = side_by_side(ws.spark, *(partial(left_over, stage) for stage in STAGES))
+    schema = "table_name string, stage string, rows_left bigint"
+    rows = ws.spark.createDataFrame([row for rows in found for row in rows], schema)
+    audit = ws.table("erasure_audit").overwrite(rows.coalesce(1)).read()
+    enforce(ws, no_rows("tables that hold erased data", audit.where("rows_left > 0")))
+    return audit
+
+
 def audit_identifiers(ws: Workspace) -> DataFrame:
-    """Store how many rows each derived table holds per user and identifier."""
+    """How many rows each derived table holds per user and identifier."""
 
     def identifiers(result: str, rows: DataFrame, column: str) -> DataFrame:
         labels = named(table_name=F.lit(result), identifier=F.col(column))
@@ -51,9 +84,27 @@ def audit_identifiers(ws: Workspace) -> DataFrame:
         for result, (table, column) in AUDITED.items()
         if ws.table(table).exists()
     )
-    rows = stack([ws.spark.createDataFrame([], _AUDIT).limit(0), *found])
-    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
-    return ws.table("identifier_audit").overwrite(counts).read()
+    rows = stack([no_rows_of(ws.spark, _AUDIT), *found])
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+
+
+def audit_phones(ws: Workspace) -> DataFrame:
+    """How many rows each table holds per phone, and how many of them carry another identifier."""
+    rows = stack(
+        ws.table(table).read().select(
+            F.lit(result).alias("table_name"),
+            "synthetic_id",
+            any_of(F.col(name).isNotNull() for name in identifiers).alias("identified"),
+        )
+        for result, (table, identifiers) in AUDITED_BY_PHONE.items()
+    )
+    counts = named(row_count=F.count("*"), identified_rows=F.count_if("identified"))
+    return rows.groupBy("table_name", "synthetic_id").agg(*counts)
+
+
+def _erase_in_two_runs(ws: Workspace, *stages: Stage) -> None:
+    for accounts in (Period(FIRST_DAY).covers("createdate"), None):
+        erase_requested(ws, accounts, stages)
 
 
 def privacy_erase_derived(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +130,27 @@ def privacy_erase_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(
         spark, partial(update_device_lifetime, ws), partial(update_device_summary, ws, RUN_DATE)
     )
-    for accounts in (Period(FIRST_DAY).covers("createdate"), None):
-        erase_requested(ws, accounts, stages=(DEVICES, ACCOUNT, ADS))
+    _erase_in_two_runs(ws, DEVICES, ACCOUNT, ADS)
     side_by_side(spark, update_activity, partial(update_entries, ws, RUN_DATE, ALL_TIME))
     return audit_identifiers(ws)
+
+
+def privacy_erase_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phones in the ad tables and events after two erasure runs and a rebuild from the inputs."""
+    ws = Workspace.scratch(spark, data_dir)
+    landing = ws.output / "landing"
+
+    def update_cohorts() -> None:
+        update_installs(ws)
+        side_by_side(
+            spark, partial(update_first_sources, ws), partial(update_casual_cohorts, ws, RUN_DATE)
+        )
+
+    feeds = (CLICKS.feed, IMPRESSIONS.feed)
+    side_by_side(spark, *(partial(replay_lines, ws.inputs.feed(f), landing / f) for f in feeds))
+    imports = (import_clicks, import_impressions)
+    jobs = [update_cohorts, *(partial(job, ws, landing, upload_seconds=0) for job in imports)]
+    side_by_side(spark, *jobs, partial(copy_events, ws))
+    _erase_in_two_runs(ws, PHONES)
+    side_by_side(spark, *jobs)
+    return audit_phones(ws)

@@ -1,33 +1,49 @@
-"""The list of erased users and devices, which keeps jobs from writing their data again.
+"""The list of erased users, devices and phones, which keeps jobs from writing their data again.
 
 The raw inputs still hold that data, so every write to a table with a rule is screened by it.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import stack
-from cohortkit.privacy.rules import Targets, rules_of, table_kind
+from cohortkit.privacy.rules import STAGE_FIELDS, rule_for
+from cohortkit.privacy.targets import Targets, digest
 from cohortkit.sources.tables import Table
 
+KINDS = ("user_id", "email", "idfv", "idfa", "synthetic_id")
+
 
 @dataclass(frozen=True)
 class ErasedIds:
-    """Rows of a ``stage`` and either a ``user_id`` or an ``idfv``, so that none links the two."""
+    """Rows of ``stage``, ``kind`` and the ``digest`` of one id, so that none links or shows any."""
 
     table: Table
 
-    def add(self, stage: str, targets: Targets) -> None:
-        ids = stack(targets.rows.select(name).dropna().distinct() for name in ("user_id", "idfv"))
-        most_rows = (self.table.progress() or 0) + targets.size
-        self.table.append(ids.withColumn("stage", F.lit(stage)), progress=most_rows)
+    def add(self, targets_by_stage: Mapping[str, Targets]) -> None:
+        def listed(stage: str, rows: DataFrame) -> DataFrame:
+            digests = rows.select(*(digest(F.col(kind)).alias(kind) for kind in rows.columns))
+            return digests.unpivot([], None, "kind", "digest").withColumn("stage", F.lit(stage))
+
+        ids = stack(listed(stage, targets.rows) for stage, targets in targets_by_stage.items())
+        most_rows = dict.fromkeys(targets_by_stage, 0) | (self.table.progress() or {})
+        for stage, targets in targets_by_stage.items():
+            most_rows[stage] += targets.size
+        self.table.append(ids.dropna().distinct(), progress=most_rows)
+
+    def of_stage(self, stage: str) -> Targets | None:
+        """All that the stage has erased so far, if anything. The size bounds each kind's ids."""
+        if not (size := (self.table.progress() or {}).get(stage)):
+            return None
+        by_kind = (F.when(F.col("kind") == kind, F.col("digest")).alias(kind) for kind in KINDS)
+        return Targets(self.table.read_partition(stage=stage).select(*by_kind), size, digested=True)
 
     def screen(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows as they may be written to the table of that name."""
-        for stage in {partition["stage"] for partition in self.table.partitions()}:
-            if rule := rules_of(stage).get(table_kind(name)):
-                erased = Targets(self.table.read_partition(stage=stage), self.table.progress())
+        for stage in STAGE_FIELDS if self.table.exists() else ():
+            if (rule := rule_for(stage, name, rows.columns)) and (erased := self.of_stage(stage)):
                 rows = rule.apply(rows, erased)
         return rows

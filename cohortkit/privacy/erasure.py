@@ -5,40 +5,77 @@ storage until retention removes them; ``list_retired_folders`` names them.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import all_of, any_of
-from cohortkit.functions.ids import is_real_id
-from cohortkit.identity.id_map import id_combinations, id_map
+from cohortkit.functions.columns import all_of, any_of, named
+from cohortkit.functions.ids import NOT_AVAILABLE, ZERO_UUID, clean_uuid, is_real_id
+from cohortkit.identity.id_map import ID_TYPES, id_combinations, id_map
 from cohortkit.operators.joins import assemble, salted_join, stack
-from cohortkit.operators.merge import without_keys
-from cohortkit.privacy.rules import Targets, phones_devices
-from cohortkit.privacy.stages import EVENTS, ID_MAP, STAGES, Stage
+from cohortkit.operators.merge import upsert, without_keys
+from cohortkit.privacy.rules import mapped_id
+from cohortkit.privacy.stages import ADS, EVENTS, ID_MAP, PHONES, STAGES, Stage
+from cohortkit.privacy.targets import Key, Targets
+from cohortkit.session import side_by_side
+from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
 REQUESTS_TABLE = "erasure_requests"
+_COUNTED = [stage for stage in STAGES if stage.count]
+_TRACED_COLUMNS = ["idfv", *ID_TYPES, "event_time", "event_day", "device_model"]
 
 
 def requests_of(users: DataFrame) -> DataFrame:
     """One row per account with a request: its ticket, status and stages."""
-    return users.where(F.col("erasure").isNotNull()).select("user_id", "erasure.*")
+    requests = users.where(F.col("erasure").isNotNull()).select("user_id", "erasure.*")
+    return requests.withColumn(PHONES.field, F.col(ADS.field))
 
 
 def _waiting_for(stage: Stage, requests: DataFrame) -> DataFrame:
     return requests.where(stage.is_pending()).select("user_id")
 
 
-def _affected_rows(ws: Workspace, stage: Stage, requests: DataFrame, owned: Targets) -> DataFrame:
-    """Per requester for whom the stage is pending, the number of rows that it will touch."""
-    owners = stage.owners(ws.inputs, owned)
-    counts = owners.groupBy(*owners.columns).count()
-    if "idfv" in counts.columns:
-        counts = salted_join(owned.rows, counts.join(owned.rows, "idfv", "left_semi"), ["idfv"])
-    pending = counts.join(_waiting_for(stage, requests), "user_id", "left_semi")
-    return pending.groupBy("user_id").agg(F.sum("count").alias(stage.count))
+@dataclass(frozen=True)
+class Traces:
+    """What the raw inputs hold on some users. No erasure changes those, so none loses a trail."""
+
+    inputs: Inputs
+    users: Targets
+    devices: Targets
+    device_events: DataFrame
+
+    @classmethod
+    def of(cls, inputs: Inputs, users: Targets) -> "Traces":
+        logins = users.find(inputs.events, [Key.column("user_id")]).where(is_real_id("idfv"))
+        devices = Targets.of(logins.select("user_id", "idfv"))
+        events = devices.find(inputs.events.select(*_TRACED_COLUMNS), [Key.column("idfv")])
+        return cls(inputs, users, devices, materialize(events))
+
+    def targets(self, user_ids: DataFrame) -> Targets:
+        """Some of the users with their addresses, their devices, and those devices' phones."""
+        accounts = self.users.find(self.inputs.users, [Key.column("user_id")])
+        address = F.when(F.col("email").contains("@"), F.lower("email")).alias("email")
+        people = user_ids.join(accounts.select("user_id", address), "user_id", "left")
+        owned = self.devices.rows.join(user_ids, "user_id", "left_semi")
+        phone = F.nullif("synthetic_id", F.lit(NOT_AVAILABLE))
+        ids = named(idfa=clean_uuid(F.col("idfa")), synthetic_id=phone)
+        shown = self.device_events.select("idfv", *ids).distinct()
+        return Targets.of(stack([people, shown.join(owned, "idfv", "left_semi")]))
+
+    def affected_rows(self, stage: Stage, requests: DataFrame) -> DataFrame:
+        """Per requester for whom the stage is pending, the number of rows that it will touch."""
+        owners = stage.owners(self.inputs, self.device_events)
+        (kind,) = owners.columns
+        theirs = (self.devices if kind == "idfv" else self.users).find(owners, [Key.column(kind)])
+        counts = theirs.groupBy(kind).count()
+        if kind == "idfv":
+            counts = salted_join(self.devices.rows, counts, ["idfv"])
+        pending = counts.join(_waiting_for(stage, requests), "user_id", "left_semi")
+        return pending.groupBy("user_id").agg(F.sum("count").alias(stage.count))
 
 
 def erase_requested(
@@ -48,38 +85,55 @@ def erase_requested(
 
     New requests are first recorded with their counts, which come from the unchanged inputs. A run
     may be limited to the ``accounts`` that meet a condition, and to some stages; a request is
-    closed once none of its stages is pending.
+    closed once none of its stages is pending. With nothing new or pending, no event is read.
     """
     table, users = ws.table(REQUESTS_TABLE), ws.inputs.users
-    everyone = requests_of(users)
-    requests = materialize(everyone if accounts is None else requests_of(users.where(accounts)))
-    sightings = ws.inputs.events.where(is_real_id("idfv")).select("user_id", "idfv").distinct()
-    owned = Targets.of(everyone.select("user_id").join(sightings, "user_id", "left"))
-
-    new = without_keys(requests, table.read_like(requests), ["user_id", "ticket_no"])
-    counts = (_affected_rows(ws, stage, new, owned) for stage in STAGES)
-    table.upsert(assemble(new, counts, ["user_id"]), ["user_id"])
-
-    for stage in stages:
-        state = table.read()
-        waiting = _waiting_for(stage, state)
-        if count := waiting.count():
-            with_devices = waiting.join(owned.rows, "user_id", "left")
-            stage.erase(ws, Targets(with_devices, count + owned.size))
-            done = F.when(stage.is_pending(), "completed").otherwise(F.col(stage.field))
-            table.overwrite(state.withColumn(stage.field, done))
-
+    requests = requests_of(users if accounts is None else users.where(accounts))
+    recorded = table.read_like(requests).select(*requests.columns)
+    new = materialize(without_keys(requests, recorded, ["user_id", "ticket_no"]))
+    waiting = [_waiting_for(stage, recorded) for stage in stages]
+    opened = new.where(any_of(stage.is_pending() for stage in STAGES)).select("user_id")
+    requesters = Targets.of(stack([opened, *waiting]))
+
+    if requesters.size or not (table.exists() and new.isEmpty()):
+        traces = Traces.of(ws.inputs, requesters)
+        counted = assemble(new, (traces.affected_rows(s, new) for s in _COUNTED), ["user_id"])
+        state = table.overwrite(upsert(table.read_like(counted), _closed(counted), ["user_id"]))
+        _run_stages(ws, stages, traces, state.read())
+    return table.read().select("user_id", "status", *(stage.count for stage in _COUNTED))
+
+
+def _run_stages(ws: Workspace, stages: Sequence[Stage], traces: Traces, state: DataFrame) -> None:
+    """All targets are listed first, so a table that several stages concern is rewritten once."""
+    searches = (partial(traces.targets, _waiting_for(stage, state)) for stage in stages)
+    found = zip(stages, side_by_side(ws.spark, *searches))
+    if not (due := {stage: targets for stage, targets in found if targets.size}):
+        return
+    ws.erased.add({stage.field: targets for stage, targets in due.items()})
+    for stage, targets in due.items():
+        stage.erase(ws, targets)
+        done = F.when(stage.is_pending(), "completed").otherwise(F.col(stage.field))
+        state = _closed(state.withColumn(stage.field, done))
+        state = ws.table(REQUESTS_TABLE).overwrite(state).read()
+
+
+def _closed(requests: DataFrame) -> DataFrame:
+    """The requests, with an outcome for the open ones that have no stage left."""
     complete = all_of(F.col(stage.field) == "completed" for stage in STAGES)
     closes = (F.col("status") == "initiated") & ~any_of(stage.is_pending() for stage in STAGES)
     status = F.when(closes, F.when(complete, "success").otherwise("failed"))
-    closed = table.overwrite(table.read().withColumn("status", status.otherwise(F.col("status"))))
-    return closed.read().select("user_id", "status", *(stage.count for stage in STAGES))
+    return requests.withColumn("status", status.otherwise(F.col("status")))
+
+
+def _erase_now(ws: Workspace, stage: Stage, ids: DataFrame) -> DataFrame:
+    targets = Targets.of(ids)
+    ws.erased.add({stage.field: targets})
+    return stage.erase(ws, targets).read()
 
 
 def mask_requested_events(ws: Workspace) -> DataFrame:
     """Mask the stored events of the users whose request still waits for that."""
-    users = _waiting_for(EVENTS, requests_of(ws.inputs.users))
-    return EVENTS.erase(ws, Targets.of(users.withColumn("idfv", F.lit(None).cast("string")))).read()
+    return _erase_now(ws, EVENTS, _waiting_for(EVENTS, requests_of(ws.inputs.users)))
 
 
 def erase_requested_phones(ws: Workspace) -> DataFrame:
@@ -87,9 +141,16 @@ def erase_requested_phones(ws: Workspace) -> DataFrame:
 
     The devices are traced in the events, since the stored map may lack the latest logins.
     """
-    users = _waiting_for(ID_MAP, requests_of(ws.inputs.users))
-    devices = phones_devices(materialize(id_map(id_combinations(ws.inputs.events))), users)
-    return ID_MAP.erase(ws, Targets.of(stack([users, devices]))).read()
+    mapped = id_map(id_combinations(ws.inputs.events))
+    real = materialize(mapped.where(F.col("idfv") != ZERO_UUID))
+
+    def rows_with(ids: DataFrame, key: Key) -> DataFrame:
+        return Targets.of(ids.toDF(key.kind)).find(real, [key])
+
+    users, phone = _waiting_for(ID_MAP, requests_of(ws.inputs.users)), mapped_id("synthetic_id")
+    direct = rows_with(users, mapped_id("user_id")).select("idfv")
+    phones = rows_with(direct, Key.column("idfv")).where(phone.where).select("id")
+    return _erase_now(ws, ID_MAP, stack([users, direct, rows_with(phones, phone).select("idfv")]))
 
 
 def privacy_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,155 +1,195 @@
-"""What erasure does to each stored table. Every rule can be applied twice without harm."""
+"""What erasure does to each stored table. Every rule can be applied twice without harm.
+
+A table that is named nowhere here still gets rules by its columns: it loses the rows of erased
+devices and phones, and the names and addresses of erased users. New tables are thus safe at once.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.audiences.members import NO_REPLY_DOMAIN
-from cohortkit.functions.columns import holds
+from cohortkit.functions.columns import any_of, holds
 from cohortkit.functions.ids import DEVICE_IDS, ZERO_UUID, installed_device
-from cohortkit.operators.joins import salted_join
-from cohortkit.sources.scratch import materialize
+from cohortkit.privacy.targets import Key, Targets
 
-# Up to this many keys are sent to every task, so that the table to be erased is not shuffled.
-BROADCAST_KEYS = 1_000_000
+# Phones go before the rest of the ad data, which would no longer tell whose phone a record was.
+# The identity map goes last: until then, other systems can still trace a user's devices in it.
+STAGE_FIELDS = (
+    "events_stage", "devices_stage", "account_stage", "phones_stage", "ads_stage", "id_map_stage"
+)
+PERSONAL_COLUMNS = (
+    "username", "user_name", "display_name", "email", "email_address", "city", "birthdate", "zip"
+)
 
 _AUDIENCES = ("summary", "affinity", "tags_and_flags", "churn_flags", "unsubscribe", "loyalty")
-
-
-@dataclass(frozen=True)
-class Targets:
-    """At most ``size`` stored rows of ids, such as ``user_id`` and ``idfv``; any may be null."""
-
-    rows: DataFrame
-    size: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Targets:
-        stored = materialize(rows.distinct())
-        return cls(stored, stored.count())
-
-    def mark(self, rows: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-        """Add ``_hit``: whether one of a row's keys is among the targets' column of that name."""
-        marked = rows.withColumn("_hit", F.lit(False))
-        for name, key in keys.items():
-            known = self.rows.select(F.col(name).alias("_key"), F.lit(True).alias("_known"))
-            keyed, known = marked.withColumn("_key", key), known.dropna().distinct()
-            if self.size <= BROADCAST_KEYS:
-                keyed = keyed.join(F.broadcast(known), "_key", "left")
-            else:
-                keyed = salted_join(keyed, known, ["_key"], "left")
-            hit = holds(F.col("_hit") | F.col("_known"))
-            marked = keyed.select(*rows.columns, hit.alias("_hit"))
-        return marked
+_MAIL_KINDS = ("bounce", "click", "fail", "launch_state", "open", "program", "sent")
+_RESOLVED_INSTALLS = ("ranked_installs", "attributed_installs", "unattributed_installs")
+_AD_VIEWS = ("ad_clicks", "ad_impressions")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Rows whose ``keys`` name a target are deleted or, if there are ``masks``, masked.
+    """Rows whose ``keys`` name a target are deleted where ``deletes`` holds, and else masked.
 
     A table need not have every masked column.
     """
 
-    keys: Mapping[str, Column]
-    masks: Mapping[str, Column] | None = None
+    keys: Sequence[Key]
+    masks: Mapping[str, Column] = field(default_factory=dict)
+    deletes: Column | bool = False
 
     def affected(self, rows: DataFrame, targets: Targets) -> DataFrame:
-        return targets.mark(rows, self.keys).where("_hit").drop("_hit")
+        """The rows that the rule would change; none once it has been applied."""
+        unmasked = (~F.col(name).eqNullSafe(mask) for name, mask in self._masks_for(rows).items())
+        return targets.find(rows, self.keys).where(any_of(unmasked) | self.deletes)
 
     def apply(self, rows: DataFrame, targets: Targets) -> DataFrame:
-        marked, hit = targets.mark(rows, self.keys), F.col("_hit")
-        if self.masks is None:
-            return marked.where(~hit).drop("_hit")
-        names = [name for name in rows.columns if name in self.masks]
-        masked = {name: F.when(hit, self.masks[name]).otherwise(F.col(name)) for name in names}
-        return marked.withColumns(masked).drop("_hit")
+        hit, masks = F.col("_hit"), self._masks_for(rows)
+        masked = {name: F.when(hit, mask).otherwise(F.col(name)) for name, mask in masks.items()}
+        kept = targets.mark(rows, self.keys).where(~(hit & self.deletes))
+        return kept.withColumns(masked).drop("_hit")
+
+    def _masks_for(self, rows: DataFrame) -> dict[str, Column]:
+        return {name: self.masks[name] for name in rows.columns if name in self.masks}
 
 
-def _id_of_type(id_type: str) -> Column:
-    return F.when(F.col("id_type") == id_type, F.col("id"))
+def rule_for(stage: str, table: str, columns: Sequence[str]) -> Rule | None:
+    """What a stage does to the table of that name and those columns, if anything."""
+    kind = table_kind(table)
+    if any(kind in rules_of(other) for other in STAGE_FIELDS):
+        return rules_of(stage).get(kind)
+    if stage == "devices_stage" and "idfv" in columns:
+        return _delete(Key.column("idfv"))
+    if stage == "phones_stage" and "synthetic_id" in columns:
+        return _delete(Key.column("synthetic_id"))
+    if stage == "account_stage" and "user_id" in columns and set(PERSONAL_COLUMNS) & set(columns):
+        return Rule([Key.column("user_id")], _nulls(*PERSONAL_COLUMNS))
+    return None
+
+
+def table_kind(name: str) -> str:
+    """The name under which a table has its rule: without a run's folder and numeric parameters."""
+    return re.sub(r"(_\d+)+$", "", name.rpartition("/")[2])
 
 
+@cache
 def rules_of(stage: str) -> dict[str, Rule]:
-    """The tables that a stage of an erasure request answers for, each with its rule."""
+    """The tables that a stage of an erasure request names, each with its rule."""
+    stages = (_events, _devices, _account, _phones, _ads, _id_map)
+    return stages[STAGE_FIELDS.index(stage)]()
 
-    def cleared_in(event_name: str, attribute: str) -> Column:
-        return F.when(F.col("event_name") != event_name, F.col(attribute))
 
-    def each(rule: Rule, *tables: str) -> dict[str, Rule]:
-        return dict.fromkeys(tables, rule)
-
-    user, device = {"user_id": F.col("user_id")}, {"idfv": F.col("idfv")}
-    zero, null = F.lit(ZERO_UUID), F.lit(None)
-    match stage:
-        case "events_stage":
-            # These two attributes hold what the user typed.
-            typed = {
-                "str_attr1": cleared_in("registerBegin", "str_attr1"),
-                "str_attr2": cleared_in("clientError", "str_attr2"),
-            }
-            ids = {"idfv": zero, "idfa": zero, "user_name": null}
-            return each(Rule(user, ids | typed), "events_client")
-        case "devices_stage":
-            return (
-                each(Rule(user), "cash_events")
-                | each(Rule(device), "device_sessions", "merged_sessions", "live_sessions")
-                | each(Rule(device), "device_day", "device_lifetime")
-                | each(Rule(user, {"idfv": zero}), "entry_device_asof", "entry_net_revenue")
-            )
-        case "account_stage":
-            is_about_user = ~F.col("rule").endswith("_prize")
-            alerted = {"user_id": F.when(is_about_user, F.col("subject_id"))}
-            # A contact without a real address stays: it tells the mail service of the deletion.
-            is_notice = holds(F.col("email_address").endswith(NO_REPLY_DOMAIN))
-            reachable = {"user_id": F.when(~is_notice, F.col("user_id"))}
-            return (
-                each(Rule(user), "client_combos", *(f"audience_{feed}" for feed in _AUDIENCES))
-                | each(Rule(reachable), "audience_contacts")
-                | each(Rule(user, {"display_name": null}), "user_aux", "user_aux_history")
-                | each(Rule(alerted, {"subject_name": null, "email": null}), "fraud_alerts")
-            )
-        case "ads_stage":
-            # The partner's records stay for the campaign counts, but lead to no device.
-            traces = dict.fromkeys([*DEVICE_IDS, "synthetic_id", "origination_ip"], null)
-            records = Rule({"idfv": installed_device()}, traces)
-            return (
-                each(records, "ad_partner_installs", "staged_installs", "ranked_installs")
-                | each(records, "attributed_installs", "unattributed_installs")
-                | each(records, "ad_clicks", "ad_impressions")
-                | each(Rule(device), "device_summary", "all_app_summary", "device_channel_cohorts")
-                | each(Rule(device), "device_hardware", "device_attribution", "device_sources")
-                | each(Rule(device), "device_last_click", "device_totals", "observation_features")
-                | each(Rule(device), "install_value_features", "install_profile_features")
-                | each(Rule(device), "ltv_scores")
-                | each(Rule(device, {"idfv": zero}), "model_scores")
-            )
-        case "id_map_stage":
-            mapped = {"user_id": _id_of_type("user_id").try_cast("bigint")}
-            combined = {"user_id": F.col("user_key").try_cast("bigint")}
-            return {
-                "device_id_map": Rule(device | mapped), "id_combinations": Rule(device | combined)
-            }
-    raise ValueError(f"No such stage of erasure: {stage}")
+def _delete(*keys: Key) -> Rule:
+    return Rule(keys, deletes=True)
 
 
-def table_kind(name: str) -> str:
-    """The name under which a table has its rule: without a run's folder and numeric parameters."""
-    return re.sub(r"(_\d+)+$", "", name.rpartition("/")[2])
+def _nulls(*columns: str) -> dict[str, Column]:
+    return dict.fromkeys(columns, F.lit(None))
 
 
-def phones_devices(id_map: DataFrame, users: DataFrame) -> DataFrame:
-    """The devices on which the users logged in, and those of other apps on the same phones."""
-    real = id_map.where(F.col("idfv") != ZERO_UUID)
+def _each(rule: Rule, *tables: str) -> dict[str, Rule]:
+    return dict.fromkeys(tables, rule)
 
-    def rows_with(key: Column, ids: DataFrame) -> DataFrame:
-        return Rule({"id": key}).affected(real, Targets.of(ids.toDF("id")))
 
-    logins = rows_with(_id_of_type("user_id"), users.select(F.col("user_id").cast("string")))
-    direct = logins.select("idfv")
-    phones = rows_with(F.col("idfv"), direct).select(_id_of_type("synthetic_id"))
-    return direct.union(rows_with(_id_of_type("synthetic_id"), phones).select("idfv"))
+def _ad_traces() -> dict[str, Column]:
+    """The partner's records stay for the campaign counts, but lead to no device or phone."""
+    return _nulls(*DEVICE_IDS, "synthetic_id", "ad_partner_id", "origination_ip")
+
+
+def _events() -> dict[str, Rule]:
+    def cleared_in(event_name: str, attribute: str) -> Column:
+        return F.when(F.col("event_name") != event_name, F.col(attribute))
+
+    # These two attributes hold what the user typed.
+    typed = {
+        "str_attr1": cleared_in("registerBegin", "str_attr1"),
+        "str_attr2": cleared_in("clientError", "str_attr2"),
+    }
+    ids = dict.fromkeys(("idfv", "idfa"), F.lit(ZERO_UUID))
+    return {"events_client": Rule([Key.column("user_id")], ids | typed | _nulls("user_name"))}
+
+
+def _devices() -> dict[str, Rule]:
+    user, device = Key.column("user_id"), Key.column("idfv")
+    no_device = Rule([user], {"idfv": F.lit(ZERO_UUID)})
+    return (
+        _each(_delete(user), "cash_events")
+        | _each(_delete(device), "device_sessions", "merged_sessions", "live_sessions")
+        | _each(_delete(device), "device_day", "device_lifetime", "device_numbers")
+        | _each(no_device, "entry_device_asof", "entry_net_revenue", "last_sightings")
+    )
+
+
+def _account() -> dict[str, Rule]:
+    user = Key.column("user_id")
+    alerted = Key("user_id", F.col("subject_id"), where=~F.col("rule").endswith("_prize"))
+    line_start = Key("user_id", F.regexp_extract("line", r"\A\W*(\d+)", 1).try_cast("bigint"))
+    mailed = [Key("user_id", F.col("customer_id"), as_text=True), Key("email", F.lower("email"))]
+    # A contact without a real address stays: it tells the mail service of the deletion.
+    is_notice = holds(F.col("email_address").endswith(NO_REPLY_DOMAIN))
+    return (
+        _each(_delete(user), "client_combos", *(f"audience_{feed}" for feed in _AUDIENCES))
+        | _each(Rule([user], _nulls("city", "birthdate"), ~is_notice), "audience_contacts")
+        | _each(Rule([user], _nulls("display_name", "line")), "user_aux", "user_aux_history")
+        | _each(Rule([line_start], _nulls("line")), "user_aux_rejects")
+        | _each(Rule([alerted], _nulls("subject_name", "email")), "fraud_alerts")
+        | _each(
+            Rule(mailed, _nulls("email", "reason", "subject", "offer_url")),
+            *(f"mail_{kind}" for kind in _MAIL_KINDS),
+        )
+    )
+
+
+def _phones() -> dict[str, Rule]:
+    phone = Key.column("synthetic_id")
+    own_events = Rule([Key.column("user_id")], _nulls("synthetic_id", "android_id", "install_id"))
+    return (
+        _each(_delete(phone), "casual_purchase_cohorts", "device_first_source")
+        | _each(Rule([phone], _ad_traces()), *_RESOLVED_INSTALLS, *_AD_VIEWS)
+        | _each(own_events, "events_client")
+    )
+
+
+def _ads() -> dict[str, Rule]:
+    def reported(read_id: Callable[[str], Column]) -> list[Key]:
+        idfa, idfv, android_id, adid = map(read_id, DEVICE_IDS)
+        devices = [Key("idfv", F.upper(idfv)), Key("idfv", F.md5(android_id))]
+        return [*devices, Key("idfa", F.upper(idfa)), Key("idfa", F.upper(adid))]
+
+    def in_raw_line(name: str) -> Column:
+        return F.regexp_extract("line", rf'{name}[\\"\s]*[:=][\\"\s]*([\w-]+)', 1)
+
+    device = Key.column("idfv")
+    installs = Rule([Key("idfv", installed_device())], _ad_traces())
+    staged = reported(lambda name: F.col("idfa" if name == "adid" else name))
+    rejects = Rule(reported(in_raw_line), _nulls("line"))
+    return (
+        _each(installs, "ad_partner_installs", *_RESOLVED_INSTALLS)
+        | _each(Rule(staged, _ad_traces()), "staged_installs")
+        | _each(Rule(reported(F.col), _ad_traces()), *_AD_VIEWS)
+        | _each(rejects, "install_rejects", "click_rejects", "impression_rejects")
+        | _each(_delete(device), "device_summary", "all_app_summary", "device_channel_cohorts")
+        | _each(_delete(device), "device_hardware", "device_attribution", "device_sources")
+        | _each(_delete(device), "device_last_click", "device_totals", "observation_features")
+        | _each(_delete(device), "install_value_features", "install_profile_features", "ltv_scores")
+        | _each(Rule([device], {"idfv": F.lit(ZERO_UUID)}), "model_scores")
+    )
+
+
+def _id_map() -> dict[str, Rule]:
+    device, combined = Key.column("idfv"), Key("user_id", F.col("user_key"), as_text=True)
+    return _each(_delete(device, mapped_id("user_id")), "device_id_map") | _each(
+        _delete(device, combined), "id_combinations", "live_id_combinations"
+    )
+
+
+def mapped_id(kind: str) -> Key:
+    """Where the identity map holds the ids of one kind."""
+    return Key(kind, F.col("id"), where=F.col("id_type") == kind, as_text=True)

@@ -1,11 +1,11 @@
 """The stages of an erasure request.
 
-A stage puts its targets on the list of erased ids, and then rewrites those partitions of its
-tables that hold one. The raw inputs are never changed: each stage also keeps an erased copy of one
-table in the output folder, which it brings up to date whenever it runs.
+Once its targets are on the list of erased ids, a stage rewrites those partitions of its tables in
+which something is left to erase. The raw inputs are never changed: most stages also keep an erased
+copy of one table in the output folder, which they bring up to date whenever they run.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,68 +14,84 @@ from pyspark.sql import functions as F
 
 from cohortkit.activity.daily import current_device_days, days_of_devices, device_day_table
 from cohortkit.activity.sessions import sessions_of_devices
+from cohortkit.functions.clock import day_of
 from cohortkit.functions.ids import installed_device
 from cohortkit.identity import id_map
-from cohortkit.privacy.rules import Rule, Targets, rules_of, table_kind
+from cohortkit.operators.joins import null_safe_join
+from cohortkit.operators.merge import KEY_SHARD, with_key_shard
+from cohortkit.privacy.rules import Rule, rule_for
+from cohortkit.privacy.targets import Targets
 from cohortkit.session import side_by_side
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
+CLIENT_SHARDS = 16
+
 
 @dataclass(frozen=True)
 class Stage:
     """``field`` records the stage on a request, and ``count`` the rows of its copy that it touched.
 
-    ``owners`` gives the ``user_id`` or ``idfv`` of those rows according to the raw inputs.
+    ``owners`` gives the ``user_id`` or ``idfv`` of those rows, from the raw inputs and the events
+    of the requesters' devices.
     """
 
     field: str
-    count: str
-    owners: Callable[[Inputs, Targets], DataFrame]
-    update_copy: Callable[[Workspace], Table]
+    count: str | None = None
+    owners: Callable[[Inputs, DataFrame], DataFrame] | None = None
+    update_copy: Callable[[Workspace], Table | None] = lambda ws: None
 
     def is_pending(self) -> Column:
         return (F.col("status") == "initiated") & F.col(self.field).isNull()
 
-    def erase(self, ws: Workspace, targets: Targets) -> Table:
-        """Erase users and devices from all tables of the stage, and return its copy."""
-        ws.erased.add(self.field, targets)
-        rules = rules_of(self.field)
-        rewrites = [
+    def rules(self, ws: Workspace) -> dict[str, Rule]:
+        """The published tables that the stage answers for, each with its rule."""
+        found = {n: rule_for(self.field, n, ws.table(n).columns()) for n in ws.table_names()}
+        return {name: rule for name, rule in found.items() if rule}
+
+    def erase(self, ws: Workspace, targets: Targets) -> Table | None:
+        """Erase listed targets from all tables of the stage, and return its copy."""
+        rewrites = (
             partial(ws.table(name).rewrite, partial(rule.affected, targets=targets))
-            for name in ws.table_names()
-            if (rule := rules.get(table_kind(name)))
-        ]
+            for name, rule in self.rules(ws).items()
+        )
         side_by_side(ws.spark, *rewrites)
         return self.update_copy(ws)
 
 
-def _events_of_devices(inputs: Inputs, targets: Targets) -> DataFrame:
-    return Rule({"idfv": F.col("idfv")}).affected(inputs.events, targets)
+def _copied(table: Table, source: DataFrame, changing: Sequence[str] = ()) -> Table:
+    """Copy again the partitions that differ in their number of rows or in the changing columns."""
+    if not table.exists():
+        return table.overwrite(source)
+    (level,) = table.partition_by
+    checksum = F.bit_xor(F.xxhash64(F.lit(0), *changing))
+    wanted, copied = (
+        rows.groupBy(level).agg(F.count("*"), checksum)
+        for rows in (table.screen(source), table.read())
+    )
+    stale = materialize(wanted.subtract(copied).select(level))
+    if stale.isEmpty():
+        return table
+    # One row per partition, however large the table is.
+    rows = null_safe_join(source, F.broadcast(stale), [level], "left_semi")
+    return table.replace(rows, table.partitions_of(stale))
 
 
-def _device_days(inputs: Inputs, targets: Targets) -> DataFrame:
-    return days_of_devices(sessions_of_devices(_events_of_devices(inputs, targets))).select("idfv")
+def copy_events(ws: Workspace) -> Table:
+    return _copied(ws.table("events_client", "event_day"), ws.inputs.events)
 
 
-def _mapped_ids(inputs: Inputs, targets: Targets) -> DataFrame:
-    return id_map.id_map(id_map.id_combinations(_events_of_devices(inputs, targets))).select("idfv")
+def _copy_clients(ws: Workspace) -> Table:
+    clients = with_key_shard(ws.inputs.clients, ["user_id"], CLIENT_SHARDS)
+    return _copied(ws.table("client_combos", KEY_SHARD), clients, changing=clients.columns)
 
 
-def _copy_events(ws: Workspace) -> Table:
-    """Events are only ever added, so a day is copied again if its number of rows has changed."""
-    table, events = ws.table("events_client", "event_day"), ws.inputs.events
-    if not table.exists():
-        return table.overwrite(events)
-    arrived, copied = (rows.groupBy("event_day").count() for rows in (events, table.read()))
-    grown = materialize(arrived.subtract(copied))
-    if grown.isEmpty():
-        return table
-    # One row per calendar day, however many events there are.
-    rows = events.join(F.broadcast(grown), "event_day", "left_semi").select(*events.columns)
-    return table.replace(rows, table.partitions_of(grown))
+def _copy_installs(ws: Workspace) -> Table:
+    month = F.trunc(day_of("inserted_on"), "month")
+    table = ws.table("ad_partner_installs", "inserted_month")
+    return _copied(table, ws.inputs.installs.withColumn("inserted_month", month))
 
 
 def _built_whole(table: Table, derive: Callable[[], DataFrame]) -> Table:
@@ -84,33 +100,34 @@ def _built_whole(table: Table, derive: Callable[[], DataFrame]) -> Table:
 
 
 EVENTS = Stage(
-    "events_stage", "events_masked", lambda inputs, _: inputs.events.select("user_id"), _copy_events
+    "events_stage", "events_masked", lambda inputs, _: inputs.events.select("user_id"), copy_events
 )
 DEVICES = Stage(
     "devices_stage",
     "device_days_deleted",
-    _device_days,
+    lambda _, events: days_of_devices(sessions_of_devices(events)).select("idfv"),
     lambda ws: _built_whole(device_day_table(ws), partial(current_device_days, ws)),
 )
 ACCOUNT = Stage(
     "account_stage",
     "clients_deleted",
     lambda inputs, _: inputs.clients.select("user_id"),
-    lambda ws: ws.table("client_combos").overwrite(ws.inputs.clients),
+    _copy_clients,
 )
+# The half of a request's ad stage that follows its devices to their phones, and so to other apps.
+PHONES = Stage("phones_stage")
 ADS = Stage(
     "ads_stage",
     "installs_masked",
     lambda inputs, _: inputs.installs.select(installed_device().alias("idfv")),
-    lambda ws: ws.table("ad_partner_installs").overwrite(ws.inputs.installs),
+    _copy_installs,
 )
 ID_MAP = Stage(
     "id_map_stage",
     "id_rows_deleted",
-    _mapped_ids,
+    lambda _, events: id_map.id_map(id_map.id_combinations(events)).select("idfv"),
     lambda ws: _built_whole(
         id_map.sightings_table(ws, id_map.TABLE), partial(id_map.current_id_map, ws)
     ),
 )
-# The identity map goes last: until then, other systems can still trace a user's devices in it.
-STAGES = (EVENTS, DEVICES, ACCOUNT, ADS, ID_MAP)
+STAGES = (EVENTS, DEVICES, ACCOUNT, PHONES, ADS, ID_MAP)

@@ -5,6 +5,7 @@ UTC. A file replayed from the archive instead carries both in the name of its fo
 """
 
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 from itertools import islice
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.clock import wall_time
+from cohortkit.functions.clock import from_micros
 from cohortkit.functions.columns import named
 from cohortkit.session import listing_on_all_cores
 from cohortkit.sources.location import Location, arrow_file_system
@@ -36,8 +37,7 @@ def _origin(landing: Location) -> list[Column]:
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     root = landing.absolute().rstrip("/") + "/"
     relative = F.substr(path, F.instr(path, root) + len(root))
-    micros = F.unix_micros(F.col("_metadata.file_modification_time"))
-    modified = wall_time("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * micros
+    modified = from_micros(F.unix_micros(F.col("_metadata.file_modification_time")))
 
     folder = F.substring_index(F.substring_index(uri, marker, -1), "/", 1)
     origin = F.split(F.url_decode(F.replace(folder, F.lit("~"), F.lit("%"))), "@", 3)
@@ -48,10 +48,14 @@ def _origin(landing: Location) -> list[Column]:
 
 
 def _load(landing: Location, patterns: list[str], source: str, **options: str) -> DataFrame:
-    spark = landing.spark
     paths = [(landing / match).path for pattern in patterns for match in landing.glob(pattern)]
-    with listing_on_all_cores(spark):
-        return spark.read.load(paths, source, **options)
+    return _load_paths(landing, paths, source, **options)
+
+
+def _load_paths(landing: Location, paths: list[str], source: str, **options: str) -> DataFrame:
+    literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
+    with listing_on_all_cores(landing.spark):
+        return landing.spark.read.load(literal, source, **options)
 
 
 def read_lines(landing: Location, patterns: list[str]) -> DataFrame:
@@ -60,6 +64,20 @@ def read_lines(landing: Location, patterns: list[str]) -> DataFrame:
     return files.select(*_origin(landing), "line")
 
 
+def list_files(landing: Location, patterns: list[str]) -> DataFrame:
+    """The files that :func:`read_lines` would read, with their full ``path``; none is opened."""
+    files = _load(landing, patterns, "binaryFile", recursiveFileLookup="true")
+    return files.select(*_origin(landing), "path")
+
+
+def read_listed(landing: Location, files: DataFrame) -> DataFrame | None:
+    """The lines of some rows of :func:`list_files`, or None if there are no such rows."""
+    if not (paths := [path for (path,) in files.select("path").collect()]):
+        return None
+    lines = _load_paths(landing, paths, "text", schema=LINE_SCHEMA, **_TEXT_OPTIONS)
+    return lines.select(*_origin(landing), "line")
+
+
 def stream_lines(landing: Location, pattern: str) -> DataFrame:
     """:func:`read_lines` as a stream of the files that land from now on and those already there."""
     reader = landing.spark.readStream.schema(LINE_SCHEMA).options(**_TEXT_OPTIONS)

@@ -32,6 +32,10 @@ class Location:
         """The path from the file system's root, without scheme and host."""
         return self._open()[1].toUri().getPath()
 
+    def uri(self) -> str:
+        """The path with its scheme, which no working folder can change."""
+        return self._open()[1].toString()
+
     def exists(self) -> bool:
         file_system, path = self._open()
         return file_system.exists(path)

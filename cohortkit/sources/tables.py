@@ -14,7 +14,6 @@ import dataclasses
 import json
 import uuid
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -26,11 +25,11 @@ from pyspark.sql.types import StructType
 
 from cohortkit.functions.clock import day_of
 from cohortkit.functions.columns import holds
-from cohortkit.operators.merge import merge_latest, upsert
-from cohortkit.operators.ranking import latest_per_key
+from cohortkit.operators.merge import upsert
 from cohortkit.period import ALL_TIME, Period
 from cohortkit.session import listing_on_all_cores, writing_on_all_cores
 from cohortkit.sources.location import Location
+from cohortkit.sources.parquet import Buckets, indexed_writer
 from cohortkit.sources.scratch import materialize
 
 # Takes a partition's values as text (None for null), by column name.
@@ -40,8 +39,6 @@ PartitionFilter = Callable[[dict[str, str | None]], bool]
 Progress = str | int | dict | None
 
 MONTH = "month"
-# This many small writes are joined into one, so that reads stay fast.
-MOST_WRITES = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -87,19 +84,14 @@ def months_of(period: Period) -> PartitionFilter:
 
 @dataclass(frozen=True)
 class _Version:
-    """The content of a version file. ``complete`` is set once the table has been built whole.
-
-    ``changes`` are folders whose rows still compete with the others for their ``key``.
-    """
+    """The content of a version file. ``complete`` is set once the table has been built whole."""
 
     number: int = 0
     schema: dict | None = None
     partition_by: Sequence[str] = ()
     month_of: str | None = None
+    buckets: Sequence | None = None
     folders: Sequence[str] = ()
-    changes: Sequence[str] = ()
-    key: Sequence[str] = ()
-    newest: Sequence[str] = ()
     progress: Progress = None
     complete: bool = False
 
@@ -113,12 +105,14 @@ class Table:
 
     ``partition_by`` gives each value of those columns a folder. ``month_of`` names a date or
     time column instead, for tables too thin to fill a folder per day: they get a folder per
-    month with the rows sorted by that column. All rows pass ``screen`` on their way in.
+    month with the rows sorted by that column. ``buckets`` suit tables that are written whole and
+    then joined to each other. All rows pass ``screen`` on their way in.
     """
 
     location: Location
     partition_by: tuple[str, ...] = ()
     month_of: str | None = None
+    buckets: Buckets | None = None
     screen: Callable[[DataFrame], DataFrame] = _unchanged
 
     def version(self) -> int:
@@ -138,6 +132,16 @@ class Table:
         """How far the writer had come in its source, as published together with its rows."""
         return self._current().progress
 
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self._current().schema).names
+
+    def as_stored(self) -> Table:
+        """The table with the layout of its last write, for jobs that rewrite others' tables."""
+        current = self._current()
+        buckets = current.buckets and Buckets(*current.buckets)
+        layout = {"partition_by": tuple(current.partition_by), "month_of": current.month_of}
+        return dataclasses.replace(self, **layout, buckets=buckets)
+
     def partitions(self) -> list[dict[str, str | None]]:
         return [_partition_of(folder) for folder in self._current().folders]
 
@@ -153,12 +157,7 @@ class Table:
         current = self._current()
         if not current.number:
             raise FileNotFoundError(f"No table has been published at {self.location}")
-        self._refuse_parts(current, only)
-        rows = self._scan(current, [name for name in current.folders if only(_partition_of(name))])
-        if not current.changes:
-            return rows
-        changes = self._scan(current, current.changes)
-        return merge_latest(rows, changes, list(current.key), list(current.newest))
+        return self._scan(current, [name for name in current.folders if only(_partition_of(name))])
 
     def read_partition(self, **values: date | int | str) -> DataFrame:
         """The rows that :meth:`replace_partition` stored under these values."""
@@ -176,24 +175,12 @@ class Table:
         return self.replace(rows, _everything, progress, complete=True)
 
     def append(self, rows: DataFrame, progress: Progress = None) -> Table:
-        """Add the rows. Every 16th write takes in the 15 before it, every 256th the 255, etc.
-
-        The number of folders, and how often a row is rewritten, thus grow only logarithmically.
-        """
-        current, span = self._current(), 1
-        while (current.number + 1) % (span * MOST_WRITES) == 0:
-            span *= MOST_WRITES
-        folders = self._kept(current, _nothing, rows.schema)
-        recent = [name for name in folders if name >= _write_named(current.number + 2 - span)]
-        writes = Counter(name.partition("/")[2] for name in recent)
-        if joined := {name for name in recent if writes[name.partition("/")[2]] > 1}:
-            rows = self._scan(current, sorted(joined)).unionByName(rows)
-        return self._add(current, rows, [name for name in folders if name not in joined], progress)
+        return self.replace(rows, _nothing, progress)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> Table:
         """Let the rows take the place of stored rows with the same key.
 
-        Their partitions, which the key must decide, are rewritten. See also :meth:`merge`.
+        Their partitions, which the key must decide, are rewritten.
         """
         if not self.exists():
             return self.overwrite(rows)
@@ -201,30 +188,9 @@ class Table:
         touched = self.partitions_of(rows) if self.partition_by or self.month_of else _everything
         return self.replace(upsert(self.read(touched), rows, key), touched)
 
-    def merge(self, rows: DataFrame, key: list[str], newest: list[str]) -> Table:
-        """Keep for each key the row with the greatest ``newest``, at the cost of the rows alone.
-
-        They are stored beside the others, and readers pick the winners until :meth:`fold` does.
-        """
-        current, rows = self._current(), latest_per_key(rows, key, newest)
-        if not current.number:
-            return self.overwrite(rows)
-        self._require_shape(current, rows.schema)
-        changes = [*current.changes, *self._write(rows, _new_folder(current))]
-        self._publish(current, changes=changes, key=key, newest=newest)
-        return self.fold() if len({name.split("/")[0] for name in changes}) >= MOST_WRITES else self
-
-    def fold(self) -> Table:
-        """Write merged changes into the table for good."""
-        return self.overwrite(self.read()) if self._current().changes else self
-
     def rewrite(self, affected: Callable[[DataFrame], DataFrame]) -> Table:
         """Pass the partitions that hold affected rows through the screen again, as laid out."""
-        current = self._current()
-        layout = {"partition_by": tuple(current.partition_by), "month_of": current.month_of}
-        table = dataclasses.replace(self, **layout)
-        if current.changes:
-            return table.fold()
+        table = self.as_stored()
         touched = table.partitions_of(affected(table.read()))
         if any(map(touched, table.partitions())):
             table.replace(table.read(touched), touched)
@@ -249,7 +215,7 @@ class Table:
         schema = rows.withColumns({name: F.lit(value) for name, value in values.items()}).schema
         kept = self._kept(current, _exactly(values), schema)
         folder = "/".join([_new_folder(current), *(f"{n}={value}" for n, value in values.items())])
-        self.screen(rows).write.parquet((self.location / "data" / folder).path)
+        indexed_writer(self.screen(rows)).parquet((self.location / "data" / folder).path)
         return self._publish(
             current, schema=schema.jsonValue(), partition_by=list(values), folders=[*kept, folder]
         )
@@ -273,7 +239,7 @@ class Table:
     def retired_folders(self) -> list[str]:
         """Paths of replaced, dropped and abandoned data. A write under way is never listed."""
         current, data = self._current(), self.location / "data"
-        live = {*current.folders, *current.changes}
+        live = set(current.folders)
         depths = {folder.split("/")[0]: folder.count("/") for folder in live}
         writes = [name for name in data.glob("write=*") if name < _write_named(current.number + 1)]
         folders = (f for name in writes for f in data.glob(name + "/*=*" * depths.get(name, 0)))
@@ -298,8 +264,8 @@ class Table:
             schema=rows.schema.jsonValue(),
             partition_by=self.partition_by,
             month_of=self.month_of,
+            buckets=self.buckets,
             folders=kept + self._write(rows, _new_folder(current)),
-            changes=(),
             progress=current.progress if progress is None else progress,
         )
 
@@ -310,23 +276,17 @@ class Table:
 
     def _kept(self, current: _Version, outdated: PartitionFilter, schema: StructType) -> list[str]:
         """The folders that stay, once it is sure that rows of the schema can stand beside them."""
-        self._refuse_parts(current, outdated)
         if kept := current.without(outdated):
-            self._require_shape(current, schema)
+            stored = StructType.fromJson(current.schema).simpleString()
+            if stored != schema.simpleString():
+                raise ValueError(f"{self.location} holds {stored}, not {schema.simpleString()}")
         return kept
 
-    def _require_shape(self, current: _Version, schema: StructType) -> None:
-        stored = StructType.fromJson(current.schema).simpleString()
-        if stored != schema.simpleString():
-            raise ValueError(f"{self.location} holds {stored}, not {schema.simpleString()}")
-
-    def _refuse_parts(self, current: _Version, selected: PartitionFilter) -> None:
-        if current.changes and selected is not _everything:
-            raise ValueError(f"Fold the changes of {self.location} before using single partitions")
-
     def _scan(self, current: _Version, folders: Sequence[str]) -> DataFrame:
         spark, data = self.location.spark, self.location / "data"
         schema = StructType.fromJson(current.schema)
+        if current.buckets and len(folders) == len(current.folders) == 1:
+            return Buckets(*current.buckets).read(spark, (data / folders[0]).uri(), schema)
         with listing_on_all_cores(spark):
             reader = spark.read.schema(schema).option("basePath", data.path)
             return reader.parquet(*((data / name).path for name in folders)).select(*schema.names)
@@ -342,13 +302,16 @@ class Table:
         """Write the rows to a new folder and return the folders that hold their files."""
         data, order = self.location / "data", [self.month_of] if self.month_of else []
         rows, levels = self._with_levels(self.screen(rows))
+        if self.buckets:
+            self.buckets.write(rows, (data / name).uri())
+            return [name]
         if not levels:
-            rows.write.parquet((data / name).path)
+            indexed_writer(rows).parquet((data / name).path)
             return [name]
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         arranged = rows.hint("rebalance", *levels).sortWithinPartitions(*levels, *order)
         with writing_on_all_cores(rows.sparkSession):
-            arranged.write.partitionBy(*levels).parquet((data / name).path)
+            indexed_writer(arranged).partitionBy(*levels).parquet((data / name).path)
         return data.glob(name + "/*=*" * len(levels))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.privacy.erased_ids import ErasedIds
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.location import Location
+from cohortkit.sources.parquet import Buckets
 from cohortkit.sources.scratch import scratch_folder
 from cohortkit.sources.tables import Table
 
@@ -50,10 +51,16 @@ class Workspace:
         """The workspace with only the input that had arrived before a day, to repeat a past run."""
         return replace(self, inputs=replace(self.inputs, arrived_before=day))
 
-    def table(self, name: str, *partition_by: str, month_of: str | None = None) -> Table:
+    def table(
+        self,
+        name: str,
+        *partition_by: str,
+        month_of: str | None = None,
+        buckets: Buckets | None = None,
+    ) -> Table:
         """A table of the output folder. Only writers need to state its layout."""
         screen = partial(self.erased.screen, name)
-        return Table(self.output / (self.prefix + name), partition_by, month_of, screen)
+        return Table(self.output / (self.prefix + name), partition_by, month_of, buckets, screen)
 
     def table_names(self) -> list[str]:
         """All published tables, including those that staged runs keep per run date."""

@@ -2,13 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -124,6 +125,32 @@ def files_of(table: Table, containing: str = "") -> set[str]:
     return {path for path in table.read().inputFiles() if containing in path}
 
 
+@contextmanager
+def unreadable(files: Iterable[str | Path]) -> Iterator[None]:
+    """Within the block the files keep name, size and time, but any job that opens one fails."""
+    paths = [Path(unquote(urlparse(f).path)) if isinstance(f, str) else f for f in files]
+    saved = {path: (path.read_bytes(), path.stat()) for path in paths}
+    assert saved
+
+    def rewrite(damaged: bool) -> None:
+        for path, (content, status) in saved.items():
+            path.write_bytes(b"?" * len(content) if damaged else content)
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    rewrite(damaged=True)
+    try:
+        yield
+    finally:
+        rewrite(damaged=False)
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a plan of one scan and no shuffle, and count the rows that Parquet did not skip."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

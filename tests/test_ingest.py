@@ -1,7 +1,9 @@
 """The importers on real files. All lines are made up, and some are broken on purpose."""
 
+import gzip
 import json
 import zipfile
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -17,9 +19,19 @@ from cohortkit.ingest.exports import import_exports, purge_users
 from cohortkit.ingest.mail import import_mail
 from cohortkit.ingest.partner_reports import import_clicks, import_impressions, import_installs
 from cohortkit.ingest.spend import import_spend
+from cohortkit.plans.export_run import run_export_import
 from cohortkit.quality.probes import CheckFailed
 from cohortkit.session import default_setting
-from tests.support import at, event, files_of, land, on, rows_of, stopped_before_publishing
+from tests.support import (
+    at,
+    event,
+    files_of,
+    land,
+    on,
+    rows_of,
+    stopped_before_publishing,
+    unreadable,
+)
 
 
 def test_hourly_import_looks_back_and_skips_logged_files(workspace, inbox, landing):
@@ -78,6 +90,65 @@ def test_purged_users_leave_table_and_history(workspace, inbox, landing):
     assert rows_of(ws.table("email_preferences_history").read(), "user_id") == [(2,)]
 
 
+def land_packed(folder, name: str, *lines: str):
+    """A compressed file, which cannot be read at all once it is damaged."""
+    land(folder, name)
+    (folder / name).write_bytes(gzip.compress("\n".join(lines).encode()))
+    return folder / name
+
+
+def test_a_catch_up_opens_no_logged_file(workspace, inbox, landing):
+    ws = workspace()
+    logged = land_packed(inbox, "exports/2024-06-27/00/user_aux/0.ld.gz", "1~a~~")
+    import_exports(ws, landing, USER_AUX)
+    land(inbox, "exports/2024-06-27/00/user_aux/[1] {x}*.ld", "2~b~~")
+    with unreadable([logged]):
+        assert rows_of(import_exports(ws, landing, USER_AUX), "display_name") == [("a",), ("b",)]
+
+
+def test_a_batch_of_one_key_rewrites_one_shard(workspace, inbox, landing):
+    ws = workspace()
+    land(inbox, "exports/2024-06-27/01/user_aux/0.ld", *(f"{n}~old~~" for n in range(100)))
+    import_exports(ws, landing, USER_AUX)
+    before = files_of(ws.table("user_aux"))
+    land(inbox, "exports/2024-06-27/02/user_aux/0.ld", "7~new~~")
+    import_exports(ws, landing, USER_AUX)
+    assert (len(before), len(before - files_of(ws.table("user_aux")))) == (USER_AUX.shards, 1)
+
+    land(inbox, "exports/2024-06-27/00/user_aux/0.ld", "7~oldest~~")
+    land(inbox, "exports/2024-06-27/03/user_aux/0.ld", "8~new~~")
+    table = import_exports(ws, landing, replace(USER_AUX, shards=3))
+    assert len(ws.table("user_aux").partitions()) == 3
+    expected = [(n, "new" if n in (7, 8) else "old") for n in range(100)]
+    assert rows_of(table, "user_id", "display_name") == expected
+
+
+def test_the_hourly_run_outlasts_a_failed_feed_and_purges_last(workspace, inbox, landing):
+    ws, run_hour = workspace(), at("2024-06-27 06:00")
+    broken = land_packed(inbox, "exports/2024-06-27/05/user_aux/0.ld.gz", "1~a~~", "bad")
+    land(inbox, "exports/2024-06-27/01/email_preferences/0.ld", "1~1~1", "2~1~1")
+    land(inbox, "exports/2024-06-27/05/user_ids_to_purge/0.ld", "1", "01")
+    outside = [
+        land_packed(inbox, f"exports/2024-06-27/{hour}/email_preferences/0.ld.gz", "1~2~1", "3~1~")
+        for hour in ("00", "06")
+    ]
+    figures = ("run_no", "feed", "accepted", "rejected", "stored_rows")
+    with unreadable(outside):
+        with unreadable([broken]), pytest.raises(ExceptionGroup, match=r"imported: user_aux\b[^,]*$"):
+            run_export_import(ws, landing, run_hour)
+        assert rows_of(ws.table("email_preferences").read(), "user_id") == [(2,)]
+        run_export_import(ws, landing, run_hour)
+        versions = {name: ws.table(name).version() for name in ws.table_names()}
+        run_export_import(ws, landing, run_hour)
+        assert versions == {name: ws.table(name).version() for name in ws.table_names()}
+    assert rows_of(run_export_import(ws, landing), *figures) == [
+        (1, "email_preferences", 2, 0, 1),
+        (1, "user_ids_to_purge", 2, 0, 1),
+        (2, "user_aux", 1, 1, 1),
+        *[(3, "email_preferences", 2, 0, 2)] * 2,
+    ]
+
+
 def test_mail_files_load_plain_or_zipped_and_replace_themselves(workspace, inbox, landing):
     ws = workspace()
     land(inbox, "mail/1_SENT_20240628_0.txt", "riid,message_size", "1,10", "2,20")

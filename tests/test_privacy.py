@@ -15,7 +15,7 @@ from cohortkit.ingest.exports import import_exports
 from cohortkit.period import ALL_TIME, RUN_DATE
 from cohortkit.plans.acquisition_run import run_acquisition
 from cohortkit.plans.housekeeping import list_scratch_folders
-from cohortkit.privacy import rules
+from cohortkit.privacy import rules, targets
 from cohortkit.privacy.erasure import erase_requested, erase_requested_phones, mask_requested_events
 from cohortkit.privacy.stages import ACCOUNT, ADS, DEVICES
 from cohortkit.sources.scratch import materialize
@@ -78,13 +78,14 @@ def test_masking_rewrites_only_days_with_a_requester(workspace):
     assert other_day and files_of(ws.table("events_client"), "2024-06-02") == other_day
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 10])
-def test_masking_is_the_same_for_few_and_many_requesters(workspace, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(rules, "BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("pushed, broadcast", [(0, 0), (0, 10), (10, 10)])
+def test_masking_is_the_same_for_few_and_many_requesters(workspace, monkeypatch, pushed, broadcast):
+    monkeypatch.setattr(targets, "PUSHED_KEYS", pushed)
+    monkeypatch.setattr(targets, "BROADCAST_KEYS", broadcast)
     inputs = workspace(**tables()).inputs
     twice = inputs.users.where("user_id = 2").union(inputs.users.where("user_id = 2"))
-    targets = rules.Targets(twice.select("user_id"), size=2)
-    masked = rules.rules_of("events_stage")["events_client"].apply(inputs.events, targets)
+    requesters = targets.Targets(twice.select("user_id"), size=2)
+    masked = rules.rules_of("events_stage")["events_client"].apply(inputs.events, requesters)
     assert rows_of(masked, "user_id", "idfa") == [(1, None)] * 2 + [(2, ZERO_UUID)] * 2
 
 

@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from cohortkit.period import ALL_TIME, Period
+from cohortkit.plans.housekeeping import compact_tables
 from cohortkit.session import default_setting
-from cohortkit.sources import tables
 from cohortkit.sources.inputs import SchemaMismatch
 from cohortkit.sources.landing import read_lines, read_ordered_lines
 from cohortkit.sources.replay import replay_lines
@@ -71,26 +71,16 @@ def test_a_table_is_built_upon_only_once_it_is_whole(workspace, days):
     assert rows_of(table.read_or(days)) == [(JANUARY, 2), (FEBRUARY, 3)]
 
 
-def test_a_merge_writes_only_its_rows_until_the_changes_are_folded(workspace, days, monkeypatch):
-    monkeypatch.setattr(tables, "MOST_WRITES", 3)
-    table = workspace().table("t").merge(days((JANUARY, 5), (FEBRUARY, 1)), ["day"], ["value"])
-    first_files = files_of(table)
-    for change in ((JANUARY, 4), (FEBRUARY, 2)):
-        table.merge(days(change), ["day"], ["value"])
-    assert rows_of(table.read()) == [(JANUARY, 5), (FEBRUARY, 2)]
-    assert first_files < files_of(table) and table.retired_folders() == []
-    table.merge(days((None, 1)), ["day"], ["value"])
-    assert rows_of(table.read()) == [(None, 1), (JANUARY, 5), (FEBRUARY, 2)]
-    assert len(table.retired_folders()) == 4
-
-
-def test_many_small_appends_leave_few_folders(workspace, days, monkeypatch):
-    monkeypatch.setattr(tables, "MOST_WRITES", 3)
-    table = workspace().table("t", month_of="day").append(days((JANUARY, 0)))
+def test_housekeeping_joins_the_folders_of_many_small_appends(workspace, days):
+    ws = workspace()
+    table = ws.table("t", month_of="day").append(days((JANUARY, 0)), progress="kept")
     january = files_of(table)
-    folders = [len(table.append(days((FEBRUARY, value))).partitions()) for value in range(8)]
-    assert folders == [2, 3, 4, 5, 4, 5, 6, 2]
-    assert rows_of(table.read()) == [(JANUARY, 0), *((FEBRUARY, value) for value in range(8))]
+    for value in range(4):
+        table.append(days((FEBRUARY, value)))
+    for _ in range(2):
+        compact_tables(ws, most_folders=3)
+    assert (len(table.partitions()), table.version(), table.progress()) == (2, 6, "kept")
+    assert rows_of(table.read()) == [(JANUARY, 0), *((FEBRUARY, value) for value in range(4))]
     assert january < files_of(table)
 
 
