@@ -14,48 +14,45 @@ from cohortkit.functions.clock import HOUR, MINUTE, add_seconds, day_of, wall_ti
 from cohortkit.functions.columns import flag
 from cohortkit.functions.rules import first_match
 from cohortkit.operators.joins import stack
-from cohortkit.operators.sessions import Measures, merge_spans, sessionize
+from cohortkit.operators.key_filters import narrowed
+from cohortkit.operators.sessions import merge_spans, sessionize
 from cohortkit.period import RUN_DATE, Period, add_days
+from cohortkit.sources.arrivals import events_received
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
 
-def fold_into_sessions(
-    table: Table,
-    events: DataFrame,
-    gap_minutes: int,
-    measures: Measures | None = None,
-    progress: int | None = None,
-) -> Table:
+def fold_into_sessions(table: Table, events: DataFrame, gap_minutes: int) -> Table:
     """Let new events open, extend or bridge the stored sessions of their devices.
 
     Only months in which such a session begins are rewritten, and there the rows of other devices
     are carried over unchanged.
     """
-    gap, measures = gap_minutes * MINUTE, measures or {}
-    fresh = sessionize(with_device(events), ["idfv"], "event_time", gap, measures)
+    gap = gap_minutes * MINUTE
+    fresh = sessionize(with_device(events), ["idfv"], "event_time", gap, {})
     fresh = fresh.withColumns(
         {"absorbed": F.lit(0).cast("bigint"), "change_type": F.lit("inserted")}
     )
     run = F.lit(table.version() + 1).alias("merge_run")
     if not table.exists():
-        return table.overwrite(fresh.select("*", run), progress)
+        return table.overwrite(fresh.select("*", run))
 
     fresh = materialize(fresh)
-    within_reach = table.partitions_of(stack([fresh, _reached_from(table.read(), fresh, gap)]))
+    reached = _reached_from(narrowed(table.read(), fresh, "idfv"), fresh, gap)
+    within_reach = table.partitions_of(stack([fresh, reached]))
     stored, devices = table.read(within_reach), fresh.select("idfv").distinct()
-    merged = _merge(stored.join(devices, "idfv", "left_semi"), fresh, gap, measures)
+    merged = _merge(stored.join(devices, "idfv", "left_semi"), fresh, gap)
     untouched = stored.join(devices, "idfv", "left_anti")
-    return table.replace(untouched.unionByName(merged.select("*", run)), within_reach, progress)
+    return table.replace(untouched.unionByName(merged.select("*", run)), within_reach)
 
 
-def _merge(stored: DataFrame, fresh: DataFrame, gap: int, measures: Measures) -> DataFrame:
+def _merge(stored: DataFrame, fresh: DataFrame, gap: int) -> DataFrame:
     """The joint sessions, with how many reported ones each ``absorbed`` and its ``change_type``."""
     reported = F.col("duration_s") > 0
     former_ends = {f"_{end}": F.when(reported, F.col(end)) for end in ("start_ts", "end_ts")}
     reopened = stored.withColumns({"absorbed": flag(reported), **former_ends})
-    tracked = {**measures, "absorbed": F.sum, "_start_ts": F.max, "_end_ts": F.min}
+    tracked = {"absorbed": F.sum, "_start_ts": F.max, "_end_ts": F.min}
     same_ends = (F.col("_start_ts") == F.col("start_ts")) & (F.col("_end_ts") == F.col("end_ts"))
     change = first_match([(F.col("absorbed") == 0, "inserted"), (same_ends, "kept")], "extended")
     merged = merge_spans(stack([reopened, fresh]), ["idfv"], gap, tracked)
@@ -97,7 +94,7 @@ def merge_device_sessions(
     ws: Workspace, received: Period, gap_minutes: int = DEVICE_GAP_MINUTES
 ) -> DataFrame:
     """Fold the events received on some days into the sessions. Runs may overlap or repeat."""
-    events = ws.inputs.events.where(received.covers("received_at"))
+    events = events_received(ws, received)
     return session_changes(fold_into_sessions(_merged_sessions(ws), events, gap_minutes))
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.clock import wall_time
 from cohortkit.functions.ids import NOT_AVAILABLE
+from cohortkit.operators.key_filters import narrowed
 from cohortkit.period import RUN_DATE
 from cohortkit.quality.probes import any_rows, enforce
+from cohortkit.sources.arrivals import events_since
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.tables import Progress, Table
 from cohortkit.sources.workspace import Workspace
@@ -21,6 +23,7 @@ from cohortkit.sources.workspace import Workspace
 TABLE = "device_id_map"
 COMBINATIONS_TABLE = "id_combinations"
 ID_TYPES = ["user_id", "idfa", "android_id", "install_id", "synthetic_id"]
+COMBINATION = ["idfv", "user_key", *ID_TYPES[1:]]
 
 
 def _earliest(rows: DataFrame) -> DataFrame:
@@ -28,11 +31,15 @@ def _earliest(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*ids).agg(F.min("first_seen").alias("first_seen"))
 
 
-def id_combinations(events: DataFrame, *measures: Column) -> DataFrame:
-    """The distinct combinations of ids with ``first_seen``; missing ids read 'N/A'."""
-    ids = ["idfv", "user_key", *ID_TYPES[1:]]
+def with_text_ids(events: DataFrame) -> DataFrame:
+    """The events with all ids of a combination as text; missing ones read 'N/A'."""
     keyed = events.withColumn("user_key", F.col("user_id").cast("string"))
-    combinations = keyed.fillna(NOT_AVAILABLE, ids).groupBy(*ids)
+    return keyed.fillna(NOT_AVAILABLE, COMBINATION)
+
+
+def id_combinations(events: DataFrame, *measures: Column) -> DataFrame:
+    """The distinct combinations of ids with ``first_seen``."""
+    combinations = with_text_ids(events).groupBy(*COMBINATION)
     return combinations.agg(F.min("event_time").alias("first_seen"), *measures)
 
 
@@ -53,18 +60,25 @@ def sightings_table(ws: Workspace, name: str) -> Table:
 def add_sightings(table: Table, sightings: DataFrame, progress: Progress = None) -> Table:
     """Merge distinct rows into a table that keeps the earliest ``first_seen`` of each.
 
-    New rows are appended. Months are rewritten only if a late sighting moves a stored row back.
+    Only the stored rows of their devices are compared with them.
     """
     if not table.exists():
         return table.overwrite(sightings, progress)
-    ids, before = sightings.drop("first_seen").columns, F.col("_before")
-    compared = sightings.join(table.read().withColumnRenamed("first_seen", "_before"), ids, "left")
-    news = materialize(compared.where(before.isNull() | (F.col("first_seen") < before)))
-    rows, moved = news.drop("_before"), news.where(before.isNotNull())
-    touched = table.partitions_of(moved.withColumn("first_seen", before))
-    if not any(map(touched, table.partitions())):
-        return table.append(rows, progress)
-    unmoved = table.read(touched).join(moved, ids, "left_anti")
+    ids, before = sightings.drop("first_seen").columns, F.col("seen_before")
+    stored = narrowed(table.read(), sightings, "idfv").withColumnRenamed("first_seen", "seen_before")
+    news = sightings.join(stored, ids, "left").where(before.isNull() | (before > F.col("first_seen")))
+    return store_news(table, news, progress)
+
+
+def store_news(table: Table, news: DataFrame, progress: Progress = None) -> Table:
+    """Store sightings that are new, or earlier than the stored ones of time ``seen_before``.
+
+    New rows are appended. A month is read and rewritten only if one of its rows moves back.
+    """
+    news = materialize(news)
+    rows, moved = news.drop("seen_before"), news.dropna(subset="seen_before")
+    touched = table.partitions_of(moved.withColumn("first_seen", F.col("seen_before")))
+    unmoved = table.read_like(rows, touched).join(moved, rows.drop("first_seen").columns, "left_anti")
     return table.replace(rows.unionByName(unmoved), touched, progress)
 
 
@@ -74,9 +88,7 @@ def current_id_map(ws: Workspace) -> DataFrame:
 
 def unmapped_events(ws: Workspace) -> DataFrame:
     """The events that the map may lack. More may have come in the last instant that it loaded."""
-    if reached := (ws.table(TABLE).progress() or {}).get("reached"):
-        return ws.inputs.events.where(F.col("received_at") >= wall_time(reached))
-    return ws.inputs.events
+    return events_since(ws, "received_at", (ws.table(TABLE).progress() or {}).get("reached"))
 
 
 def update_id_map(ws: Workspace, received_before: datetime | None = None) -> DataFrame:

@@ -15,22 +15,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.activity.cash_events import append_cash_events, cash_events_table
 from cohortkit.activity.events import CASH_EVENTS, with_device
-from cohortkit.activity.session_merge import fold_into_sessions
 from cohortkit.activity.sessions import DEVICE_GAP_MINUTES
 from cohortkit.activity.sketches import add_to_sketches, trailing_estimates
-from cohortkit.functions.clock import DAY, HOUR, add_seconds, slot_of, wall_time
+from cohortkit.functions.clock import DAY, HOUR, MINUTE, add_seconds, day_of, slot_of, wall_time
 from cohortkit.functions.columns import named
 from cohortkit.functions.numbers import money_total
 from cohortkit.identity.id_map import (
-    COMBINATIONS_TABLE,
+    COMBINATION,
     ID_TYPES,
-    add_sightings,
-    id_combinations,
     sightings_table,
+    store_news,
+    with_text_ids,
 )
 from cohortkit.sources.location import Location
+from cohortkit.sources.scratch import materialize
+from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
-from cohortkit.streaming.runner import event_stream, replay_events, start_stream
+from cohortkit.streaming.runner import event_stream, once_per_batch, replay_events, start_stream
+from cohortkit.streaming.state import earlier_sightings, session_changes
 
 LATE_DAYS = 7
 # Devices with a fast clock send events that seem to arrive before they happened.
@@ -38,6 +40,7 @@ EARLY_DAYS = 1
 TRAILING_DAYS = 30
 
 SESSIONS_TABLE = "live_sessions"
+COMBINATIONS_TABLE = "live_id_combinations"
 HOURLY_TABLE = "live_hourly_counts"
 TRAILING_TABLE = "live_trailing_active"
 
@@ -90,25 +93,23 @@ def follow_sessions(
     """Keep device sessions current, open ones included, counting each event once.
 
     ``session_window`` would hold every session back until the lateness limit has passed.
-    Instead each batch is folded into the stored sessions, together with its number.
+    Instead the stream's state knows each device's open sessions and tells what a batch has
+    changed, so the stored table is never searched for them.
     """
-    table = ws.table(SESSIONS_TABLE, month_of="start_ts")
     arrived = with_device(event_stream(landing)).select("event_id", "idfv", *_TIMES)
-    events = (
-        on_time(_without_nearby_copies(arrived), late_days)
-        .select("event_id", "hour", "idfv", "event_time")
-        .dropDuplicates(["event_id", "hour"])
-        .select("idfv", "event_time", F.lit(1).alias("events"))
-    )
+    events = on_time(_without_nearby_copies(arrived), late_days).dropDuplicates(["event_id", "hour"])
+    changes = session_changes(events, gap_minutes * MINUTE, watermarked="hour")
+    store = once_per_batch(ws.table(SESSIONS_TABLE, "start_day"), store_session_changes)
+    return start_stream(ws, SESSIONS_TABLE, changes, store, every_seconds, large_state=True)
 
-    def store(batch: DataFrame, number: int) -> None:
-        if number == table.progress():
-            # Stored just before a stop. The stream must still see the rows to remember their ids.
-            batch.count()
-        else:
-            fold_into_sessions(table, batch, gap_minutes, {"events": F.sum}, progress=number)
 
-    return start_stream(ws, SESSIONS_TABLE, events, store, every_seconds)
+def store_session_changes(table: Table, changes: DataFrame, progress: int) -> Table:
+    """Append new sessions. A day is read and rewritten only if one of its sessions is retracted."""
+    changes = materialize(changes.withColumn("start_day", day_of("start_ts")))
+    retracted, new = changes.where("retracted"), changes.where("NOT retracted").drop("retracted")
+    touched = table.partitions_of(retracted)
+    kept = table.read_like(new, touched).join(retracted, ["idfv", "start_ts"], "left_anti")
+    return table.replace(new.unionByName(kept), touched, progress)
 
 
 def follow_hourly_counts(
@@ -151,12 +152,9 @@ def follow_id_combinations(
     ws: Workspace, landing: Location, every_seconds: int | None = None
 ) -> StreamingQuery:
     """Keep current when each combination of device and account ids was first seen."""
-
-    def store(batch: DataFrame, number: int) -> None:
-        add_sightings(sightings_table(ws, COMBINATIONS_TABLE), id_combinations(batch))
-
-    events = event_stream(landing).select(*_ID_COLUMNS)
-    return start_stream(ws, COMBINATIONS_TABLE, events, store, every_seconds)
+    news = earlier_sightings(with_text_ids(event_stream(landing)), COMBINATION)
+    store = once_per_batch(sightings_table(ws, COMBINATIONS_TABLE), store_news)
+    return start_stream(ws, COMBINATIONS_TABLE, news, store, every_seconds, large_state=True)
 
 
 def follow_trailing_active(

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,17 @@ from cohortkit.session import default_setting, side_by_side
 from cohortkit.sources.location import Location
 from cohortkit.sources.replay import split_deliveries
 from cohortkit.sources.schemas import SCHEMAS
+from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
 REPLAY_DELIVERIES = 3
+# State off the heap, of which a checkpoint uploads only what the batch has changed.
+_LARGE_STATE = {
+    "stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def event_stream(landing: Location) -> DataFrame:
@@ -29,11 +38,13 @@ def start_stream(
     store: Callable[[DataFrame, int], object],
     every_seconds: int | None,
     mode: str = "append",
+    large_state: bool = False,
 ) -> StreamingQuery:
     """Hand each batch to ``store``, every few seconds or else once for all that has landed.
 
     Progress and state are kept in the workspace, so a new start resumes where the last ended.
-    The batch under way at a stop comes again, and ``store`` must not count it twice.
+    The batch under way at a stop comes again, and ``store`` must not count it twice. With
+    ``large_state``, the state lives in RocksDB unless the session names another store.
     """
     writer = stream.writeStream.foreachBatch(store).outputMode(mode)
     if every_seconds:
@@ -41,10 +52,31 @@ def start_stream(
     else:
         writer = writer.trigger(availableNow=True)
     # No stream holds rows back for its watermark, so a batch without data has nothing to store.
-    with default_setting(ws.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+    settings = {"noDataMicroBatches.enabled": "false", **(_LARGE_STATE if large_state else {})}
+    with ExitStack() as in_force:
+        for key, value in settings.items():
+            in_force.enter_context(default_setting(ws.spark, f"spark.sql.streaming.{key}", value))
         return writer.start(checkpointLocation=(ws.output / "checkpoints" / name).path)
 
 
+def once_per_batch(
+    table: Table, store: Callable[[Table, DataFrame, int], object]
+) -> Callable[[DataFrame, int], None]:
+    """Guard a ``store`` that publishes each batch's number with its rows against repeated batches."""
+
+    def store_once(batch: DataFrame, number: int) -> None:
+        stored = table.progress()
+        if stored is None or stored < number:
+            store(table, batch, number)
+        elif stored == number:
+            # Stored just before a stop. The stream must still see the rows to update its state.
+            batch.count()
+        else:
+            raise RuntimeError(f"{table.location} is ahead of its stream's checkpoint")
+
+    return store_once
+
+
 def replay_events(
     ws: Workspace,
     follow: Callable[[Workspace, Location], StreamingQuery],

@@ -1,25 +1,31 @@
 """Streams across deliveries, restarts and stops, and the accuracy of their estimates."""
 
+import random
+from datetime import timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cohortkit.activity.session_merge import fold_into_sessions
 from cohortkit.activity.sketches import approx_active_devices, update_active_devices
 from cohortkit.definitions import definition
 from cohortkit.ingest.export_feeds import POINT_ACCOUNT
 from cohortkit.period import ALL_TIME
 from cohortkit.streaming import events
+from cohortkit.streaming.events import store_session_changes
 from cohortkit.streaming.exports import follow_exports
 from cohortkit.streaming.runner import replay_events
 from tests.support import (
     Stopped,
+    at,
     event,
+    files_of,
     land,
     rows_of,
     run_sql,
     stopped_before_publishing,
+    unreadable,
     write_table,
 )
 
@@ -40,13 +46,13 @@ def test_a_late_event_bridges_sessions_and_a_repeated_batch_counts_once(
     deliver(*first, event(3, "2024-06-09 10:00", "B", received_at="2024-06-08 10:00"))
     events.follow_sessions(ws, landing).awaitTermination()
 
-    def fold_and_stop(*arguments, **options):
-        fold_into_sessions(*arguments, **options)
+    def store_and_stop(*arguments, **options):
+        store_session_changes(*arguments, **options)
         raise Stopped
 
     just_in_time = event(4, "2024-06-01 10:20", received_at="2024-06-08 10:20")
     deliver(first[2], just_in_time, event(5, "2024-06-01 10:40", received_at="2024-06-08 10:41"))
-    with patch.object(events, "fold_into_sessions", fold_and_stop):
+    with patch.object(events, "store_session_changes", store_and_stop):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             events.follow_sessions(ws, landing).awaitTermination()
     events.follow_sessions(ws, landing).awaitTermination()
@@ -56,6 +62,70 @@ def test_a_late_event_bridges_sessions_and_a_repeated_batch_counts_once(
     assert sessions == [("A", 35 * 60, 4), ("B", 0, 1)]
 
 
+def keys_in_state(query) -> int:
+    query.awaitTermination()
+    (own,) = (op for op in query.lastProgress.stateOperators if op.operatorName != "dedupe")
+    return own.numRowsTotal
+
+
+def test_a_batch_reads_no_stored_history_and_quiet_devices_leave_the_state(
+    workspace, landing, deliver
+):
+    ws = workspace()
+    history = [event(n, f"2024-05-{n:02d} 10:00", f"quiet {n}") for n in range(1, 11)]
+    deliver(*history, event(20, "2024-05-05 11:00"), event(21, "2024-06-01 10:00"))
+    assert keys_in_state(events.follow_sessions(ws, landing)) == 11
+    deliver(event(22, "2024-06-01 10:15"), event(23, "2024-06-01 10:30:00.000001"))
+    with unreadable(files_of(ws.table("live_sessions"), "2024-05")):
+        assert keys_in_state(events.follow_sessions(ws, landing)) == 1
+    stored = ws.table("live_sessions").read()
+    assert rows_of(stored.where("idfv = 'A'"), "start_ts", "duration_s", "events") == [
+        (at("2024-05-05 11:00"), 0, 1),
+        (at("2024-06-01 10:00"), 900, 2),
+        (at("2024-06-01 10:30:00.000001"), 0, 1),
+    ]
+    assert stored.count() == 13
+
+
+def test_sessions_of_events_in_any_order_equal_those_of_sorted_events(workspace):
+    rng, rows, expected = random.Random(5), [], []
+    for device in "ABC":
+        # The night of a clock change, with gaps on both sides of the limit.
+        moment = at("2024-03-09 22:00")
+        for number in range(60):
+            gap = rng.choice([0, 1, 899, 900, 900, 901, 5000])
+            moment += timedelta(seconds=gap)
+            arrival = moment + timedelta(hours=rng.choice([-24, 0, 30, 100, 168]))
+            rows.append(event(len(rows), str(moment), device, received_at=str(arrival)))
+            if gap > 900 or not number:
+                expected.append((device, moment, moment, 0))
+            expected[-1] = (*expected[-1][:2], moment, expected[-1][3] + 1)
+    ws = workspace(events_client=rows)
+    replay_events(ws, events.follow_sessions, list(rows[0]), deliveries=4)
+    stored = ws.table("live_sessions").read()
+    assert rows_of(stored, "idfv", "start_ts", "end_ts", "events") == expected
+
+
+def test_only_new_and_earlier_sightings_touch_the_table(workspace, landing, deliver):
+    ws = workspace()
+    table = ws.table(events.COMBINATIONS_TABLE)
+    deliver(event(1, "2024-01-05", "steady device"), event(2, "2024-05-05", "moved", user_id=7))
+    assert keys_in_state(events.follow_id_combinations(ws, landing)) == 2
+    again = [event(n, f"2024-0{n}-05", "steady device", idfa="N/A") for n in (1, 3)]
+    deliver(*again, event(4, "2019-03-10 02:30", "moved", user_id=7), event(5, "2024-01-09", None))
+    with unreadable(files_of(table, "2024-01")):
+        with stopped_before_publishing(events.COMBINATIONS_TABLE):
+            events.follow_id_combinations(ws, landing).awaitTermination()
+        assert keys_in_state(events.follow_id_combinations(ws, landing)) == 3
+    assert rows_of(table.read(), "idfv", "user_key", "first_seen") == [
+        ("N/A", "N/A", at("2024-01-09")),
+        ("moved", "7", at("2019-03-10 02:30")),
+        ("steady device", "N/A", at("2024-01-05")),
+    ]
+    changelogs = [path.read_bytes() for path in Path(ws.output.path).rglob("*.changelog")]
+    assert changelogs and not any(b"steady device" in content for content in changelogs)
+
+
 def test_hourly_counts_survive_a_stop_and_obey_their_limit(workspace, landing, deliver):
     ws = workspace()
     deliver(event(1, "2024-06-01 10:00"))
