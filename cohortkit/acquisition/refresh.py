@@ -10,6 +10,7 @@ from cohortkit.functions.columns import named
 from cohortkit.functions.ids import installed_device
 from cohortkit.functions.numbers import money_total
 from cohortkit.operators.joins import stack
+from cohortkit.operators.key_filters import narrowed
 from cohortkit.operators.merge import upsert
 from cohortkit.period import ALL_TIME, RUN_DATE, Period, add_days
 from cohortkit.sources.scratch import materialize
@@ -70,8 +71,8 @@ def refresh_device_totals(
     candidates = materialize(
         stack([seen, reported]).groupBy("idfv").agg(F.max("touched").alias("touched"))
     )
-    # While the candidates are few enough to broadcast, Spark filters the events before summing.
-    recomputed = device_totals(events).join(candidates, "idfv", "left_semi")
+    # However many the candidates are, nearly all other devices' events end at the scan.
+    recomputed = device_totals(narrowed(events, candidates, "idfv"))
     is_changed = F.col("touched") | within(install_days, "install_day")
     changed = materialize(recomputed.join(candidates, "idfv").where(is_changed))
 

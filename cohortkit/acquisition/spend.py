@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.acquisition.attribution import current_attribution
+from cohortkit.acquisition.attribution import attribute_devices, current_attribution
 from cohortkit.acquisition.networks import (
     UNATTRIBUTED,
     clean_app,
@@ -16,7 +16,7 @@ from cohortkit.acquisition.networks import (
 )
 from cohortkit.functions.columns import named
 from cohortkit.functions.numbers import money_total, ratio
-from cohortkit.ingest.spend import current_spend
+from cohortkit.ingest.spend import current_spend, newest_lines, typed_spend
 from cohortkit.period import ALL_TIME, RUN_DATE, Period, add_days
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
@@ -130,9 +130,15 @@ def build_cpi(ws: Workspace) -> DataFrame:
 
 
 def update_daily_cpi(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
-    """Recompute the cost per install; by default for the run date."""
-    days = days or Period.day(run_date)
-    return ws.table(CPI_TABLE).replace_days(build_cpi(ws), "event_day", days).read()
+    """Recompute the cost per install; by default for the run date.
+
+    The days are derived from the raw inputs, since stored spend and attribution may be older.
+    """
+    inputs, days = ws.inputs, days or Period.day(run_date)
+    spend = typed_spend(newest_lines(inputs.spend_reports.where(days.covers("start_date"))))
+    devices = attribute_devices(inputs.installs, inputs.events).where(days.covers("install_day"))
+    costs = cost_per_install(devices, spend_by_report_key(spend))
+    return ws.table(CPI_TABLE).replace_days(costs, "event_day", days).read()
 
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from cohortkit.functions.columns import named
 from cohortkit.functions.numbers import MONEY
 from cohortkit.period import RUN_DATE, Period, add_days
 from cohortkit.session import cached
+from cohortkit.sources.arrivals import events_received
 from cohortkit.sources.tables import Table, months_of
 from cohortkit.sources.workspace import Workspace
 
@@ -38,8 +39,7 @@ def append_cash_events(table: Table, events: DataFrame) -> Table:
 
 def extract_cash_events(ws: Workspace, received: Period) -> DataFrame:
     """Add the cash events received on some days. Runs may overlap or repeat."""
-    events = ws.inputs.events.where(received.covers("received_at"))
-    return append_cash_events(cash_events_table(ws), events).read()
+    return append_cash_events(cash_events_table(ws), events_received(ws, received)).read()
 
 
 def cash_event_extract(spark: SparkSession, data_dir: str) -> DataFrame:

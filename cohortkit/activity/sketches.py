@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.activity.events import with_device
 from cohortkit.functions.clock import day_of
 from cohortkit.period import ALL_TIME, Period
+from cohortkit.sources.arrivals import events_received
 from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
@@ -56,8 +57,7 @@ def trailing_estimates(sketches: DataFrame, **spans: int) -> DataFrame:
 
 def update_active_devices(ws: Workspace, received: Period) -> DataFrame:
     """Add the events received on some days to the sketches, and estimate from all of them."""
-    events = ws.inputs.events.where(received.covers("received_at"))
-    sketches = add_to_sketches(ws.table("device_sketches"), events).read()
+    sketches = add_to_sketches(ws.table("device_sketches"), events_received(ws, received)).read()
     estimates = trailing_estimates(sketches, **SPANS).withColumnRenamed("last_day", "event_day")
     return estimates.where(F.col("daily_active") > 0)
 

@@ -1,8 +1,8 @@
 """Daily metrics per app and per product, kept as a history of versions.
 
 Late data changes past days. Every run therefore appends its days as a new version, which keeps
-on record what each report showed at its time. Each device's first day is stored as well, so that
-only the very first run aggregates all events.
+on record what each report showed at its time. Devices are counted in stored bitmaps, so that
+only the very first run reads all events.
 """
 
 from datetime import date
@@ -10,39 +10,34 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.activity.bitmaps import activity_counts, daily_bitmaps, update_activity_bitmaps
 from cohortkit.activity.events import PAYMENT_EVENTS, each_once
 from cohortkit.activity.logins import login_channel
-from cohortkit.functions.clock import day_of, wall_time
-from cohortkit.functions.columns import holds, named, or_zero
+from cohortkit.functions.clock import day_of
+from cohortkit.functions.columns import named, or_zero
 from cohortkit.functions.numbers import money_total, ratio
 from cohortkit.functions.rules import look_up
-from cohortkit.identity.id_map import add_sightings, sightings_table
 from cohortkit.operators.calendar import active_counts, calendar
-from cohortkit.operators.joins import assemble, stack
+from cohortkit.operators.joins import assemble
 from cohortkit.operators.ranking import latest_per_key
-from cohortkit.period import REPORTED, RUN_DATE, Period, add_days
+from cohortkit.period import REPORTED, RUN_DATE, Period
 from cohortkit.revenue.ledger import fees, is_entry, is_winnings, ledger_day, winnings, with_channel
-from cohortkit.session import side_by_side
 from cohortkit.sources.inputs import Inputs
-from cohortkit.sources.scratch import materialize
 from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
 APP_HISTORY = "app_daily_metrics_history"
-FIRST_DAYS = "device_first_days"
 MONTH_DAYS = 30
 DAYS_BACK = 7
 RETENTION_DAYS = (1, 7, 30)
 PRODUCTS = {"desktop": "web", "moweb": "web", "app": "app"}
 
-# Stands for a missing device id, so that an app without any stays known.
-_NO_DEVICE = "(none)"
 _APP_DAY = ["app_name", "event_day"]
 _PRODUCT_DAY = ["product", "event_day"]
 
 
 def metrics_by_app(events: DataFrame, days: Period) -> DataFrame:
-    """One row per app and day. Day-N retention stands on the day on which it becomes known."""
+    """One row per app and day, straight from all events."""
     device_days = events.groupBy(*_APP_DAY, "idfv").agg(
         F.max(F.col("event_name").isin(*PAYMENT_EVENTS)).alias("paid")
     )
@@ -59,6 +54,23 @@ def metrics_by_app(events: DataFrame, days: Period) -> DataFrame:
         payers=F.count_if(is_device & F.col("paid")),
         **{f"day{n}_retained": F.count_if(age == n) for n in RETENTION_DAYS},
     )
+    return _with_bookings(activity, events, days)
+
+
+def metrics_from_bitmaps(ws: Workspace, days: Period) -> DataFrame:
+    """:func:`metrics_by_app` from the stored bitmaps, once they have taken in the newest events."""
+    limit, reached = ws.inputs.arrived_before, daily_bitmaps(ws).progress()
+    if limit and reached and reached >= str(limit):
+        # A past run is being repeated, and the bitmaps know more than it did.
+        return metrics_by_app(ws.inputs.events, days)
+    update_activity_bitmaps(ws)
+    cohorts = days.widen(before=max(RETENTION_DAYS))
+    activity = activity_counts(ws, cohorts, MONTH_DAYS, RETENTION_DAYS)
+    return _with_bookings(activity, ws.inputs.events, days)
+
+
+def _with_bookings(activity: DataFrame, events: DataFrame, days: Period) -> DataFrame:
+    """The finished rows. Day-N retention stands on the day on which it becomes known."""
     in_order = Window.partitionBy("app_name").orderBy("event_day")
     matured = {f"day{n}_installs": F.lag("installs", n, 0).over(in_order) for n in RETENTION_DAYS}
     bookings = (
@@ -125,34 +137,6 @@ def latest_version(history: Table, key: list[str]) -> DataFrame:
     return latest_per_key(history.read(), key, ["version"]).drop("version", "run_date", "stored_at")
 
 
-def _first_days(events: DataFrame) -> DataFrame:
-    devices = events.fillna(_NO_DEVICE, "idfv").groupBy("app_name", "idfv")
-    return devices.agg(F.min("event_day").alias("first_seen"))
-
-
-def _unseen_events(ws: Workspace) -> DataFrame:
-    """The events that the stored first days may lack: all but those received before the last."""
-    progress = ws.table(FIRST_DAYS).progress()
-    if reached := isinstance(progress, dict) and progress["reached"]:
-        return ws.inputs.events.where(~holds(F.col("received_at") < wall_time(reached)))
-    return ws.inputs.events
-
-
-def events_for_metrics(ws: Workspace, days: Period) -> DataFrame:
-    """The events from a month before the days on; of earlier ones, each device's first day.
-
-    Events received since the last run move a first day however long ago they happened.
-    """
-    first_days = ws.table(FIRST_DAYS)
-    if not first_days.exists():
-        return ws.inputs.events
-    is_recent = Period(add_days(days.first, -MONTH_DAYS)).covers("event_day")
-    late = materialize(_first_days(_unseen_events(ws).where(~is_recent)))
-    earlier = first_days.read().unionByName(late).withColumnRenamed("first_seen", "event_day")
-    earlier = earlier.replace(_NO_DEVICE, None, "idfv")
-    return stack([ws.inputs.events.where(is_recent), earlier.where(~is_recent)])
-
-
 def current_app_metrics(ws: Workspace, days: Period) -> DataFrame:
     """The latest stored metrics of some days or, if one is missing, those derived from events."""
     history = ws.table(APP_HISTORY)
@@ -160,21 +144,15 @@ def current_app_metrics(ws: Workspace, days: Period) -> DataFrame:
         stored = latest_version(history, _APP_DAY).where(days.covers("event_day"))
         if calendar(ws.spark, days, "event_day").join(stored, "event_day", "left_anti").isEmpty():
             return stored
-    return metrics_by_app(events_for_metrics(ws, days), days)
+    if daily_bitmaps(ws).exists():
+        return metrics_from_bitmaps(ws, days)
+    return metrics_by_app(ws.inputs.events, days)
 
 
 def update_app_metrics(ws: Workspace, run_date: date, days_back: int = DAYS_BACK) -> DataFrame:
     """Append the app metrics of the run date and some days before; return the latest of all."""
-    days = Period.ending(run_date, days_back + 1)
-    events = events_for_metrics(ws, days)
-    reached = ws.inputs.events.agg(F.max("received_at").cast("string")).first()[0]
-    first_days = sightings_table(ws, FIRST_DAYS)
-    history, _ = side_by_side(
-        ws.spark,
-        lambda: append_version(ws.table(APP_HISTORY), metrics_by_app(events, days), run_date),
-        lambda: add_sightings(first_days, _first_days(events), {"reached": reached}),
-    )
-    return latest_version(history, _APP_DAY)
+    rows = metrics_from_bitmaps(ws, Period.ending(run_date, days_back + 1))
+    return latest_version(append_version(ws.table(APP_HISTORY), rows, run_date), _APP_DAY)
 
 
 def update_product_metrics(ws: Workspace, run_date: date, days_back: int = DAYS_BACK) -> DataFrame:

@@ -11,38 +11,65 @@ from cohortkit.functions.columns import named
 from cohortkit.functions.numbers import FINE_MONEY, money
 from cohortkit.operators.asof import asof_join
 from cohortkit.operators.joins import salted_join
+from cohortkit.operators.key_filters import narrowed
+from cohortkit.operators.merge import KEY_SHARD, merge_latest, with_key_shard
 from cohortkit.operators.ranking import latest_per_key
 from cohortkit.period import ALL_TIME, RUN_DATE, Period, add_days
 from cohortkit.revenue.ledger import is_entry, is_winnings, winnings, with_channel
+from cohortkit.sources.arrivals import events_since
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
 ENTRIES_TABLE = "entry_device_asof"
 REVENUE_TABLE = "entry_net_revenue"
+SIGHTINGS_TABLE = "last_sightings"
+SIGHTING_SHARDS = 16
 # Daily runs reach back this far because ledger rows and events are booked late.
 ENTRY_LOOK_BACK_DAYS = 3
 REVENUE_LOOK_BACK_DAYS = 7
 
 _DEVICE = ["idfv", "platform", "country"]
+_IN_ORDER = ["event_time", "event_id"]
 
 
-def _sightings(events: DataFrame, days: Period) -> DataFrame:
-    """Where users were seen on the days; of all earlier events only each user's last matters."""
-    seen = with_device(events).select("user_id", "event_time", "event_id", *_DEVICE)
-    during = seen.where(days.covers("event_time"))
-    if not days.first:
-        return during
-    earlier = seen.where(F.col("event_time") < wall_time(days.first))
-    last_earlier = latest_per_key(earlier, ["user_id"], ["event_time", "event_id"])
-    return during.unionByName(materialize(last_earlier))
+def _sightings(events: DataFrame) -> DataFrame:
+    return with_device(events).dropna(subset="user_id").select("user_id", *_IN_ORDER, *_DEVICE)
 
 
-def entries_with_device(inputs: Inputs, days: Period = ALL_TIME) -> DataFrame:
+def sightings_from(ws: Workspace, day: date) -> DataFrame:
+    """Where users were seen from a day on, and the last sighting before it of those who play on.
+
+    ``last_sightings`` keeps the latter. Each run moves it up to its own day and adds what has
+    arrived late, so only the first run, and one that goes back in time, reads all events.
+    """
+    table, is_earlier = ws.table(SIGHTINGS_TABLE, KEY_SHARD), F.col("event_time") < wall_time(day)
+    state, limit = table.progress() or {}, ws.inputs.arrived_before or date.max
+    if state.get("before", "") > str(day) or (state.get("reached") or "") >= str(limit):
+        return _sightings(ws.inputs.events)
+
+    arrived = events_since(ws, "received_at", state.get("reached"))
+    reached = arrived.agg(F.max("received_at").cast("string")).first()[0] or state.get("reached")
+    if state:
+        arrived = arrived.union(events_since(ws, "event_time", state["before"]))
+    newest = latest_per_key(_sightings(arrived).where(is_earlier), ["user_id"], _IN_ORDER)
+    newest = materialize(with_key_shard(newest, ["user_id"], SIGHTING_SHARDS))
+    touched = table.partitions_of(newest)
+    merged = merge_latest(table.read_like(newest, touched), newest, ["user_id"], _IN_ORDER)
+    table.replace(merged, touched, {"before": str(day), "reached": reached})
+
+    players = ws.inputs.ledger.where(Period(add_days(day, -1)).covers("trans_date"))
+    earlier = narrowed(table.read(), materialize(players.select("user_id").distinct()), "user_id")
+    return _sightings(events_since(ws, "event_time", day)).union(earlier.drop(KEY_SHARD))
+
+
+def entries_with_device(
+    inputs: Inputs, days: Period = ALL_TIME, sightings: DataFrame | None = None
+) -> DataFrame:
     """The entries of some days, each with the device on which its user was last seen by then.
 
     The ledger is moved to app time before the two are compared. Entries of users who had not
-    used an app yet are left out.
+    used an app yet are left out. ``sightings`` may stand in for all events.
     """
     booked = inputs.ledger.where(is_entry() & days.widen(1, 1).covers("trans_date"))
     entries = with_channel(booked, inputs.clients).select(
@@ -56,8 +83,12 @@ def entries_with_device(inputs: Inputs, days: Period = ALL_TIME) -> DataFrame:
         "channel",
     )
     wanted = entries.where(days.covers("entry_time"))
-    sightings = _sightings(inputs.events, days)
-    matched = asof_join(wanted, sightings, ["user_id"], "entry_time", "event_time")
+    seen = _sightings(inputs.events) if sightings is None else sightings
+    needed = seen.where(days.covers("event_time"))
+    if days.first:
+        earlier = seen.where(F.col("event_time") < wall_time(days.first))
+        needed = needed.union(latest_per_key(earlier, ["user_id"], _IN_ORDER))
+    matched = asof_join(wanted, needed, ["user_id"], "entry_time", "event_time")
     return with_device(matched).drop("event_time", "event_id")
 
 
@@ -98,7 +129,9 @@ def current_net_revenue(ws: Workspace) -> DataFrame:
 def update_entries(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
     """Recompute the devices of entries; by default from three days before the run date on."""
     days = days or Period(add_days(run_date, -ENTRY_LOOK_BACK_DAYS))
-    rows = entries_with_device(ws.inputs, days).withColumn("entry_day", day_of("entry_time"))
+    sightings = sightings_from(ws, days.first) if days.first else None
+    rows = entries_with_device(ws.inputs, days, sightings)
+    rows = rows.withColumn("entry_day", day_of("entry_time"))
     return ws.table(ENTRIES_TABLE, "entry_day").replace_days(rows, "entry_day", days).read()
 
 

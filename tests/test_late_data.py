@@ -2,14 +2,16 @@
 
 import pytest
 
+from cohortkit.acquisition.attribution import update_attribution
 from cohortkit.acquisition.returns import update_return_report
 from cohortkit.acquisition.rollups import update_payer_retention
 from cohortkit.acquisition.spend import update_spend_rollup
 from cohortkit.activity.session_merge import merge_device_sessions
 from cohortkit.identity.id_map import update_id_map
 from cohortkit.identity.resolution import phone_directory
+from cohortkit.ingest.spend import import_spend
 from cohortkit.kpi.annotations import add_note, notes_to_show, update_notes
-from cohortkit.kpi.apps import FIRST_DAYS, current_app_metrics, update_app_metrics
+from cohortkit.kpi.apps import current_app_metrics, update_app_metrics
 from cohortkit.period import ALL_TIME, Period
 from cohortkit.plans.kpi_run import run_kpi_report
 from cohortkit.quality.probes import CheckFailed
@@ -81,7 +83,7 @@ def test_a_backfilled_event_keeps_its_device_from_counting_as_new(workspace):
     figures = ("daily_active_users", "installs", "day1_installs")
     assert rows_of(current_app_metrics(ws, Period.day(RUN)), *figures) == [(1, 0, 0)]
     assert rows_of(update_app_metrics(ws, RUN, days_back=1), *figures) == [(1, 0, 0)] * 2
-    assert rows_of(ws.table(FIRST_DAYS).read(), "first_seen") == [(on("2023-06-15"),)] * 2
+    assert rows_of(current_app_metrics(ws, Period.day(on("2023-06-15"))), *figures) == [(2, 2, 0)]
 
 
 def test_phones_seen_since_the_last_identity_run_are_found(workspace):
@@ -124,6 +126,23 @@ def test_the_kpi_run_waits_only_for_events_and_resumes_after_a_stop(workspace, c
     assert "quality of the report on 2024-06-02: failed" in caplog.text
 
 
+def test_the_kpi_run_is_not_misled_by_yesterdays_spend_and_attribution(workspace):
+    today = {"install_date": "2024-06-01", "inserted_on": "2024-06-01 09:00"}
+    report = {"app_name": "ARENA", "platform": "ios", "network_name": "Net", **today}
+    spend = {"app": "ARENA", "platform": "ios", "source": "Net", "adn_cost": "6"}
+    ws = workspace(
+        strict=True,
+        events_client=[event(1, "2024-05-31", "old"), event(2, "2024-06-01 08:00", "A")],
+        ad_partner_installs=[{**report, "idfv": device} for device in "AB"],
+        campaign_stats=[{**spend, "start_date": str(RUN), "updated_at": "2024-06-01 23:00"}],
+    )
+    yesterday = ws.as_of(RUN)
+    import_spend(yesterday)
+    update_spend_rollup(yesterday, on("2024-05-31"), ALL_TIME)
+    update_attribution(yesterday)
+    assert rows_of(run_kpi_report(ws, RUN), "cpi") == [(3.0,)]
+
+
 def test_a_rerun_of_the_fraud_job_empties_only_its_own_date(workspace):
     prize = {"tournament_id": 1, "type_name": "Progressive", "prize_percent": 100}
     entries = [booking(1, "2024-05-31", "SIGNUP", -1000, product_id=1)]
