@@ -24,21 +24,22 @@ from cohortkit.acquisition import (
     spend,
     summary,
 )
-from cohortkit.activity import cash_events, daily, session_merge, sessions, sketches
+from cohortkit.activity import bitmaps, cash_events, daily, session_merge, sessions, sketches
 from cohortkit.audiences.feeds import publish_audience
-from cohortkit.features import churn, observation, preferences, retention, titles
+from cohortkit.features import churn, observation, preferences, retention, titles, training_sets
 from cohortkit.features.installs import update_profile_features, update_value_features
 from cohortkit.identity import hardware, id_map
 from cohortkit.ingest import exports, mail, partner_reports
 from cohortkit.ingest.spend import import_spend
 from cohortkit.kpi import ads, annotations, apps, cash, report
 from cohortkit.plans.acquisition_run import run_acquisition
-from cohortkit.plans.housekeeping import list_retired_folders, list_scratch_folders
+from cohortkit.plans.export_run import run_export_import
+from cohortkit.plans.housekeeping import compact_tables, list_retired_folders, list_scratch_folders
 from cohortkit.plans.kpi_run import run_kpi_report
 from cohortkit.privacy import audit, erasure
 from cohortkit.quality import arrival, publishing
 from cohortkit.revenue import entries, fraud, game_stats, partners, user_days
-from cohortkit.scoring import imported, predictions, segments
+from cohortkit.scoring import imported, predictions, segments, supplied_churn, supplied_segments
 from cohortkit.streaming import events
 from cohortkit.streaming.exports import follow_exports
 
@@ -47,6 +48,7 @@ JOBS: dict[str, list[Callable]] = {
     "imports": [
         exports.import_exports,
         exports.purge_users,
+        run_export_import,
         exports.audit_exports,
         mail.import_mail,
         partner_reports.import_installs,
@@ -72,6 +74,7 @@ JOBS: dict[str, list[Callable]] = {
         daily.update_device_lifetime,
         daily.update_user_activity,
         sketches.update_active_devices,
+        bitmaps.update_activity_bitmaps,
     ],
     "revenue": [
         entries.update_entries,
@@ -137,6 +140,8 @@ JOBS: dict[str, list[Callable]] = {
         update_profile_features,
         observation.update_observation_features,
         preferences.update_play_preferences,
+        training_sets.update_feature_groups,
+        training_sets.build_device_set,
         predictions.train_churn_model,
         predictions.score_churn,
         predictions.train_retention_model,
@@ -146,13 +151,18 @@ JOBS: dict[str, list[Callable]] = {
         predictions.score_value,
         segments.segment_players,
         segments.tier_players,
+        supplied_churn.register_churn_model,
+        supplied_churn.score_with_supplied_models,
+        supplied_segments.register_segment_models,
+        supplied_segments.segment_with_supplied_models,
     ],
     "audiences and privacy": [
         publish_audience,
         erasure.erase_requested,
         erasure.mask_requested_events,
         erasure.erase_requested_phones,
-        audit.audit_identifiers,
+        audit.audit_erasure,
+        compact_tables,
         list_retired_folders,
         list_scratch_folders,
     ],
