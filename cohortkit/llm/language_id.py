@@ -8,6 +8,7 @@ labelling with the best total, where each change of language costs a fixed penal
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
@@ -25,7 +26,6 @@ from cohortkit.llm.corpus import for_python, texts_of
 UNDETERMINED = "und"
 # In nats; a typical word favours its own language by about ten.
 SWITCH_PENALTY = 30.0
-MOST_LANGUAGES = 256
 
 # Unicode scripts, numbered from 2 in this order. 0 is no letter, and 1 a letter of another script.
 SCRIPTS = (
@@ -64,12 +64,11 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of all rows; those without language or letter add nothing.
 
-    Each task adds up its counts, so at most one row per language and feature is collected.
+    Each task adds up its counts, so at most one row per language and feature is collected. There
+    may be any number of languages; the model takes 320 KB for each.
     """
     rows = texts_of(labelled, lang=F.col("lang").cast("string")).dropna(subset="lang")
-    languages = sorted(row.lang for row in rows.select("lang").distinct().take(MOST_LANGUAGES + 1))
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"More than {MOST_LANGUAGES} languages")
+    languages = sorted(row.lang for row in rows.select("lang").distinct().collect())
     counted = (
         for_python(rows)
         .mapInArrow(partial(_count_features, languages=languages), "cell bigint, n bigint")
@@ -153,7 +152,7 @@ class _Letters:
 def _count_features(
     batches: Iterator[pa.RecordBatch], languages: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((len(languages), _FEATURES), np.int64)
+    counts = defaultdict(partial(np.zeros, _FEATURES, np.int64))
     for batch in sliced(batches, _READ_AT_ONCE):
         labels = batch["lang"].dictionary_encode()
         for code, language in enumerate(labels.dictionary.to_pylist()):
@@ -161,9 +160,11 @@ def _count_features(
             in_word = np.flatnonzero(own.scripts)
             scripts = own.scripts[in_word].astype(np.intp) + _SCRIPTS_FROM
             for features in (own.trigrams[in_word], own.singles[in_word], scripts):
-                counts[languages.index(language)] += np.bincount(features, minlength=_FEATURES)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
+                counts[language] += np.bincount(features, minlength=_FEATURES)
+    for language, seen in counts.items():
+        features = np.flatnonzero(seen)
+        cells = languages.index(language) * _FEATURES + features
+        yield pa.record_batch({"cell": cells, "n": seen[features]})
 
 
 def _label(

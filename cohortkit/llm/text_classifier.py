@@ -27,7 +27,6 @@ READ_AT_ONCE = 2 << 20
 
 # Beforehand one word in ten thousand is a marker, and a marker is wrong once in a thousand times.
 _MARKER_PRIOR, _MARKER_ERROR = 1e-4, 1e-3
-_MOST_MARKERS = 200_000
 _RIDGE, _NEWTON_STEPS = 1.0, 30
 
 # Classes of bytes whose shares describe a text; the last class has all other bytes.
@@ -88,6 +87,7 @@ def fit_faults(
 
     Null labels are ignored, a text counts once however often it is labelled, and true wins over
     false. A fault that lacks true or false examples gets a model that draws no evidence from texts.
+    Every marker that the sample teaches is kept, so ``max_training_rows`` alone bounds a model.
     """
     faults = [name for name in labels.columns if name != "doc_id"]
     chosen = (
@@ -152,8 +152,6 @@ def _find_markers(sample: DataFrame, rate: float) -> _Markers:
         .groupBy("word")
         .agg((F.sum("vote") + math.log(_MARKER_PRIOR)).alias("log_odds"))
         .where(F.col("log_odds") > math.log(_MARKER_PRIOR) / 2)
-        .orderBy(F.desc("log_odds"), "word")
-        .limit(_MOST_MARKERS)
         .toArrow()
         .sort_by("word")
     )

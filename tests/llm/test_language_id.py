@@ -1,5 +1,7 @@
+import math
 import random
 import zlib
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -68,6 +70,43 @@ def test_awkward_rows(spark, model):
     assert all(0 <= row.score <= (row.lang_pred != "und") for row in found)
 
 
+def features_of(text):
+    """Each letter, and each letter between its neighbours, as plain strings."""
+    padded = [f" {word} " for word in text.lower().split()]
+    triples = [word[at : at + 3] for word in padded for at in range(len(word) - 2)]
+    return triples + [letter for _, letter, _ in triples]
+
+
+def test_fitting_and_scoring_equal_plain_naive_bayes(spark):
+    rng = random.Random(2)
+    alphabets = {"one": "aabc", "two": "abbc", "three": "abcc"}
+    texts = {n: samples.prose(rng, 500, samples.vocabulary(0, 99, a)) for n, a in alphabets.items()}
+    counts = {name: Counter(features_of(text)) for name, text in texts.items()}
+
+    def evidence(name, feature):
+        rates = {other: own[feature] / own.total() for other, own in counts.items()}
+        average = sum(rates.values()) / len(rates)
+        return math.log(0.05 + 0.95 * rates[name] / average) if average else 0
+
+    fitted = fit_languages(samples.documents(spark, [(1, text, n) for n, text in texts.items()]))
+    probes = [samples.prose(rng, 2, samples.vocabulary(1, 99, "aBc")) for _ in range(30)]
+    for row in identify_languages(samples.documents(spark, [*enumerate(probes)]), fitted).collect():
+        features = features_of(probes[row.doc_id])
+        odds = {name: math.exp(sum(evidence(name, f) for f in features)) for name in texts}
+        assert row.lang_pred == max(odds, key=odds.get)
+        assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-4)
+
+
+def test_three_hundred_languages_are_learned_and_the_better_trained_wins_a_tie(spark):
+    # Made-up languages, each written with one Han character of its own.
+    rows = [(n, chr(0x4E00 + n) * (41 if n == 7 else 40), f"lang{n}") for n in range(300)]
+    fitted = fit_languages(samples.documents(spark, rows))
+    halves = [(300, f"{rows[1][1]} {rows[7][1][1:]}"), (301, f"{rows[7][1][1:]} {rows[1][1]}")]
+    found = identify_languages(samples.documents(spark, rows + halves).coalesce(1), fitted)
+    expected = [(n, name) for n, _, name in rows] + [(300, "lang7"), (301, "lang7")]
+    assert samples.tuples(found.select("doc_id", "lang_pred")) == expected
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     held_out = [i for i in range(40) if zlib.crc32(str(i).encode()) % 5 == 0]
     folder = samples.write_folder(tmp_path, [(i, "some words", "secret") for i in held_out])

@@ -1,13 +1,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.llm import reports
+from cohortkit.llm.arrays import Texts, Words
 from cohortkit.llm.corpus import read_table
 from cohortkit.llm.quality import drop_rejected, host_and_path, score_quality
-from cohortkit.llm.text_classifier import fit_faults
+from cohortkit.llm.text_classifier import fit_faults, text_statistics
 from tests.llm import samples
 
 
@@ -57,6 +59,63 @@ def test_large_sites_speak_for_themselves_and_sparse_ones_are_shrunk(spark, mode
     assert spam.p_junk > new.p_junk > news.p_junk
 
 
+def plain_scores(rate, evidence, sites):
+    """Each document's prior and posterior, by loops over all other documents."""
+
+    def updated(prior, at):
+        return 1 / (1 + (1 / prior - 1) * np.exp(-evidence[at]))
+
+    chances = [updated(rate, at) for at in range(len(sites))]
+
+    def within(site):
+        return [chance for chance, own in zip(chances, sites) if own[: len(site)] == site]
+
+    def strength(depth):
+        beyond_chance = weight = 0
+        for site in {own[:depth] for own in sites}:
+            own, parent = within(site), within(site[:-1])
+            chance = np.mean(parent) * (1 - np.mean(parent)) * (1 - len(own) / len(parent))
+            beyond_chance += len(own) * (np.mean(own) - np.mean(parent)) ** 2 - chance
+            weight += chance * (len(own) - 1)
+        return max(weight / beyond_chance - 1, 2)
+
+    strengths, scores = [2, strength(1), strength(2)], []
+    for at, site in enumerate(sites):
+        prior = rate
+        for depth, weight in enumerate(strengths):
+            own = within(site[:depth])
+            prior = (sum(own) - chances[at] + weight * prior) / (len(own) - 1 + weight)
+        scores.append((prior, updated(prior, at)))
+    return scores
+
+
+def test_scores_equal_plain_loops_and_one_at_the_threshold_is_kept(spark, models):
+    rng = random.Random(2)
+    shares = {(host, path): rng.random() ** n for n, host in enumerate("abcd") for path in "xyz"}
+    sites = [*rng.choices(list(shares), k=150), ("", "x"), ("a", "")]
+    is_junk = (rng.random() < shares.get(site, 0) for site in sites)
+    texts = [junk(rng) if faulty else samples.prose(rng, 80) for faulty in is_junk]
+    texts[::10] = [samples.prose(rng, 50) + junk(rng)[:300] for _ in texts[::10]]
+    model, words = models["junk"], Words.of(own := Texts.of(pa.array(texts)))
+    expected = plain_scores(model.rate, model.evidence(text_statistics(own, words), words), sites)
+
+    rows = [(n, texts[n], path or None, host or None) for n, (host, path) in enumerate(sites)]
+    arguments = samples.documents(spark, rows).coalesce(1), models, F.col("source"), F.col("lang")
+    found = score_quality(*arguments).orderBy("doc_id").select("prior_junk", "p_junk").collect()
+    assert np.array(found) == pytest.approx(np.array(expected), rel=1e-6)
+    limit = found[0].p_junk
+    kept = score_quality(*arguments, threshold=limit).orderBy("doc_id").collect()
+    assert [row.keep for row in kept] == [row.p_junk <= limit for row in found]
+
+
+def test_every_learned_marker_is_kept(spark):
+    # Made-up abuse: 210,000 different words that only the three faulty documents use.
+    slurs, rng = " ".join(f"z{n:x}" for n in range(210_000)), random.Random(3)
+    rows = [(n, slurs + " " * n if n < 3 else samples.prose(rng, 20)) for n in range(60)]
+    labels = spark.range(60).selectExpr("id AS doc_id", "id < 3 AS toxic")
+    assert len(fit_faults(samples.documents(spark, rows), labels)["toxic"].markers.words) == 210_000
+
+
 def test_awkward_rows(spark, models):
     rows = samples.awkward_rows()
     docs = samples.documents(spark, rows)
