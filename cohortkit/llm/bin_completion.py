@@ -5,6 +5,8 @@ number of bins that get it. The work depends on the capacity, not on the number
 Throughout, ``counts[size]`` is the number of items of a size, and the last size is the capacity.
 """
 
+import logging
+import math
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -13,6 +15,8 @@ from itertools import islice
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 Filling = tuple[int, ...]
 Packing = list[tuple[Filling, int]]
 
@@ -54,12 +58,18 @@ def _volume(counts: np.ndarray) -> int:
     return int(counts @ np.arange(len(counts)))
 
 
-def complete_bins(counts: np.ndarray, search_steps: int = SEARCH_STEPS) -> Packing:
+def complete_bins(counts: np.ndarray, search_steps: int | None = SEARCH_STEPS) -> Packing:
     """A packing of all items: optimal if the search ends, and never worse than :func:`best_fit`.
 
-    The search ends at the lower bound, or once it has considered ``search_steps`` fillings.
+    The search ends at the lower bound, or once it has considered ``search_steps`` fillings; None
+    lets it run to its end. How far the packing lies above the bound is logged.
     """
-    return _Search(counts, search_steps).run()
+    search = _Search(counts, math.inf if search_steps is None else search_steps)
+    packing, bound = search.run(), fewest_bins(counts)
+    gap = bins_used(packing) - bound
+    outcome = "the search ran out of steps" if gap and search.steps <= 0 else "optimal"
+    log.info("Packed into %d bins, %d above the lower bound: %s", bound + gap, gap, outcome)
+    return packing
 
 
 @dataclass
@@ -71,7 +81,7 @@ class _Node:
 class _Search:
     """Depth-first branch and bound. Each level fills the bin of the largest item that is left."""
 
-    def __init__(self, counts: np.ndarray, steps: int):
+    def __init__(self, counts: np.ndarray, steps: float):
         self.left = counts.astype(np.int64)
         self.capacity = len(counts) - 1
         self.steps = steps

@@ -60,7 +60,7 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, search_steps: int = SEARCH_STEPS
+    pieces: DataFrame, capacity: int = CAPACITY, search_steps: int | None = SEARCH_STEPS
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 

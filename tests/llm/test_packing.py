@@ -44,12 +44,16 @@ def test_small_packings_are_optimal(sizes):
     assert bins_used(best_fit(counts)) == plain_best_fit(sizes, 30)
 
 
-def test_search_beats_best_fit_on_billions_of_items():
+def test_search_beats_best_fit_on_billions_of_items(caplog):
+    caplog.set_level("INFO", "cohortkit")
     counts = np.zeros(101, np.int64)
     counts[[51, 27, 26, 23]] = np.array([6, 6, 6, 12]) * 10**9
     assert bins_used(best_fit(counts)) == 11 * 10**9
     assert bins_used(complete_bins(counts)) == 9 * 10**9
     assert bins_used(complete_bins(counts, search_steps=0)) == 11 * 10**9
+    assert "2000000000 above the lower bound: the search ran out" in caplog.messages[-1]
+    assert bins_used(complete_bins(counts, search_steps=None)) == 9 * 10**9
+    assert caplog.messages[-1].endswith(" 0 above the lower bound: optimal")
 
 
 def sequences_of(packed, capacity):
@@ -87,6 +91,15 @@ def test_a_common_length_is_spread_and_sequences_hold_their_pieces(spark):
     assert all(tokens[p.sequence_id][4 * p.offset :].startswith(p.token_ids) for p in placed)
 
 
+def test_columns_named_like_the_packers_own_are_carried_along(spark):
+    clashing = ["rank", "group", "groups", "row", "copies", "shift"]
+    own = ["id AS doc_id", "0 AS piece", "id + 1 AS length", "'stale' AS offset"]
+    pieces = spark.range(4).selectExpr(*own, *(f"'{name}' AS `{name}`" for name in clashing))
+    placed = pack_pieces(pieces, capacity=5).collect()
+    assert sequences_of(placed, 5) == 2
+    assert all(piece[name] == name for piece in placed for name in clashing)
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     pieces = spark.createDataFrame([(1, 0, 17)], "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="1 pieces"):
