@@ -66,7 +66,7 @@ class Manifest:
         return cls(location, **json.loads((location / "manifest.json").read_text()))
 
     def tier(self, number: int) -> DataFrame:
-        """The stored nodes of one tier: ``hash``, and ``index`` among the ``width`` of a ``tree``."""
+        """One tier's nodes: ``hash``, and ``index`` among the ``width`` nodes of their ``tree``."""
         return self.folder.spark.read.parquet(_tier_path(self.folder, number))
 
     def leaves(self) -> DataFrame:
@@ -109,7 +109,8 @@ class Manifest:
         proven = self.with_proofs(listed.join(shown.select("leaf").distinct(), "leaf", "left_semi"))
         folds = fold_proof(F.col("leaf"), F.col("proof")) == F.col("root")
         numbered = shown.withColumn("number", F.monotonically_increasing_id())
-        checked = salted_join(numbered, proven.select("leaf", folds.alias("folds")), ["leaf"], "left")
+        verdicts = proven.select("leaf", folds.alias("folds"))
+        checked = salted_join(numbered, verdicts, ["leaf"], "left")
         return checked.select("doc_id", F.coalesce("folds", F.lit(False)).alias("verified"))
 
     def _by_subtree(self, nodes: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def _prefix_at(depth: Column) -> Column:
 
 @dataclass(frozen=True)
 class PrefixTrie:
-    """``edges`` holds the compacted nodes, and ``ends`` the ``node`` at which each ``conv_id`` ends."""
+    """``edges`` holds the compacted nodes, and ``ends`` each ``conv_id`` with its last ``node``."""
 
     edges: DataFrame | None = None
     ends: DataFrame | None = None
@@ -81,13 +81,16 @@ class PrefixTrie:
         search, edges = _Search.among(paths, self.hot_key_rows), self.edges
         for number in range(batches):
             batch = paths.where(F.pmod(_bottom().low, F.lit(batches)) == number)
-            edges = _compacted(batch) if edges is None else _grown(edges, search.exits(edges, batch))
+            if edges is None:
+                edges = _compacted(batch)
+            else:
+                edges = _grown(edges, search.exits(edges, batch))
             edges = materialize(edges)
         ends = legs.where("is_last").select("conv_id", _bottom().alias("node"))
         return replace(self, edges=edges, ends=ends if self.ends is None else self.ends.union(ends))
 
     def shared_prefixes(self, turns: DataFrame) -> DataFrame:
-        """Per conversation, the ``shared_turns`` and ``shared_bytes`` that the trie already holds."""
+        """Per conversation, the ``shared_turns`` and ``shared_bytes`` that the trie holds."""
         legs = self._legs(turns, None)
         exits = _Search.among(legs, self.hot_key_rows).exits(self.edges, legs)
         shared = F.when(F.col("exit").isNotNull(), _prefix_at(F.col("matched")))
@@ -159,8 +162,8 @@ class PrefixTrie:
         return _subtree_totals(own.withColumns(amounts), _SUBTREE_TOTALS, self.hot_key_rows)
 
     def _legs(self, turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-        """Per conversation and leg: its ``path`` from the end of the leg before, and ``is_last``."""
-        role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+        """Per conversation and leg: its ``path`` from the end of the one before; ``is_last``."""
+        role, text = (F.coalesce(F.col(n).cast("string"), F.lit("")) for n in ("role", "text"))
         conv_id, zero = F.col("conv_id").cast("bigint").alias("conv_id"), F.lit(0).cast("bigint")
         digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256))
         hashed = turns.select(conv_id, "turn", *named(digest=digest, bytes=F.octet_length(text)))
@@ -200,7 +203,7 @@ class PrefixTrie:
 
 @dataclass(frozen=True)
 class _Search:
-    """Fat binary search for paths of up to ``longest`` turns; ``common`` lists their hot prefixes."""
+    """Fat binary search for paths of up to ``longest`` turns, whose hot prefixes are ``common``."""
 
     longest: int
     common: DataFrame
@@ -218,7 +221,8 @@ class _Search:
         The ``exit`` is null for a path whose very first turn is new.
         """
         top, bottom = _top().depth, _bottom().depth
-        handles = edges.select(*named(key=_prefix_at(two_fattest(top, bottom)), _top=top, _to=bottom))
+        handle = _prefix_at(two_fattest(top, bottom))
+        handles = edges.select(*named(key=handle, _top=top, _to=bottom))
         state = paths.withColumns({"_above": top, "_low": top, "_high": bottom})
         for _ in range(self.longest.bit_length()):
             probed = state.withColumn("_probe", two_fattest(F.col("_low"), F.col("_high")))
@@ -246,7 +250,8 @@ class _Search:
 
     def _look_up(self, rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
         keyed = rows.withColumn("key", key)
-        return salted_join(keyed, table, ["key"], "left", self.common, self.hot_key_rows).drop("key")
+        found = salted_join(keyed, table, ["key"], "left", self.common, self.hot_key_rows)
+        return found.drop("key")
 
 
 def _steps(path: Column) -> Column:

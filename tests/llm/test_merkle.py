@@ -34,7 +34,7 @@ def nulls_first(value):
 
 def plain_proofs(rows):
     """Per row: the row, its leaf, its subroot, the root and all its siblings."""
-    rows = sorted(rows, key=lambda r: (nulls_first(r["lang"]), nulls_first(r["doc_id"]), leaf_of(r)))
+    rows = sorted(rows, key=lambda r: (*map(nulls_first, (r["lang"], r["doc_id"])), leaf_of(r)))
     shards = [list(own) for _, own in groupby(rows, lambda row: row["lang"])]
     trees = [whole_tree([leaf_of(row) for row in shard]) for shard in shards]
     root, upper = whole_tree([subroot for subroot, _ in trees])
@@ -48,7 +48,7 @@ def plain_proofs(rows):
 def uneven_shards():
     rng = random.Random(11)
     languages = ["en"] * 12 + ["de"] * 4 + [None, "", "é", "￿", "😀"]
-    rows = [(*row, rng.choice(languages), rng.choice(["-", None])) for row in samples.awkward_rows()]
+    rows = [(*r, rng.choice(languages), rng.choice(["-", None])) for r in samples.awkward_rows()]
     rows += [(at, samples.prose(rng, 3), "en", "web") for at in range(100, 145)]
     return [*rows, rows[5], (7, "another text under a used id", "en"), (999, "alone", "fi")]
 
@@ -70,7 +70,8 @@ def test_proofs_equal_those_of_a_tree_that_keeps_every_level(spark, tmp_path, st
     expected = plain_proofs(samples.table_of(rows).to_pylist())
     assert proofs_of(manifest, manifest.leaves()) == sorted(proof[1:] for proof in expected)
     few = manifest.leaves().where("doc_id IN (144, 999)").withColumn("hash", F.lit("carried"))
-    assert proofs_of(manifest, few) == sorted(p[1:] for p in expected if p[0]["doc_id"] in (144, 999))
+    wanted = sorted(proof[1:] for proof in expected if proof[0]["doc_id"] in (144, 999))
+    assert proofs_of(manifest, few) == wanted
     inner = sum(manifest.tier(n + 1).count() for n in range(manifest.root_tier))
     assert inner < len(rows) * 1.5 / stride
 
