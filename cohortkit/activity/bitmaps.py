@@ -68,7 +68,7 @@ def update_activity_bitmaps(ws: Workspace) -> None:
 
 
 def _numbers(ws: Workspace, device_days: DataFrame) -> DataFrame:
-    """The numbers of these devices. New ones are counted up by app and age, which keeps bits close."""
+    """These devices' numbers. New ones are counted up by app and age, which keeps bits close."""
     table = ws.table(NUMBERS_TABLE)
     new = device_days.dropna(subset="idfv").groupBy(*_DEVICE).agg(F.min("event_day").alias("day"))
     if has_numbers := table.exists():
@@ -89,10 +89,10 @@ def _set_bits(table: Table, bitmaps: DataFrame, progress: Progress = None) -> No
 def activity_counts(
     ws: Workspace, days: Period, trailing_days: int, retention_days: Sequence[int]
 ) -> DataFrame:
-    """Per app and day: ``active``, ``trailing_active``, ``installs``, ``payers``, ``dayN_retained``.
+    """Per app and day, the ``active``, ``trailing_active`` and paying devices, and ``installs``.
 
-    The last counts the active devices that were new N days earlier. Every 32,768 devices are
-    counted by themselves, so the largest app is spread over as many tasks as it needs.
+    ``dayN_retained`` counts the active devices that were new N days earlier. Every 32,768 devices
+    are counted by themselves, so the largest app is spread over as many tasks as it needs.
     """
     ages = sorted({1, *retention_days, *(n + 1 for n in retention_days)})
     by_day = Period(add_days(days.first, -max(trailing_days, *ages)).replace(day=1), days.last)

@@ -153,7 +153,9 @@ def update_feature_groups(
     end = F.col("end")
     pairs = materialize(
         pairs.withColumn("end", span_end(observed_days)).where(
-            installs.covers("install_time") & (day_of(end) <= run_date) & (end >= F.col("first_seen"))
+            installs.covers("install_time")
+            & (day_of(end) <= run_date)
+            & (F.col("first_seen") <= end)
         )
     )
     devices = pairs.select("idfv", day_of("install_time").alias("install_day")).distinct()

@@ -65,8 +65,9 @@ def add_sightings(table: Table, sightings: DataFrame, progress: Progress = None)
     if not table.exists():
         return table.overwrite(sightings, progress)
     ids, before = sightings.drop("first_seen").columns, F.col("seen_before")
-    stored = narrowed(table.read(), sightings, "idfv").withColumnRenamed("first_seen", "seen_before")
-    news = sightings.join(stored, ids, "left").where(before.isNull() | (before > F.col("first_seen")))
+    stored = narrowed(table.read(), sightings, "idfv")
+    compared = sightings.join(stored.withColumnRenamed("first_seen", "seen_before"), ids, "left")
+    news = compared.where(before.isNull() | (F.col("first_seen") < before))
     return store_news(table, news, progress)
 
 
@@ -78,7 +79,8 @@ def store_news(table: Table, news: DataFrame, progress: Progress = None) -> Tabl
     news = materialize(news)
     rows, moved = news.drop("seen_before"), news.dropna(subset="seen_before")
     touched = table.partitions_of(moved.withColumn("first_seen", F.col("seen_before")))
-    unmoved = table.read_like(rows, touched).join(moved, rows.drop("first_seen").columns, "left_anti")
+    ids = rows.drop("first_seen").columns
+    unmoved = table.read_like(rows, touched).join(moved, ids, "left_anti")
     return table.replace(rows.unionByName(unmoved), touched, progress)
 
 

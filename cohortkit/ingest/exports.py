@@ -172,7 +172,12 @@ def _merge(
 
 
 def _merge_recent(
-    table: Table, shards: PartitionFilter, feed: ExportFeed, batch: DataFrame, run: int, cutoff: date
+    table: Table,
+    shards: PartitionFilter,
+    feed: ExportFeed,
+    batch: DataFrame,
+    run: int,
+    cutoff: date,
 ) -> Table:
     """Insert the batch, replacing only stored rows updated after the cutoff.
 

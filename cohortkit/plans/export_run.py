@@ -33,7 +33,9 @@ log = logging.getLogger(__name__)
 
 RUNS_TABLE = "export_runs"
 # Two ordinary runs, one after an outage of two days, and one that catches up on all the rest.
-REPLAYED_RUNS = (datetime(2024, 6, 26, 3), datetime(2024, 6, 26, 5), datetime(2024, 6, 28, 14), None)
+REPLAYED_RUNS = (
+    datetime(2024, 6, 26, 3), datetime(2024, 6, 26, 5), datetime(2024, 6, 28, 14), None
+)
 
 _RUNS = "feed string, load_run int, run_no int, stored_rows bigint"
 _FILES = "feed string, load_run int, file_path string, accepted bigint, rejected bigint"

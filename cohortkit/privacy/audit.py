@@ -136,7 +136,7 @@ def privacy_erase_derived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def privacy_erase_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The phones in the ad tables and events after two erasure runs and a rebuild from the inputs."""
+    """The phones in ad tables and events after two erasure runs and a rebuild from the inputs."""
     ws = Workspace.scratch(spark, data_dir)
     landing = ws.output / "landing"
 

@@ -54,7 +54,7 @@ def add_churn_model(
 
 
 def register_churn_model(ws: Workspace, card: Location, pipeline: str | None = None) -> None:
-    """Store the churn model of a JSON card, with the saved Spark ML pipeline that it may describe."""
+    """Store the churn model of a JSON card, with the saved Spark ML pipeline that it may need."""
     add_churn_model(ws, json.loads(card.read_text()), pipeline and PipelineModel.load(pipeline))
 
 
@@ -73,7 +73,9 @@ def churn_scores(inputs: Inputs, model: SuppliedModel, predict_date: date) -> Da
     """The risk and band of everyone who is a veteran by the model's own day counts."""
     features = veteran_features(inputs, _window(model.card, predict_date)).drop("churned")
     return with_score(features, model, "p_churn").select(
-        "user_id", "p_churn", *named(predict_date=F.lit(predict_date), category=_category(model.card))
+        "user_id",
+        "p_churn",
+        *named(predict_date=F.lit(predict_date), category=_category(model.card)),
     )
 
 

@@ -97,7 +97,8 @@ def follow_sessions(
     changed, so the stored table is never searched for them.
     """
     arrived = with_device(event_stream(landing)).select("event_id", "idfv", *_TIMES)
-    events = on_time(_without_nearby_copies(arrived), late_days).dropDuplicates(["event_id", "hour"])
+    timely = on_time(_without_nearby_copies(arrived), late_days)
+    events = timely.dropDuplicates(["event_id", "hour"])
     changes = session_changes(events, gap_minutes * MINUTE, watermarked="hour")
     store = once_per_batch(ws.table(SESSIONS_TABLE, "start_day"), store_session_changes)
     return start_stream(ws, SESSIONS_TABLE, changes, store, every_seconds, large_state=True)

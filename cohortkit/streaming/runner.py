@@ -62,7 +62,7 @@ def start_stream(
 def once_per_batch(
     table: Table, store: Callable[[Table, DataFrame, int], object]
 ) -> Callable[[DataFrame, int], None]:
-    """Guard a ``store`` that publishes each batch's number with its rows against repeated batches."""
+    """Keep a repeated batch from a ``store`` that publishes each batch's number with its rows."""
 
     def store_once(batch: DataFrame, number: int) -> None:
         stored = table.progress()

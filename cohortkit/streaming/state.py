@@ -55,7 +55,9 @@ def _micros(batch: pa.RecordBatch) -> np.ndarray:
     return batch["event_time"].cast(pa.int64()).to_numpy()
 
 
-def _spans(batches: Iterator[pa.RecordBatch], keys: list[str], gap: int) -> Iterator[pa.RecordBatch]:
+def _spans(
+    batches: Iterator[pa.RecordBatch], keys: list[str], gap: int
+) -> Iterator[pa.RecordBatch]:
     """One span per device and gap-long slot, within which no session can end."""
     for batch in batches:
         times = _micros(batch)
@@ -93,7 +95,7 @@ def _follow_device(
         state.setTimeoutTimestamp((reachable[-1][1] + gap) // 1000 + 1)
     elif state.exists:
         state.remove()
-    changed = [(idfv, *session, session in before) for session in before.symmetric_difference(after)]
+    changed = [(idfv, *session, session in before) for session in before ^ set(after)]
     yield pd.DataFrame(changed, columns=["idfv", *_SPAN, "retracted"])
 
 

@@ -2,7 +2,9 @@
 
 Every stage takes what the one before kept, and all but the last return documents in their own
 columns. Texts that are null or blank and rows without an id go in the first stage; the others
-treat them as their operators say. An empty table gives an empty result.
+treat them as their operators say. Documents are told apart by their ids, so a repeated row is no
+copy of itself: it passes both deduplicating stages and is packed twice. An empty table gives an
+empty result.
 """
 
 import argparse

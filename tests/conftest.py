@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cohortkit.plans.catalog import reports
 from cohortkit.session import build_session
 from cohortkit.sources.location import Location
 from cohortkit.sources.workspace import Workspace
@@ -81,6 +82,12 @@ def workspace(spark, tmp_path):
     return open_on
 
 
+@pytest.fixture
+def report(spark, workspace):
+    """Runs the report of a name on the given rows."""
+    return lambda name, **tables: reports()[name](spark, workspace(**tables).inputs.folder)
+
+
 @pytest.fixture
 def inbox(tmp_path):
     """The folder into which a test delivers files."""

@@ -94,7 +94,8 @@ def test_bitmaps_count_exactly_across_buckets_stops_and_late_events(workspace):
 
     def sighting(number: int) -> dict:
         day = first + timedelta(rng.randrange(74))
-        kind = {"event_name": rng.choice(["appOpen", "iapPurchase"]), "app_name": rng.choice("AAAB")}
+        kind = {"event_name": rng.choice(["appOpen", "iapPurchase"])}
+        kind["app_name"] = rng.choice("AAAB")
         arrival = day + timedelta(rng.choice([0, 0, 0, 9, 70]))
         return event(number, str(day), str(rng.randrange(50_000)), received_at=str(arrival), **kind)
 
@@ -120,7 +121,8 @@ def test_keys_too_many_to_broadcast_still_filter_before_any_shuffle(
     with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         kept = narrowed(rows, rows.where("id % 20 <= 0"), "idfv")
         ids = {row.id for row in kept.collect()}
-        assert "BroadcastHashJoin LeftSemi" in plan_of(kept) and "SortMergeJoin" not in plan_of(kept)
+        plan = plan_of(kept)
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
     wanted = set(range(0, 100_000, 20))
     assert wanted <= ids and len(ids - wanted) < most_strays and -1 not in ids
 

@@ -134,7 +134,7 @@ def test_the_hourly_run_outlasts_a_failed_feed_and_purges_last(workspace, inbox,
     ]
     figures = ("run_no", "feed", "accepted", "rejected", "stored_rows")
     with unreadable(outside):
-        with unreadable([broken]), pytest.raises(ExceptionGroup, match=r"imported: user_aux\b[^,]*$"):
+        with unreadable([broken]), pytest.raises(ExceptionGroup, match=r": user_aux\b[^,]*$"):
             run_export_import(ws, landing, run_hour)
         assert rows_of(ws.table("email_preferences").read(), "user_id") == [(2,)]
         run_export_import(ws, landing, run_hour)

@@ -63,7 +63,7 @@ def test_each_run_date_uses_its_own_model_age_limit_and_bands(workspace, caplog)
     assert "No churn model is dated 2024-05-29" in caplog.text
     history = ws.table("supplied_churn_scores").read().collect()
     assert len({row.score_id for row in history}) == 8
-    assert all(row.scored_at and row.model_path.endswith(f"_v{row.model_version}") for row in history)
+    assert all(r.scored_at and r.model_path.endswith(f"_v{r.model_version}") for r in history)
 
 
 def test_boosted_trees_score_the_same_before_and_after_storage(workspace, tmp_path):
@@ -109,7 +109,8 @@ def test_a_large_ensemble_equals_a_walk_through_its_trees(spark):
     trees = [grown(4) for _ in range(300)]
     score = formula({"type": "trees", "trees": trees, "combine": "sum", "intercept": -1}, [*"abc"])
     values = [tuple(rng.choice([None, *range(-4, 5)]) for _ in "abc") for _ in range(50)]
-    for row in spark.createDataFrame(values, "a int, b int, c int").withColumn("p", score).collect():
+    rows = spark.createDataFrame(values, "a int, b int, c int")
+    for row in rows.withColumn("p", score).collect():
         assert row.p == pytest.approx(1 / (1 + math.exp(1 - sum(walked(t, row) for t in trees))))
 
 
@@ -145,7 +146,8 @@ def test_mixed_transforms_filters_and_ties_give_hand_worked_labels(spark):
     )
     # The points are (0.5, 0), which is a tie, (0.375, 0), (0, ln 4), (0, ln 5) and (11.5, ln 100).
     values = [(12, 0), (11, 0), (8, -3), (8, -4), (100, -99), (5, 0), (-1, 0), (None, 0), (8, 1)]
-    rows = spark.createDataFrame([(n, *v) for n, v in enumerate(values)], "user_id int, a int, b int")
+    numbered = [(user, *own) for user, own in enumerate(values)]
+    rows = spark.createDataFrame(numbered, "user_id int, a int, b int")
     stored = SegmentModel.from_card(json.loads(json.dumps(asdict(model))))
     labels = rows_of(assignments(rows, [stored]), "user_id", "cluster")
     assert labels == list(enumerate(["low", "medium", "medium", "high", "low"]))
@@ -169,7 +171,7 @@ def test_the_weekly_job_uses_the_set_in_force_and_counts_the_newest_labels(works
     ws = workspace(
         **players({1: [31], 2: [2], 3: [20]}),
         internal_transactions=[
-            booking(n, "2024-05-20", kind, amount, user) for n, (user, kind, amount) in enumerate(ledger)
+            booking(n, "2024-05-20", *row, user) for n, (user, *row) in enumerate(ledger)
         ],
     )
     with pytest.raises(LookupError):

@@ -47,7 +47,8 @@ def test_groups_pool_a_devices_users_and_assemble_without_a_shuffle(workspace):
     for installs in (ALL_TIME, spring):
         update_feature_groups(ws, RUN, installs, buckets=3, groups=TWO_DAYS_BACK)
 
-    assert rows_of(build_device_set(ws, spring, spring.first), "idfv", *WINNINGS, *GAMES, *FEES) == [
+    with_fees = build_device_set(ws, spring, spring.first)
+    assert rows_of(with_fees, "idfv", *WINNINGS, *GAMES, *FEES) == [
         ("A", 10, -4, 6, 2, 1, 4, 7, 2.75, 1.5, pytest.approx(8.25)),
         ("single game", 0, 0, 0, 0, 0, 1, 7, 7.0, 7.0, None),
     ]

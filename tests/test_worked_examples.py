@@ -3,10 +3,7 @@
 import hashlib
 from decimal import Decimal
 
-import pytest
-
 from cohortkit.period import add_days
-from cohortkit.plans.catalog import reports
 from tests.support import at, booking, event, on, rows_of
 
 START = on("2024-03-01")
@@ -41,11 +38,6 @@ def install(network: str, idfv: str = "A", **columns) -> dict:
     return {**names, "install_date": day(0), "inserted_on": day(0), **columns}
 
 
-@pytest.fixture
-def report(spark, workspace):
-    return lambda name, **tables: reports()[name](spark, workspace(**tables).inputs.folder)
-
-
 def test_deposit_spikes(report):
     # Per user: account age, days as a payer, and deposits by days before the day in question.
     cases = {
