@@ -1,29 +1,33 @@
 """Collinear chaining and word alignment for pairs of documents."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 
+from cohortkit.llm.arrays import union_within
+
 # An extension gives up after about this many edits in a row.
 EDITS_IN_A_ROW = 4
 
+# How far one side of a passage reaches in the text and in its source, and its edits.
+End = tuple[int, int, int]
+
 
 @dataclass(frozen=True)
 class PassageRules:
     """A passage has ``min_words`` words, and needs at most ``1 - min_similarity`` edits per word.
 
     Its first and last word are unchanged, and so is some shingle of ``seed_words`` words. A chain
-    earns a point per matched byte, pays ``gap_cost`` per skipped one, and breaks at ``max_gap``.
+    earns a point per matched word and pays ``gap_cost`` per skipped one.
     """
 
     min_words: int = 50
     min_similarity: float = 0.8
     seed_words: int = 5
     gap_cost: float = 1 / 32
-    max_gap: int = 512
 
     def most_edits(self, words: int) -> int:
         return int((1 - self.min_similarity) * words + 1e-9)
@@ -36,15 +40,16 @@ class PassageRules:
         """Words compared on either side of a seed; a passage beyond that can be split in two."""
         return 2 * self.min_words - self.seed_words
 
+    @property
+    def sure_words(self) -> int:
+        """The longest run of words, up to a seed, of which every passage keeps a fixed share."""
+        kept = (n for n in range(self.seed_words, 1, -1) if n * (1 - self.min_similarity) < 0.99)
+        return next(kept, 1)
+
     @property
     def width(self) -> int:
         return 2 * self.reach + self.seed_words
 
-    @cached_property
-    def shared_pairs(self) -> int:
-        """How many pairs of neighbouring words any passage keeps, as an edit breaks at most two."""
-        return min(n - 1 - 2 * self.most_edits(n) for n in range(self.min_words, self.width + 1))
-
 
 class Match(NamedTuple):
     """Seeds in a row that two texts share: where the first and the last begin in either text."""
@@ -56,6 +61,20 @@ class Match(NamedTuple):
     weight: int
 
 
+class Passage(NamedTuple):
+    """The words from ``start`` to before ``stop``, those of the source, and the edits between."""
+
+    start: int
+    stop: int
+    source_start: int
+    source_stop: int
+    edits: int
+
+    @property
+    def length(self) -> int:
+        return self.stop - self.start
+
+
 class _PrefixMaxima:
     """A Fenwick tree over (score, match) entries."""
 
@@ -106,23 +125,118 @@ def chain(matches: Sequence[Match], gap_cost: float) -> list[list[int]]:
     return chains
 
 
+def unbroken_chains(matches: Sequence[Match], rules: PassageRules) -> Iterator[list[Match]]:
+    """The chains of two texts' matches, the best first, parted at gaps too long for a passage."""
+    for members in chain(matches, rules.gap_cost):
+        part = [matches[members[0]]]
+        for one, other in pairwise(matches[member] for member in members):
+            gaps = (other.first - one.last, other.source_first - one.source_last)
+            if min(gaps) <= 0 or max(gaps) > rules.reach:
+                yield part
+                part = []
+            part.append(other)
+        yield part
+
+
+def align_chain(
+    words: list[int], others: list[int], members: list[Match], rules: PassageRules, shortest: int
+) -> Iterator[Passage]:
+    """A chain as a passage or, if too many words differ, its parts around the worst gap.
+
+    Parts whose seeds stretch over fewer than ``shortest`` words are given up unaligned.
+    """
+    corners = [at for m in members for at in ((m.first, m.source_first), (m.last, m.source_last))]
+    costs = [edit_distance(words[a:b], others[c:d]) for (a, c), (b, d) in pairwise(corners)]
+    before, pending = [0, *accumulate(costs)], [(0, len(costs))]
+    while pending:
+        low, high = pending.pop()
+        (start, source_start), (stop, source_stop) = corners[low], corners[high]
+        core = Passage(start, stop, source_start, source_stop, before[high] - before[low])
+        if core.length + rules.seed_words < shortest:
+            continue
+        if passage := _with_ends(words, others, core, rules):
+            yield passage
+        elif high - low > 1:
+            worst = max(range(low + 1, high, 2), key=costs.__getitem__)
+            pending += [(low, worst), (worst + 1, high)]
+
+
+def _with_ends(
+    words: list[int], others: list[int], core: Passage, rules: PassageRules
+) -> Passage | None:
+    """Extend a chain on both sides while that pays or, if it stays too short, as far as needed."""
+    before = words[: core.start][::-1], others[: core.source_start][::-1]
+    after = words[core.stop :], others[core.source_stop :]
+
+    def best(backs: list[End], ons: list[End]) -> Passage | None:
+        found = (
+            Passage(
+                core.start - back,
+                core.stop + on,
+                core.source_start - source_back,
+                core.source_stop + source_on,
+                core.edits + edits + more_edits,
+            )
+            for (back, source_back, edits), (on, source_on, more_edits) in product(backs, ons)
+        )
+        long = (passage for passage in found if passage.length >= rules.min_words)
+        valid = (passage for passage in long if rules.allows(passage.length, passage.edits))
+        return max(valid, key=lambda p: p.length - edit_cost * p.edits, default=None)
+
+    edit_cost = 1 / max(1 - rules.min_similarity, 1e-6)
+    paying = ([extend(*side, edit_cost, EDITS_IN_A_ROW * edit_cost)] for side in (before, after))
+    return best(*paying) or best(possible_ends(*before, rules), possible_ends(*after, rules))
+
+
+def possible_ends(words: list[int], others: list[int], rules: PassageRules) -> list[End]:
+    """Per number of edits, the longest prefixes that end in one word and in no burst of edits."""
+    reach, cheapest = 2 * rules.min_words, {0: (0, 0)}
+    for column, (equal, rises, falls) in enumerate(_columns(words[:reach], others[:reach])):
+        while equal:
+            above = (equal & -equal) - 1
+            edits = column + (rises & above).bit_count() - (falls & above).bit_count()
+            length, equal = above.bit_length() + 1, equal & equal - 1
+            cheapest[length] = min(cheapest.get(length, (reach + 1, 0)), (edits, column + 1))
+    ends, lead = {}, 0
+    for length, (edits, source_length) in sorted(cheapest.items()):
+        if edits <= rules.most_edits(reach):
+            lead = max(lead, length - 2 * edits)
+            if length - 2 * edits >= lead - EDITS_IN_A_ROW:
+                ends[edits] = (length, source_length, edits)
+    return list(ends.values())
+
+
 def edit_distance(words: Sequence[int], others: Sequence[int]) -> int:
-    """The fewest insertions, deletions and substitutions, by Myers' bit-parallel method (1999)."""
-    if words == others or not words:
-        return len(others) - len(words)
+    """The fewest insertions, deletions and substitutions."""
+    if words == others:
+        return 0
+    agreeing = next((at for at, (a, b) in enumerate(zip(words, others)) if a != b), 0)
+    words, others = words[agreeing:], others[agreeing:]
+    if set(words).isdisjoint(others):
+        return max(len(words), len(others))
+    *_, (_, rises, falls) = _columns(words, others)
+    return len(others) + rises.bit_count() - falls.bit_count()
+
+
+def _columns(words: Sequence[int], others: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """The table of edit distances column by column, by Myers' bit-parallel method (1999).
+
+    Bit i tells whether word i equals the next of the others, and whether the column rises or falls
+    in row i + 1.
+    """
     places: dict[int, int] = {}
     for at, word in enumerate(words):
         places[word] = places.get(word, 0) | 1 << at
-    # Bit i of rises or falls says how the current column of the table changes in row i + 1.
     rises = every = (1 << len(words)) - 1
     falls = 0
     for other in others:
-        equal = places.get(other, 0) | falls
+        yield (equal := places.get(other, 0)), rises, falls
+        equal |= falls
         level = (((equal & rises) + rises) ^ rises) | equal
         grew = (falls | ~(level | rises)) << 1 | 1
         shrank = (level & rises) << 1
         rises, falls = (shrank | ~(level | grew)) & every, level & grew & every
-    return len(others) + rises.bit_count() - falls.bit_count()
+    yield 0, rises, falls
 
 
 def extend(
@@ -153,6 +267,32 @@ def extend(
     return best
 
 
+def possible_spans(
+    shared: np.ndarray, width: int, bounds: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """The disjoint spans of words outside which there is no passage, and no source of one.
+
+    ``shared`` lists where those runs of ``width`` words begin that occur more than once, and
+    ``bounds`` separates the texts. Any other run must be broken by an edit, which breaks at most
+    ``width`` of them. So a passage has a least number of shared runs, and only so many others.
+    """
+    lengths = range(rules.min_words, 2 * rules.min_words)
+    fewest = max(min(n - width + 1 - width * rules.most_edits(n) for n in lengths), 1)
+    breakable = width * (1 - rules.min_similarity) + 1e-6
+    others_per_run, rows = breakable / (1 - breakable), np.searchsorted(bounds, shared, "right") - 1
+    # The room left from one shared run to another is their difference in this. It drops between
+    # texts by more than either could make up.
+    level = (others_per_run + 1) * (np.arange(len(shared)) - 2 * width * rows - bounds[rows + 1])
+    level -= shared + (others_per_run + 1) * bounds[rows]
+    lowest, highest = np.minimum.accumulate(level), level + others_per_run * width
+    firsts = np.searchsorted(-lowest, -highest)
+    lasts = np.flatnonzero(np.arange(len(shared)) - firsts >= fewest - 1)
+    firsts, rows, highest = firsts[lasts], rows[lasts], highest[lasts]
+    starts = (shared[firsts] - (highest - lowest[firsts]).astype(np.int64)).clip(min=bounds[rows])
+    ends = shared[lasts] + width + (highest - lowest[lasts - fewest + 1]).astype(np.int64)
+    return union_within(bounds, starts, ends.clip(max=bounds[rows + 1]))
+
+
 def passages_through(
     words: np.ndarray, others: np.ndarray, rules: PassageRules
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

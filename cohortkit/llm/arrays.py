@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 # Odd multipliers of the SplitMix64 generator.
 _GOLDEN, _SCRAMBLE = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
+_HASHED_AT_ONCE = 12_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -78,6 +81,18 @@ def find_sorted(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.n
     return found, places[found]
 
 
+def union_within(
+    bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in order, those that overlap or touch between the same two bounds joined into one."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    opens = changes(np.searchsorted(bounds, starts, side="right"))
+    opens[1:] |= starts[1:] > ends[:-1]
+    firsts, sizes = runs(opens)
+    return starts[firsts], ends[firsts + sizes - 1]
+
+
 def lists_of(rows: np.ndarray, row_count: int, **fields: np.ndarray | pa.Array) -> pa.ListArray:
     """One list of structs per row, from values that are sorted by the row they belong to."""
     bounds = np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32)
@@ -103,6 +118,16 @@ def sliced(
         pa.default_memory_pool().release_unused()
 
 
+def squeezed(texts: Iterable[bytes | np.ndarray]) -> pa.BinaryArray:
+    """Each text compressed by itself, which shrinks prose far more than the shuffle's own codec."""
+    return pa.array(list(map(zstandard.ZstdCompressor(level=1).compress, texts)), pa.binary())
+
+
+def unsqueezed(texts: pa.Array | pa.ChunkedArray) -> pa.LargeBinaryArray:
+    restore = zstandard.ZstdDecompressor().decompress
+    return pa.array(list(map(restore, texts.to_numpy(zero_copy_only=False))), pa.large_binary())
+
+
 @dataclass(frozen=True)
 class Texts:
     """Texts as one array of bytes; text ``i`` lies from ``bounds[i]`` to ``bounds[i + 1]``."""
@@ -135,13 +160,7 @@ class Texts:
         return Texts(self.data[ranges(starts, ends - starts)], bounds_of(ends - starts))
 
     def union(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Spans in order, those that overlap or touch within one text joined into one."""
-        order = np.argsort(starts)
-        starts, ends = starts[order], np.maximum.accumulate(ends[order])
-        opens = changes(self.rows_at(starts))
-        opens[1:] |= starts[1:] > ends[:-1]
-        firsts, sizes = runs(opens)
-        return starts[firsts], ends[firsts + sizes - 1]
+        return union_within(self.bounds, starts, ends)
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """The texts less the given spans, which are in order and do not overlap."""
@@ -158,7 +177,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
-    hashes: np.ndarray
+    data: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts) -> Words:
@@ -168,8 +187,17 @@ class Words:
         joined[texts.bounds] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
         ends = np.flatnonzero(inside & ~joined[1:]) + 1
-        hashes = _span_hashes(texts.data, starts, ends)
-        return cls(starts, ends, np.searchsorted(starts, texts.bounds), hashes)
+        return cls(starts, ends, np.searchsorted(starts, texts.bounds), texts.data)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, computed in chunks that fit the processor's cache."""
+        hashes = np.empty(len(self.starts), np.uint64)
+        for at in range(0, len(hashes), _HASHED_AT_ONCE):
+            starts, ends = (edges[at : at + _HASHED_AT_ONCE] for edges in (self.starts, self.ends))
+            own = self.data[starts[0] : ends[-1]], starts - starts[0], ends - starts[0]
+            hashes[at : at + len(starts)] = _span_hashes(*own)
+        return hashes
 
     def rows(self) -> np.ndarray:
         """The text that each word belongs to."""

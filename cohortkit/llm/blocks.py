@@ -1,6 +1,6 @@
 """Documents dealt into blocks of a few megabytes, and the keys that those blocks share.
 
-The passage operators visit each text three times. All visits group the same rows by the same key,
+The passage operators visit each text several times. All visits group the same rows by the same key,
 so Spark shuffles the texts once and reuses that exchange. A document's block follows from its id
 and a block's rows are sorted, so a task that runs again finds every byte at the same position.
 
@@ -12,8 +12,9 @@ documents hold a key, its bucket therefore receives at most one entry per block.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortkit.llm.arrays import Texts, changes, find_sorted, mix, runs
+from cohortkit.llm.arrays import (
+    Texts,
+    changes,
+    find_sorted,
+    mix,
+    runs,
+    sliced,
+    squeezed,
+    unsqueezed,
+)
 from cohortkit.llm.corpus import for_python, identified, quoted, with_text
+from cohortkit.llm.packets import PACKETS, Post, received
 
 BLOCK_BYTES = 4 << 20
 _SMALLEST_BLOCK_BYTES = 256 << 10
 _ENTRY = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("place", "<i4"), ("shared", "?")])
-_PACKETS = "block bigint, bucket bigint, entries binary"
 
 
 @dataclass(frozen=True)
@@ -43,7 +53,7 @@ class Block:
     def of(cls, rows: pa.Table) -> Block:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids = rows["doc_id"].to_numpy()
-        return cls(rows["block"][0].as_py(), rows, ids, Texts.of(rows["text"]))
+        return cls(rows["block"][0].as_py(), rows, ids, Texts.of(unsqueezed(rows["text"])))
 
     def edited(self, starts: np.ndarray, ends: np.ndarray, **more) -> pa.Table:
         """The rows for :meth:`Blocks.edit`: the documents less these spans, and more columns."""
@@ -65,7 +75,7 @@ class FirstHolders:
 
     @classmethod
     def of(cls, packets: pa.Table, buckets: int) -> FirstHolders:
-        entries, bucket = _unpack(packets, "bucket")
+        entries, bucket = received(packets, _ENTRY)
         keys = bucket.astype(np.uint64) << 32 | entries["key"]
         order = np.argsort(keys)
         return cls(buckets, keys[order], entries[order])
@@ -76,7 +86,7 @@ class FirstHolders:
         Keys travel shortened, so about one in ten thousand is taken for another. No shared key
         is missed, and equal keys always get the same answer.
         """
-        found, places = find_sorted(self.keys, _shortened(keys, self.buckets))
+        found, places = find_sorted(self.keys, shortened(keys, self.buckets))
         return found, self.entries["doc_id"][places], self.entries["place"][places].astype(np.int64)
 
 
@@ -84,7 +94,7 @@ class FirstHolders:
 class Blocks:
     """Rows of ``block``, ``doc_id``, ``text`` as bytes, and the other columns in ``rest``."""
 
-    rows: DataFrame
+    dealt: DataFrame
     count: int
     columns: list[str]
 
@@ -103,9 +113,20 @@ class Blocks:
         )
         return cls(for_python(rows), count, docs.columns)
 
-    def _beside(
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows as they are shuffled, with squeezed texts."""
+        return self.dealt.mapInArrow(_squeeze, self.dealt.schema)
+
+    @property
+    def post(self) -> Post:
+        """The way between the blocks and as many buckets of keys."""
+        return Post.among(self.count)
+
+    def beside(
         self, notes: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema
     ) -> DataFrame:
+        """Run ``work`` on each block and the notes that name it."""
         together = self.rows.groupBy("block").cogroup(notes.groupBy("block"))
         return together.applyInArrow(lambda rows, own: work(Block.of(rows), own), schema)
 
@@ -113,12 +134,14 @@ class Blocks:
         self, keys_of: KeysOf, work: Callable[[Block, FirstHolders], pa.Table], schema: str
     ) -> DataFrame:
         """Find the first holder of every shared key, then run ``work`` on each block."""
-        buckets = self.count
+        buckets, post = self.count, self.post
         offered = self.rows.groupBy("block").applyInArrow(
-            lambda rows: _offer(Block.of(rows), keys_of, buckets), _PACKETS
+            lambda rows: _offer(Block.of(rows), keys_of, buckets, post), PACKETS
         )
-        answers = offered.groupBy("bucket").applyInArrow(_answer, _PACKETS)
-        return self._beside(
+        by_bucket = post.delivered(offered, _ENTRY).groupBy("block")
+        answered = by_bucket.applyInArrow(lambda own: _answer(own, post), PACKETS)
+        answers = post.delivered(answered, _ENTRY)
+        return self.beside(
             answers, lambda block, own: work(block, FirstHolders.of(own, buckets)), schema
         )
 
@@ -128,7 +151,7 @@ class Blocks:
         """Run ``work``, which ends in :meth:`Block.edited`, on each block and its notes."""
         fields = [self.rows.schema["doc_id"], self.rows.schema["rest"]]
         schema = StructType([*fields, *StructType.fromDDL(f"kept binary, {more}")])
-        return self._beside(notes, work, schema)
+        return self.beside(notes, work, schema)
 
     def documents(self, edited: DataFrame, changed: Column) -> DataFrame:
         """Edited rows in the columns of the input, less those of which the edit left nothing."""
@@ -139,28 +162,32 @@ class Blocks:
         return with_text(docs, F.col("text"))
 
 
-def _shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, BLOCK_BYTES):
+        texts = batch["text"].fill_null(b"").to_numpy(zero_copy_only=False)
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", squeezed(texts))
+
+
+def shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
     """The key's bucket in the upper half, and 32 bits that tell it from the bucket's others."""
     keys = mix(keys)
     return ((keys >> 32) * np.uint64(buckets)) >> 32 << 32 | keys & np.uint64(0xFFFFFFFF)
 
 
-def _offer(block: Block, keys_of: KeysOf, buckets: int) -> pa.Table:
+def _offer(block: Block, keys_of: KeysOf, buckets: int, post: Post) -> pa.Table:
     """A block's distinct keys, each with its first holder in the block."""
     keys, doc_ids, places = keys_of(block)
-    keys = _shortened(keys, buckets)
+    keys = shortened(keys, buckets)
     order = np.argsort(keys)
     groups, _ = runs(changes(keys[order]))
     first, last = np.minimum.reduceat(order, groups), np.maximum.reduceat(order, groups)
     columns = [keys[first], doc_ids[first], places[first], doc_ids[first] != doc_ids[last]]
-    bucket, packets = _pack(np.rec.fromarrays(columns, dtype=_ENTRY), keys[first] >> 32)
-    number = np.full(len(bucket), block.number)
-    return pa.table({"block": number, "bucket": bucket, "entries": packets})
+    return post.send(block.number, keys[first] >> 32, np.rec.fromarrays(columns, dtype=_ENTRY))
 
 
-def _answer(offers: pa.Table) -> pa.Table:
+def _answer(offers: pa.Table, post: Post) -> pa.Table:
     """Tell each block the first holder of those of its keys that several documents hold."""
-    entries, senders = _unpack(offers, "block")
+    entries, senders = received(offers, _ENTRY)
     order = np.argsort(entries["key"])
     groups, sizes = runs(changes(entries["key"][order]))
     order = order[np.repeat((sizes > 1) | entries["shared"][order[groups]], sizes)]
@@ -168,25 +195,4 @@ def _answer(offers: pa.Table) -> pa.Table:
     groups, sizes = runs(changes(entries["key"][order]))
     holders, senders = np.repeat(order[groups], sizes), senders[order]
     by_sender = np.argsort(senders)
-    block, packets = _pack(entries[holders[by_sender]], senders[by_sender])
-    bucket = np.full(len(block), offers["bucket"][0].as_py())
-    return pa.table({"block": block, "bucket": bucket, "entries": packets})
-
-
-def _pack(entries: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """One packet per target. Like bytes of all entries lie together, which compresses well."""
-    firsts, sizes = runs(changes(targets))
-    table = np.asarray(entries).view(np.uint8).reshape(-1, _ENTRY.itemsize)
-    packets = [table[at : at + size].T.tobytes() for at, size in zip(firsts, sizes)]
-    return targets[firsts].astype(np.int64), pa.array(packets, pa.binary())
-
-
-def _unpack(packets: pa.Table, label: str) -> tuple[np.ndarray, np.ndarray]:
-    """All entries of the packets, each with its packet's value of the label column."""
-    planes = [
-        np.frombuffer(packet, np.uint8).reshape(_ENTRY.itemsize, -1)
-        for packet in packets["entries"].to_pylist()
-    ]
-    table = np.concatenate([np.zeros((_ENTRY.itemsize, 0), np.uint8), *planes], axis=1)
-    sizes = np.array([plane.shape[1] for plane in planes], np.int64)
-    return np.frombuffer(table.T.tobytes(), _ENTRY), np.repeat(packets[label].to_numpy(), sizes)
+    return post.send(offers["block"][0].as_py(), senders[by_sender], entries[holders[by_sender]])

@@ -90,7 +90,7 @@ def _cut_repeats(
     if not 2 <= length <= burrows_wheeler.LARGEST_SHARD // 2:
         raise ValueError(f"min_bytes is out of range: {length}")
     context = blocks.rows.sparkSession.sparkContext
-    crowded = context.broadcast(_crowded_anchors(blocks.rows, length, crowded_documents))
+    crowded = context.broadcast(_crowded_anchors(blocks.dealt, length, crowded_documents))
 
     def anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys, starts, _ = _anchor_runs(block.texts, length, crowded.value)

@@ -1,39 +1,39 @@
 """Substring dedup: remove passages that an earlier document holds, even with some words changed.
 
-1. :func:`cohortkit.llm.seeds.find_pins` pins every shared stretch of words to the first earlier
-   document that holds it inside a similar passage, however many hold it in other contexts.
-2. A document's matches with one source are chained by :func:`cohortkit.llm.alignment.chain`.
-3. The gaps of a chain are aligned word by word, its ends are extended, and it is cut where too many
-   words differ. A pin that no chain's passage covers then gets the passage that it was found in.
+1. :mod:`cohortkit.llm.seeds` sends an excerpt around every shared seed to that seed's meeting.
+2. :mod:`cohortkit.llm.passages` joins the seeds there, chains each pair's matches through a Fenwick
+   tree and aligns the chains. Of identical excerpts only the earliest takes part.
+3. Where a seed's holders fill several lots, the excerpts that found nothing in their own lot visit
+   the others. Of a group of copies that is about one per lot, but of a common line it is all.
 
-Every reported passage is verified by alignment, and every word of an exact repeat of full length
+Every reported passage is verified word by word, and every word of an exact repeat of full length
 is removed. A passage is not found if edits break all its shingles, which by default takes one in
 every five words. In a passage of over twice the least length, some part must pass by itself.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, pairwise
-from typing import NamedTuple
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cohortkit.llm.alignment import (
-    EDITS_IN_A_ROW,
-    Match,
-    PassageRules,
-    chain,
-    edit_distance,
-    extend,
-)
-from cohortkit.llm.arrays import Texts, Words, changes, lists_of, ranges, runs, sliced
+from cohortkit.llm.alignment import PassageRules
+from cohortkit.llm.arrays import Texts, Words, changes, lists_of, runs, sliced, unsqueezed
 from cohortkit.llm.blocks import BLOCK_BYTES, Block, Blocks
-from cohortkit.llm.seeds import LOT_SIZE, PIN, Shingles, find_pins
+from cohortkit.llm.passages import PASSAGE, find_passages
+from cohortkit.llm.seeds import EXCERPTS, LOT_SIZE, seed_excerpts
 
-_PASSAGE = ("start", "end", "words", "edits", "source_id", "source_start", "source_end")
+_PASSAGE_FIELDS = ", ".join(f"{name}: bigint" for name in PASSAGE)
+_FOUND = ", ".join(f"{name} bigint" for name in ("block", *PASSAGE))
+# What a lot hands on: a passage, or an excerpt that stays there or that visits another lot.
+_HANDED_ON = f"lot bigint, visits boolean, excerpt struct<{EXCERPTS}>, passage struct<{_FOUND}>"
+_IN_ORDER = ("meeting", "doc_id", "offset", "first_seed", "text")
+_SEARCHED_AT_ONCE, _VISITORS_AT_ONCE = 1 << 20, 4 << 20
 
 
 def find_fuzzy_repeats(
@@ -45,8 +45,9 @@ def find_fuzzy_repeats(
     """Per row: ``doc_id``, ``n_words``, ``n_removed`` words, ``passages`` and the ``text`` left.
 
     Words end at ASCII white space. A passage names its bytes (``start`` to before ``end``), its
-    ``words`` and ``edits``, and its bytes in the earlier document ``source_id``. A null text is
-    empty. Rows that share an id each get a result, and neither is the earlier.
+    ``words`` and ``edits``, and its bytes in the earlier document ``source_id``; a long repeat
+    comes as several that overlap. A null text is empty. Rows that share an id each get a result,
+    and neither is the earlier.
     """
     edited = _cut_passages(Blocks.deal(docs, block_bytes), rules, lot_size)
     text = F.col("kept").cast("string").alias("text")
@@ -60,58 +61,110 @@ def remove_fuzzy_repeats(docs: DataFrame, rules: PassageRules = PassageRules())
 
 
 def _cut_passages(blocks: Blocks, rules: PassageRules, lot_size: int = LOT_SIZE) -> DataFrame:
-    by_source = find_pins(blocks, rules, lot_size).groupBy("block", "source_id")
-    pins = by_source.agg(F.collect_list(F.struct(*PIN)).alias("pins"))
-    sources = blocks.rows.select("doc_id", "text").toDF("source_id", "text")
-    # A much-copied source is fetched once per block, not once per copy.
-    fetched = pins.join(sources.hint("merge"), "source_id")
-    fields = ", ".join(f"{name}: bigint" for name in _PASSAGE)
-    return blocks.edit(
-        fetched,
-        partial(_align_and_cut, rules=rules),
-        f"n_words bigint, n_removed bigint, passages array<struct<{fields}>>",
+    schema = StructType.fromDDL(_HANDED_ON)
+    passages = (
+        seed_excerpts(blocks, rules, lot_size)
+        .repartition("meeting")
+        .sortWithinPartitions("meeting")
+        .mapInArrow(partial(_search_lots, rules=rules, schema=to_arrow_schema(schema)), schema)
+        .repartition("lot")
+        .sortWithinPartitions("lot", "visits", "excerpt.doc_id", "excerpt.offset")
+        .mapInArrow(partial(_search_for_visitors, rules=rules), _FOUND)
     )
-
-
-class _Text(NamedTuple):
-    """One text's words as hashes, and the bytes at which they start and end."""
-
-    words: Sequence[int]
-    starts: Sequence[int]
-    ends: Sequence[int]
-
-    @classmethod
-    def of(cls, words: Words, row: int) -> "_Text":
-        own = slice(*words.bounds[row : row + 2])
-        return cls(*(memoryview(part[own]) for part in (words.hashes, words.starts, words.ends)))
-
-
-class _Pin(NamedTuple):
-    """A seed's word in a text and in its source; see :func:`cohortkit.llm.seeds.find_pins`."""
-
-    place: int
-    source_place: int
-    span: int
-    back: int
-    on: int
-
-
-def _unbroken_chains(matches: list[Match], rules: PassageRules) -> Iterator[list[int]]:
-    for members in chain(matches, rules.gap_cost):
-        part = members[:1]
-        for before, after in pairwise(members):
-            one, other = matches[before], matches[after]
-            if max(other.first - one.last, other.source_first - one.source_last) > rules.max_gap:
-                yield part
-                part = []
-            part.append(after)
-        yield part
-
-
-def _align_and_cut(block: Block, sources: pa.Table, rules: PassageRules) -> pa.Table:
+    columns = f"n_words bigint, n_removed bigint, passages array<struct<{_PASSAGE_FIELDS}>>"
+    return blocks.edit(passages, _cut, columns)
+
+
+def _in_order(excerpts: pa.Table) -> pa.Table:
+    return excerpts.sort_by([(name, "ascending") for name in _IN_ORDER]).combine_chunks()
+
+
+def _whole_meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Excerpts that arrive sorted by meeting, a few whole meetings at a time."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in sliced(batches, _SEARCHED_AT_ONCE):
+        meetings = batch["meeting"].to_numpy()
+        if finished := int(np.searchsorted(meetings, meetings[-1])):
+            yield _in_order(pa.Table.from_batches([*waiting, batch[:finished]]))
+            waiting = []
+        waiting.append(batch[finished:])
+    if waiting:
+        yield _in_order(pa.Table.from_batches(waiting))
+
+
+def _search_lots(
+    batches: Iterator[pa.RecordBatch], rules: PassageRules, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    def handed_on(lots: np.ndarray, visits: bool, **rows: pa.Table) -> list[pa.RecordBatch]:
+        if not len(lots):
+            return []
+        columns = {field.name: pa.nulls(len(lots), field.type) for field in schema}
+        columns |= {name: table.to_struct_array() for name, table in rows.items()}
+        return pa.table(columns | {"lot": lots, "visits": np.full(len(lots), visits)}).to_batches()
+
+    for excerpts in _whole_meetings(batches):
+        excerpts, copies = _without_copies(excerpts, rules)
+        found, is_open = find_passages(excerpts, np.ones(len(excerpts), bool), rules)
+        for passages in (copies, found):
+            yield from handed_on(passages["block"].to_numpy(), False, passage=passages)
+
+        meeting, lot, lots = (excerpts[name].to_numpy() for name in ("meeting", "lot", "lots"))
+        for step in range(lots.max()):
+            sent = (lots > max(step, 1)) & (is_open | (step == 0))
+            targets = meeting - lot + (lot + step) % lots
+            yield from handed_on(targets[sent], step > 0, excerpt=excerpts.filter(sent))
+
+
+def _without_copies(excerpts: pa.Table, rules: PassageRules) -> tuple[pa.Table, pa.Table]:
+    """The excerpts that no earlier document of their meeting holds, and the others as passages."""
+    texts = excerpts["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+    kinds = np.cumsum(changes(excerpts["meeting"].to_numpy())) << 32 | texts
+    _, firsts, which = np.unique(kinds, return_index=True, return_inverse=True)
+    ids, offsets, words = (excerpts[name].to_numpy() for name in ("doc_id", "offset", "words"))
+    is_copy = (ids > ids[firsts[which]]) & (words >= rules.min_words)
+
+    copies, originals = excerpts.filter(is_copy), firsts[which][is_copy]
+    starts, sizes = copies["start"].to_numpy(), np.diff(Texts.of(unsqueezed(copies["text"])).bounds)
+    own = [copies["block"], starts, starts + sizes, copies["words"], np.zeros_like(sizes)]
+    source = [ids[originals], offsets[originals], offsets[originals] + sizes]
+    return excerpts.filter(~is_copy), pa.table([*own, *source], ["block", *PASSAGE])
+
+
+def _search_for_visitors(
+    batches: Iterator[pa.RecordBatch], rules: PassageRules
+) -> Iterator[pa.RecordBatch]:
+    """Pass on all passages. A lot's own excerpts come first, and its visitors stream past them."""
+
+    def parts() -> Iterator[tuple[tuple | None, pa.RecordBatch]]:
+        for batch in batches:
+            is_passage = batch["passage"].is_valid().to_numpy(zero_copy_only=False)
+            lots, visits = batch["lot"].to_numpy(), batch["visits"].to_numpy(zero_copy_only=False)
+            for at, size in zip(*runs(changes(is_passage, lots * ~is_passage, visits))):
+                rows = batch["passage" if is_passage[at] else "excerpt"][at : at + size]
+                role = None if is_passage[at] else (lots[at], visits[at])
+                yield role, pa.RecordBatch.from_struct_array(rows)
+
+    host_lot, hosts = None, []
+    for role, alike in groupby(parts(), lambda part: part[0]):
+        rows = (batch for _, batch in alike)
+        if role is None:
+            yield from rows
+        elif not role[1]:
+            host_lot, hosts = role[0], list(rows)
+        elif role[0] == host_lot:
+            for visitors in sliced(rows, _VISITORS_AT_ONCE):
+                met = pa.Table.from_batches([*hosts, visitors])
+                met = _in_order(met.set_column(0, "meeting", pa.repeat(host_lot, len(met))))
+                visiting = met["lot"].to_numpy() != hosts[0]["lot"][0].as_py()
+                yield from find_passages(met, visiting, rules)[0].to_batches()
+
+
+def _cut(block: Block, passages: pa.Table) -> pa.Table:
+    """Cut out a block's passages, and list those that lie within no other."""
     texts, words = block.texts, Words.of(block.texts)
-    found = set(_passages(block, words, sources, rules))
-    table = np.array(sorted(found), np.int64).reshape(-1, len(_PASSAGE)).T
+    table = np.array([passages[name].to_numpy() for name in PASSAGE], np.int64)
+    table = table[:, np.lexsort([*table[:1:-1], -table[1], table[0]])]
+    table = table[:, changes(np.maximum.accumulate(table[1]))]
     starts, ends = texts.union(table[0], table[1])
     cut_words = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
     rows = texts.rows_at(table[0])
@@ -121,148 +174,5 @@ def _align_and_cut(block: Block, sources: pa.Table, rules: PassageRules) -> pa.T
         ends,
         n_words=np.diff(words.bounds),
         n_removed=np.bincount(texts.rows_at(starts), cut_words, len(texts)).astype(np.int64),
-        passages=lists_of(rows, len(texts), **dict(zip(_PASSAGE, table))),
+        passages=lists_of(rows, len(texts), **dict(zip(PASSAGE, table))),
     )
-
-
-def _passages(
-    block: Block, words: Words, sources: pa.Table, rules: PassageRules
-) -> Iterator[tuple]:
-    """The passages of a block, as the fields of a passage with bytes counted in the block."""
-    shingles = Shingles.of(words, rules)
-    *_, identities = shingles.surroundings(words, rules)
-    order = np.argsort(identities)
-    identities = identities[order]
-    covered = [bytearray(size) for size in np.diff(words.bounds).tolist()]
-    sources = sources.sort_by([("source_id", "ascending"), ("text", "ascending")])
-    for batch in sliced(sources.to_batches(), BLOCK_BYTES):
-        texts, ids = Texts.of(batch["text"]), batch["source_id"].to_numpy()
-        theirs = Words.of(texts)
-        identity, *fields = (column.to_numpy() for column in batch["pins"].flatten().flatten())
-        numbers = np.repeat(np.arange(len(ids)), batch["pins"].value_lengths().to_numpy())
-        # A pin holds wherever a later document of the block has the same surroundings.
-        low, high = (np.searchsorted(identities, identity, side) for side in ("left", "right"))
-        at = order[ranges(low, high - low)]
-        numbers, *fields = (np.repeat(column, high - low) for column in (numbers, *fields))
-        rows = shingles.rows[at]
-        table = np.array([numbers, rows, shingles.places[at] - words.bounds[rows], *fields])
-        table = table[:, ids[numbers] < block.ids[rows]]
-        table = table[:, np.lexsort(table[::-1])]
-        for first, size in zip(*runs(changes(*table[:2]))):
-            number, row = table[:2, first]
-            pins = list(map(_Pin, *table[2:, first : first + size].tolist()))
-            own, source = _Text.of(words, row), _Text.of(theirs, number)
-            found = _between(own, source, pins, covered[row], rules)
-            for start, stop, their_start, their_stop, edits in found:
-                yield (
-                    own.starts[start],
-                    own.ends[stop - 1],
-                    stop - start,
-                    edits,
-                    ids[number],
-                    source.starts[their_start] - texts.bounds[number],
-                    source.ends[their_stop - 1] - texts.bounds[number],
-                )
-
-
-def _between(
-    own: _Text, source: _Text, pins: list[_Pin], covered: bytearray, rules: PassageRules
-) -> list[tuple[int, int, int, int, int]]:
-    """Passages for the pins whose stretch is not ``covered`` yet, which are then marked there."""
-    size, found = rules.seed_words, []
-
-    def is_open(pin: _Pin) -> bool:
-        first, last = sorted((pin.place, pin.place + pin.span))
-        return covered.find(0, first, last + size) >= 0
-
-    def keep(passages: Iterator[tuple]) -> None:
-        for start, stop, *rest in passages:
-            covered[start:stop] = b"\1" * (stop - start)
-            found.append((start, stop, *rest))
-
-    matches, corners, reached = [], [], 0
-    for at, their_at, *_ in filter(is_open, pins):
-        if at < reached:
-            continue
-        length = _agreeing(own.words[at:], source.words[their_at:])
-        if length >= size:
-            last, their_last = at + length - size, their_at + length - size
-            weight = own.ends[at + length - 1] - own.starts[at]
-            theirs = source.starts[their_at], source.starts[their_last]
-            matches.append(Match(own.starts[at], own.starts[last], *theirs, weight))
-            corners.append([(at, their_at), (last, their_last)])
-            reached = last + 1
-    for members in _unbroken_chains(matches, rules):
-        path = [corner for member in members for corner in corners[member]]
-        if covered.find(0, path[0][0], path[-1][0] + size) >= 0:
-            keep(_aligned(own.words, source.words, path, rules))
-    for pin in filter(is_open, pins):
-        keep(_around(own.words, source.words, pin, rules))
-    return found
-
-
-def _agreeing(words: Sequence[int], others: Sequence[int]) -> int:
-    differences = (at for at, (word, other) in enumerate(zip(words, others)) if word != other)
-    return next(differences, min(len(words), len(others)))
-
-
-def _outwards(
-    words: Sequence[int], others: Sequence[int], rules: PassageRules
-) -> tuple[int, int, int]:
-    edit_cost = 1 / max(1 - rules.min_similarity, 1e-6)
-    return extend(words, others, edit_cost, drop=EDITS_IN_A_ROW * edit_cost)
-
-
-def _around(
-    words: Sequence[int], others: Sequence[int], pin: _Pin, rules: PassageRules
-) -> Iterator[tuple[int, int, int, int, int]]:
-    """The passage in which a pin was found, extended; none in another text of the source's id.
-
-    Extension alone stops short of edits near an end, and could leave too few words.
-    """
-
-    def side(own: Sequence[int], theirs: Sequence[int], length: int) -> tuple[int, int, int] | None:
-        edits = their_length = 0
-        if length:
-            ends = [n for n, word in enumerate(theirs[: rules.reach], 1) if word == own[length - 1]]
-            if not ends:
-                return None
-            edits, their_length = min((edit_distance(own[:length], theirs[:n]), n) for n in ends)
-        more, their_more, more_edits = _outwards(own[length:], theirs[their_length:], rules)
-        return length + more, their_length + their_more, edits + more_edits
-
-    start, their_start = pin.place, pin.source_place
-    stop, their_stop = start + rules.seed_words, their_start + rules.seed_words
-    if words[start:stop] != others[their_start:their_stop]:
-        return
-    before = side(words[:start][::-1], others[:their_start][::-1], pin.back)
-    after = side(words[stop:], others[their_stop:], pin.on)
-    if before and after:
-        (back, their_back, edits), (on, their_on, more_edits) = before, after
-        length, edits = back + rules.seed_words + on, edits + more_edits
-        if length >= rules.min_words and rules.allows(length, edits):
-            yield start - back, stop + on, their_start - their_back, their_stop + their_on, edits
-
-
-def _aligned(
-    words: Sequence[int], others: Sequence[int], pins: list[tuple[int, int]], rules: PassageRules
-) -> Iterator[tuple[int, int, int, int, int]]:
-    """The stretches of both word lists that pass as a passage, with the edits between them."""
-    gaps = [edit_distance(words[a:b], others[c:d]) for (a, c), (b, d) in pairwise(pins)]
-    edits_before = [0, *accumulate(gaps)]
-    outwards = partial(_outwards, rules=rules)
-    pending = [(0, len(gaps))]
-    while pending:
-        low, high = pending.pop()
-        (start, their_start), (stop, their_stop) = pins[low], pins[high]
-        back, their_back, edits = outwards(words[:start][::-1], others[:their_start][::-1])
-        on, their_on, more_edits = outwards(words[stop:], others[their_stop:])
-        edits += more_edits + edits_before[high] - edits_before[low]
-        length = stop + on - (start - back)
-        if length < rules.min_words:
-            continue
-        if rules.allows(length, edits):
-            yield start - back, stop + on, their_start - their_back, their_stop + their_on, edits
-        elif low < high:
-            worst = max(range(low, high), key=gaps.__getitem__)
-            pending += [(low, worst), (worst + 1, high)]

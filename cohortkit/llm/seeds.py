@@ -1,27 +1,25 @@
-"""Find, for every shingle of a text, an earlier text that holds it inside a similar passage.
+"""Bring all texts that share a seed into one task. Every shingle of a few words is a seed.
 
-Every shingle is counted. Neighbouring shingles with the very same holders form a stretch, and a
-passage through one of them extends over all, so the first stands for the stretch as its *seed*.
-The holders of a seed meet in one task, each with the words around it. There each tries one earlier
-holder after the other, until the two share a passage or none is left.
+1. Each block sends a short hash of each slightly shorter run of words, and learns which may occur
+   elsewhere. Where those lie too thinly, as around most stock phrases, there can be no passage.
+2. The seeds of the other places are sent with their number of holders and a *home*: a hash of the
+   part of a document that holds them. The least of these becomes the seed's home for all holders.
+3. Neighbouring seeds mostly have the same holders and so the same home. They travel there as one
+   *excerpt*, with enough words around it to align any passage through them.
 
-Identical surroundings are compared once, and holders that share too few word pairs to be similar
-are not aligned. The work for a seed that lies in no passage still grows with the square of its
-holders, so those of a crowded seed are dealt into lots, and every two lots meet in their own task.
+The holders of a very common seed are dealt into *lots*, so that no task has to hold them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortkit.llm.alignment import PassageRules, passages_through
+from cohortkit.llm.alignment import PassageRules, possible_spans
 from cohortkit.llm.arrays import (
     Words,
     changes,
@@ -30,292 +28,188 @@ from cohortkit.llm.arrays import (
     mix,
     ranges,
     runs,
+    squeezed,
     window_minima,
 )
-from cohortkit.llm.blocks import Block, Blocks
+from cohortkit.llm.blocks import Block, Blocks, shortened
+from cohortkit.llm.packets import PACKETS, Post, memo, received, with_memos
 
 LOT_SIZE = 16_384
-PIN = ("identity", "source_place", "span", "back", "on")
+# ``start`` counts bytes in the block and ``offset`` in the document; seeds count words.
+EXCERPTS = (
+    "meeting bigint, lot bigint, lots bigint, block bigint, doc_id bigint, start bigint, "
+    "offset bigint, first_seed bigint, last_seed bigint, words bigint, text binary"
+)
 
-# ``before`` tells which shingle precedes all occurrences, and is 0 if no single one does.
-_TALLY = np.dtype([("key", "<u4"), ("before", "<u4"), ("count", "<u4")])
-_PACKETS = "block bigint, bucket bigint, entries binary"
-_OFFER = ("block", "source_id", *PIN, "source_span", "is_copy")
-_SEED_BUCKETS_PER_BLOCK = 4
-# Most seeds are settled by their first few holders, which spares indexing the others.
-_TRIED_UNINDEXED = 4
-_PAIRS_LISTED, _PAIRS_ALIGNED = 1 << 20, 2048
+_HOME_WORDS = 512
+_LONGEST_EXCERPT = 4 * _HOME_WORDS
+_GLIMPSE = np.dtype([("key", "<u4")])
+_GLIMPSED_BITS = np.uint64(0xFFFFFFFF_0FFFFFFF)
+_TALLY = np.dtype([("key", "<u4"), ("home", "<u4"), ("count", "<u4"), ("shared", "?")])
+# An answer names its question by its number among those of the block, which compresses well.
+_MATCH = np.dtype([("number", "<u4")])
+_ADDRESS = np.dtype([("number", "<u4"), ("home", "<u4"), ("lots", "<u4")])
 
 
-@dataclass(frozen=True)
-class Shingles:
-    """All shingles of a block: text, first word and hash.
+def seed_excerpts(blocks: Blocks, rules: PassageRules, lot_size: int = LOT_SIZE) -> DataFrame:
+    """Excerpts around all seeds that several documents hold.
 
-    One that repeats at once, as in "la la la la la la", has copies ``behind`` and ``ahead`` of it.
+    All excerpts of a seed have the same ``meeting`` but for their ``lot``, which is added to it.
     """
+    post, router = blocks.post, _Router(rules, blocks.post, blocks.count, lot_size)
 
-    rows: np.ndarray
-    places: np.ndarray
+    def answered(
+        packets: DataFrame, asked: np.dtype, answer: Callable, entry: np.dtype
+    ) -> DataFrame:
+        by_bucket = post.delivered(packets, asked).groupBy("block")
+        return post.delivered(by_bucket.applyInArrow(lambda own: answer(own), PACKETS), entry)
+
+    by_block = blocks.rows.groupBy("block")
+    glimpses = by_block.applyInArrow(lambda rows: router.glimpses(Block.of(rows)), PACKETS)
+    matched = answered(glimpses, _GLIMPSE, router.matched, _MATCH)
+    tallies = blocks.beside(matched, router.tallies, PACKETS)
+    addresses = answered(tallies, _TALLY, router.addresses, _ADDRESS)
+    return blocks.beside(addresses, router.excerpts, EXCERPTS)
+
+
+@dataclass(frozen=True)
+class _Seeds:
+    """The seeds of a block that may lie in a passage: first word, hash, text, and span of words."""
+
+    words: Words
+    at: np.ndarray
     keys: np.ndarray
-    behind: np.ndarray
-    ahead: np.ndarray
-
-    @classmethod
-    def of(cls, words: Words, rules: PassageRules) -> Shingles:
-        rows, keys = words.rows(), gram_hashes(words.hashes, rules.seed_words)
-        places = np.flatnonzero(rows[: len(keys)] == rows[len(rows) - len(keys) :])
-        rows, keys = rows[places], mix(keys[places])
-        _, sizes = runs(changes(keys, rows))
-        behind = ranges(0, sizes)
-        return cls(rows, places, keys, behind, np.repeat(sizes, sizes) - 1 - behind)
-
-    def surroundings(self, words: Words, rules: PassageRules) -> tuple[np.ndarray, ...]:
-        """Word codes with zeros between texts, where each shingle's part begins, and its hash."""
-        codes = np.zeros(len(words.hashes) + rules.reach * len(words.bounds) + rules.width, "<u4")
-        slots = np.arange(len(words.hashes)) + rules.reach * (words.rows() + 1)
-        codes[slots] = np.maximum(words.hashes >> 32, 2)
-        begins = self.places + rules.reach * self.rows
-        hashes = gram_hashes(mix(codes), rules.width)[begins] + mix(self.ahead << 32 | self.behind)
-        return codes, begins, hashes.view(np.int64)
-
-
-def find_pins(blocks: Blocks, rules: PassageRules, lot_size: int = LOT_SIZE) -> DataFrame:
-    """Per ``block``, the seeds that lie in a passage of the earlier document ``source_id``.
-
-    ``identity`` hashes the seed's surroundings, and ``source_place`` is its word in the source.
-    Its stretch has ``span`` more shingles, before it if negative. The passage has ``back`` words
-    before the seed and ``on`` after it.
-    """
-    buckets, texts = blocks.count, blocks.rows.groupBy("block")
-    tallies = texts.applyInArrow(lambda rows: _offer(Block.of(rows), rules, buckets), _PACKETS)
-    totals = tallies.groupBy("bucket").applyInArrow(_totals, _PACKETS)
-    seeds = texts.cogroup(totals.groupBy("block")).applyInArrow(
-        lambda rows, own: _seeds(Block.of(rows), own, rules, buckets, lot_size), _PACKETS
-    )
-    schema = ", ".join(f"{name} bigint" for name in _OFFER)
-    offers = seeds.groupBy("bucket").applyInArrow(lambda packets: _pins(packets, rules), schema)
-    # Each lot offers a crowded seed a source; it takes the one that a single search tries first.
-    choice = F.struct(-F.abs("source_span"), "source_id", "source_place", "back", "on")
-    chosen = offers.groupBy("block", "identity", "span", "is_copy").agg(F.min(choice).alias("pin"))
-    return chosen.select("*", "pin.*").select("block", "source_id", *PIN)
-
-
-def _summed(tallies: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, one tally for each, and which of them each given one went to."""
-    order = np.argsort(keys)
-    firsts, sizes = runs(changes(keys[order]))
-    before, sums = tallies["before"][order], np.empty(len(firsts), _TALLY)
-    least = np.minimum.reduceat(before, firsts)
-    sums["key"] = distinct = keys[order[firsts]]
-    sums["before"] = least * (least == np.maximum.reduceat(before, firsts))
-    sums["count"] = np.add.reduceat(tallies["count"][order], firsts)
-    which = np.empty(len(keys), np.int64)
-    which[order] = np.repeat(np.arange(len(firsts)), sizes)
-    return distinct, sums, which
-
-
-def _tallied(shingles: Shingles, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys are shortened to a bucket and 32 bits; two that collide merely make needless seeds."""
-    keys = (shingles.keys >> 32) % np.uint64(buckets) << 32 | shingles.keys & np.uint64(0xFFFFFFFF)
-    tallies = np.ones(len(keys), _TALLY)
-    tallies["before"] = np.roll(keys, 1) * ~changes(shingles.rows)
-    return _summed(tallies, keys)
-
-
-def _offer(block: Block, rules: PassageRules, buckets: int) -> pa.Table:
-    keys, tallies, _ = _tallied(Shingles.of(Words.of(block.texts), rules), buckets)
-    bucket, packets = _pack(tallies, keys >> 32, "F")
-    number = np.full(len(bucket), block.number)
-    return pa.table({"block": number, "bucket": bucket, "entries": packets})
-
-
-def _totals(offers: pa.Table) -> pa.Table:
-    """Tell each block the tallies of those of its shingles that other blocks hold too."""
-    tallies, senders = _unpack(offers, "block", _TALLY, "F")
-    _, sums, which = _summed(tallies, tallies["key"])
-    shared = np.bincount(which)[which] > 1
-    block, packets = _pack(sums[which[shared]], senders[shared], "F")
-    bucket = np.full(len(block), offers["bucket"][0].as_py())
-    return pa.table({"block": block, "bucket": bucket, "entries": packets})
-
-
-def _seed_type(rules: PassageRules) -> np.dtype:
-    """``doc_id`` and ``last_id`` are the first and last in a block with these surroundings."""
-    numbers = [(name, "<i8") for name in ("key", "identity", "doc_id", "last_id", "place", "span")]
-    return np.dtype([*numbers, ("around", "<u4", (rules.width,))])
-
-
-def _stretches(
-    block: Block, words: Words, own: Shingles, totals: pa.Table, rules: PassageRules, buckets: int
-) -> tuple[np.ndarray, ...]:
-    """For each stretch that other documents hold: its seed, key, span and count in the corpus."""
-    keys, tallies, which = _tallied(own, buckets)
-    sums, bucket = _unpack(totals, "bucket", _TALLY, "F")
-    _, answered = find_sorted(keys, bucket.astype(np.uint64) << 32 | sums["key"])
-    tallies[answered] = sums
-    ids, holder, shared = block.ids[own.rows], np.empty(len(keys), int), np.zeros(len(keys), bool)
-    holder[which] = ids
-    shared[answered] = shared[which[holder[which] != ids]] = True
-    shared, counts = shared[which], tallies["count"][which]
-
-    # Runs of one word differ in length, so they are laid start to start and also end to end.
-    least, most = (window_minima(h, rules.seed_words) for h in (words.hashes, ~words.hashes))
-    in_run = (least == ~most)[own.places]
-    firsts, sizes = runs((tallies["before"][which] == 0) | changes(counts, in_run))
-    plain = shared[firsts] & ~in_run[firsts]
-    starts = np.flatnonzero(shared & in_run & (own.behind % rules.min_words == 0))
-    ends = np.flatnonzero(shared & in_run & (own.ahead == 0))
-    at = np.concatenate([firsts[plain], starts, ends])
-    keys = np.concatenate([own.keys[firsts[plain]], own.keys[starts], ~own.keys[ends]])
-    spans = np.concatenate([sizes[plain] - 1, own.ahead[starts], -own.behind[ends]])
-    return at, keys, spans, counts[at].astype(np.int64)
-
-
-def _seeds(
-    block: Block, totals: pa.Table, rules: PassageRules, buckets: int, lot_size: int
-) -> pa.Table:
-    """A block's distinct seeds with their surroundings, once for each lot that they must meet."""
-    words = Words.of(block.texts)
-    own = Shingles.of(words, rules)
-    at, keys, spans, counts = _stretches(block, words, own, totals, rules, buckets)
-    codes, begins, identities = own.surroundings(words, rules)
-    order = np.lexsort((at, identities[at], keys))
-    firsts, sizes = runs(changes(keys[order], identities[at[order]]))
-    first, last = order[firsts], order[firsts + sizes - 1]
-
-    lots = counts[first] // lot_size + 1
-    lot, other = np.repeat((identities[at[first]] >> 32) % lots, lots), ranges(0, lots)
-    first, last = np.repeat(first, lots), np.repeat(last, lots)
-    keys = keys[first] + mix(np.minimum(lot, other) << 32 | np.maximum(lot, other))
-    targets = keys % np.uint64(buckets * _SEED_BUCKETS_PER_BLOCK)
-    order = np.lexsort((keys, targets))
-    seeds, shingle = np.empty(len(order), _seed_type(rules)), at[first[order]]
-    seeds["key"], seeds["identity"] = keys[order].view(np.int64), identities[shingle]
-    seeds["doc_id"] = block.ids[own.rows[shingle]]
-    seeds["last_id"] = block.ids[own.rows[at[last[order]]]]
-    seeds["place"] = own.places[shingle] - words.bounds[own.rows[shingle]]
-    seeds["span"] = spans[first[order]]
-    seeds["around"] = sliding_window_view(codes, rules.width)[begins[shingle]]
-    bucket, packets = _pack(seeds, targets[order], "C")
-    number = np.full(len(bucket), block.number)
-    return pa.table({"block": number, "bucket": bucket, "entries": packets})
-
-
-def _pins(packets: pa.Table, rules: PassageRules) -> pa.Table:
-    """Search a source for the first holder of some surroundings; it is the source of the others."""
-    seeds, senders = _unpack(packets, "block", _seed_type(rules), "C")
-    order = np.lexsort((seeds["place"], seeds["doc_id"], seeds["identity"], seeds["key"]))
-    firsts, sizes = runs(changes(seeds["key"][order], seeds["identity"][order]))
-    originals = np.repeat(order[firsts], sizes)
-    search = _Search(seeds, rules)
-    later = search.is_long[order] & (seeds["last_id"][order] > seeds["doc_id"][originals])
-    sides = (seeds["around"][:, : rules.reach], seeds["around"][:, -rules.reach :])
-    lengths = (np.count_nonzero(side, axis=1)[order[later]] for side in sides)
-    copies = [order[later], originals[later], *lengths]
-    own, source, back, on = np.concatenate([copies, search.among(order[firsts])], axis=1)
-    pin = (seeds["identity"][own], seeds["place"][source], seeds["span"][own], back, on)
-    is_copy = (seeds["identity"][own] == seeds["identity"][source]).astype(np.int64)
-    columns = [senders[own], seeds["doc_id"][source], *pin, seeds["span"][source], is_copy]
-    return pa.table(columns, list(_OFFER))
-
-
-class _Search:
-    """Gives each seed the first earlier holder with which it shares a passage."""
-
-    def __init__(self, seeds: np.ndarray, rules: PassageRules):
-        self.seeds, self.rules = seeds, rules
-        self.is_long = np.count_nonzero(seeds["around"], axis=1) >= rules.min_words
-        self.pending = self.is_long.copy()
-        self.found = [np.zeros((4, 0), np.int64)]
-
-    def among(self, members: np.ndarray) -> np.ndarray:
-        """Seed, source, and words back and on, as rows. Of runs, the longest is tried first."""
-        keys, ids, places, spans = (self.seeds[n] for n in ("key", "doc_id", "place", "span"))
-        members = members[np.lexsort([c[members] for c in (places, ids, -abs(spans), keys)])]
-        firsts, sizes = runs(changes(keys[members]))
-        tries = np.repeat(sizes.clip(max=_TRIED_UNINDEXED), sizes)
-        self._try(np.repeat(members, tries), members[ranges(np.repeat(firsts, sizes), tries)])
-
-        listed, count, large = [], 0, sizes > _TRIED_UNINDEXED
-        for first, size in zip(firsts[large], sizes[large]):
-            for own, sources in self._similar(members[first : first + size]):
-                listed.append([np.full(len(sources), own), sources])
-                if (count := count + len(sources)) >= _PAIRS_LISTED:
-                    self._try(*np.concatenate(listed, axis=1))
-                    listed, count = [], 0
-        if listed:
-            self._try(*np.concatenate(listed, axis=1))
-        return np.concatenate(self.found, axis=1)
-
-    def _try(self, own: np.ndarray, sources: np.ndarray) -> None:
-        """Align each seed with its sources in order, ever more at once, while it is pending."""
-        around, ids = self.seeds["around"], self.seeds["doc_id"]
-        earlier = ids[sources] < ids[own]
-        own, sources = own[earlier], sources[earlier]
-        turns, tried = ranges(0, runs(changes(own))[1]), 0
-        while tried <= turns.max(initial=-1):
-            due = np.flatnonzero((turns >= tried) & (turns <= 4 * tried) & self.pending[own])
-            for start in range(0, len(due), _PAIRS_ALIGNED):
-                part = due[start : start + _PAIRS_ALIGNED]
-                one, other = own[part], sources[part]
-                passes, back, on = passages_through(around[one], around[other], self.rules)
-                hits = np.array([one, other, back, on])[:, passes & self.pending[one]]
-                self.found.append(hits[:, changes(hits[0])])
-                self.pending[hits[0]] = False
-            tried = 4 * tried + 1
-
-    def _similar(self, holders: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each pending holder of one seed, with the untried ones that share enough word pairs."""
-        ids = self.seeds["doc_id"][holders]
-        by_id = np.argsort(ids, kind="stable")
-        asks = (self.pending[holders] & (ids > ids[_TRIED_UNINDEXED:].min()))[by_id]
-        if not asks.any():
-            return
-        rows, pairs = _word_pairs(self.seeds["around"][holders[by_id]], self.rules)
-        order = np.argsort(pairs, kind="stable")
-        firsts, sizes = runs(changes(pairs[order]))
-        index, begins, earlier = rows[order], np.empty_like(order), np.empty_like(order)
-        begins[order], earlier[order] = np.repeat(firsts, sizes), ranges(0, sizes)
-        rows, begins, earlier = (column[earlier > 0] for column in (rows, begins, earlier))
-        bounds = np.searchsorted(rows, np.arange(len(holders) + 1))
-        needed = self.rules.shared_pairs
-        for row in np.flatnonzero(asks & (np.diff(bounds) >= needed)):
-            begin, size = (column[bounds[row] : bounds[row + 1]] for column in (begins, earlier))
-            # Pairs that most holders have are granted to all, which lets more through, never fewer.
-            rare = 2 * size <= row
-            shared = np.bincount(index[ranges(begin[rare], size[rare])], minlength=row)
-            similar = by_id[:row][shared >= needed - np.count_nonzero(~rare)]
-            if len(similar):
-                yield holders[by_id[row]], holders[np.sort(similar[similar >= _TRIED_UNINDEXED])]
-
-
-def _word_pairs(around: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of all neighbouring words, told apart by side of the seed and by repetition."""
-    pairs = around[:, :-1].astype(np.uint64) << 32 | around[:, 1:]
-    pairs[:, : rules.reach] = ~pairs[:, : rules.reach]
-    pairs *= (around[:, :-1] > 0) & (around[:, 1:] > 0)
-    pairs.sort(axis=1)
-    rows, pairs = np.nonzero(pairs)[0], pairs[pairs > 0]
-    return rows, pairs + mix(ranges(0, runs(changes(pairs, rows))[1]))
-
-
-def _pack(entries: np.ndarray, targets: np.ndarray, layout: str) -> tuple[np.ndarray, pa.Array]:
-    """One packet per target, entry by entry ("C") or with like bytes of all together ("F")."""
-    firsts, sizes = runs(changes(targets))
-    table = entries.view(np.uint8).reshape(-1, entries.itemsize)
-    packets = (table[at : at + size].tobytes(layout) for at, size in zip(firsts, sizes))
-    return targets[firsts].astype(np.int64), pa.array(packets, pa.binary(), size=len(firsts))
-
-
-def _unpack(
-    packets: pa.Table, label: str, entry: np.dtype, layout: str
-) -> tuple[np.ndarray, np.ndarray]:
-    """All entries of the packets, each with its packet's value of the label column."""
-    parts = [
-        np.frombuffer(packet.as_buffer(), np.uint8).reshape(-1, entry.itemsize, order=layout)
-        for packet in packets["entries"]
-    ]
-    sizes = np.array([len(part) for part in parts], np.int64)
-    table = np.empty((sizes.sum(), entry.itemsize), np.uint8)
-    np.concatenate(parts or [table], out=table)
-    return table.reshape(-1).view(entry), np.repeat(packets[label].to_numpy(), sizes)
+    rows: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+
+    def places(self) -> np.ndarray:
+        """Each seed's first word, counted within its text."""
+        return self.at - self.words.bounds[self.rows]
+
+
+@dataclass(frozen=True)
+class _Router:
+    """What blocks and buckets do in turn. Keys that collide merely cause a needless excerpt."""
+
+    rules: PassageRules
+    post: Post
+    buckets: int
+    lot_size: int
+
+    def _glimpsed(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run of words begins, and its bucket and short hash."""
+        width = self.rules.sure_words
+        at = ranges(words.bounds[:-1], (np.diff(words.bounds) - width + 1).clip(min=0))
+        return at, shortened(~gram_hashes(words.hashes, width)[at], self.buckets) & _GLIMPSED_BITS
+
+    def _shared(self, words: Words, matched: pa.Table) -> np.ndarray:
+        """At which words a run begins that this block or another holds once more."""
+        at, keys = self._glimpsed(words)
+        order = np.argsort(keys)
+        firsts, sizes = runs(changes(keys := keys[order]))
+        repeats, shared = sizes > 1, np.zeros(len(words.hashes), bool)
+        repeats[_answers(matched, _MATCH, keys[firsts])[0]] = True
+        shared[at[order[np.repeat(repeats, sizes)]]] = True
+        return shared
+
+    def _seeds(self, words: Words, shared: np.ndarray) -> _Seeds:
+        rules = self.rules
+        begins, ends = possible_spans(np.flatnonzero(shared), rules.sure_words, words.bounds, rules)
+        at = ranges(begins, (ends - begins - rules.seed_words + 1).clip(min=0))
+        at = at[window_minima(shared, rules.seed_words - rules.sure_words + 1)[at]]
+        keys = shortened(gram_hashes(words.hashes, rules.seed_words)[at], self.buckets)
+        rows, spans = (np.searchsorted(edges, at, "right") - 1 for edges in (words.bounds, begins))
+        return _Seeds(words, at, keys, rows, begins[spans], ends[spans])
+
+    def glimpses(self, block: Block) -> pa.Table:
+        keys = np.sort(self._glimpsed(Words.of(block.texts))[1])
+        keys = keys[changes(keys)]
+        return self.post.send(block.number, keys >> 32, keys.astype("<u4").view(_GLIMPSE))
+
+    def matched(self, packets: pa.Table) -> pa.Table:
+        """Return to each block those of its glimpses that another has sent too."""
+        entries, senders = received(packets, _GLIMPSE)
+        by_key = np.sort(entries["key"].astype(np.int64) << 32 | np.arange(len(entries)))
+        _, sizes = runs(changes(by_key >> 32))
+        repeated = by_key[np.repeat(sizes > 1, sizes)] & 0xFFFFFFFF
+        return self._reply(packets, senders, repeated, _MATCH)
+
+    def _reply(
+        self, packets: pa.Table, senders: np.ndarray, at: np.ndarray, entry: np.dtype, *values
+    ) -> pa.Table:
+        """Answer some of the entries that a bucket has received."""
+        order = np.argsort(senders[at] << 32 | at)
+        numbers = ranges(0, runs(changes(senders))[1])[at]
+        answers = np.rec.fromarrays([column[order] for column in (numbers, *values)], entry)
+        return self.post.send(packets["block"][0].as_py(), senders[at][order], answers)
+
+    def tallies(self, block: Block, matched: pa.Table) -> pa.Table:
+        words = Words.of(block.texts)
+        seeds = self._seeds(words, shared_runs := self._shared(words, matched))
+        order = np.argsort(seeds.keys)
+        keys, ids = seeds.keys[order], block.ids[seeds.rows[order]]
+        firsts, sizes = runs(changes(keys))
+        homes = mix(mix(ids) + (seeds.places()[order] // _HOME_WORDS + 1).astype(np.uint64)) >> 32
+        shared = np.minimum.reduceat(ids, firsts) < np.maximum.reduceat(ids, firsts)
+        columns = [keys[firsts], np.minimum.reduceat(homes, firsts), sizes, shared]
+        sent = self.post.send(block.number, keys[firsts] >> 32, np.rec.fromarrays(columns, _TALLY))
+        return with_memos(sent, memo(block.number, np.packbits(shared_runs).tobytes()))
+
+    def addresses(self, packets: pa.Table) -> pa.Table:
+        """Tell each block the home and lots of those of its seeds that several documents hold."""
+        tallies, senders = received(packets, _TALLY)
+        order = np.argsort(tallies["key"])
+        firsts, sizes = runs(changes(tallies["key"][order]))
+        homes = np.minimum.reduceat(tallies["home"][order], firsts)
+        lots = -(-np.add.reduceat(tallies["count"][order], firsts, dtype=np.int64) // self.lot_size)
+        shared = (sizes > 1) | tallies["shared"][order[firsts]]
+        values = (np.repeat(column[shared], sizes[shared]) for column in (homes, lots))
+        replies = self._reply(packets, senders, order[np.repeat(shared, sizes)], _ADDRESS, *values)
+        return with_memos(replies, packets)
+
+    def excerpts(self, block: Block, packets: pa.Table) -> pa.Table:
+        rules, (remembered,) = self.rules, packets["memo"].drop_null().to_pylist()
+        shared_runs = np.unpackbits(np.frombuffer(remembered, np.uint8)).view(bool)
+        seeds = self._seeds(Words.of(block.texts), shared_runs)
+        keys, asked = np.unique(seeds.keys, return_inverse=True)
+        answered, addresses = _answers(packets, _ADDRESS, keys)
+        shared, found = find_sorted(answered, asked)
+        homes = addresses["home"][found].astype(np.uint64) << 32 | addresses["lots"][found]
+        order = np.argsort(homes, kind="stable")
+        homes, sent = homes[order], np.flatnonzero(shared)[order]
+        opens = changes(homes, seeds.begins[sent], seeds.places()[sent] // _LONGEST_EXCERPT)
+        opens[1:] |= np.diff(seeds.at[sent]) > rules.width
+        firsts, sizes = runs(opens)
+        homes, first, last = homes[firsts], sent[firsts], sent[firsts + sizes - 1]
+
+        begin = np.maximum(seeds.at[first] - rules.reach, seeds.begins[first])
+        end = np.minimum(seeds.at[last] + rules.seed_words + rules.reach, seeds.ends[last])
+        rows, starts, ends = seeds.rows[first], seeds.words.starts[begin], seeds.words.ends[end - 1]
+        lots = homes & np.uint64(0xFFFFFFFF)
+        lot = mix(mix(block.ids[rows]) ^ seeds.places()[first].astype(np.uint64)) % lots
+        return pa.table(
+            {
+                "meeting": (mix(homes) + lot).view(np.int64),
+                "lot": lot.view(np.int64),
+                "lots": lots.view(np.int64),
+                "block": np.full(len(rows), block.number),
+                "doc_id": block.ids[rows],
+                "start": starts,
+                "offset": starts - block.texts.bounds[rows],
+                "first_seed": seeds.at[first] - begin,
+                "last_seed": seeds.at[last] - begin,
+                "words": end - begin,
+                "text": squeezed(block.texts.data[a:b] for a, b in zip(starts, ends)),
+            }
+        )
+
+
+def _answers(packets: pa.Table, entry: np.dtype, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted keys that a block has sent got an answer, and those answers."""
+    entries, buckets = received(packets, entry)
+    firsts, sizes = runs(changes(buckets))
+    starts = np.searchsorted(keys, buckets[firsts].astype(np.uint64) << 32)
+    answered = np.repeat(starts, sizes) + entries["number"]
+    order = np.argsort(answered, kind="stable")
+    return answered[order], entries[order]

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortkit.llm import burrows_wheeler, reports
+from cohortkit.llm import burrows_wheeler, packets, reports
 from cohortkit.llm.exact_repeats import find_exact_repeats, remove_exact_repeats
 from tests.llm import samples
 
@@ -60,6 +60,15 @@ def test_dense_repeats_across_many_blocks(spark, length, crowded):
     assert samples.tuples(found) == brute_force(rows, length)
 
 
+def test_keys_that_travel_in_several_hops_find_the_same_repeats(spark, monkeypatch):
+    monkeypatch.setattr(packets, "MOST_PACKETS", 3)
+    rng = random.Random(2)
+    lines = [samples.prose(rng, 12) for _ in range(60)]
+    rows = [(i, " ".join(rng.choices(lines, k=3))) for i in range(50)]
+    found = find_exact_repeats(samples.documents(spark, rows), block_bytes=1000)
+    assert samples.tuples(found) == brute_force(rows, 50)
+
+
 def test_a_line_in_every_document_and_endless_runs(spark):
     rng = random.Random(1)
     line = samples.prose(rng, 14)

@@ -3,11 +3,12 @@ import re
 from itertools import combinations, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortkit.llm import reports
+from cohortkit.llm import packets, passages, reports
 from cohortkit.llm.alignment import (
     Match,
     PassageRules,
@@ -15,7 +16,10 @@ from cohortkit.llm.alignment import (
     edit_distance,
     extend,
     passages_through,
+    possible_ends,
+    possible_spans,
 )
+from cohortkit.llm.arrays import squeezed
 from cohortkit.llm.fuzzy_repeats import find_fuzzy_repeats, remove_fuzzy_repeats
 from tests.llm import samples
 
@@ -221,3 +225,113 @@ def test_passages_through_a_seed_match_the_full_table(sides, similarity):
     valid = {(a, b) for (a, x), (b, y) in both if a + b >= 6 and rules.allows(a + b + 2, x + y)}
     (passes,), (back,), (on,) = passages_through(row(*sides[:2]), row(*sides[2:]), rules)
     assert (back, on) in valid if passes else not valid
+    cheapest = dict(sorted(ends(sides[0], sides[2]), reverse=True))
+    longest = {edits: length for length, edits in sorted(cheapest.items())}
+    found = possible_ends(sides[0], sides[2], rules)
+    assert {edits: length for length, _, edits in found} == longest
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.integers(0, 45), min_size=1, max_size=3), st.integers(1, 4), st.randoms())
+def test_possible_spans_hold_every_window_with_enough_shared_runs(sizes, width, rng):
+    rules, bounds, density = PassageRules(min_words=20), np.cumsum([0, *sizes]), rng.random() ** 2
+    begins = [at for a, b in pairwise(bounds) for at in range(a, b - width + 1)]
+    shared = np.array([at for at in begins if rng.random() < density], np.int64)
+    spans = list(zip(*possible_spans(shared, width, bounds, rules)))
+    for start, end in (w for a, b in pairwise(bounds) for w in combinations(range(a, b + 1), 2)):
+        kept = np.count_nonzero((shared >= start) & (shared <= end - width))
+        for length in range(20, 60):
+            if max(length, end - start) - width + 1 - kept <= width * rules.most_edits(length):
+                assert any(a <= start and end <= b for a, b in spans)
+
+
+def around_a_line(rng, line, count, words):
+    """Made-up pages that all hold one line; every fifth nearly repeats the words around it."""
+    pages = []
+    for number in range(count):
+        before, after = (rng.choices(words, k=rng.randint(0, 70)) for _ in "ab")
+        if number and number % 5 == 0:
+            every, length = rng.randint(2, 6), rng.randint(5, 70)
+            before, after = (
+                [w if at % every else rng.choice(words) for at, w in enumerate(side[:length])]
+                for side in rng.choice(pages)
+            )
+            after.insert(rng.randint(0, 9), rng.choice(words))
+        pages.append((before, after))
+    return [(len(before), [*before[::-1], *line, *after]) for before, after in pages]
+
+
+def search_one_meeting(pages, line_words):
+    """The pages that hold a passage through the line."""
+    numbers, firsts = np.arange(len(pages)), np.array([first for first, _ in pages])
+    excerpts = {"meeting": 0 * numbers, "start": 0 * numbers, "offset": 0 * numbers}
+    excerpts |= {"block": numbers, "doc_id": numbers}
+    excerpts |= {"first_seed": firsts, "last_seed": firsts + line_words - 5}
+    texts = squeezed(" ".join(words).encode() for _, words in pages)
+    table = pa.table(excerpts | {"text": texts})
+    found, _ = passages.find_passages(table, numbers >= 0, PassageRules())
+    return set(found["block"].to_pylist())
+
+
+@pytest.mark.parametrize("line_words", [5, 20, 35, 42])
+@pytest.mark.parametrize("vocabulary", [400, 50_000])
+def test_the_filter_among_a_lines_holders_loses_none_that_all_pairs_find(line_words, vocabulary):
+    rng, rules = random.Random(line_words), PassageRules()
+    line = [str(10**6 + at) for at in range(line_words)]
+    pages = around_a_line(rng, line, 200, [str(2 + n) for n in range(vocabulary)])
+    padded = ([0] * (95 - first) + [*map(int, words)] + [0] * 195 for first, words in pages)
+    rows = np.array([row[: rules.width] for row in padded], np.uint32)
+    later, earlier = np.tril_indices(len(pages), -1)
+    expected = set(later[passages_through(rows[later], rows[earlier], rules)[0]].tolist())
+    assert expected and expected <= search_one_meeting(pages, line_words)
+
+
+@pytest.mark.parametrize("holders", [1000, 4000])
+def test_the_holders_of_a_common_line_are_not_aligned_all_against_all(monkeypatch, holders):
+    rng, words, tested = random.Random(1), samples.vocabulary(2, 50_000), []
+
+    def counted(own, *others):
+        tested.append(len(own))
+        return passages_through(own, *others)
+
+    monkeypatch.setattr(passages, "passages_through", counted)
+    line = [f"line{at}" for at in range(35)]
+    sides = (rng.choices(words, k=120) for _ in range(holders))
+    pages = [(60, [*own[:60], *line, *own[60:]]) for own in sides]
+    assert search_one_meeting(pages, 35) == set() and sum(tested) < 1.5 * holders
+
+
+def has_passage(words, others):
+    """By the table of edit distances from every start: whether 50 words or more pass at 0.8."""
+    table, columns = np.zeros((len(words), len(others) + 1), np.int16), np.arange(len(others) + 1)
+    for length in range(1, len(words) + 1):
+        differs = words[length - 1 :, None] != others
+        following = table[: len(differs)] + 1
+        following[:, 1:] = np.minimum(following[:, 1:], table[: len(differs), :-1] + differs)
+        table = np.minimum.accumulate(following - columns, axis=1) + columns
+        if length >= 50 and 5 * table.min() <= length:
+            return True
+        if 5 * table.min() > len(words):
+            break
+    return False
+
+
+def test_recall_against_an_aligner_of_all_pairs_that_needs_no_seed(spark, monkeypatch):
+    monkeypatch.setattr(packets, "MOST_PACKETS", 3)
+    rng, texts = random.Random(12), []
+    for number in range(70):
+        words = rng.choices(range(400), k=rng.randint(60, 110))
+        if number > 9:
+            rate, source = rng.uniform(0, 0.3), rng.choice(texts)[rng.randrange(15) :]
+            weights = [3 * (1 - rate), rate, rate, rate]
+            edits = (rng.choices([[w], [], [999], [w, 999]], weights)[0] for w in source)
+            words = words[:15] + [word for edit in edits for word in edit]
+        texts.append(words)
+    arrays = [np.array(words) for words in texts]
+    expected = {n for n, own in enumerate(arrays) if any(has_passage(own, o) for o in arrays[:n])}
+    rows = [(n, " ".join(map(str, words))) for n, words in enumerate(texts)]
+    docs = samples.documents(spark, rows)
+    found = find_fuzzy_repeats(docs, block_bytes=3000, lot_size=4).collect()
+    flagged = {row.doc_id for row in found if row.passages}
+    assert flagged <= expected and len(flagged) >= 0.95 * len(expected) > 30
+    assert_passages_are_real(found, dict(rows))
