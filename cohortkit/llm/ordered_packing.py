@@ -6,7 +6,7 @@ one. Dynamic programming picks the cuts with the least padding plus penalties. T
 any other is the minimum of a sliding window, which a monotone queue gives in constant time.
 
 The stream is divided, between documents, into runs of about a thousand sequences, and each run is
-solved exactly in one task. Only the places of sentence ends travel there; the ids join their
+solved exactly in one task. Only a byte per sentence travels there; the ids join their
 pieces afterwards. A run's end costs less than one sequence of padding.
 """
 
@@ -17,12 +17,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.arrays import bounds_of, lists_of, ranges, sliced
+from cohortkit.llm.arrays import Texts, bounds_of, lists_of, ranges, sliced
 from cohortkit.llm.corpus import in_small_batches, texts_of
 from cohortkit.llm.tokenizing import ENCODED_AT_ONCE, TokenizerFile, encode_documents, id_bytes
 from cohortkit.operators.order_statistics import running_totals
@@ -33,6 +32,7 @@ RUN_SEQUENCES = 1024
 
 # A token ends a sentence if it ends in a full stop of any script or a line break.
 _SENTENCE_END = regex.compile(r"(\p{Sentence_Terminal}[\p{Pe}\p{Pf}\"']*|\n)[ \t]*\Z")
+_STRIDE = 255
 _PIECE = ("start", "length", "window", "offset", "padding")
 
 
@@ -72,7 +72,7 @@ def pack_in_order(
     run = F.expr(f"(upto - doc_tokens) div {run_sequences * costs.capacity}")
     fields = ", ".join(f"{name}: bigint" for name in _PIECE)
     planned = materialize(
-        placed.select(run.alias("run"), "row", "upto", "doc_tokens", "sentence_ends")
+        placed.select(run.alias("run"), "row", "upto", "doc_tokens", "sentences")
         .repartition(shuffle_tasks(docs.sparkSession), "run")
         .groupBy("run")
         .applyInArrow(
@@ -95,15 +95,12 @@ def pack_in_order(
 
 
 def _encode(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """The documents' ids and the places after their sentences, stored under a unique ``row``."""
+    """The documents' ids and the lengths of their sentences, stored under a unique ``row``."""
     file = TokenizerFile.ship(docs.sparkSession, tokenizer_path)
-    closing = [at for at, text in enumerate(file.load().token_texts()) if _SENTENCE_END.search(text)]
+    closing = np.flatnonzero([bool(_SENTENCE_END.search(t)) for t in file.load().token_texts()])
     texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
-    schema = (
-        "doc_id bigint, version bigint, doc_tokens bigint, "
-        "sentence_ends array<int>, token_ids binary"
-    )
-    encode = partial(_encode_batches, file=file, end_id=end_id, closing=np.array(closing, np.uint32))
+    schema = "doc_id bigint, version bigint, doc_tokens bigint, sentences binary, token_ids binary"
+    encode = partial(_encode_batches, file=file, end_id=end_id, closing=closing)
     with in_small_batches(docs.sparkSession):
         encoded = texts.mapInArrow(encode, schema)
         return materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
@@ -118,27 +115,34 @@ def _encode_batches(
         ids, bounds = encode_documents(file.load(), batch["text"], end_id)
         closes = is_closing[ids]
         # Of several closing tokens only the last counts, so the end id stays with its sentence.
-        is_end = closes[:-1] & ~closes[1:]
-        is_end[bounds[1:-1] - 1] = False
-        places = np.flatnonzero(is_end) + 1
-        firsts = np.searchsorted(places, bounds)
-        ends = places - np.repeat(bounds[:-1], np.diff(firsts))
+        is_end = closes & ~np.roll(closes, -1)
+        is_end[bounds[1:] - 1] = True
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "version": batch["version"],
                 "doc_tokens": np.diff(bounds),
-                "sentence_ends": pa.ListArray.from_arrays(firsts, ends.astype(np.int32)),
+                "sentences": _as_steps(np.flatnonzero(is_end) + 1, bounds),
                 "token_ids": id_bytes(ids, bounds),
             }
         )
 
 
+def _as_steps(ends: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Per document, each sentence's length as a byte, after a zero for every 255 tokens more."""
+    strides, rest = np.divmod(np.diff(ends, prepend=0) - 1, _STRIDE)
+    after = bounds_of(strides + 1)
+    steps = np.zeros(after[-1], np.uint8)
+    steps[after[1:] - 1] = rest + 1
+    return Texts(steps, after[np.searchsorted(ends, bounds, side="right")]).to_arrow()
+
+
 def _plan_run(rows: pa.Table, costs: CutCosts) -> pa.Table:
     """The pieces of one run's documents, with their windows counted from the run's start."""
     rows = rows.sort_by("upto")
-    bounds, ends = bounds_of(rows["doc_tokens"].to_numpy()), rows["sentence_ends"]
-    sentences = pc.list_flatten(ends).to_numpy() + bounds[pc.list_parent_indices(ends).to_numpy()]
+    bounds, steps = bounds_of(rows["doc_tokens"].to_numpy()), Texts.of(rows["sentences"]).data
+    ends = np.cumsum(np.where(steps, steps, _STRIDE), dtype=np.int64)[steps > 0]
+    sentences = np.delete(ends, np.searchsorted(ends, bounds[1:]))
     places, penalties = cut_places(bounds, sentences, costs)
     cuts = places[cheapest_cuts(places.tolist(), penalties.tolist(), costs.capacity)]
 
