@@ -18,6 +18,7 @@ from cohortkit.plans.catalog import JOBS, reports
 from cohortkit.quality.probes import CheckFailed
 from cohortkit.scoring.predictions import RETENTION_TASKS, RetentionTask
 from cohortkit.scoring.segments import SEGMENT_TYPES, SegmentType
+from cohortkit.scoring.supplied_scores import MODEL_KINDS, ModelKind
 from cohortkit.session import build_session
 from cohortkit.sources.location import Location
 from cohortkit.sources.workspace import Workspace
@@ -39,6 +40,7 @@ _PARSERS = {
 _CHOICES = {
     export_feeds.ExportFeed: export_feeds.FEEDS,
     feeds.AudienceFeed: feeds.FEEDS,
+    ModelKind: MODEL_KINDS,
     RetentionTask: RETENTION_TASKS,
     SegmentType: SEGMENT_TYPES,
 }

@@ -135,8 +135,8 @@ GROUPS = (
 )
 
 
-def _group_table(ws: Workspace, name: str, observed_days: int, buckets: int = 0) -> Table:
-    return ws.table(f"device_group_{name}_{observed_days}", buckets=Buckets("idfv", buckets))
+def _group_table(ws: Workspace, name: str, days: int, buckets: Buckets | None = None) -> Table:
+    return ws.table(f"device_group_{name}_{days}", buckets=buckets)
 
 
 def update_feature_groups(
@@ -161,7 +161,8 @@ def update_feature_groups(
     devices = pairs.select("idfv", day_of("install_time").alias("install_day")).distinct()
 
     def store(name: str, rows: DataFrame) -> None:
-        _group_table(ws, name, observed_days, buckets).replace_days(rows, "install_day", installs)
+        table = _group_table(ws, name, observed_days, Buckets("idfv", buckets))
+        table.replace_days(rows, "install_day", installs)
 
     def store_group(group: FeatureGroup) -> None:
         begin = add_seconds("install_time", -group.look_back_days * DAY).alias("begin")

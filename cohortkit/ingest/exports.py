@@ -31,6 +31,7 @@ from cohortkit.ingest.export_feeds import (
 )
 from cohortkit.ingest.rejects import reject_audit
 from cohortkit.operators.joins import stack
+from cohortkit.operators.key_filters import narrowed
 from cohortkit.operators.merge import (
     KEY_SHARD,
     merge_latest,
@@ -156,7 +157,10 @@ def _merge(
 ) -> Table:
     if not feed.key:
         table, distinct = ws.table(feed.name), latest_per_key(rows, feed.columns, _NEWEST)
-        return table.append(without_keys(distinct, table.read_like(rows), feed.columns))
+        stored, first = table.read_like(rows), feed.fields[0]
+        if first.required and table.exists():
+            stored = narrowed(stored, rows, first.name)
+        return table.append(without_keys(distinct, stored, feed.columns))
 
     table, key = ws.table(feed.name, KEY_SHARD, month_of=feed.updated), list(feed.key)
     rows = with_key_shard(rows, key[:1], feed.shards)

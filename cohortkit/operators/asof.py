@@ -62,15 +62,15 @@ def running_lookup(
         return _over(stack([timeline, carried]), measures, so_far).where("_probe")
 
     known = on_timeline(facts.dropna(subset=[*keys, fact_time]), fact_time, False)
-    # Once stored, a probe's number is stable and lets a join spread identical probes.
-    numbered = probes.withColumn("_number", F.monotonically_increasing_id())
-    asked = on_timeline(numbered, probe_time, True)
-    timeline = materialize(stack([known.select(*instant, "_slot", "_probe", *measures), asked]))
+    asked = on_timeline(probes, probe_time, True)
+    timeline = stack([known.select(*instant, "_slot", "_probe", *measures), asked])
     slots = summaries(timeline)
     crowded = F.broadcast(slots.where(F.col("_rows") > crowded_rows).select(*in_slot).dropna())
     if crowded.isEmpty():
         return answered(timeline, slots).select(*result)
 
+    # Once stored, a probe's number is stable and lets a join spread identical probes.
+    timeline = materialize(timeline.withColumn("_number", F.monotonically_increasing_id()))
     calm, burst = (timeline.join(crowded, in_slot, how) for how in ("left_anti", "left_semi"))
     instants = burst.groupBy(*instant, "_probe").agg(*reduced(measures))
     thinned = materialize(stack([calm, instants.withColumn("_slot", slot(1))]))

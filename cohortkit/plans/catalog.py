@@ -39,7 +39,14 @@ from cohortkit.plans.kpi_run import run_kpi_report
 from cohortkit.privacy import audit, erasure
 from cohortkit.quality import arrival, publishing
 from cohortkit.revenue import entries, fraud, game_stats, partners, user_days
-from cohortkit.scoring import imported, predictions, segments, supplied_churn, supplied_segments
+from cohortkit.scoring import (
+    fitting,
+    imported,
+    predictions,
+    segments,
+    supplied_scores,
+    supplied_segments,
+)
 from cohortkit.streaming import events
 from cohortkit.streaming.exports import follow_exports
 
@@ -151,8 +158,10 @@ JOBS: dict[str, list[Callable]] = {
         predictions.score_value,
         segments.segment_players,
         segments.tier_players,
-        supplied_churn.register_churn_model,
-        supplied_churn.score_with_supplied_models,
+        fitting.fit_churn_forest,
+        fitting.fit_segment_models,
+        supplied_scores.register_model,
+        supplied_scores.score_with_supplied_models,
         supplied_segments.register_segment_models,
         supplied_segments.segment_with_supplied_models,
     ],

@@ -167,13 +167,12 @@ def _ads() -> dict[str, Rule]:
         return F.regexp_extract("line", rf'{name}[\\"\s]*[:=][\\"\s]*([\w-]+)', 1)
 
     device = Key.column("idfv")
-    installs = Rule([Key("idfv", installed_device())], _ad_traces())
+    records = Rule([Key("idfv", installed_device()), *reported(F.col)], _ad_traces())
     staged = reported(lambda name: F.col("idfa" if name == "adid" else name))
     rejects = Rule(reported(in_raw_line), _nulls("line"))
     return (
-        _each(installs, "ad_partner_installs", *_RESOLVED_INSTALLS)
+        _each(records, "ad_partner_installs", *_RESOLVED_INSTALLS, *_AD_VIEWS)
         | _each(Rule(staged, _ad_traces()), "staged_installs")
-        | _each(Rule(reported(F.col), _ad_traces()), *_AD_VIEWS)
         | _each(rejects, "install_rejects", "click_rejects", "impression_rejects")
         | _each(_delete(device), "device_summary", "all_app_summary", "device_channel_cohorts")
         | _each(_delete(device), "device_hardware", "device_attribution", "device_sources")

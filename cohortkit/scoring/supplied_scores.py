@@ -1,12 +1,14 @@
-"""Daily churn scores from models that were fitted elsewhere.
+"""Daily churn, retention and value scores from models that were fitted elsewhere.
 
-Beside its ``version``, ``model_date``, ``features`` and ``predictor``, a churn model's card gives
-the day counts of the features that it was fitted on (``observed_days``, ``veteran_days``,
-``churn_days``) and its ``bands``: one more of ``labels`` than there are upper ``edges``.
+Beside its ``version``, ``model_date``, ``features`` and ``predictor``, a model's card gives the day
+counts of the features that it was fitted on, which :data:`MODEL_KINDS` names for each kind. It may
+also have ``bands``: upper ``edges`` of the score, and one more of ``labels``.
 """
 
 import json
 import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -15,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.features.churn import ChurnWindow, veteran_features
-from cohortkit.functions.columns import named
+from cohortkit.features.installs import build_value_features
+from cohortkit.features.retention import new_account_features, new_depositor_features
 from cohortkit.functions.rules import band
 from cohortkit.operators.joins import no_rows_of, stack
 from cohortkit.period import Period, add_days
@@ -23,91 +26,140 @@ from cohortkit.scoring.example_models import CHURN_MODELS
 from cohortkit.scoring.model_store import SuppliedModel, UnusableModel, model_in_force, save_model
 from cohortkit.scoring.predictors import formula, with_score
 from cohortkit.session import side_by_side
-from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.location import Location
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-KIND = "churn"
-HISTORY_TABLE = "supplied_churn_scores"
 # The day before the first example model, the last days of two of them, and the first of the third.
 EXAMPLE_RUN_DATES = (date(2024, 2, 29), date(2024, 4, 30), date(2024, 5, 31), date(2024, 6, 1))
-
-_DAY_COUNTS = ("observed_days", "churn_days", "veteran_days")
-_SCORES = "predict_date date, user_id bigint, model_version int, p_churn double, category string"
 _DATES_AT_ONCE = 4
 
 
-def add_churn_model(
-    ws: Workspace, card: dict, pipeline: PipelineModel | None = None
+@dataclass(frozen=True)
+class ModelKind:
+    """What a kind of model scores.
+
+    ``features`` takes a workspace, a run date and the card's ``day_counts``. It gives the subjects
+    that are due on that date, without the label that a model might otherwise ask for.
+    """
+
+    name: str
+    subject: str
+    score: str
+    day_counts: tuple[str, ...]
+    features: Callable[..., DataFrame]
+
+
+def _veterans(ws: Workspace, run_date: date, *day_counts: int) -> DataFrame:
+    window = ChurnWindow(add_days(run_date, 1), *day_counts)
+    features = veteran_features(ws.inputs, window).drop("churned")
+    return features.withColumn("predict_date", F.lit(window.predict_date))
+
+
+def _cohort(
+    build: Callable[..., DataFrame], ws: Workspace, run_date: date, observed: int, horizon: int
+) -> DataFrame:
+    cohort_day = Period.day(add_days(run_date, 1 - observed))
+    return build(ws.inputs, cohort_day, observed, horizon).drop("retained")
+
+
+def _installs(ws: Workspace, run_date: date, observed: int, horizon: int) -> DataFrame:
+    install_day = Period.day(add_days(run_date, -observed))
+    return build_value_features(ws, install_day, observed, horizon).drop(f"day{horizon}_cef")
+
+
+def _retention(name: str, build: Callable[..., DataFrame]) -> ModelKind:
+    subject = "cohort_day date, user_id bigint"
+    return ModelKind(name, subject, "p_retained", _HORIZON, partial(_cohort, build))
+
+
+_HORIZON = ("observed_days", "horizon_days")
+CHURN = ModelKind(
+    "churn",
+    "predict_date date, user_id bigint",
+    "p_churn",
+    ("observed_days", "churn_days", "veteran_days"),
+    _veterans,
+)
+MODEL_KINDS = {
+    kind.name: kind
+    for kind in (
+        CHURN,
+        _retention("registration_retention", new_account_features),
+        _retention("depositor_retention", new_depositor_features),
+        ModelKind("ltv", "install_day date, idfv string", "predicted_revenue", _HORIZON, _installs),
+    )
+}
+
+
+def add_model(
+    ws: Workspace, kind: ModelKind, card: dict, pipeline: PipelineModel | None = None
 ) -> SuppliedModel:
-    """Store a churn model, once it is clear that its card can be used."""
-    _window(card, date.fromisoformat(card["model_date"]))
-    _category(card)
+    """Store a model, once it is clear that its card can be used."""
+    if missing := {"version", "model_date", "features", "predictor", *kind.day_counts} - set(card):
+        raise UnusableModel(f"The card of a {kind.name} model lacks {sorted(missing)}")
+    _category(card, kind.score)
     if card["predictor"]["type"] != "pipeline":
         formula(card["predictor"], card["features"])
     elif pipeline is None:
         raise UnusableModel("The card describes a pipeline, but none was supplied")
-    return save_model(ws, KIND, card, pipeline)
-
+    return save_model(ws, kind.name, card, pipeline)
 
-def register_churn_model(ws: Workspace, card: Location, pipeline: str | None = None) -> None:
-    """Store the churn model of a JSON card, with the saved Spark ML pipeline that it may need."""
-    add_churn_model(ws, json.loads(card.read_text()), pipeline and PipelineModel.load(pipeline))
 
+def register_model(
+    ws: Workspace, kind: ModelKind, card: Location, pipeline: str | None = None
+) -> None:
+    """Store the model of a JSON card, with the saved Spark ML pipeline that it may need."""
+    add_model(ws, kind, json.loads(card.read_text()), pipeline and PipelineModel.load(pipeline))
 
-def _window(card: dict, predict_date: date) -> ChurnWindow:
-    return ChurnWindow(predict_date, **{name: int(card[name]) for name in _DAY_COUNTS})
 
-
-def _category(card: dict) -> Column:
+def _category(card: dict, score: str) -> Column:
+    if "bands" not in card:
+        return F.lit(None).cast("string")
     edges, labels = card["bands"]["edges"], card["bands"]["labels"]
     if len(set(labels)) != len(edges) + 1 or edges != sorted(edges):
         raise UnusableModel("Bands need ascending edges, and one more label than edges")
-    return band("p_churn", dict(zip(labels, [*edges, float("inf")])))
-
+    return band(score, dict(zip(labels, [*edges, float("inf")])))
 
-def churn_scores(inputs: Inputs, model: SuppliedModel, predict_date: date) -> DataFrame:
-    """The risk and band of everyone who is a veteran by the model's own day counts."""
-    features = veteran_features(inputs, _window(model.card, predict_date)).drop("churned")
-    return with_score(features, model, "p_churn").select(
-        "user_id",
-        "p_churn",
-        *named(predict_date=F.lit(predict_date), category=_category(model.card)),
-    )
 
+def score_with_supplied_models(ws: Workspace, kind: ModelKind, run_dates: Period) -> DataFrame:
+    """Score on each run date with the model that was in force on it.
 
-def score_with_supplied_models(ws: Workspace, run_dates: Period) -> DataFrame:
-    """Score churn for the day after each run date, with the model that was in force on it.
-
-    The scores are appended to the history and returned. A date without a model is reported.
+    Churn is predicted for the next day; the other kinds score the cohort whose observation ends on
+    the run date. The scores are appended to ``supplied_<kind>_scores`` and returned. A date without
+    a model is reported.
     """
-    return _score_dates(ws, run_dates.days())
-
+    return _score_dates(ws, kind, run_dates.days())
 
-def _score_dates(ws: Workspace, run_dates: list[date]) -> DataFrame:
-    def scores_of(model: SuppliedModel, run_date: date) -> DataFrame:
-        return materialize(churn_scores(ws.inputs, model, add_days(run_date, 1)))
 
-    due, recorded = [], [no_rows_of(ws.spark, _SCORES)]
+def _score_dates(ws: Workspace, kind: ModelKind, run_dates: Sequence[date]) -> DataFrame:
+    columns = f"{kind.subject}, model_version int, {kind.score} double, category string"
+    due, recorded = [], [nobody := no_rows_of(ws.spark, columns)]
     for run_date in run_dates:
-        if model := model_in_force(ws, KIND, run_date):
+        if model := model_in_force(ws, kind.name, run_date):
             due.append((model, run_date))
         else:
-            log.warning("No churn model is dated %s or earlier; nobody is scored", run_date)
+            log.warning("No %s model is dated %s or earlier; nobody is scored", kind.name, run_date)
+
+    def scores_of(model: SuppliedModel, run_date: date) -> DataFrame:
+        features = kind.features(ws, run_date, *(model.card[name] for name in kind.day_counts))
+        scored = with_score(features, model, kind.score)
+        banded = scored.withColumn("category", _category(model.card, kind.score))
+        return materialize(banded.select(*nobody.drop("model_version").columns))
+
+    history = ws.table(f"supplied_{kind.name}_scores", "score_run")
     for first in range(0, len(due), _DATES_AT_ONCE):
         some = due[first : first + _DATES_AT_ONCE]
-        scored = side_by_side(ws.spark, *(partial(scores_of, *run) for run in some))
-        history = ws.table(HISTORY_TABLE, "score_run")
-        recorded += [model.record(history, scores) for (model, _), scores in zip(some, scored)]
-    return stack(recorded).select(*recorded[0].columns)
+        results = side_by_side(ws.spark, *(partial(scores_of, *run) for run in some))
+        recorded += [model.record(history, scores) for (model, _), scores in zip(some, results)]
+    return stack(recorded).select(*nobody.columns)
 
 
 def supplied_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn scores on four run dates, from a linear model and two tree ensembles in turn."""
     ws = Workspace.scratch(spark, data_dir)
     for card in CHURN_MODELS:
-        add_churn_model(ws, card)
-    return _score_dates(ws, list(EXAMPLE_RUN_DATES))
+        add_model(ws, CHURN, card)
+    return _score_dates(ws, CHURN, EXAMPLE_RUN_DATES)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import random
 from dataclasses import asdict, replace
 
@@ -10,20 +11,27 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from cohortkit.features.churn import ChurnWindow, veteran_features
+from cohortkit.features.churn import ChurnWindow, churn_features, veteran_features
 from cohortkit.period import Period
 from cohortkit.scoring.example_models import CHURN_MODELS, LEVELS, SEGMENT_MODELS
+from cohortkit.scoring.fitting import fitted_model_segments, forest_churn_scoring
 from cohortkit.scoring.model_store import UnusableModel, model_in_force
 from cohortkit.scoring.predictors import formula
 from cohortkit.scoring.segment_models import Coordinate, SegmentModel
-from cohortkit.scoring.supplied_churn import add_churn_model, score_with_supplied_models
+from cohortkit.scoring.supplied_scores import (
+    CHURN,
+    MODEL_KINDS,
+    add_model,
+    score_with_supplied_models,
+)
 from cohortkit.scoring.supplied_segments import (
     add_segment_models,
     assignments,
     segment_with_supplied_models,
 )
-from tests.support import booking, on, rows_of
+from tests.support import booking, event, on, rows_of
 from tests.test_cli import run
+from tests.test_scoring import area_under_roc
 
 MAY_31 = Period.day(on("2024-05-31"))
 
@@ -50,10 +58,10 @@ def test_each_run_date_uses_its_own_model_age_limit_and_bands(workspace, caplog)
     ws = workspace(**given, internal_transactions=deposits)
     linear, two_trees, one_tree = CHURN_MODELS
     for card in (one_tree, {**two_trees, "model_date": "2024-05-31"}):
-        add_churn_model(ws, card)
-    add_churn_model(ws, {**linear, "model_date": "2024-05-30"})
+        add_model(ws, CHURN, card)
+    add_model(ws, CHURN, {**linear, "model_date": "2024-05-30"})
 
-    scores = score_with_supplied_models(ws, Period(on("2024-05-29"), on("2024-06-01")))
+    scores = score_with_supplied_models(ws, CHURN, Period(on("2024-05-29"), on("2024-06-01")))
     assert rows_of(scores, "model_version", "user_id", "p_churn", "category") == [
         (1, 1, pytest.approx(1 / (1 + math.exp(0.8 - 0.48))), "medium"),
         (1, 2, pytest.approx(1 / (1 + math.exp(0.2 - 0.56))), "medium"),
@@ -66,6 +74,49 @@ def test_each_run_date_uses_its_own_model_age_limit_and_bands(workspace, caplog)
     assert all(r.scored_at and r.model_path.endswith(f"_v{r.model_version}") for r in history)
 
 
+@pytest.mark.parametrize(
+    "name, feature, expected",
+    [
+        ("registration_retention", "cef", (on("2024-05-29"), 1, 1, 7.0, None)),
+        ("depositor_retention", "cef", (on("2024-05-29"), 2, 1, 21.0, None)),
+        ("ltv", "day3_cef", (on("2024-05-28"), "B", 1, 21.0, None)),
+    ],
+)
+def test_other_kinds_score_the_cohort_whose_observation_ends(workspace, name, feature, expected):
+    days = ["2024-05-29", "2024-05-28"]
+    ws = workspace(
+        dim_users=[
+            {"user_id": n + 1, "createdate": days[n], "real_money_date": days[n - 1]}
+            for n in (0, 1)
+        ],
+        events_client=[event(n, days[n], "AB"[n], user_id=n + 1) for n in (0, 1)],
+        internal_transactions=[booking(n, "2024-05-30", "SIGNUP", 4 - 7 * n, n) for n in (1, 2)],
+    )
+    predictor = {"type": "linear", "weights": {feature: 2}, "intercept": 1, "link": "identity"}
+    card = {"version": 1, "model_date": "2024-01-01", "features": [feature], "predictor": predictor}
+    with pytest.raises(UnusableModel, match="horizon_days"):
+        add_model(ws, MODEL_KINDS[name], card)
+    add_model(ws, MODEL_KINDS[name], {**card, "observed_days": 3, "horizon_days": 45})
+    assert rows_of(score_with_supplied_models(ws, MODEL_KINDS[name], MAY_31)) == [expected]
+
+
+def test_a_reloaded_forest_ranks_next_months_churners_as_well_as_recency(spark):
+    sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    outcomes = churn_features(spark, sample)
+    rows = forest_churn_scoring(spark, sample).join(outcomes, "user_id").toPandas()
+    left = rows.churned == 1
+    assert area_under_roc(rows.p_churn, left) >= area_under_roc(rows.recency_days, left) - 0.05
+
+
+def test_models_are_fitted_on_one_player_and_not_at_all_on_none(spark, workspace):
+    loyal = players({1: [1, 20]})
+    one, none = (workspace(**tables).inputs.folder for tables in (loyal, {}))
+    assert rows_of(forest_churn_scoring(spark, one), "user_id", "category") == [(1, "low")]
+    assert rows_of(fitted_model_segments(spark, one), "cluster_type") == [("engagement",)]
+    assert forest_churn_scoring(spark, none).isEmpty()
+    assert fitted_model_segments(spark, none).isEmpty()
+
+
 def test_boosted_trees_score_the_same_before_and_after_storage(workspace, tmp_path):
     rng = random.Random(8)
     ws = workspace(**players({n: rng.sample(range(2, 32), rng.randint(1, 9)) for n in range(80)}))
@@ -82,10 +133,10 @@ def test_boosted_trees_score_the_same_before_and_after_storage(workspace, tmp_pa
     (tmp_path / "card.json").write_text(json.dumps(card))
     fitted.save(f"{tmp_path}/fitted")
     options = ["--card", f"{tmp_path}/card.json", "--pipeline", f"{tmp_path}/fitted"]
-    assert run(ws, "register_churn_model", *options) == 0
-    add_churn_model(ws, {**CHURN_MODELS[0], "version": 9})
-    add_churn_model(ws, CHURN_MODELS[2])
-    assert rows_of(score_with_supplied_models(ws, MAY_31), "user_id", "p_churn") == expected
+    assert run(ws, "register_model", "--kind", "churn", *options) == 0
+    add_model(ws, CHURN, {**CHURN_MODELS[0], "version": 9})
+    add_model(ws, CHURN, CHURN_MODELS[2])
+    assert rows_of(score_with_supplied_models(ws, CHURN, MAY_31), "user_id", "p_churn") == expected
     assert len({score for _, score in expected}) > 1
 
 
@@ -123,14 +174,14 @@ def test_unusable_churn_models_are_refused(workspace):
         {"predictor": {"type": "pipeline"}},
     ):
         with pytest.raises(UnusableModel):
-            add_churn_model(ws, card | fault)
+            add_model(ws, CHURN, card | fault)
     assert model_in_force(ws, "churn", MAY_31.first) is None
 
-    add_churn_model(ws, {**card, "features": [*card["features"], "churned", "shoe_size"]})
+    add_model(ws, CHURN, {**card, "features": [*card["features"], "churned", "shoe_size"]})
     with pytest.raises(UnusableModel, match="churned.*shoe_size"):
-        score_with_supplied_models(ws, MAY_31)
+        score_with_supplied_models(ws, CHURN, MAY_31)
     with pytest.raises(FileExistsError):
-        add_churn_model(ws, card)
+        add_model(ws, CHURN, card)
 
 
 def test_mixed_transforms_filters_and_ties_give_hand_worked_labels(spark):
