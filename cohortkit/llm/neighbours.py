@@ -1,46 +1,51 @@
 """Nearest neighbours by inner product, as a block matrix join over int8 codes.
 
-Queries and candidates are dealt into blocks and quantised once. Each pair of blocks is one task's
-unit of work. There the products of the codes estimate all scores, and the norms of the
-quantisation errors bound how wrong an estimate can be. Only pairs whose upper bound reaches the
-k-th best lower bound are recomputed from the original vectors. Heaps merge the blocks' lists.
-Since the bounds are strict, the result is that of brute force.
+Queries and candidates are dealt into blocks, quantised once and stored. The candidates then stay
+where they are, and one block of queries after the other is broadcast to them, so no vector is
+shuffled for the join. In each tile the products of the codes estimate all scores, and the norms of
+the quantisation errors bound how wrong an estimate can be. Only pairs whose upper bound reaches the
+query's k-th best so far are recomputed from the original vectors and offered to its heap. The
+tasks' heaps are merged at the end. Since the bounds are strict, the result is that of brute force.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice, pairwise
+from functools import partial
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.arrays import Texts, bounds_of, changes, ranges, runs
+from cohortkit.llm.arrays import Texts, bounds_of, changes, ranges, runs, sliced
 from cohortkit.llm.corpus import for_python
+from cohortkit.sources.scratch import materialize, scratch_folder
 
 # A block holds about this many vector components, and at most this many vectors.
 BLOCK_COMPONENTS = 4 << 20
 BLOCK_ROWS = 8192
 _TILE_QUERIES = 64
 _RESCORED_COMPONENTS = 1 << 20
-_LISTS_PER_MERGE = 32
+_LISTS_AT_ONCE = 1024
 # Widens the error norms enough to cover the rounding of the bounds themselves.
 _ROUNDING = 1e-9
 
 _QUANTISED = (
     "block bigint, id bigint, vector binary, codes binary, scale double, norm double, error double"
 )
-_LISTS = "query_block bigint, part bigint, query_id bigint, ids array<bigint>, scores array<double>"
+_LISTS = "query_id bigint, ids array<bigint>, scores array<double>"
 
-# Neighbours as (negated score, id), so that the best sorts first.
-Ranking = list[tuple[float, int]]
+# Neighbours as (score, negated id), so that the worst is the least.
+Heap = list[tuple[float, int]]
 
 
 def nearest_neighbours(
@@ -57,24 +62,19 @@ def nearest_neighbours(
         raise ValueError("k must be positive")
     queries, query_blocks = _quantised_blocks(queries, block_rows, most_copies=None)
     # Ties go to smaller ids, so no query can need more copies of one vector than this.
-    candidates, parts = _quantised_blocks(candidates, block_rows, most_copies=k + 1)
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
-
-    tile = ["query_block", "part"]
-    left = queries.withColumnRenamed("block", "query_block").withColumn("part", each_of(parts))
-    right = candidates.withColumnRenamed("block", "part").withColumn(tile[0], each_of(query_blocks))
-    lists = (
-        left.groupBy(*tile)
-        .cogroup(right.groupBy(*tile))
-        .applyInArrow(lambda asked, offered: _search_blocks(asked, offered, k), _LISTS)
-    )
-    while parts > 1:
-        parts = math.ceil(parts / _LISTS_PER_MERGE)
-        regrouped = lists.withColumn("part", F.col("part") % parts).groupBy(*tile)
-        lists = regrouped.applyInArrow(lambda rows: _merge_lists(rows, k), _LISTS)
-
+    candidates, _ = _quantised_blocks(candidates, block_rows, most_copies=k + 1)
+
+    spark = queries.sparkSession
+    folder = scratch_folder(spark)
+    for block in range(query_blocks):
+        asked = spark.sparkContext.broadcast(queries.where(F.col("block") == block).toArrow())
+        by_task = candidates.mapInArrow(partial(_search_candidates, queries=asked, k=k), _LISTS)
+        by_query = by_task.repartition("query_id").sortWithinPartitions("query_id")
+        merged = by_query.mapInArrow(partial(_merge_lists, k=k), _LISTS)
+        merged.write.parquet((folder / str(block)).path)
+        asked.destroy()
+
+    lists = spark.read.schema(_LISTS).parquet(folder.path, recursiveFileLookup=True)
     ranked = lists.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
     return ranked.selectExpr(
         "query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score"
@@ -95,7 +95,7 @@ def _quantised_blocks(
     blocks = max(math.ceil(count / block_rows), math.ceil((components or 1) / BLOCK_COMPONENTS))
     dealt = for_python(usable).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
     coded = dealt.groupBy("block").applyInArrow(lambda own: _prepare(own, most_copies), _QUANTISED)
-    return coded, blocks
+    return materialize(coded), blocks
 
 
 def _prepare(rows: pa.Table, most_copies: int | None) -> pa.Table:
@@ -157,18 +157,28 @@ class _Matrix:
         return cls(rows["id"].to_numpy(), vectors, codes.astype(exact), *measures)
 
 
-def _search_blocks(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    query_widths, widths = (pc.binary_length(t["codes"]).to_numpy() for t in (queries, candidates))
-    found = {}
-    for width in np.intersect1d(query_widths, widths):
-        asked = queries.filter(query_widths == width)
-        offered = _Matrix.of(candidates.filter(widths == width))
-        for first in range(0, len(asked), _TILE_QUERIES):
-            found |= _search_tile(_Matrix.of(asked.slice(first, _TILE_QUERIES)), offered, k)
-    return _as_lists(queries, found)
+def _by_length(rows: pa.Table) -> dict[int, pa.Table]:
+    lengths = pc.binary_length(rows["codes"]).to_numpy()
+    return {length: rows.filter(lengths == length) for length in np.unique(lengths).tolist()}
+
+
+def _search_candidates(
+    batches: Iterator[pa.RecordBatch], queries: Broadcast, k: int
+) -> Iterator[pa.RecordBatch]:
+    tiles = {
+        length: [_Matrix.of(tile) for tile in own.combine_chunks().to_batches(_TILE_QUERIES)]
+        for length, own in _by_length(queries.value).items()
+    }
+    heaps: dict[int, Heap] = defaultdict(list)
+    for batch in sliced(batches, BLOCK_COMPONENTS, "codes"):
+        for length, rows in _by_length(pa.table(batch)).items():
+            offered = _Matrix.of(rows)
+            for asked in tiles.get(length, ()):
+                _search_tile(asked, offered, [heaps[query] for query in asked.ids.tolist()], k)
+    yield from _as_lists((query, sorted(heap, reverse=True)) for query, heap in heaps.items())
 
 
-def _search_tile(asked: _Matrix, offered: _Matrix, k: int) -> dict[int, Ranking]:
+def _search_tile(asked: _Matrix, offered: _Matrix, heaps: list[Heap], k: int) -> None:
     estimates = (asked.codes @ offered.codes.T) * np.outer(asked.scales, offered.scales)
     # By Cauchy-Schwarz, |q.x - q'.x'| <= |q - q'| |x| + |q'| |x - x'| for the quantised q', x'.
     margins = np.column_stack([asked.errors, asked.norms + asked.errors]) @ np.stack(
@@ -177,7 +187,8 @@ def _search_tile(asked: _Matrix, offered: _Matrix, k: int) -> dict[int, Ranking]
     own = asked.ids[:, None] == offered.ids
     lower = np.where(own, -np.inf, estimates - margins)
     kth = max(len(offered.ids) - k, 0)
-    floors = np.partition(lower, kth, axis=1)[:, kth, None]
+    so_far = [heap[0][0] if len(heap) == k else -np.inf for heap in heaps]
+    floors = np.maximum(np.partition(lower, kth, axis=1)[:, kth], so_far)[:, None]
     rows, columns = np.nonzero(~(own | (estimates + margins < floors)))
 
     scores = np.empty(len(rows))
@@ -187,33 +198,32 @@ def _search_tile(asked: _Matrix, offered: _Matrix, k: int) -> dict[int, Ranking]
         products = asked.vectors[rows[some]] * offered.vectors[columns[some]]
         scores[some] = products.cumsum(axis=1)[:, -1]
 
-    bounds = np.searchsorted(rows, np.arange(len(asked.ids) + 1))
-    ids = offered.ids[columns]
-    return {
-        query: heapq.nsmallest(k, zip((-scores[start:end]).tolist(), ids[start:end].tolist()))
-        for query, (start, end) in zip(asked.ids.tolist(), pairwise(bounds))
-    }
-
-
-def _merge_lists(rows: pa.Table, k: int) -> pa.Table:
-    def ranking(row: dict) -> Iterable[tuple[float, int]]:
-        return zip((-score for score in row["scores"]), row["ids"])
-
-    batches = rows.sort_by("query_id").to_batches(max_chunksize=1024)
-    by_query = groupby((row for b in batches for row in b.to_pylist()), itemgetter("query_id"))
-    merged = {query: list(islice(heapq.merge(*map(ranking, own)), k)) for query, own in by_query}
-    return _as_lists(rows, merged)
-
-
-def _as_lists(group: pa.Table, found: dict[int, Ranking]) -> pa.Table:
-    ids = [[vec_id for _, vec_id in ranking] for ranking in found.values()]
-    scores = [[-negated for negated, _ in ranking] for ranking in found.values()]
-    return pa.table(
-        {
-            "query_block": group["query_block"][: len(found)],
-            "part": group["part"][: len(found)],
-            "query_id": pa.array(list(found), pa.int64()),
-            "ids": pa.array(ids, pa.list_(pa.int64())),
-            "scores": pa.array(scores, pa.list_(pa.float64())),
-        }
-    )
+    for row, score, vec_id in zip(rows.tolist(), scores.tolist(), offered.ids[columns].tolist()):
+        offer = heapq.heappush if len(heaps[row]) < k else heapq.heappushpop
+        offer(heaps[row], (score, -vec_id))
+
+
+def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    def merged(lists: Iterable[dict]) -> Heap:
+        best: Heap = []
+        for row in lists:
+            more = zip(row["scores"], (-vec_id for vec_id in row["ids"]))
+            best = list(islice(heapq.merge(best, more, reverse=True), k))
+        return best
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    by_query = groupby(rows, itemgetter("query_id"))
+    yield from _as_lists((query, merged(lists)) for query, lists in by_query)
+
+
+def _as_lists(found: Iterator[tuple[int, Heap]]) -> Iterator[pa.RecordBatch]:
+    while some := dict(islice(found, _LISTS_AT_ONCE)):
+        ids = [[-negated for _, negated in best] for best in some.values()]
+        scores = [[score for score, _ in best] for best in some.values()]
+        yield pa.record_batch(
+            {
+                "query_id": pa.array(list(some), pa.int64()),
+                "ids": pa.array(ids, pa.list_(pa.int64())),
+                "scores": pa.array(scores, pa.list_(pa.float64())),
+            }
+        )

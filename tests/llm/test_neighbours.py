@@ -5,6 +5,7 @@ import pytest
 
 from cohortkit.llm import reports
 from cohortkit.llm.neighbours import nearest_neighbours
+from cohortkit.session import default_setting
 from tests.llm import samples
 
 
@@ -47,5 +48,15 @@ def test_close_scores_copies_and_uneven_lengths_across_blocks(spark, block_rows)
     rows = list(enumerate(vectors.tolist()))
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     frame = frame.selectExpr("*", "'extra' AS block", "'extra' AS id", "'extra' AS score")
-    found = nearest_neighbours(frame.where("vec_id % 20 = 0"), frame, 5, block_rows)
+    with default_setting(spark, "spark.sql.files.maxRecordsPerFile", block_rows):
+        with default_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", block_rows):
+            found = nearest_neighbours(frame.where("vec_id % 20 = 0"), frame, 5, block_rows)
     assert samples.tuples(found) == brute_force(rows, 5, 20)
+
+
+def test_of_several_vectors_under_one_id_only_the_first_in_byte_order_counts(spark):
+    # As little-endian doubles, 2.0 sorts before 1.0.
+    rows = [(0, [1.0, 1.0]), (1, [1.0, 9.0]), (1, [2.0, 1.0]), (2, [4.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_neighbours(frame.where("vec_id < 2"), frame, k=3)
+    assert samples.tuples(found) == [(0, 1, 2, 4), (0, 2, 1, 3), (1, 1, 2, 8), (1, 2, 0, 3)]
