@@ -4,9 +4,12 @@ import pytest
 
 import corpus_pipeline
 from cohortkit.llm import reports
+from cohortkit.llm.blocks import BLOCK_BYTES
 from cohortkit.llm.corpus import read_table
+from cohortkit.session import side_by_side
 from cohortkit.sources.scratch import materialize
 from tests.llm import samples
+from tests.llm.test_simhash import fingerprint
 from tests.llm.test_tokens import WORDS, library
 
 
@@ -46,6 +49,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sum(piece.length for piece in packed) == sum(len(library(WORDS)(t)) + 1 for _, t in kept)
 
 
+def test_a_text_larger_than_any_slice_or_block_is_processed_to_its_last_word(spark, tmp_path):
+    rng, words = random.Random(3), samples.vocabulary(5, 20_000, letters="abcdefghiklmnoprstu")
+    body, ending = samples.prose(rng, 700_000, words), samples.prose(rng, 60, words)
+    rows = [(1, ending, "xx"), (2, f"{body} {ending}", "xx")]
+    folder = samples.write_folder(tmp_path, rows, benchmark=[(1, ending)])
+    assert len(body) > BLOCK_BYTES
+
+    def last_row(report, *columns):
+        return lambda: tuple(report(spark, folder).where("doc_id = 2").select(*columns).first())
+
+    exact, fuzzy, quoted, tokens, (spans,), keep, simhash, written, packed = side_by_side(
+        spark,
+        last_row(reports.exact_repeats, "n_removed"),
+        last_row(reports.fuzzy_repeats, "n_words", "n_removed"),
+        last_row(reports.benchmark_contamination, "n_words", "n_hit"),
+        last_row(reports.token_counts, "n_tokens"),
+        last_row(reports.document_languages, "spans"),
+        last_row(reports.document_quality, "keep"),
+        last_row(reports.near_duplicates, "fingerprint"),
+        last_row(reports.token_file_contents, "n_tokens"),
+        lambda: reports.packed_sequences(spark, folder).where("doc_id = 2").collect(),
+    )
+    text = rows[1][1]
+    assert (exact, keep, spans) == ((len(ending),), (True,), [(0, len(text), "xx")])
+    assert fuzzy == quoted == (700_060, 60) and simhash == (f"{fingerprint(text):016x}",)
+    assert tokens == (len(library(reports.COUNTING_TOKENIZER)(text)),)
+    assert written == (sum(piece.length for piece in packed),) == (len(library(WORDS)(text)) + 1,)
+
+
 @pytest.mark.parametrize(
     "report",
     [
@@ -56,6 +88,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         reports.document_languages,
         reports.benchmark_contamination,
         reports.token_file_contents,
+        reports.packed_sequences,
+        reports.document_quality,
+        reports.near_duplicates,
         corpus_pipeline.run,
     ],
 )

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from cohortkit.llm import reports
-from cohortkit.llm.simhash import close_pairs, drop_near_duplicates
+from cohortkit.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.llm import samples
 
 
@@ -59,3 +59,10 @@ def test_one_document_of_a_flood_of_copies_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 5, 3000]
+
+
+def test_different_texts_under_one_id_link_their_copies(spark):
+    one, other = (samples.prose(random.Random(seed), 40) for seed in (1, 2))
+    docs = samples.documents(spark, [(1, one), (2, other), (3, one), (3, other)])
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert samples.tuples(groups) == [(1, 1), (2, 1), (3, 1), (3, 1)]
