@@ -4,8 +4,9 @@
    elsewhere. Where those lie too thinly, as around most stock phrases, there can be no passage.
 2. The seeds of the other places are sent with their number of holders and a *home*: a hash of the
    part of a document that holds them. The least of these becomes the seed's home for all holders.
-3. Neighbouring seeds mostly have the same holders and so the same home. They travel there as one
-   *excerpt*, with enough words around it to align any passage through them.
+3. A seed that has the same neighbour in all its holders needs no meeting of its own, and takes the
+   neighbour's home. A text's nearby seeds with one home travel there as one *excerpt*, with enough
+   words around it to align any passage through them.
 
 The holders of a very common seed are dealt into *lots*, so that no task has to hold them all.
 """
@@ -45,10 +46,17 @@ _HOME_WORDS = 512
 _LONGEST_EXCERPT = 4 * _HOME_WORDS
 _GLIMPSE = np.dtype([("key", "<u4")])
 _GLIMPSED_BITS = np.uint64(0xFFFFFFFF_0FFFFFFF)
-_TALLY = np.dtype([("key", "<u4"), ("home", "<u4"), ("count", "<u4"), ("shared", "?")])
+# ``before`` and ``after`` tell which seed lies on that side in all holders, and are 0 if none does.
+_SIDES = ("before", "after")
+_TALLY = np.dtype(
+    [("key", "<u4"), ("home", "<u4"), ("count", "<u4"), ("shared", "?")]
+    + [(side, "<u2") for side in _SIDES]
+)
 # An answer names its question by its number among those of the block, which compresses well.
 _MATCH = np.dtype([("number", "<u4")])
-_ADDRESS = np.dtype([("number", "<u4"), ("home", "<u4"), ("lots", "<u4")])
+_ADDRESS = np.dtype(
+    [("number", "<u4"), ("home", "<u4"), ("lots", "<u4")] + [(side, "?") for side in _SIDES]
+)
 
 
 def seed_excerpts(blocks: Blocks, rules: PassageRules, lot_size: int = LOT_SIZE) -> DataFrame:
@@ -87,6 +95,11 @@ class _Seeds:
         """Each seed's first word, counted within its text."""
         return self.at - self.words.bounds[self.rows]
 
+    def neighbours(self) -> list[np.ndarray]:
+        """A short hash of the seed one word before each, and of that one word after; 0 for none."""
+        marks = (self.keys % np.uint64(0xFFFF) + 1).astype(np.uint16)
+        return [np.roll(marks, by) * (self.at - np.roll(self.at, by) == by) for by in (1, -1)]
+
 
 @dataclass(frozen=True)
 class _Router:
@@ -153,6 +166,7 @@ class _Router:
         homes = mix(mix(ids) + (seeds.places()[order] // _HOME_WORDS + 1).astype(np.uint64)) >> 32
         shared = np.minimum.reduceat(ids, firsts) < np.maximum.reduceat(ids, firsts)
         columns = [keys[firsts], np.minimum.reduceat(homes, firsts), sizes, shared]
+        columns += [_unanimous(marks[order], firsts) for marks in seeds.neighbours()]
         sent = self.post.send(block.number, keys[firsts] >> 32, np.rec.fromarrays(columns, _TALLY))
         return with_memos(sent, memo(block.number, np.packbits(shared_runs).tobytes()))
 
@@ -164,7 +178,8 @@ class _Router:
         homes = np.minimum.reduceat(tallies["home"][order], firsts)
         lots = -(-np.add.reduceat(tallies["count"][order], firsts, dtype=np.int64) // self.lot_size)
         shared = (sizes > 1) | tallies["shared"][order[firsts]]
-        values = (np.repeat(column[shared], sizes[shared]) for column in (homes, lots))
+        tied = [_unanimous(tallies[side][order], firsts) > 0 for side in _SIDES]
+        values = (np.repeat(column[shared], sizes[shared]) for column in (homes, lots, *tied))
         replies = self._reply(packets, senders, order[np.repeat(shared, sizes)], _ADDRESS, *values)
         return with_memos(replies, packets)
 
@@ -176,6 +191,9 @@ class _Router:
         answered, addresses = _answers(packets, _ADDRESS, keys)
         shared, found = find_sorted(answered, asked)
         homes = addresses["home"][found].astype(np.uint64) << 32 | addresses["lots"][found]
+        before, after = (addresses[side][found] for side in _SIDES)
+        from_behind = _least_so_far(homes[::-1], after[::-1])[::-1]
+        homes = np.minimum(_least_so_far(homes, before), from_behind)
         order = np.argsort(homes, kind="stable")
         homes, sent = homes[order], np.flatnonzero(shared)[order]
         opens = changes(homes, seeds.begins[sent], seeds.places()[sent] // _LONGEST_EXCERPT)
@@ -213,3 +231,16 @@ def _answers(packets: pa.Table, entry: np.dtype, keys: np.ndarray) -> tuple[np.n
     answered = np.repeat(starts, sizes) + entries["number"]
     order = np.argsort(answered, kind="stable")
     return answered[order], entries[order]
+
+
+def _unanimous(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Per run of values, the one that they all have, or else 0."""
+    least = np.minimum.reduceat(values, firsts)
+    return least * (least == np.maximum.reduceat(values, firsts))
+
+
+def _least_so_far(values: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    """The running minimum, begun anew wherever a value does not continue the one before."""
+    distinct, ranks = np.unique(values, return_inverse=True)
+    drops = np.cumsum(~continues) * len(distinct)
+    return distinct[np.minimum.accumulate(ranks - drops) + drops]
