@@ -66,7 +66,10 @@ def pack_in_order(
     A null or empty text is the end id alone. Rows that share an id are all packed, in the order of
     a hash of their texts. The same documents give the same packing however they are partitioned.
     """
-    encoded = _encode(docs, tokenizer_path, end_id)
+    file = TokenizerFile.ship(docs.sparkSession, tokenizer_path)
+    # Until the end, ids take no more bytes than the vocabulary needs.
+    id_type = np.min_scalar_type(max(file.load().id_count - 1, end_id))
+    encoded = _encode(docs, file, end_id, id_type)
     outlines = encoded.drop("token_ids")
     placed = running_totals(outlines, [], ["doc_id", "version", "row"], upto=F.col("doc_tokens"))
     run = F.expr(f"(upto - doc_tokens) div {run_sequences * costs.capacity}")
@@ -85,29 +88,40 @@ def pack_in_order(
     firsts = running_totals(sizes, [], ["run"], upto=F.col("windows")).select(
         "run", (F.col("upto") - F.col("windows")).alias("first_sequence")
     )
-    pieces = encoded.join(planned.join(firsts, "run").hint("merge"), "row")
-    return pieces.select("*", F.inline("pieces")).select(
+    joined, width = encoded.join(planned.join(firsts, "run").hint("merge"), "row"), id_type.itemsize
+    pieces = joined.select("*", F.inline("pieces")).select(
         "doc_id", "start", "length", "doc_tokens",
         (F.col("first_sequence") + F.col("window")).alias("sequence_id"),
         "offset", "padding",
-        F.expr("substring(token_ids, 4 * start + 1, 4 * length)").alias("token_ids"),
+        F.expr(f"substring(token_ids, {width} * start + 1, {width} * length)").alias("token_ids"),
     )
+    return pieces.mapInArrow(partial(_widened, id_type=id_type), pieces.schema)
+
+
+def _widened(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches, ENCODED_AT_ONCE, "token_ids"):
+        narrow = Texts.of(batch["token_ids"])
+        ids = id_bytes(narrow.data.view(id_type), narrow.bounds // id_type.itemsize)
+        yield batch.drop_columns("token_ids").append_column("token_ids", ids)
 
 
-def _encode(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+def _encode(docs: DataFrame, file: TokenizerFile, end_id: int, id_type: np.dtype) -> DataFrame:
     """The documents' ids and the lengths of their sentences, stored under a unique ``row``."""
-    file = TokenizerFile.ship(docs.sparkSession, tokenizer_path)
     closing = np.flatnonzero([bool(_SENTENCE_END.search(t)) for t in file.load().token_texts()])
     texts = texts_of(docs).withColumn("version", F.xxhash64("text"))
     schema = "doc_id bigint, version bigint, doc_tokens bigint, sentences binary, token_ids binary"
-    encode = partial(_encode_batches, file=file, end_id=end_id, closing=closing)
+    encode = partial(_encode_batches, file=file, end_id=end_id, closing=closing, id_type=id_type)
     with in_small_batches(docs.sparkSession):
         encoded = texts.mapInArrow(encode, schema)
         return materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _encode_batches(
-    batches: Iterator[pa.RecordBatch], file: TokenizerFile, end_id: int, closing: np.ndarray
+    batches: Iterator[pa.RecordBatch],
+    file: TokenizerFile,
+    end_id: int,
+    closing: np.ndarray,
+    id_type: np.dtype,
 ) -> Iterator[pa.RecordBatch]:
     is_closing = np.zeros(max(file.load().id_count, end_id + 1), bool)
     is_closing[closing] = is_closing[end_id] = True
@@ -117,13 +131,14 @@ def _encode_batches(
         # Of several closing tokens only the last counts, so the end id stays with its sentence.
         is_end = closes & ~np.roll(closes, -1)
         is_end[bounds[1:] - 1] = True
+        narrow = Texts(ids.astype(id_type).view(np.uint8), id_type.itemsize * bounds)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "version": batch["version"],
                 "doc_tokens": np.diff(bounds),
                 "sentences": _as_steps(np.flatnonzero(is_end) + 1, bounds),
-                "token_ids": id_bytes(ids, bounds),
+                "token_ids": narrow.to_arrow(),
             }
         )
 
