@@ -5,6 +5,8 @@ separates. The hashes of the benchmark's windows are broadcast, every window of
 looked up as it is scanned, and a hit counts once its words prove equal. Only hits are shuffled.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from cohortkit.llm.corpus import (
     with_text,
     without_documents,
 )
+from cohortkit.operators.joins import stack
 from cohortkit.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-# A benchmark whose distinct windows take more bytes than this is joined by a shuffle instead.
+# A benchmark whose distinct windows take more bytes than this is broadcast in parts, a scan each.
 BROADCAST_BYTES = 256 << 20
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -113,12 +116,11 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _scan(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """A row per verified hit, and one per document's first word, with or without ``window``."""
+    """A row per verified hit, and rows for each text's first word, with or without ``window``."""
     known = windows.drop("item_id").distinct()
     sizes = dict(known.groupBy("length").agg(F.sum(F.octet_length("window") + 48)).collect())
     known = known.select(F.col("hash").alias("known_hash"), "window")
-    known = F.broadcast(known) if sum(sizes.values()) <= broadcast_bytes else known.hint("merge")
-    lengths = sorted(sizes) or [1]
+    lengths, parts = sorted(sizes) or [1], math.ceil(sum(sizes.values()) / broadcast_bytes) or 1
 
     def stretch(first: Column) -> Column:
         words = F.slice("words", first + 1, _STRETCH_WORDS + lengths[-1] - 1)
@@ -139,13 +141,16 @@ def _scan(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) -> DataFram
     )
     # Spark would make a plain equality part of the key, and so join the words of every window.
     verified = F.array_contains(F.array("window"), F.array_join("words", " "))
-    found = probes.join(known, (F.xxhash64("words") == F.col("known_hash")) & verified, "left")
+    is_hit = (F.xxhash64("words") == F.col("known_hash")) & verified
     end = F.col("start") + F.size("words")
-    return materialize(
-        found.where(F.col("window").isNotNull() | (F.col("start") == 0)).select(
-            *_DOCUMENT, "n_words", "start", end.alias("end"), "window"
-        )
-    )
+
+    def scanned(part: int) -> DataFrame:
+        some = F.broadcast(known.where(F.pmod("known_hash", F.lit(parts)) == part))
+        found = probes.join(some, is_hit, "left")
+        kept = found.where(F.col("window").isNotNull() | (F.col("start") == 0))
+        return materialize(kept.select(*_DOCUMENT, "n_words", "start", end.alias("end"), "window"))
+
+    return stack(map(scanned, range(parts)))
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:

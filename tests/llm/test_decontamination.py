@@ -66,7 +66,7 @@ def test_spans_or_documents_are_removed(spark):
     ]
     kept = drop_contaminated(docs, benchmark, window_words=3)
     assert samples.tuples(kept) == samples.tuples(docs.where("doc_id > 1"))
-    shuffled = find_contamination(docs, benchmark, window_words=3, broadcast_bytes=0)
-    assert samples.tuples(shuffled) == [
+    in_parts = find_contamination(docs, benchmark, window_words=3, broadcast_bytes=50)
+    assert samples.tuples(in_parts) == [
         (1, 9, [(1, 4), (6, 9)], [1]), (2, 2, [], []), (3, 0, [], [])
     ]
