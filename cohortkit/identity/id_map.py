@@ -68,7 +68,7 @@ def add_sightings(table: Table, sightings: DataFrame, progress: Progress = None)
     stored = narrowed(table.read(), sightings, "idfv")
     compared = sightings.join(stored.withColumnRenamed("first_seen", "seen_before"), ids, "left")
     news = compared.where(before.isNull() | (F.col("first_seen") < before))
-    return store_news(table, news, progress)
+    return store_news(table, materialize(news), progress)
 
 
 def store_news(table: Table, news: DataFrame, progress: Progress = None) -> Table:
@@ -76,7 +76,6 @@ def store_news(table: Table, news: DataFrame, progress: Progress = None) -> Tabl
 
     New rows are appended. A month is read and rewritten only if one of its rows moves back.
     """
-    news = materialize(news)
     rows, moved = news.drop("seen_before"), news.dropna(subset="seen_before")
     touched = table.partitions_of(moved.withColumn("first_seen", F.col("seen_before")))
     ids = rows.drop("first_seen").columns

@@ -28,7 +28,6 @@ from cohortkit.identity.id_map import (
     with_text_ids,
 )
 from cohortkit.sources.location import Location
-from cohortkit.sources.scratch import materialize
 from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 from cohortkit.streaming.runner import event_stream, once_per_batch, replay_events, start_stream
@@ -106,7 +105,7 @@ def follow_sessions(
 
 def store_session_changes(table: Table, changes: DataFrame, progress: int) -> Table:
     """Append new sessions. A day is read and rewritten only if one of its sessions is retracted."""
-    changes = materialize(changes.withColumn("start_day", day_of("start_ts")))
+    changes = changes.withColumn("start_day", day_of("start_ts"))
     retracted, new = changes.where("retracted"), changes.where("NOT retracted").drop("retracted")
     touched = table.partitions_of(retracted)
     kept = table.read_like(new, touched).join(retracted, ["idfv", "start_ts"], "left_anti")

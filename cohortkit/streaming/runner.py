@@ -12,6 +12,7 @@ from cohortkit.session import default_setting, side_by_side
 from cohortkit.sources.location import Location
 from cohortkit.sources.replay import split_deliveries
 from cohortkit.sources.schemas import SCHEMAS
+from cohortkit.sources.scratch import scratch_folder
 from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
 
@@ -62,12 +63,18 @@ def start_stream(
 def once_per_batch(
     table: Table, store: Callable[[Table, DataFrame, int], object]
 ) -> Callable[[DataFrame, int], None]:
-    """Keep a repeated batch from a ``store`` that publishes each batch's number with its rows."""
+    """Keep a repeated batch from a ``store`` that publishes each batch's number with its rows.
+
+    The batch is computed once and handed over in the table's session: that of a stateful stream
+    has no adaptive execution, and would write a file per task and partition.
+    """
+    spark = table.location.spark
 
     def store_once(batch: DataFrame, number: int) -> None:
         stored = table.progress()
         if stored is None or stored < number:
-            store(table, batch, number)
+            batch.write.parquet(path := scratch_folder(spark).path)
+            store(table, spark.read.schema(batch.schema).parquet(path), number)
         elif stored == number:
             # Stored just before a stop. The stream must still see the rows to update its state.
             batch.count()

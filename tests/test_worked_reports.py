@@ -92,11 +92,10 @@ def test_casual_cohorts(report):
     assert rows_of(found, *figures) == [(0,) * 12] * 2 + [(0, 2, 2, 7, 0, 1, 1, 1, 0, 1, 1, 0)]
 
 
-def test_placements(report):
+def test_placements_add_up_to_their_campaign(report):
     devices = list(zip("ABCDE", (1, 2, 9, 3, 4), ("site", "site", "site", "Site", None)))
     first, second = {"product_id": 1}, {"product_id": 2}
-    found = report(
-        "placement_roas",
+    tables = dict(
         dim_users=numbered([{"createdate": day(0)}] * 4, "user_id"),
         ad_partner_installs=numbered(
             [install("Net", idfv, site_id=site) for idfv, _, site in devices if site], "load_id"
@@ -111,6 +110,10 @@ def test_placements(report):
         ),
     )
     figures = ["installs", "day1_bookings", "day3_bookings", "day1_payers", "day3_retained"]
+    assert rows_of(report("campaign_roas", **tables), "network", "campaign_id", *figures) == [
+        ("NET", None, 4, 6, 9, 1, 1), ("UNATTRIBUTED", None, 1, 0, 0, 0, 0)
+    ]
+    found = report("placement_roas", **tables)
     assert rows_of(found, "network", "site_id", "registered", *figures) == [
         ("NET", "Site", True, 1, 0, 0, 0, 0),
         ("NET", "site", False, 1, 0, 0, 0, 0),
