@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import named
 from cohortkit.llm.corpus import quoted
-from cohortkit.operators.joins import salted_join
+from cohortkit.operators.joins import salted_join, stack
 from cohortkit.operators.order_statistics import running_totals
 from cohortkit.operators.ranking import first_per_key
 from cohortkit.sources.location import Location
@@ -113,6 +113,38 @@ class Manifest:
         checked = salted_join(numbered, verdicts, ["leaf"], "left")
         return checked.select("doc_id", F.coalesce("folds", F.lit(False)).alias("verified"))
 
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """The rows by which a corpus departs from the manifest; none if it is the very same.
+
+        A proof shows that a row belongs, but not that none is missing or there too often. This
+        gives ``doc_id`` and ``leaf`` wherever the copies ``listed`` and ``found`` differ, so a
+        changed document appears twice. It relies on the stored leaves; see :meth:`damage`.
+        """
+        sides = {
+            "listed": self.leaves().drop("address"),
+            "found": docs.select("doc_id", leaf_hash(self.fields).alias("leaf")),
+        }
+        both = stack(rows.withColumn(side, F.lit(True)) for side, rows in sides.items())
+        counted = both.groupBy("doc_id", "leaf").agg(*(F.count(side).alias(side) for side in sides))
+        return counted.where(F.col("listed") != F.col("found"))
+
+    def damage(self) -> DataFrame:
+        """``tier``, ``tree`` and ``subtree`` wherever stored nodes miss the hash stored above them.
+
+        Every subtree is regenerated once, so no rows mean that all stored leaves lead to the root.
+        """
+
+        def mismatches(number: int) -> DataFrame:
+            regenerated = _tops(self.tier(number), self.stride).select("below", "hash")
+            stored = self.tier(number + 1).select("below", F.col("hash").alias("stored"))
+            if number + 1 == self.root_tier:
+                stored = stored.withColumn("stored", F.lit(self.root))
+            compared = regenerated.join(stored, "below", "full")
+            differing = compared.where(~F.col("hash").eqNullSafe(F.col("stored")))
+            return differing.select(F.lit(number).alias("tier"), "below.*")
+
+        return stack(map(mismatches, range(self.root_tier)))
+
     def _by_subtree(self, nodes: DataFrame) -> DataFrame:
         return nodes.withColumn("subtree", F.shiftright("index", self.stride))
 

@@ -13,21 +13,24 @@ are searched side by side. No row or group therefore grows with the corpus or wi
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import flag, named, or_zero
 from cohortkit.operators.joins import HOT_KEY_ROWS, salted_join, stack
 from cohortkit.operators.order_statistics import numbered
 from cohortkit.operators.sessions import Measures, reduced
+from cohortkit.sources.location import Location
 from cohortkit.sources.scratch import materialize
 
 BATCHES = 3
 LEG_TURNS = 63
 
 _LANES = ("high", "low")
+_STORED = ("edges", "ends")
 _SUBTREE_TOTALS = {
     "conv_id": F.min,
     "n_convs": F.sum,
@@ -66,10 +69,29 @@ class PrefixTrie:
     leg_turns: int = LEG_TURNS
     hot_key_rows: int = HOT_KEY_ROWS
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> PrefixTrie:
+        """The trie that :meth:`save` stored, ready to be searched and grown."""
+        location = Location(spark, folder)
+        settings = json.loads((location / "trie.json").read_text())
+        return cls(*(spark.read.parquet((location / name).path) for name in _STORED), **settings)
+
+    def save(self, folder: str) -> PrefixTrie:
+        """Store the trie in a new folder, which counts as a trie only once it is complete."""
+        if self.edges is None:
+            raise ValueError("Nothing has been inserted into the trie yet")
+        location = Location(self.edges.sparkSession, folder)
+        for name, rows in zip(_STORED, (self.edges, self.ends)):
+            rows.write.parquet((location / name).path)
+        # Edges end where legs do, so later searches must cut their legs alike.
+        settings = {"leg_turns": self.leg_turns, "hot_key_rows": self.hot_key_rows}
+        (location / "trie.json").create_text(json.dumps(settings))
+        return self.open(location.spark, folder)
+
     def insert(
         self, turns: DataFrame, conv_ids: DataFrame | None = None, batches: int = BATCHES
     ) -> PrefixTrie:
-        """The trie with more conversations, whose ids it must not hold yet.
+        """The trie with more conversations. Ids that it holds are skipped, so a retry adds nothing.
 
         Turns have ``conv_id``, ``turn``, ``role`` and ``text``. Null turn numbers come first, and
         turns of one number follow the order of their hashes; a repeated row is one more turn. A
@@ -77,6 +99,8 @@ class PrefixTrie:
         conversations that have no turns. The result does not depend on the number of ``batches``.
         """
         legs = self._legs(turns, conv_ids)
+        if self.ends is not None:
+            legs = materialize(legs.join(self.ends, "conv_id", "left_anti"))
         paths = materialize(legs.select("path").where(F.size("path") > 1).distinct())
         search, edges = _Search.among(paths, self.hot_key_rows), self.edges
         for number in range(batches):
@@ -92,7 +116,8 @@ class PrefixTrie:
     def shared_prefixes(self, turns: DataFrame) -> DataFrame:
         """Per conversation, the ``shared_turns`` and ``shared_bytes`` that the trie holds."""
         legs = self._legs(turns, None)
-        exits = _Search.among(legs, self.hot_key_rows).exits(self.edges, legs)
+        edges = legs.select("path").limit(0) if self.edges is None else self.edges
+        exits = _Search.among(legs, self.hot_key_rows).exits(edges, legs)
         shared = F.when(F.col("exit").isNotNull(), _prefix_at(F.col("matched")))
         return exits.groupBy("conv_id").agg(
             or_zero(F.max(shared.depth)).alias("shared_turns"),

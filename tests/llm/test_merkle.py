@@ -1,5 +1,7 @@
 import hashlib
 import random
+import shutil
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
@@ -84,10 +86,36 @@ def test_changed_and_added_rows_fail_verification(spark, tmp_path):
     assert samples.tuples(manifest.verify(shown)) == expected
 
 
+def test_missing_changed_and_surplus_rows_are_differences(spark, tmp_path):
+    rows = [(1, "one", "en"), (2, None, "en"), (2, None, "en"), (3, "3", None), (None, "", "en")]
+    manifest = write_manifest(samples.documents(spark, rows), str(tmp_path))
+    assert manifest.differences(samples.documents(spark, rows[::-1])).isEmpty()
+    shown = samples.documents(spark, [(1, "One", "en"), rows[1], rows[4], rows[4]])
+    found = manifest.differences(shown).orderBy("doc_id", "listed").drop("leaf").collect()
+    assert found == [(None, 1, 2), (1, 0, 1), (1, 1, 0), (2, 2, 1), (3, 1, 0)]
+
+
+def test_damage_names_the_subtrees_whose_stored_nodes_were_altered_or_lost(spark, tmp_path):
+    docs = samples.documents(spark, [(n, "text", "en" if n < 20 else "de") for n in range(23)])
+    manifest = write_manifest(docs, str(tmp_path / "sound"), stride=2)
+    assert manifest.damage().isEmpty()
+    assert replace(manifest, root=sha("another")).damage().collect() == [(3, "root", 0)]
+
+    # A deliberately corrupted copy: one leaf is altered, and a whole subtree of four is gone.
+    copy = tmp_path / "damaged"
+    shutil.copytree(tmp_path / "sound", copy, ignore=shutil.ignore_patterns("tier-00"))
+    altered = F.when(F.col("doc_id") == 5, sha("altered")).otherwise(F.col("hash"))
+    leaves = manifest.tier(0).withColumn("hash", altered).where("doc_id NOT BETWEEN 12 AND 15")
+    leaves.write.parquet(str(copy / "tier-00"))
+    found = Manifest.open(spark, str(copy)).damage()
+    assert samples.tuples(found) == [(0, "=en", 1), (0, "=en", 3)]
+
+
 def test_one_row_is_its_own_root_and_no_row_has_none(spark, tmp_path):
     one = write_manifest(samples.documents(spark, [(None, None)]), str(tmp_path / "one"))
     assert proofs_of(one, one.leaves()) == [(sha("---1:0-"),) * 3 + ([],)]
     empty = write_manifest(samples.documents(spark, []), str(tmp_path / "empty"))
     assert empty.root is None and proofs_of(empty, empty.leaves()) == []
+    assert one.damage().isEmpty() and empty.damage().isEmpty()
     with pytest.raises(ValueError, match="stride"):
         write_manifest(samples.documents(spark, []), str(tmp_path / "unused"), stride=0)

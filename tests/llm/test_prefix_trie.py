@@ -109,5 +109,23 @@ def test_nulls_repeats_copies_and_conversations_without_turns(spark):
     assert [dtype for _, dtype in nodes.dtypes] == ["bigint"] * 7 + ["string"]
 
 
+def test_a_saved_trie_grows_on_and_takes_no_conversation_twice(spark, tmp_path):
+    conversations = branching(seed=2, count=24)
+    earlier = {conv_id: turns for conv_id, turns in conversations.items() if conv_id % 2}
+    PrefixTrie(leg_turns=7).insert(turns_of(spark, earlier), batches=1).save(str(tmp_path))
+
+    trie = PrefixTrie.open(spark, str(tmp_path))
+    retried = turns_of(spark, {**conversations, 1: [("user", "another text under a used id")]})
+    found = trie.insert(retried, batches=1).nodes().select(*COUNTS, "saved_bytes").collect()
+    assert trie.leg_turns == 7
+    assert sorted(map(tuple, found)) == [node[:-1] for node in plain_nodes(conversations)]
+
+
+def test_a_new_trie_shares_nothing_and_cannot_be_saved(spark, tmp_path):
+    assert PrefixTrie().shared_prefixes(frame(spark, [(1, 0, "a", "b")])).collect() == [(1, 0, 0)]
+    with pytest.raises(ValueError, match="inserted"):
+        PrefixTrie().save(str(tmp_path))
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert PrefixTrie().insert(frame(spark, []), batches=2).nodes().isEmpty()
