@@ -33,6 +33,7 @@ def session_changes(events: DataFrame, gap_seconds: int, watermarked: str) -> Da
     ``events`` has ``idfv``, ``event_time`` and a watermarked column that never lies after that
     time. A device's state is its sessions that a late event could still reach; it times out when
     the watermark has passed them all. A session is emitted at once, so open ones appear too.
+    The state is keyed by a digest and thus holds no id that an erasure request would have to reach.
     """
     ship_library(events.sparkSession)
     gap, keys = gap_seconds * 1_000_000, ["idfv", watermarked]
@@ -40,8 +41,9 @@ def session_changes(events: DataFrame, gap_seconds: int, watermarked: str) -> Da
     spans = events.select(*keys, "event_time").mapInArrow(
         partial(_spans, keys=keys, gap=gap), StructType(fields)
     )
-    changes = spans.groupBy("idfv").applyInPandasWithState(
-        lambda key, rows, state: _follow_device(key[0], rows, state, gap),
+    keyed = spans.withColumn("digest", F.sha2("idfv", 256))
+    changes = keyed.groupBy("digest").applyInPandasWithState(
+        lambda _, rows, state: _follow_device(rows, state, gap),
         _SESSION_CHANGES,
         _OPEN_SESSIONS,
         "append",
@@ -80,14 +82,16 @@ def joined_spans(spans: Iterable[Span], gap: int) -> list[Span]:
 
 
 def _follow_device(
-    idfv: str, frames: Iterable[pd.DataFrame], state: GroupState, gap: int
+    frames: Iterable[pd.DataFrame], state: GroupState, gap: int
 ) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
     before = set(zip(*state.get)) if state.exists else set()
-    fresh = (span for frame in frames for span in zip(*(frame[name].tolist() for name in _SPAN)))
-    after = joined_spans([*before, *fresh], gap)
+    after = list(before)
+    for frame in frames:
+        idfv, fresh = frame["idfv"].iat[0], zip(*(frame[name].tolist() for name in _SPAN))
+        after = joined_spans([*after, *fresh], gap)
 
     watermark = state.getCurrentWatermarkMs()
     if reachable := [session for session in after if session[1] + gap >= 1000 * watermark]:

@@ -1,5 +1,6 @@
 """Streams across deliveries, restarts and stops, and the accuracy of their estimates."""
 
+import hashlib
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -87,6 +88,16 @@ def test_a_batch_reads_no_stored_history_and_quiet_devices_leave_the_state(
     assert stored.count() == 13
 
 
+def test_the_state_of_open_sessions_holds_no_device_id(workspace, landing, deliver):
+    ws, device = workspace(), "a made-up device"
+    deliver(event(1, "2024-06-01 10:00", device))
+    events.follow_sessions(ws, landing).awaitTermination()
+    checkpoint = (ws.output / "checkpoints" / events.SESSIONS_TABLE).path
+    states = (ws.spark.read.load(checkpoint, "statestore", operatorId=n) for n in (0, 1))
+    stored = str([state.collect() for state in states])
+    assert hashlib.sha256(device.encode()).hexdigest() in stored and device not in stored
+
+
 def test_sessions_of_events_in_any_order_equal_those_of_sorted_events(workspace):
     rng, rows, expected = random.Random(5), [], []
     for device in "ABC":
