@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.acquisition.networks import UNATTRIBUTED, clean_network, is_attributed
 from cohortkit.activity.events import first_events
+from cohortkit.activity.first_events import earliest_events
 from cohortkit.functions.clock import day_of
 from cohortkit.functions.columns import named
 from cohortkit.functions.ids import installed_device
@@ -46,13 +47,19 @@ def attribute_devices(installs: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def fresh_attribution(ws: Workspace) -> DataFrame:
+    """What :func:`update_attribution` would store now: every device but the erased ones."""
+    return ws.table(TABLE).screen(attribute_devices(ws.inputs.installs, earliest_events(ws)))
+
+
 def current_attribution(ws: Workspace) -> DataFrame:
-    return ws.table(TABLE).read_or(lambda: attribute_devices(ws.inputs.installs, ws.inputs.events))
+    return ws.table(TABLE).read_or(lambda: fresh_attribution(ws))
 
 
 def update_attribution(ws: Workspace) -> DataFrame:
     """Rebuild the attribution of all devices, for the jobs that build on it."""
-    return ws.table(TABLE).overwrite(attribute_devices(ws.inputs.installs, ws.inputs.events)).read()
+    devices = attribute_devices(ws.inputs.installs, earliest_events(ws))
+    return ws.table(TABLE).overwrite(devices).read()
 
 
 def device_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

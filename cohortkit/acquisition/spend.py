@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.acquisition.attribution import attribute_devices, current_attribution
+from cohortkit.acquisition.attribution import current_attribution, fresh_attribution
 from cohortkit.acquisition.networks import (
     UNATTRIBUTED,
     clean_app,
@@ -132,11 +132,11 @@ def build_cpi(ws: Workspace) -> DataFrame:
 def update_daily_cpi(ws: Workspace, run_date: date, days: Period | None = None) -> DataFrame:
     """Recompute the cost per install; by default for the run date.
 
-    The days are derived from the raw inputs, since stored spend and attribution may be older.
+    The days are derived anew, since stored spend and attribution may be older than the inputs.
     """
     inputs, days = ws.inputs, days or Period.day(run_date)
     spend = typed_spend(newest_lines(inputs.spend_reports.where(days.covers("start_date"))))
-    devices = attribute_devices(inputs.installs, inputs.events).where(days.covers("install_day"))
+    devices = fresh_attribution(ws).where(days.covers("install_day"))
     costs = cost_per_install(devices, spend_by_report_key(spend))
     return ws.table(CPI_TABLE).replace_days(costs, "event_day", days).read()
 

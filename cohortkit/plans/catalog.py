@@ -25,6 +25,7 @@ from cohortkit.acquisition import (
     summary,
 )
 from cohortkit.activity import bitmaps, cash_events, daily, session_merge, sessions, sketches
+from cohortkit.activity.first_events import update_first_events
 from cohortkit.audiences.feeds import publish_audience
 from cohortkit.features import churn, observation, preferences, retention, titles, training_sets
 from cohortkit.features.installs import update_profile_features, update_value_features
@@ -73,6 +74,7 @@ JOBS: dict[str, list[Callable]] = {
     "identity and activity": [
         id_map.update_id_map,
         hardware.update_device_hardware,
+        update_first_events,
         cash_events.extract_cash_events,
         sessions.update_device_sessions,
         session_merge.merge_device_sessions,

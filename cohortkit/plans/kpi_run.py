@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.acquisition.networks import clean_app
 from cohortkit.acquisition.spend import CPI_TABLE, update_daily_cpi
+from cohortkit.activity.first_events import update_first_events
 from cohortkit.functions.columns import named, or_zero
 from cohortkit.functions.numbers import FINE_MONEY, money_total, ratio
 from cohortkit.kpi import ads
@@ -79,6 +80,7 @@ def _stages(ws: Workspace, days: Period) -> dict[str, Callable[[], object]]:
     return {
         "metrics": lambda: update_app_metrics(ws, last, (last - read.first).days),
         "ad_revenue": lambda: ads.update_ad_revenue(ws, last, read),
+        "first_events": lambda: update_first_events(ws),
         "cost_per_install": lambda: update_daily_cpi(ws, last, read),
         "notes": lambda: update_notes(ws, last, days),
         "report": lambda: append_version(ws.table(HISTORY_TABLE), report_rows(ws, days), last),
