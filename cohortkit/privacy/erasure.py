@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import all_of, any_of, named
-from cohortkit.functions.ids import NOT_AVAILABLE, ZERO_UUID, clean_uuid, is_real_id
-from cohortkit.identity.id_map import ID_TYPES, id_combinations, id_map
+from cohortkit.functions.ids import NOT_AVAILABLE, clean_uuid, is_real_id
+from cohortkit.identity.id_map import ID_TYPES
 from cohortkit.operators.joins import assemble, salted_join, stack
 from cohortkit.operators.merge import upsert, without_keys
-from cohortkit.privacy.rules import mapped_id
 from cohortkit.privacy.stages import ADS, EVENTS, ID_MAP, PHONES, STAGES, Stage
 from cohortkit.privacy.targets import Key, Targets
 from cohortkit.session import side_by_side
+from cohortkit.sources.arrivals import events_filed_with
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
@@ -39,6 +39,11 @@ def _waiting_for(stage: Stage, requests: DataFrame) -> DataFrame:
     return requests.where(stage.is_pending()).select("user_id")
 
 
+def _events_of(ws: Workspace, targets: Targets, kind: str) -> DataFrame:
+    """The raw events with the targets' ids of one kind; files without any are not opened."""
+    return targets.find(events_filed_with(ws, targets.rows, kind), [Key.column(kind)])
+
+
 @dataclass(frozen=True)
 class Traces:
     """What the raw inputs hold on some users. No erasure changes those, so none loses a trail."""
@@ -46,14 +51,14 @@ class Traces:
     inputs: Inputs
     users: Targets
     devices: Targets
-    device_events: DataFrame
+    events: DataFrame
 
     @classmethod
-    def of(cls, inputs: Inputs, users: Targets) -> "Traces":
-        logins = users.find(inputs.events, [Key.column("user_id")]).where(is_real_id("idfv"))
-        devices = Targets.of(logins.select("user_id", "idfv"))
-        events = devices.find(inputs.events.select(*_TRACED_COLUMNS), [Key.column("idfv")])
-        return cls(inputs, users, devices, materialize(events))
+    def of(cls, ws: Workspace, users: Targets) -> "Traces":
+        own, on_device = _events_of(ws, users, "user_id"), is_real_id("idfv")
+        devices = Targets.of(own.where(on_device).select("user_id", "idfv"))
+        events = _events_of(ws, devices, "idfv").unionByName(own.where(~on_device))
+        return cls(ws.inputs, users, devices, materialize(events.select(*_TRACED_COLUMNS)))
 
     def targets(self, user_ids: DataFrame) -> Targets:
         """Some of the users with their addresses, their devices, and those devices' phones."""
@@ -63,12 +68,12 @@ class Traces:
         owned = self.devices.rows.join(user_ids, "user_id", "left_semi")
         phone = F.nullif("synthetic_id", F.lit(NOT_AVAILABLE))
         ids = named(idfa=clean_uuid(F.col("idfa")), synthetic_id=phone)
-        shown = self.device_events.select("idfv", *ids).distinct()
+        shown = self.events.select("idfv", *ids).distinct()
         return Targets.of(stack([people, shown.join(owned, "idfv", "left_semi")]))
 
     def affected_rows(self, stage: Stage, requests: DataFrame) -> DataFrame:
         """Per requester for whom the stage is pending, the number of rows that it will touch."""
-        owners = stage.owners(self.inputs, self.device_events)
+        owners = stage.owners(self.inputs, self.events)
         (kind,) = owners.columns
         theirs = (self.devices if kind == "idfv" else self.users).find(owners, [Key.column(kind)])
         counts = theirs.groupBy(kind).count()
@@ -96,7 +101,7 @@ def erase_requested(
     requesters = Targets.of(stack([opened, *waiting]))
 
     if requesters.size or not (table.exists() and new.isEmpty()):
-        traces = Traces.of(ws.inputs, requesters)
+        traces = Traces.of(ws, requesters)
         counted = assemble(new, (traces.affected_rows(s, new) for s in _COUNTED), ["user_id"])
         state = table.overwrite(upsert(table.read_like(counted), _closed(counted), ["user_id"]))
         _run_stages(ws, stages, traces, state.read())
@@ -141,16 +146,16 @@ def erase_requested_phones(ws: Workspace) -> DataFrame:
 
     The devices are traced in the events, since the stored map may lack the latest logins.
     """
-    mapped = id_map(id_combinations(ws.inputs.events))
-    real = materialize(mapped.where(F.col("idfv") != ZERO_UUID))
 
-    def rows_with(ids: DataFrame, key: Key) -> DataFrame:
-        return Targets.of(ids.toDF(key.kind)).find(real, [key])
+    def devices_showing(ids: DataFrame, kind: str) -> Targets:
+        events = _events_of(ws, Targets.of(ids.select(kind)), kind)
+        return Targets.of(events.where(is_real_id("idfv")).select("idfv"))
 
-    users, phone = _waiting_for(ID_MAP, requests_of(ws.inputs.users)), mapped_id("synthetic_id")
-    direct = rows_with(users, mapped_id("user_id")).select("idfv")
-    phones = rows_with(direct, Key.column("idfv")).where(phone.where).select("id")
-    return _erase_now(ws, ID_MAP, stack([users, direct, rows_with(phones, phone).select("idfv")]))
+    users = _waiting_for(ID_MAP, requests_of(ws.inputs.users))
+    direct = devices_showing(users, "user_id")
+    phones = _events_of(ws, direct, "idfv").where(F.col("synthetic_id") != NOT_AVAILABLE)
+    on_phones = devices_showing(phones, "synthetic_id")
+    return _erase_now(ws, ID_MAP, stack([users, direct.rows, on_phones.rows]))
 
 
 def privacy_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

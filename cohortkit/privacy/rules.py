@@ -176,6 +176,7 @@ def _ads() -> dict[str, Rule]:
         | _each(rejects, "install_rejects", "click_rejects", "impression_rejects")
         | _each(_delete(device), "device_summary", "all_app_summary", "device_channel_cohorts")
         | _each(_delete(device), "device_hardware", "device_attribution", "device_sources")
+        | _each(_delete(device), "device_first_events")
         | _each(_delete(device), "device_last_click", "device_totals", "observation_features")
         | _each(_delete(device), "install_value_features", "install_profile_features", "ltv_scores")
         | _each(Rule([device], {"idfv": F.lit(ZERO_UUID)}), "model_scores")
@@ -184,11 +185,7 @@ def _ads() -> dict[str, Rule]:
 
 def _id_map() -> dict[str, Rule]:
     device, combined = Key.column("idfv"), Key("user_id", F.col("user_key"), as_text=True)
-    return _each(_delete(device, mapped_id("user_id")), "device_id_map") | _each(
+    mapped = Key("user_id", F.col("id"), where=F.col("id_type") == "user_id", as_text=True)
+    return _each(_delete(device, mapped), "device_id_map") | _each(
         _delete(device, combined), "id_combinations", "live_id_combinations"
     )
-
-
-def mapped_id(kind: str) -> Key:
-    """Where the identity map holds the ids of one kind."""
-    return Key(kind, F.col("id"), where=F.col("id_type") == kind, as_text=True)

@@ -17,11 +17,11 @@ from cohortkit.activity.sessions import sessions_of_devices
 from cohortkit.functions.clock import day_of
 from cohortkit.functions.ids import installed_device
 from cohortkit.identity import id_map
-from cohortkit.operators.joins import null_safe_join
 from cohortkit.operators.merge import KEY_SHARD, with_key_shard
 from cohortkit.privacy.rules import Rule, rule_for
 from cohortkit.privacy.targets import Targets
 from cohortkit.session import side_by_side
+from cohortkit.sources.arrivals import events_per_day
 from cohortkit.sources.inputs import Inputs
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.tables import Table
@@ -35,7 +35,7 @@ class Stage:
     """``field`` records the stage on a request, and ``count`` the rows of its copy that it touched.
 
     ``owners`` gives the ``user_id`` or ``idfv`` of those rows, from the raw inputs and the events
-    of the requesters' devices.
+    of the requesters and their devices.
     """
 
     field: str
@@ -61,26 +61,33 @@ class Stage:
         return self.update_copy(ws)
 
 
-def _copied(table: Table, source: DataFrame, changing: Sequence[str] = ()) -> Table:
-    """Copy again the partitions that differ in their number of rows or in the changing columns."""
+def _copied(
+    table: Table, source: DataFrame, changing: Sequence[str] = (), sizes: DataFrame | None = None
+) -> Table:
+    """Copy again the partitions that differ in their number of rows or in the changing columns.
+
+    If rows neither change nor get deleted, ``sizes`` can give those numbers without a scan.
+    """
     if not table.exists():
         return table.overwrite(source)
     (level,) = table.partition_by
-    checksum = F.bit_xor(F.xxhash64(F.lit(0), *changing))
-    wanted, copied = (
-        rows.groupBy(level).agg(F.count("*"), checksum)
-        for rows in (table.screen(source), table.read())
-    )
-    stale = materialize(wanted.subtract(copied).select(level))
-    if stale.isEmpty():
-        return table
+    checksums = [F.bit_xor(F.xxhash64(*changing))] if changing else []
+
+    def summary(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(level).agg(F.count("*"), *checksums)
+
+    wanted = summary(table.screen(source)) if sizes is None else sizes
+    stale = materialize(wanted.subtract(summary(table.read())).select(level))
     # One row per partition, however large the table is.
-    rows = null_safe_join(source, F.broadcast(stale), [level], "left_semi")
-    return table.replace(rows, table.partitions_of(stale))
+    if not (values := {value for (value,) in stale.collect()}):
+        return table
+    is_stale = F.col(level).isin(sorted(values - {None})) | (F.isnull(level) & (None in values))
+    return table.replace(source.where(is_stale), table.partitions_of(stale))
 
 
 def copy_events(ws: Workspace) -> Table:
-    return _copied(ws.table("events_client", "event_day"), ws.inputs.events)
+    table = ws.table("events_client", "event_day")
+    return _copied(table, ws.inputs.events, sizes=events_per_day(ws))
 
 
 def _copy_clients(ws: Workspace) -> Table:
@@ -100,7 +107,7 @@ def _built_whole(table: Table, derive: Callable[[], DataFrame]) -> Table:
 
 
 EVENTS = Stage(
-    "events_stage", "events_masked", lambda inputs, _: inputs.events.select("user_id"), copy_events
+    "events_stage", "events_masked", lambda _, events: events.select("user_id"), copy_events
 )
 DEVICES = Stage(
     "devices_stage",

@@ -1,38 +1,44 @@
-"""Recent events without a scan of the old ones.
+"""Recent events, or those of a few people, without a scan of all others.
 
-Spark does not skip Parquet data by wall-clock timestamps, and a late event may lie under any
-``event_day``. So ``event_files`` notes the latest times in each input file, once, and a job that
-asks for events since some moment opens only the files that reach it.
+Spark does not skip Parquet data by wall-clock timestamps, a late event may lie under any
+``event_day``, and ids are scattered over every row group. So each input file is described once:
+``event_files`` notes its latest times, ``event_file_days`` its rows by day and ``event_file_marks``
+a 32-bit hash of each id in it. A job then opens only the files that can hold what it asks for.
+
+Input files must not change once they are in place; new events come in new files. Like Spark's own
+listing, the files' names pass the driver.
 """
 
+from collections.abc import Callable
 from contextlib import suppress
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.clock import wall_time
+from cohortkit.operators.joins import stack
+from cohortkit.operators.key_filters import narrowed
 from cohortkit.period import Period
 from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
 TABLE = "event_files"
+DAYS_TABLE = "event_file_days"
+MARKS_TABLE = "event_file_marks"
+MARKED_IDS = ("user_id", "idfv", "synthetic_id")
 _TIMES = ("received_at", "event_time")
 _FILE = "_metadata.file_path"
 
 
 def events_since(ws: Workspace, time: str, moment: date | datetime | str | None) -> DataFrame:
-    """The events whose ``received_at`` or ``event_time`` is that moment or later; all for None.
-
-    Input files must not change once they are in place; new events come in new files.
-    """
+    """The events whose ``received_at`` or ``event_time`` is that moment or later; all for None."""
     events = ws.inputs.events
     if moment is None:
         return events
     is_recent = F.col(time) >= wall_time(moment)
     if len(events.inputFiles()) > 1:
-        recent_files = _latest_times(ws).where(is_recent).select("file").collect()
-        events = events.where(F.col(_FILE).isin([file for (file,) in recent_files]))
+        events = _in_files(events, _notes(ws, TABLE, _latest_times).where(is_recent))
     return events.where(is_recent)
 
 
@@ -41,18 +47,73 @@ def events_received(ws: Workspace, days: Period) -> DataFrame:
     return events_since(ws, "received_at", days.first).where(days.covers("received_at"))
 
 
-def _latest_times(ws: Workspace) -> DataFrame:
-    """One row per input file. Like Spark's own listing, the files' names pass the driver."""
-    table, events = ws.table(TABLE), ws.as_of(None).inputs.events
-    known = {file for (file,) in table.read().select("file").collect()} if table.exists() else set()
+def events_per_day(ws: Workspace) -> DataFrame:
+    """The ``count`` of rows on each ``event_day``, repeats included."""
+    events = ws.inputs.events
+    if ws.inputs.arrived_before or len(events.inputFiles()) <= 1:
+        return events.groupBy("event_day").count()
+    by_file = _notes(ws, DAYS_TABLE, _day_counts).distinct()
+    return by_file.groupBy("event_day").agg(F.sum("count").alias("count"))
+
+
+def events_filed_with(ws: Workspace, ids: DataFrame, kind: str) -> DataFrame:
+    """The events of all files that hold one of the ids in the column ``kind``, and rarely others'.
+
+    The marks tie no id to any other, and say less than the file itself, so erasure leaves them.
+    """
+    if kind not in MARKED_IDS:
+        raise ValueError(f"Files are marked by {MARKED_IDS}, not by {kind!r}")
+    events = ws.inputs.events
+    if len(events.inputFiles()) <= 1:
+        return events
+    wanted = ids.dropna(subset=kind).select(_mark(kind).alias("mark"))
+    if wanted.isEmpty():
+        return events.limit(0)
+    marks = _notes(ws, MARKS_TABLE, _id_marks, once_per_file=F.col("mark").isNull())
+    return _in_files(events, narrowed(marks, wanted, "mark").join(wanted, "mark", "left_semi"))
+
+
+def _in_files(events: DataFrame, notes: DataFrame) -> DataFrame:
+    return events.where(F.col(_FILE).isin(sorted(_files_of(notes))))
+
+
+def _files_of(notes: DataFrame) -> set[str]:
+    return {file for (file,) in notes.select("file").distinct().collect()}
+
+
+def _latest_times(events: DataFrame) -> DataFrame:
+    return materialize(events.groupBy("file").agg(*(F.max(name).alias(name) for name in _TIMES)))
+
+
+def _day_counts(events: DataFrame) -> DataFrame:
+    return materialize(events.groupBy("file", "event_day").count())
+
+
+def _mark(kind: str) -> Column:
+    return F.hash(F.lit(kind), F.col(kind).cast("string"))
+
+
+def _id_marks(events: DataFrame) -> DataFrame:
+    """Each file's marks and one null. They are sorted, so a look-up skips nearly all row groups."""
+    marks = F.explode(F.array(F.lit(None), *map(_mark, MARKED_IDS))).alias("mark")
+    return materialize(events.select("file", marks).distinct()).orderBy("mark", "file")
+
+
+def _notes(
+    ws: Workspace,
+    name: str,
+    describe: Callable[[DataFrame], DataFrame],
+    once_per_file: Column | bool = True,
+) -> DataFrame:
+    """What the table of that name says on each input ``file``, once new files are described."""
+    table, events = ws.table(name), ws.as_of(None).inputs.events
+    notes = [table.read()] if table.exists() else []
+    known = _files_of(notes[0].where(F.lit(once_per_file))) if notes else set()
     listed = {file.replace(":///", ":/", 1) for file in events.inputFiles()}
-    if not (unknown := sorted(listed - known)):
-        return table.read()
-    unread = events.where(F.col(_FILE).isin(unknown)) if known else events
-    latest = (F.max(name).alias(name) for name in _TIMES)
-    noted = materialize(unread.groupBy(F.col(_FILE).alias("file")).agg(*latest))
-    all_files = table.read_like(noted).unionByName(noted)
-    # Another job may be noting files just now. Whatever it leaves out is noted by the next one.
-    with suppress(FileExistsError):
-        table.append(noted)
-    return all_files
+    if unknown := sorted(listed - known):
+        unread = events.where(F.col(_FILE).isin(unknown)) if known else events
+        notes.append(describe(unread.withColumn("file", F.col(_FILE))))
+        # Another job may be noting files just now. Whatever it leaves out is noted by the next one.
+        with suppress(FileExistsError):
+            table.append(notes[-1])
+    return stack(notes).where(~F.col("file").isin(sorted(known - listed)))

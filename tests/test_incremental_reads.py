@@ -7,19 +7,29 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.acquisition.attribution import attribute_devices, fresh_attribution
 from cohortkit.acquisition.refresh import rebuild_device_totals, refresh_device_totals
+from cohortkit.activity.bitmaps import update_activity_bitmaps
 from cohortkit.activity.cash_events import extract_cash_events
+from cohortkit.activity.first_events import first_events_table, update_first_events
+from cohortkit.functions.ids import ZERO_UUID
 from cohortkit.identity.id_map import id_combinations, id_map, update_id_map
 from cohortkit.kpi.apps import metrics_by_app, metrics_from_bitmaps, update_app_metrics
 from cohortkit.operators import key_filters
 from cohortkit.operators.key_filters import narrowed
 from cohortkit.period import Period, add_days
+from cohortkit.plans.kpi_run import run_kpi_report
+from cohortkit.privacy.erasure import erase_requested
+from cohortkit.privacy.stages import ADS, EVENTS
+from cohortkit.privacy.targets import Targets
 from cohortkit.revenue.entries import entries_with_device, update_entries
 from cohortkit.session import default_setting
+from cohortkit.sources.arrivals import events_filed_with, events_per_day
 from cohortkit.sources.workspace import Workspace
 from tests.support import (
     booking,
     event,
+    files_of,
     on,
     rows_of,
     rows_scanned,
@@ -57,9 +67,12 @@ def deliver(spark, tmp_path):
     folder = tmp_path / "raw data"
     entries = [booking(user, "2024-06-01 20:00", "SIGNUP", -1, user) for user in range(12)]
     write_table(folder / "internal_transactions.parquet", "internal_transactions", entries)
-    write_table(folder / "client_combos.parquet", "client_combos", [])
+    for name in ("client_combos", "ad_partner_installs"):
+        write_table(folder / f"{name}.parquet", name, [])
 
-    def add(rows: list[dict]) -> tuple[Workspace, set[Path]]:
+    def add(rows: list[dict], **other_tables: list[dict]) -> tuple[Workspace, set[Path]]:
+        for name, records in other_tables.items():
+            write_table(folder / f"{name}.parquet", name, records)
         events, delivery = folder / "events_client.parquet", tmp_path / "delivery.parquet"
         known = set(events.rglob("part-*"))
         write_table(delivery, "events_client", rows)
@@ -89,6 +102,98 @@ def test_a_daily_run_opens_no_file_of_old_events_and_loses_no_late_one(deliver,
     assert found and found == rows_of(in_one_run(ws.inputs))
 
 
+def test_the_kpi_run_opens_no_old_file_and_dates_installs_by_late_events(deliver):
+    bought = {"app_name": "ARENA", "platform": "ios", "network_name": "Net"}
+    installs = [
+        {**bought, "load_id": n, "idfv": device, "install_date": "2024-06-01 07:00"}
+        for n, device in enumerate(("old", "backfilled", "new", "never opened"))
+    ]
+    spent = {"app": "ARENA", "platform": "ios", "source": "Net", "adn_cost": "12"}
+    spend = [{**spent, "start_date": "2024-06-01", "updated_at": "2024-06-02"}]
+    _, old_files = deliver([event(1, "2023-11-20", "old")], campaign_stats=spend)
+    ws, _ = deliver([event(2, "2024-05-31", "other")], ad_partner_installs=installs)
+    # The second of these runs notes what the files hold.
+    for _ in range(2):
+        update_first_events(ws)
+    update_activity_bitmaps(ws)
+
+    today = [event(n, "2024-06-01 08:00", d) for n, d in enumerate(("old", "backfilled", "new"), 3)]
+    ws, _ = deliver([*today, event(6, "2024-01-05", "backfilled", received_at="2024-06-01 09:00")])
+    with unreadable(old_files):
+        assert rows_of(run_kpi_report(ws, RUN), "installs", "cpi") == [(1, 6.0)]
+
+
+def test_first_events_move_back_only_in_their_months_and_never_go_stale(workspace):
+    events = [event(5, "2024-03-02", "A"), event(6, "2024-04-02", "B"), event(7, "2024-05-02", "C")]
+    table = first_events_table(ws := workspace(events_client=events))
+    update_first_events(ws)
+    march, late = files_of(table, "2024-03"), {"received_at": "2024-06-01"}
+    events += [event(8, "2024-03-02", "A", **late), event(4, "2024-04-02", "B", **late)]
+    events += [event(9, "2024-01-01", "C", **late), event(1, "2024-06-01", None)]
+    ws = workspace(events_client=[*events, *[event(10, "2024-06-01", "D")] * 2])
+
+    def is_current(known: Workspace) -> bool:
+        expected = attribute_devices(known.inputs.installs, known.inputs.events)
+        return rows_of(fresh_attribution(known)) == rows_of(expected)
+
+    with stopped_before_publishing("device_first_events"):
+        update_first_events(ws)
+    assert is_current(ws)
+    firsts = rows_of(update_first_events(ws), "idfv", "event_id")
+    assert firsts == [("A", 5), ("B", 4), ("C", 9), ("D", 10)]
+    assert march and files_of(table, "2024-03") == march
+    assert is_current(ws) and is_current(ws.as_of(RUN))
+
+
+def test_an_erased_device_does_not_come_back_as_a_new_install(workspace):
+    events = [event(1, "2024-03-02", "A"), event(2, "2024-04-02", "B")]
+    update_first_events(ws := workspace(events_client=events))
+    erased = Targets.of(ws.spark.sql("SELECT 'A' AS idfv"))
+    ws.erased.add({ADS.field: erased})
+    ADS.erase(ws, erased)
+    ws = workspace(events_client=[*events, event(3, "2024-06-01", "A")])
+    for devices in (fresh_attribution, update_first_events):
+        assert rows_of(devices(ws), "idfv") == [("B",)]
+
+
+def test_a_later_erasure_opens_only_new_files_and_those_of_its_requester(deliver):
+    def accounts(*requesters: int) -> list[dict]:
+        request = {"ticket_no": "made up", "status": "initiated"}
+        return [{"user_id": n, "erasure": request if n in requesters else None} for n in (1, 2, 3)]
+
+    others = [event(1, "2024-03-01", "A", user_id=1), event(2, "2024-03-02", "C", user_id=3)]
+    _, files_of_others = deliver(others)
+    logged_out = [event(n, f"2024-03-04 10:0{n}", "B") for n in (4, 5)]
+    ws, _ = deliver([event(3, "2024-03-03", "B", user_id=2), *logged_out], dim_users=accounts(1))
+    erase_requested(ws, stages=[EVENTS])
+
+    # This file is new, although its rows claim to have arrived long ago.
+    ws, _ = deliver([event(6, "2024-02-01", None, user_id=2)], dim_users=accounts(1, 2))
+    with unreadable(files_of_others):
+        outcomes = erase_requested(ws, stages=[EVENTS])
+    counts = rows_of(outcomes, "user_id", "events_masked", "device_days_deleted")
+    assert counts == [(1, 1, 0), (2, 2, 1)]
+    kept = dict(rows_of(ws.table("events_client").read(), "event_id", "idfv"))
+    assert kept == {2: "C", 4: "B", 5: "B", **dict.fromkeys((1, 3, 6), ZERO_UUID)}
+
+
+def test_many_ids_find_just_their_files_and_expired_files_count_no_more(deliver):
+    def phones(day: str, numbers: range) -> list[dict]:
+        return [event(n, day, str(n + 300), synthetic_id=str(n)) for n in numbers]
+
+    _, expiring = deliver(phones("2024-03-01", range(300)))
+    ws, _ = deliver([*phones("2024-03-02", range(300, 700)), event(700, "2024-03-03", None)])
+    wanted = ws.spark.range(299, 600).selectExpr("string(nullif(id, 299)) AS synthetic_id")
+    found = events_filed_with(ws, wanted, "synthetic_id")
+    assert rows_of(found, "event_id") == [(n,) for n in range(300, 700)]
+
+    sizes = [(on("2024-03-01"), 300), (on("2024-03-02"), 400), (on("2024-03-03"), 1)]
+    assert rows_of(events_per_day(ws)) == sizes
+    for file in expiring:
+        file.unlink()
+    assert rows_of(events_per_day(ws.as_of(None))) == sizes[1:]
+
+
 def test_bitmaps_count_exactly_across_buckets_stops_and_late_events(workspace):
     rng, first = random.Random(4), on("2024-03-20")
 
