@@ -1,6 +1,8 @@
 import random
 import re
+import time
 from itertools import combinations, pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortkit.llm import packets, passages, reports
+from cohortkit.llm import blocks, packets, passages, reports
 from cohortkit.llm.alignment import (
     Match,
     PassageRules,
@@ -182,6 +184,35 @@ def test_every_word_of_every_exact_repeat_goes(spark):
         assert_passages_are_real(found, corpus)
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_waves_find_the_same_passages_and_leave_no_shuffle_behind(spark, monkeypatch):
+    rng, waves, count_waves = random.Random(8), [], blocks.Blocks.waves
+    # Made-up boilerplate: every page is a few common lines.
+    lines = [samples.prose(rng, 30) for _ in range(12)]
+    texts = {at: " ".join(rng.sample(lines, 4)) for at in range(40)}
+    docs = samples.documents(spark, list(texts.items()))
+    at_once = find_fuzzy_repeats(docs, lot_size=8).collect()
+
+    def counted(own, size):
+        waves.append(count_waves(own, size))
+        return min(waves[-1], 3)
+
+    monkeypatch.setattr(packets, "MOST_PACKETS", 2)
+    monkeypatch.setattr(blocks, "SMALLEST_WAVE_BYTES", 1)
+    monkeypatch.setattr(blocks.Blocks, "waves", counted)
+    earlier, size = shuffle_files(spark), sum(map(len, texts.values()))
+    in_waves = find_fuzzy_repeats(docs, block_bytes=size // 3, lot_size=8)
+    # Spark removes the files in the background.
+    time.sleep(1)
+    assert sum(path.stat().st_size for path in shuffle_files(spark) - earlier) < size / 4
+    assert len(waves) == 3 and min(waves) > 1
+    assert sorted(in_waves.collect()) == sorted(at_once) and any(row.passages for row in at_once)
+
+
 def test_short_passages_are_found_down_to_the_least_similarity(spark):
     rng, texts, copies = random.Random(7), {}, set()
     for length in range(50, 71):
