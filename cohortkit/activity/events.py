@@ -1,11 +1,12 @@
 """Ways of reading app events that many jobs share."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.clock import DATABASE_AHEAD_OF_APPS, HOUR, add_seconds
+from cohortkit.functions.clock import DATABASE_AHEAD_OF_APPS, HOUR, add_seconds, to_micros
 from cohortkit.functions.columns import named
 from cohortkit.operators.joins import span_join
 from cohortkit.operators.ranking import first_per_key
@@ -24,10 +25,17 @@ def each_once(events: DataFrame, names: Sequence[str], *columns: str) -> DataFra
 
 
 def first_events(events: DataFrame, *columns: str) -> DataFrame:
-    """Each device with the time of its first event as ``install_time``, and columns of that."""
-    needed = with_device(events).select("idfv", "event_time", "event_id", *columns)
-    first = first_per_key(needed, ["idfv"], ["event_time", "event_id"])
-    return first.drop("event_id").withColumnRenamed("event_time", "install_time")
+    """Each device with the time of its first event as ``install_time``, and columns of that.
+
+    Time and id are packed into one number, whose minimum Spark keeps in a hash table. For a window
+    or the minimum of a struct, each task would hold and sort all the events that it reads.
+    """
+    micros = F.coalesce(to_micros("event_time"), F.lit(-(1 << 62))).cast("decimal(19,0)")
+    place = micros * F.lit(Decimal(1 << 64)) + F.coalesce("event_id", F.lit(-(1 << 63)))
+    time = F.when(F.every(F.col("event_time").isNotNull()), F.min("event_time"))
+    variants = with_device(events).groupBy("idfv", *columns)
+    earliest = variants.agg(*named(_place=F.min(place), install_time=time))
+    return first_per_key(earliest, ["idfv"], ["_place"]).select("idfv", "install_time", *columns)
 
 
 def device_users(events: DataFrame) -> DataFrame:

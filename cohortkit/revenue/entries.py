@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.activity.events import with_device
-from cohortkit.functions.clock import day_of, to_app_time, wall_time
+from cohortkit.functions.clock import HOUR, day_of, slot_of, to_app_time, wall_time
 from cohortkit.functions.columns import named
 from cohortkit.functions.numbers import FINE_MONEY, money
 from cohortkit.operators.asof import asof_join
-from cohortkit.operators.joins import salted_join
+from cohortkit.operators.joins import salted_join, stack
 from cohortkit.operators.key_filters import narrowed
 from cohortkit.operators.merge import KEY_SHARD, merge_latest, with_key_shard
 from cohortkit.operators.ranking import latest_per_key
@@ -37,6 +37,20 @@ def _sightings(events: DataFrame) -> DataFrame:
     return with_device(events).dropna(subset="user_id").select("user_id", *_IN_ORDER, *_DEVICE)
 
 
+def telling_sightings(sightings: DataFrame) -> DataFrame:
+    """Far fewer rows that put each user on the same device at every moment.
+
+    In an hour that a user spends on one device, only the first time matters. The hours with
+    several devices keep all their rows, and those win ties against first times, which have no id.
+    """
+    hour = slot_of("event_time", HOUR)
+    by_hour = sightings.groupBy("user_id", hour.alias("hour"), *_DEVICE)
+    firsts = materialize(by_hour.agg(F.min("event_time").alias("event_time")))
+    mixed = firsts.groupBy(F.xxhash64("user_id", "hour").alias("stay")).count().where("count > 1")
+    keyed = sightings.withColumn("stay", F.xxhash64("user_id", hour))
+    return stack([narrowed(keyed, materialize(mixed), "stay"), firsts]).select(*sightings.columns)
+
+
 def sightings_from(ws: Workspace, day: date) -> DataFrame:
     """Where users were seen from a day on, and the last sighting before it of those who play on.
 
@@ -88,7 +102,7 @@ def entries_with_device(
     if days.first:
         earlier = seen.where(F.col("event_time") < wall_time(days.first))
         needed = needed.union(latest_per_key(earlier, ["user_id"], _IN_ORDER))
-    matched = asof_join(wanted, needed, ["user_id"], "entry_time", "event_time")
+    matched = asof_join(wanted, telling_sightings(needed), ["user_id"], "entry_time", "event_time")
     return with_device(matched).drop("event_time", "event_id")
 
 

@@ -151,6 +151,11 @@ def rows_scanned(frame: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan before it runs, from the last step down to the scans."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
