@@ -30,8 +30,14 @@ from cohortkit.identity.id_map import (
 from cohortkit.sources.location import Location
 from cohortkit.sources.tables import Table
 from cohortkit.sources.workspace import Workspace
-from cohortkit.streaming.runner import event_stream, once_per_batch, replay_events, start_stream
-from cohortkit.streaming.state import earlier_sightings, session_changes
+from cohortkit.streaming.runner import (
+    event_stream,
+    once_per_batch,
+    pin_shards,
+    replay_events,
+    start_stream,
+)
+from cohortkit.streaming.state import STATE_SHARDS, earlier_sightings, session_changes
 
 LATE_DAYS = 7
 # Devices with a fast clock send events that seem to arrive before they happened.
@@ -88,6 +94,7 @@ def follow_sessions(
     late_days: int = LATE_DAYS,
     gap_minutes: int = DEVICE_GAP_MINUTES,
     every_seconds: int | None = None,
+    shards: int = STATE_SHARDS,
 ) -> StreamingQuery:
     """Keep device sessions current, open ones included, counting each event once.
 
@@ -98,7 +105,8 @@ def follow_sessions(
     arrived = with_device(event_stream(landing)).select("event_id", "idfv", *_TIMES)
     timely = on_time(_without_nearby_copies(arrived), late_days)
     events = timely.dropDuplicates(["event_id", "hour"])
-    changes = session_changes(events, gap_minutes * MINUTE, watermarked="hour")
+    pin_shards(ws, SESSIONS_TABLE, shards)
+    changes = session_changes(events, gap_minutes * MINUTE, watermarked="hour", shards=shards)
     store = once_per_batch(ws.table(SESSIONS_TABLE, "start_day"), store_session_changes)
     return start_stream(ws, SESSIONS_TABLE, changes, store, every_seconds, large_state=True)
 

@@ -60,6 +60,15 @@ def start_stream(
         return writer.start(checkpointLocation=(ws.output / "checkpoints" / name).path)
 
 
+def pin_shards(ws: Workspace, name: str, shards: int) -> None:
+    """Refuse to resume a stream with another number of shards: its keys would miss their state."""
+    note = ws.output / "checkpoints" / name / "shards"
+    if not note.exists():
+        note.create_text(str(shards))
+    elif (pinned := int(note.read_text())) != shards:
+        raise ValueError(f"The state of {name} has {pinned} shards, not {shards}")
+
+
 def once_per_batch(
     table: Table, store: Callable[[Table, DataFrame, int], object]
 ) -> Callable[[DataFrame, int], None]:

@@ -3,15 +3,22 @@
 Spark sends all of a key's rows to one task and has no partial step for custom state. Each
 operator therefore first reduces the rows where they are read, so a flood from one device arrives
 as a handful of rows. Times are handled as microseconds, which no time zone can shift.
+
+A call into Python costs Spark milliseconds per group, however few its rows. Keys are therefore
+hashed into *shards*, each of which is one group and one row of state. A shard is written whole when
+it changes, so a stream of small batches over very many keys wants more of them. Their number must
+stay the same for the life of a checkpoint.
 """
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -22,18 +29,28 @@ from cohortkit.sources.scratch import ship_library
 # First and last microsecond, and the number of events.
 Span = tuple[int, int, int]
 
+STATE_SHARDS = 1024
+
 _SPAN = ["start_ts", "end_ts", "events"]
-_OPEN_SESSIONS = "starts array<bigint>, ends array<bigint>, events array<bigint>"
+_OPEN_SESSIONS = (
+    "digests array<string>, starts array<bigint>, ends array<bigint>, events array<bigint>"
+)
 _SESSION_CHANGES = "idfv string, start_ts bigint, end_ts bigint, events bigint, retracted boolean"
 
 
-def session_changes(events: DataFrame, gap_seconds: int, watermarked: str) -> DataFrame:
+def _by_shard(rows: DataFrame, key: str, shards: int) -> GroupedData:
+    return rows.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(shards))).groupBy("shard")
+
+
+def session_changes(
+    events: DataFrame, gap_seconds: int, watermarked: str, shards: int = STATE_SHARDS
+) -> DataFrame:
     """The sessions that each batch creates, and as ``retracted`` those which they replace.
 
     ``events`` has ``idfv``, ``event_time`` and a watermarked column that never lies after that
-    time. A device's state is its sessions that a late event could still reach; it times out when
-    the watermark has passed them all. A session is emitted at once, so open ones appear too.
-    The state is keyed by a digest and thus holds no id that an erasure request would have to reach.
+    time. A device's state is its sessions that a late event could still reach; each leaves when
+    the watermark has passed it. A session is emitted at once, so open ones appear too. The state
+    knows devices by a digest and thus holds no id that an erasure request would have to reach.
     """
     ship_library(events.sparkSession)
     gap, keys = gap_seconds * 1_000_000, ["idfv", watermarked]
@@ -41,9 +58,8 @@ def session_changes(events: DataFrame, gap_seconds: int, watermarked: str) -> Da
     spans = events.select(*keys, "event_time").mapInArrow(
         partial(_spans, keys=keys, gap=gap), StructType(fields)
     )
-    keyed = spans.withColumn("digest", F.sha2("idfv", 256))
-    changes = keyed.groupBy("digest").applyInPandasWithState(
-        lambda _, rows, state: _follow_device(rows, state, gap),
+    changes = _by_shard(spans, "idfv", shards).applyInPandasWithState(
+        lambda _, rows, state: _follow_devices(rows, state, gap),
         _SESSION_CHANGES,
         _OPEN_SESSIONS,
         "append",
@@ -81,26 +97,38 @@ def joined_spans(spans: Iterable[Span], gap: int) -> list[Span]:
     return sessions
 
 
-def _follow_device(
+def _by_device(devices: Iterable[str], *columns: Iterable[int]) -> dict[str, list[Span]]:
+    spans = defaultdict(list)
+    for device, span in zip(devices, zip(*columns)):
+        spans[device].append(span)
+    return spans
+
+
+def _follow_devices(
     frames: Iterable[pd.DataFrame], state: GroupState, gap: int
 ) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    before = set(zip(*state.get)) if state.exists else set()
-    after = list(before)
+    """Fold a shard's new spans into its open sessions. After a timeout there are no new ones."""
+    stored = _by_device(*state.get) if state.exists else {}
+    sessions, arrived = dict(stored), {}
     for frame in frames:
-        idfv, fresh = frame["idfv"].iat[0], zip(*(frame[name].tolist() for name in _SPAN))
-        after = joined_spans([*after, *fresh], gap)
-
-    watermark = state.getCurrentWatermarkMs()
-    if reachable := [session for session in after if session[1] + gap >= 1000 * watermark]:
-        state.update(tuple(map(list, zip(*reachable))))
-        state.setTimeoutTimestamp((reachable[-1][1] + gap) // 1000 + 1)
+        for idfv, spans in _by_device(*(frame[n].tolist() for n in ("idfv", *_SPAN))).items():
+            digest = arrived[idfv] = hashlib.sha256(idfv.encode()).hexdigest()
+            sessions[digest] = joined_spans([*sessions.get(digest, ()), *spans], gap)
+
+    least_end = 1000 * state.getCurrentWatermarkMs() - gap
+    if reachable := [(key, *s) for key, own in sessions.items() for s in own if s[1] >= least_end]:
+        digests, starts, ends, events = map(list, zip(*reachable))
+        state.update((digests, starts, ends, events))
+        state.setTimeoutTimestamp((min(ends) + gap) // 1000 + 1)
     elif state.exists:
         state.remove()
-    changed = [(idfv, *session, session in before) for session in before ^ set(after)]
-    yield pd.DataFrame(changed, columns=["idfv", *_SPAN, "retracted"])
+
+    changed = []
+    for idfv, digest in arrived.items():
+        before, after = set(stored.get(digest, ())), set(sessions[digest])
+        changed += [(idfv, *session, session in before) for session in before ^ after]
+    if changed:
+        yield pd.DataFrame(changed, columns=["idfv", *_SPAN, "retracted"])
 
 
 def earlier_sightings(events: DataFrame, ids: list[str]) -> DataFrame:

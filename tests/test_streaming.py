@@ -88,6 +88,24 @@ def test_a_batch_reads_no_stored_history_and_quiet_devices_leave_the_state(
     assert stored.count() == 13
 
 
+def test_devices_that_share_a_shard_keep_their_own_sessions(workspace, landing, deliver):
+    ws, devices = workspace(), [f"device {n:03d}" for n in range(200)]
+    deliver(*(event(n, f"2024-0{5 + n % 2}-01 10:00", idfv) for n, idfv in enumerate(devices)))
+    assert keys_in_state(events.follow_sessions(ws, landing, shards=4)) == 4
+    deliver(event(200, "2024-06-01 10:10", devices[1]))
+    assert keys_in_state(events.follow_sessions(ws, landing, shards=4)) == 4
+    found = rows_of(ws.table(events.SESSIONS_TABLE).read(), "idfv", "duration_s", "events")
+    assert found == [(idfv, 600, 2) if idfv == devices[1] else (idfv, 0, 1) for idfv in devices]
+
+    checkpoint = (ws.output / "checkpoints" / events.SESSIONS_TABLE).path
+    states = (ws.spark.read.load(checkpoint, "statestore", operatorId=n) for n in (0, 1))
+    stored = str([state.collect() for state in states])
+    remembered = [idfv for idfv in devices if hashlib.sha256(idfv.encode()).hexdigest() in stored]
+    assert remembered == devices[1::2]
+    with pytest.raises(ValueError, match="has 4 shards"):
+        events.follow_sessions(ws, landing, shards=8)
+
+
 def test_the_state_of_open_sessions_holds_no_device_id(workspace, landing, deliver):
     ws, device = workspace(), "a made-up device"
     deliver(event(1, "2024-06-01 10:00", device))
