@@ -157,10 +157,11 @@ def follow_cash_events(
 
 
 def follow_id_combinations(
-    ws: Workspace, landing: Location, every_seconds: int | None = None
+    ws: Workspace, landing: Location, every_seconds: int | None = None, shards: int = STATE_SHARDS
 ) -> StreamingQuery:
     """Keep current when each combination of device and account ids was first seen."""
-    news = earlier_sightings(with_text_ids(event_stream(landing)), COMBINATION)
+    pin_shards(ws, COMBINATIONS_TABLE, shards)
+    news = earlier_sightings(with_text_ids(event_stream(landing)), COMBINATION, shards)
     store = once_per_batch(sightings_table(ws, COMBINATIONS_TABLE), store_news)
     return start_stream(ws, COMBINATIONS_TABLE, news, store, every_seconds, large_state=True)
 

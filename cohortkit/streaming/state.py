@@ -131,21 +131,21 @@ def _follow_devices(
         yield pd.DataFrame(changed, columns=["idfv", *_SPAN, "retracted"])
 
 
-def earlier_sightings(events: DataFrame, ids: list[str]) -> DataFrame:
+def earlier_sightings(events: DataFrame, ids: list[str], shards: int = STATE_SHARDS) -> DataFrame:
     """The combinations of text ids that are new or seen earlier than ever, as ``first_seen``.
 
     ``seen_before`` is the time that this replaces, and null for a new combination. The state is
-    one time per combination and never expires, so no event is too late. It is keyed by a digest
+    one time per combination and never expires, so no event is too late. It knows each by a digest
     and thus holds no id that an erasure request would have to reach.
     """
     ship_library(events.sparkSession)
     schema = ", ".join([*(f"{name} string" for name in ids), "first_seen bigint"])
     earliest = events.select(*ids, "event_time").mapInArrow(partial(_earliest, ids=ids), schema)
     keyed = earliest.withColumn("digest", F.sha2(F.to_json(F.array(*ids)), 256))
-    changes = keyed.groupBy("digest").applyInPandasWithState(
-        lambda _, rows, state: _follow_combination(rows, state, ids),
+    changes = _by_shard(keyed, "digest", shards).applyInPandasWithState(
+        lambda _, rows, state: _follow_combinations(rows, state, ids),
         f"{schema}, seen_before bigint",
-        "first_seen bigint",
+        "digests array<string>, first_seen array<bigint>",
         "append",
         GroupStateTimeout.NoTimeout,
     )
@@ -162,15 +162,18 @@ def _earliest(batches: Iterator[pa.RecordBatch], ids: list[str]) -> Iterator[pa.
         yield from firsts.select([*ids, "at_min"]).rename_columns([*ids, "first_seen"]).to_batches()
 
 
-def _follow_combination(
+def _follow_combinations(
     frames: Iterable[pd.DataFrame], state: GroupState, ids: list[str]
 ) -> Iterator[pd.DataFrame]:
-    """A new combination is reported as seen before at its own first time."""
-    firsts = (frame.iloc[frame["first_seen"].to_numpy().argmin()] for frame in frames)
-    first = min(firsts, key=lambda row: row["first_seen"])
-    seen = int(first["first_seen"])
-    (before,) = state.get if state.exists else (seen,)
-    if seen < before or not state.exists:
-        state.update((seen,))
-        row = (*(first[name] for name in ids), seen, before)
-        yield pd.DataFrame([row], columns=[*ids, "first_seen", "seen_before"])
+    """A shard's news. A new combination is reported as seen before at its own first time."""
+    stored = dict(zip(*state.get)) if state.exists else {}
+    earliest, news = dict(stored), {}
+    for frame in frames:
+        columns = (frame[name].tolist() for name in ("digest", "first_seen", *ids))
+        for digest, seen, *combination in zip(*columns):
+            if digest not in earliest or seen < earliest[digest]:
+                earliest[digest] = seen
+                news[digest] = (*combination, seen, stored.get(digest, seen))
+    if news:
+        state.update((list(earliest), list(earliest.values())))
+        yield pd.DataFrame(list(news.values()), columns=[*ids, "first_seen", "seen_before"])

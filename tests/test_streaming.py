@@ -155,6 +155,19 @@ def test_only_new_and_earlier_sightings_touch_the_table(workspace, landing, deli
     assert changelogs and not any(b"steady device" in content for content in changelogs)
 
 
+def test_combinations_that_share_a_shard_keep_their_own_times(workspace, landing, deliver):
+    ws, devices = workspace(), [f"device {n:03d}" for n in range(200)]
+    deliver(*(event(n, "2024-03-05", idfv) for n, idfv in enumerate(devices[:150])))
+    assert keys_in_state(events.follow_id_combinations(ws, landing, shards=4)) == 4
+    for day in (9, 7):
+        times = (f"2024-0{2 + n % 2}-0{day}" for n in range(200))
+        deliver(*map(event, range(200 * day, 200 * day + 200), times, devices))
+    assert keys_in_state(events.follow_id_combinations(ws, landing, shards=4)) == 4
+    firsts = ["2024-02-07", "2024-03-05"] * 75 + ["2024-02-07", "2024-03-07"] * 25
+    found = rows_of(ws.table(events.COMBINATIONS_TABLE).read(), "idfv", "first_seen")
+    assert found == list(zip(devices, map(at, firsts)))
+
+
 def test_hourly_counts_survive_a_stop_and_obey_their_limit(workspace, landing, deliver):
     ws = workspace()
     deliver(event(1, "2024-06-01 10:00"))
