@@ -25,11 +25,12 @@ _PHONE = ["app_name", "synthetic_id"]
 
 
 def _phone_days(events: DataFrame) -> DataFrame:
-    """Per app, phone and day one row of activity, and one of purchases if there were any."""
-    day = [*_PHONE, "event_day"]
-    activity = events.groupBy(*day).agg(
-        *named(first_event=F.min("event_time"), country=F.max(F.nullif("country", F.lit("NULL"))))
-    )
+    """Per app, phone and day a row of activity per country, and one of purchases if there were any.
+
+    The country is a key here, because for the maximum of a text Spark would sort all events.
+    """
+    day, country = [*_PHONE, "event_day"], F.nullif("country", F.lit("NULL")).alias("country")
+    activity = events.groupBy(*day, country).agg(F.min("event_time").alias("first_event"))
     purchases = each_once(events, ["iapPurchase"], *day, "event_time", "num_attr1").groupBy(*day)
     times = named(first_purchase=F.min("event_time"), last_purchase=F.max("event_time"))
     return stack([activity, purchases.agg(*times, money_total("num_attr1").alias("bookings"))])

@@ -76,20 +76,25 @@ def first_sources(installs: DataFrame) -> DataFrame:
     return earliest.where(F.col("install_date") == F.col("_first")).drop("_first").distinct()
 
 
-def _resolved(ws: Workspace, inserted_since: date | None = None) -> DataFrame:
+def _resolved(ws: Workspace, directory: DataFrame, inserted_since: date | None = None) -> DataFrame:
     staged = ws.inputs.installs.where(Period(inserted_since).covers("inserted_on"))
     standing = materialize(standing_reports(usable_reports(staged)))
-    return materialize(resolve_in_passes(standing, phone_directory(ws), ["load_id"]))
+    return materialize(resolve_in_passes(standing, directory, ["load_id"]))
 
 
 def current_installs(ws: Workspace) -> DataFrame:
-    return ws.table(RANKED_TABLE).read_or(lambda: _resolved(ws))
+    return ws.table(RANKED_TABLE).read_or(lambda: _resolved(ws, phone_directory(ws)))
 
 
-def update_installs(ws: Workspace, inserted_since: date | None = None) -> DataFrame:
-    """Resolve the reports staged since a date, or all, and let them displace older ones."""
+def update_installs(
+    ws: Workspace, inserted_since: date | None = None, directory: DataFrame | None = None
+) -> DataFrame:
+    """Resolve the reports staged since a date, or all, and let them displace older ones.
+
+    Jobs that run together may share one stored :func:`phone_directory` as ``directory``.
+    """
     attributed, unattributed = (ws.table(name) for name in _SPLIT_TABLES)
-    installs = _resolved(ws, inserted_since)
+    installs = _resolved(ws, directory or phone_directory(ws), inserted_since)
     if stored := [table.read() for table in (attributed, unattributed) if table.exists()]:
         installs = materialize(standing_reports(upsert(stack(stored), installs, ["load_id"])))
     *_, ranked = side_by_side(

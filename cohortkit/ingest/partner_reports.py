@@ -6,6 +6,7 @@ workspace publishes nothing from an import that has too many rejects.
 
 Clicks and impressions are delivered again and again. ``<feed>_files`` records which files a later
 delivery has superseded; see :func:`cohortkit.ingest.partner_records.delivered_files`.
+Imports that run together may share one stored :func:`phone_directory` as ``directory``.
 """
 
 from collections.abc import Callable
@@ -74,17 +75,25 @@ def import_installs(ws: Workspace, landing: Location, folders: str = "*") -> Dat
 
 
 def import_clicks(
-    ws: Workspace, landing: Location, folders: str = "*", upload_seconds: int = UPLOAD_SECONDS
+    ws: Workspace,
+    landing: Location,
+    folders: str = "*",
+    upload_seconds: int = UPLOAD_SECONDS,
+    directory: DataFrame | None = None,
 ) -> DataFrame:
     """Let the last delivery of each matching folder replace that folder's stored clicks."""
-    return _import_slices(ws, landing, CLICKS, folders, upload_seconds).drop(*SLICE)
+    return _import_slices(ws, landing, CLICKS, folders, upload_seconds, directory).drop(*SLICE)
 
 
 def import_impressions(
-    ws: Workspace, landing: Location, folders: str = "*", upload_seconds: int = UPLOAD_SECONDS
+    ws: Workspace,
+    landing: Location,
+    folders: str = "*",
+    upload_seconds: int = UPLOAD_SECONDS,
+    directory: DataFrame | None = None,
 ) -> DataFrame:
     """Let the last delivery of each matching folder replace that folder's stored impressions."""
-    stored = _import_slices(ws, landing, IMPRESSIONS, folders, upload_seconds)
+    stored = _import_slices(ws, landing, IMPRESSIONS, folders, upload_seconds, directory)
     return stored.drop(*SLICE, *DEVICE_IDS)
 
 
@@ -97,12 +106,17 @@ def archived_clicks(inputs: Inputs) -> DataFrame:
 
 
 def _import_slices(
-    ws: Workspace, landing: Location, report: Report, folders: str, upload_seconds: int
+    ws: Workspace,
+    landing: Location,
+    report: Report,
+    folders: str,
+    upload_seconds: int,
+    directory: DataFrame | None,
 ) -> DataFrame:
     lines = read_lines(landing, [f"{report.feed}/{folders}"])
     files = delivered_files(lines, upload_seconds)
     rows, delivered = _screen(ws, report, standing_lines(lines, files))
-    stamped = resolve_by_first_id(rows, phone_directory(ws)).drop("line_id")
+    stamped = resolve_by_first_id(rows, directory or phone_directory(ws)).drop("line_id")
     stored = _replace_slices(report.table(ws), stamped, delivered)
     ws.table(f"{report.feed}_files").upsert(files, ["file_path"])
     return stored.read()

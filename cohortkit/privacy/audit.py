@@ -14,6 +14,7 @@ from cohortkit.activity.sessions import update_device_sessions
 from cohortkit.functions.columns import any_of, named
 from cohortkit.functions.ids import DEVICE_IDS
 from cohortkit.identity.hardware import update_device_hardware
+from cohortkit.identity.resolution import phone_directory
 from cohortkit.ingest.export_feeds import USER_AUX
 from cohortkit.ingest.exports import load_lines
 from cohortkit.ingest.partner_reports import CLICKS, IMPRESSIONS, import_clicks, import_impressions
@@ -26,6 +27,7 @@ from cohortkit.revenue.entries import update_entries, update_net_revenue
 from cohortkit.scoring.imported import import_scores
 from cohortkit.session import side_by_side
 from cohortkit.sources.replay import replay_lines
+from cohortkit.sources.scratch import materialize
 from cohortkit.sources.workspace import Workspace
 
 # Each audited result with the table that stores it and its identifying column.
@@ -140,17 +142,20 @@ def privacy_erase_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.scratch(spark, data_dir)
     landing = ws.output / "landing"
 
-    def update_cohorts() -> None:
-        update_installs(ws)
+    def update_cohorts(directory: DataFrame) -> None:
+        update_installs(ws, directory=directory)
         side_by_side(
             spark, partial(update_first_sources, ws), partial(update_casual_cohorts, ws, RUN_DATE)
         )
 
+    def update_ad_tables() -> None:
+        imports, directory = (import_clicks, import_impressions), materialize(phone_directory(ws))
+        jobs = [update_cohorts, *(partial(job, ws, landing, upload_seconds=0) for job in imports)]
+        side_by_side(spark, *(partial(job, directory=directory) for job in jobs))
+
     feeds = (CLICKS.feed, IMPRESSIONS.feed)
     side_by_side(spark, *(partial(replay_lines, ws.inputs.feed(f), landing / f) for f in feeds))
-    imports = (import_clicks, import_impressions)
-    jobs = [update_cohorts, *(partial(job, ws, landing, upload_seconds=0) for job in imports)]
-    side_by_side(spark, *jobs, partial(copy_events, ws))
+    side_by_side(spark, update_ad_tables, partial(copy_events, ws))
     _erase_in_two_runs(ws, PHONES)
-    side_by_side(spark, *jobs)
+    update_ad_tables()
     return audit_phones(ws)

@@ -57,7 +57,9 @@ class Traces:
     def of(cls, ws: Workspace, users: Targets) -> "Traces":
         own, on_device = _events_of(ws, users, "user_id"), is_real_id("idfv")
         devices = Targets.of(own.where(on_device).select("user_id", "idfv"))
-        events = _events_of(ws, devices, "idfv").unionByName(own.where(~on_device))
+        either = Targets(stack([users.rows, devices.rows]), users.size + devices.size)
+        keys = [Key.column("idfv"), Key("user_id", F.col("user_id"), where=~on_device)]
+        events = either.find(events_filed_with(ws, either.rows, "idfv", "user_id"), keys)
         return cls(ws.inputs, users, devices, materialize(events.select(*_TRACED_COLUMNS)))
 
     def targets(self, user_ids: DataFrame) -> Targets:

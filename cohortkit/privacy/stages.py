@@ -53,8 +53,9 @@ class Stage:
 
     def erase(self, ws: Workspace, targets: Targets) -> Table | None:
         """Erase listed targets from all tables of the stage, and return its copy."""
+        regroup = ws.erased.screen_shuffles()
         rewrites = (
-            partial(ws.table(name).rewrite, partial(rule.affected, targets=targets))
+            partial(ws.table(name).rewrite, partial(rule.affected, targets=targets), regroup)
             for name, rule in self.rules(ws).items()
         )
         side_by_side(ws.spark, *rewrites)

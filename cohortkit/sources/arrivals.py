@@ -56,17 +56,17 @@ def events_per_day(ws: Workspace) -> DataFrame:
     return by_file.groupBy("event_day").agg(F.sum("count").alias("count"))
 
 
-def events_filed_with(ws: Workspace, ids: DataFrame, kind: str) -> DataFrame:
-    """The events of all files that hold one of the ids in the column ``kind``, and rarely others'.
+def events_filed_with(ws: Workspace, ids: DataFrame, *kinds: str) -> DataFrame:
+    """The events of all files that hold an id from one of these columns, and rarely others'.
 
     The marks tie no id to any other, and say less than the file itself, so erasure leaves them.
     """
-    if kind not in MARKED_IDS:
-        raise ValueError(f"Files are marked by {MARKED_IDS}, not by {kind!r}")
+    if unmarked := [kind for kind in kinds if kind not in MARKED_IDS]:
+        raise ValueError(f"Files are marked by {MARKED_IDS}, not by {unmarked[0]!r}")
     events = ws.inputs.events
     if len(events.inputFiles()) <= 1:
         return events
-    wanted = ids.dropna(subset=kind).select(_mark(kind).alias("mark"))
+    wanted = stack(ids.dropna(subset=kind).select(_mark(kind).alias("mark")) for kind in kinds)
     if wanted.isEmpty():
         return events.limit(0)
     marks = _notes(ws, MARKS_TABLE, _id_marks, once_per_file=F.col("mark").isNull())
@@ -96,7 +96,8 @@ def _mark(kind: str) -> Column:
 def _id_marks(events: DataFrame) -> DataFrame:
     """Each file's marks and one null. They are sorted, so a look-up skips nearly all row groups."""
     marks = F.explode(F.array(F.lit(None), *map(_mark, MARKED_IDS))).alias("mark")
-    return materialize(events.select("file", marks).distinct()).orderBy("mark", "file")
+    shown = events.select("file", *MARKED_IDS).distinct()
+    return materialize(shown.select("file", marks).distinct()).orderBy("mark", "file")
 
 
 def _notes(
