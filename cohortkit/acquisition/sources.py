@@ -26,9 +26,13 @@ class CohortSources:
 
     @cached_property
     def devices(self) -> DataFrame:
-        return self.ws.table(attribution.TABLE).read_or(
-            lambda: attribution.attribute_devices(self.ws.inputs.installs, self._outline)
-        )
+        def derive() -> DataFrame:
+            # The outline pays only if the devices' days must be derived from it as well.
+            stored = any(self.ws.table(job.TABLE).is_complete() for job in (daily, sessions))
+            events = self.ws.inputs.events if stored else self._outline
+            return attribution.attribute_devices(self.ws.inputs.installs, events)
+
+        return self.ws.table(attribution.TABLE).read_or(derive)
 
     @cached_property
     def device_days(self) -> DataFrame:
